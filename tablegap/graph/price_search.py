@@ -86,7 +86,7 @@ class _Residual:
                 heappush(queue, (budget * 4 if outcome == "tired" else budget + 1, root))
             depot = max(reached, key=self.seniority.__getitem__) if outcome == "tired" else root
             for node in self._route(reached, ways, sign, {depot: -self.spare(root, sign)}):
-                if node != root and node not in waiting and self.spare(node, sign) < 0:
+                if node not in waiting and self.spare(node, sign) < 0:
                     waiting.add(node)
                     heappush(queue, (_FIRST_BUDGET + self.degree[node], node))
 
@@ -131,11 +131,14 @@ class _Residual:
             price[node] += sign * (radius - length)
         return reached, ways, outcome or "blocked"
 
-    def _route(self, reached: dict, ways: dict, sign: int, offers: dict) -> dict:
-        """Pass the root's shortage along all shortest ways, to spare units or to the depot."""
+    def _route(self, reached: dict, ways: dict, sign: int, offers: dict) -> list[int]:
+        """Pass the root's shortage along all shortest ways, to spare units or to the depot.
+
+        Ways that meet may bring a node more than it can pass on. Returns the nodes on the ways.
+        """
         steps = []
         for node in reversed(reached):
-            if units := max(self.spare(node, sign), 0) + offers.get(node, 0):
+            if (units := max(self.spare(node, sign), 0) + offers.get(node, 0)) > 0:
                 for nearer, arc in ways[node]:
                     offer = min(units, self.room[arc])
                     offers[nearer] = offers.get(nearer, 0) + offer
@@ -146,4 +149,4 @@ class _Residual:
                 self.room[self.twin[arc]] += units
                 self.outflow[nearer] -= sign * units
                 self.outflow[node] += sign * units
-        return offers
+        return [node for _, node, _, _ in steps]

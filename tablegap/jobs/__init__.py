@@ -1,9 +1,12 @@
 """Ready-made jobs. Each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 A job that keeps a table takes an `output` folder as well; by default it uses a new one under
-`spark.checkpoint.dir`. A `.sql` file beside a job states the same result for DuckDB.
+`spark.checkpoint.dir`. Where plain SQL can state a job's result, `sql/` holds it for DuckDB,
+as a specification to test against on small tables.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import SparkSession
 
 from tablegap.plans.folders import ScratchFolder
@@ -11,3 +14,8 @@ from tablegap.plans.folders import ScratchFolder
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or ScratchFolder(spark, "output").path
+
+
+def job_sql(name: str) -> str:
+    """The DuckDB statement of the job `name`."""
+    return (files(__name__) / "sql" / f"{name}.sql").read_text()

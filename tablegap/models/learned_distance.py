@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType
@@ -35,15 +34,12 @@ def fit_pair_distance(pairs: DataFrame, columns: Sequence[str], same: str) -> Ca
     The result adds `distance`, the chance that the two rows are unrelated, to any such pairs.
     Without examples of both verdicts it falls back on the share of differing columns.
     """
-    vector = features([c for name in columns for c in _evidence(name, pairs.schema[name + SUFFIXES[0]].dataType)])
-    labelled = pairs.where(F.isnotnull(same)).select(vector, (~F.col(same)).cast("double").alias("label"))
+    clues = [clue for name in columns for clue in _evidence(name, pairs.schema[name + SUFFIXES[0]].dataType)]
+    labelled = pairs.where(F.isnotnull(same)).select(features(clues), F.col(same).cast("double").alias("label"))
     examples, found = stage_with(labelled, varied="min(label) < max(label)")
     if not found["varied"]:
         return lambda rows: value_distance(rows, *columns)
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-
-    def score(rows: DataFrame) -> DataFrame:
-        judged = model.transform(rows.select("*", vector))
-        return judged.select(*rows.columns, vector_to_array("probability")[1].alias("distance"))
-
-    return score
+    weighted = (F.expr(clue) * weight for clue, weight in zip(clues, model.coefficients.toArray().tolist()))
+    log_odds = sum(weighted, F.lit(model.intercept))
+    return lambda rows: rows.withColumn("distance", 1 / (1 + F.exp(log_odds)))

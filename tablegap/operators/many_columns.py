@@ -77,7 +77,7 @@ def mixed_distance(
     plain = {f"c{position}": name for position, name in enumerate(names)}
     split = len(names) - len(roles.differences)
     categories, numbers = list(plain)[:split], list(plain)[split:]
-    steps = math.ceil(len(numbers) / len(names) / tolerance) if numbers else 1
+    steps = int(len(numbers) / len(names) / tolerance) + 1
     b = b.toDF(*a.columns) if set(names) - set(b.columns) else b
 
     rows = stack(a, b, **plain)

@@ -1,8 +1,8 @@
 """Closest pairs first under the numeric metric, without listing all pairs.
 
-On one line, a pair is only ever taken once everything between its rows has paired up. Count
-A rows up and B rows down along the line: the two rows are then neighbours at one level of that
-count. So each row has just two candidates per line, and the general greedy matcher does the rest.
+On one line, two rows only pair once everything between them has paired up. Count A rows up and
+B rows down along the line: partners are then at the same *level* of that count. So even a line
+that holds most of the table falls apart into levels, which are matched independently.
 """
 
 from heapq import heapify, heappop, heappush
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.distances import gap_cost
 from tablegap.functions.keys import node_key
+from tablegap.graph.components import WORTHWHILE_SHRINK
 from tablegap.matchers.edge_table import EDGE
-from tablegap.matchers.greedy import greedy_pairs
 from tablegap.operators.numeric_scale import measurable, on_both_lines
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
@@ -24,6 +24,8 @@ from tablegap.plans.tasks import Pack, per_group
 
 _ROW = ["id", "is_a", "scope"]
 _ALONG = ["y", "is_a", "id"]
+_LINE = ["x", "scope"]
+_LEVEL = ["level", *_LINE]
 
 
 def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
@@ -31,58 +33,73 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
     free, taken = stage(measurable(stage(rows))), []
 
     def take(pairs: DataFrame) -> DataFrame:
-        taken.append(stage(pairs.select("scope", *EDGE)))
-        return stage(free.join(_members(taken[-1]), _ROW, "left_anti"))
+        taken.append(stage(pairs))
+        return stage(_without(free, taken[-1]))
 
     # Up to 0.5, only rows of one key compete.
-    free = take(greedy_pairs(_key_candidates(free).where("distance <= 0.5"), ["distance", "span"]))
+    keyed = free.where("x IS NOT NULL").withColumn("deadline", F.lit(0.5))
+    free = take(_match_levels(_levelled(keyed, row_count(free))))
     if has_group_over(free, ["scope"], PIECE_ROWS.of(free)):
-        # From there the common line is alone, up to the closest pair that a key still holds.
-        horizon = _key_candidates(free).groupBy("scope").agg(F.expr("min(distance) AS horizon"))
-        across = join_on(_candidates(on_both_lines(free).where("x IS NULL")), horizon, ["scope"], "left")
-        free = take(greedy_pairs(across.where("distance <= coalesce(horizon, 1)"), ["distance", "span"]))
-    # Beyond that, both kinds of pair take turns, and must be swept in order.
+        # From there the common line is alone, up to the closest pair that any key still holds.
+        within_keys = _neighbours(_levelled(free.where("x IS NOT NULL")))
+        deadlines = within_keys.groupBy("scope").agg(F.expr("min(distance) AS deadline"))
+        common = join_on(on_both_lines(free).where("x IS NULL"), deadlines, ["scope"], "left")
+        free = take(_match_levels(_levelled(common.fillna(1.0, ["deadline"]))))
+    # Beyond that, both kinds of pair take turns and must be swept in order, a task's worth at a time.
     while has_group_over(free, ["scope"], TASK_ROWS.of(free)):
-        candidates = stage(_candidates(on_both_lines(free)))
-        open_scopes = candidates.select("scope").distinct()
-        free = stage(free.join(open_scopes, "scope", "left_semi"))
+        candidates = stage(_neighbours(_levelled(on_both_lines(free))))
+        free = stage(free.join(candidates.select("scope").distinct(), "scope", "left_semi"))
         free = take(_sweep(_next_in_line(free, candidates)))
-    taken.append(_sweep(free.withColumn("deadline", F.lit(1.0)), row_count(free)))
-    return union_all(taken)
+    return union_all([*taken, _sweep(free.withColumn("deadline", F.lit(1.0)), row_count(free))])
 
 
-def _members(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("scope", "stack(2, true, id_a, false, id_b) AS (is_a, id)")
+def _members(pairs: DataFrame, *kept: str) -> DataFrame:
+    return pairs.selectExpr("scope", "stack(2, true, id_a, false, id_b) AS (is_a, id)", *kept)
 
 
-def _key_candidates(free: DataFrame) -> DataFrame:
-    return _candidates(free.where("x IS NOT NULL"), row_count(free))
+def _without(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    return rows.join(_members(pairs), _ROW, "left_anti")
 
 
-def _candidates(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Neighbours at one level of each line. At equal distance, the shorter `span` goes first."""
-    counted = running(
-        rows, ["x", "scope"], _ALONG, at_most, height=Scan("sum", "if(is_a, 1, -1)"), place=Scan("sum", "1")
-    )
+def _levelled(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    counted = running(rows, _LINE, _ALONG, at_most, level=Scan("sum", "if(is_a, 1, -1)"), place=Scan("sum", "1"))
+    return counted.withColumn("level", F.expr("level + int(NOT is_a)"))
+
+
+def _neighbours(levelled: DataFrame) -> DataFrame:
+    """Each row with the next of its level. At equal distance, the shorter `span` goes first."""
     following = Scan("min", "struct(place, y, id)", backward=True, skip_own=True)
-    levelled = counted.withColumn("level", F.expr("height + int(NOT is_a)"))
-    return (
-        running(levelled, ["level", "x", "scope"], ["place"], at_most, next=following)
-        .selectExpr(
-            "scope",
-            "if(is_a, id, next.id) AS id_a",
-            "if(is_a, next.id, id) AS id_b",
-            f"{gap_cost('x IS NOT NULL', 'y', 'next.y', 'scale')} AS distance",
-            "next.place - place AS span",
-        )
-        .where("distance < 1")
+    pairs = running(levelled, _LEVEL, ["place"], next=following).selectExpr(
+        *levelled.columns,
+        "if(is_a, id, next.id) AS id_a",
+        "if(is_a, next.id, id) AS id_b",
+        f"{gap_cost('x IS NOT NULL', 'y', 'next.y', 'scale')} AS distance",
+        "next.place - place AS span",
     )
+    return pairs.where("distance < 1")
+
+
+def _match_levels(levelled: DataFrame) -> DataFrame:
+    """Pairs up to the rows' `deadline`. A level that cannot be shrunk to a task is left unfinished."""
+    levelled, taken, shrinking = stage(levelled), [], True
+    while shrinking and has_group_over(levelled, _LEVEL, PIECE_ROWS.of(levelled)):
+        ranked = "struct(distance, span, xxhash64(id_a, id_b) AS tie, id_a, id_b) AS pair"
+        choices = _members(_neighbours(levelled).where("distance <= deadline"), ranked)
+        favourites = choices.groupBy(*_ROW).agg(F.expr("min(pair) AS pair")).select("scope", "pair.*")
+        taken.append(stage(favourites.groupBy("scope", *EDGE).count().where("count = 2").drop("count")))
+        rest = stage(_without(levelled, taken[-1]))
+        levelled, shrinking = rest, row_count(rest) <= WORTHWHILE_SHRINK * row_count(levelled)
+    rows = row_count(levelled)
+    if not shrinking:
+        oversized = levelled.groupBy(*_LEVEL).count().where(f"count > {TASK_ROWS.of(levelled)}")
+        levelled = join_on(levelled, oversized, _LEVEL, "left_anti")
+    return union_all([*taken, _sweep(levelled, rows)])
 
 
 def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
     """A task's worth of the rows that look closest, each with the nearest other as `deadline`."""
-    ranked = numbered(candidates, ["scope"], ["distance", "span", "id_a", "id_b"], "place")
-    chosen = _members(ranked.where(f"2 * place < {TASK_ROWS.of(free)}")).distinct()
+    ranked = numbered(candidates, ["scope"], ["distance", "span", "id_a", "id_b"], "turn")
+    chosen = _members(ranked.where(f"2 * turn < {TASK_ROWS.of(free)}")).distinct()
     marked = free.join(chosen.withColumn("chosen", F.lit(True)), _ROW, "left")
     waiting = {
         f"{where}_{side}": Scan(extreme, f"if(chosen IS NULL AND {test}, y, NULL)", where == "after")
@@ -93,7 +110,7 @@ def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
         gap_cost("x IS NOT NULL", "y", f"if(is_a, {where}_b, {where}_a)", "scale") for where in ("before", "after")
     )
     deadlines = (
-        running(on_both_lines(marked), ["x", "scope"], _ALONG, **waiting)
+        running(on_both_lines(marked), _LINE, _ALONG, **waiting)
         .where("chosen")
         .groupBy(*_ROW)
         .agg(F.expr(f"min(least({before}, {after})) AS deadline"))
@@ -102,7 +119,16 @@ def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _sweep(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    named = rows.withColumns({"problem": node_key(), "line": node_key("x"), "keyed": F.isnotnull("x")})
+    """Match each level, or each scope if the rows have no levels, inside a task."""
+    by_level = "level" in rows.columns
+    named = rows.withColumns(
+        {
+            "problem": node_key("x", "level") if by_level else node_key(),
+            "place": F.col("place") if by_level else F.lit(0),
+            "line": node_key("x"),
+            "keyed": F.isnotnull("x"),
+        }
+    )
     outputs = f"id_b {rows.schema['id'].dataType.simpleString()}, distance double"
     swept = per_group(named, "problem", _ALONG, _sweep_in_task, outputs, at_most)
     return swept.where("is_a AND distance < 1").selectExpr("scope", "id AS id_a", "id_b", "distance")
@@ -111,9 +137,9 @@ def _sweep(rows: DataFrame, at_most: int | None = None) -> DataFrame:
 def _sweep_in_task(pack: Pack) -> tuple:
     """Take neighbouring pairs in order, until some free row outlives its deadline."""
     size, problem = len(pack), pack.codes("problem")[0]
-    own_line = np.where(pack["keyed"], pack.codes("line")[0], -1 - np.arange(size))
-    y, is_a, scale = (pack[name].tolist() for name in ("y", "is_a", "scale"))
-    queue = [(deadline, True, row, row) for row, deadline in enumerate(pack["deadline"].tolist()) if deadline < 1]
+    own_line = np.where(pack["keyed"], pack.codes("line")[0] * size + problem, -1 - np.arange(size))
+    y, is_a, place, scale, deadline = (pack[name].tolist() for name in ("y", "is_a", "place", "scale", "deadline"))
+    queue = [(deadline[row], np.inf, row, row) for row in range(size) if deadline[row] < 1]
     heapify(queue)
     before, after = ([[-1] * (size + 1) for _ in range(2)] for _ in range(2))
 
@@ -121,7 +147,7 @@ def _sweep_in_task(pack: Pack) -> tuple:
         after[same_key][left], before[same_key][right] = right, left
         if min(left, right) >= 0 and is_a[left] != is_a[right]:
             gap = (y[right] - y[left]) / scale[left]
-            heappush(queue, (gap if same_key else (1 + gap) / 2, False, left, right))
+            heappush(queue, (gap if same_key else (1 + gap) / 2, place[right] - place[left], left, right))
 
     for same_key, line in enumerate((problem, own_line)):
         order = np.argsort(line, kind="stable")
@@ -130,10 +156,10 @@ def _sweep_in_task(pack: Pack) -> tuple:
             link(same_key, left, right)
     partner, distance, stopped = [-1] * size, np.ones(size), set()
     while queue:
-        cost, is_deadline, left, right = heappop(queue)
+        cost, _, left, right = heappop(queue)
         if partner[left] >= 0 or partner[right] >= 0 or problem[left] in stopped:
             continue
-        if is_deadline:
+        if left == right:
             stopped.add(problem[left])
             continue
         partner[left], partner[right] = right, left

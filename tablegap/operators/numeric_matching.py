@@ -7,7 +7,7 @@ which the triangle inequality allows, and the rest is a flow along lines (see `g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.functions.distances import finite, gap_cost
+from tablegap.functions.distances import gap_cost
 from tablegap.graph.lines import CROSSING, flow_along_lines
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
@@ -23,6 +23,7 @@ _POSITIONS = CROSSING
 
 # Two rows with null keys are not equal, so their cells are kept apart by side.
 _KEYLESS_SIDE = "if(x IS NULL, is_a, NULL) AS keyless_side"
+_PLACE = ("x", "y", "keyless_side")
 
 # Trimming leaves up to four rows of the larger side per row of the smaller.
 _LOPSIDED = 6
@@ -31,8 +32,8 @@ _LOPSIDED = 6
 def numeric_matches(rows: DataFrame) -> DataFrame:
     """The pairs of an optimal matching: `scope`, `id_a`, `id_b` and `distance`."""
     placed = stage(_placed(stage(rows)))
-    cells = tally(placed, ["x", "y", "keyless_side"])
-    cell, at_most = [*CELL, "keyless_side"], row_count(placed)
+    cells = tally(placed, _PLACE)
+    cell, at_most = [*_PLACE, "scope"], row_count(placed)
     plan = _solve(uneven(cells)).selectExpr(*CELL, "surplus > 0 AS is_a", "traded", "crossed", _KEYLESS_SIDE)
     quotas = join_on(cells, plan.drop("is_a"), cell, "left").selectExpr(
         *cell,
@@ -42,7 +43,7 @@ def numeric_matches(rows: DataFrame) -> DataFrame:
     travelling = (
         join_on(numbered(placed, [*CELL, "is_a"], ["id"], "copy", at_most), quotas, cell)
         .where("copy < used")
-        .selectExpr("*", "if(copy < crossing, NULL, x) AS line", "struct(id, x, measure) AS row")
+        .selectExpr("*", "if(copy < used - crossing, x, NULL) AS line", "struct(id, x, measure) AS row")
     )
     # Along one line, pairing in sorted order is as cheap as any pairing.
     pairs = pair_by_rank(travelling, ["line", "scope", "scale"], ["y", "id"], ["row"], at_most)
@@ -60,19 +61,24 @@ def numeric_bounds(rows: DataFrame, tolerance: float = 0.0, per_scope: bool = Tr
     giving every row of the smaller side a partner, and `distance` the score that follows.
     """
     rows = stage(rows)
-    rest = uneven(tally(_placed(rows), ["x", "y", "keyless_side"]))
-    step = int(_POSITIONS * tolerance * 0.49)
-    solved = _solve(_on_grid(rest, step) if step > 1 else rest)
-    counts = rows.selectExpr("scope", "is_a", f"{finite('y')} IS NOT NULL AS usable")
+    cells = tally(_placed(rows), _PLACE)
+    parts = [rows.select("scope", "is_a"), cells.selectExpr("scope", "least(rows_a, rows_b) AS equal")]
+    rest, step = uneven(cells), int(_POSITIONS * tolerance * 0.49)
+    if step:
+        snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
+        cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), _PLACE)
+        parts.append(cells.selectExpr("scope", "least(rows_a, rows_b) AS unequal"))
+        rest = _without_twins(uneven(cells))
+    parts.append(_solve(rest).selectExpr("scope", "cost", "greatest(traded, 0) AS unequal"))
     totals = (
-        counts.unionByName(solved.select("scope", "cost", "traded"), allowMissingColumns=True)
+        union_all(parts, pad=True)
         .groupBy(["scope"] if per_scope else [])
         .agg(
             F.expr("count_if(is_a) AS rows_a"),
             F.expr("count_if(NOT is_a) AS rows_b"),
-            F.expr("least(count_if(usable AND is_a), count_if(usable AND NOT is_a)) AS pairs"),
+            F.expr("coalesce(sum(coalesce(equal, unequal)), 0) AS pairs"),
             F.expr("coalesce(sum(cost), 0) AS cost"),
-            F.expr(f"coalesce(sum(greatest(traded, 0)), 0) * {step / _POSITIONS}D AS error"),
+            F.expr(f"coalesce(sum(unequal), 0) * {step / _POSITIONS}D AS error"),
         )
     )
 
@@ -95,16 +101,9 @@ def _placed(rows: DataFrame) -> DataFrame:
     return measurable(rows).withColumns({"measure": F.col("y"), "y": position}).selectExpr("*", _KEYLESS_SIDE)
 
 
-def _on_grid(rest: DataFrame, step: int) -> DataFrame:
-    snapped = stage(
-        rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
-        .groupBy(*CELL, "keyless_side")
-        .agg(F.expr("sum(surplus) AS surplus"))
-        .where("surplus != 0")
-        .drop("keyless_side")
-    )
-    keyed = snapped.where("x IS NOT NULL")
-    return snapped.where("x IS NULL").unionByName(merge_twins(keyed, families(keyed)).select(*snapped.columns))
+def _without_twins(rest: DataFrame) -> DataFrame:
+    keyed = rest.where("x IS NOT NULL")
+    return rest.where("x IS NULL").unionByName(merge_twins(keyed, families(keyed)).select(*rest.columns))
 
 
 def _solve(rest: DataFrame) -> DataFrame:

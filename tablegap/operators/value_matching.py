@@ -58,7 +58,8 @@ def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
     elif not _worth_merging(cells):
         plan = _optimal_plan(rest)
     elif _varies_more_in_y(rest):
-        plan = _swapped(_optimal_plan_by_family(_swapped(rest), row_count(cells)))
+        mirrored = _swapped(_optimal_plan_by_family(_swapped(rest), row_count(cells)))
+        plan = mirrored.withColumn("moved", F.expr("abs(surplus) - moved"))
     else:
         plan = _optimal_plan_by_family(rest, row_count(cells))
     planned = join_on(cells, plan.select(*CELL, "moved").where("moved > 0"), CELL, "left")

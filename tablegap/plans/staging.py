@@ -48,8 +48,9 @@ def has_group_over(frame: DataFrame, keys: Sequence[str], rows: int) -> bool:
     return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] > rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows of `frames`, by column name. With `pad`, a column that a frame lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=pad), frames)
 
 
 class LoopState:
