@@ -21,6 +21,7 @@ from tablegap.operators.pairing import complete_matching, exact_matches
 from tablegap.operators.prepare import index_rows, limit_rows, pair_profile, select_columns
 from tablegap.operators.row_pairs import numeric_distance, row_pairs, value_distance
 from tablegap.operators.scores import matching_score
+from tablegap.plans.staging import temporary_stages
 from tablegap.roles import Algorithm, Roles
 from tablegap.session import build_session
 from tablegap.sources.csv import CsvFolder, read_dataset
@@ -63,6 +64,7 @@ __all__ = [
     "residual_edges",
     "row_pairs",
     "select_columns",
+    "temporary_stages",
     "value_distance",
     "wide_edges",
 ]

@@ -6,10 +6,13 @@ def finite(measure: str) -> str:
     return f"if(abs(double({measure})) < double('inf'), double({measure}), NULL)"
 
 
+def differing_count(*columns: tuple[str, str]) -> str:
+    """The number of column pairs that differ. Null equals null."""
+    return " + ".join(f"int(NOT ({left} <=> {right}))" for left, right in columns)
+
+
 def value_cost(*columns: tuple[str, str]) -> str:
-    """The share of column pairs that differ. Null equals null."""
-    differing = " + ".join(f"int(NOT ({left} <=> {right}))" for left, right in columns)
-    return f"({differing}) / {len(columns)}D"
+    return f"({differing_count(*columns)}) / {len(columns)}D"
 
 
 def gap_cost(same_key: str, left: str, right: str, scale: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablegap.graph.links import ENDS, link_ends
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import TASK_ROWS
-from tablegap.plans.scans import in_ranges
+from tablegap.plans.scans import Scan, in_ranges, running
 from tablegap.plans.staging import LoopState, row_count, stage
 from tablegap.plans.tasks import Pack, per_group
 
@@ -66,43 +66,46 @@ def shortest_paths(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         known = labels.withColumn("fresh", F.lit(False)).unionByName(offers)
         best = known.groupBy("node").agg(F.expr("min(struct(label, fresh)) AS best"))
-        labels, found = state.save(best.select("node", "best.*"), improved="count_if(fresh)")
-        if not found["improved"]:
+        labels = state.save(best.select("node", "best.*"))
+        if labels.where("fresh").isEmpty():
             return labels.select("node", "label.*")
 
 
-def _carry_in_block(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
-    src, dst = pack.codes(*ENDS).tolist()
-    load = defaultdict(int, zip(dst, pack["load"].tolist()))
-    room = (pack["room"] - pack["moved"]).tolist()
+def _carry_in_block(pack: Pack) -> tuple[np.ndarray]:
+    src, dst = pack.codes(*ENDS)
+    load = np.bincount(dst, pack["portion"], src.max() + 1).astype(np.int64).tolist()
     step = np.zeros(len(pack), np.int64)
-    for arc in np.argsort(-pack["hops"], kind="stable").tolist():
-        step[arc] = units = min(load[dst[arc]], room[arc])
-        load[src[arc]] += units
+    deepest_first = np.argsort(-pack["hops"], kind="stable")
+    for arc, start, end, room in np.c_[np.arange(len(pack)), src, dst, pack["room"]][deepest_first].tolist():
+        if units := min(load[end], room):
+            step[arc], load[end], load[start] = units, load[end] - units, load[start] + units
     return (step,)
 
 
-def carry_to_roots(tree: DataFrame) -> DataFrame:
-    """Carry each node's `load` towards its root as far as `room` allows; adds `moved` per arc.
+def carry_upstream(arcs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Carry each `node`'s `load` against the `arcs` as far as their `room` allows; adds `moved`.
 
-    `tree` has one arc per node `dst`, from its parent `src`, with the node's depth as `hops`.
+    Every arc has an id `arc`, and as `hops` the depth of its `dst`, one more than that of its `src`.
+    A node's load is shared out among its arcs, so a hub is relieved by all blocks at once.
     """
-    rows = row_count(tree)
-    tree = tree.withColumn("moved", F.lit(0).cast("long"))
+    rows = row_count(arcs)
+    arcs = arcs.withColumn("moved", F.lit(0).cast("long"))
     state = LoopState()
     while True:
-        stepped, found = state.save(
-            per_group(tree, "block", (), _carry_in_block, "step long", rows), steps="count_if(step > 0)"
-        )
-        if not found["steps"]:
-            return stepped.drop("step")
-        changes = (
-            link_ends(stepped.where("step > 0"), change=("step", "-step"))
+        waiting = (
+            loads.unionByName(link_ends(arcs.where("moved > 0"), load=("moved", "-moved")))
             .groupBy(F.col("node").alias("dst"))
-            .agg(F.expr("sum(change) AS change"))
+            .agg(F.expr("sum(load) AS load"))
+            .where("load > 0")
         )
-        tree = (
-            join_on(stepped, changes, ["dst"], "left")
-            .withColumns({"load": F.expr("load + coalesce(change, 0)"), "moved": F.expr("moved + step")})
-            .drop("change", "step")
+        offered = join_on(arcs.where("room > 0"), waiting, ["dst"]).selectExpr("*", "least(room, load) AS offer")
+        portions = running(offered, ["dst"], ["arc"], rows, upto=Scan("sum", "double(offer)")).selectExpr(
+            "arc", "bigint(least(offer, greatest(load - upto + offer, 0))) AS portion"
         )
+        portions = stage(portions.where("portion > 0"))
+        if not row_count(portions):
+            return arcs
+        loaded = arcs.join(portions, "arc", "left").fillna(0, ["portion"])
+        stepped = per_group(loaded, "block", ["arc"], _carry_in_block, "step long", rows)
+        used = {"moved": F.expr("moved + step"), "room": F.expr("room - step")}
+        arcs = state.save(stepped.withColumns(used).drop("portion", "step"))

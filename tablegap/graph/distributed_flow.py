@@ -13,12 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegap.graph.blocks import carry_to_roots, in_blocks, shortest_paths
+from tablegap.graph.blocks import carry_upstream, in_blocks, shortest_paths
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import UNIT
 from tablegap.graph.price_search import Arcs, Nodes, rebalance
-from tablegap.plans.joins import join_on
-from tablegap.plans.staging import LoopState, row_count, stage, stage_with
+from tablegap.plans.staging import LoopState, row_count, scalar, stage, temporary_stages
 from tablegap.plans.tasks import Pack, per_group
 
 _LIMIT = f"if(supply < 0, {UNIT}, 0L)"
@@ -32,19 +31,19 @@ def finish_flow(arcs: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
     Arcs that are close in the columns `locality` share a block.
     """
     state = LoopState()
-    arcs, _ = state.save(arcs.withColumn("arc", F.monotonically_increasing_id()))
+    arcs = state.save(arcs.withColumn("arc", F.monotonically_increasing_id()))
     for turn in count():
-        ends = ENDS if turn % 2 else ENDS[::-1]
-        arcs, _ = state.save(_clear_in_blocks(in_blocks(arcs, [*locality, *ends], turn % 3), turn))
-        nodes, found = stage_with(
-            _outflows(arcs, "node"),
-            short=f"count_if(outflow > {_MOST})",
-            flooded=f"count_if(outflow < {_LEAST})",
-        )
-        signs = [sign for sign, name in ((1, "short"), (-1, "flooded")) if found[name]]
-        if not signs:
-            return arcs.drop("arc", "block")
-        arcs, _ = state.save(_clear_across_blocks(arcs, nodes, signs[turn % len(signs)]))
+        with temporary_stages():
+            order = [*locality, *(ENDS if turn % 2 else ENDS[::-1])]
+            arcs = in_blocks(arcs, order, turn % 3)
+            # Scattered blocks can do little on their own before the first prices are set.
+            arcs = state.save(_clear_in_blocks(arcs, turn) if locality or turn else arcs)
+            nodes = stage(_outflows(arcs, "node"))
+            sign = f"CASE WHEN outflow > {_MOST} THEN 1 WHEN outflow < {_LEAST} THEN -1 END"
+            signs = sorted(scalar(nodes, f"collect_set({sign})"))
+            if not signs:
+                return arcs.drop("arc", "block")
+            arcs = state.save(_clear_across_blocks(arcs, nodes, signs[turn % len(signs)]))
 
 
 def _outflows(arcs: DataFrame, *keys: str) -> DataFrame:
@@ -114,7 +113,7 @@ def _clear_across_blocks(arcs: DataFrame, nodes: DataFrame, sign: int) -> DataFr
         f"{sign} * ({_LIMIT} - price) AS to_limit",
     )
     cures = nodes.where("spare > 0 OR supply != 0 AND to_limit > 0").selectExpr(
-        "node", "if(spare > 0, 0, to_limit) AS distance"
+        "node", "if(spare > 0, 0, to_limit) AS distance", "if(spare > 0, spare, spare + abs(supply)) AS stock"
     )
     needs = nodes.where("spare < 0").selectExpr("node", "-spare AS load")
     start, end = ENDS if sign > 0 else ENDS[::-1]
@@ -129,17 +128,15 @@ def _clear_across_blocks(arcs: DataFrame, nodes: DataFrame, sign: int) -> DataFr
     )
     labels = shortest_paths(residual, cures)
     radius = labels.join(needs, "node").agg(F.max("distance")).first()[0]
-    tree = (
-        with_node_facts(residual, labels, "distance", "hops")
-        .where("src_distance + length = dst_distance AND src_hops + 1 = dst_hops")
-        .where(f"dst_distance <= {radius}")
-        .groupBy("dst")
-        .agg(F.expr("max(struct(room, arc, direction, src, block, dst_hops AS hops)) AS parent"))
-        .select("dst", "parent.*")
-        .join(needs.withColumnRenamed("node", "dst"), "dst", "left")
-        .fillna(0, ["load"])
+    # A cure is worth its `stock` only where no other is nearer, as only then its price gets there.
+    stocks = cures.select("node", "stock").join(labels.where("hops = 0"), "node", "left_semi")
+    ways = (
+        with_node_facts(residual, labels.join(stocks, "node", "left"), "distance", "hops", "stock")
+        .where(f"src_distance + length = dst_distance AND src_hops + 1 = dst_hops AND dst_distance <= {radius}")
+        .selectExpr("block", "arc", *ENDS, "direction", "dst_hops AS hops", "least(room, src_stock) AS room")
+        .where("room > 0")
     )
-    moves = carry_to_roots(stage(tree)).where("moved > 0").selectExpr("arc", "direction * moved AS change")
+    moves = carry_upstream(stage(ways), needs).where("moved > 0").selectExpr("arc", "direction * moved AS change")
     shifted = {
         f"{end}_price": F.expr(f"{end}_price + {sign} * least({end}_distance, {radius}L)") for end in ENDS
     }

@@ -11,16 +11,17 @@ from tablegap.graph.components import WORTHWHILE_SHRINK, solve_components
 from tablegap.graph.distributed_flow import finish_flow
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import trading_nodes
-from tablegap.graph.price_search import Arcs, rebalance
+from tablegap.graph.price_phases import clear_market
+from tablegap.graph.price_search import Arcs
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.staging import has_group_over, row_count, stage, union_all
-from tablegap.plans.tasks import Pack
+from tablegap.plans.tasks import Pack, per_group
 
 
 def _solve_piece(pack: Pack) -> tuple[np.ndarray, ...]:
     ends = pack.codes(*ENDS)
     arcs = Arcs(*ends, pack["cost"], pack["capacity"], np.zeros(len(pack), np.int64))
-    flow, price = rebalance(arcs, trading_nodes(node_values(pack, ends, "supply")))
+    flow, price = clear_market(arcs, trading_nodes(node_values(pack, ends, "supply")))
     return flow, *price[ends]
 
 
@@ -34,12 +35,15 @@ def least_cost_flow(arcs: DataFrame) -> DataFrame:
     return solve_components(arcs, _solve_piece, outputs, _solve_distributed)
 
 
-def levelling_flow(arcs: DataFrame) -> DataFrame:
+def levelling_flow(arcs: DataFrame, at_most: int | None = None) -> DataFrame:
     """Add a `flow` that cancels as much positive against negative supply as possible.
 
     What cannot be cancelled may end up at any node: only the sum of all nodes' absolute
     remainders is least. That freedom lets most arcs be decided by looking at one node.
+    `at_most` is a bound on the number of arcs, if the caller knows one; it saves measuring.
     """
+    if at_most is not None and at_most <= PIECE_ROWS.of(arcs):
+        return per_group(arcs, "scope", ENDS, _level_piece, "flow long", at_most)
     columns = [name for name in arcs.columns if not name.endswith("_supply")]
     arcs, decided = stage(arcs), []
     shrinking = True
@@ -47,15 +51,14 @@ def levelling_flow(arcs: DataFrame) -> DataFrame:
         fixed, rest = _fix_lopsided_nodes(arcs)
         decided.append(fixed)
         arcs, shrinking = rest, row_count(rest) <= WORTHWHILE_SHRINK * row_count(arcs)
-    outputs = "flow long"
-    decided.append(solve_components(arcs, _level_piece, outputs, _level_distributed))
+    decided.append(solve_components(arcs, _level_piece, "flow long", _level_distributed))
     return union_all(part.select(*columns, "flow") for part in decided)
 
 
 def _level_piece(pack: Pack) -> tuple[np.ndarray]:
     ends, zeros = pack.codes(*ENDS), np.zeros(len(pack), np.int64)
     nodes = trading_nodes(node_values(pack, ends, "supply"))
-    return rebalance(Arcs(*ends, zeros, pack["capacity"], zeros), nodes)[:1]
+    return clear_market(Arcs(*ends, zeros, pack["capacity"], zeros), nodes)[:1]
 
 
 def _level_distributed(arcs: DataFrame) -> DataFrame:

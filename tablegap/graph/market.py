@@ -1,17 +1,41 @@
-"""The terms on which nodes of a flow network trade.
+"""The terms on which nodes of a flow network trade, and the arrays that hold one inside a task.
 
 A node with positive `supply` stands for that many rows of one table, which are free to stay
 unmatched. A node with negative `supply` stands for rows of the other, each of which costs `UNIT`
 if it stays unmatched. Costs are whole numbers, so ties and sums are exact.
+
+Every node has a price, and flow uses only arcs whose cost equals the rise in price. A node's net
+outflow must be `low` while its price is under its `limit`, `high` while it is over, and may lie
+between the two at the limit. A flow in which all nodes keep to this is optimal.
 """
 
-import numpy as np
+from typing import NamedTuple
 
-from tablegap.graph.price_search import Nodes
+import numpy as np
 
 UNIT = 10**15
 UNBOUNDED = 2**60
 
+# SQL for an arc's capacity where flow passes only through nodes without supply. It changes no
+# optimum, but keeps a junction from sending its whole shortage to one member.
+MEMBER_CAPACITY = f"least(nullif(src_supply, 0), -nullif(dst_supply, 0), {UNBOUNDED})"
+
+
+class Arcs(NamedTuple):
+    src: np.ndarray
+    dst: np.ndarray
+    cost: np.ndarray
+    capacity: np.ndarray
+    flow: np.ndarray
+
+
+class Nodes(NamedTuple):
+    low: np.ndarray
+    high: np.ndarray
+    limit: np.ndarray
+    price: np.ndarray
+    frozen: np.ndarray
+
 
 def trading_nodes(supply: np.ndarray, price: np.ndarray | None = None) -> Nodes:
     return Nodes(
@@ -21,3 +45,44 @@ def trading_nodes(supply: np.ndarray, price: np.ndarray | None = None) -> Nodes:
         price=np.zeros_like(supply) if price is None else price,
         frozen=np.zeros(len(supply), bool),
     )
+
+
+class Residual(NamedTuple):
+    """Both directions of every arc with the `room` left on them, sorted by the node they leave."""
+
+    first: np.ndarray
+    tail: np.ndarray
+    head: np.ndarray
+    cost: np.ndarray
+    room: np.ndarray
+    twin: np.ndarray
+    backward: np.ndarray
+
+    @classmethod
+    def of(cls, arcs: Arcs, node_count: int) -> "Residual":
+        tails = np.r_[arcs.src, arcs.dst]
+        order = np.argsort(tails, kind="stable")
+        place = np.argsort(order)
+        return cls(
+            first=np.searchsorted(tails[order], np.arange(node_count + 1)),
+            tail=tails[order],
+            head=np.r_[arcs.dst, arcs.src][order],
+            cost=np.r_[arcs.cost, -arcs.cost][order],
+            room=np.r_[arcs.capacity - arcs.flow, arcs.flow][order],
+            twin=np.roll(place, len(arcs.src))[order],
+            backward=place[len(arcs.src) :],
+        )
+
+    def flow(self) -> np.ndarray:
+        return self.room[self.backward]
+
+    def outflow(self) -> np.ndarray:
+        net = np.zeros(len(self.first) - 1, np.int64)
+        np.add.at(net, self.head[self.backward], self.flow())
+        np.subtract.at(net, self.tail[self.backward], self.flow())
+        return net
+
+    def open_arcs_of(self, nodes: np.ndarray) -> np.ndarray:
+        counts = self.first[nodes + 1] - self.first[nodes]
+        arcs = np.repeat(self.first[nodes + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        return arcs[self.room[arcs] > 0]

@@ -1,65 +1,36 @@
-"""The step of a least-cost flow that runs inside a task, on one size-checked piece or block.
+"""Repairing a flow inside a task, on one size-checked piece or block.
 
-Every node has a price, and flow uses only arcs whose cost equals the rise in price. A node's
-net outflow must be `low` while its price is under its `limit`, `high` while it is over, and may
-lie between the two at the limit. A node that breaks this rule searches outwards for units,
-shifting prices as it goes (successive shortest paths). When none breaks it, the flow is optimal.
+A node that does not keep to its terms (see `market`) searches outwards for units, shifting prices
+as it goes (successive shortest paths). A search costs only what it explores, so this suits a flow
+that is nearly right already, however long its paths are.
 """
 
 from collections import deque
 from heapq import heapify, heappop, heappush
-from typing import NamedTuple
 
 import numpy as np
 
-_FIRST_BUDGET = 64
-
-
-class Arcs(NamedTuple):
-    src: np.ndarray
-    dst: np.ndarray
-    cost: np.ndarray
-    capacity: np.ndarray
-    flow: np.ndarray
-
+from tablegap.graph.market import Arcs, Nodes, Residual
 
-class Nodes(NamedTuple):
-    low: np.ndarray
-    high: np.ndarray
-    limit: np.ndarray
-    price: np.ndarray
-    frozen: np.ndarray
+_FIRST_BUDGET = 64
 
 
 def rebalance(arcs: Arcs, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     """New flows and prices, with no imbalance left but what the `frozen` prices force."""
-    network = _Residual(arcs, nodes)
-    network.clear_imbalances()
-    return np.array(network.room)[network.backward], np.array(network.price)
-
+    network = Residual.of(arcs, len(nodes.price))
+    repair = _Repair(network, nodes)
+    repair.clear_imbalances()
+    return np.array(repair.room, np.int64)[network.backward], np.array(repair.price)
 
-class _Residual:
-    """Both directions of every arc, listed by the node they leave.
 
-    `sign` is 1 where a node needs more inflow, which raises prices, and -1 for the reverse.
-    """
+class _Repair:
+    """`sign` is 1 where a node needs more inflow, which raises prices, and -1 for the reverse."""
 
-    def __init__(self, arcs: Arcs, nodes: Nodes):
-        count = len(arcs.src)
-        tails = np.r_[arcs.src, arcs.dst]
-        order = np.argsort(tails, kind="stable")
-        place = np.argsort(order)
-        first = np.searchsorted(tails[order], np.arange(len(nodes.low) + 1))
-        self.backward = place[count:]
-        self.twin = np.roll(place, count)[order].tolist()
-        self.head = np.r_[arcs.dst, arcs.src][order].tolist()
-        self.cost = np.r_[arcs.cost, -arcs.cost][order].tolist()
-        self.room = np.r_[arcs.capacity - arcs.flow, arcs.flow][order].tolist()
-        self.first, self.degree = first.tolist(), np.diff(first).tolist()
-        self.seniority = (np.diff(first) + np.random.default_rng(0).random(len(nodes.low))).tolist()
+    def __init__(self, network: Residual, nodes: Nodes):
+        self.first, _, self.head, self.cost, self.room, self.twin, _ = (part.tolist() for part in network)
         self.low, self.high, self.limit, self.price, self.frozen = (part.tolist() for part in nodes)
-        outflow = np.bincount(tails, np.r_[arcs.flow, -arcs.flow], len(nodes.low))
-        self.outflow = outflow.astype(np.int64).tolist()
+        self.outflow, self.degree = network.outflow().tolist(), np.diff(network.first).tolist()
+        self.seniority = (self.degree + np.random.default_rng(0).random(len(self.degree))).tolist()
 
     def spare(self, node: int, sign: int) -> int:
         """Units that the node can give at its present price; negative if it lacks some."""
@@ -70,7 +41,9 @@ class _Residual:
         return sign * (bound[node] - self.outflow[node])
 
     def clear_imbalances(self) -> None:
-        """Short searches go first, so that the few long ones each move many units."""
+        """Short searches go first. One that tires leaves its shortage at a well-connected depot,
+        so that the few long searches each move many units.
+        """
         waiting = {n for n in range(len(self.low)) if self.spare(n, 1) < 0 or self.spare(n, -1) < 0}
         queue = [(_FIRST_BUDGET + self.degree[node], node) for node in waiting]
         heapify(queue)

@@ -40,10 +40,10 @@ def relabel_clusterings(spark: SparkSession, data_dir: str, output: str | None =
     """Store each comparison's larger side in the other's labels. A rerun replaces a run's rows."""
     sides = _sides(spark, data_dir)
     mapping = labels.label_mapping(*sides, *_COLUMNS, BY_RUN)
-    renamed = union_all(
-        side.join(mapping.where(F.col("renamed_side") == name), "run_id", "left_semi") for side, name in zip(sides, "ab")
-    )
-    rows = renamed.selectExpr("run_id", "row_id", "record_id", "cluster_label AS label_from", "cluster_label AS label_to")
+    rows = union_all(
+        side.join(mapping.where(F.col("renamed_side") == name), "run_id", "left_semi")
+        for side, name in zip(sides, "ab")
+    ).selectExpr("run_id", "row_id", "record_id", "cluster_label AS label_from", "cluster_label AS label_to")
     table = StoredTable(spark, output_folder(spark, output), rows.schema, BY_RUN, partition_by=BY_RUN)
     table.upsert(labels.relabel(rows, "label_to", mapping, BY_RUN))
     return table.read()
@@ -79,7 +79,8 @@ def noise_sweep_clustering(
     schema = "run_id bigint, noise_kind string, noise_level double, distance double"
     table = StoredTable(spark, output_folder(spark, output), schema, BY_RUN)
     while True:
-        pending = stage(experiment.pairs.join(table.read(), "run_id", "left_anti").orderBy("run_id").limit(runs_at_once))
+        missing = experiment.pairs.join(table.read(), "run_id", "left_anti")
+        pending = stage(missing.orderBy("run_id").limit(runs_at_once))
         if not row_count(pending):
             return table.read()
         part = experiment._replace(pairs=pending)

@@ -10,7 +10,7 @@ from tablegap.matchers import auction, edge_table, optimal
 from tablegap.matchers.edge_table import clean_edges, problem_size
 from tablegap.operators.scores import matching_score
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import row_count, stage, stage_with, union_all
+from tablegap.plans.staging import row_count, scalar, stage, union_all
 from tablegap.roles import Algorithm
 from tablegap.sources.tables import load_table
 
@@ -43,8 +43,8 @@ def greedy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each `id_a` with its partner in a matching of least total distance, and the `total_gain`."""
     edges = _edges(spark, data_dir)
-    matches, found = stage_with(match_edges(edges, "hungarian"), gain="coalesce(sum(1 - distance), 0)")
-    return _per_id_a(edges, matches).withColumn("total_gain", F.lit(found["gain"]))
+    matches = stage(match_edges(edges, "hungarian"))
+    return _per_id_a(edges, matches).withColumn("total_gain", F.lit(scalar(matches, "sum(1 - distance)") or 0.0))
 
 
 def auction_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str, percents: Sequence[int]
     gains = match_edges(kept, by=by).groupBy(*by).agg(F.expr("sum(1 - distance) AS gain"))
     counted = join_on(spark.range(1).select(thresholds), kept.groupBy(*by).count(), by, "left")
     return join_on(counted, gains, by, "left").selectExpr(
-        *by, f"{size}L AS size", "coalesce(count, 0) AS edge_count", f"1 - coalesce(gain, 0) / {max(size, 1)} AS distance"
+        *by,
+        f"{size}L AS size",
+        "coalesce(count, 0) AS edge_count",
+        f"1 - coalesce(gain, 0) / {max(size, 1)} AS distance",
     )
 
 
@@ -117,9 +120,8 @@ def matcher_comparison(
     size = problem_size(edges)
     scores = {a: stage(matching_score(match_edges(edges, a), size)) for a in {Algorithm.HUNGARIAN, *algorithms}}
     best = scores[Algorithm.HUNGARIAN].first().distance
+    shown = ("size", F.col("matched").alias("matched_pairs"), "distance", "matched_distance")
     return union_all(
-        scores[algorithm]
-        .selectExpr(f"'{algorithm.value}' AS matcher", "size", "matched AS matched_pairs", "distance", "matched_distance")
-        .withColumn("best_distance", F.lit(best))
+        scores[algorithm].select(F.lit(algorithm.value).alias("matcher"), *shown, F.lit(best).alias("best_distance"))
         for algorithm in algorithms
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegap.api import dataset_distance, numeric_score
+from tablegap.api import dataset_distance, match_edges, numeric_score
 from tablegap.jobs.register_values import PERSON_COLUMNS
 from tablegap.models.analyses import cluster, fit_classifier, fit_linear
 from tablegap.models.learned_distance import fit_pair_distance
 from tablegap.operators.labels import label_mapping
 from tablegap.operators.row_pairs import attach_rows
-from tablegap.plans.staging import stage, stage_with, union_all
+from tablegap.plans.staging import scalar, stage, union_all
 from tablegap.roles import Roles
 from tablegap.sources.tables import load_register, load_table
 
@@ -48,9 +48,9 @@ def classify_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, side in zip(_SIDES, sides):
         predict = fit_classifier(side, ["unix_date(birth_date)", *columns[1:]], "home_owner")
         rows = predict(rows, f"{name}_prediction")
-    disagreement = "avg(if(side = 'clean', int(clean_prediction != noisy_prediction), NULL))"
-    answers, found = stage_with(rows.drop(*columns), distance=f"coalesce({disagreement} / 2, 1)")
-    return answers.withColumn("dataset_distance", F.lit(found["distance"]))
+    answers = stage(rows.drop(*columns))
+    disagreeing = scalar(answers.where("side = 'clean'"), "avg(int(clean_prediction != noisy_prediction))")
+    return answers.withColumn("dataset_distance", F.lit(1.0 if disagreeing is None else disagreeing / 2))
 
 
 def regress_and_compare(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
@@ -70,9 +70,24 @@ def regress_and_compare(spark: SparkSession, data_dir: str, tolerance: float = 0
     return score.select(F.inline(F.array(*rows)), F.col("distance").alias("dataset_distance"))
 
 
+def _with_people(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+    a, b = (side.select("row_id", *PERSON_COLUMNS) for side in load_register(spark, data_dir))
+    return attach_rows(pairs, a, b, "row_id")
+
+
+def _learned_distances(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+    training = _with_people(spark, data_dir, load_table(spark, data_dir, "reviewed_pairs").where("NOT held_out"))
+    score = fit_pair_distance(training, PERSON_COLUMNS, "same_person")
+    return score(_with_people(spark, data_dir, pairs)).select(*pairs.columns, "distance")
+
+
 def learned_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a row distance from the training verdicts, and apply it to the held-out pairs."""
-    a, b = (side.select("row_id", *PERSON_COLUMNS) for side in load_register(spark, data_dir))
-    pairs = attach_rows(load_table(spark, data_dir, "reviewed_pairs"), a, b, "row_id")
-    score = fit_pair_distance(pairs.where("NOT held_out"), PERSON_COLUMNS, "same_person")
-    return score(pairs.where("held_out")).select("review_id", "id_a", "id_b", "distance")
+    held_out = load_table(spark, data_dir, "reviewed_pairs").where("held_out")
+    return _learned_distances(spark, data_dir, held_out.select("review_id", "id_a", "id_b"))
+
+
+def learned_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescore all candidate pairs with the learned distance, and match the likely ones optimally."""
+    candidates = load_table(spark, data_dir, "candidate_edges").select("id_a", "id_b").distinct()
+    return match_edges(_learned_distances(spark, data_dir, candidates).where("distance < 0.5"))

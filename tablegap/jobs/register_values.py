@@ -8,12 +8,12 @@ from tablegap.operators import pairing
 from tablegap.operators.labels import aligned_cells, best_mapping
 from tablegap.operators.many_columns import mixed_distance, wide_edges
 from tablegap.operators.prepare import pair_profile
-from tablegap.operators.row_pairs import attach_rows, value_distance
+from tablegap.operators.row_pairs import attach_rows, column_differences, value_distance
 from tablegap.operators.scores import match_report, matching_score
 from tablegap.operators.sides import stack, tally
 from tablegap.operators.value_matching import value_scores
 from tablegap.operators.value_pairs import pair_histogram
-from tablegap.plans.staging import stage_with
+from tablegap.plans.staging import scalar, stage
 from tablegap.roles import Roles
 from tablegap.sources.tables import load_register, load_table
 
@@ -58,11 +58,11 @@ def score_reviewed_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs confirmed by hand, after dropping those that are not one-to-one."""
     a, b = load_register(spark, data_dir)
     confirmed = load_table(spark, data_dir, "reviewed_pairs").where("same_person")
-    marked = pairing.mark_conflicts(attach_rows(confirmed, a, b, "row_id"))
-    marked, found = stage_with(marked, conflicts="count_if(conflict)")
+    marked = stage(pairing.mark_conflicts(attach_rows(confirmed, a, b, "row_id")))
+    conflicts = scalar(marked, "count_if(conflict)")
     kept = value_distance(attach_rows(marked.where("NOT conflict"), a, b, "row_id"), *NAME_AND_ADDRESS.values)
     return matching_score(kept, pair_profile(a, b).first().size).selectExpr(
-        "size", f"{found['conflicts']}L AS conflicts", "matched AS matched_pairs", "distance", "matched_distance"
+        "size", f"{conflicts}L AS conflicts", "matched AS matched_pairs", "distance", "matched_distance"
     )
 
 
@@ -82,6 +82,13 @@ def value_matches_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_matches(spark, data_dir, JOB_AND_BIRTH, "greedy").drop("dataset_distance")
 
 
+def matched_column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What noise did to each column, going by the optimal pairs on record id and name."""
+    a, b = load_register(spark, data_dir)
+    matches = match_rows(a, b, Roles(values=["record_id", "full_name"]), id_col="row_id")
+    return column_differences(attach_rows(matches, a, b, "row_id"), WIDE_COLUMNS)
+
+
 def region_value_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each region on its own, to see where the noisy copy is worst."""
     scores = dataset_distance(*load_register(spark, data_dir), JOB_AND_BIRTH, by=["region_name"])
@@ -120,7 +127,7 @@ def compare_household_groupings(spark: SparkSession, data_dir: str) -> DataFrame
         "paired",
         "label_to",
         "overlap",
-        F.lit(mapping.agg(F.sum("overlap")).first()[0]).cast("long").alias("total_overlap"),
+        F.lit(scalar(mapping, "sum(overlap)")).cast("long").alias("total_overlap"),
         F.lit(value_scores(aligned_cells(cells, mapping)).first().distance).alias("dataset_distance"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegap.api import dataset_distance, numeric_score
 from tablegap.operators import numeric_scale, prepare
 from tablegap.operators.estimates import sample_by_key
-from tablegap.operators.sides import stack, tally
+from tablegap.operators.sides import run_sides, stack, tally
 from tablegap.operators.value_matching import value_scores
 from tablegap.plans.staging import stage, union_all
 from tablegap.roles import Roles
@@ -31,11 +31,7 @@ class Experiment(NamedTuple):
 
     def sides(self) -> tuple[DataFrame, DataFrame]:
         """The bases' rows and the noisy runs' rows, both under the noisy run's `run_id`."""
-        written = self.outputs.withColumnRenamed("run_id", "writer")
-        return tuple(
-            written.join(self.pairs.selectExpr("run_id", f"{writer} AS writer"), "writer").drop("writer")
-            for writer in ("base_run_id", "run_id")
-        )
+        return run_sides(self.outputs, self.pairs)
 
     def report(self, results: DataFrame, **without_rows: float | bool) -> DataFrame:
         """Every noisy run beside its result; `without_rows` fills in for a run that has none."""

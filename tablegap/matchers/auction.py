@@ -77,14 +77,10 @@ def approximate_matching(edges: DataFrame, tolerance: float = 0.01) -> BoundedMa
     lots = edges.limit(0).withColumn("price", F.lit(0.0))
     state, lower_bound = LoopState(), 0.0
     while True:
-        after, found = state.save(
-            _bid_once(edges, lots, 0.9 * tolerance),
-            gained="coalesce(sum(1 - distance), 0)",
-            attainable="coalesce(sum(worth), 0)",
-        )
+        after = state.save(_bid_once(edges, lots, 0.9 * tolerance))
         lots = after.where("id_a IS NOT NULL").drop("worth")
-        distance = 1 - found["gained"] / size
-        lower_bound = max(lower_bound, 1 - found["attainable"] / size)
+        gained, attainable = after.selectExpr("coalesce(sum(1 - distance), 0)", "coalesce(sum(worth), 0)").first()
+        distance, lower_bound = 1 - gained / size, max(lower_bound, 1 - attainable / size)
         if distance - lower_bound <= tolerance:
             return BoundedMatching(lots.select(*EDGE), distance, min(lower_bound, distance))
 
@@ -156,20 +152,20 @@ def _bid_until_quiet(queue: list, options: dict, share: list, partner: list, ste
             partner[node], partner[choice] = choice, node
 
 
-def _sell_distributed(edges: DataFrame, step: int) -> DataFrame:
+def _sell_distributed(links: DataFrame, step: int) -> DataFrame:
     """Open with the best allocation, so that envious bidders only need to drive prices up."""
-    owners = stage(best_pairs(edges.select("scope", "id_a", "id_b", "gain")).drop("scope"))
-    lots, state = owners.selectExpr("*", "0L AS price"), LoopState()
+    edges = links.selectExpr("scope", "src AS id_a", "dst AS id_b", "gain")
+    owners = stage(best_pairs(edges).drop("scope"))
+    lots, state, envious = owners.selectExpr("*", "0L AS price"), LoopState(), edges
     while True:
         bids = (
-            join_on(edges, lots.selectExpr("id_a", "gain - price AS profit"), ["id_a"], "left")
+            join_on(envious, lots.selectExpr("id_a", "gain - price AS profit"), ["id_a"], "left")
             .groupBy("id_b")
             .agg(F.expr("max(gain - coalesce(profit, 0)) AS bid"))
         )
-        outbid = lots.join(bids, "id_b").withColumn("raised", F.expr(f"bid > price + {step}"))
-        lots, found = state.save(
-            outbid.withColumn("price", F.expr("if(raised, bid, price)")).drop("bid"), raised="count_if(raised)"
-        )
-        if not found["raised"]:
-            sold = join_on(edges, lots.selectExpr("id_b", "id_a AS owner", "price"), ["id_b"], "left")
-            return sold.withColumn("owned", F.expr("id_a <=> owner")).fillna(0, ["price"])
+        outbid = lots.join(bids, "id_b", "left").withColumn("raised", F.expr(f"bid > price + {step}"))
+        lots = state.save(outbid.withColumn("price", F.expr("if(raised, bid, price)")).drop("bid"))
+        if lots.where("raised").isEmpty():
+            sold = join_on(links, lots.selectExpr("id_b AS dst", "id_a AS owner", "price"), ["dst"], "left")
+            return sold.withColumn("owned", F.expr("src <=> owner")).fillna(0, ["price"])
+        envious = join_on(edges, lots.where("raised"), ["id_a"], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.distances import finite
-from tablegap.plans.staging import row_count, stage, stage_with
+from tablegap.plans.staging import row_count, scalar, stage
 
 _RESTARTS = 8
 _FAR = 1e300
@@ -31,14 +31,13 @@ def cluster(frame: DataFrame, columns: Sequence[str], k: int, unexplained: float
         f"coalesce(({finite(name)} - {mean!r}D) / {spread!r}D, 0)" if spread else "0"
         for name, (mean, spread) in zip(columns, moments)
     ]
-    squares = " + ".join(f"pow({value}, 2)" for value in standard)
-    points, found = stage_with(frame.select("*", features(standard)), variance=f"sum({squares})")
-    if not found["variance"]:
+    variance = scalar(frame, f"sum({' + '.join(f'pow({value}, 2)' for value in standard)})")
+    if not variance:
         return frame.withColumn("cluster_label", F.lit(0))
-    models = []
+    points, models = stage(frame.select("*", features(standard))), []
     for seed in range(_RESTARTS):
         models.append(KMeans(k=k, seed=seed, tol=0.02, predictionCol="cluster_label").fit(points))
-        if models[-1].summary.trainingCost <= unexplained * found["variance"]:
+        if models[-1].summary.trainingCost <= unexplained * variance:
             break
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, StringType
 from tablegap.functions.distances import finite
 from tablegap.models.analyses import features
 from tablegap.operators.row_pairs import SUFFIXES, value_distance
-from tablegap.plans.staging import stage_with
+from tablegap.plans.staging import scalar, stage
 
 
 def _evidence(column: str, kind: DataType) -> list[str]:
@@ -36,8 +36,8 @@ def fit_pair_distance(pairs: DataFrame, columns: Sequence[str], same: str) -> Ca
     """
     clues = [clue for name in columns for clue in _evidence(name, pairs.schema[name + SUFFIXES[0]].dataType)]
     labelled = pairs.where(F.isnotnull(same)).select(features(clues), F.col(same).cast("double").alias("label"))
-    examples, found = stage_with(labelled, varied="min(label) < max(label)")
-    if not found["varied"]:
+    examples = stage(labelled)
+    if not scalar(examples, "min(label) < max(label)"):
         return lambda rows: value_distance(rows, *columns)
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
     weighted = (F.expr(clue) * weight for clue, weight in zip(clues, model.coefficients.toArray().tolist()))

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegap.operators.sides import scope_of, stack, summed, tally
+from tablegap.functions.dates import utc_date
+from tablegap.operators.sides import quoted, scope_of, stack, summed, tally, uneven
 from tablegap.operators.value_matching import value_scores
-from tablegap.plans.staging import row_count, stage, union_all
+from tablegap.plans.staging import row_count, scalar, stage, union_all
 from tablegap.sources.stored_table import StoredTable
 
 _STAMP = ("changed_at", "change_id")
@@ -30,7 +31,8 @@ class CorrectedTable:
     """
 
     def __init__(self, original: DataFrame, path: str):
-        rows = original.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_delete")
+        untouched = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_delete")
+        rows = original.selectExpr("*", *untouched)
         self._table = StoredTable(original.sparkSession, path, rows.schema, ["row_id"])
         if self._table.is_new():
             self._table.upsert(rows)
@@ -60,26 +62,24 @@ def distance_history(a: DataFrame, b: DataFrame, changes: DataFrame, first: str,
     The tables are counted once and their equal rows set aside. A day's cells are what is left,
     plus the rows that came and less those that went until then.
     """
-    utc_date = F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))")
-    daily = latest_changes(changes.withColumn("since", utc_date), ["row_id", "since"])
-    daily = stage(daily.select("row_id", "since", "is_delete", F.col(first).alias("x"), F.col(second).alias("y")))
-    dates = daily.agg(F.collect_set(F.unix_date("since"))).first()[0]
-    originals = b.join(daily, "row_id", "left_semi").select("row_id", F.col(first).alias("x"), F.col(second).alias("y"))
+    values = [f"{quoted(first)} AS x", f"{quoted(second)} AS y"]
+    dated = changes.withColumn("since", F.expr(utc_date(changes.schema["changed_at"])))
+    daily = stage(latest_changes(dated, ["row_id", "since"]).selectExpr("row_id", "since", "is_delete", *values))
+    originals = b.join(daily, "row_id", "left_semi").selectExpr("row_id", *values)
     moves = (
-        daily.unionByName(originals, allowMissingColumns=True)
+        union_all([daily, originals], pad=True)
         .withColumn("until", F.lead("since").over(Window.partitionBy("row_id").orderBy("since")))
         .where("is_delete IS NOT TRUE")
         .selectExpr("x", "y", "0L AS rows_a", "stack(2, since, 1L, until, -1L) AS (day, rows_b)")
         .where("day IS NOT NULL")
     )
-    cells = tally(stack(a, b, x=first, y=second)).selectExpr("*", "least(rows_a, rows_b) AS equal", "date(NULL) AS day")
-    rest = cells.where("rows_a != rows_b").selectExpr("x", "y", "rows_a - equal AS rows_a", "rows_b - equal AS rows_b", "day")
-    set_aside = cells.selectExpr("NULL AS x", "NULL AS y", "NULL AS day", *[f"coalesce(sum(equal), 0) AS rows_{s}" for s in "ab"])
-    days = F.explode(F.lit(dates).cast("array<int>"))
+    cells = tally(stack(a, b, x=first, y=second))
+    rest = uneven(cells).selectExpr("x", "y", "greatest(surplus, 0) AS rows_a", "greatest(-surplus, 0) AS rows_b")
+    set_aside = cells.selectExpr(*[f"coalesce(sum(least(rows_a, rows_b)), 0) AS rows_{side}" for side in "ab"])
+    days = F.lit(scalar(daily, "collect_set(unix_date(since))")).cast("array<int>")
     rows = (
-        union_all([moves, rest, set_aside])
-        .withColumn("as_of", days)
-        .withColumn("as_of", F.date_from_unix_date("as_of"))
+        union_all([moves, rest, set_aside], pad=True)
+        .withColumn("as_of", F.explode(F.transform(days, lambda day: F.date_from_unix_date(day))))
         .where("day IS NULL OR day <= as_of")
         .select(scope_of(["as_of"]), "x", "y", "rows_a", "rows_b")
     )

@@ -1,11 +1,9 @@
 """Choosing the pairs of labels, for scopes with few labels and for scopes with very many.
 
-Both take `labels` (one row per `y`) and `cells` (one per non-null `x` and its `y`), whose flags
-`is_from` and `is_to` say whether they occur on the renamed side and on the other.
+Both take `labels` (one staged row per `y`) and `cells` (one per non-null `x` and its `y`), with
+their counts `rows_a` and `rows_b`.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +12,23 @@ from tablegap.functions.keys import node_key, set_key
 from tablegap.graph.flow import least_cost_flow
 from tablegap.graph.links import ENDS
 from tablegap.graph.market import UNBOUNDED, UNIT, trading_nodes
-from tablegap.graph.price_search import Arcs, rebalance
+from tablegap.graph.price_phases import clear_market
+from tablegap.graph.price_search import Arcs
 from tablegap.matchers.optimal import best_pairs
 from tablegap.operators.pairing import pair_by_rank
-from tablegap.plans.joins import join_on, pair_join
+from tablegap.operators.sides import summed
+from tablegap.plans.joins import Join, join_on, pair_join
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
 _PAIR = ["label_from", "label_to", "scope"]
+_MAPPING = ["scope", "renamed_side", "label_from", "label_to", "paired", "overlap"]
 
 # A value is widespread if it would link more than this many label pairs per label that holds it.
 _WIDESPREAD_PAIRS_PER_LABEL = 8
 
 
-def shared_values(left: DataFrame, right: DataFrame, join: Callable = join_on) -> DataFrame:
+def shared_values(left: DataFrame, right: DataFrame, join: Join = join_on) -> DataFrame:
     """Count the `x` that each `y` of `left` (`label_from`) shares with one of `right` (`label_to`)."""
     pairs = join(
         left.selectExpr("scope", "x", "y AS label_from"),
@@ -37,46 +38,43 @@ def shared_values(left: DataFrame, right: DataFrame, join: Callable = join_on) -
     return pairs.groupBy("scope", "label_from", "label_to").agg(F.expr("count(1) AS overlap"))
 
 
-def _overlaps(cells: DataFrame, join: Callable = join_on) -> DataFrame:
+def _overlaps(cells: DataFrame, join: Join = join_on) -> DataFrame:
     return shared_values(cells.where("is_from"), cells.where("is_to"), join)
 
 
 def pair_few_labels(labels: DataFrame, cells: DataFrame) -> DataFrame:
     """Count overlaps on the cluster, then solve each scope's small table of them in a task."""
-    return pair_by_overlap(labels, _overlaps(cells))
-
-
-def pair_by_overlap(labels: DataFrame, overlaps: DataFrame) -> DataFrame:
-    own = labels.selectExpr("scope", "renamed_side", "y AS label_from", "y AS other", "is_from", "is_to")
-    shared = overlaps.selectExpr("scope", "label_from", "label_to AS other", "overlap AS shared")
-    table = stage(
-        own.unionByName(shared, allowMissingColumns=True)
-        .fillna({"is_from": False, "is_to": False, "shared": 0})
-        .withColumns(
-            {
-                "problem": node_key(),
-                "src": node_key("label_from"),
-                "dst": node_key("other"),
-                "is_null": F.isnull("label_from"),
-            }
-        )
+    shared = shared_values(cells.where("rows_a > 0"), cells.where("rows_b > 0")).toDF("scope", "y", "other", "shared")
+    keys = {"problem": node_key(), "src": node_key("y"), "dst": node_key("other"), "is_null": F.isnull("y")}
+    table = union_all([labels.selectExpr("*", "y AS other"), shared], pad=True).withColumns(keys)
+    paired = per_group(
+        table.fillna(0, ["rows_a", "rows_b", "shared"]),
+        "problem",
+        ["is_null", "y"],
+        _pair_in_task,
+        f"renamed_side string, label_to {labels.schema['y'].dataType.simpleString()}, paired boolean, overlap long",
+        row_count(labels),
     )
-    outputs = f"label_to {labels.schema['y'].dataType.simpleString()}, paired boolean, overlap long"
-    return per_group(table, "problem", ["is_null", "label_from"], _pair_in_task, outputs).where("is_from")
+    return paired.where("renamed_side != ''").withColumnRenamed("y", "label_from").select(*_MAPPING)
 
 
 def _pair_in_task(pack: Pack) -> tuple:
-    (src, dst), shared, is_from, is_to = pack.codes(*ENDS), pack["shared"], pack["is_from"], pack["is_to"]
-    partner, overlap = np.full(len(pack), -1), np.zeros(len(pack), np.int64)
+    label_a, label_b = pack.codes(*ENDS)
+    shared, rows_a, rows_b = pack["shared"], pack["rows_a"], pack["rows_b"]
+    side, partner, overlap = np.full(len(pack), ""), np.full(len(pack), -1), np.zeros(len(pack), np.int64)
     for rows in np.split(np.arange(len(pack)), np.flatnonzero(np.diff(pack.codes("problem")[0])) + 1):
-        sources, targets, links = rows[is_from[rows]], rows[is_to[rows]], rows[shared[rows] > 0]
+        sources, targets, links = rows[rows_a[rows] > 0], rows[rows_b[rows] > 0], rows[shared[rows] > 0]
         size = max(len(sources), len(targets))
         table = np.zeros((size, size), np.int64)
-        table[src[sources].searchsorted(src[links]), src[targets].searchsorted(dst[links])] = shared[links]
+        places = label_a[sources].searchsorted(label_a[links]), label_a[targets].searchsorted(label_b[links])
+        table[places] = shared[links]
+        if swapped := rows_b[rows].sum() > rows_a[rows].sum():
+            sources, targets, table = targets, sources, table.T
         choice = _first_best_assignment(table)[: len(sources)]
+        side[sources] = "b" if swapped else "a"
         partner[sources] = np.r_[targets, np.full(size - len(targets), -1)][choice]
         overlap[sources] = table[np.arange(len(sources)), choice]
-    return pack.take("label_from", partner), partner >= 0, overlap
+    return side, pack.take("y", partner), partner >= 0, overlap
 
 
 def _first_best_assignment(table: np.ndarray) -> np.ndarray:
@@ -84,7 +82,7 @@ def _first_best_assignment(table: np.ndarray) -> np.ndarray:
     size = len(table)
     row, column = np.nonzero(table)
     arcs = Arcs(row, column + size, UNIT - table[row, column], np.full(len(row), UNBOUNDED), 0 * row)
-    flow, price = rebalance(arcs, trading_nodes(np.repeat([1, -1], size)))
+    flow, price = clear_market(arcs, trading_nodes(np.repeat([1, -1], size)))
     # The best assignments are exactly those that use only entries which fit the prices.
     fitting = price[:size].clip(0)[:, None] + (UNIT - price[size:]).clip(0) == table
     choice = np.full(size, -1)
@@ -107,6 +105,15 @@ def _first_best_assignment(table: np.ndarray) -> np.ndarray:
 
 def pair_many_labels(labels: DataFrame, cells: DataFrame) -> DataFrame:
     """Match overlapping labels as a sparse graph; the others pair in ascending order."""
+    sides = stage(summed(labels).selectExpr("scope", "if(rows_a >= rows_b, 'a', 'b') AS renamed_side"))
+    labels, cells = (
+        join_on(frame, sides, ["scope"]).selectExpr(
+            *[name for name in frame.columns if not name.startswith("rows_")],
+            "if(renamed_side = 'a', rows_a, rows_b) > 0 AS is_from",
+            "if(renamed_side = 'a', rows_b, rows_a) > 0 AS is_to",
+        )
+        for frame in (labels, cells)
+    )
     matched = stage(_match_overlapping(stage(cells)).select(*_PAIR, "overlap"))
     free = union_all(
         join_on(
@@ -120,7 +127,7 @@ def pair_many_labels(labels: DataFrame, cells: DataFrame) -> DataFrame:
             "scope", "id_a.y AS label_from", "id_b.y AS label_to", "id_b IS NOT NULL AS paired", "0L AS overlap"
         )
     )
-    return join_on(pairs, labels.select("scope", "renamed_side").distinct(), ["scope"])
+    return join_on(pairs, sides, ["scope"]).select(*_MAPPING)
 
 
 def _match_overlapping(cells: DataFrame) -> DataFrame:
@@ -144,41 +151,39 @@ def _match_through_kinds(rare_overlaps: DataFrame, common: DataFrame) -> DataFra
     Labels holding the same widespread values are of one kind. A label may go to a kind as a
     whole, and is then dealt any of that kind's labels that the flow has left for it.
     """
-    held = common.selectExpr("scope", "x", "y", "stack(2, 'from', is_from, 'to', is_to) AS (side, present)")
-    held = held.where("present")
-    kinds = stage(held.groupBy("y", "side", "scope").agg(set_key("x").alias("kind")))
-    kind_cells = join_on(held, kinds, ["y", "side", "scope"]).selectExpr(
-        "scope", "x", "kind AS y", "side = 'from' AS is_from", "side = 'to' AS is_to"
-    )
-    kind_overlaps = stage(_overlaps(kind_cells.distinct(), pair_join).toDF("scope", "kind_from", "kind_to", "common"))
-    sources, targets = (
-        kinds.where(f"side = '{end}'").selectExpr("scope", f"y AS label_{end}", f"kind AS kind_{end}")
-        for end in ("from", "to")
-    )
+    sources, targets, kind_overlaps = _kinds(common)
     direct = join_on(rare_overlaps, sources, ["label_from", "scope"], "left")
     direct = join_on(direct, targets, ["label_to", "scope"], "left")
     direct = join_on(direct, kind_overlaps, ["kind_from", "kind_to", "scope"], "left")
     into_kind = pair_join(sources, kind_overlaps, ["kind_from", "scope"])
-    arcs = (
-        direct.selectExpr("*", "1L AS src_supply", "-1L AS dst_supply")
-        .unionByName(into_kind.selectExpr("*", "1L AS src_supply"), allowMissingColumns=True)
-        .unionByName(targets.selectExpr("*", "-1L AS dst_supply"), allowMissingColumns=True)
-        .fillna(0, ["overlap", "common", "src_supply", "dst_supply"])
-        .withColumn("overlap", F.expr("overlap + common"))
-        .withColumns(
-            {
-                "src": F.when(F.expr("src_supply = 0"), node_key("kind_to")).otherwise(node_key("'from'", "label_from")),
-                "dst": F.when(F.expr("dst_supply = 0"), node_key("kind_to")).otherwise(node_key("'to'", "label_to")),
-                "cost": F.expr(f"src_supply * ({UNIT} - overlap)"),
-                "capacity": F.lit(UNBOUNDED),
-            }
-        )
+
+    source = node_key("'from'", "label_from"), F.expr("1L")
+    target = node_key("'to'", "label_to"), F.expr("-1L")
+    kind = node_key("kind_to"), F.expr("0L")
+    arcs = [
+        links.withColumns({"src": start[0], "src_supply": start[1], "dst": end[0], "dst_supply": end[1]})
+        for links, start, end in ((direct, source, target), (into_kind, source, kind), (targets, kind, target))
+    ]
+    priced = (
+        union_all(arcs, pad=True)
+        .withColumn("overlap", F.expr("coalesce(overlap, 0) + coalesce(common, 0)"))
+        .selectExpr("*", f"src_supply * ({UNIT} - overlap) AS cost", "1L AS capacity")
     )
-    used = stage(least_cost_flow(arcs).where("flow > 0"))
-    waiting = used.where("src_supply = 0 OR dst_supply = 0").selectExpr(
+    used = stage(least_cost_flow(priced).where("flow > 0").selectExpr("*", "src_supply * dst_supply = 0 AS by_kind"))
+    waiting = used.where("by_kind").selectExpr(
         "scope", "kind_to", "dst_supply = 0 AS is_a", "struct(label_from, label_to, overlap) AS id"
     )
     dealt = pair_by_rank(waiting, ["kind_to", "scope"], at_most=row_count(used))
-    return used.where("src_supply != 0 AND dst_supply != 0").select(*_PAIR, "overlap").unionByName(
-        dealt.select("scope", "id_a.label_from", "id_b.label_to", "id_a.overlap")
-    )
+    through_kinds = dealt.select("scope", "id_a.label_from", "id_b.label_to", "id_a.overlap")
+    return used.where("NOT by_kind").select(*_PAIR, "overlap").unionByName(through_kinds)
+
+
+def _kinds(common: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The kind of each label on either side, and how many values two kinds have in `common`."""
+    kinds, values = [], []
+    for end in ("from", "to"):
+        held = common.where(f"is_{end}")
+        kind_of = stage(held.groupBy("scope", "y").agg(set_key("x").alias("kind")))
+        kinds.append(kind_of.toDF("scope", f"label_{end}", f"kind_{end}"))
+        values.append(join_on(held, kind_of, ["y", "scope"]).selectExpr("scope", "x", "kind AS y").distinct())
+    return *kinds, stage(shared_values(*values, pair_join).toDF("scope", "kind_from", "kind_to", "common"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tablegap.operators.label_pairing import pair_few_labels, pair_many_labels, shared_values
 from tablegap.operators.sides import quoted, stack, summed, tally, unscoped
-from tablegap.plans.joins import join_on, pair_join
+from tablegap.plans.joins import as_lookup, join_on, pair_join
 from tablegap.plans.limits import TASK_ROWS
-from tablegap.plans.staging import stage, stage_with, union_all
+from tablegap.plans.staging import has_group_over, row_count, stage, union_all
 
 
 def label_overlap(a: DataFrame, b: DataFrame, value: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,37 +45,23 @@ def best_mapping(cells: DataFrame) -> DataFrame:
     other optimum.
     """
     labels = stage(summed(cells, "y"))
-    scopes, found = stage_with(
-        labels.groupBy("scope").agg(
-            F.expr("if(sum(rows_a) >= sum(rows_b), 'a', 'b') AS renamed_side"),
-            F.expr(f"count(1) <= {math.isqrt(TASK_ROWS.of(cells))} AS few"),
-        ),
-        few="count_if(few)",
-        many="count_if(NOT few)",
-    )
-
-    def oriented(frame: DataFrame, few: bool) -> DataFrame:
-        return join_on(frame, scopes.where(F.col("few") == few), ["scope"]).selectExpr(
-            *[name for name in frame.columns if not name.startswith("rows_")],
-            "renamed_side",
-            "if(renamed_side = 'a', rows_a, rows_b) > 0 AS is_from",
-            "if(renamed_side = 'a', rows_b, rows_a) > 0 AS is_to",
+    valued, few = cells.where("x IS NOT NULL"), math.isqrt(TASK_ROWS.of(cells))
+    if not has_group_over(labels, ["scope"], few):
+        return stage(pair_few_labels(labels, valued))
+    crowded = stage(labels.groupBy("scope").count().where(f"count > {few}").drop("count"))
+    return stage(
+        union_all(
+            pair(stage(join_on(labels, crowded, ["scope"], how)), join_on(valued, crowded, ["scope"], how))
+            for pair, how in ((pair_few_labels, "left_anti"), (pair_many_labels, "left_semi"))
         )
-
-    valued, parts = cells.where("x IS NOT NULL"), []
-    if found["few"] or not found["many"]:
-        parts.append(pair_few_labels(oriented(labels, True), oriented(valued, True)))
-    if found["many"]:
-        parts.append(pair_many_labels(oriented(labels, False), oriented(valued, False)))
-    columns = ("scope", "renamed_side", "label_from", "label_to", "paired", "overlap")
-    return stage(union_all(part.select(*columns) for part in parts))
+    )
 
 
 def aligned_rows(rows: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """`rows` with the renamed side's `y` in the other side's labels."""
     mapping = best_mapping(tally(rows)) if mapping is None else mapping
     lookup = mapping.selectExpr("scope", "renamed_side = 'a' AS is_a", "label_from AS y", "label_to", "paired")
-    renamed = join_on(rows, lookup, ["y", "is_a", "scope"], "left")
+    renamed = join_on(rows, as_lookup(lookup, row_count(mapping)), ["y", "is_a", "scope"], "left")
     return renamed.withColumn("y", F.expr("if(paired IS NULL, y, label_to)")).select(*rows.columns)
 
 

@@ -1,58 +1,38 @@
-"""Comparing rows on any number of columns. A pair costs the mean of its columns' distances.
+"""Comparing rows on any number of columns. A pair costs the mean of its columns' distances."""
 
-Every row joins one *pool* for each set of columns that it might give up on, keyed by its values
-in the others. Two rows share a pool just if they agree on all that it does not give up. Small
-pools yield their pairs directly. A large pool becomes a junction of a flow network instead, so
-its cost is linear in its members.
-"""
-
-import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.functions.distances import finite, value_cost
-from tablegap.functions.keys import key_halves, node_key
+from tablegap.functions.distances import finite
+from tablegap.functions.keys import node_key
 from tablegap.graph.flow import least_cost_flow
-from tablegap.graph.market import UNBOUNDED, UNIT
+from tablegap.graph.market import MEMBER_CAPACITY, UNIT
 from tablegap.operators.labels import aligned_rows
 from tablegap.operators.numeric_scale import difference_scale
-from tablegap.operators.prepare import check_pair, column_name
-from tablegap.operators.sides import stack, tally
+from tablegap.operators.pools import ARC, Layout, pairs_by_blocks, pairs_by_pools, pool_network
+from tablegap.operators.prepare import check_pair, select_columns
+from tablegap.operators.selection import checked_sides
+from tablegap.operators.sides import plain_names, stack, tally
 from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.roles import Roles
 
-_MOST_POOLS_PER_ROW = 1024
-
-# A pool is listed pair by pair while that makes at most this many pairs per member.
-_PAIRS_PER_MEMBER = 2
-
 
 def wide_edges(a: DataFrame, b: DataFrame, columns: Sequence[str], id_col: str, max_differing: int) -> DataFrame:
     """The pairs that differ in at most `max_differing` of `columns`, at the share that differs."""
     check_pair(a, b)
-    plain = {f"c{position}": name for position, name in enumerate(columns)}
-    rows = stage(stack(a, b, id=id_col, **plain))
-    groups = stage(rows.drop("id").distinct().withColumn("node", F.monotonically_increasing_id()))
-    pooled = _pooled(groups, list(plain), [], [min(max_differing, len(plain))])
-    similar = pair_join(
-        pooled.where("is_a").selectExpr("high", "node AS node_a"),
-        pooled.where("NOT is_a").selectExpr("high", "node AS node_b"),
-        ["high"],
-    )
-    pairs = similar.select("node_a", "node_b").distinct()
-    for side in "ab":
-        values = groups.selectExpr(f"node AS node_{side}", f"struct({', '.join(plain)}) AS {side}")
-        pairs = pairs.join(values, f"node_{side}")
-    distance = value_cost(*[(f"a.{name}", f"b.{name}") for name in plain])
-    close = pairs.selectExpr("node_a", "node_b", f"{distance} AS distance")
-    close = close.where(F.col("distance") <= max_differing / len(plain))
-    copies = stage(join_on(rows, groups.drop("scope"), [*plain, "is_a"]).select("node", "id"))
-    with_a = stage(close.join(copies.toDF("node_a", "id_a"), "node_a"))
-    return pair_join(with_a, copies.toDF("node_b", "id_b"), ["node_b"]).select("id_a", "id_b", "distance")
+    plain = plain_names(columns)
+    rows, columns = stack(a, b, id=id_col, **plain), list(plain)
+    groups = _groups(tally(rows, columns), columns)
+    found, crowded = pairs_by_blocks(groups, columns, max_differing)
+    if row_count(crowded):
+        found = found.unionByName(pairs_by_pools(crowded, columns, max_differing))
+    close = found.selectExpr("src", "dst", f"differing / {len(columns)} AS distance").distinct()
+    copies = stage(join_on(rows, groups.drop("scope"), [*columns, "is_a"]).select("node", "id"))
+    with_a = stage(close.join(copies.toDF("src", "id_a"), "src"))
+    return pair_join(with_a, copies.toDF("dst", "id_b"), ["dst"]).select("id_a", "id_b", "distance")
 
 
 def mixed_distance(
@@ -69,44 +49,21 @@ def mixed_distance(
     pay in full for over `max_differing` columns are unrelated. Numbers are snapped to a grid that
     keeps the bounds within `tolerance` of `distance`; without numbers the score is exact.
     """
-    check_pair(a, b)
-    roles = Roles.of(roles)
-    names = [column_name(a.columns, c) for c in (*roles.values, *roles.matches, *roles.differences)]
-    if not names or (roles.matches and not roles.values):
-        raise ValueError("Name at least one column, and a value column to align any labels on.")
-    plain = {f"c{position}": name for position, name in enumerate(names)}
-    split = len(names) - len(roles.differences)
-    categories, numbers = list(plain)[:split], list(plain)[split:]
-    steps = int(len(numbers) / len(names) / tolerance) + 1
-    b = b.toDF(*a.columns) if set(names) - set(b.columns) else b
-
-    rows = stack(a, b, **plain)
-    for number in numbers:
-        span = difference_scale(a, b, plain[number]).first()
-        lowest = min(span.min_a, span.min_b) if span.scale else None
-        rows = rows.withColumn(number, F.rint((F.expr(finite(number)) - lowest) / span.scale * steps).cast("long"))
-    for label in categories[len(roles.values) :]:
-        labelled = stage(rows.withColumn("x", F.col("c0")).withColumnRenamed(label, "y"))
-        rows = aligned_rows(labelled).drop("x").withColumnRenamed("y", label)
-    cells = tally(rows, list(plain))
-
+    rows, layout = _comparable_rows(a, b, Roles.of(roles), tolerance)
+    columns = layout.columns
     # Equal rows may pair first only without a cut-off, which would break the triangle inequality.
-    settled = "least(rows_a, rows_b)" if max_differing is None else "0"
-    groups = cells.selectExpr(
-        "scope", *plain, f"stack(2, true, rows_a - {settled}, false, {settled} - rows_b) AS (is_a, supply)"
-    )
-    groups = stage(groups.where("supply != 0").withColumn("node", node_key("is_a", *plain)))
-    most = len(names) - 1 if max_differing is None else min(max_differing, len(names) - 1)
-    arcs = _network(_pooled(groups, categories, numbers, range(most + 1)), len(names), len(numbers), steps)
-    missing = " + ".join(["0", *(f"int({number} IS NULL)" for number in numbers)])
-    own = cells.selectExpr("rows_a", "rows_b", f"{settled} * (1 - ({missing}) / {len(names)}) AS gain", f"{settled} AS pairs")
-    flows = least_cost_flow(arcs).selectExpr(
-        "if(src_supply > 0, flow, 0) AS pairs", f"pairs - flow * (cost / {UNIT}) AS gain"
-    )
-    totals = own.unionByName(flows, allowMissingColumns=True).selectExpr(
-        *[f"coalesce(sum({name}), 0) AS {name}" for name in own.columns]
-    )
-    error = f"pairs * {len(numbers) / len(names) / steps}D / greatest(size, 1)"
+    equal = "least(rows_a, rows_b)" if max_differing is None else "0L"
+    cells = tally(rows, columns).selectExpr("*", f"{equal} AS pairs")
+    rest = cells.withColumns({name: F.expr(f"{name} - pairs") for name in ("rows_a", "rows_b")})
+    flows = least_cost_flow(_network(_groups(rest, columns), layout, max_differing))
+
+    missing = " + ".join(["0", *(f"int({number} IS NULL)" for number in layout.numbers)])
+    parts = [
+        cells.selectExpr("rows_a", "rows_b", f"pairs * (1 - ({missing}) / {len(columns)}) AS gain", "pairs"),
+        flows.selectExpr("if(src_supply > 0, flow, 0) AS pairs", f"pairs - flow * (cost / {UNIT}) AS gain"),
+    ]
+    totals = union_all(parts, pad=True).selectExpr(*[f"coalesce(sum({n}), 0) AS {n}" for n in parts[0].columns])
+    error = f"pairs * {len(layout.numbers) / len(columns) / layout.steps}D / greatest(size, 1)"
     return totals.selectExpr(
         "rows_a",
         "rows_b",
@@ -117,80 +74,44 @@ def mixed_distance(
     )
 
 
-def _pooled(groups: DataFrame, categories: list[str], numbers: list[str], given_up: Sequence[int]) -> DataFrame:
-    """Each group once per pool (`high`, `low`), with its `point` among the numbers still counted.
-
-    `mask` has a bit for each column given up; `given_up` lists how many that may be.
-    """
-    columns = [*categories, *numbers]
-    if sum(math.comb(len(columns), size) for size in given_up) > _MOST_POOLS_PER_ROW:
-        raise ValueError(f"Too many ways for {len(columns)} columns to differ; lower max_differing.")
-    bits = {name: 1 << position for position, name in enumerate(columns)}
-    masks = [f"{sum(chosen)}L" for size in given_up for chosen in combinations(bits.values(), size)]
-    kept = {name: f"mask & {bit}L = 0" for name, bit in bits.items()}
-
-    def pool_key(half: str) -> str:
-        parts = [f"if({kept[name]}, {name}.{half}, 0L)" for name in categories]
-        return f"xxhash64({', '.join(['mask', *parts])}) AS {half}"
-
-    return (
-        groups.withColumns({name: key_halves(name) for name in categories})
-        .withColumn("mask", F.expr(f"explode(array({', '.join(masks)}))"))
-        .where(" AND ".join(["true", *(f"NOT ({kept[name]} AND {name} IS NULL)" for name in numbers)]))
-        .selectExpr(
-            *[name for name in groups.columns if name not in columns],
-            "mask",
-            pool_key("high"),
-            pool_key("low"),
-            f"cast(array({', '.join(f'if({kept[n]}, {n}, NULL)' for n in numbers)}) AS array<long>) AS point",
-        )
-    )
+def _comparable_rows(a: DataFrame, b: DataFrame, roles: Roles, tolerance: float) -> tuple[DataFrame, Layout]:
+    """Both tables as rows with aligned labels, and with numbers on a grid."""
+    check_pair(a, b)
+    chosen = [*roles.values, *roles.matches, *roles.differences]
+    if not chosen or (roles.matches and not roles.values):
+        raise ValueError("Name at least one column, and a value column to align any labels on.")
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive.")
+    names = list(plain_names(chosen))
+    split = len(names) - len(roles.differences)
+    layout = Layout(names[:split], names[split:], int(len(roles.differences) / len(names) / tolerance) + 1)
+    labels = layout.categories[len(roles.values) :]
+    a, b = checked_sides(*(select_columns(side, chosen).toDF(*names) for side in (a, b)), labels, layout.numbers)
+
+    rows = stack(a, b, **dict(zip(names, names)))
+    for number in layout.numbers:
+        span = difference_scale(a, b, number).first()
+        offset = F.expr(finite(number)) - (span.scale and min(span.min_a, span.min_b))
+        rows = rows.withColumn(number, F.rint(offset / span.scale * layout.steps).cast("long"))
+    for label in labels:
+        labelled = stage(rows.withColumn("x", F.col(names[0])).withColumnRenamed(label, "y"))
+        rows = aligned_rows(labelled).drop("x").withColumnRenamed("y", label)
+    return rows, layout
 
 
-def _network(pooled: DataFrame, columns: int, numbers: int, steps: int) -> DataFrame:
-    pool = ["high", "low"]
+def _groups(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    sided = cells.selectExpr("scope", *columns, "stack(2, true, rows_a, false, -rows_b) AS (is_a, supply)")
+    return stage(sided.where("supply != 0").withColumn("node", node_key("is_a", *columns)))
 
-    def price(start: str, end: str, mask: str = "0L") -> str:
-        gaps = [f"coalesce(abs({start}[{axis}] - {end}[{axis}]), 0)" for axis in range(numbers)]
-        return f"({' + '.join([f'bit_count({mask}) * {steps}L', *gaps])}) * {UNIT // columns // steps} AS cost"
 
-    shared = (
-        pooled.groupBy(*pool)
-        .agg(F.expr("double(count_if(is_a)) AS of_a"), F.expr("count_if(NOT is_a) AS of_b"))
-        .where("of_a * of_b > 0")
-        .selectExpr(*pool, f"of_a * of_b > {_PAIRS_PER_MEMBER} * (of_a + of_b) AS large")
-    )
-    members = stage(pooled.join(stage(shared), pool))
-    starts = members.where("is_a AND NOT large").selectExpr(
-        *pool, "scope", "mask", "node AS src", "supply AS src_supply", "point AS start"
-    )
-    ends = members.where("NOT is_a AND NOT large").selectExpr(*pool, "node AS dst", "supply AS dst_supply", "point")
-    arc = ["scope", "src", "dst", "src_supply", "dst_supply"]
-    arcs = [starts.join(ends, pool).selectExpr(*arc, price("start", "point", "mask"))]
-
-    # Members walk to their point, and from there to the middle of each power-of-two interval that
-    # holds it. Any two points have such a middle between them, so meeting there costs nothing extra.
-    crowd = stage(members.where("large").withColumn("spot", node_key(*pool, "is_a", "point")))
-    if row_count(crowd):
-        walks = crowd.select("scope", *pool, "is_a", "mask", "point", "spot").distinct()
-        for axis in range(numbers):
-            at = f"point[{axis}]"
-            middles = [f"{at} div {2 << level} * {2 << level} + {1 << level}" for level in range((2 * steps).bit_length())]
-            walks = walks.withColumn(f"m{axis}", F.expr(f"explode(array_distinct(array({', '.join([at, *middles])})))"))
-        middle = f"cast(array({', '.join(f'm{axis}' for axis in range(numbers))}) AS array<long>)"
-        walks = walks.withColumn("junction", node_key(*pool, middle))
-        legs = crowd.selectExpr("scope", "is_a", "node AS near", "spot AS far", "supply", "0L AS cost").union(
-            walks.selectExpr("scope", "is_a", "spot", "junction", "0L", price("point", middle, "if(is_a, mask, 0L)"))
-        )
-        arcs.append(
-            legs.selectExpr(
-                "scope",
-                "if(is_a, near, far) AS src",
-                "if(is_a, far, near) AS dst",
-                "greatest(supply, 0) AS src_supply",
-                "least(supply, 0) AS dst_supply",
-                "cost",
-            )
-        )
-    cheapest = union_all(arcs).groupBy(*arc).agg(F.expr("min(cost) AS cost"))
-    return cheapest.withColumn("capacity", F.lit(UNBOUNDED))
+def _network(groups: DataFrame, layout: Layout, max_differing: int | None) -> DataFrame:
+    most, arcs = len(layout.columns) - 1, []
+    if max_differing is not None and max_differing < most:
+        most = max_differing
+        if not layout.numbers:
+            found, groups = pairs_by_blocks(groups, layout.columns, most)
+            arcs.append(found.selectExpr(*ARC, layout.cost("differing")))
+    if row_count(groups) or not arcs:
+        arcs.append(pool_network(groups, layout, most))
+    cheapest = union_all(arcs).groupBy(*ARC).agg(F.expr("min(cost) AS cost"))
+    return cheapest.withColumn("capacity", F.expr(MEMBER_CAPACITY))

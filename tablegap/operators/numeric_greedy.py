@@ -80,9 +80,12 @@ def _neighbours(levelled: DataFrame) -> DataFrame:
 
 
 def _match_levels(levelled: DataFrame) -> DataFrame:
-    """Pairs up to the rows' `deadline`. A level that cannot be shrunk to a task is left unfinished."""
+    """Pairs up to the rows' `deadline`: first neighbours that prefer each other, then the rest.
+
+    A level that this does not shrink enough for a task is left unfinished.
+    """
     levelled, taken, shrinking = stage(levelled), [], True
-    while shrinking and has_group_over(levelled, _LEVEL, PIECE_ROWS.of(levelled)):
+    while shrinking and row_count(levelled) > PIECE_ROWS.of(levelled):
         ranked = "struct(distance, span, xxhash64(id_a, id_b) AS tie, id_a, id_b) AS pair"
         choices = _members(_neighbours(levelled).where("distance <= deadline"), ranked)
         favourites = choices.groupBy(*_ROW).agg(F.expr("min(pair) AS pair")).select("scope", "pair.*")

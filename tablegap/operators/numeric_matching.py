@@ -16,7 +16,7 @@ from tablegap.operators.twins import families, merge_twins
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import row_count, stage
+from tablegap.plans.staging import row_count, stage, union_all
 
 # Positions per unit of scaled gap. A step along a key's line costs 2, so a gap of 1 costs UNIT.
 _POSITIONS = CROSSING
@@ -62,37 +62,37 @@ def numeric_bounds(rows: DataFrame, tolerance: float = 0.0, per_scope: bool = Tr
     """
     rows = stage(rows)
     cells = tally(_placed(rows), _PLACE)
-    parts = [rows.select("scope", "is_a"), cells.selectExpr("scope", "least(rows_a, rows_b) AS equal")]
     rest, step = uneven(cells), int(_POSITIONS * tolerance * 0.49)
+    parts = [
+        rows.selectExpr("scope", "int(is_a) AS rows_a", "int(NOT is_a) AS rows_b"),
+        cells.selectExpr("scope", "least(rows_a, rows_b) AS equal", "rows_a AS usable_a", "rows_b AS usable_b"),
+    ]
     if step:
         snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
         cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), _PLACE)
-        parts.append(cells.selectExpr("scope", "least(rows_a, rows_b) AS unequal"))
+        parts.append(cells.selectExpr("scope", "least(rows_a, rows_b) AS gain"))
         rest = _without_twins(uneven(cells))
-    parts.append(_solve(rest).selectExpr("scope", "cost", "greatest(traded, 0) AS unequal"))
-    totals = (
-        union_all(parts, pad=True)
-        .groupBy(["scope"] if per_scope else [])
-        .agg(
-            F.expr("count_if(is_a) AS rows_a"),
-            F.expr("count_if(NOT is_a) AS rows_b"),
-            F.expr("coalesce(sum(coalesce(equal, unequal)), 0) AS pairs"),
-            F.expr("coalesce(sum(cost), 0) AS cost"),
-            F.expr(f"coalesce(sum(unequal), 0) * {step / _POSITIONS}D AS error"),
-        )
+    parts.append(_solve(rest).selectExpr("scope", "greatest(traded, 0) - cost AS gain"))
+
+    added = union_all(parts, pad=True)
+    totals = added.groupBy(["scope"] if per_scope else []).agg(
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in added.columns if name != "scope"]
     )
+    # Snapping changes the cost of each pair of unequal rows by a step at most.
+    unequal = "(least(usable_a, usable_b) - equal)"
+    error = f"{unequal} * {step / _POSITIONS}D"
 
-    def score(cost: str) -> str:
-        return f"if(pairs = 0, 1D, (greatest(0, least({cost}, pairs)) + (size - pairs)) / size)"
+    def score(gain: str) -> str:
+        return f"1 - (equal + greatest(0, least({gain}, {unequal}))) / greatest(size, 1)"
 
     return totals.selectExpr(
         "*",
         "greatest(rows_a, rows_b) AS size",
-        "cost + (least(rows_a, rows_b) - pairs) AS match_cost",
-        f"{score('cost')} AS distance",
-        f"{score('cost - error')} AS lower_bound",
-        f"{score('cost + error')} AS upper_bound",
-    ).drop("pairs", "cost", "error")
+        "least(rows_a, rows_b) - equal - gain AS match_cost",
+        f"{score('gain')} AS distance",
+        f"{score(f'gain + {error}')} AS lower_bound",
+        f"{score(f'gain - {error}')} AS upper_bound",
+    ).drop("equal", "usable_a", "usable_b", "gain")
 
 
 def _placed(rows: DataFrame) -> DataFrame:
@@ -107,18 +107,33 @@ def _without_twins(rest: DataFrame) -> DataFrame:
 
 
 def _solve(rest: DataFrame) -> DataFrame:
-    rest = stage(rest.select(*CELL, "surplus"))
+    """The cells that take part in the optimum, with `traded`, `crossed` and `cost`."""
+    rest, solved = stage(rest.select(*CELL, "surplus")), []
     if row_count(rest) > PIECE_ROWS.of(rest):
-        lopsided = stage(
-            rest.groupBy("scope")
-            .agg(F.expr("sum(greatest(surplus, 0)) AS of_a"), F.expr("sum(greatest(-surplus, 0)) AS of_b"))
-            .where(f"greatest(of_a, of_b) > {_LOPSIDED} * least(of_a, of_b) + {PIECE_ROWS.of(rest)}")
-            .selectExpr("scope", "if(of_a < of_b, 1, -1) AS scarce")
+        # Parting the only two rows of a key adds a crossing, 0.5, and saves at most 1.5 times their gap.
+        couples = stage(
+            rest.where("x IS NOT NULL")
+            .groupBy("x", "scope")
+            .agg(F.expr("count(1) = 2 AND sum(surplus) = 0 AS alone"), F.expr("max(y) - min(y) AS gap"))
+            .where(f"alone AND 3 * gap <= {_POSITIONS}")
         )
-        if row_count(lopsided):
-            trimmed = _within_reach(join_on(rest, lopsided, ["scope"]))
-            rest = rest.join(lopsided, "scope", "left_anti").unionByName(trimmed)
-    return flow_along_lines(rest)
+        settled = ("surplus AS traded", "0L AS crossed", f"greatest(surplus, 0) * (gap / {_POSITIONS}) AS cost")
+        solved.append(join_on(rest, couples, ["x", "scope"]).selectExpr(*rest.columns, *settled))
+        rest = _trim_lopsided(stage(join_on(rest, couples, ["x", "scope"], "left_anti")))
+    return union_all([*solved, flow_along_lines(rest).drop("price", "common_price")])
+
+
+def _trim_lopsided(rest: DataFrame) -> DataFrame:
+    lopsided = stage(
+        rest.groupBy("scope")
+        .agg(F.expr("sum(greatest(surplus, 0)) AS of_a"), F.expr("sum(greatest(-surplus, 0)) AS of_b"))
+        .where(f"greatest(of_a, of_b) > {_LOPSIDED} * least(of_a, of_b) + {PIECE_ROWS.of(rest)}")
+        .selectExpr("scope", "if(of_a < of_b, 1, -1) AS scarce")
+    )
+    if not row_count(lopsided):
+        return rest
+    trimmed = _within_reach(join_on(rest, lopsided, ["scope"]))
+    return join_on(rest, lopsided, ["scope"], "left_anti").unionByName(trimmed)
 
 
 def _within_reach(cells: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tablegap.operators.numeric_scale import difference_scale, measurable, on_bo
 from tablegap.operators.sides import CELL, stack, unscoped
 from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import row_count, stage, stage_with, union_all
+from tablegap.plans.staging import row_count, stage, union_all
 
 
 def numeric_edges(rows: DataFrame, threshold: float = 1.0) -> DataFrame:
@@ -89,10 +89,7 @@ def numeric_partner_counts(
     """
     extremes = difference_scale(a, b, measure).first()
     scale, origin = extremes.scale or 1.0, extremes.min_a or 0.0
-    rows, found = stage_with(
-        stack(a, b, x=key, y=measure, id=id_col).withColumn("y", F.expr(finite("y"))).drop("scope"),
-        rows_a="count_if(is_a)",
-    )
+    rows = stack(a, b, x=key, y=measure, id=id_col).withColumn("y", F.expr(finite("y"))).drop("scope")
     spots = (
         on_both_lines(rows.where("y IS NOT NULL"))
         .groupBy("x", "y")
@@ -130,7 +127,7 @@ def numeric_partner_counts(
         .agg(
             F.expr("sum(if(x IS NULL, 0, same)) AS same_key_edges"),
             F.expr("sum(if(x IS NULL, other, -other)) AS other_key_edges"),
-            F.expr(f"1 - sum(saved) / {max(found['rows_a'], 1)} AS mean_distance"),
+            F.expr(f"1 - sum(saved) / {max(a.count(), 1)} AS mean_distance"),
         )
     )
 

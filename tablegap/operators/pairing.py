@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.operators.sides import stack, unscoped
+from tablegap.operators.sides import plain_names, stack, unscoped
 from tablegap.plans.scans import numbered
 from tablegap.plans.staging import stage
 
@@ -34,7 +34,7 @@ def exact_matches(
     a: DataFrame, b: DataFrame, columns: Sequence[str], id_col: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Pair rows that are equal on `columns`, by ascending id: p and q copies give min(p, q) pairs."""
-    plain = {f"c{position}": name for position, name in enumerate(columns)}
+    plain = plain_names(columns)
     pairs = pair_by_rank(stack(a, b, by, id=id_col, **plain), [*plain, "scope"])
     both = pairs.dropna(subset=["id_a", "id_b"]).select("scope", "id_a", "id_b", *plain)
     return unscoped(both, by).toDF(*by, "id_a", "id_b", *columns)
@@ -58,7 +58,7 @@ def unique_key_matches(a: DataFrame, b: DataFrame, key: str, id_col: str) -> Dat
 
 def unmatched_rows(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The combinations of `columns` that occur unequally often, with `rows_a` and `rows_b`."""
-    plain = {f"c{position}": name for position, name in enumerate(columns)}
+    plain = plain_names(columns)
     return (
         stack(a, b, **plain)
         .groupBy(*plain)

@@ -50,3 +50,16 @@ def numeric_distance(pairs: DataFrame, key: str, measure: str, scale: float | No
     left, right = map(finite, _both(measure))
     same_key = " = ".join(_both(key))
     return pairs.withColumn("distance", F.expr(gap_cost(same_key, left, right, f"{float(scale or 1)!r}D")))
+
+
+def column_differences(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `column_name`, the pairs that are `equal`, and those where B `lost`, `gained` or `changed` it."""
+    counted = (
+        f"""struct('{name}' AS column_name,
+                   count_if({left} <=> {right}) AS equal,
+                   count_if({left} IS NOT NULL AND {right} IS NULL) AS lost,
+                   count_if({left} IS NULL AND {right} IS NOT NULL) AS gained,
+                   count_if({left} != {right}) AS changed)"""
+        for name, (left, right) in zip(columns, map(_both, columns))
+    )
+    return pairs.selectExpr(f"array({', '.join(counted)}) AS counted").selectExpr("inline(counted)")

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructT
 
 from tablegap.operators.prepare import check_pair, column_name, index_rows
 from tablegap.operators.sides import quoted, scope_of
+from tablegap.plans.staging import union_all
 from tablegap.roles import ColumnRef, Metric, Roles
 
 
@@ -23,17 +24,26 @@ def metric_rows(
     check_pair(a, b)
     metric, *compared = Roles.of(roles).metric()
     first, second = (_side(frame, is_a, compared, cols, id_col, by) for frame, is_a in ((a, True), (b, False)))
-    x_types, y_types = ([side.schema[name].dataType for side in (first, second)] for name in "xy")
-    if metric is Metric.LABEL and not comparable(*y_types):
-        # Labels mean nothing across tables, so their types need not agree.
-        first, second = (side.withColumn("y", F.col("y").cast("string")) for side in (first, second))
-        y_types = [first.schema["y"].dataType] * 2
-    for left, right in (x_types, y_types):
-        if not comparable(left, right):
+    labels, numbers = (["y"] if metric is wanted else [] for wanted in (Metric.LABEL, Metric.NUMERIC))
+    return metric, union_all(checked_sides(first, second, labels, numbers))
+
+
+def checked_sides(a: DataFrame, b: DataFrame, labels: Sequence[str], numbers: Sequence[str]) -> list[DataFrame]:
+    """Refuse equally named columns that cannot be compared, and `numbers` that are none.
+
+    Labels mean nothing across tables, so where their types differ they are just turned into text.
+    """
+    as_text = {}
+    for name in a.columns:
+        left, right = a.schema[name].dataType, b.schema[name].dataType
+        if name in numbers and not isinstance(left, NumericType):
+            raise ValueError(f"A difference needs numbers, not {left.simpleString()}.")
+        if comparable(left, right):
+            continue
+        if name not in labels:
             raise ValueError(f"Cannot compare {left.simpleString()} with {right.simpleString()}.")
-    if metric is Metric.NUMERIC and not isinstance(y_types[0], NumericType):
-        raise ValueError(f"A difference needs numbers, not {y_types[0].simpleString()}.")
-    return metric, first.unionByName(second)
+        as_text[name] = F.col(name).cast("string")
+    return [side.withColumns(as_text) if as_text else side for side in (a, b)]
 
 
 def comparable(left: DataType, right: DataType) -> bool:

@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_names(columns: Sequence) -> dict:
+    """Stand-ins for a caller's columns that cannot clash with any name used here."""
+    return {f"c{position}": column for position, column in enumerate(columns)}
+
+
 def scope_of(by: Sequence[str]) -> Column:
     fields = ", ".join(map(quoted, by)) or "true AS whole_table"
     return F.expr(f"struct({fields}) AS scope")
@@ -41,6 +46,15 @@ def stack(a: DataFrame, b: DataFrame, by: Sequence[str] = (), **columns: str) ->
     return first.unionByName(second)
 
 
+def run_sides(outputs: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each `run_id` and `base_run_id` of `pairs`, the base's outputs and the run's, under `run_id`."""
+    written = outputs.withColumnRenamed("run_id", "writer")
+    return tuple(
+        written.join(pairs.selectExpr("run_id", f"{writer} AS writer"), "writer").drop("writer")
+        for writer in ("base_run_id", "run_id")
+    )
+
+
 def tally(rows: DataFrame, columns: Sequence[str] = ("x", "y")) -> DataFrame:
     """Count rows into staged cells. A `copies` column, if there is one, weights each row."""
     copies = "copies" if "copies" in rows.columns else "1"

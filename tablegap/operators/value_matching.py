@@ -33,7 +33,7 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
         rest = _swapped(rest) if _varies_more_in_y(rest) else rest
         plan = _optimal_plan(stage(merge_twins(rest, families(rest))))
     else:
-        plan = _optimal_plan(rest)
+        plan = _optimal_plan(rest, row_count(cells))
     exact = cells.selectExpr(
         "*", "least(rows_a, rows_b) AS matched", "least(rows_a, rows_b) AS exact_pairs"
     )
@@ -56,7 +56,7 @@ def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
     elif not _worth_merging(cells):
-        plan = _optimal_plan(rest)
+        plan = _optimal_plan(rest, row_count(cells))
     elif _varies_more_in_y(rest):
         mirrored = _swapped(_optimal_plan_by_family(_swapped(rest), row_count(cells)))
         plan = mirrored.withColumn("moved", F.expr("abs(surplus) - moved"))
@@ -104,7 +104,7 @@ def _greedy_plan(rest: DataFrame, at_most: int) -> DataFrame:
     return queued.withColumn("moved", F.expr(f"greatest(0, least(abs(surplus), {unpaired}))"))
 
 
-def _optimal_plan(rest: DataFrame) -> DataFrame:
+def _optimal_plan(rest: DataFrame, at_most: int | None = None) -> DataFrame:
     """Moving an A row shifts a unit of surplus from `x` to `y`, and a B row shifts one back.
 
     Most rows pair when the values are as level as possible, which is a greatest flow.
@@ -121,7 +121,8 @@ def _optimal_plan(rest: DataFrame) -> DataFrame:
             "abs(surplus) AS capacity",
         )
     )
-    return levelling_flow(arcs).selectExpr(*rest.columns, "flow AS moved")
+    levelled = levelling_flow(arcs, row_count(rest) if at_most is None else at_most)
+    return levelled.selectExpr(*rest.columns, "flow AS moved")
 
 
 def _optimal_plan_by_family(rest: DataFrame, at_most: int) -> DataFrame:

@@ -1,13 +1,20 @@
 """Equi-joins in which null equals null and no key is too hot for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.plans.limits import SLICE_ROWS, partitions_for
-from tablegap.plans.staging import stage_with
+from tablegap.plans.limits import LOOKUP_ROWS, SLICE_ROWS, partitions_for
+from tablegap.plans.staging import is_staged, row_count, scalar, stage
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
+
+def as_lookup(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of at most `rows` rows for broadcast, if that is few enough."""
+    return F.broadcast(frame) if rows <= LOOKUP_ROWS.of(frame) else frame
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,6 +23,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     Null-safe keys get a shuffle of their own instead of reusing that of a neighbouring
     aggregate. That is what allows adaptive execution to split a hot key over many tasks.
     """
+    if is_staged(right):
+        right = as_lookup(right, row_count(right))
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
@@ -33,26 +42,25 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     marked = left.select(*keys, F.lit(True).alias("_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_left"))
     )
-    hot, found = stage_with(
+    hot = stage(
         marked.groupBy(*keys)
         .agg(
             F.expr("double(count_if(_left)) * count_if(NOT _left) AS _pairs"),
             F.expr(f"ceil(count_if(_left) / {side}) AS _down"),
             F.expr(f"ceil(count_if(NOT _left) / {side}) AS _across"),
         )
-        .where(f"_pairs > {tile_pairs}"),
-        pairs="sum(_pairs)",
+        .where(f"_pairs > {tile_pairs}")
     )
-    if not found["pairs"]:
+    if not row_count(hot):
         return join_on(left, right, keys)
 
-    partitions = partitions_for(left, found["pairs"], 16 * tile_pairs)
+    partitions = partitions_for(left, scalar(hot, "sum(_pairs)"), 16 * tile_pairs)
     tile = F.struct(*[F.col(key).cast(hot.schema[key].dataType) for key in keys], "_down", "_across")
 
     def tiled(frame: DataFrame, own: str, other: str) -> DataFrame:
         stripe = F.pmod(F.xxhash64(*frame.columns), F.coalesce(own, F.lit(1)))
         return (
-            join_on(frame, hot.drop("_pairs"), keys, "left")
+            join_on(frame, hot, keys, "left")
             .withColumn(own, stripe)
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
             .select(*frame.columns, tile.alias("_tile"))

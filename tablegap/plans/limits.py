@@ -20,6 +20,9 @@ class Limit(NamedTuple):
 # Rows of one key that a task ranks, or pairs of one key that it emits. Hotter keys are split.
 SLICE_ROWS = Limit("spark.tablegap.sliceRows", 500_000)
 
+# A lookup table with no more rows than this is broadcast. A larger one is left to the planner.
+LOOKUP_ROWS = Limit("spark.tablegap.lookupRows", 20_000)
+
 # Spark keeps shrinking and splitting a graph while it has more links than this.
 PIECE_ROWS = Limit("spark.tablegap.pieceRows", 50_000)
 

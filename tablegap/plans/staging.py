@@ -4,41 +4,76 @@ A written table survives the loss of any executor. Unlike `DataFrame.checkpoint`
 compressed, can be read column by column, and tells the planner its true size.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
+from urllib.parse import unquote, urlparse
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.plans.folders import ScratchFolder
 
-_STAGED_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_FEW_FILES = 64
 
+_staged_rows: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
+_temporary_folders: ContextVar[list[ScratchFolder]] = ContextVar("temporary_folders")
 
-def _write(frame: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in {"_rows": "count(1)", **metrics}.items()]
-    frame.observe(observation, *measures).write.parquet(path)
-    staged = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    found = observation.get
-    _STAGED_ROWS[staged] = found.pop("_rows")
-    return staged, found
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so write or collect results first."""
+    folders: list[ScratchFolder] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
-def stage_with(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
-    """Stage `frame`, and measure the given SQL aggregates in the same job."""
-    return _write(frame, ScratchFolder(frame.sparkSession, "stage").path, metrics)
+
+class LoopState:
+    """The state of an iterative job. Saving a new state removes the one it replaces."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+        self._remove_later = _temporary_folders.get([])
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        replaced, self._folder = self._folder, ScratchFolder(frame.sparkSession, "stage")
+        self._remove_later.append(self._folder)
+        frame.write.parquet(self._folder.path)
+        if replaced:
+            replaced.remove()
+        saved = frame.sparkSession.read.schema(frame.schema).parquet(self._folder.path)
+        _staged_rows[saved] = None
+        return saved
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Write `frame` once and return the written copy. Staging it again costs nothing."""
-    return frame if frame in _STAGED_ROWS else stage_with(frame)[0]
+    """Write `frame` once and return the written copy. Staging that again costs nothing."""
+    return frame if is_staged(frame) else LoopState().save(frame)
+
+
+def is_staged(frame: DataFrame) -> bool:
+    return frame in _staged_rows
 
 
 def row_count(frame: DataFrame) -> int:
-    """The number of rows, without a job if `frame` is staged."""
-    return _STAGED_ROWS[frame] if frame in _STAGED_ROWS else frame.count()
+    """The number of rows. A staged table is counted once, from its files' footers."""
+    if not is_staged(frame):
+        return frame.count()
+    if _staged_rows[frame] is None:
+        files = [urlparse(name) for name in frame.inputFiles()]
+        if len(files) <= _FEW_FILES and all(file.scheme == "file" for file in files):
+            _staged_rows[frame] = sum(pq.read_metadata(unquote(file.path)).num_rows for file in files)
+        else:
+            _staged_rows[frame] = frame.count()
+    return _staged_rows[frame]
 
 
 def has_group_over(frame: DataFrame, keys: Sequence[str], rows: int) -> bool:
@@ -48,20 +83,11 @@ def has_group_over(frame: DataFrame, keys: Sequence[str], rows: int) -> bool:
     return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] > rows
 
 
+def scalar(frame: DataFrame, aggregate: str):
+    """The value of one SQL aggregate over all rows."""
+    return frame.selectExpr(aggregate).first()[0]
+
+
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """All rows of `frames`, by column name. With `pad`, a column that a frame lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=pad), frames)
-
-
-class LoopState:
-    """The state of an iterative job. Saving a new state removes the one it replaces."""
-
-    def __init__(self) -> None:
-        self._folder: ScratchFolder | None = None
-
-    def save(self, frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
-        replaced, self._folder = self._folder, ScratchFolder(frame.sparkSession, "state")
-        saved = _write(frame, self._folder.path, metrics)
-        if replaced:
-            replaced.remove()
-        return saved

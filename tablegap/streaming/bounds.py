@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegap.operators.sides import run_sides, stack
+from tablegap.plans.staging import union_all
 from tablegap.sources.stored_table import StoredTable
 from tablegap.streaming.counters import add_counts
 
@@ -22,24 +24,18 @@ class BoundsTracker:
         self._counts = StoredTable(
             spark,
             f"{folder}/counts",
-            "record_id bigint, predicted_class string, run_id bigint, grain bigint, rows_a bigint, rows_b bigint",
-            ["record_id", "predicted_class", "run_id", "grain"],
+            "x bigint, y string, run_id bigint, grain bigint, rows_a bigint, rows_b bigint",
+            ["x", "y", "run_id", "grain"],
         )
         totals = ", ".join(f"{name} bigint" for name in ("run_id", "size", *_GRAINS))
-        self.bounds = StoredTable(spark, f"{folder}/bounds", f"{totals}, lower_bound double, upper_bound double", ["run_id"])
+        schema = f"{totals}, lower_bound double, upper_bound double"
+        self.bounds = StoredTable(spark, f"{folder}/bounds", schema, ["run_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        roles = self._pairs.selectExpr("run_id", "stack(2, base_run_id, 1, 0, run_id, 0, 1) AS (writer, in_a, in_b)")
-        increments = (
-            batch.withColumnRenamed("run_id", "writer")
-            .join(roles, "writer")
-            .groupingSets(
-                [["run_id", "record_id", "predicted_class"], ["run_id", "record_id"], ["run_id", "predicted_class"], ["run_id"]],
-                "run_id",
-                "record_id",
-                "predicted_class",
-            )
-            .agg(F.expr("grouping_id() AS grain"), F.expr("sum(in_a) AS rows_a"), F.expr("sum(in_b) AS rows_b"))
+        rows = stack(*run_sides(batch, self._pairs), run_id="run_id", x="record_id", y="predicted_class")
+        grains = [["run_id", *columns] for columns in ("xy", "x", "y", "")]
+        increments = rows.groupingSets(grains, "run_id", "x", "y").agg(
+            F.expr("grouping_id() AS grain"), F.expr("count_if(is_a) AS rows_a"), F.expr("count_if(NOT is_a) AS rows_b")
         )
         more_pairs = "least(rows_a, rows_b) - least(old_rows_a, old_rows_b)"
         growth = add_counts(self._counts, increments, batch_id).selectExpr(
@@ -48,9 +44,7 @@ class BoundsTracker:
             *[f"if(grain = {grain}, {more_pairs}, 0) AS {name}" for name, grain in _GRAINS.items()],
         )
         totals = (
-            self.bounds.read(before=batch_id)
-            .unionByName(growth, allowMissingColumns=True)
-            .unionByName(self._pairs.select("run_id"), allowMissingColumns=True)
+            union_all([self.bounds.read(before=batch_id), growth, self._pairs.select("run_id")], pad=True)
             .groupBy("run_id")
             .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("size", *_GRAINS)])
         )

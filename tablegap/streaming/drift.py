@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from tablegap.functions.dates import utc_date
 from tablegap.operators.sides import stack, tally
 from tablegap.operators.value_matching import value_scores
 from tablegap.sources.stored_table import StoredTable
@@ -15,8 +16,7 @@ class DailyDrift:
 
     def __init__(self, events: DataFrame, time: str, first: str, second: str, folder: str):
         spark, self._columns = events.sparkSession, (first, second)
-        zoned = events.schema[time].dataType.simpleString() == "timestamp"
-        self._date = f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))" if zoned else f"date({time})"
+        self._date = utc_date(events.schema[time])
         counted = [events.schema[first], events.schema[second], StructField("event_date", DateType())]
         self._counts = StoredTable(
             spark,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablegap.matchers.edge_table import EDGE, clean_edges, residual_edges
 from tablegap.matchers.greedy import greedy_matching
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import row_count, stage, stage_with
+from tablegap.plans.staging import row_count, scalar, stage
 from tablegap.sources.stored_table import StoredTable
 
 _SCHEMA = "id_a bigint, id_b bigint, distance double"
@@ -37,14 +37,14 @@ def _repaired(pairs: DataFrame, arrived: DataFrame, edges: DataFrame) -> DataFra
     """Make `pairs`, which were greedy until `arrived` came, greedy for all `edges`."""
     pairs, suspects = stage(pairs), arrived
     for step in range(_LOCAL_STEPS + 1):
-        better, found = stage_with(_better_for_both(suspects, pairs), closest="min(distance)")
+        better = stage(_better_for_both(suspects, pairs))
         if not row_count(better):
             return pairs
         if step == _LOCAL_STEPS or row_count(better) > _LOCAL_SHARE * row_count(pairs):
             break
         winners = stage(greedy_matching(better))
         pairs, suspects = stage(residual_edges(pairs, winners).unionByName(winners)), edges
-    safe = pairs.where(F.col("distance") <= found["closest"])
+    safe = pairs.where(F.col("distance") <= scalar(better, "min(distance)"))
     return safe.unionByName(greedy_matching(residual_edges(edges, safe)))
 
 

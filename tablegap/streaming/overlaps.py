@@ -1,40 +1,38 @@
 """Cluster overlaps between runs that are still writing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablegap.plans.joins import join_on, pair_join
+from tablegap.operators.sides import run_sides
+from tablegap.plans.joins import pair_join
 from tablegap.plans.staging import stage
 from tablegap.sources.stored_table import StoredTable
 from tablegap.streaming.counters import add_counts
 
 _MEMBER = ["record_id", "run_id", "cluster_label"]
+_MEMBERS_SCHEMA = "record_id bigint, run_id bigint, cluster_label int"
+_OVERLAPS_SCHEMA = "run_id bigint, label_a int, label_b int, overlap bigint"
 
 
 class OverlapTracker:
     """Takes batches of `run_id`, `record_id` and `cluster_label`; `pairs` gives each run's base."""
 
     def __init__(self, pairs: DataFrame, folder: str):
-        spark = pairs.sparkSession
-        self._roles = pairs.selectExpr("run_id AS pair", "stack(2, base_run_id, true, run_id, false) AS (member_run, is_a)")
-        self._members = StoredTable(spark, f"{folder}/members", "record_id bigint, run_id bigint, cluster_label int", _MEMBER)
-        self.overlaps = StoredTable(
-            spark,
-            f"{folder}/overlaps",
-            "run_id bigint, label_a int, label_b int, overlap bigint",
-            ["run_id", "label_a", "label_b"],
-        )
+        spark, self._pairs = pairs.sparkSession, pairs
+        self._members = StoredTable(spark, f"{folder}/members", _MEMBERS_SCHEMA, _MEMBER)
+        self.overlaps = StoredTable(spark, f"{folder}/overlaps", _OVERLAPS_SCHEMA, ["run_id", "label_a", "label_b"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Count only the meetings that a membership not seen before brings about."""
-        arrived = batch.where("record_id IS NOT NULL").select(*_MEMBER)
-        known = self._members.read(before=batch_id).join(arrived.select("record_id").distinct(), "record_id", "left_semi")
-        fresh = join_on(arrived.distinct(), known, _MEMBER, "left_anti")
-        members = stage(fresh.selectExpr("*", "true AS fresh").unionByName(known.selectExpr("*", "false AS fresh")))
-        cast = members.withColumnRenamed("run_id", "member_run").join(self._roles, "member_run")
+        arrived = batch.where("record_id IS NOT NULL").selectExpr(*_MEMBER, "true AS fresh")
+        records = arrived.select("record_id").distinct()
+        known = self._members.read(before=batch_id).join(records, "record_id", "left_semi")
+        both = arrived.unionByName(known.withColumn("fresh", F.lit(False)))
+        members = stage(both.groupBy(*_MEMBER).agg(F.expr("bool_and(fresh) AS fresh")))
         a, b = (
-            cast.where(test).selectExpr("pair", "record_id", f"cluster_label AS label_{side}", f"fresh AS fresh_{side}")
-            for side, test in (("a", "is_a"), ("b", "NOT is_a"))
+            rows.selectExpr("run_id", "record_id", f"cluster_label AS label_{side}", f"fresh AS fresh_{side}")
+            for side, rows in zip("ab", run_sides(members, self._pairs))
         )
-        meetings = pair_join(a, b, ["record_id", "pair"]).where("fresh_a OR fresh_b")
-        add_counts(self.overlaps, meetings.selectExpr("pair AS run_id", "label_a", "label_b", "1L AS overlap"), batch_id)
+        meetings = pair_join(a, b, ["record_id", "run_id"]).where("fresh_a OR fresh_b")
+        add_counts(self.overlaps, meetings.withColumn("overlap", F.lit(1)), batch_id)
         self._members.upsert(members.where("fresh"), batch_id)

@@ -86,3 +86,12 @@ def test_learned_distance_keeps_up_with_counting_on_held_out_pairs(result, table
     verdicts = [held_out[row.review_id].same_person for row in result]
     counted = [brute_force.differing([a[row.id_a]], [b[row.id_b]]).item() for row in result]
     assert ranking_quality([row.distance for row in result], verdicts) >= ranking_quality(counted, verdicts) - 0.03
+
+
+@for_job(model_outputs.learned_matching)
+def test_learned_matches_agree_with_held_out_verdicts(result, tables):
+    matched = set(pick(result, "id_a", "id_b"))
+    assert len(result) == len({row.id_a for row in result}) == len({row.id_b for row in result})
+    assert matched <= set(pick(tables["candidate_edges"], "id_a", "id_b"))
+    verdicts = [r.same_person for r in tables["reviewed_pairs"] if r.held_out and (r.id_a, r.id_b) in matched]
+    assert verdicts.count(True) > 4 * verdicts.count(False)

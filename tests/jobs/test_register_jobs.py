@@ -42,6 +42,14 @@ def test_greedy_matches(job, result, tables):
     assert all(row.matched_distance == pytest.approx(mean) for row in result)
 
 
+@for_job(register_values.matched_column_differences)
+def test_column_differences_add_up_to_the_optimal_score(result, tables):
+    equal = dict(pick(result, "column_name", "equal"))
+    assert list(equal) == list(register_values.WIDE_COLUMNS) and len({sum(row[1:]) for row in result}) == 1
+    gain = brute_force.best_gain(1 - value_costs(*tables.register("record_id", "full_name")))
+    assert equal["record_id"] + equal["full_name"] == 2 * gain
+
+
 @for_job(register_values.region_value_distance)
 def test_regions(result, tables):
     regions = split_by_first(tables.register("region_name", "occupation", "birth_date")).items()

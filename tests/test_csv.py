@@ -29,7 +29,8 @@ def test_a_dialect_sets_header_quote_and_null_marker(spark, tmp_path):
 
 def test_lines_are_good_only_if_every_field_fits(spark, tmp_path):
     good = ['+7,"a,""b""",2020-02-29,-Inf', ",,,", "NA, x ,NA,1e3"]
-    bad = ["1,a,2020-02-30,1", "1,a,2020-2-3,1", "2147483648,a,,", " 1,a,,", "1.0,a,,", "1,a,,1d", "1,a,", "1,a,,,", "NA"]
+    bad = ["1,a,2020-02-30,1", "1,a,2020-2-3,1", "2147483648,a,,", " 1,a,,", "1.0,a,,", "1,a,,1d"]
+    bad += ["1,a,", "1,a,,,", "NA"]
     folder = CsvFolder(folder_with(tmp_path, "in", "n,name,day,x", *good, "", *bad), null_value="NA")
     lines = read_checked(spark, folder, "n int, name string, day date, x double")
     assert bag(lines.where("NOT is_good").select("file_name", "line_text")) == bag(("data.csv", line) for line in bad)
@@ -51,13 +52,13 @@ def test_each_column_gets_the_narrowest_type_that_fits_all_rows(spark, tmp_path)
 
 
 def test_long_files_with_odd_names_survive_a_round_trip(spark, tmp_path):
-    dialects = frame(spark, [("a/b", True, '"', "", 1)], "folder string, has_header boolean, quote_char string, null_marker string, column_count int")
-    names = ["", "_ü 100%*~.csv"]
-    lines = [("a/b", name, number, number, f"v{number}" if number else "head") for name in names for number in range(12)]
+    dialect_schema = "folder string, has_header boolean, quote_char string, null_marker string, column_count int"
+    line_schema = "folder string, file_name string, line_no long, line_id long, line_text string"
+    dialects = frame(spark, [("a/b", True, '"', "", 1)], dialect_schema)
+    lines = [("a/b", name, n, n, f"v{n}" if n else "head") for name in ("", "_ü 100%*~.csv") for n in range(12)]
     folder = csv_folders(dialects, str(tmp_path))["a/b"]
     with settings(spark, {"spark.tablegap.sliceRows": 5}):
-        table = frame(spark, lines[::-1], "folder string, file_name string, line_no long, line_id long, line_text string")
-        write_csv_files(table, dialects, str(tmp_path))
+        write_csv_files(frame(spark, lines[::-1], line_schema), dialects, str(tmp_path))
     assert len(read_fields(spark, folder).inputFiles()) == 6
     rows = read_first_rows(spark, folder, 100).collect()
     assert [(row.line.file_name, row._c0) for row in rows] == [(line[1], line[4]) for line in lines if line[2]]

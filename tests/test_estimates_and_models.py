@@ -47,7 +47,12 @@ def test_a_regression_on_collinear_inputs_still_fits(spark):
 
 def test_a_learned_distance_heeds_the_telling_column(spark):
     pairs = spark.range(200).selectExpr(
-        "id % 2 = 0 AS same", "id AS code_n1", "if(same, id, -id) AS code_n2", "0 AS mood_n1", "id div 2 % 2 AS mood_n2", "id"
+        "id",
+        "id % 2 = 0 AS same",
+        "id AS code_n1",
+        "if(same, id, -id) AS code_n2",
+        "0 AS mood_n1",
+        "id div 2 % 2 AS mood_n2",
     )
     scored = fit_pair_distance(pairs.where("id < 150"), ["code", "mood"], "same")(pairs.where("id >= 150"))
     assert scored.where("same != (distance < 0.5)").isEmpty()

@@ -16,7 +16,7 @@ def wide_case():
 
     def side(size):
         rows = [(*(category(rng, 3) for _ in range(4)), rng.choice([None, NAN, 0.0, -0.0, 1.5])) for _ in range(size)]
-        crowd = [(rng.randrange(20), rng.randrange(20), 7, 7, 7.0) for _ in range(size // 3)]
+        crowd = [(rng.randrange(20), rng.randrange(20), 7, 7, 7.0) for _ in range(size)]
         return rows + crowd + [(0, 0, 0, 0, 0.0)] * (size // 6)
 
     return side(70), side(55)

@@ -32,7 +32,11 @@ def sized_cases(*sizes, variety=3):
     return [tuple([make_row(rng, variety) for _ in range(size)] for size in pair) for pair in sizes]
 
 
-CASES = random_cases(make_row) + sized_cases((150, 130), (6, 120), (140, 8), (4, 90), (100, 5))
+CASES = [
+    *random_cases(make_row),
+    *sized_cases((150, 130), (6, 120), (140, 8), (4, 90), (100, 5)),
+    *sized_cases((60, 60), (50, 70), (30, 25), variety=50),
+]
 COSTS = [brute_force.numeric_costs(*case) for case in CASES]
 
 
@@ -145,6 +149,7 @@ def test_scale_and_score_by_hand(spark):
         "nothing finite": ([(1, NAN), (1, INF)], [(1, 4.0)], None, 1),
     }
     a, b = case_tables(spark, list(cases.values()), SCHEMA)
-    scales, scores = grouped(difference_scale(a, b, "w", ["trial"])), grouped(dataset_distance(a, b, ROLES, by=["trial"]))
+    scales = grouped(difference_scale(a, b, "w", ["trial"]))
+    scores = grouped(dataset_distance(a, b, ROLES, by=["trial"]))
     for trial, (name, (_, _, scale, distance)) in enumerate(cases.items()):
         assert (scales[trial][0].scale, scores[trial][0].distance) == (scale, pytest.approx(distance)), name

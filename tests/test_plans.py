@@ -11,7 +11,7 @@ from tablegap import Roles, dataset_distance, distance_edges, match_rows
 from tablegap.operators.selection import metric_rows
 from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import LoopState, row_count, stage, stage_with
+from tablegap.plans.staging import LoopState, row_count, stage, temporary_stages
 from tablegap.plans.tasks import per_group
 from tests.helpers import bag, frame, settings
 
@@ -39,11 +39,12 @@ def test_scans_equal_a_walk_through_each_group(spark, any_plan):
         last_five=Scan("max", "if(v = 5, o, NULL)"),
         lowest_later=Scan("min", "v", backward=True, skip_own=True),
     )
-    assert bag(scanned.drop("v")) == bag(
-        (key, at, total, max((i for i in range(at + 1) if values[i] == 5), default=None), min(values[at + 1 :], default=None))
-        for key, values in groups.items()
-        for at, total in enumerate(accumulate(values))
-    )
+    expected = []
+    for key, values in groups.items():
+        for at, total in enumerate(accumulate(values)):
+            fives = [place for place in range(at + 1) if values[place] == 5]
+            expected.append((key, at, total, max(fives, default=None), min(values[at + 1 :], default=None)))
+    assert bag(scanned.drop("v")) == bag(expected)
 
 
 def test_a_hot_key_is_numbered_by_many_tasks(spark):
@@ -75,21 +76,30 @@ def test_a_join_with_an_aggregate_of_a_hot_key_can_be_split(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_stages_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
-    staged, found = stage_with(spark.range(5), total="sum(id)")
+def test_stages_lie_in_the_shared_checkpoint_folder(spark):
+    staged = stage(spark.range(5))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(urlparse(root).path in path for path in staged.inputFiles())
-    assert (row_count(staged), found, stage(staged)) == (5, {"total": 10}, staged)
+    assert (row_count(staged), stage(staged)) == (5, staged)
 
 
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = LoopState()
-    first, _ = state.save(spark.range(3))
+    first = state.save(spark.range(3))
     files = [urlparse(path).path for path in first.inputFiles()]
-    second, _ = state.save(first.selectExpr("id + 1 AS id"))
+    second = state.save(first.selectExpr("id + 1 AS id"))
     assert bag(second) == [(1,), (2,), (3,)] and not any(map(os.path.exists, files))
 
 
+def test_temporary_stages_go_but_an_outer_loops_state_stays(spark):
+    state = LoopState()
+    with temporary_stages():
+        passing = stage(spark.range(3))
+        files = [urlparse(path).path for path in passing.inputFiles()]
+        kept = state.save(passing.where("id > 0"))
+    assert bag(kept) == [(1,), (2,)] and not any(map(os.path.exists, files))
+
+
 def test_routines_get_whole_groups_in_bounded_packs(spark):
     def sizes(pack):
         codes = pack.codes("k")[0]

@@ -16,6 +16,7 @@ from tablegap import (
     value_distance,
 )
 from tablegap.operators.pairing import mark_conflicts
+from tablegap.operators.row_pairs import column_differences
 from tablegap.roles import Metric
 from tests.helpers import bag, frame
 
@@ -24,7 +25,8 @@ EDGES = "id_a long, id_b long, distance double"
 
 @pytest.fixture(scope="module")
 def table(spark):
-    return frame(spark, [("é", 2, 0), (None, 1, 1), ("z", None, 2), ("z", 1, 3), ("Z", 1, 4), ("z", 1, 5)], "v string, w int, id long")
+    rows = [("é", 2, 0), (None, 1, 1), ("z", None, 2), ("z", 1, 3), ("Z", 1, 4), ("z", 1, 5)]
+    return frame(spark, rows, "v string, w int, id long")
 
 
 def test_columns_are_selected_in_order_and_suffixed(table):
@@ -55,6 +57,11 @@ def test_value_distance_of_explicit_pairs(table):
     assert bag(pairs.select("id_n2", "distance")) == [(0, 1), (1, 0), (2, 1), (3, 0.5)]
 
 
+def test_differences_are_counted_by_kind(table):
+    pairs = row_pairs(table.where("id IN (1, 2)"), table.where("id < 4"))
+    assert bag(column_differences(pairs, ["v", "w"])) == [("v", 3, 1, 3, 1), ("w", 3, 1, 3, 1)]
+
+
 def test_completing_a_matching_accounts_for_every_row_and_keeps_the_score(spark):
     matches = frame(spark, [(1, 1, 0.5)], EDGES)
     completed = complete_matching(matches, spark.range(3), spark.range(2))

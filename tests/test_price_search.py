@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablegap.graph.market import UNBOUNDED, UNIT, trading_nodes
+from tablegap.graph.price_phases import clear_market
 from tablegap.graph.price_search import Arcs, rebalance
 
 
@@ -21,7 +22,8 @@ def test_flows_and_prices_prove_each_other_optimal(seed, size, density, cost_gra
     capacity = rng.choice([1, 2, 7, UNBOUNDED], len(src))
     nodes = trading_nodes(rng.choice([-9, -1, -1, 0, 1, 1, 8], size))._replace(frozen=rng.random(size) < frozen_share)
 
-    flow, price = rebalance(Arcs(src, dst, cost, capacity, 0 * src), nodes)
+    solve = clear_market if seed % 2 and not frozen_share else rebalance
+    flow, price = solve(Arcs(src, dst, cost, capacity, 0 * src), nodes)
 
     slack = cost + price[src] - price[dst]
     assert ((0 <= flow) & (flow <= capacity)).all()
@@ -31,3 +33,10 @@ def test_flows_and_prices_prove_each_other_optimal(seed, size, density, cost_gra
         outflow = np.bincount(src, flow, size) - np.bincount(dst, flow, size)
         assert (outflow >= np.where(price > nodes.limit, nodes.high, nodes.low)).all()
         assert (outflow <= np.where(price < nodes.limit, nodes.low, nodes.high)).all()
+
+
+def test_a_path_too_long_for_phases_is_finished_by_searches():
+    src = np.arange(3000)
+    supply = np.r_[5, np.zeros(2999, int), -3]
+    flow, _ = clear_market(Arcs(src, src + 1, 0 * src + 1, 0 * src + UNBOUNDED, 0 * src), trading_nodes(supply))
+    assert (flow == 3).all()

@@ -1,6 +1,5 @@
 """Jobs that keep tables: stops, restarts, replays and late rows."""
 
-import random
 from collections import Counter
 from datetime import UTC, date, datetime
 
@@ -98,13 +97,18 @@ def test_bounds_ignore_a_replayed_batch_and_list_silent_runs(spark, tmp_path):
 
 def test_a_late_event_corrects_its_day_and_the_next_in_any_time_zone(spark, tmp_path):
     def events(*rows):
-        return frame(spark, [(day and datetime(2024, 1, day, 23, tzinfo=UTC), *row) for day, *row in rows], "ts timestamp, u int, t int")
+        timed = [(day and datetime(2024, 1, day, 23, tzinfo=UTC), *row) for day, *row in rows]
+        return frame(spark, timed, "ts timestamp, u int, t int")
 
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         tracker = DailyDrift(events(), "ts", "u", "t", str(tmp_path))
         tracker(events((2, 1, 1), (2, 2, 2), (None, 1, 1), (5, 1, 1)), 0)
         tracker(events((1, 1, 1)), 1)
-    assert bag(tracker.scores.read()) == [(date(2024, 1, 1), 0, 1, 1), (date(2024, 1, 2), 1, 2, 0.5), (date(2024, 1, 5), 0, 1, 1)]
+    assert bag(tracker.scores.read()) == [
+        (date(2024, 1, 1), 0, 1, 1),
+        (date(2024, 1, 2), 1, 2, 0.5),
+        (date(2024, 1, 5), 0, 1, 1),
+    ]
 
 
 @pytest.mark.parametrize("trail", [2, 12])
