@@ -97,16 +97,17 @@ def region_value_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_damage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns by how far noise has moved each, comparing it beside the record id."""
-    as_text = ", ".join(
-        f"'{name}', string({'income + 0' if name == 'income' else name})" for name in (*PERSON_COLUMNS, "home_owner")
-    )
+    names = [*PERSON_COLUMNS, "home_owner"]
+    # As text, all columns fit one job. Adding 0 turns -0.0 into the 0.0 that it equals.
+    as_text = ", ".join(f"'{name}', string({'income + 0' if name == 'income' else name})" for name in names)
     a, b = (
-        side.selectExpr("record_id", f"stack({len(PERSON_COLUMNS) + 1}, {as_text}) AS (column_name, value)")
+        side.selectExpr("record_id", f"stack({len(names)}, {as_text}) AS (column_name, value)")
         for side in load_register(spark, data_dir)
     )
-    scores = dataset_distance(a, b, Roles(values=["record_id", "value"]), by=["column_name"])
     return (
-        scores.selectExpr("collect_list(struct(column_name, distance)) AS scores")
+        dataset_distance(a, b, Roles(values=["record_id", "value"]), by=["column_name"])
+        .select(F.lit(names).alias("names"), F.expr("map_from_entries(collect_list((column_name, distance))) AS found"))
+        .selectExpr("transform(names, n -> struct(n AS column_name, coalesce(found[n], 1) AS distance)) AS scores")
         .selectExpr("scores", "inline(scores)")
         .selectExpr("column_name", "distance", "size(filter(scores, s -> s.distance > distance)) + 1 AS damage_rank")
     )

@@ -83,7 +83,9 @@ def fit_linear(frame: DataFrame, inputs: Sequence[str], target: str) -> LinearFi
         f"array({', '.join(f'coalesce(covar_pop({x}, {y}), 0)' for x in inputs for y in names)})",
     ).first()
     system = np.reshape(covariances, (len(inputs), len(names)))
-    slopes = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-13)[0].tolist()
+    spread = np.sqrt(np.where(system.diagonal() > 0, system.diagonal(), 1))
+    correlations = system[:, :-1] / np.outer(spread, spread)
+    slopes = (np.linalg.lstsq(correlations, system[:, -1] / spread, rcond=1e-12)[0] / spread).tolist()
     intercept = float(means[-1] - np.dot(slopes, means[:-1]))
     prediction = sum((F.col(name) * slope for name, slope in zip(inputs, slopes)), F.lit(intercept))
     return LinearFit(count, intercept, slopes, usable.withColumn("prediction", prediction))
