@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegap.matchers.auction import auction_matching
 from tablegap.matchers.greedy import greedy_matching
 from tablegap.matchers.optimal import optimal_matching
-from tablegap.operators.labels import aligned_cells, aligned_rows
+from tablegap.operators.labels import aligned_rows, label_scores
 from tablegap.operators.numeric_greedy import numeric_greedy_matches
 from tablegap.operators.numeric_matching import numeric_bounds, numeric_matches
 from tablegap.operators.numeric_pairs import numeric_edges
@@ -60,8 +60,8 @@ def dataset_distance(
     _check_threshold(threshold)
     metric, rows = metric_rows(a, b, roles, cols, id_col, by)
     if metric is not Metric.NUMERIC and threshold > 0.5:
-        cells = aligned_cells(tally(rows)) if metric is Metric.LABEL else tally(rows)
-        return value_scores(cells, by, greedy=algorithm is Algorithm.GREEDY)
+        scores = label_scores if metric is Metric.LABEL else value_scores
+        return scores(tally(rows), by, greedy=algorithm is Algorithm.GREEDY)
     rows = stage(with_ids(rows))
     return score_matches(rows, _matches(rows, metric, algorithm, threshold), by)
 
@@ -140,10 +140,13 @@ def _check_threshold(threshold: float) -> None:
 
 
 def _matches(rows: DataFrame, metric: Metric, algorithm: Algorithm, threshold: float) -> DataFrame:
-    greedy = algorithm is Algorithm.GREEDY
+    # Greedy matching under a threshold is the same, stopped early; so is any matching of equal rows.
+    greedy, close = algorithm is Algorithm.GREEDY, F.col("distance") < threshold
     if metric is not Metric.NUMERIC:
-        matches = value_matches(aligned_rows(rows) if metric is Metric.LABEL else rows, greedy or threshold <= 0.5)
-        return matches.where(F.col("distance") < threshold)
+        rows = aligned_rows(rows) if metric is Metric.LABEL else rows
+        return value_matches(rows, greedy or threshold <= 0.5).where(close)
+    if greedy:
+        return numeric_greedy_matches(rows).where(close)
     if threshold < 1:
         return match_edges(numeric_edges(rows, threshold), algorithm, by=["scope"])
-    return numeric_greedy_matches(rows) if greedy else numeric_matches(rows)
+    return numeric_matches(rows)

@@ -69,9 +69,9 @@ def solve_components(
     components = node_components(links).withColumnRenamed("node", "src")
     labelled = stage(join_on(links, components, ["src"]))
     oversized = stage(labelled.groupBy("component").count().where(f"count > {TASK_ROWS.of(links)}"))
-    fitting = labelled.join(oversized, "component", "left_anti")
+    fitting = join_on(labelled, oversized, ["component"], "left_anti")
     solved = per_group(fitting, "component", order, routine, outputs, row_count(links)).drop("component")
     if not row_count(oversized):
         return solved
-    rest = stage(labelled.join(oversized, "component", "left_semi").drop("component"))
+    rest = stage(join_on(labelled, oversized, ["component"], "left_semi").drop("component"))
     return solved.unionByName(distributed(rest).select(*solved.columns))

@@ -44,8 +44,8 @@ def flow_along_lines(cells: DataFrame) -> DataFrame:
     if not has_group_over(cells, ["scope"], most):
         return _solve_in_tasks(cells, row_count(cells))
     oversized = stage(cells.groupBy("scope").count().where(f"count > {most}"))
-    small = _solve_in_tasks(cells.join(oversized, "scope", "left_anti"), row_count(cells))
-    large = stage(cells.join(oversized, "scope", "left_semi").select(*_CELL))
+    small = _solve_in_tasks(join_on(cells, oversized, ["scope"], "left_anti"), row_count(cells))
+    large = stage(join_on(cells, oversized, ["scope"], "left_semi").select(*_CELL))
     return small.unionByName(_refine(large, stage(flow_along_lines(_thinned(large)))))
 
 

@@ -11,8 +11,8 @@ from tablegap.operators.estimates import estimated_overlaps, label_sketches
 from tablegap.operators.label_reports import label_drift, label_stability
 from tablegap.operators.scores import match_report
 from tablegap.operators.sides import stack, tally, unscoped
-from tablegap.operators.value_matching import value_scores
 from tablegap.operators.value_pairs import partner_counts
+from tablegap.plans.joins import join_on
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.roles import Roles
 from tablegap.sources.stored_table import StoredTable
@@ -97,9 +97,9 @@ def clustering_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*by)
     )
     counted = stage(load_table(spark, data_dir, "cluster_outputs").groupBy(*_COLUMNS, "run_id").count())
-    a, b = (counted.withColumnRenamed("run_id", run).join(pairs, run) for run in by)
+    a, b = (join_on(counted.withColumnRenamed("run_id", run), pairs, [run]) for run in by)
     cells = tally(stack(a, b, by, x="record_id", y="cluster_label", copies="count"))
-    scores = value_scores(labels.aligned_cells(cells), by)
+    scores = labels.label_scores(cells, by)
     return pairs.join(scores, by, "left").selectExpr(*by, "coalesce(distance, 1) AS distance")
 
 

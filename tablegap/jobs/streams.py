@@ -29,14 +29,14 @@ def _new_folder(spark: SparkSession) -> str:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the clustering files as they land in their folders, each exactly once."""
-    folder, dialects = _new_folder(spark), load_table(spark, data_dir, "csv_folders")
-    sources = csv_folders(dialects, f"{folder}/landing", CLUSTER_FOLDERS)
+    folder = _new_folder(spark)
+    sources = csv_folders(load_table(spark, data_dir, "csv_folders"), f"{folder}/landing", CLUSTER_FOLDERS)
     lines = load_table(spark, data_dir, "csv_lines").where(F.col("folder").isin(*CLUSTER_FOLDERS))
     files = stage(index_rows(lines.select("file_name", "folder").distinct(), "place"))
     files = files.withColumn("delivery", F.expr(f"place * {DELIVERIES} div {max(row_count(files), 1)}"))
     for delivery in range(DELIVERIES):
         arriving = lines.join(files.where(F.col("delivery") == delivery), ["folder", "file_name"], "left_semi")
-        write_csv_files(arriving, dialects, f"{folder}/landing")
+        write_csv_files(arriving, sources, f"{folder}/landing")
         table = ingest_new_files(spark, sources, {"record_id": "bigint", "cluster_label": "int"}, folder)
     return table
 

@@ -29,13 +29,16 @@ _WIDESPREAD_PAIRS_PER_LABEL = 8
 
 
 def shared_values(left: DataFrame, right: DataFrame, join: Join = join_on) -> DataFrame:
-    """Count the `x` that each `y` of `left` (`label_from`) shares with one of `right` (`label_to`)."""
+    """Count the `x` that each `y` of `left` (`label_from`) shares with one of `right` (`label_to`).
+
+    An `x` that stands for several `twins` counts as many.
+    """
     pairs = join(
-        left.selectExpr("scope", "x", "y AS label_from"),
+        left.selectExpr("scope", "x", "y AS label_from", "twins" if "twins" in left.columns else "1 AS twins"),
         right.selectExpr("scope", "x", "y AS label_to"),
         ["x", "scope"],
     )
-    return pairs.groupBy("scope", "label_from", "label_to").agg(F.expr("count(1) AS overlap"))
+    return pairs.groupBy("scope", "label_from", "label_to").agg(F.expr("sum(twins) AS overlap"))
 
 
 def _overlaps(cells: DataFrame, join: Join = join_on) -> DataFrame:
@@ -185,5 +188,6 @@ def _kinds(common: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         held = common.where(f"is_{end}")
         kind_of = stage(held.groupBy("scope", "y").agg(set_key("x").alias("kind")))
         kinds.append(kind_of.toDF("scope", f"label_{end}", f"kind_{end}"))
-        values.append(join_on(held, kind_of, ["y", "scope"]).selectExpr("scope", "x", "kind AS y").distinct())
+        by_kind = join_on(held, kind_of, ["y", "scope"]).withColumn("y", F.col("kind"))
+        values.append(by_kind.drop("kind", "is_from", "is_to").distinct())
     return *kinds, stage(shared_values(*values, pair_join).toDF("scope", "kind_from", "kind_to", "common"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tablegap.operators.label_pairing import pair_few_labels, pair_many_labels, shared_values
 from tablegap.operators.sides import quoted, stack, summed, tally, unscoped
+from tablegap.operators.twins import merge_twins, worth_merging
+from tablegap.operators.value_matching import value_scores
 from tablegap.plans.joins import as_lookup, join_on, pair_join
 from tablegap.plans.limits import TASK_ROWS
 from tablegap.plans.staging import has_group_over, row_count, stage, union_all
@@ -70,3 +72,12 @@ def aligned_cells(cells: DataFrame, mapping: DataFrame | None = None) -> DataFra
     rows = cells.selectExpr("scope", "x", "y", "stack(2, true, rows_a, false, rows_b) AS (is_a, copies)")
     mapping = best_mapping(cells) if mapping is None else mapping
     return tally(aligned_rows(rows.where("copies > 0"), mapping))
+
+
+def label_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False) -> DataFrame:
+    """The scores of `cells` under the label metric.
+
+    With few labels, merging twins first leaves a tiny table for both aligning and matching.
+    """
+    cells = merge_twins(cells) if worth_merging(cells) else cells
+    return value_scores(aligned_cells(cells), by, greedy)

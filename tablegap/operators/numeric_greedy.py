@@ -43,12 +43,12 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
         # From there the common line is alone, up to the closest pair that any key still holds.
         within_keys = _neighbours(_levelled(free.where("x IS NOT NULL")))
         deadlines = within_keys.groupBy("scope").agg(F.expr("min(distance) AS deadline"))
-        common = join_on(on_both_lines(free).where("x IS NULL"), deadlines, ["scope"], "left")
+        common = join_on(on_both_lines(free).where("x IS NULL"), stage(deadlines), ["scope"], "left")
         free = take(_match_levels(_levelled(common.fillna(1.0, ["deadline"]))))
     # Beyond that, both kinds of pair take turns and must be swept in order, a task's worth at a time.
     while has_group_over(free, ["scope"], TASK_ROWS.of(free)):
         candidates = stage(_neighbours(_levelled(on_both_lines(free))))
-        free = stage(free.join(candidates.select("scope").distinct(), "scope", "left_semi"))
+        free = stage(join_on(free, stage(candidates.select("scope").distinct()), ["scope"], "left_semi"))
         free = take(_sweep(_next_in_line(free, candidates)))
     return union_all([*taken, _sweep(free.withColumn("deadline", F.lit(1.0)), row_count(free))])
 

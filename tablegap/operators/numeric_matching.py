@@ -12,7 +12,7 @@ from tablegap.graph.lines import CROSSING, flow_along_lines
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
 from tablegap.operators.sides import CELL, tally, uneven
-from tablegap.operators.twins import families, merge_twins
+from tablegap.operators.twins import merge_twins
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import Scan, numbered, running
@@ -103,7 +103,7 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 def _without_twins(rest: DataFrame) -> DataFrame:
     keyed = rest.where("x IS NOT NULL")
-    return rest.where("x IS NULL").unionByName(merge_twins(keyed, families(keyed)).select(*rest.columns))
+    return rest.where("x IS NULL").unionByName(merge_twins(keyed).select(*rest.columns))
 
 
 def _solve(rest: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def match_report(a: DataFrame, b: DataFrame, matches: DataFrame, id_col: str, by
     ids = a.select(*by, F.col(id_col).alias("id_a"))
     report = join_on(ids, matches, ["id_a", *by], "left").fillna(1.0, ["distance"])
     if by:
-        return join_on(report, scores, by)
+        return join_on(report, stage(scores), by)
     return report.withColumns({name: F.lit(value) for name, value in scores.first().asDict().items()})
 
 

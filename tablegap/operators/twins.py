@@ -1,8 +1,8 @@
 """Merging keys that look alike, which keeps a flow network small however many keys there are.
 
-Two values of `x` are twins if their cells agree in `y` and `surplus`: say, all records that moved
-from cluster 3 to cluster 7. A flow cannot tell twins apart, so one of them can stand for all,
-with its surpluses multiplied, and the optimum stays the same.
+Two values of `x` are twins if their cells agree in `y` and in their counts: say, all records that
+moved from cluster 3 to cluster 7. A flow cannot tell twins apart, so one of them can stand for
+all, with its counts multiplied, and the optimum stays the same. A null `x` has no twins.
 """
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.keys import set_key
 from tablegap.plans.joins import join_on
+from tablegap.plans.limits import PIECE_ROWS
+from tablegap.plans.staging import row_count, stage
+
+
+def _counts(cells: DataFrame) -> list[str]:
+    return [name for name in ("surplus", "rows_a", "rows_b") if name in cells.columns]
+
+
+def worth_merging(cells: DataFrame) -> bool:
+    return row_count(cells) > PIECE_ROWS.of(cells)
 
 
 def families(cells: DataFrame) -> DataFrame:
     """One row per `x`, with a `family` that it shares with its twins."""
-    return cells.groupBy("x", "scope").agg(set_key("y", "surplus").alias("family"))
+    return cells.groupBy("x", "scope").agg(set_key("y", "x IS NULL", *_counts(cells)).alias("family"))
 
 
-def merge_twins(cells: DataFrame, members: DataFrame) -> DataFrame:
-    """The cells of one `x` per family in `members`, with `surplus` scaled by its `twins`."""
+def merge_twins(cells: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """The staged cells of one `x` per `family`, with their counts multiplied by its `twins`."""
+    members = families(cells) if members is None else members
     leaders = members.groupBy("family", "scope").agg(F.expr("min(x) AS x"), F.expr("count(1) AS twins"))
-    return join_on(cells, leaders, ["x", "scope"]).withColumn("surplus", F.expr("surplus * twins"))
+    merged = join_on(cells, stage(leaders), ["x", "scope"])
+    return stage(merged.withColumns({name: F.expr(f"{name} * twins") for name in _counts(cells)}))

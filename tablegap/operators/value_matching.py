@@ -16,11 +16,10 @@ from tablegap.graph.flow import levelling_flow
 from tablegap.operators.pairing import pair_by_rank
 from tablegap.operators.scores import scored
 from tablegap.operators.sides import CELL, tally, uneven
-from tablegap.operators.twins import families, merge_twins
+from tablegap.operators.twins import families, merge_twins, worth_merging
 from tablegap.plans.joins import join_on
-from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import row_count, stage
+from tablegap.plans.staging import row_count, scalar, stage
 
 
 def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False) -> DataFrame:
@@ -29,9 +28,9 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
     rest = uneven(cells)
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
-    elif _worth_merging(cells):
+    elif worth_merging(cells):
         rest = _swapped(rest) if _varies_more_in_y(rest) else rest
-        plan = _optimal_plan(stage(merge_twins(rest, families(rest))))
+        plan = _optimal_plan(merge_twins(rest))
     else:
         plan = _optimal_plan(rest, row_count(cells))
     exact = cells.selectExpr(
@@ -55,7 +54,7 @@ def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
     rest = uneven(cells)
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
-    elif not _worth_merging(cells):
+    elif not worth_merging(cells):
         plan = _optimal_plan(rest, row_count(cells))
     elif _varies_more_in_y(rest):
         mirrored = _swapped(_optimal_plan_by_family(_swapped(rest), row_count(cells)))
@@ -79,12 +78,8 @@ def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
     )
 
 
-def _worth_merging(cells: DataFrame) -> bool:
-    return row_count(cells) > PIECE_ROWS.of(cells)
-
-
 def _varies_more_in_y(cells: DataFrame) -> bool:
-    return cells.selectExpr("approx_count_distinct(y) > approx_count_distinct(x)").first()[0]
+    return scalar(cells, "approx_count_distinct(y) > approx_count_distinct(x)")
 
 
 def _swapped(cells: DataFrame) -> DataFrame:
@@ -132,9 +127,11 @@ def _optimal_plan_by_family(rest: DataFrame, at_most: int) -> DataFrame:
     so no pair of the merged solution is lost.
     """
     members = stage(families(rest))
-    merged = _optimal_plan(stage(merge_twins(rest, members)))
-    shifts = merged.selectExpr("scope", "family", "y", "twins", "if(surplus > 0, moved, -moved) AS shift")
-    shifts = running(shifts, ["family", "scope"], ["y"], at_most, upto=Scan("sum", "shift"))
+    merged = merge_twins(rest, members)
+    shifts = _optimal_plan(merged).selectExpr(
+        "scope", "family", "y", "twins", "if(surplus > 0, moved, -moved) AS shift"
+    )
+    shifts = running(shifts, ["family", "scope"], ["y"], row_count(merged), upto=Scan("sum", "shift"))
     seats = numbered(members, ["family", "scope"], ["x"], "seat", at_most)
     dealt = join_on(join_on(rest, seats, ["x", "scope"]), shifts, ["y", "family", "scope"])
 

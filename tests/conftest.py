@@ -1,17 +1,21 @@
+"""One Spark session for all tests, and a way to let the slow ones overlap.
+
+On a few dozen rows a Spark job mostly waits. Tests marked `side_by_side` therefore all start in
+threads at the beginning, each with a session of its own, and are only awaited in their turn.
+"""
+
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tablegap import build_session
-from tests.helpers import settings
+from tests.helpers import PLANS
 
-# Size bounds small enough to send a few dozen rows down the paths meant for very large inputs.
-PLANS = {
-    "in_tasks": {},
-    "split": {"spark.tablegap.sliceRows": 16, "spark.tablegap.pieceRows": 12},
-}
+_OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -20,7 +24,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "2", "spark.driver.memory": "4g"})
+    options = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "3", "spark.driver.memory": "4g"}
+    session = build_session("local[8]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -31,15 +36,31 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
-@pytest.fixture(params=list(PLANS))
-def any_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test once as for small input, and once with every key hot and every graph large."""
-    with settings(spark, PLANS[request.param]):
-        yield
+@pytest.fixture(scope="session", autouse=True)
+def threads(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if test.get_closest_marker("side_by_side"):
+                test.stash[_OUTCOME] = pool.submit(_run_in_own_session, test, spark)
+        yield pool
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(autouse=True)
+def plan() -> None:
+    """Lets `on_plans` parametrize a test that has no use for the plan's name."""
+
+
+def _run_in_own_session(test: pytest.Function, spark: SparkSession) -> None:
+    given = {"spark": spark.newSession(), **test.callspec.params}
+    for name, rows in PLANS[given["plan"]].items():
+        given["spark"].conf.set(f"spark.tablegap.{name}", str(rows))
+    test.function(**{name: given[name] for name in inspect.signature(test.function).parameters})
 
 
-@pytest.fixture
-def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Let no task hold more than 120 links, so that larger components stay distributed."""
-    with settings(spark, {"spark.tablegap.pieceRows": 12, "spark.tablegap.taskRows": 120}):
-        yield
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,18 @@ NAN, INF = float("nan"), float("inf")
 
 Case = tuple[list[tuple], list[tuple]]
 
+# Size bounds small enough to send a few dozen rows down the paths meant for very large inputs.
+PLANS = {
+    "usual": {},
+    "split": {"sliceRows": 16, "pieceRows": 12, "lookupRows": 3},
+    "distributed": {"pieceRows": 12, "taskRows": 120},
+}
+
+
+def on_plans(*plans: str) -> Callable:
+    """Run a test once per plan, side by side with others. Its only fixture may be `spark`."""
+    return lambda test: pytest.mark.side_by_side(pytest.mark.parametrize("plan", plans)(test))
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:

@@ -1,5 +1,5 @@
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future
 
 import pytest
 from pyspark.sql import Row
@@ -13,13 +13,11 @@ def tables(data_dir: str) -> Tables:
 
 
 @pytest.fixture(scope="package")
-def started_jobs(request: pytest.FixtureRequest, spark, data_dir: str) -> Iterator[dict[Callable, Future]]:
-    """Every `job` parameter of the selected tests, running side by side as they mostly wait."""
+def started_jobs(request: pytest.FixtureRequest, spark, data_dir: str, threads) -> dict[Callable, Future]:
+    """Every `job` parameter of the selected tests, running side by side."""
     cases = (getattr(test, "callspec", None) for test in request.session.items)
     jobs = dict.fromkeys(case.params["job"] for case in cases if case and "job" in case.params)
-    with ThreadPoolExecutor(5) as pool:
-        yield {job: pool.submit(lambda job=job: job(spark, data_dir).collect()) for job in jobs}
-        pool.shutdown(cancel_futures=True)
+    return {job: threads.submit(lambda job=job: job(spark, data_dir).collect()) for job in jobs}
 
 
 @pytest.fixture

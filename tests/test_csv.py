@@ -58,7 +58,7 @@ def test_long_files_with_odd_names_survive_a_round_trip(spark, tmp_path):
     lines = [("a/b", name, n, n, f"v{n}" if n else "head") for name in ("", "_ü 100%*~.csv") for n in range(12)]
     folder = csv_folders(dialects, str(tmp_path))["a/b"]
     with settings(spark, {"spark.tablegap.sliceRows": 5}):
-        write_csv_files(frame(spark, lines[::-1], line_schema), dialects, str(tmp_path))
+        write_csv_files(frame(spark, lines[::-1], line_schema), {"a/b": folder}, str(tmp_path))
     assert len(read_fields(spark, folder).inputFiles()) == 6
     rows = read_first_rows(spark, folder, 100).collect()
     assert [(row.line.file_name, row._c0) for row in rows] == [(line[1], line[4]) for line in lines if line[2]]

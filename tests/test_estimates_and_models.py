@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from tablegap.models.analyses import cluster, fit_classifier, fit_linear
 from tablegap.models.learned_distance import fit_pair_distance
 from tablegap.operators.estimates import estimated_overlaps, label_sketches, sample_by_key
-from tests.helpers import INF, NAN, bag, frame
+from tests.helpers import INF, NAN, bag, frame, on_plans
 
 
+@on_plans("usual")
 def test_sketches_stay_small_and_close_on_large_clusters(spark):
     rows = spark.range(400_000).selectExpr("id", "0 AS run", "0 AS label")
     a, b = (label_sketches(rows.where(part), "id", ["run", "label"]) for part in ("id < 300000", "id >= 200000"))
@@ -14,6 +15,7 @@ def test_sketches_stay_small_and_close_on_large_clusters(spark):
     assert estimated_overlaps(a, b, "label", ["run"]).first().overlap_estimate == pytest.approx(100_000, abs=15_000)
 
 
+@on_plans("usual")
 def test_a_sample_keeps_keys_together_but_draws_placeholders_singly(spark):
     kinds = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 0 WHEN 2 THEN -1 ELSE id div 12 + 1 END"
     rows = spark.range(120_000).selectExpr(f"{kinds} AS k", "'same' AS v")
@@ -26,6 +28,7 @@ def test_a_sample_keeps_keys_together_but_draws_placeholders_singly(spark):
     assert set(drawn.values()) == {(3, 3)} and len(drawn) == pytest.approx(1000, rel=0.15)
 
 
+@on_plans("usual")
 def test_clustering_copes_with_constant_columns_and_few_points(spark):
     rows = frame(spark, [(1.0, 5), (1.0, 5), (3.0, 5), (NAN, None), (INF, 5)], "x double, constant int")
     labels = [row.cluster_label for row in cluster(rows, ["x", "constant"], 8, 0.35).orderBy("x").collect()]
@@ -33,18 +36,21 @@ def test_clustering_copes_with_constant_columns_and_few_points(spark):
     assert bag(cluster(rows, ["constant"], 8, 0.35).select("cluster_label").distinct()) == [(0,)]
 
 
+@on_plans("usual")
 def test_a_classifier_may_send_missing_values_either_way(spark):
     rows = frame(spark, [(1.0, False), (2.0, False), (8.0, True), (None, True), (NAN, True)], "x double, y boolean")
     assert fit_classifier(rows, ["x"], "y")(rows, "answer").where("answer != y").isEmpty()
     assert bag(fit_classifier(rows.limit(0), ["x"], "y")(rows, "answer").select("answer").distinct()) == [(False,)]
 
 
+@on_plans("usual")
 def test_a_regression_on_collinear_inputs_still_fits(spark):
     rows = spark.range(20).selectExpr("id AS p", "2 * id AS q", "if(id = 3, double('nan'), 5 + 3 * id) AS y")
     fit = fit_linear(rows, ["p", "q"], "y")
     assert fit.rows_used == 19 and fit.predictions.agg(F.expr("max(abs(prediction - y))")).first()[0] < 1e-9
 
 
+@on_plans("usual")
 def test_a_learned_distance_heeds_the_telling_column(spark):
     pairs = spark.range(200).selectExpr(
         "id",

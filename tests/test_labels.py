@@ -5,13 +5,14 @@ import pytest
 
 from tablegap import Roles, dataset_distance, label_distance, label_mapping, label_overlap, relabel
 from tests import brute_force
-from tests.helpers import bag, case_tables, category, frame, grouped, random_cases, settings
+from tests.helpers import bag, case_tables, category, frame, grouped, on_plans, random_cases, settings
 
 SCHEMA = "v int, w int"
 CASES = random_cases(lambda rng, variety: (category(rng, 2 * variety), category(rng, min(variety, 6))), count=120)
 
 
-def test_overlap_counts_distinct_shared_values(spark, any_plan):
+@on_plans("usual", "split")
+def test_overlap_counts_distinct_shared_values(spark):
     expected = []
     for trial, case in enumerate(CASES):
         labels_a, labels_b, table = brute_force.overlap_table(*case)
@@ -19,7 +20,8 @@ def test_overlap_counts_distinct_shared_values(spark, any_plan):
     assert bag(label_overlap(*case_tables(spark, CASES, SCHEMA), "v", "w", ["trial"])) == bag(expected)
 
 
-def test_mapping_is_the_first_of_the_best(spark, any_plan):
+@on_plans("usual", "split")
+def test_mapping_is_the_first_of_the_best(spark):
     expected = []
     for trial, case in enumerate(CASES):
         side, mapping = brute_force.best_mapping(*case)
@@ -27,6 +29,7 @@ def test_mapping_is_the_first_of_the_best(spark, any_plan):
     assert bag(label_mapping(*case_tables(spark, CASES, SCHEMA), "v", "w", ["trial"])) == bag(expected)
 
 
+@on_plans("usual")
 def test_score_is_that_of_the_aligned_tables(spark):
     scores = grouped(dataset_distance(*case_tables(spark, CASES, SCHEMA), Roles(["v"], ["w"]), by=["trial"]))
     for trial, case in enumerate(CASES):
@@ -35,6 +38,7 @@ def test_score_is_that_of_the_aligned_tables(spark):
 
 
 @pytest.mark.parametrize("placeholders", [[], [-1, -1, -2, -3]], ids=["sparse", "widespread_values"])
+@on_plans("usual")
 def test_very_many_labels_reach_the_greatest_overlap(spark, placeholders):
     rng = random.Random(11)
 
@@ -53,6 +57,7 @@ def test_very_many_labels_reach_the_greatest_overlap(spark, placeholders):
         assert sum(row.overlap for row in mappings[trial]) == brute_force.best_gain(table)
 
 
+@on_plans("usual")
 def test_a_surplus_label_becomes_null(spark):
     a = frame(spark, [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 2)], SCHEMA)
     b = frame(spark, [(1, 8), (2, 8), (3, 7), (4, 7), (5, 7), (None, 7)], SCHEMA)
@@ -61,6 +66,7 @@ def test_a_surplus_label_becomes_null(spark):
     assert dataset_distance(a, b, {"values": [0], "matches": [1]}, [0, 1]).first().distance == 0.25
 
 
+@on_plans("usual")
 def test_renamed_clusters_are_at_distance_zero_even_in_another_type(spark):
     a = frame(spark, [(1, 0), (2, 1), (3, 2)], SCHEMA)
     b = frame(spark, [(1, "red"), (2, "green"), (3, "blue")], "record bigint, colour string")

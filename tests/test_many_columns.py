@@ -5,7 +5,7 @@ import pytest
 
 from tablegap import Roles, mixed_distance, wide_edges
 from tests import brute_force
-from tests.helpers import NAN, bag, case_tables, category, measure
+from tests.helpers import NAN, bag, case_tables, category, measure, on_plans
 
 COLUMNS = ["p", "q", "r", "s", "t"]
 
@@ -22,7 +22,8 @@ def wide_case():
     return side(70), side(55)
 
 
-def test_wide_edges_miss_and_repeat_nothing(spark, any_plan):
+@on_plans("usual", "split")
+def test_wide_edges_miss_and_repeat_nothing(spark):
     case = wide_case()
     counts = brute_force.differing(*case)
     edges = wide_edges(*case_tables(spark, [case], "p int, q int, r int, s int, t double"), COLUMNS, "id", 2)
@@ -30,6 +31,7 @@ def test_wide_edges_miss_and_repeat_nothing(spark, any_plan):
 
 
 @pytest.mark.parametrize("max_differing", [0, 2, None])
+@on_plans("usual")
 def test_wide_score_equals_brute_force(spark, max_differing):
     case = wide_case()
     counts = brute_force.differing(*case)
@@ -39,12 +41,14 @@ def test_wide_score_equals_brute_force(spark, max_differing):
     assert score.lower_bound == score.distance == score.upper_bound == pytest.approx(brute_force.best_score(costs))
 
 
+@on_plans("usual")
 def test_identical_rows_may_be_worth_parting(spark):
     a, b = case_tables(spark, [([(0, 0, 0), (1, 0, 0)], [(0, 0, 0), (0, 2, 0)])], "p int, q int, r int")
     assert mixed_distance(a, b, {"values": [0, 1, 2]}, max_differing=1).first().distance == pytest.approx(1 / 3)
 
 
 @pytest.mark.parametrize("tolerance", [0.001, 0.05])
+@on_plans("usual")
 def test_mixed_roles_are_bracketed(spark, tolerance):
     rng = random.Random(13)
     a, b = (

@@ -15,7 +15,7 @@ from tablegap import (
     residual_edges,
 )
 from tests import brute_force
-from tests.helpers import NAN, bag, frame, grouped
+from tests.helpers import NAN, bag, frame, grouped, on_plans
 
 SCHEMA = "id_a long, id_b long, distance double"
 BY = ["trial"]
@@ -48,57 +48,62 @@ def stubborn_graphs():
 GRAPHS = {"small": small_graphs(), "stubborn": stubborn_graphs()}
 
 
-@pytest.fixture(params=["in_tasks", "split", "distributed"])
-def graphs(request, spark):
+def graphs_for(spark, plan):
     """Edge lists as one table with a `trial` column, and their cost matrices."""
-    lists = GRAPHS["stubborn" if request.param == "distributed" else "small"]
-    if request.param != "in_tasks":
-        request.getfixturevalue("tiny_tasks")
+    lists = GRAPHS["stubborn" if plan == "distributed" else "small"]
     rows = [(*edge, trial) for trial, edges in enumerate(lists) for edge in edges]
     return frame(spark, rows, f"{SCHEMA}, trial int"), [brute_force.edge_costs(edges) for edges in lists]
 
 
-def per_trial(result, all_costs):
-    rows = grouped(result)
+def per_trial(matcher, spark, plan):
+    table, all_costs = graphs_for(spark, plan)
+    rows = grouped(matcher(table, by=BY))
     return [([(r.id_a, r.id_b, r.distance) for r in rows[trial]], costs) for trial, costs in enumerate(all_costs)]
 
 
-def test_optimal_matching_equals_brute_force(graphs):
-    for pairs, costs in per_trial(optimal_matching(graphs[0], BY), graphs[1]):
+@on_plans("usual", "split", "distributed")
+def test_optimal_matching_equals_brute_force(spark, plan):
+    for pairs, costs in per_trial(optimal_matching, spark, plan):
         brute_force.check_optimal(pairs, costs)
 
 
-def test_greedy_matching_leaves_no_closer_edge_open(graphs):
-    for pairs, costs in per_trial(greedy_matching(graphs[0], BY), graphs[1]):
+@on_plans("usual", "split", "distributed")
+def test_greedy_matching_leaves_no_closer_edge_open(spark, plan):
+    for pairs, costs in per_trial(greedy_matching, spark, plan):
         brute_force.check_greedy(pairs, costs)
 
 
-def test_maximum_matching_pairs_the_most_ids(graphs):
-    for pairs, costs in per_trial(maximum_matching(graphs[0], BY), graphs[1]):
+@on_plans("usual", "split", "distributed")
+def test_maximum_matching_pairs_the_most_ids(spark, plan):
+    for pairs, costs in per_trial(maximum_matching, spark, plan):
         brute_force.check_matching(pairs, costs)
         assert len(pairs) == brute_force.best_gain(costs < 1)
 
 
-def test_certain_matches_are_those_whose_removal_hurts(graphs):
-    for pairs, costs in per_trial(certain_matches(graphs[0], by=BY), graphs[1]):
+@on_plans("usual", "split", "distributed")
+def test_certain_matches_are_those_whose_removal_hurts(spark, plan):
+    for pairs, costs in per_trial(certain_matches, spark, plan):
         brute_force.check_matching(pairs, costs)
         assert {pair[:2] for pair in pairs} == brute_force.indispensable(costs)
 
 
-def test_auction_prices_leave_no_bidder_envious(graphs):
-    lots = grouped(auction_prices(graphs[0], 0.001, BY))
-    for trial, costs in enumerate(graphs[1]):
+@on_plans("usual", "split", "distributed")
+def test_auction_prices_leave_no_bidder_envious(spark, plan):
+    table, all_costs = graphs_for(spark, plan)
+    lots = grouped(auction_prices(table, 0.001, BY))
+    for trial, costs in enumerate(all_costs):
         brute_force.check_auction(lots[trial], costs, 0.001)
 
 
-def test_greedy_matching_ignores_row_order_and_plan(spark, request):
+@on_plans("distributed")
+def test_greedy_matching_ignores_row_order_and_plan(spark):
     edges = GRAPHS["stubborn"][0] + [(a + 100, b + 100, d) for a, b, d in path(300, lambda step: step / 1000)]
-    expected = bag(greedy_matching(frame(spark, edges, SCHEMA)))
-    request.getfixturevalue("tiny_tasks")
-    assert bag(greedy_matching(frame(spark, edges[::-1], SCHEMA).repartition(3))) == expected
+    as_usual = greedy_matching(frame(spark.newSession(), edges, SCHEMA))
+    assert bag(greedy_matching(frame(spark, edges[::-1], SCHEMA).repartition(3))) == bag(as_usual)
 
 
 @pytest.mark.parametrize("tolerance", [0.01, 0.1])
+@on_plans("usual")
 def test_approximate_matching_proves_its_tolerance(spark, tolerance):
     rng = random.Random(4)
     edges = [(n % 150, rng.randrange(140), rng.randrange(100) / 100) for n in range(500)]
@@ -108,7 +113,8 @@ def test_approximate_matching_proves_its_tolerance(spark, tolerance):
     assert result.distance - tolerance <= result.lower_bound <= brute_force.best_score(costs) + 1e-9
 
 
-def test_components_follow_paths_of_any_length(spark, any_plan):
+@on_plans("usual", "split")
+def test_components_follow_paths_of_any_length(spark):
     edges = path(90, lambda _: 0.1) + [(-(2**63), 2**63 - 1, 0.0), (500, 0, 1.0), (600, 700, 0.2), (700, 600, 0.2)]
     expected = brute_force.components(edge for edge in edges if edge[2] < 1)
     assert bag(edge_components(frame(spark, edges, SCHEMA))) == bag((*node, name) for node, name in expected.items())
@@ -123,6 +129,7 @@ def test_components_follow_paths_of_any_length(spark, any_plan):
     ],
     ids=["closest_first_loses", "a_perfect_edge_is_not_always_best", "no_edges"],
 )
+@on_plans("usual")
 def test_matchers_by_name(spark, edges, greedy, optimal):
     table = frame(spark, edges, SCHEMA)
     scores = {n: matching_score(match_edges(table, n), 2).first().distance for n in ("Greedy", "HUNGARIAN", "auction")}
@@ -130,6 +137,7 @@ def test_matchers_by_name(spark, edges, greedy, optimal):
     assert optimal - 1e-9 <= scores["auction"] <= optimal + 1 / 3
 
 
+@on_plans("usual")
 def test_residual_edges_keep_the_sides_apart(spark):
     edges = frame(spark, [(1, 2, 0.0), (1, 3, 0.1), (4, 2, 0.2), (2, 1, 0.3)], SCHEMA)
     assert bag(residual_edges(edges, edges.where("distance = 0"))) == [(2, 1, 0.3)]

@@ -16,7 +16,7 @@ from tablegap import (
 )
 from tablegap.operators.numeric_pairs import numeric_partner_counts, pair_distance_quantiles
 from tests import brute_force
-from tests.helpers import INF, NAN, bag, case_tables, category, grouped, measure, random_cases, settings
+from tests.helpers import INF, NAN, bag, case_tables, category, grouped, measure, on_plans, random_cases, settings
 
 ROLES = Roles(values=["v"], differences=["w"])
 SCHEMA = "v int, w double"
@@ -44,12 +44,14 @@ def pairs_of(rows):
     return [(row.id_a, row.id_b, row.distance) for row in rows]
 
 
-def test_optimal_pairs_equal_brute_force(spark, any_plan):
+@on_plans("usual", "split")
+def test_optimal_pairs_equal_brute_force(spark):
     matches = grouped(match_rows(*case_tables(spark, CASES, SCHEMA), ROLES, **PER_TRIAL))
     for trial, costs in enumerate(COSTS):
         brute_force.check_optimal(pairs_of(matches[trial]), costs)
 
 
+@on_plans("usual")
 def test_a_problem_too_large_for_any_task_is_still_exact(spark):
     cases = sized_cases((45, 38), (3, 4))
     with settings(spark, {"spark.tablegap.taskRows": 300}):
@@ -59,6 +61,7 @@ def test_a_problem_too_large_for_any_task_is_still_exact(spark):
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.01, 0.3])
+@on_plans("usual")
 def test_bounds_enclose_the_optimum(spark, tolerance):
     scores = grouped(numeric_score(*case_tables(spark, CASES, SCHEMA), "v", "w", tolerance, by=["trial"]))
     for trial, costs in enumerate(COSTS):
@@ -69,13 +72,15 @@ def test_bounds_enclose_the_optimum(spark, tolerance):
             assert score.match_cost == pytest.approx(min(costs.shape) - brute_force.best_gain(1 - costs))
 
 
-def test_greedy_leaves_no_closer_pair_open(spark, any_plan):
+@on_plans("usual", "split")
+def test_greedy_leaves_no_closer_pair_open(spark):
     matches = grouped(match_rows(*case_tables(spark, CASES, SCHEMA), ROLES, algorithm="greedy", **PER_TRIAL))
     for trial, costs in enumerate(COSTS):
         brute_force.check_greedy(pairs_of(matches[trial]), costs)
 
 
-def test_greedy_sweeps_far_apart_sides_a_task_at_a_time(spark, tiny_tasks):
+@on_plans("distributed")
+def test_greedy_sweeps_far_apart_sides_a_task_at_a_time(spark):
     rng = random.Random(5)
     case = tuple([(rng.randrange(60), rng.uniform(low, low + 20)) for _ in range(150)] for low in (0, 80))
     matches = match_rows(*case_tables(spark, [case], SCHEMA), ROLES, algorithm="greedy", id_col="id")
@@ -83,6 +88,7 @@ def test_greedy_sweeps_far_apart_sides_a_task_at_a_time(spark, tiny_tasks):
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.625, 1.0])
+@on_plans("usual")
 def test_edges_are_the_pairs_under_the_threshold(spark, threshold):
     edges = distance_edges(*case_tables(spark, CASES, SCHEMA), ROLES, threshold=threshold, **PER_TRIAL)
     assert bag(edges) == bag(
@@ -92,13 +98,15 @@ def test_edges_are_the_pairs_under_the_threshold(spark, threshold):
     )
 
 
+@on_plans("usual")
 def test_a_threshold_makes_farther_pairs_cost_one(spark):
     scores = grouped(dataset_distance(*case_tables(spark, CASES, SCHEMA), ROLES, threshold=0.3, by=["trial"]))
     for trial, costs in enumerate(COSTS):
         assert scores[trial][0].distance == pytest.approx(brute_force.best_score(np.where(costs < 0.3, costs, 1)))
 
 
-def test_nearest_rows_break_ties_by_id_even_where_gaps_vanish_in_rounding(spark, any_plan):
+@on_plans("usual", "split")
+def test_nearest_rows_break_ties_by_id_even_where_gaps_vanish_in_rounding(spark):
     dwarfed = ([(1, float(40 - n)) for n in range(40)] + [(1, 1e300)], [(2, 3.0), (1, 17.5), (None, 0.0)])
     cases = [*CASES, dwarfed]
     expected = [
@@ -112,7 +120,8 @@ def test_nearest_rows_break_ties_by_id_even_where_gaps_vanish_in_rounding(spark,
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.55])
-def test_partner_counts_compare_distances_as_doubles(spark, any_plan, threshold):
+@on_plans("usual", "split")
+def test_partner_counts_compare_distances_as_doubles(spark, threshold):
     """On a grid of tenths, many distances miss the threshold by no more than a rounding error."""
     grid = [(key, step * 0.1 - 3.3) for step in range(101) for key in (step % 2, None)] + [(1, NAN), (0, None)]
     costs, same = brute_force.numeric_costs(grid, grid), brute_force.same_key(grid, grid)
@@ -123,6 +132,7 @@ def test_partner_counts_compare_distances_as_doubles(spark, any_plan, threshold)
     assert found[:, 3] == pytest.approx(costs.mean(axis=0))
 
 
+@on_plans("usual")
 def test_quantiles_are_within_half_a_percent_by_rank(spark):
     [case] = sized_cases((150, 130))
     costs = brute_force.numeric_costs(*case)
@@ -132,7 +142,8 @@ def test_quantiles_are_within_half_a_percent_by_rank(spark):
     assert bag(pair_distance_quantiles(a, b.limit(0), "v", "w", [50])) == [(50, None)]
 
 
-def test_row_pairs_carry_the_distance_of_every_pair(spark, any_plan):
+@on_plans("usual", "split")
+def test_row_pairs_carry_the_distance_of_every_pair(spark):
     [case] = sized_cases((20, 15))
     a, b = case_tables(spark, [case], SCHEMA)
     pairs = numeric_distance(row_pairs(a, b), "v", "w", difference_scale(a, b, "w").first().scale)
@@ -140,6 +151,7 @@ def test_row_pairs_carry_the_distance_of_every_pair(spark, any_plan):
     assert bag(pairs.select("id_n1", "id_n2", "distance")) == bag(expected)
 
 
+@on_plans("usual")
 def test_scale_and_score_by_hand(spark):
     cases = {
         "null keys differ": ([(1, 0.0), (2, 4.0), (None, 8.0)], [(1, 2.0), (None, 8.0)], 8, 7 / 12),

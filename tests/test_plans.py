@@ -13,7 +13,7 @@ from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import LoopState, row_count, stage, temporary_stages
 from tablegap.plans.tasks import per_group
-from tests.helpers import bag, frame, settings
+from tests.helpers import bag, frame, on_plans, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -27,7 +27,8 @@ def busiest_partition(result) -> int:
     return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_scans_equal_a_walk_through_each_group(spark, any_plan):
+@on_plans("usual", "split")
+def test_scans_equal_a_walk_through_each_group(spark):
     rng = random.Random(0)
     groups = {key: [rng.randint(-5, 5) for _ in range(size)] for key, size in ((None, 90), (0, 1), (1, 40))}
     rows = [(key, place, value) for key, values in groups.items() for place, value in enumerate(values)]

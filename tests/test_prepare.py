@@ -18,17 +18,21 @@ from tablegap import (
 from tablegap.operators.pairing import mark_conflicts
 from tablegap.operators.row_pairs import column_differences
 from tablegap.roles import Metric
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, on_plans
 
 EDGES = "id_a long, id_b long, distance double"
 
 
-@pytest.fixture(scope="module")
-def table(spark):
+def letters(spark):
     rows = [("é", 2, 0), (None, 1, 1), ("z", None, 2), ("z", 1, 3), ("Z", 1, 4), ("z", 1, 5)]
     return frame(spark, rows, "v string, w int, id long")
 
 
+@pytest.fixture(scope="module")
+def table(spark):
+    return letters(spark)
+
+
 def test_columns_are_selected_in_order_and_suffixed(table):
     assert select_columns(table, [2, "v"], "_n1").columns == ["id_n1", "v_n1"]
 
@@ -37,8 +41,9 @@ def test_an_ordered_limit_is_repeatable(table):
     assert [row.id for row in limit_rows(table.repartition(3), 2, ["id"]).collect()] == [0, 1]
 
 
-def test_ids_are_dense_with_nulls_last_and_repeats_apart(table, any_plan):
-    indexed = index_rows(table.drop("id").repartition(3), "n")
+@on_plans("usual", "split")
+def test_ids_are_dense_with_nulls_last_and_repeats_apart(spark):
+    indexed = index_rows(letters(spark).drop("id").repartition(3), "n")
     assert bag(indexed) == [(0, "Z", 1), (1, "z", 1), (2, "z", 1), (3, "z", None), (4, "é", 2), (5, None, 1)]
 
 
@@ -47,7 +52,9 @@ def test_only_a_strictly_larger_second_side_is_swapped(table):
     assert bag(pair_profile(table.limit(0), table)) == [(0, 6, 6, True)]
 
 
-def test_equal_rows_pair_by_ascending_id(spark, table, any_plan):
+@on_plans("usual", "split")
+def test_equal_rows_pair_by_ascending_id(spark):
+    table = letters(spark)
     other = frame(spark, [("z", 1, 9), ("z", 1, 8), ("z", 1, 7), (None, 1, 6), ("e", 2, 5)], "v string, w int, id long")
     assert bag(exact_matches(table, other, ["v", "w"], "id")) == [(1, 6, None, 1), (3, 7, "z", 1), (5, 8, "z", 1)]
 

@@ -7,7 +7,7 @@ from tablegap import Roles, dataset_distance, distance_edges, match_rows
 from tablegap.operators.sides import stack
 from tablegap.operators.value_pairs import ClosestRows, pair_histogram, partner_counts
 from tests import brute_force
-from tests.helpers import NAN, bag, case_tables, category, frame, grouped, random_cases
+from tests.helpers import NAN, bag, case_tables, category, frame, grouped, on_plans, random_cases
 
 ROLES = Roles(values=["v", "w"])
 PER_TRIAL = {"id_col": "id", "by": ["trial"]}
@@ -30,7 +30,8 @@ def twin_cases(flipped: bool) -> list:
 
 
 @pytest.mark.parametrize("cases", [CASES + twin_cases(False), twin_cases(True)], ids=["mixed", "many_second_values"])
-def test_optimal_pairs_and_score_equal_brute_force(spark, any_plan, cases):
+@on_plans("usual", "split")
+def test_optimal_pairs_and_score_equal_brute_force(spark, cases):
     a, b = case_tables(spark, cases, "v int, w int")
     matches = grouped(match_rows(a, b, ROLES, **PER_TRIAL))
     scores = grouped(dataset_distance(a, b, ROLES, by=["trial"]))
@@ -41,7 +42,8 @@ def test_optimal_pairs_and_score_equal_brute_force(spark, any_plan, cases):
         assert score.distance == pytest.approx(best)
 
 
-def test_greedy_leaves_no_closer_pair_open(spark, any_plan):
+@on_plans("usual", "split")
+def test_greedy_leaves_no_closer_pair_open(spark):
     a, b = case_tables(spark, CASES, "v int, w int")
     matches = grouped(match_rows(a, b, ROLES, algorithm="GREEDY", **PER_TRIAL))
     scores = grouped(dataset_distance(a, b, ROLES, algorithm="greedy", by=["trial"]))
@@ -50,7 +52,8 @@ def test_greedy_leaves_no_closer_pair_open(spark, any_plan):
         assert scores[trial][0].distance == pytest.approx(score)
 
 
-def test_a_component_too_large_for_any_task_is_still_exact(spark, tiny_tasks):
+@on_plans("distributed")
+def test_a_component_too_large_for_any_task_is_still_exact(spark):
     rng = random.Random(3)
     case = tuple([(rng.randrange(30), rng.randrange(30)) for _ in range(170)] for _ in "ab")
     matches = match_rows(*case_tables(spark, [case], "v int, w int"), ROLES, id_col="id")
@@ -58,7 +61,8 @@ def test_a_component_too_large_for_any_task_is_still_exact(spark, tiny_tasks):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 1.0])
-def test_edges_are_the_pairs_under_the_threshold(spark, any_plan, threshold):
+@on_plans("usual", "split")
+def test_edges_are_the_pairs_under_the_threshold(spark, threshold):
     edges = distance_edges(*case_tables(spark, CASES, "v int, w int"), ROLES, threshold=threshold, **PER_TRIAL)
     costs = [brute_force.value_costs(*case) for case in CASES]
     assert bag(edges) == bag(
@@ -68,12 +72,14 @@ def test_edges_are_the_pairs_under_the_threshold(spark, any_plan, threshold):
     )
 
 
+@on_plans("usual")
 def test_a_threshold_of_one_half_keeps_only_equal_rows(spark):
     a, b = case_tables(spark, [([(1, 1), (1, 1), (2, 2)], [(1, 1), (2, 3)])], "v int, w int")
     score = dataset_distance(a, b, ROLES, threshold=0.5).first()
     assert (score.matched, score.distance, score.matched_distance) == (1, pytest.approx(2 / 3), 0)
 
 
+@on_plans("usual")
 def test_pair_counts_need_no_pairs(spark):
     case = max(CASES, key=lambda case: len(set(case[0])) * len(set(case[1])) * len(set(case[0]) & set(case[1])))
     costs = brute_force.value_costs(*case)
@@ -89,7 +95,8 @@ def test_pair_counts_need_no_pairs(spark):
         assert (found.candidates, found.id_a) == (len(closest), min(closest, default=None))
 
 
-def test_nested_values_tell_nulls_apart_by_place(spark, any_plan):
+@on_plans("usual", "split")
+def test_nested_values_tell_nulls_apart_by_place(spark):
     lists = [None, [], [None], ["x", None], [None, "x"], ["x"], ["null"]]
     structs = [None, {"p": None, "q": None}, {"p": 1.0, "q": None}, {"p": None, "q": 1.0}, {"p": NAN, "q": 0.0}]
     cases = random_cases(lambda rng, _: (rng.choice(lists), rng.choice(structs)), count=30, most=8)
@@ -99,6 +106,7 @@ def test_nested_values_tell_nulls_apart_by_place(spark, any_plan):
         assert scores[trial][0].distance == pytest.approx(brute_force.best_score(brute_force.value_costs(*case)))
 
 
+@on_plans("usual")
 def test_repeats_nulls_and_unequal_sizes_by_hand(spark):
     a = frame(spark, [("a", "x"), ("a", "x"), ("b", None), ("c", "y"), ("d", "z")], "v string, w string")
     b = frame(spark, [("a", "x"), ("b", None), ("c", "w"), ("e", "q")], "`first.name` string, `w w` string")
