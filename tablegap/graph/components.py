@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.graph.links import ENDS, link_ends, with_node_facts
+from tablegap.plans.groups import has_group_over, split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
-from tablegap.plans.staging import has_group_over, row_count, stage
+from tablegap.plans.staging import row_count, stage
 from tablegap.plans.tasks import Pack, Routine, per_group
 
-# A reduction is repeated while each pass leaves at most this share of the links.
-WORTHWHILE_SHRINK = 0.9
 
 
 def _first_nodes(pack: Pack) -> tuple:
@@ -68,10 +67,6 @@ def solve_components(
 
     components = node_components(links).withColumnRenamed("node", "src")
     labelled = stage(join_on(links, components, ["src"]))
-    oversized = stage(labelled.groupBy("component").count().where(f"count > {TASK_ROWS.of(links)}"))
-    fitting = join_on(labelled, oversized, ["component"], "left_anti")
+    fitting, oversized = split_groups(labelled, ["component"], TASK_ROWS.of(links))
     solved = per_group(fitting, "component", order, routine, outputs, row_count(links)).drop("component")
-    if not row_count(oversized):
-        return solved
-    rest = stage(join_on(labelled, oversized, ["component"], "left_semi").drop("component"))
-    return solved.unionByName(distributed(rest).select(*solved.columns))
+    return solved if oversized is None else solved.unionByName(distributed(oversized).select(*solved.columns))

@@ -127,7 +127,7 @@ def _clear_across_blocks(arcs: DataFrame, nodes: DataFrame, sign: int) -> DataFr
         ).where("room > 0")
     )
     labels = shortest_paths(residual, cures)
-    radius = labels.join(needs, "node").agg(F.max("distance")).first()[0]
+    radius = scalar(labels.join(needs, "node"), "max(distance)")
     # A cure is worth its `stock` only where no other is nearer, as only then its price gets there.
     stocks = cures.select("node", "stock").join(labels.where("hops = 0"), "node", "left_semi")
     ways = (

@@ -7,14 +7,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.graph.components import WORTHWHILE_SHRINK, solve_components
+from tablegap.graph.components import solve_components
 from tablegap.graph.distributed_flow import finish_flow
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import trading_nodes
 from tablegap.graph.price_phases import clear_market
 from tablegap.graph.price_search import Arcs
+from tablegap.plans.groups import shrink
 from tablegap.plans.limits import PIECE_ROWS
-from tablegap.plans.staging import has_group_over, row_count, stage, union_all
+from tablegap.plans.staging import stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
 
@@ -45,13 +46,8 @@ def levelling_flow(arcs: DataFrame, at_most: int | None = None) -> DataFrame:
     if at_most is not None and at_most <= PIECE_ROWS.of(arcs):
         return per_group(arcs, "scope", ENDS, _level_piece, "flow long", at_most)
     columns = [name for name in arcs.columns if not name.endswith("_supply")]
-    arcs, decided = stage(arcs), []
-    shrinking = True
-    while shrinking and has_group_over(arcs, ["scope"], PIECE_ROWS.of(arcs)):
-        fixed, rest = _fix_lopsided_nodes(arcs)
-        decided.append(fixed)
-        arcs, shrinking = rest, row_count(rest) <= WORTHWHILE_SHRINK * row_count(arcs)
-    decided.append(solve_components(arcs, _level_piece, "flow long", _level_distributed))
+    decided, rest = shrink(arcs, ["scope"], _fix_lopsided_nodes)
+    decided.append(solve_components(rest, _level_piece, "flow long", _level_distributed))
     return union_all(part.select(*columns, "flow") for part in decided)
 
 
@@ -85,4 +81,4 @@ def _fix_lopsided_nodes(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.expr("max(supply) - coalesce(sum(sent), 0) AS supply"))
     )
     rest = with_node_facts(marked.where("flow IS NULL").drop("flow"), remainders, "supply")
-    return marked.where("flow IS NOT NULL"), stage(rest)
+    return marked.where("flow IS NOT NULL"), rest

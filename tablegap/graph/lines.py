@@ -20,10 +20,11 @@ from tablegap.graph.distributed_flow import finish_flow
 from tablegap.graph.links import link_ends, with_node_facts
 from tablegap.graph.market import UNBOUNDED, UNIT, trading_nodes
 from tablegap.graph.price_search import Arcs, rebalance
+from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import TASK_ROWS
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import has_group_over, row_count, stage
+from tablegap.plans.staging import row_count, stage
 from tablegap.plans.tasks import Pack, per_group
 
 CROSSING = UNIT // 2
@@ -41,12 +42,11 @@ def flow_along_lines(cells: DataFrame) -> DataFrame:
     """
     cells = stage(cells)
     most = max(TASK_ROWS.of(cells) // _ARCS_PER_CELL, _FEWEST_CELLS)
-    if not has_group_over(cells, ["scope"], most):
-        return _solve_in_tasks(cells, row_count(cells))
-    oversized = stage(cells.groupBy("scope").count().where(f"count > {most}"))
-    small = _solve_in_tasks(join_on(cells, oversized, ["scope"], "left_anti"), row_count(cells))
-    large = stage(join_on(cells, oversized, ["scope"], "left_semi").select(*_CELL))
-    return small.unionByName(_refine(large, stage(flow_along_lines(_thinned(large)))))
+    fitting, oversized = split_groups(cells, ["scope"], most)
+    solved = _solve_in_tasks(fitting, row_count(cells))
+    if oversized is None:
+        return solved
+    return solved.unionByName(_refine(oversized, stage(flow_along_lines(_thinned(oversized)))))
 
 
 def _solve_in_tasks(cells: DataFrame, rows: int) -> DataFrame:

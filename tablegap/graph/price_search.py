@@ -6,6 +6,7 @@ that is nearly right already, however long its paths are.
 """
 
 from collections import deque
+from enum import Enum, auto
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -15,6 +16,14 @@ from tablegap.graph.market import Arcs, Nodes, Residual
 _FIRST_BUDGET = 64
 
 
+class _Outcome(Enum):
+    """Why a search may not widen any further."""
+
+    FOUND = auto()  # It has reached spare units, and must not raise their price.
+    BLOCKED = auto()  # It has reached a node whose price is frozen.
+    TIRED = auto()  # It has used up its budget of arcs.
+
+
 def rebalance(arcs: Arcs, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     """New flows and prices, with no imbalance left but what the `frozen` prices force."""
     network = Residual.of(arcs, len(nodes.price))
@@ -41,8 +50,10 @@ class _Repair:
         return sign * (bound[node] - self.outflow[node])
 
     def clear_imbalances(self) -> None:
-        """Short searches go first. One that tires leaves its shortage at a well-connected depot,
-        so that the few long searches each move many units.
+        """Search from every imbalanced node, on small budgets first.
+
+        A search that tires leaves its shortage at the best-connected node it saw. Shortages
+        gather at such depots, so the few long searches each move many units.
         """
         waiting = {n for n in range(len(self.low)) if self.spare(n, 1) < 0 or self.spare(n, -1) < 0}
         queue = [(_FIRST_BUDGET + self.degree[node], node) for node in waiting]
@@ -54,17 +65,23 @@ class _Repair:
             if self.spare(root, sign) >= 0:
                 continue
             reached, ways, outcome = self._search(root, sign, budget)
-            if outcome != "blocked":
+            depot = root
+            if outcome is _Outcome.TIRED:
+                depot, budget = max(reached, key=self.seniority.__getitem__), 4 * budget
+            if outcome is not _Outcome.BLOCKED:
                 waiting.add(root)
-                heappush(queue, (budget * 4 if outcome == "tired" else budget + 1, root))
-            depot = max(reached, key=self.seniority.__getitem__) if outcome == "tired" else root
+                heappush(queue, (budget + 1, root))
             for node in self._route(reached, ways, sign, {depot: -self.spare(root, sign)}):
                 if node not in waiting and self.spare(node, sign) < 0:
                     waiting.add(node)
                     heappush(queue, (_FIRST_BUDGET + self.degree[node], node))
 
-    def _search(self, root: int, sign: int, budget: int) -> tuple[dict, dict, str]:
-        """Dijkstra's search up to the nearest spare units, a frozen node or `budget` arcs."""
+    def _search(self, root: int, sign: int, budget: int) -> tuple[dict, dict, _Outcome]:
+        """Dijkstra's search, after which prices are shifted so that its shortest ways cost nothing.
+
+        Returns the nodes reached, nearest first, and for each the last steps of its shortest ways.
+        Nodes at the present radius wait in `ring`, so that ties are visited by fewest hops.
+        """
         price, head, room, twin, cost = self.price, self.head, self.room, self.twin, self.cost
         need, radius, outcome = -self.spare(root, sign), 0, None
         reached, known, ways = {}, {root: 0}, {root: []}
@@ -72,20 +89,20 @@ class _Repair:
         while need > 0 and (ring or beyond and not (outcome and beyond[0][0] > radius)):
             radius, node = (radius, ring.popleft()) if ring else heappop(beyond)
             if node < 0:  # Marks the radius at which the price of node ~node meets its limit.
-                need, outcome = need - self.high[~node] + self.low[~node], "found"
+                need, outcome = need - self.high[~node] + self.low[~node], _Outcome.FOUND
             if node < 0 or node in reached:
                 continue
             reached[node] = radius
             if (units := self.spare(node, sign)) > 0:
-                need, outcome = need - units, "found"
+                need, outcome = need - units, _Outcome.FOUND
                 if need <= 0:
                     break
             elif self.frozen[node]:
-                outcome = outcome or "blocked"
+                outcome = outcome or _Outcome.BLOCKED
             elif self.high[node] > self.low[node] and (gap := sign * (self.limit[node] - price[node])) > 0:
                 heappush(beyond, (radius + gap, ~node))
             if (budget := budget - self.degree[node]) < 0:
-                outcome = "tired"
+                outcome = _Outcome.TIRED
                 break
             for arc in range(self.first[node], self.first[node + 1]):
                 other, used = head[arc], twin[arc] if sign > 0 else arc
@@ -102,7 +119,7 @@ class _Repair:
                     ways[other].append((node, used))
         for node, length in reached.items():
             price[node] += sign * (radius - length)
-        return reached, ways, outcome or "blocked"
+        return reached, ways, outcome or _Outcome.BLOCKED
 
     def _route(self, reached: dict, ways: dict, sign: int, offers: dict) -> list[int]:
         """Pass the root's shortage along all shortest ways, to spare units or to the depot.

@@ -1,6 +1,6 @@
 """Backfills: a table goes through a streaming job in several deliveries, with a stop after each.
 
-For a live source, hand the same trackers to `streaming.runner.catch_up`.
+For a live source, hand the same trackers to `follow` or `catch_up` in `streaming.runner`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

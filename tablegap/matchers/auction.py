@@ -10,7 +10,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.graph.components import solve_components
@@ -20,6 +20,7 @@ from tablegap.matchers.edge_table import EDGE, as_links, clean_edges, problem_si
 from tablegap.matchers.optimal import best_pairs, with_gain
 from tablegap.operators.sides import unscoped
 from tablegap.plans.joins import join_on
+from tablegap.plans.scans import first_per_key
 from tablegap.plans.staging import LoopState, stage
 from tablegap.plans.tasks import Pack
 
@@ -87,13 +88,10 @@ def approximate_matching(edges: DataFrame, tolerance: float = 0.01) -> BoundedMa
 
 def _bid_once(edges: DataFrame, lots: DataFrame, step: float) -> DataFrame:
     """New owners and prices. `worth` adds up to the old prices plus all bidders' best values."""
-    preference = Window.partitionBy("id_a").orderBy(F.desc("value"), F.xxhash64("id_a", "id_b"), "id_b")
+    priced = join_on(edges, lots.select("id_b", "price"), ["id_b"], "left")
+    worthwhile = priced.selectExpr(*EDGE, "1 - distance - coalesce(price, 0) AS value").where("value > 0")
     favourites = (
-        join_on(edges, lots.select("id_b", "price"), ["id_b"], "left")
-        .selectExpr(*EDGE, "1 - distance - coalesce(price, 0) AS value")
-        .where("value > 0")
-        .withColumn("place", F.row_number().over(preference))
-        .where("place <= 2")
+        first_per_key(worthwhile, ["id_a"], [F.desc("value"), F.xxhash64("id_a", "id_b"), "id_b"], 2)
         .groupBy("id_a")
         .agg(
             F.expr("min_by(id_b, place) AS id_b"),

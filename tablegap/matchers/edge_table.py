@@ -10,7 +10,7 @@ from tablegap.graph.components import node_components
 from tablegap.graph.links import link_ends
 from tablegap.operators.sides import scope_of
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import stage
+from tablegap.plans.staging import scalar, stage
 
 EDGE = ("id_a", "id_b", "distance")
 
@@ -32,13 +32,13 @@ def as_links(edges: DataFrame) -> DataFrame:
 
 def problem_size(edges: DataFrame) -> int:
     """The number of ids with edges on the side that has more."""
-    return edges.selectExpr("greatest(count(DISTINCT id_a), count(DISTINCT id_b))").first()[0]
+    return scalar(edges, "greatest(count(DISTINCT id_a), count(DISTINCT id_b))")
 
 
 def residual_edges(edges: DataFrame, matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The edges that touch no id of `matches`."""
     for side in ("id_a", "id_b"):
-        edges = join_on(edges, matches.select(side, *by), [side, *by], "left_anti")
+        edges = join_on(edges, matches.select(side, *by).distinct(), [side, *by], "left_anti")
     return edges
 
 

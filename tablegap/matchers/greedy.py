@@ -6,50 +6,36 @@ id, a block of equal edges would yield only one pair per pass.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.graph.components import WORTHWHILE_SHRINK, solve_components
+from tablegap.graph.components import solve_components
 from tablegap.graph.links import ENDS
-from tablegap.matchers.edge_table import as_links, residual_edges, scoped_edges
+from tablegap.matchers.edge_table import EDGE, as_links, residual_edges, scoped_edges
 from tablegap.operators.sides import unscoped
-from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
-from tablegap.plans.scans import numbered
-from tablegap.plans.staging import has_group_over, row_count, stage, union_all
+from tablegap.plans.groups import shrink
+from tablegap.plans.limits import TASK_ROWS
+from tablegap.plans.scans import first_per_key, numbered
+from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
+_ORDER = ("distance", "tie", "id_a", "id_b")
+
 
 def greedy_matching(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Take edges in ascending distance whenever both ids are free; the same for any row order."""
-    return unscoped(greedy_pairs(scoped_edges(edges, by), ["distance"]), by)
-
-
-def greedy_pairs(edges: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The greedy choice among distinct scoped edges, going by the columns `order`."""
-    columns, order = edges.columns, [*order, "tie", "id_a", "id_b"]
-    taken, rest = _take_while_shrinking(stage(edges.withColumn("tie", F.xxhash64("id_a", "id_b"))), order)
-    scanned = solve_components(
-        as_links(rest), _scan_piece, "taken boolean", partial(_take_distributed, order=order), order
-    )
-    return union_all(part.select(*columns) for part in [*taken, scanned.where("taken")])
+    edges = scoped_edges(edges, by).withColumn("tie", F.xxhash64("id_a", "id_b"))
+    taken, rest = shrink(edges, ["scope"], _take_mutual_favourites)
+    scanned = solve_components(as_links(rest), _scan_piece, "taken boolean", _take_distributed, _ORDER)
+    return unscoped(union_all(part.select("scope", *EDGE) for part in [*taken, scanned.where("taken")]), by)
 
 
-def _take_while_shrinking(edges: DataFrame, order: Sequence[str]) -> tuple[list[DataFrame], DataFrame]:
-    taken, shrinking = [], True
-    while shrinking and has_group_over(edges, ["scope"], PIECE_ROWS.of(edges)):
-        first_of_a, first_of_b = (
-            edges.withColumn("place", F.row_number().over(Window.partitionBy(side, "scope").orderBy(*order)))
-            .where("place = 1")
-            .drop("place")
-            for side in ("id_a", "id_b")
-        )
-        taken.append(stage(first_of_a.join(first_of_b, ["id_a", "id_b", "scope"], "left_semi")))
-        rest = stage(residual_edges(edges, taken[-1], ["scope"]))
-        edges, shrinking = rest, row_count(rest) <= WORTHWHILE_SHRINK * row_count(edges)
-    return taken, edges
+def _take_mutual_favourites(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    of_a, of_b = (first_per_key(edges, [side, "scope"], _ORDER, 1).drop("place") for side in ("id_a", "id_b"))
+    taken = stage(of_a.join(of_b, ["id_a", "id_b", "scope"], "left_semi"))
+    return taken, residual_edges(edges, taken, ["scope"])
 
 
 def _scan_piece(pack: Pack) -> tuple[np.ndarray]:
@@ -61,13 +47,13 @@ def _scan_piece(pack: Pack) -> tuple[np.ndarray]:
     return (taken,)
 
 
-def _take_distributed(edges: DataFrame, order: Sequence[str]) -> DataFrame:
+def _take_distributed(edges: DataFrame) -> DataFrame:
     """Where each edge waits for the one before, scan as many of the closest as a task holds."""
     taken = []
     while row_count(edges):
-        closest = numbered(edges, ["scope"], order, "place").where(f"place < {TASK_ROWS.of(edges)}")
-        scanned = per_group(closest.drop("place"), "scope", order, _scan_piece, "taken boolean")
+        closest = numbered(edges, ["scope"], _ORDER, "place").where(f"place < {TASK_ROWS.of(edges)}")
+        scanned = per_group(closest.drop("place"), "scope", _ORDER, _scan_piece, "taken boolean")
         taken.append(stage(scanned.where("taken").drop("taken")))
-        more, edges = _take_while_shrinking(stage(residual_edges(edges, taken[-1], ["scope"])), order)
+        more, edges = shrink(residual_edges(edges, taken[-1], ["scope"]), ["scope"], _take_mutual_favourites)
         taken += more
     return union_all(taken).withColumn("taken", F.lit(True))

@@ -8,19 +8,19 @@ passes break even a giant component into small ones, which are then solved as le
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.graph.components import WORTHWHILE_SHRINK
 from tablegap.graph.cycles import mark_cycles
 from tablegap.graph.flow import least_cost_flow, levelling_flow
 from tablegap.graph.links import link_ends, with_node_facts
 from tablegap.graph.market import UNBOUNDED, UNIT
 from tablegap.matchers.edge_table import EDGE, as_links, scoped_edges
 from tablegap.operators.sides import unscoped
+from tablegap.plans.groups import shrink
 from tablegap.plans.joins import join_on
-from tablegap.plans.limits import PIECE_ROWS
-from tablegap.plans.staging import has_group_over, row_count, stage, union_all
+from tablegap.plans.scans import first_per_key
+from tablegap.plans.staging import stage, union_all
 
 
 def with_gain(edges: DataFrame, resolution: int = UNIT) -> DataFrame:
@@ -81,15 +81,15 @@ def _solve(edges: DataFrame) -> DataFrame:
 
 def _decide_locally(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Split off edges that are in every optimum, and drop those in none, while that pays."""
-    edges = stage(edges.selectExpr("*", "0L AS least_a", "0L AS least_b"))
-    sure, shrinking = [], True
-    while shrinking and has_group_over(edges, ["scope"], PIECE_ROWS.of(edges)):
-        hopeful = stage(_gain_elsewhere(edges, "most", given="least"))
-        possible = stage(_gain_elsewhere(hopeful, "least", given="most").where("gain >= least_a + least_b"))
-        sure.append(possible.where("gain > most_a + most_b"))
-        rest = stage(possible.where("gain <= most_a + most_b").drop("most_a", "most_b"))
-        edges, shrinking = rest, row_count(rest) <= WORTHWHILE_SHRINK * row_count(edges)
-    return sure, edges.drop("least_a", "least_b")
+    sure, rest = shrink(edges.selectExpr("*", "0L AS least_a", "0L AS least_b"), ["scope"], _tighten_bounds)
+    return sure, rest.drop("least_a", "least_b")
+
+
+def _tighten_bounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    hopeful = stage(_gain_elsewhere(edges, "most", given="least"))
+    possible = stage(_gain_elsewhere(hopeful, "least", given="most").where("gain >= least_a + least_b"))
+    unbeatable = F.expr("gain > most_a + most_b")
+    return possible.where(unbeatable), possible.where(~unbeatable).drop("most_a", "most_b")
 
 
 def _gain_elsewhere(edges: DataFrame, bound: str, given: str) -> DataFrame:
@@ -100,11 +100,9 @@ def _gain_elsewhere(edges: DataFrame, bound: str, given: str) -> DataFrame:
     result = edges
     for side, far in (("a", "b"), ("b", "a")):
         node, net = [f"id_{side}", "scope"], f"gain - {given}_{far}"
+        worthwhile = edges.selectExpr(*node, f"{net} AS net").where("net > 0")
         top_two = (
-            edges.selectExpr(*node, f"{net} AS net")
-            .where("net > 0")
-            .withColumn("place", F.row_number().over(Window.partitionBy(*node).orderBy(F.desc("net"))))
-            .where("place <= 2")
+            first_per_key(worthwhile, node, [F.desc("net")], 2)
             .groupBy(*node)
             .agg(F.expr("max(net) AS best"), F.expr("max(if(place = 2, net, 0)) AS runner_up"))
         )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tablegap.functions.dates import utc_date
 from tablegap.operators.sides import quoted, scope_of, stack, summed, tally, uneven
 from tablegap.operators.value_matching import value_scores
+from tablegap.plans.joins import join_on
+from tablegap.plans.scans import first_per_key
 from tablegap.plans.staging import row_count, scalar, stage, union_all
 from tablegap.sources.stored_table import StoredTable
 
@@ -19,8 +21,7 @@ _STAMP = ("changed_at", "change_id")
 
 
 def latest_changes(changes: DataFrame, per: Sequence[str] = ("row_id",)) -> DataFrame:
-    newest_first = Window.partitionBy(*per).orderBy(*map(F.desc, _STAMP))
-    return changes.withColumn("place", F.row_number().over(newest_first)).where("place = 1").drop("place")
+    return first_per_key(changes, per, [F.desc(name) for name in _STAMP], 1).drop("place")
 
 
 class CorrectedTable:
@@ -46,11 +47,10 @@ class CorrectedTable:
         stored = self._table.read()
         given = [name for name in stored.columns if name in changes.columns]
         kept = [name for name in stored.columns if name not in changes.columns]
-        newer = stage(
-            latest_changes(changes.select(*given))
-            .join(stored.select("row_id", *kept, F.struct(*_STAMP).alias("stored_stamp")), "row_id", "left")
-            .where(F.isnull("stored_stamp") | (F.struct(*_STAMP) > F.col("stored_stamp")))
-        )
+        latest = stage(latest_changes(changes.select(*given)))
+        touched = join_on(stored, latest, ["row_id"], "left_semi")
+        both = latest.join(touched.select("row_id", *kept, F.struct(*_STAMP).alias("stored_stamp")), "row_id", "left")
+        newer = stage(both.where(F.isnull("stored_stamp") | (F.struct(*_STAMP) > F.col("stored_stamp"))))
         if row_count(newer):
             self._table.upsert(newer)
         return row_count(newer)

@@ -14,9 +14,10 @@ from tablegap.operators.label_pairing import pair_few_labels, pair_many_labels,
 from tablegap.operators.sides import quoted, stack, summed, tally, unscoped
 from tablegap.operators.twins import merge_twins, worth_merging
 from tablegap.operators.value_matching import value_scores
+from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import as_lookup, join_on, pair_join
 from tablegap.plans.limits import TASK_ROWS
-from tablegap.plans.staging import has_group_over, row_count, stage, union_all
+from tablegap.plans.staging import row_count, stage
 
 
 def label_overlap(a: DataFrame, b: DataFrame, value: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -46,17 +47,15 @@ def best_mapping(cells: DataFrame) -> DataFrame:
     sequential, so a scope with more labels than a task can tabulate (about 1,400) gets some
     other optimum.
     """
-    labels = stage(summed(cells, "y"))
-    valued, few = cells.where("x IS NOT NULL"), math.isqrt(TASK_ROWS.of(cells))
-    if not has_group_over(labels, ["scope"], few):
-        return stage(pair_few_labels(labels, valued))
-    crowded = stage(labels.groupBy("scope").count().where(f"count > {few}").drop("count"))
-    return stage(
-        union_all(
-            pair(stage(join_on(labels, crowded, ["scope"], how)), join_on(valued, crowded, ["scope"], how))
-            for pair, how in ((pair_few_labels, "left_anti"), (pair_many_labels, "left_semi"))
-        )
-    )
+    valued = cells.where("x IS NOT NULL")
+    few, many = split_groups(stage(summed(cells, "y")), ["scope"], math.isqrt(TASK_ROWS.of(cells)))
+    if many is None:
+        return stage(pair_few_labels(few, valued))
+    crowded = stage(many.select("scope").distinct())
+    mapping = pair_many_labels(many, join_on(valued, crowded, ["scope"], "left_semi"))
+    if row_count(few := stage(few)):
+        mapping = mapping.unionByName(pair_few_labels(few, join_on(valued, crowded, ["scope"], "left_anti")))
+    return stage(mapping)
 
 
 def aligned_rows(rows: DataFrame, mapping: DataFrame | None = None) -> DataFrame:

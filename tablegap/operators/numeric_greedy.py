@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.distances import gap_cost
 from tablegap.functions.keys import node_key
-from tablegap.graph.components import WORTHWHILE_SHRINK
 from tablegap.matchers.edge_table import EDGE
 from tablegap.operators.numeric_scale import measurable, on_both_lines
+from tablegap.plans.groups import has_group_over, shrink, split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import has_group_over, row_count, stage, union_all
+from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
 _ROW = ["id", "is_a", "scope"]
@@ -84,19 +84,17 @@ def _match_levels(levelled: DataFrame) -> DataFrame:
 
     A level that this does not shrink enough for a task is left unfinished.
     """
-    levelled, taken, shrinking = stage(levelled), [], True
-    while shrinking and row_count(levelled) > PIECE_ROWS.of(levelled):
-        ranked = "struct(distance, span, xxhash64(id_a, id_b) AS tie, id_a, id_b) AS pair"
-        choices = _members(_neighbours(levelled).where("distance <= deadline"), ranked)
-        favourites = choices.groupBy(*_ROW).agg(F.expr("min(pair) AS pair")).select("scope", "pair.*")
-        taken.append(stage(favourites.groupBy("scope", *EDGE).count().where("count = 2").drop("count")))
-        rest = stage(_without(levelled, taken[-1]))
-        levelled, shrinking = rest, row_count(rest) <= WORTHWHILE_SHRINK * row_count(levelled)
-    rows = row_count(levelled)
-    if not shrinking:
-        oversized = levelled.groupBy(*_LEVEL).count().where(f"count > {TASK_ROWS.of(levelled)}")
-        levelled = join_on(levelled, oversized, _LEVEL, "left_anti")
-    return union_all([*taken, _sweep(levelled, rows)])
+    taken, rest = shrink(levelled, [], _take_mutual_favourites)
+    fitting, _ = split_groups(rest, _LEVEL, TASK_ROWS.of(rest))
+    return union_all([*taken, _sweep(fitting, row_count(rest))])
+
+
+def _take_mutual_favourites(levelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    ranked = "struct(distance, span, xxhash64(id_a, id_b) AS tie, id_a, id_b) AS pair"
+    choices = _members(_neighbours(levelled).where("distance <= deadline"), ranked)
+    favourites = choices.groupBy(*_ROW).agg(F.expr("min(pair) AS pair")).select("scope", "pair.*")
+    taken = stage(favourites.groupBy("scope", *EDGE).count().where("count = 2").drop("count"))
+    return taken, _without(levelled, taken)
 
 
 def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:

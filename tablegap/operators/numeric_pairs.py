@@ -5,14 +5,14 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.distances import finite, gap_cost
 from tablegap.operators.numeric_scale import difference_scale, measurable, on_both_lines
 from tablegap.operators.sides import CELL, stack, unscoped
 from tablegap.plans.joins import join_on, pair_join
-from tablegap.plans.scans import Scan, numbered, running
+from tablegap.plans.scans import Scan, first_per_key, numbered, running
 from tablegap.plans.staging import row_count, stage, union_all
 
 
@@ -44,7 +44,7 @@ def nearest_rows(
     """
     rows = stage(measurable(stage(stack(a, b, by, x=key, y=measure, id=id_col))))
     lines, at_most = on_both_lines(rows), row_count(rows)
-    stock = _first(lines.where("is_a"), CELL, ["id"], k)
+    stock = first_per_key(lines.where("is_a"), CELL, ["id"], k)
     spots = (
         stock.unionByName(lines.where("NOT is_a"), allowMissingColumns=True)
         .groupBy(*CELL, "scale")
@@ -61,7 +61,7 @@ def nearest_rows(
             f"explode(if(other IN (spot - {width}, spot + {width + 1}), array(NULL), ids)) AS id_a",
             f"{gap_cost('x IS NOT NULL', 'y_a', 'y', 'scale')} AS distance",
         )
-        best = stage(_first(offers.where("distance < 1"), CELL, ["distance", "id_a"], k).drop("place"))
+        best = stage(first_per_key(offers.where("distance < 1"), CELL, ["distance", "id_a"], k).drop("place"))
         asking, width = stage(join_on(asking, best.where("id_a IS NULL"), CELL, "left_semi")), 8 * width
         answers.append(join_on(best, asking, CELL, "left_anti") if row_count(asking) else best)
     found = (
@@ -69,16 +69,10 @@ def nearest_rows(
         .groupBy(F.col("id").alias("id_b"), "scope", "id_a")
         .agg(F.expr("min(distance) AS distance"))
     )
-    nearest = _first(found, ["id_b", "scope"], ["distance", "id_a"], k)
+    nearest = first_per_key(found, ["id_b", "scope"], ["distance", "id_a"], k)
     return unscoped(nearest.selectExpr("scope", "id_b", "place AS neighbour_rank", "id_a", "distance"), by)
 
 
-def _first(frame: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """The first `k` rows per key. Spark cuts each key down before the shuffle, however hot."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("place", place).where(f"place <= {k}")
-
-
 def numeric_partner_counts(
     a: DataFrame, b: DataFrame, key: str, measure: str, id_col: str, threshold: float
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import SLICE_ROWS, partitions_for
-from tablegap.plans.staging import has_group_over, row_count, stage
+from tablegap.plans.staging import row_count, stage
 
 _COMBINE = {"sum": "{0} + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -54,12 +55,13 @@ def running(
 
     `at_most` is a bound on the size of any group, if the caller knows one; it saves measuring.
     """
-    limit = SLICE_ROWS.of(frame)
+    limit, hot = SLICE_ROWS.of(frame), None
     if at_most is None or at_most > limit:
-        frame = stage(frame)
-        if not keys or has_group_over(frame, keys, limit):
-            return _running_in_slices(frame, keys, order, scans)
-    return frame.withColumns({name: scan.over(keys, order) for name, scan in scans.items()})
+        if not keys:
+            return _running_in_slices(stage(frame), keys, order, scans)
+        frame, hot = split_groups(stage(frame), keys, limit)
+    scanned = frame.withColumns({name: scan.over(keys, order) for name, scan in scans.items()})
+    return scanned if hot is None else scanned.unionByName(_running_in_slices(hot, keys, order, scans))
 
 
 def numbered(
@@ -74,6 +76,15 @@ def numbered(
     return counted.withColumn(name, F.expr("_count - 1")).drop("_count")
 
 
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
+    """The first `k` rows of each key, with their `place` from 1.
+
+    Spark applies such a limit before the shuffle as well, so a hot key sends only `k` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(f"place <= {k}")
+
+
 def _running_in_slices(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A written table survives the loss of any executor. Unlike `DataFrame.checkpoint`
 compressed, can be read column by column, and tells the planner its true size.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
@@ -13,7 +13,6 @@ from weakref import WeakKeyDictionary
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegap.plans.folders import ScratchFolder
 
@@ -76,13 +75,6 @@ def row_count(frame: DataFrame) -> int:
     return _staged_rows[frame]
 
 
-def has_group_over(frame: DataFrame, keys: Sequence[str], rows: int) -> bool:
-    """Whether any one key of `frame` holds more than `rows` rows."""
-    if row_count(frame) <= rows:
-        return False
-    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] > rows
-
-
 def scalar(frame: DataFrame, aggregate: str):
     """The value of one SQL aggregate over all rows."""
     return frame.selectExpr(aggregate).first()[0]

@@ -64,6 +64,8 @@ class StoredTable:
         if len(self._since_last_full(commits)) > _MOST_DELTAS:
             kind, rows = "full", join_on(self.read(), rows, self.keys, "left_anti").unionByName(rows)
         folder = uuid.uuid4().hex
+        # Sorted files let a reader that filters on the first key skip most row groups.
+        rows = rows.sortWithinPartitions(*self.keys)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         make_empty_file(self.spark, f"{self.path}/commits/{version}.{kind}.{folder}")
 

@@ -1,6 +1,6 @@
 """Counts that grow batch by batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.plans.joins import join_on
@@ -8,14 +8,15 @@ from tablegap.plans.staging import stage
 from tablegap.sources.stored_table import StoredTable
 
 
-def add_counts(table: StoredTable, increments: DataFrame, batch_id: int) -> DataFrame:
+def add_counts(table: StoredTable, increments: DataFrame, batch_id: int, within: Column | str = "true") -> DataFrame:
     """Add `increments` to the table's non-key columns, touching only their keys.
 
+    `within` is a filter that those keys all pass, so that less of the table has to be read.
     Returns the touched rows, with each count's earlier value as `old_<count>`.
     """
     counts = [name for name in table.schema.names if name not in table.keys]
     added = increments.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in counts])
-    known = join_on(table.read(before=batch_id), added, table.keys, "left_semi")
+    known = join_on(table.read(before=batch_id).where(within), added, table.keys, "left_semi")
     touched = stage(
         join_on(added, known.withColumnsRenamed({name: f"old_{name}" for name in counts}), table.keys, "left")
         .fillna(0, [f"old_{name}" for name in counts])

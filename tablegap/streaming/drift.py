@@ -1,15 +1,25 @@
 """Scoring each day of a stream against the day before."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tablegap.functions.dates import utc_date
 from tablegap.operators.sides import stack, tally
 from tablegap.operators.value_matching import value_scores
+from tablegap.plans.staging import scalar
 from tablegap.sources.stored_table import StoredTable
 from tablegap.streaming.counters import add_counts
 
+_DAY = timedelta(days=1)
+
+
+def _on(days: Iterable[date]) -> Column:
+    return F.col("event_date").isin([F.expr(f"DATE '{day}'") for day in days])
+
 
 class DailyDrift:
     """Takes batches shaped like `events`, and compares days on the columns `first` and `second`."""
@@ -17,7 +27,7 @@ class DailyDrift:
     def __init__(self, events: DataFrame, time: str, first: str, second: str, folder: str):
         spark, self._columns = events.sparkSession, (first, second)
         self._date = utc_date(events.schema[time])
-        counted = [events.schema[first], events.schema[second], StructField("event_date", DateType())]
+        counted = [StructField("event_date", DateType()), events.schema[first], events.schema[second]]
         self._counts = StoredTable(
             spark,
             f"{folder}/counts",
@@ -31,10 +41,11 @@ class DailyDrift:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Rescore the days that the batch touches, and the day after each."""
         dated = batch.selectExpr(*self._columns, f"{self._date} AS event_date", "1L AS copies")
-        touched = add_counts(self._counts, dated.where("event_date IS NOT NULL"), batch_id)
-        stale = touched.selectExpr("explode(array(event_date, event_date + 1)) AS event_date").distinct()
+        touched = scalar(dated, "collect_set(event_date)")
+        stale = {*touched, *(day + _DAY for day in touched)}
+        add_counts(self._counts, dated.where(_on(touched)), batch_id, _on(touched))
         counts = self._counts.read(before=batch_id + 1)
-        before = counts.withColumn("event_date", F.expr("event_date + 1"))
-        a, b = (side.join(stale, "event_date", "left_semi") for side in (before, counts))
+        a = counts.where(_on(day - _DAY for day in stale)).withColumn("event_date", F.expr("event_date + 1"))
+        b = counts.where(_on(stale))
         cells = tally(stack(a, b, ["event_date"], x=self._columns[0], y=self._columns[1], copies="copies"))
         self.scores.upsert(value_scores(cells, ["event_date"]).where("rows_b > 0"), batch_id)

@@ -3,27 +3,35 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tablegap.plans.folders import ScratchFolder
+from tablegap.plans.staging import temporary_stages
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 DELIVERIES = 3
 
 
-def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
-    """Hand every batch that `checkpoint` has not seen to `handle`, then stop."""
+def follow(stream: DataFrame, handle: BatchHandler, checkpoint: str, **trigger: bool | str) -> StreamingQuery:
+    """Start handing every batch that `checkpoint` has not seen to `handle`, on the given trigger."""
     spark = stream.sparkSession
 
     def land_and_handle(batch: DataFrame, batch_id: int) -> None:
         # A written copy can be read many times, and under the caller's own session settings.
         landed = ScratchFolder(spark, "batch")
         batch.write.parquet(landed.path)
-        handle(spark.read.schema(batch.schema).parquet(landed.path), batch_id)
+        with temporary_stages():
+            handle(spark.read.schema(batch.schema).parquet(landed.path), batch_id)
         landed.remove()
 
     writer = stream.writeStream.foreachBatch(land_and_handle).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+    """Handle what has arrived since the last run, then stop."""
+    follow(stream, handle, checkpoint, availableNow=True).awaitTermination()
 
 
 def replay(table: DataFrame, handle: BatchHandler, folder: str, deliveries: int = DELIVERIES) -> None:

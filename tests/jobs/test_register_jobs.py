@@ -107,6 +107,12 @@ def test_households(result, tables):
     assert all((row.total_overlap, row.dataset_distance) == (total, pytest.approx(score)) for row in result)
 
 
+@for_job(register_numbers.numeric_threshold_distance)
+def test_threshold(result, tables):
+    costs = numeric_costs(*tables.register("address", "income"))
+    assert only(result, "distance") == pytest.approx(best_score(np.where(costs < 0.05, costs, 1)))
+
+
 @for_job(register_numbers.unequal_size_distance)
 def test_unequal_sizes(result, tables):
     costs = numeric_costs(
