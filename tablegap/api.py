@@ -17,7 +17,7 @@ from tablegap.operators.selection import metric_rows, with_ids
 from tablegap.operators.sides import tally, unscoped
 from tablegap.operators.value_matching import value_matches, value_scores
 from tablegap.operators.value_pairs import value_edges
-from tablegap.plans.staging import stage
+from tablegap.plans.staging import row_count, stage
 from tablegap.roles import Algorithm, ColumnRef, Metric, Roles
 
 _MATCHERS = {
@@ -143,8 +143,8 @@ def _matches(rows: DataFrame, metric: Metric, algorithm: Algorithm, threshold: f
     # Greedy matching under a threshold is the same, stopped early; so is any matching of equal rows.
     greedy, close = algorithm is Algorithm.GREEDY, F.col("distance") < threshold
     if metric is not Metric.NUMERIC:
-        rows = aligned_rows(rows) if metric is Metric.LABEL else rows
-        return value_matches(rows, greedy or threshold <= 0.5).where(close)
+        aligned = aligned_rows(rows) if metric is Metric.LABEL else rows
+        return value_matches(aligned, row_count(rows), greedy or threshold <= 0.5).where(close)
     if greedy:
         return numeric_greedy_matches(rows).where(close)
     if threshold < 1:

@@ -11,6 +11,7 @@ from tablegap.matchers.edge_table import clean_edges, problem_size
 from tablegap.operators.scores import matching_score
 from tablegap.plans.joins import join_on
 from tablegap.plans.staging import row_count, scalar, stage, union_all
+from tablegap.plans.threads import side_by_side
 from tablegap.roles import Algorithm
 from tablegap.sources.tables import load_table
 
@@ -75,15 +76,15 @@ def certain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which groups of linked rows account for the distance: each component's least cost."""
     edges = stage(_edges(spark, data_dir))
+    components, matches = side_by_side(spark, lambda job: job(edges), [edge_table.edge_components, match_edges])
     per_id = (
         edges.groupBy("id_a")
         .count()
-        .join(match_edges(edges), "id_a", "left")
+        .join(matches, "id_a", "left")
         .selectExpr("'a' AS side", "id_a AS row_id", "count", "1 - distance AS gain")
     )
     return (
-        edge_table.edge_components(edges)
-        .join(per_id, ["row_id", "side"], "left")
+        components.join(per_id, ["row_id", "side"], "left")
         .groupBy("component")
         .agg(
             F.expr("count_if(side = 'a') AS rows_a"),
@@ -118,7 +119,9 @@ def matcher_comparison(
     algorithms = [Algorithm.named(name) for name in matchers]
     edges = stage(_edges(spark, data_dir))
     size = problem_size(edges)
-    scores = {a: stage(matching_score(match_edges(edges, a), size)) for a in {Algorithm.HUNGARIAN, *algorithms}}
+    needed = {Algorithm.HUNGARIAN, *algorithms}
+    results = side_by_side(spark, lambda algorithm: stage(matching_score(match_edges(edges, algorithm), size)), needed)
+    scores = dict(zip(needed, results))
     best = scores[Algorithm.HUNGARIAN].first().distance
     shown = ("size", F.col("matched").alias("matched_pairs"), "distance", "matched_distance")
     return union_all(

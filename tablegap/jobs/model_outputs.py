@@ -10,6 +10,7 @@ from tablegap.models.learned_distance import fit_pair_distance
 from tablegap.operators.labels import label_mapping
 from tablegap.operators.row_pairs import attach_rows
 from tablegap.plans.staging import scalar, stage, union_all
+from tablegap.plans.threads import side_by_side
 from tablegap.roles import Roles
 from tablegap.sources.tables import load_register, load_table
 
@@ -23,10 +24,11 @@ def _both_sides(frames: list[DataFrame]) -> DataFrame:
 def cluster_and_compare(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Cluster each copy alone, give matching clusters the same number, and score the two."""
     columns = ["schooling", "weekly_hours", "income"]
-    sides = [
-        stage(cluster(side.select("row_id", "record_id", *columns), columns, k, unexplained=0.35).drop(*columns))
-        for side in load_register(spark, data_dir)
-    ]
+
+    def clustered(side: DataFrame) -> DataFrame:
+        return stage(cluster(side.select("row_id", "record_id", *columns), columns, k, unexplained=0.35).drop(*columns))
+
+    sides = side_by_side(spark, clustered, load_register(spark, data_dir))
     mapping = label_mapping(*sides, "record_id", "cluster_label").orderBy("label_from").take(k)
     if mapping:
         unused = iter(sorted(set(range(k)) - {label.label_to for label in mapping}))

@@ -31,9 +31,10 @@ _LOPSIDED = 6
 
 def numeric_matches(rows: DataFrame) -> DataFrame:
     """The pairs of an optimal matching: `scope`, `id_a`, `id_b` and `distance`."""
-    placed = stage(_placed(stage(rows)))
+    rows = stage(rows)
+    placed = _placed(rows)
     cells = tally(placed, _PLACE)
-    cell, at_most = [*_PLACE, "scope"], row_count(placed)
+    cell, at_most = [*_PLACE, "scope"], row_count(rows)
     plan = _solve(uneven(cells)).selectExpr(*CELL, "surplus > 0 AS is_a", "traded", "crossed", _KEYLESS_SIDE)
     quotas = join_on(cells, plan.drop("is_a"), cell, "left").selectExpr(
         *cell,

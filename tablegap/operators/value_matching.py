@@ -47,9 +47,8 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
     return scored([exact, halves.selectExpr("scope", "matched", "matched / 2 AS cost")], by)
 
 
-def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
-    """The pairs themselves: `scope`, `id_a`, `id_b` and `distance`."""
-    rows = stage(rows)
+def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFrame:
+    """The pairs among `at_most` rows, which are read twice: `scope`, `id_a`, `id_b` and `distance`."""
     cells = tally(rows)
     rest = uneven(cells)
     if greedy:
@@ -62,7 +61,7 @@ def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
     else:
         plan = _optimal_plan_by_family(rest, row_count(cells))
     planned = join_on(cells, plan.select(*CELL, "moved").where("moved > 0"), CELL, "left")
-    copies = numbered(rows, [*CELL, "is_a"], ["id"], "copy", row_count(rows))
+    copies = numbered(rows, [*CELL, "is_a"], ["id"], "copy", at_most)
     waiting = join_on(copies, planned, CELL).selectExpr(
         "scope",
         "is_a",
@@ -72,7 +71,7 @@ def value_matches(rows: DataFrame, greedy: bool = False) -> DataFrame:
         "if(waits_at = 'y', NULL, x) AS x",
         "if(waits_at = 'x', NULL, y) AS y",
     )
-    pairs = pair_by_rank(waiting, [*CELL, "waits_at"], at_most=row_count(rows))
+    pairs = pair_by_rank(waiting, [*CELL, "waits_at"], at_most=at_most)
     return pairs.dropna(subset=["id_a", "id_b"]).selectExpr(
         "scope", "id_a", "id_b", "if(waits_at = 'both', 0D, 0.5D) AS distance"
     )
