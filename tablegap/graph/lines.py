@@ -4,7 +4,7 @@ A cell has a key `x`, a whole-number position `y` and a `surplus`. A unit travel
 line at 2 per step, or pays `CROSSING` to use the common line at 1 per step; a null key has no line
 of its own. That needs six arcs per cell where the plain problem needs one per pair of rows.
 
-Solving from nothing is slow, as every unit would search a long way. So a thinned copy with half
+Solving from nothing is slow, as every unit would search a long way. So a thinned copy of
 the cells is solved first, and its flows and prices leave only short corrections to make.
 """
 
@@ -31,6 +31,7 @@ CROSSING = UNIT // 2
 
 _ARCS_PER_CELL = 6
 _FEWEST_CELLS = 16
+_THINNING = 2 / 3
 _CELL = ("scope", "x", "y", "surplus")
 _SOLUTION = {"traded": "long", "crossed": "long", "cost": "double", "price": "long", "common_price": "long"}
 
@@ -66,7 +67,7 @@ def _solve_pack(pack: Pack) -> list[np.ndarray]:
     levels = [cells]
     for shift in range(int((cells["spot"] - first_spot).max()).bit_length() - 1):
         thinned = _thinned_in_task(levels[-1], first_spot + (cells["spot"] - first_spot) // 2**shift)
-        if 2 * len(thinned) <= len(levels[-1]):
+        if len(thinned) <= _THINNING * len(levels[-1]):
             levels.append(thinned)
     solved = None
     for level in reversed(levels):
@@ -75,12 +76,19 @@ def _solve_pack(pack: Pack) -> list[np.ndarray]:
 
 
 def _thinned_in_task(cells: pd.DataFrame, bucket: pd.Series) -> pd.DataFrame:
-    """The same as `_thinned`, on the cells of one task."""
-    merged = {"cell": "min", "surplus": "sum"}
-    marked = cells.assign(cell=cells.index, bucket=2 * bucket[cells.index] + (cells["surplus"] > 0))
-    by_line = marked.groupby(["line", "keyed", "bucket"], as_index=False).agg(merged)
+    """Like `_thinned`, on the cells of one task. The cell nearest a group's centre is kept."""
+    group = ["line", "keyed", "bucket"]
+    marked = cells.assign(
+        cell=cells.index,
+        bucket=2 * bucket[cells.index] + (cells["surplus"] > 0),
+        moment=cells["surplus"] * cells["y"].astype(float),
+    )
+    sums = marked.groupby(group)[["moment", "surplus"]].transform("sum")
+    central_first = marked.iloc[np.argsort(abs(marked["y"] - sums["moment"] / sums["surplus"]))]
+    by_line = central_first.groupby(group, as_index=False).agg({"cell": "first", "surplus": "sum"})
     traits = pd.util.hash_pandas_object(by_line[["keyed", "bucket"]], index=False)
-    kept = by_line.groupby([traits.groupby(by_line["line"]).transform("sum"), "bucket"]).agg(merged)
+    family = traits.groupby(by_line["line"]).transform("sum")
+    kept = by_line.groupby([family, "bucket"]).agg({"cell": "min", "surplus": "sum"})
     return cells.loc[kept["cell"]].assign(surplus=kept["surplus"].to_numpy()).sort_index()
 
 
@@ -97,10 +105,14 @@ def _refine_in_task(cells: pd.DataFrame, coarse: pd.DataFrame | None) -> pd.Data
     flow, price = 0 * src, np.zeros(size + len(spot_cell), np.int64)
     if coarse is not None:
         kept = cells.index.get_indexer(coarse.index)
-        price[:] = -UNBOUNDED
+        # New cells start at the lowest price the old ones allow, or the highest if units are scarce.
+        sign = np.where(np.bincount(problem, surplus) < 0, -1, 1)[np.r_[problem, problem[spot_cell]]]
+        price = -sign * UNBOUNDED
         price[kept], price[size + spot[kept]] = coarse["price"], coarse["common_price"]
-        while (price[src] + cost < price[dst]).any():
-            np.maximum.at(price, src, price[dst] - cost)
+        while (steep := price[src] + cost < price[dst]).any():
+            rising, falling = steep & (sign[src] > 0), steep & (sign[src] < 0)
+            np.maximum.at(price, src[rising], price[dst[rising]] - cost[rising])
+            np.minimum.at(price, dst[falling], price[src[falling]] + cost[falling])
         traded, crossed = coarse[["traded", "crossed"]].reindex(cells.index, fill_value=0).to_numpy().T
         passing = np.r_[np.cumsum(traded - crossed)[along], np.cumsum(np.bincount(spot, crossed))[between]]
         flow = np.r_[crossed, -crossed, passing, -passing].clip(0).astype(np.int64)
@@ -116,7 +128,7 @@ def _refine_in_task(cells: pd.DataFrame, coarse: pd.DataFrame | None) -> pd.Data
 
 
 def _thinned(cells: DataFrame) -> DataFrame:
-    """At most half of the cells, which take over the surplus of the others.
+    """At most two thirds of the cells, which take over the surplus of the others.
 
     Neighbours of one key and side merge, and so do keys that then cover the same buckets.
     """
@@ -124,7 +136,7 @@ def _thinned(cells: DataFrame) -> DataFrame:
     for shift in count(1):
         by_line = ranked.groupBy(
             "scope", "x", F.expr(f"shiftright(rank, {shift}) AS bucket"), F.expr("surplus > 0 AS is_a")
-        ).agg(F.expr("min(y) AS y"), F.expr("sum(surplus) AS surplus"))
+        ).agg(F.expr("max_by(y, (abs(surplus), xxhash64(y))) AS y"), F.expr("sum(surplus) AS surplus"))
         families = by_line.groupBy("x", "scope").agg(set_key("bucket", "is_a", "x IS NULL").alias("family"))
         kept = stage(
             join_on(by_line, families, ["x", "scope"])
@@ -132,7 +144,7 @@ def _thinned(cells: DataFrame) -> DataFrame:
             .agg(F.expr("min(struct(x, y)) AS cell"), F.expr("sum(surplus) AS surplus"))
             .select("scope", "cell.*", "surplus")
         )
-        if 2 * row_count(kept) <= row_count(cells):
+        if row_count(kept) <= _THINNING * row_count(cells):
             return kept
 
 

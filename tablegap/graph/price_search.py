@@ -13,7 +13,7 @@ import numpy as np
 
 from tablegap.graph.market import Arcs, Nodes, Residual
 
-_FIRST_BUDGET = 64
+_FIRST_BUDGET = 128
 
 
 class _Outcome(Enum):

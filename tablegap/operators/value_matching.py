@@ -19,7 +19,7 @@ from tablegap.operators.sides import CELL, tally, uneven
 from tablegap.operators.twins import families, merge_twins, worth_merging
 from tablegap.plans.joins import join_on
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import row_count, scalar, stage
+from tablegap.plans.staging import row_count, scalar, stage, union_all
 
 
 def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False) -> DataFrame:
@@ -29,8 +29,11 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
     elif worth_merging(cells):
-        rest = _swapped(rest) if _varies_more_in_y(rest) else rest
-        plan = _optimal_plan(merge_twins(rest))
+        merged = (
+            part if axis is None else _turned(merge_twins(_turned(part, axis)), axis).select(*part.columns)
+            for axis, part in _by_twin_axis(rest)
+        )
+        plan = _optimal_plan(stage(union_all(merged)))
     else:
         plan = _optimal_plan(rest, row_count(cells))
     exact = cells.selectExpr(
@@ -41,8 +44,10 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
         "surplus",
         "stack(2, 'x', x, NULL, abs(surplus) - moved, 'y', NULL, y, moved) AS (waits_at, x, y, units)",
     )
-    halves = waiting.groupBy("waits_at", *CELL).agg(
-        F.expr("least(sum(if(surplus > 0, units, 0)), sum(if(surplus < 0, units, 0))) AS matched")
+    halves = (
+        waiting.where("units > 0")
+        .groupBy("waits_at", *CELL)
+        .agg(F.expr("least(sum(if(surplus > 0, units, 0)), sum(if(surplus < 0, units, 0))) AS matched"))
     )
     return scored([exact, halves.selectExpr("scope", "matched", "matched / 2 AS cost")], by)
 
@@ -53,13 +58,10 @@ def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFr
     rest = uneven(cells)
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
-    elif not worth_merging(cells):
-        plan = _optimal_plan(rest, row_count(cells))
-    elif _varies_more_in_y(rest):
-        mirrored = _swapped(_optimal_plan_by_family(_swapped(rest), row_count(cells)))
-        plan = mirrored.withColumn("moved", F.expr("abs(surplus) - moved"))
+    elif worth_merging(cells):
+        plan = union_all(_plan_along(axis, part, row_count(cells)) for axis, part in _by_twin_axis(rest))
     else:
-        plan = _optimal_plan_by_family(rest, row_count(cells))
+        plan = _optimal_plan(rest, row_count(cells))
     planned = join_on(cells, plan.select(*CELL, "moved").where("moved > 0"), CELL, "left")
     copies = numbered(rows, [*CELL, "is_a"], ["id"], "copy", at_most)
     waiting = join_on(copies, planned, CELL).selectExpr(
@@ -77,12 +79,30 @@ def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFr
     )
 
 
-def _varies_more_in_y(cells: DataFrame) -> bool:
-    return scalar(cells, "approx_count_distinct(y) > approx_count_distinct(x)")
+def _by_twin_axis(rest: DataFrame) -> list[tuple[str | None, DataFrame]]:
+    """Sort scopes by the column, if any, that has twins because the other has far fewer values."""
+    axes = stage(
+        rest.groupBy("scope")
+        .agg(F.expr("approx_count_distinct(x) AS xs"), F.expr("approx_count_distinct(y) AS ys"))
+        .selectExpr("scope", "CASE WHEN xs > 4 * ys THEN 'x' WHEN ys > 4 * xs THEN 'y' END AS axis")
+    )
+    found = [row.axis for row in scalar(axes, "collect_set(struct(axis))")] or [None]
+    if len(found) == 1:
+        return [(found[0], rest)]
+    marked = join_on(rest, axes, ["scope"])
+    return [(axis, marked.where(F.col("axis").eqNullSafe(axis)).drop("axis")) for axis in found]
+
+
+def _turned(cells: DataFrame, axis: str) -> DataFrame:
+    """Exchange the columns so that `axis` is called `x`, or back again."""
+    return cells if axis == "x" else cells.withColumns({"x": F.col("y"), "y": F.col("x")})
 
 
-def _swapped(cells: DataFrame) -> DataFrame:
-    return cells.withColumns({"x": F.col("y"), "y": F.col("x")})
+def _plan_along(axis: str | None, rest: DataFrame, at_most: int) -> DataFrame:
+    if axis is None:
+        return _optimal_plan(rest, at_most)
+    plan = _turned(_optimal_plan_by_family(_turned(rest, axis), at_most), axis)
+    return plan if axis == "x" else plan.withColumn("moved", F.expr("abs(surplus) - moved"))
 
 
 def _with_net_of_x(rest: DataFrame) -> DataFrame:
