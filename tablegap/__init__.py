@@ -15,7 +15,7 @@ from tablegap.matchers.greedy import greedy_matching
 from tablegap.matchers.optimal import certain_matches, maximum_matching, optimal_matching
 from tablegap.operators.labels import label_mapping, label_overlap, relabel
 from tablegap.operators.many_columns import mixed_distance, wide_edges
-from tablegap.operators.numeric_pairs import nearest_rows
+from tablegap.operators.nearest import nearest_rows
 from tablegap.operators.numeric_scale import difference_scale
 from tablegap.operators.pairing import complete_matching, exact_matches
 from tablegap.operators.prepare import index_rows, limit_rows, pair_profile, select_columns

@@ -10,30 +10,24 @@ the cells is solved first, and its flows and prices leave only short corrections
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.keys import node_key, set_key
 from tablegap.graph.distributed_flow import finish_flow
+from tablegap.graph.lines_in_task import CROSSING, SOLUTION, THINNING, solve_lines
 from tablegap.graph.links import link_ends, with_node_facts
-from tablegap.graph.market import UNBOUNDED, UNIT, trading_nodes
-from tablegap.graph.price_search import Arcs, rebalance
+from tablegap.graph.market import UNBOUNDED, UNIT
 from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import TASK_ROWS
 from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import row_count, stage
-from tablegap.plans.tasks import Pack, per_group
-
-CROSSING = UNIT // 2
+from tablegap.plans.tasks import per_group
 
 _ARCS_PER_CELL = 6
 _FEWEST_CELLS = 16
-_THINNING = 2 / 3
 _CELL = ("scope", "x", "y", "surplus")
-_SOLUTION = {"traded": "long", "crossed": "long", "cost": "double", "price": "long", "common_price": "long"}
 
 
 def flow_along_lines(cells: DataFrame) -> DataFrame:
@@ -54,77 +48,9 @@ def _solve_in_tasks(cells: DataFrame, rows: int) -> DataFrame:
     named = cells.select(
         *_CELL, node_key().alias("problem"), node_key("x").alias("line"), F.expr("x IS NOT NULL AS keyed")
     )
-    outputs = ", ".join(f"{name} {kind}" for name, kind in _SOLUTION.items())
-    solved = per_group(named, "problem", ["line", "y", "surplus"], _solve_pack, outputs, rows)
-    return solved.select(*_CELL, *_SOLUTION)
-
-
-def _solve_pack(pack: Pack) -> list[np.ndarray]:
-    cells = pd.DataFrame({name: pack[name] for name in ("keyed", "y", "surplus")})
-    cells["problem"], cells["line"] = pack.codes("problem")[0], pack.codes("line")[0]
-    cells["spot"] = cells.groupby(["problem", "y"]).ngroup()
-    first_spot = cells.groupby("problem")["spot"].transform("min")
-    levels = [cells]
-    for shift in range(int((cells["spot"] - first_spot).max()).bit_length() - 1):
-        thinned = _thinned_in_task(levels[-1], first_spot + (cells["spot"] - first_spot) // 2**shift)
-        if len(thinned) <= _THINNING * len(levels[-1]):
-            levels.append(thinned)
-    solved = None
-    for level in reversed(levels):
-        solved = _refine_in_task(level, solved)
-    return [solved[name].to_numpy() for name in _SOLUTION]
-
-
-def _thinned_in_task(cells: pd.DataFrame, bucket: pd.Series) -> pd.DataFrame:
-    """Like `_thinned`, on the cells of one task. The cell nearest a group's centre is kept."""
-    group = ["line", "keyed", "bucket"]
-    marked = cells.assign(
-        cell=cells.index,
-        bucket=2 * bucket[cells.index] + (cells["surplus"] > 0),
-        moment=cells["surplus"] * cells["y"].astype(float),
-    )
-    sums = marked.groupby(group)[["moment", "surplus"]].transform("sum")
-    central_first = marked.iloc[np.argsort(abs(marked["y"] - sums["moment"] / sums["surplus"]))]
-    by_line = central_first.groupby(group, as_index=False).agg({"cell": "first", "surplus": "sum"})
-    traits = pd.util.hash_pandas_object(by_line[["keyed", "bucket"]], index=False)
-    family = traits.groupby(by_line["line"]).transform("sum")
-    kept = by_line.groupby([family, "bucket"]).agg({"cell": "min", "surplus": "sum"})
-    return cells.loc[kept["cell"]].assign(surplus=kept["surplus"].to_numpy()).sort_index()
-
-
-def _refine_in_task(cells: pd.DataFrame, coarse: pd.DataFrame | None) -> pd.DataFrame:
-    """The same as `_refine`, on the cells of one task, which are sorted by line and position."""
-    line, y, problem, surplus = (cells[name].to_numpy() for name in ("line", "y", "problem", "surplus"))
-    _, spot_cell, spot = np.unique(cells["spot"], return_index=True, return_inverse=True)
-    size, own = len(cells), np.arange(len(cells))
-    along = np.flatnonzero((np.diff(line) == 0) & cells["keyed"].to_numpy()[1:])
-    between = np.flatnonzero(np.diff(problem[spot_cell]) == 0)
-    left, length = np.r_[along, size + between], np.r_[2 * np.diff(y)[along], np.diff(y[spot_cell])[between]]
-    src, dst = np.r_[own, size + spot, left, left + 1], np.r_[size + spot, own, left + 1, left]
-    cost = np.r_[0 * own, 0 * own + CROSSING, length, length]
-    flow, price = 0 * src, np.zeros(size + len(spot_cell), np.int64)
-    if coarse is not None:
-        kept = cells.index.get_indexer(coarse.index)
-        # New cells start at the lowest price the old ones allow, or the highest if units are scarce.
-        sign = np.where(np.bincount(problem, surplus) < 0, -1, 1)[np.r_[problem, problem[spot_cell]]]
-        price = -sign * UNBOUNDED
-        price[kept], price[size + spot[kept]] = coarse["price"], coarse["common_price"]
-        while (steep := price[src] + cost < price[dst]).any():
-            rising, falling = steep & (sign[src] > 0), steep & (sign[src] < 0)
-            np.maximum.at(price, src[rising], price[dst[rising]] - cost[rising])
-            np.minimum.at(price, dst[falling], price[src[falling]] + cost[falling])
-        traded, crossed = coarse[["traded", "crossed"]].reindex(cells.index, fill_value=0).to_numpy().T
-        passing = np.r_[np.cumsum(traded - crossed)[along], np.cumsum(np.bincount(spot, crossed))[between]]
-        flow = np.r_[crossed, -crossed, passing, -passing].clip(0).astype(np.int64)
-    nodes = trading_nodes(np.r_[surplus, 0 * spot_cell], price)
-    flow, price = rebalance(Arcs(src, dst, cost, 0 * src + UNBOUNDED, flow), nodes)
-    return cells.assign(
-        traded=(np.bincount(src, flow) - np.bincount(dst, flow))[:size].astype(np.int64),
-        crossed=flow[:size] - flow[size : 2 * size],
-        cost=np.bincount(np.r_[own, spot_cell][src], flow * (cost / UNIT)),
-        price=price[:size],
-        common_price=price[size + spot],
-    )
+    outputs = ", ".join(f"{name} {kind}" for name, kind in SOLUTION.items())
+    solved = per_group(named, "problem", ["line", "y", "surplus"], solve_lines, outputs, rows)
+    return solved.select(*_CELL, *SOLUTION)
 
 
 def _thinned(cells: DataFrame) -> DataFrame:
@@ -144,7 +70,7 @@ def _thinned(cells: DataFrame) -> DataFrame:
             .agg(F.expr("min(struct(x, y)) AS cell"), F.expr("sum(surplus) AS surplus"))
             .select("scope", "cell.*", "surplus")
         )
-        if row_count(kept) <= _THINNING * row_count(cells):
+        if row_count(kept) <= THINNING * row_count(cells):
             return kept
 
 
@@ -159,11 +85,14 @@ def _refine(cells: DataFrame, coarse: DataFrame) -> DataFrame:
         F.expr("max(if(crossing = 1, src_price, NULL)) AS price"),
         F.expr("max(if(crossing = 1, dst_price, NULL)) AS common_price"),
     )
-    return own.join(traded, "cell").select(*_CELL, *_SOLUTION)
+    return own.join(traded, "cell").select(*_CELL, *SOLUTION)
 
 
-def _starting_arcs(cells: DataFrame, coarse: DataFrame) -> DataFrame:
-    """Each cell's arcs, carrying the coarse flows, at the lowest prices the coarse ones allow."""
+def _extended(cells: DataFrame, coarse: DataFrame) -> DataFrame:
+    """Each cell with the lowest prices that the coarse ones allow.
+
+    For both its `own` and the `common` line, it also gets the `_next` position and the `_flow` to it.
+    """
     side = F.expr("surplus > 0 AS is_a")
     known = coarse.select("scope", "x", "y", side, "traded", "crossed", "price", "common_price")
     start = join_on(cells.select("*", side), known, ["y", "x", "is_a", "scope"], "left")
@@ -180,27 +109,30 @@ def _starting_arcs(cells: DataFrame, coarse: DataFrame) -> DataFrame:
         }
         order = [name for name in ("y", "x", "is_a") if name not in keys]
         start = running(start, keys, order, **{f"{line}_{name}": scan for name, scan in scans.items()})
-    start = stage(
-        start.withColumn("common_price", F.expr("greatest(common_left - y, common_right + y)"))
-        .withColumn("price", F.expr("coalesce(price, greatest(common_price, own_left - 2 * y, own_right + 2 * y))"))
-        .withColumns(
-            {
-                "cell": node_key("x", "y", "x IS NULL AND is_a"),
-                "next_cell": F.when(F.expr("x IS NOT NULL AND own_next > y"), node_key("x", "own_next", "false")),
-                "spot": node_key("y"),
-                "next_spot": F.when(F.expr("common_next > y"), node_key("common_next")),
-            }
-        )
-    )
+    start = start.withColumn("common_price", F.expr("greatest(common_left - y, common_right + y)"))
+    lowest = "greatest(common_price, own_left - 2 * y, own_right + 2 * y)"
+    return start.withColumn("price", F.expr(f"coalesce(price, {lowest})"))
+
+
+def _starting_arcs(cells: DataFrame, coarse: DataFrame) -> DataFrame:
+    """Each cell's arcs: to and from its spot on the common line, and onwards on both lines."""
+    named = {
+        "cell": node_key("x", "y", "x IS NULL AND is_a"),
+        "next_cell": F.when(F.expr("x IS NOT NULL AND own_next > y"), node_key("x", "own_next", "false")),
+        "spot": node_key("y"),
+        "next_spot": F.when(F.expr("common_next > y"), node_key("common_next")),
+    }
+    start = stage(_extended(cells, coarse).withColumns(named))
     arcs = start.selectExpr(
         "cell",
         *_CELL,
         f"{UNBOUNDED} AS capacity",
-        f"""stack(6, cell, spot, 1, 0L, crossed, spot, cell, -1, {CROSSING}, -crossed,
-                     cell, next_cell, 0, 2 * (own_next - y), own_flow,
-                     next_cell, cell, 0, 2 * (own_next - y), -own_flow,
-                     spot, next_spot, 0, common_next - y, common_flow,
-                     next_spot, spot, 0, common_next - y, -common_flow)
+        f"""stack(6, cell,      spot,       1, 0L,                  crossed,
+                     spot,      cell,      -1, {CROSSING},         -crossed,
+                     cell,      next_cell,  0, 2 * (own_next - y),  own_flow,
+                     next_cell, cell,       0, 2 * (own_next - y), -own_flow,
+                     spot,      next_spot,  0, common_next - y,     common_flow,
+                     next_spot, spot,       0, common_next - y,    -common_flow)
             AS (src, dst, crossing, cost, flow)""",
     ).dropna(subset=["src", "dst"])
     nodes = start.selectExpr("stack(2, cell, price, surplus, spot, common_price, 0L) AS (node, price, supply)")

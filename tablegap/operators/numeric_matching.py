@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.distances import gap_cost
-from tablegap.graph.lines import CROSSING, flow_along_lines
+from tablegap.graph.lines import flow_along_lines
+from tablegap.graph.lines_in_task import CROSSING
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
 from tablegap.operators.sides import CELL, tally, uneven
@@ -98,7 +99,7 @@ def numeric_bounds(rows: DataFrame, tolerance: float = 0.0, per_scope: bool = Tr
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Measurable rows with their position as `y`, and the number it stands for as `measure`."""
-    position = F.expr(f"bigint(rint((y / scale - origin / scale) * {_POSITIONS}))")
+    position = F.expr(f"bigint(rint((y - origin) / scale * {_POSITIONS}))")
     return measurable(rows).withColumns({"measure": F.col("y"), "y": position}).selectExpr("*", _KEYLESS_SIDE)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.distances import finite, gap_cost
 from tablegap.operators.numeric_scale import difference_scale, measurable, on_both_lines
-from tablegap.operators.sides import CELL, stack, unscoped
+from tablegap.operators.sides import stack
 from tablegap.plans.joins import join_on, pair_join
-from tablegap.plans.scans import Scan, first_per_key, numbered, running
+from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import row_count, stage, union_all
 
 
@@ -21,7 +21,7 @@ def numeric_edges(rows: DataFrame, threshold: float = 1.0) -> DataFrame:
     rows = measurable(stage(rows)).withColumn("key", F.col("x"))
     lines = on_both_lines(rows) if threshold > 0.5 else rows.where("x IS NOT NULL")
     reach = f"if(x IS NULL, {2 * threshold - 1}D, {threshold}D) + 1e-12"
-    banded = stage(lines.withColumn("band", F.expr(f"floor((y - origin) / scale / ({reach}))")))
+    banded = lines.withColumn("band", F.expr(f"floor((y - origin) / scale / ({reach}))"))
     a = banded.where("is_a").selectExpr("scope", "x", "band", "scale", "id AS id_a", "key AS key_a", "y AS y_a")
     b = banded.where("NOT is_a").selectExpr(
         "scope", "x", "explode(sequence(band - 1, band + 1)) AS band", "id AS id_b", "key AS key_b", "y AS y_b"
@@ -34,88 +34,24 @@ def numeric_edges(rows: DataFrame, threshold: float = 1.0) -> DataFrame:
     )
 
 
-def nearest_rows(
-    a: DataFrame, b: DataFrame, key: str, measure: str, id_col: str, k: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """For each `id_b`, its `k` closest `id_a` under distance 1, by distance and then by id.
-
-    They are among the `k` next distinct measures in either direction on either line. Where one
-    farther out rounds to the same distance and might win on its id, the search is widened.
-    """
-    rows = stage(measurable(stage(stack(a, b, by, x=key, y=measure, id=id_col))))
-    lines, at_most = on_both_lines(rows), row_count(rows)
-    stock = first_per_key(lines.where("is_a"), CELL, ["id"], k)
-    spots = (
-        stock.unionByName(lines.where("NOT is_a"), allowMissingColumns=True)
-        .groupBy(*CELL, "scale")
-        .agg(F.expr("collect_list(if(is_a, id, NULL)) AS ids"), F.expr("bool_or(NOT is_a) AS asked"))
-    )
-    spots = stage(running(spots, ["x", "scope"], ["y"], at_most, spot=Scan("sum", "int(size(ids) > 0)")))
-    stocked = spots.where("size(ids) > 0").selectExpr("scope", "x", "spot AS other", "y AS y_a", "ids")
-    asking, answers, width = spots.where("asked").drop("ids"), [], k
-    while not answers or row_count(asking):
-        # The outermost spot on each side only stands guard: it ranks first at its distance.
-        around = asking.selectExpr("*", f"explode(sequence(spot - {width}, spot + {width + 1})) AS other")
-        offers = join_on(around, stocked, ["other", "x", "scope"]).selectExpr(
-            *CELL,
-            f"explode(if(other IN (spot - {width}, spot + {width + 1}), array(NULL), ids)) AS id_a",
-            f"{gap_cost('x IS NOT NULL', 'y_a', 'y', 'scale')} AS distance",
-        )
-        best = stage(first_per_key(offers.where("distance < 1"), CELL, ["distance", "id_a"], k).drop("place"))
-        asking, width = stage(join_on(asking, best.where("id_a IS NULL"), CELL, "left_semi")), 8 * width
-        answers.append(join_on(best, asking, CELL, "left_anti") if row_count(asking) else best)
-    found = (
-        join_on(lines.where("NOT is_a"), union_all(answers), CELL)
-        .groupBy(F.col("id").alias("id_b"), "scope", "id_a")
-        .agg(F.expr("min(distance) AS distance"))
-    )
-    nearest = first_per_key(found, ["id_b", "scope"], ["distance", "id_a"], k)
-    return unscoped(nearest.selectExpr("scope", "id_b", "place AS neighbour_rank", "id_a", "distance"), by)
-
-
 def numeric_partner_counts(
     a: DataFrame, b: DataFrame, key: str, measure: str, id_col: str, threshold: float
 ) -> DataFrame:
     """For each `id_b`, the A rows closer than `threshold`, and its `mean_distance` to all A rows.
 
-    `same_key_edges` counts those with its key and `other_key_edges` the others. Markers at each
-    row and at the ends of its reach are sorted in among the A rows and read off running totals.
+    `same_key_edges` counts those with its key and `other_key_edges` the others.
     """
     extremes = difference_scale(a, b, measure).first()
     scale, origin = extremes.scale or 1.0, extremes.min_a or 0.0
     rows = stack(a, b, x=key, y=measure, id=id_col).withColumn("y", F.expr(finite("y"))).drop("scope")
-    spots = (
+    spots = stage(
         on_both_lines(rows.where("y IS NOT NULL"))
         .groupBy("x", "y")
         .agg(F.expr("count_if(is_a) AS held"), F.expr("bool_or(NOT is_a) AS asked"))
         .withColumn("offset", (F.col("y") - origin) / scale)
     )
-    spots = stage(spots)
-    marks = [spots.selectExpr("*", "'own' AS mark", "y AS at", "0 AS nudge", "0 AS side")]
-    for name, cost in (("same", lambda gap: gap / scale), ("other", lambda gap: (1 + gap / scale) / 2)):
-        if cost(0.0) < threshold:
-            reach = _largest_double(lambda gap, cost=cost: cost(gap) < threshold)
-            marks.append(_reach_marks(spots.where("asked"), reach).withColumn("mark", F.lit(name)))
-    totals = running(
-        union_all(marks),
-        ["x"],
-        ["at", "nudge", "y", "mark", "side"],
-        5 * row_count(spots),
-        below=Scan("sum", "held"),
-        offsets=Scan("sum", "held * offset"),
-    )
-    per_spot = totals.where("asked").groupBy("x", "y", "offset").agg(
-        F.expr("sum(if(mark = 'same', side * below, 0)) AS same"),
-        F.expr("sum(if(mark = 'other', side * below, 0)) AS other"),
-        F.expr("sum(if(mark = 'own', below * offset - offsets, 0)) AS gaps_below"),
-    )
-    per_line = spots.groupBy("x").agg(F.expr("sum(held) AS held"), F.expr("sum(held * offset) AS offsets"))
-    # A row of the same key saves (1 - g) / 2 on each of the two lines, any other on just one.
-    summaries = join_on(per_spot, per_line, ["x"]).selectExpr(
-        "x", "y", "same", "other", "(held - 2 * gaps_below - (offsets - held * offset)) / 2 AS saved"
-    )
     return (
-        join_on(on_both_lines(rows.where("NOT is_a")), summaries, ["y", "x"], "left")
+        join_on(on_both_lines(rows.where("NOT is_a")), _spot_summaries(spots, scale, threshold), ["y", "x"], "left")
         .fillna(0, ["same", "other", "saved"])
         .groupBy(F.col("id").alias("id_b"))
         .agg(
@@ -126,6 +62,37 @@ def numeric_partner_counts(
     )
 
 
+def _spot_summaries(spots: DataFrame, scale: float, threshold: float) -> DataFrame:
+    """For each asked spot, its line's A rows in reach at the `same` and at an `other` key's cost.
+
+    Markers at the ends of each reach are sorted in among the A rows, and read off running totals.
+    `saved` sums (1 - g) / 2, which a row of the same key saves on both lines and any other on one.
+    """
+    marks = [spots.selectExpr("*", "'own' AS mark", "y AS at", "0 AS nudge", "0 AS side")]
+    for name, in_reach in (
+        ("same", lambda gap: gap / scale < threshold),
+        ("other", lambda gap: (1 + gap / scale) / 2 < threshold),
+    ):
+        if in_reach(0.0):
+            marks.append(_reach_marks(spots.where("asked"), _largest_double(in_reach)).withColumn("mark", F.lit(name)))
+    scans = {"below": Scan("sum", "held"), "offsets": Scan("sum", "held * offset")}
+    per_spot = (
+        running(union_all(marks), ["x"], ["at", "nudge", "y", "mark", "side"], 5 * row_count(spots), **scans)
+        .where("asked")
+        .groupBy("x", "y", "offset")
+        .agg(
+            F.expr("sum(if(mark = 'same', side * below, 0)) AS same"),
+            F.expr("sum(if(mark = 'other', side * below, 0)) AS other"),
+            F.expr("sum(if(mark = 'own', below * offset - offsets, 0)) AS gaps_below"),
+        )
+    )
+    per_line = spots.groupBy("x").agg(F.expr("sum(held) AS held"), F.expr("sum(held * offset) AS offsets"))
+    all_gaps = "2 * gaps_below + offsets - held * offset"
+    return join_on(per_spot, stage(per_line), ["x"]).selectExpr(
+        "x", "y", "same", "other", f"(held - ({all_gaps})) / 2 AS saved"
+    )
+
+
 def _largest_double(holds: Callable[[float], bool]) -> float:
     """Bisect the doubles from 0 up, whose bit patterns are in the same order as they are."""
     patterns = range(np.float64("inf").view(np.int64))

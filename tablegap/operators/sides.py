@@ -55,13 +55,14 @@ def run_sides(outputs: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFram
     )
 
 
-def tally(rows: DataFrame, columns: Sequence[str] = ("x", "y")) -> DataFrame:
-    """Count rows into staged cells. A `copies` column, if there is one, weights each row."""
+def tally(rows: DataFrame, columns: Sequence[str] = ("x", "y"), also: Sequence[str] = ()) -> DataFrame:
+    """Count rows into staged cells, with any SQL aggregates `also`. A `copies` column weights its row."""
     copies = "copies" if "copies" in rows.columns else "1"
     return stage(
         rows.groupBy(*columns, "scope").agg(
             F.expr(f"sum(if(is_a, {copies}, 0)) AS rows_a"),
             F.expr(f"sum(if(is_a, 0, {copies})) AS rows_b"),
+            *map(F.expr, also),
         )
     )
 

@@ -54,7 +54,7 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
 
 def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFrame:
     """The pairs among `at_most` rows, which are read twice: `scope`, `id_a`, `id_b` and `distance`."""
-    cells = tally(rows)
+    cells = tally(rows, also=["min(if(is_a, id, NULL)) AS id_a", "min(if(is_a, NULL, id)) AS id_b"])
     rest = uneven(cells)
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
@@ -62,9 +62,21 @@ def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFr
         plan = union_all(_plan_along(axis, part, row_count(cells)) for axis, part in _by_twin_axis(rest))
     else:
         plan = _optimal_plan(rest, row_count(cells))
-    planned = join_on(cells, plan.select(*CELL, "moved").where("moved > 0"), CELL, "left")
-    copies = numbered(rows, [*CELL, "is_a"], ["id"], "copy", at_most)
-    waiting = join_on(copies, planned, CELL).selectExpr(
+    # Most cells hold one row a side at most. They know their ids, so their rows are not read again.
+    couples = cells.where("rows_a = 1 AND rows_b = 1").selectExpr("scope", "id_a", "id_b", "0D AS distance")
+    others = cells.where("rows_a != 1 OR rows_b != 1")
+    planned = stage(join_on(others, plan.select(*CELL, "moved").where("moved > 0"), CELL, "left"))
+    single = planned.where("rows_a + rows_b = 1").selectExpr(
+        "*", "rows_a = 1 AS is_a", "coalesce(id_a, id_b) AS id", "0L AS copy"
+    )
+    repeated = join_on(rows, planned.where("rows_a + rows_b > 1"), CELL)
+    copies = single.unionByName(numbered(repeated, [*CELL, "is_a"], ["id"], "copy", at_most))
+    return couples.unionByName(_pair_as_planned(copies, at_most))
+
+
+def _pair_as_planned(copies: DataFrame, at_most: int) -> DataFrame:
+    """A cell's first copies pair with their equals, the next `moved` wait at `y`, the rest at `x`."""
+    waiting = copies.selectExpr(
         "scope",
         "is_a",
         "id",

@@ -8,7 +8,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
-from urllib.parse import unquote, urlparse
+from pathlib import Path
+from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
 import pyarrow.parquet as pq
@@ -49,7 +50,7 @@ class LoopState:
         if replaced:
             replaced.remove()
         saved = frame.sparkSession.read.schema(frame.schema).parquet(self._folder.path)
-        _staged_rows[saved] = None
+        _staged_rows[saved] = _rows_in_footers(self._folder.path)
         return saved
 
 
@@ -63,18 +64,21 @@ def is_staged(frame: DataFrame) -> bool:
 
 
 def row_count(frame: DataFrame) -> int:
-    """The number of rows. A staged table is counted once, from its files' footers."""
+    """The number of rows. A staged table is counted once at most."""
     if not is_staged(frame):
         return frame.count()
     if _staged_rows[frame] is None:
-        files = [urlparse(name) for name in frame.inputFiles()]
-        if len(files) <= _FEW_FILES and all(file.scheme == "file" for file in files):
-            _staged_rows[frame] = sum(pq.read_metadata(unquote(file.path)).num_rows for file in files)
-        else:
-            _staged_rows[frame] = frame.count()
+        _staged_rows[frame] = frame.count()
     return _staged_rows[frame]
 
 
+def _rows_in_footers(folder: str) -> int | None:
+    """Count a few files on a mounted file system directly, which is faster than any job."""
+    location = urlparse(folder)
+    files = list(Path(location.path).glob("*.parquet")) if location.scheme in ("", "file") else []
+    return sum(pq.read_metadata(file).num_rows for file in files) if 0 < len(files) <= _FEW_FILES else None
+
+
 def scalar(frame: DataFrame, aggregate: str):
     """The value of one SQL aggregate over all rows."""
     return frame.selectExpr(aggregate).first()[0]

@@ -95,3 +95,11 @@ def test_the_command_line_prints_a_score_and_stores_the_pairs(spark, tmp_path, c
     main(["compare", first, second, *options, str(tmp_path / "pairs")])
     assert json.loads(capsys.readouterr().out)["distance"] == pytest.approx(2 / 3)
     assert bag(spark.read.parquet(str(tmp_path / "pairs"))) == bag([(0, 0, 1 / 3)])
+
+
+def test_the_command_line_runs_a_job_and_explains_a_wrong_name(spark, data_dir, tmp_path, capsys):
+    main(["job", "register_values.value_pair_histogram", data_dir, "--result-to", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+    with pytest.raises(SystemExit):
+        main(["job", "runs.absent", data_dir])
+    assert "no job 'runs.absent'" in capsys.readouterr().err

@@ -108,7 +108,8 @@ def test_a_threshold_makes_farther_pairs_cost_one(spark):
 @on_plans("usual", "split")
 def test_nearest_rows_break_ties_by_id_even_where_gaps_vanish_in_rounding(spark):
     dwarfed = ([(1, float(40 - n)) for n in range(40)] + [(1, 1e300)], [(2, 3.0), (1, 17.5), (None, 0.0)])
-    cases = [*CASES, dwarfed]
+    shuffled = [(1, float(n * 37 % 200)) for n in range(200)]
+    cases = [*CASES, dwarfed, ([*shuffled, (1, 2e17)], [(2, float(n)) for n in range(0, 200, 7)])]
     expected = [
         (trial, id_b, rank, id_a, distance)
         for trial, case in enumerate(cases)

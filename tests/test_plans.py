@@ -1,6 +1,7 @@
 import os
 import random
 from itertools import accumulate
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablegap import Roles, dataset_distance, distance_edges, match_rows
 from tablegap.operators.selection import metric_rows
+from tablegap.plans.folders import ScratchFolder
 from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import LoopState, row_count, stage, temporary_stages
@@ -84,6 +86,24 @@ def test_stages_lie_in_the_shared_checkpoint_folder(spark):
     assert (row_count(staged), stage(staged)) == (5, staged)
 
 
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_only_a_local_session_may_do_without_a_shared_folder(master):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, applicationId="app", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    if master == "yarn":
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            ScratchFolder(session, "stage")
+    else:
+        assert ScratchFolder(session, "stage").path.startswith(chosen[-1])
+
+
+def test_a_stage_of_many_files_is_counted_by_a_job(spark):
+    assert row_count(stage(spark.range(140, numPartitions=70))) == 140
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = LoopState()
     first = state.save(spark.range(3))

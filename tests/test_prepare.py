@@ -2,6 +2,7 @@ import pytest
 
 from tablegap import (
     Roles,
+    auction_prices,
     complete_matching,
     dataset_distance,
     exact_matches,
@@ -10,6 +11,7 @@ from tablegap import (
     match_edges,
     matching_score,
     mixed_distance,
+    numeric_score,
     pair_profile,
     row_pairs,
     select_columns,
@@ -122,6 +124,9 @@ def test_bad_arguments_are_refused_before_any_job(spark, table):
         "string with int": lambda: dataset_distance(table, table.select("w", "v", "id"), both),
         "Cannot compare map": lambda: dataset_distance(mapped, mapped, both),
         "needs numbers": lambda: dataset_distance(table, table, numeric),
+        "at least one column": lambda: select_columns(table, []),
+        "between 0 and 1": lambda: numeric_score(table, table, "v", "w", tolerance=-1),
+        "epsilon": lambda: auction_prices(table, epsilon=0),
         "value column": lambda: mixed_distance(table, table, Roles(matches=[0])),
     }
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
