@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--cols", type=int, nargs="+", required=True, help="field positions to keep, from 0")
     for role, meaning in (("values", "plain values"), ("matches", "arbitrary labels"), ("differences", "numbers")):
         compare.add_argument(f"--{role}", type=int, nargs="+", default=[], help=f"positions in --cols of {meaning}")
-    compare.add_argument("--matcher", type=Algorithm.named, default="hungarian", help="hungarian, greedy or auction")
+    compare.add_argument("--matcher", type=str.lower, choices=[each.value for each in Algorithm], default="hungarian")
     compare.add_argument("--threshold", type=float, default=1.0, help="pairs this far apart are unrelated")
     compare.add_argument("--matches-to", metavar="FOLDER", help="also write the matched pairs there, as Parquet")
 

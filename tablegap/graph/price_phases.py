@@ -17,9 +17,9 @@ _WAVES_PER_PHASE = 3
 def clear_market(arcs: Arcs, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     """Optimal flows and prices, starting from no flow."""
     network = Residual.of(arcs, len(nodes.price))
-    price = nodes.price.copy()
+    price, spare = nodes.price.copy(), _spare(network, nodes, nodes.price)
     for _ in range(_MOST_PHASES):
-        if (spare := _spare(network, nodes, price)).min() >= 0:
+        if spare.min() >= 0:
             return network.flow(), price
         to_limit = np.where((price < nodes.limit) & (nodes.low < nodes.high), nodes.limit - price, UNBOUNDED)
         rise = _shortest_paths(network, price, np.where(spare > 0, 0, to_limit))
@@ -27,8 +27,10 @@ def clear_market(arcs: Arcs, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
             break
         price += np.minimum(rise, rise[spare < 0].max())
         fitting = network.cost + price[network.tail] == price[network.head]
+        spare = _spare(network, nodes, price)
         for _ in range(_WAVES_PER_PHASE):
-            _pull_wave(network, fitting, _spare(network, nodes, price))
+            if not _pull_wave(network, fitting, spare):
+                break
     return rebalance(arcs._replace(flow=network.flow()), nodes._replace(price=price))
 
 
@@ -36,26 +38,33 @@ def _spare(network: Residual, nodes: Nodes, price: np.ndarray) -> np.ndarray:
     return np.where(price >= nodes.limit, nodes.high, nodes.low) - network.outflow()
 
 
+def _distinct(nodes: np.ndarray, node_count: int) -> np.ndarray:
+    """Each node once, without the cost of sorting."""
+    last_place, place = np.empty(node_count, np.int64), np.arange(len(nodes))
+    last_place[nodes] = place
+    return nodes[last_place[nodes] == place]
+
+
 def _shortest_paths(network: Residual, price: np.ndarray, distance: np.ndarray) -> np.ndarray | None:
     frontier = np.flatnonzero(distance < UNBOUNDED)
     for _ in range(_MOST_HOPS):
         leaving = network.open_arcs_of(frontier)
         tail, head = network.tail[leaving], network.head[leaving]
         offer = distance[tail] + network.cost[leaving] + price[tail] - price[head]
-        frontier = np.unique(head[offer < distance[head]])
+        frontier = _distinct(head[offer < distance[head]], len(distance))
         if not len(frontier):
             return distance
         np.minimum.at(distance, head, offer)
     return None
 
 
-def _pull_wave(network: Residual, fitting: np.ndarray, spare: np.ndarray) -> None:
-    """Move every shortage towards the nearest spare units, one layer of arcs at a time."""
-    seen, frontier, layers = spare > 0, np.flatnonzero(spare > 0), []
-    while len(frontier):
+def _pull_wave(network: Residual, fitting: np.ndarray, spare: np.ndarray) -> bool:
+    """Move every shortage towards the nearest spare units, layer by layer. Tells if any could move."""
+    short, seen, frontier, layers = np.flatnonzero(spare < 0), spare > 0, np.flatnonzero(spare > 0), []
+    while len(frontier) and not seen[short].all():
         leaving = network.open_arcs_of(frontier)
         layers.append(leaving[fitting[leaving] & ~seen[network.head[leaving]]])
-        frontier = np.unique(network.head[layers[-1]])
+        frontier = _distinct(network.head[layers[-1]], len(spare))
         seen[frontier] = True
     shuffle = np.random.default_rng(0).permutation
     for layer in reversed(layers):
@@ -68,3 +77,5 @@ def _pull_wave(network: Residual, fitting: np.ndarray, spare: np.ndarray) -> Non
         network.room[layer] -= units
         network.room[network.twin[layer]] += units
         np.subtract.at(spare, tail, units)
+        np.add.at(spare, head, units)
+    return seen[short].any()

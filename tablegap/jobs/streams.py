@@ -22,6 +22,8 @@ from tablegap.streaming.matching import GreedyTracker
 from tablegap.streaming.overlaps import OverlapTracker
 from tablegap.streaming.runner import DELIVERIES, replay
 
+_ARRIVAL = "unix_seconds(arrived_at)"
+
 
 def _new_folder(spark: SparkSession) -> str:
     return ScratchFolder(spark, "stream").path
@@ -45,7 +47,7 @@ def stream_label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the overlaps of clean and noisy clusters current while the runs are still writing."""
     folder, experiment = _new_folder(spark), Experiment.load(spark, data_dir, "clustering")
     tracker = OverlapTracker(experiment.pairs, folder)
-    replay(experiment.outputs.select("run_id", "record_id", "cluster_label"), tracker, folder)
+    replay(experiment.outputs.drop("written_at"), tracker, folder, arrival="row_id")
     return tracker.overlaps.read()
 
 
@@ -53,7 +55,7 @@ def stream_distance_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep bounds on every classification run's distance current as its predictions arrive."""
     folder, experiment = _new_folder(spark), Experiment.load(spark, data_dir, "classification")
     tracker = BoundsTracker(experiment.pairs, folder)
-    replay(experiment.outputs.select("run_id", "record_id", "predicted_class"), tracker, folder)
+    replay(experiment.outputs, tracker, folder)
     return tracker.bounds.read().select("run_id", "size", "exact_pairs", "lower_bound", "upper_bound")
 
 
@@ -61,7 +63,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored copy of the noisy register current from its feed of corrections."""
     folder, noisy = _new_folder(spark), load_table(spark, data_dir, "records_noisy")
     table = CorrectedTable(noisy.select("row_id", "full_name", "address", "occupation", "income"), f"{folder}/table")
-    replay(load_table(spark, data_dir, "record_changes"), lambda batch, _: table.merge(batch), folder)
+    replay(load_table(spark, data_dir, "record_changes"), lambda batch, _: table.merge(batch), folder, _ARRIVAL)
     return table.read()
 
 
@@ -69,15 +71,16 @@ def stream_nearest_clean_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each arriving correction against the clean register, and record its closest row."""
     folder = _new_folder(spark)
     tracker = ClosestRowTracker(load_table(spark, data_dir, "records_clean"), "full_name", "address", folder)
-    replay(load_table(spark, data_dir, "record_changes"), tracker, folder)
+    replay(load_table(spark, data_dir, "record_changes"), tracker, folder, _ARRIVAL)
     return tracker.results.read()
 
 
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the events for drift by scoring each day's users and event types against the last."""
-    folder, events = _new_folder(spark), load_table(spark, data_dir, "events").select("ts", "user_id", "event_type")
-    tracker = DailyDrift(events, *events.columns, folder)
-    replay(events, tracker, folder)
+    folder, columns = _new_folder(spark), ("ts", "user_id", "event_type")
+    events = load_table(spark, data_dir, "events").select("event_id", *columns)
+    tracker = DailyDrift(events, *columns, folder)
+    replay(events, tracker, folder, arrival="event_id")
     return tracker.scores.read()
 
 

@@ -121,7 +121,8 @@ def _in_shared_pools(members: DataFrame, pairs_per_member: int) -> DataFrame:
         .where("of_a * of_b > 0")
         .selectExpr("pool", f"of_a * of_b > {pairs_per_member} * (of_a + of_b) AS large")
     )
-    return members.join(stage(shared), "pool")
+    # The planner sizes exploded rows as if each group were one, and might broadcast them.
+    return members.join(stage(shared).hint("merge"), "pool")
 
 
 def _as_ends(members: DataFrame, values: str) -> list[DataFrame]:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegap.plans.folders import ScratchFolder
@@ -34,10 +35,15 @@ def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
     follow(stream, handle, checkpoint, availableNow=True).awaitTermination()
 
 
-def replay(table: DataFrame, handle: BatchHandler, folder: str, deliveries: int = DELIVERIES) -> None:
-    """Backfill from a table: deliver all of it in shuffled parts, resuming the stream for each."""
-    landing = f"{folder}/landing"
-    for part in table.randomSplit([1.0] * deliveries, seed=0):
-        part.write.mode("append").parquet(landing)
+def replay(table: DataFrame, handle: BatchHandler, folder: str, arrival: str = "xxhash64(*)") -> None:
+    """Backfill from a table: deliver all of it in parts, resuming the stream for each.
+
+    `arrival` is SQL for a number, never null, that orders the rows. By default they are shuffled.
+    """
+    landing, shares = f"{folder}/landing", [part / DELIVERIES for part in range(1, DELIVERIES)]
+    bounds = table.select(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
+    delivery = sum(((F.expr(arrival) > bound).cast("int") for bound in bounds), F.lit(0))
+    for part in range(DELIVERIES):
+        table.where(delivery == part).write.mode("append").parquet(landing)
         stream = table.sparkSession.readStream.schema(table.schema).parquet(landing)
         catch_up(stream, handle, f"{folder}/checkpoint")
