@@ -10,7 +10,7 @@ from tablegap.matchers.greedy import greedy_matching
 from tablegap.matchers.optimal import optimal_matching
 from tablegap.operators.labels import aligned_rows, label_scores
 from tablegap.operators.numeric_greedy import numeric_greedy_matches
-from tablegap.operators.numeric_matching import numeric_bounds, numeric_matches
+from tablegap.operators.numeric_matching import numeric_bounds, numeric_matches, numeric_scores
 from tablegap.operators.numeric_pairs import numeric_edges
 from tablegap.operators.scores import score_matches
 from tablegap.operators.selection import metric_rows, with_ids
@@ -62,6 +62,8 @@ def dataset_distance(
     if metric is not Metric.NUMERIC and threshold > 0.5:
         scores = label_scores if metric is Metric.LABEL else value_scores
         return scores(tally(rows), by, greedy=algorithm is Algorithm.GREEDY)
+    if metric is Metric.NUMERIC and threshold == 1 and algorithm is not Algorithm.GREEDY:
+        return numeric_scores(rows, by)
     rows = stage(with_ids(rows))
     return score_matches(rows, _matches(rows, metric, algorithm, threshold), by)
 
@@ -78,7 +80,7 @@ def match_rows(
 ) -> DataFrame:
     """The pairs behind `dataset_distance`, for the same arguments: `id_a`, `id_b`, `distance`.
 
-    Without `id_col`, an id is the row's rank from 0 by the compared columns.
+    Without `id_col`, ids are those that `index_rows` gives, ordering by the compared columns.
     """
     algorithm = Algorithm.named(algorithm)
     _check_threshold(threshold)
@@ -126,7 +128,7 @@ def numeric_score(
     if not 0 <= tolerance <= 1:
         raise ValueError("tolerance must lie between 0 and 1.")
     _, rows = metric_rows(a, b, Roles(values=[key], differences=[measure]), by=by)
-    return unscoped(numeric_bounds(rows, tolerance, per_scope=bool(by)), by)
+    return numeric_bounds(rows, tolerance, by)
 
 
 def match_edges(edges: DataFrame, algorithm: str | Algorithm = "hungarian", by: Sequence[str] = ()) -> DataFrame:

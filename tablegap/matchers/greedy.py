@@ -16,6 +16,7 @@ from tablegap.graph.links import ENDS
 from tablegap.matchers.edge_table import EDGE, as_links, residual_edges, scoped_edges
 from tablegap.operators.sides import unscoped
 from tablegap.plans.groups import shrink
+from tablegap.plans.joins import join_on
 from tablegap.plans.limits import TASK_ROWS
 from tablegap.plans.scans import first_per_key, numbered
 from tablegap.plans.staging import row_count, stage, union_all
@@ -34,7 +35,7 @@ def greedy_matching(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _take_mutual_favourites(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     of_a, of_b = (first_per_key(edges, [side, "scope"], _ORDER, 1).drop("place") for side in ("id_a", "id_b"))
-    taken = stage(of_a.join(of_b, ["id_a", "id_b", "scope"], "left_semi"))
+    taken = stage(join_on(of_a, of_b, ["id_a", "id_b", "scope"], "left_semi"))
     return taken, residual_edges(edges, taken, ["scope"])
 
 

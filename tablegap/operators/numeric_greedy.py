@@ -58,7 +58,7 @@ def _members(pairs: DataFrame, *kept: str) -> DataFrame:
 
 
 def _without(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    return rows.join(_members(pairs), _ROW, "left_anti")
+    return join_on(rows, _members(pairs), _ROW, "left_anti")
 
 
 def _levelled(rows: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
     """A task's worth of the rows that look closest, each with the nearest other as `deadline`."""
     ranked = numbered(candidates, ["scope"], ["distance", "span", "id_a", "id_b"], "turn")
     chosen = _members(ranked.where(f"2 * turn < {TASK_ROWS.of(free)}")).distinct()
-    marked = free.join(chosen.withColumn("chosen", F.lit(True)), _ROW, "left")
+    marked = join_on(free, chosen.withColumn("chosen", F.lit(True)), _ROW, "left")
     waiting = {
         f"{where}_{side}": Scan(extreme, f"if(chosen IS NULL AND {test}, y, NULL)", where == "after")
         for where, extreme in (("before", "max"), ("after", "min"))
@@ -116,7 +116,7 @@ def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy(*_ROW)
         .agg(F.expr(f"min(least({before}, {after})) AS deadline"))
     )
-    return stage(free.join(deadlines, _ROW))
+    return stage(join_on(free, deadlines, _ROW))
 
 
 def _sweep(rows: DataFrame, at_most: int | None = None) -> DataFrame:

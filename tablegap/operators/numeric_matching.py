@@ -4,6 +4,8 @@ Nearly every pair of rows is closer than 1 here, so no edge table is built. Equa
 which the triangle inequality allows, and the rest is a flow along lines (see `graph.lines`).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,17 @@ from tablegap.graph.lines import flow_along_lines
 from tablegap.graph.lines_in_task import CROSSING
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
-from tablegap.operators.sides import CELL, tally, uneven
+from tablegap.operators.scores import add_up, row_counts, scored
+from tablegap.operators.sides import CELL, quoted, tally, uneven
 from tablegap.operators.twins import merge_twins
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import row_count, stage, union_all
 
-# Positions per unit of scaled gap. A step along a key's line costs 2, so a gap of 1 costs UNIT.
-_POSITIONS = CROSSING
+# Positions per unit of scaled gap. A gap of 1 then costs a hair over UNIT on either line, so that
+# a pair at distance 1 is never made.
+_POSITIONS = CROSSING + 4
 
 # Two rows with null keys are not equal, so their cells are kept apart by side.
 _KEYLESS_SIDE = "if(x IS NULL, is_a, NULL) AS keyless_side"
@@ -55,46 +59,55 @@ def numeric_matches(rows: DataFrame) -> DataFrame:
     )
 
 
-def numeric_bounds(rows: DataFrame, tolerance: float = 0.0, per_scope: bool = True) -> DataFrame:
+def numeric_scores(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The scores of an optimal matching (see `scores`), without its pairs."""
+    return scored(_score_parts(rows, step=0), by)
+
+
+def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) -> DataFrame:
     """Row counts, `size`, and bounds on the optimal score that are at most `tolerance` apart.
 
     Measures are snapped to a grid, after which most keys have twins. The flow problem then
     depends on the tolerance rather than on the number of rows. `match_cost` is its total for
     giving every row of the smaller side a partner, and `distance` the score that follows.
     """
-    rows = stage(rows)
-    cells = tally(_placed(rows), _PLACE)
-    rest, step = uneven(cells), int(_POSITIONS * tolerance * 0.49)
-    parts = [
-        rows.selectExpr("scope", "int(is_a) AS rows_a", "int(NOT is_a) AS rows_b"),
-        cells.selectExpr("scope", "least(rows_a, rows_b) AS equal", "rows_a AS usable_a", "rows_b AS usable_b"),
-    ]
-    if step:
-        snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
-        cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), _PLACE)
-        parts.append(cells.selectExpr("scope", "least(rows_a, rows_b) AS gain"))
-        rest = _without_twins(uneven(cells))
-    parts.append(_solve(rest).selectExpr("scope", "greatest(traded, 0) - cost AS gain"))
-
-    added = union_all(parts, pad=True)
-    totals = added.groupBy(["scope"] if per_scope else []).agg(
-        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in added.columns if name != "scope"]
+    step = int(_POSITIONS * tolerance * 0.49)
+    totals = add_up(_score_parts(rows, step), by).selectExpr(
+        "*",
+        "matched - exact_pairs - cost AS gain",
+        "least(usable_a, usable_b) - exact_pairs AS unequal_pairs",
+        # Snapping changes the cost of each pair of unequal rows by a step at most.
+        f"unequal_pairs * {step / _POSITIONS}D AS error",
     )
-    # Snapping changes the cost of each pair of unequal rows by a step at most.
-    unequal = "(least(usable_a, usable_b) - equal)"
-    error = f"{unequal} * {step / _POSITIONS}D"
 
     def score(gain: str) -> str:
-        return f"1 - (equal + greatest(0, least({gain}, {unequal}))) / greatest(size, 1)"
+        return f"1 - (exact_pairs + greatest(0, least({gain}, unequal_pairs))) / greatest(size, 1)"
 
     return totals.selectExpr(
-        "*",
+        *map(quoted, by),
+        "rows_a",
+        "rows_b",
         "greatest(rows_a, rows_b) AS size",
-        "least(rows_a, rows_b) - equal - gain AS match_cost",
+        "least(rows_a, rows_b) - matched + cost AS match_cost",
         f"{score('gain')} AS distance",
-        f"{score(f'gain + {error}')} AS lower_bound",
-        f"{score(f'gain - {error}')} AS upper_bound",
-    ).drop("equal", "usable_a", "usable_b", "gain")
+        f"{score('gain + error')} AS lower_bound",
+        f"{score('gain - error')} AS upper_bound",
+    )
+
+
+def _score_parts(rows: DataFrame, step: int) -> list[DataFrame]:
+    """What a score adds up, and the `usable` rows, with unequal rows snapped to multiples of `step`."""
+    rows = stage(rows)
+    cells = tally(_placed(rows), _PLACE)
+    paired, rest = "least(rows_a, rows_b) AS matched", uneven(cells)
+    equal = cells.selectExpr("scope", paired, "matched AS exact_pairs", "rows_a AS usable_a", "rows_b AS usable_b")
+    parts = [row_counts(rows), equal]
+    if step:
+        snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
+        cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), _PLACE)
+        parts.append(cells.selectExpr("scope", paired))
+        rest = _without_twins(uneven(cells))
+    return [*parts, _solve(rest).selectExpr("scope", "greatest(traded, 0) AS matched", "cost")]
 
 
 def _placed(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from tablegap.operators.sides import quoted, scope_of, stack, unscoped
 from tablegap.plans.joins import join_on
 from tablegap.plans.staging import stage, union_all
 
-_TOTALS = {"rows_a": "long", "rows_b": "long", "matched": "long", "exact_pairs": "long", "cost": "double"}
 _SCORES = (
     "size",
     "matched",
@@ -33,28 +32,29 @@ def match_totals() -> list[Column]:
     ]
 
 
-def scored(parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
-    """Add up tables that each hold `scope` and some of a score's totals, and score the sums.
+def add_up(parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Sum all columns of tables that each hold `scope` and some of them.
 
     Without `by` the result is exactly one row, even for empty input.
     """
-    complete = union_all(
-        part.selectExpr(
-            "scope",
-            *[f"cast({n if n in part.columns else 0} AS {kind}) AS {n}" for n, kind in _TOTALS.items()],
-        )
-        for part in parts
-    )
-    keys = [quoted(name) for name in by]
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TOTALS]
-    totals = unscoped(complete, by).groupBy(*keys).agg(*sums)
-    return totals.withColumn("size", F.greatest("rows_a", "rows_b")).selectExpr(*keys, "rows_a", "rows_b", *_SCORES)
+    together = union_all(parts, pad=True)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in together.columns if name != "scope"]
+    return unscoped(together, by).groupBy(*map(quoted, by)).agg(*sums)
+
+
+def scored(parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Score `parts` that add up to `rows_a`, `rows_b`, `matched`, `exact_pairs` and `cost`."""
+    totals = add_up(parts, by).withColumn("size", F.greatest("rows_a", "rows_b"))
+    return totals.selectExpr(*map(quoted, by), "rows_a", "rows_b", *_SCORES)
+
+
+def row_counts(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("scope", "int(is_a) AS rows_a", "int(NOT is_a) AS rows_b")
 
 
 def score_matches(rows: DataFrame, matches: DataFrame, by: Sequence[str]) -> DataFrame:
     """The scores of scoped `matches` among `rows`."""
-    counts = rows.selectExpr("scope", "int(is_a) AS rows_a", "int(NOT is_a) AS rows_b")
-    return scored([counts, matches.groupBy("scope").agg(*match_totals())], by)
+    return scored([row_counts(rows), matches.groupBy("scope").agg(*match_totals())], by)
 
 
 def match_report(a: DataFrame, b: DataFrame, matches: DataFrame, id_col: str, by: Sequence[str] = ()) -> DataFrame:

@@ -2,8 +2,8 @@
 
 *Rows* hold both tables: `scope`, `is_a`, the compared columns (`x` and `y` for the two-column
 metrics) and `id` where pairs are wanted. *Cells* count equal rows: `scope`, the compared columns,
-`rows_a` and `rows_b`. `scope` is a struct of the `by` columns. Rows only ever meet within their
-scope, so one job runs any number of comparisons.
+`rows_a` and `rows_b`. `scope` packs the `by` columns into one, and may be null. Rows only ever
+meet within their scope, so one job runs any number of comparisons.
 """
 
 from collections.abc import Sequence
@@ -26,14 +26,15 @@ def plain_names(columns: Sequence) -> dict:
 
 
 def scope_of(by: Sequence[str]) -> Column:
-    fields = ", ".join(map(quoted, by)) or "true AS whole_table"
-    return F.expr(f"struct({fields}) AS scope")
+    """A struct is slower to hash and sort, so it is used only for several columns."""
+    fields = ", ".join(map(quoted, by))
+    return F.expr(f"struct({fields}) AS scope" if len(by) > 1 else f"{fields or 'true'} AS scope")
 
 
 def unscoped(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Turn `scope` back into the `by` columns."""
-    others = [quoted(name) for name in frame.columns if name != "scope"]
-    return frame.select(*[f"scope.{quoted(name)}" for name in by], *others)
+    unpacked = [f"scope.{quoted(name)}" if len(by) > 1 else f"scope AS {quoted(name)}" for name in by]
+    return frame.selectExpr(*unpacked, *[quoted(name) for name in frame.columns if name != "scope"])
 
 
 def stack(a: DataFrame, b: DataFrame, by: Sequence[str] = (), **columns: str) -> DataFrame:

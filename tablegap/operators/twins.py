@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.keys import set_key
+from tablegap.plans.groups import has_group_over
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.staging import row_count, stage
@@ -19,7 +20,9 @@ def _counts(cells: DataFrame) -> list[str]:
 
 
 def worth_merging(cells: DataFrame) -> bool:
-    return row_count(cells) > PIECE_ROWS.of(cells)
+    """Merging takes a few jobs of its own, which a handful of small scopes does not repay."""
+    piece = PIECE_ROWS.of(cells)
+    return row_count(cells) > 5 * piece or has_group_over(cells, ["scope"], piece)
 
 
 def families(cells: DataFrame) -> DataFrame:

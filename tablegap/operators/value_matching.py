@@ -36,9 +36,7 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
         plan = _optimal_plan(stage(union_all(merged)))
     else:
         plan = _optimal_plan(rest, row_count(cells))
-    exact = cells.selectExpr(
-        "*", "least(rows_a, rows_b) AS matched", "least(rows_a, rows_b) AS exact_pairs"
-    )
+    exact = cells.selectExpr("scope", "rows_a", "rows_b", "least(rows_a, rows_b) AS matched", "matched AS exact_pairs")
     waiting = plan.selectExpr(
         "scope",
         "surplus",

@@ -49,16 +49,16 @@ GRAPHS = {"small": small_graphs(), "stubborn": stubborn_graphs()}
 
 
 def graphs_for(spark, plan):
-    """Edge lists as one table with a `trial` column, and their cost matrices."""
+    """Edge lists as one table with a `trial` column, null for the first, and their cost matrices."""
     lists = GRAPHS["stubborn" if plan == "distributed" else "small"]
-    rows = [(*edge, trial) for trial, edges in enumerate(lists) for edge in edges]
+    rows = [(*edge, trial or None) for trial, edges in enumerate(lists) for edge in edges]
     return frame(spark, rows, f"{SCHEMA}, trial int"), [brute_force.edge_costs(edges) for edges in lists]
 
 
 def per_trial(matcher, spark, plan):
     table, all_costs = graphs_for(spark, plan)
     rows = grouped(matcher(table, by=BY))
-    return [([(r.id_a, r.id_b, r.distance) for r in rows[trial]], costs) for trial, costs in enumerate(all_costs)]
+    return [([(r.id_a, r.id_b, r.distance) for r in rows[n or None]], costs) for n, costs in enumerate(all_costs)]
 
 
 @on_plans("usual", "split", "distributed")
@@ -92,7 +92,7 @@ def test_auction_prices_leave_no_bidder_envious(spark, plan):
     table, all_costs = graphs_for(spark, plan)
     lots = grouped(auction_prices(table, 0.001, BY))
     for trial, costs in enumerate(all_costs):
-        brute_force.check_auction(lots[trial], costs, 0.001)
+        brute_force.check_auction(lots[trial or None], costs, 0.001)
 
 
 @on_plans("distributed")

@@ -45,10 +45,13 @@ def pairs_of(rows):
 
 
 @on_plans("usual", "split")
-def test_optimal_pairs_equal_brute_force(spark):
-    matches = grouped(match_rows(*case_tables(spark, CASES, SCHEMA), ROLES, **PER_TRIAL))
+def test_optimal_pairs_and_score_equal_brute_force(spark):
+    a, b = case_tables(spark, CASES, SCHEMA)
+    matches = grouped(match_rows(a, b, ROLES, **PER_TRIAL))
+    scores = grouped(dataset_distance(a, b, ROLES, by=["trial"]))
     for trial, costs in enumerate(COSTS):
-        brute_force.check_optimal(pairs_of(matches[trial]), costs)
+        best = brute_force.check_optimal(pairs_of(matches[trial]), costs)
+        assert (scores[trial][0].distance, scores[trial][0].matched) == (pytest.approx(best), len(matches[trial]))
 
 
 @on_plans("usual")

@@ -17,10 +17,11 @@ from tablegap import (
     select_columns,
     value_distance,
 )
+from tablegap.api import match_rows
 from tablegap.operators.pairing import mark_conflicts
 from tablegap.operators.row_pairs import column_differences
 from tablegap.roles import Metric
-from tests.helpers import bag, frame, on_plans
+from tests.helpers import bag, frame, grouped, on_plans
 
 EDGES = "id_a long, id_b long, distance double"
 
@@ -136,3 +137,16 @@ def test_bad_arguments_are_refused_before_any_job(spark, table):
             attempt()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not jobs("refused")
+
+
+@pytest.mark.parametrize("algorithm", ["hungarian", "greedy"])
+@pytest.mark.parametrize("roles", [Roles([0, 1]), Roles([0], [1]), Roles([0], [], [1])])
+@on_plans("split")
+def test_null_is_a_group_like_any_other(spark, roles, algorithm):
+    a, b = (
+        spark.range(rows).selectExpr("id % 4 AS v", f"id % {values} AS w", "id", "explode(array(NULL, 0)) AS g")
+        for rows, values in ((24, 5), (20, 7))
+    )
+    groups = grouped(match_rows(a, b, roles, algorithm=algorithm, id_col="id", by=["g"]), "g")
+    gains = [sum(1 - row.distance for row in groups[key]) for key in (None, 0)]
+    assert gains[0] == pytest.approx(gains[1]) and gains[0] > 10
