@@ -44,10 +44,13 @@ def flow_along_lines(cells: DataFrame) -> DataFrame:
     return solved.unionByName(_refine(oversized, stage(flow_along_lines(_thinned(oversized)))))
 
 
+def as_lines(rows: DataFrame) -> DataFrame:
+    """Add what a task needs to tell scopes and keys of any type apart: `problem`, `line`, `keyed`."""
+    return rows.withColumns({"problem": node_key(), "line": node_key("x"), "keyed": F.isnotnull("x")})
+
+
 def _solve_in_tasks(cells: DataFrame, rows: int) -> DataFrame:
-    named = cells.select(
-        *_CELL, node_key().alias("problem"), node_key("x").alias("line"), F.expr("x IS NOT NULL AS keyed")
-    )
+    named = as_lines(cells.select(*_CELL))
     outputs = ", ".join(f"{name} {kind}" for name, kind in SOLUTION.items())
     solved = per_group(named, "problem", ["line", "y", "surplus"], solve_lines, outputs, rows)
     return solved.select(*_CELL, *SOLUTION)

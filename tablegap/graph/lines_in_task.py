@@ -17,11 +17,27 @@ THINNING = 2 / 3
 SOLUTION = {"traded": "long", "crossed": "long", "cost": "double", "price": "long", "common_price": "long"}
 
 
-def solve_lines(pack: Pack) -> list[np.ndarray]:
-    """The `SOLUTION` for cells sorted by `problem`, `line` and `y`."""
+def _cells_of(pack: Pack) -> pd.DataFrame:
     cells = pd.DataFrame({name: pack[name] for name in ("keyed", "y", "surplus")})
     cells["problem"], cells["line"] = pack.codes("problem")[0], pack.codes("line")[0]
-    cells["spot"] = cells.groupby(["problem", "y"]).ngroup()
+    return cells.assign(spot=cells.groupby(["problem", "y"]).ngroup())
+
+
+def gains_at_prices(pack: Pack) -> tuple[np.ndarray]:
+    """What each cell gains if the common line takes and gives any amount at its `common_price`."""
+    cells = _cells_of(pack)
+    network, surplus = _Network.of(cells), pack["surplus"]
+    price = pack["common_price"][network.cell_of_node]
+    nodes = trading_nodes(surplus[network.cell_of_node], price)
+    spots = slice(len(cells), None)
+    nodes.low[spots], nodes.high[spots], nodes.limit[spots] = -UNBOUNDED, UNBOUNDED, price[spots]
+    price = rebalance(network.arcs, nodes)[1][: len(cells)] / UNIT
+    return (np.maximum(surplus * np.where(surplus > 0, price, price - 1), 0),)
+
+
+def solve_lines(pack: Pack) -> list[np.ndarray]:
+    """The `SOLUTION` for cells sorted by `problem`, `line` and `y`."""
+    cells = _cells_of(pack)
     first_spot = cells.groupby("problem")["spot"].transform("min")
     rank = cells["spot"] - first_spot
     copies = [cells]
@@ -44,7 +60,7 @@ def _thinned(cells: pd.DataFrame, bucket: pd.Series) -> pd.DataFrame:
         moment=cells["surplus"] * cells["y"].astype(float),
     )
     sums = marked.groupby(group)[["moment", "surplus"]].transform("sum")
-    central_first = marked.iloc[np.argsort(abs(marked["y"] - sums["moment"] / sums["surplus"]))]
+    central_first = marked.assign(off=abs(marked["y"] - sums["moment"] / sums["surplus"])).sort_values("off")
     by_line = central_first.groupby(group, as_index=False).agg({"cell": "first", "surplus": "sum"})
     traits = pd.util.hash_pandas_object(by_line[["keyed", "bucket"]], index=False)
     family = traits.groupby(by_line["line"]).transform("sum")

@@ -58,7 +58,7 @@ def classify_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def regress_and_compare(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Fit income on each copy, and score the two sets of predictions to within `tolerance`."""
     fits = [fit_linear(side, ["schooling", "weekly_hours"], "income") for side in load_register(spark, data_dir)]
-    score = numeric_score(*(fit.predictions for fit in fits), "record_id", "prediction", 2 * tolerance)
+    score = numeric_score(*(fit.predictions for fit in fits), "record_id", "prediction", tolerance)
     rows = [
         F.struct(
             F.lit(side).alias("side"),

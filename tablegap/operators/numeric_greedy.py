@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.distances import gap_cost
 from tablegap.functions.keys import node_key
+from tablegap.graph.lines import as_lines
 from tablegap.matchers.edge_table import EDGE
 from tablegap.operators.numeric_scale import measurable, on_both_lines
 from tablegap.plans.groups import has_group_over, shrink, split_groups
@@ -121,15 +122,10 @@ def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _sweep(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Match each level, or each scope if the rows have no levels, inside a task."""
-    by_level = "level" in rows.columns
-    named = rows.withColumns(
-        {
-            "problem": node_key("x", "level") if by_level else node_key(),
-            "place": F.col("place") if by_level else F.lit(0),
-            "line": node_key("x"),
-            "keyed": F.isnotnull("x"),
-        }
-    )
+    if "level" in rows.columns:
+        named = as_lines(rows).withColumn("problem", node_key("x", "level"))
+    else:
+        named = as_lines(rows).withColumn("place", F.lit(0))
     outputs = f"id_b {rows.schema['id'].dataType.simpleString()}, distance double"
     swept = per_group(named, "problem", _ALONG, _sweep_in_task, outputs, at_most)
     return swept.where("is_a AND distance < 1").selectExpr("scope", "id AS id_a", "id_b", "distance")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.distances import gap_cost
 from tablegap.graph.lines import flow_along_lines
+from tablegap.graph.lines_bracket import bracket_along_lines
 from tablegap.graph.lines_in_task import CROSSING
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
 from tablegap.operators.scores import add_up, row_counts, scored
 from tablegap.operators.sides import CELL, quoted, tally, uneven
 from tablegap.operators.twins import merge_twins
+from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import Scan, numbered, running
@@ -30,6 +32,10 @@ _POSITIONS = CROSSING + 4
 _KEYLESS_SIDE = "if(x IS NULL, is_a, NULL) AS keyless_side"
 _PLACE = ("x", "y", "keyless_side")
 
+# How a tolerance is spent: on the grid, in either direction, and on not quite finishing the flow.
+_GRID_SHARE = 0.4
+_FLOW_SHARE = 0.19
+
 # Trimming leaves up to four rows of the larger side per row of the smaller.
 _LOPSIDED = 6
 
@@ -61,7 +67,7 @@ def numeric_matches(rows: DataFrame) -> DataFrame:
 
 def numeric_scores(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The scores of an optimal matching (see `scores`), without its pairs."""
-    return scored(_score_parts(rows, step=0), by)
+    return scored(_score_parts(rows, tolerance=0), by)
 
 
 def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) -> DataFrame:
@@ -71,13 +77,12 @@ def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) ->
     depends on the tolerance rather than on the number of rows. `match_cost` is its total for
     giving every row of the smaller side a partner, and `distance` the score that follows.
     """
-    step = int(_POSITIONS * tolerance * 0.49)
-    totals = add_up(_score_parts(rows, step), by).selectExpr(
+    totals = add_up(_score_parts(rows, tolerance), by).selectExpr(
         "*",
         "matched - exact_pairs - cost AS gain",
         "least(usable_a, usable_b) - exact_pairs AS unequal_pairs",
         # Snapping changes the cost of each pair of unequal rows by a step at most.
-        f"unequal_pairs * {step / _POSITIONS}D AS error",
+        f"unequal_pairs * {tolerance * _GRID_SHARE}D AS error",
     )
 
     def score(gain: str) -> str:
@@ -90,24 +95,36 @@ def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) ->
         "greatest(rows_a, rows_b) AS size",
         "least(rows_a, rows_b) - matched + cost AS match_cost",
         f"{score('gain')} AS distance",
-        f"{score('gain + error')} AS lower_bound",
+        f"{score('gain + error + more')} AS lower_bound",
         f"{score('gain - error')} AS upper_bound",
     )
 
 
-def _score_parts(rows: DataFrame, step: int) -> list[DataFrame]:
-    """What a score adds up, and the `usable` rows, with unequal rows snapped to multiples of `step`."""
+def _score_parts(rows: DataFrame, tolerance: float) -> list[DataFrame]:
+    """What a score adds up, the `usable` rows, and how much `more` the flow on the grid might gain."""
     rows = stage(rows)
     cells = tally(_placed(rows), _PLACE)
     paired, rest = "least(rows_a, rows_b) AS matched", uneven(cells)
     equal = cells.selectExpr("scope", paired, "matched AS exact_pairs", "rows_a AS usable_a", "rows_b AS usable_b")
     parts = [row_counts(rows), equal]
-    if step:
+    if step := int(_POSITIONS * tolerance * _GRID_SHARE):
         snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
         cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), _PLACE)
         parts.append(cells.selectExpr("scope", paired))
-        rest = _without_twins(uneven(cells))
-    return [*parts, _solve(rest).selectExpr("scope", "greatest(traded, 0) AS matched", "cost")]
+        bracketed, rest = _bracket_oversized(stage(_without_twins(uneven(cells))), tolerance * _FLOW_SHARE)
+        parts += bracketed
+    return [*parts, _solve(rest).selectExpr("scope", "greatest(traded, 0) AS matched", "cost", "0D AS more")]
+
+
+def _bracket_oversized(rest: DataFrame, tolerance: float) -> tuple[list[DataFrame], DataFrame]:
+    """Totals for the scopes that are still large but can be bracketed closely enough, and the other cells."""
+    _, oversized = split_groups(rest, ["scope"], PIECE_ROWS.of(rest))
+    if oversized is None:
+        return [], rest
+    larger_side = "greatest(sum(greatest(surplus, 0)), sum(greatest(-surplus, 0)))"
+    allowed = oversized.groupBy("scope").agg(F.expr(f"{larger_side} * {tolerance}D AS allowed"))
+    close = stage(join_on(bracket_along_lines(oversized), allowed, ["scope"]).where("more <= allowed").drop("allowed"))
+    return [close], join_on(rest, close, ["scope"], "left_anti")
 
 
 def _placed(rows: DataFrame) -> DataFrame:

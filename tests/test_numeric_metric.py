@@ -75,6 +75,18 @@ def test_bounds_enclose_the_optimum(spark, tolerance):
             assert score.match_cost == pytest.approx(min(costs.shape) - brute_force.best_gain(1 - costs))
 
 
+@on_plans("usual")
+def test_replicas_bracket_keys_too_varied_to_have_twins(spark):
+    rng = random.Random(6)
+    case = [(key, rng.uniform(0, 6)) for key in range(700)], [(key, rng.uniform(0, 9)) for key in [*range(400)] * 2]
+    tables = case_tables(spark, [case], SCHEMA)
+    with settings(spark, {"spark.tablegap.pieceRows": 1000}):
+        score = numeric_score(*tables, "v", "w", tolerance=0.1).first()
+    on_grid = numeric_score(*tables, "v", "w", tolerance=0.1).first()
+    assert score.lower_bound < on_grid.lower_bound <= brute_force.best_score(brute_force.numeric_costs(*case))
+    assert on_grid.upper_bound < score.upper_bound <= score.lower_bound + 0.1
+
+
 @on_plans("usual", "split")
 def test_greedy_leaves_no_closer_pair_open(spark):
     matches = grouped(match_rows(*case_tables(spark, CASES, SCHEMA), ROLES, algorithm="greedy", **PER_TRIAL))
