@@ -14,7 +14,6 @@ from tablegap.plans.staging import row_count, stage
 from tablegap.plans.tasks import Pack, Routine, per_group
 
 
-
 def _first_nodes(pack: Pack) -> tuple:
     src, dst = pack.codes(*ENDS)
     root = np.arange(max(src.max(), dst.max()) + 1)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.distances import differing_count
-from tablegap.functions.keys import key_halves, node_key
+from tablegap.functions.keys import key_halves, node_key, set_key
 from tablegap.graph.market import UNIT
 from tablegap.plans.joins import Join, join_on, pair_join
-from tablegap.plans.staging import stage
+from tablegap.plans.staging import stage, union_all
 
 ARC = ["scope", "src", "dst", "src_supply", "dst_supply"]
 
@@ -143,31 +143,39 @@ def _verified(members: DataFrame, columns: Sequence[str], max_differing: int, jo
 
 
 def _junction_arcs(members: DataFrame, layout: Layout) -> DataFrame:
-    """Members walk to their point, and on to the middle of each power-of-two interval around it.
+    """Legs lead from `near` a member to `far` from it: outwards for A, and inwards for B."""
+    members = stage(members.withColumn("spot", node_key("pool", "is_a", "point")))
+    return union_all([*_legs_to_spots(members), _legs_to_junctions(members, layout)], pad=True).selectExpr(
+        "scope",
+        "if(is_a, near, far) AS src",
+        "if(is_a, far, near) AS dst",
+        "greatest(supply, 0) AS src_supply",
+        "least(supply, 0) AS dst_supply",
+        "coalesce(cost, 0) AS cost",
+    )
+
+
+def _legs_to_spots(members: DataFrame) -> list[DataFrame]:
+    """Groups with the same spots share one gate to them, so each needs but one arc of its own."""
+    gates = members.groupBy("node", "scope", "is_a", "supply").agg(set_key("spot").alias("spots"))
+    gates = stage(gates.withColumn("gate", node_key("spots")))
+    onwards = members.join(gates.select("node", "gate"), "node")
+    return [
+        gates.selectExpr("scope", "is_a", "node AS near", "gate AS far", "supply"),
+        onwards.selectExpr("scope", "is_a", "gate AS near", "spot AS far").distinct(),
+    ]
+
+
+def _legs_to_junctions(members: DataFrame, layout: Layout) -> DataFrame:
+    """From each spot to the middle of each power-of-two interval around its point.
 
     Any two points have such a middle between them, so meeting there costs nothing extra.
     """
-    members = members.withColumn("spot", node_key("pool", "is_a", "point"))
     walks = members.select("scope", "pool", "is_a", "mask", "point", "spot").distinct()
-    widths = [2 << level for level in range((2 * layout.steps).bit_length())]
+    widths = [1 << level for level in range((4 * layout.steps).bit_length())]
     for axis in range(len(layout.numbers)):
-        middles = ", ".join(f"point[{axis}] div {width} * {width} + {width // 2}" for width in [1, *widths])
+        middles = ", ".join(f"point[{axis}] div {width} * {width} + {width // 2}" for width in widths)
         walks = walks.withColumn(f"middle_{axis}", F.expr(f"explode(array_distinct(array({middles})))"))
     middle = _points([f"middle_{axis}" for axis in range(len(layout.numbers))])
-    to_spots = members.selectExpr("scope", "is_a", "node AS near", "spot AS far", "supply", "0L AS cost")
-    to_junctions = walks.withColumn("far", node_key("pool", middle)).selectExpr(
-        "scope",
-        "is_a",
-        "spot AS near",
-        "far",
-        "0L AS supply",
-        layout.cost("if(is_a, bit_count(mask), 0)", "point", middle),
-    )
-    return to_spots.unionByName(to_junctions).selectExpr(
-        "scope",
-        "if(is_a, near, far) AS src",
-        "if(is_a, far, near) AS dst",
-        "greatest(supply, 0) AS src_supply",
-        "least(supply, 0) AS dst_supply",
-        "cost",
-    )
+    cost = layout.cost("if(is_a, bit_count(mask), 0)", "point", middle)
+    return walks.withColumn("far", node_key("pool", middle)).selectExpr("scope", "is_a", "spot AS near", "far", cost)
