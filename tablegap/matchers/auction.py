@@ -115,7 +115,10 @@ def _bid_once(edges: DataFrame, lots: DataFrame, step: float) -> DataFrame:
 
 
 def _sell_piece(pack: Pack, final_step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bid with ever finer steps. Lots left unsold at a price bid for owners in the same way."""
+    """Bid with ever finer steps. Lots left unsold at a price bid for owners in the same way.
+
+    A node's `share` is its profit if it is a bidder, and its price if it is a lot.
+    """
     ends, gains = pack.codes(*ENDS), pack["gain"]
     options = defaultdict(list)
     for bidder, lot, gain in zip(*ends.tolist(), gains.tolist()):
@@ -132,6 +135,7 @@ def _sell_piece(pack: Pack, final_step: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bid_until_quiet(queue: list, options: dict, share: list, partner: list, step: int) -> None:
+    """Each queued node gives up its partner and bids. Whoever it displaces joins the queue."""
     for node in queue:
         if partner[node] >= 0:
             partner[partner[node]] = -1

@@ -34,7 +34,7 @@ def label_mapping(a: DataFrame, b: DataFrame, value: str, label: str, by: Sequen
 
 def relabel(frame: DataFrame, label: str, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Replace `label` by its `label_to` in `mapping`; a label without a partner becomes null."""
-    lookup = mapping.selectExpr(*by, f"label_from AS {quoted(label)}", "label_to AS _new_label")
+    lookup = mapping.selectExpr(*map(quoted, by), f"label_from AS {quoted(label)}", "label_to AS _new_label")
     renamed = join_on(frame, lookup, [label, *by], "left")
     return renamed.withColumn(label, F.col("_new_label")).drop("_new_label")
 

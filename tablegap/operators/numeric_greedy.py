@@ -40,14 +40,11 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
     # Up to 0.5, only rows of one key compete.
     keyed = free.where("x IS NOT NULL").withColumn("deadline", F.lit(0.5))
     free = take(_match_levels(_levelled(keyed, row_count(free))))
-    if has_group_over(free, ["scope"], PIECE_ROWS.of(free)):
-        # From there the common line is alone, up to the closest pair that any key still holds.
-        within_keys = _neighbours(_levelled(free.where("x IS NOT NULL")))
-        deadlines = within_keys.groupBy("scope").agg(F.expr("min(distance) AS deadline"))
-        common = join_on(on_both_lines(free).where("x IS NULL"), stage(deadlines), ["scope"], "left")
-        free = take(_match_levels(_levelled(common.fillna(1.0, ["deadline"]))))
-    # Beyond that, both kinds of pair take turns and must be swept in order, a task's worth at a time.
-    while has_group_over(free, ["scope"], TASK_ROWS.of(free)):
+    while has_group_over(free, ["scope"], PIECE_ROWS.of(free)):
+        free = take(_match_levels(_common_line_while_alone(free)))
+        if not has_group_over(free, ["scope"], TASK_ROWS.of(free)):
+            break
+        # Where both kinds of pair take turns they must be swept in order, a task's worth at a time.
         candidates = stage(_neighbours(_levelled(on_both_lines(free))))
         free = stage(join_on(free, stage(candidates.select("scope").distinct()), ["scope"], "left_semi"))
         free = take(_sweep(_next_in_line(free, candidates)))
@@ -67,6 +64,14 @@ def _levelled(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     return counted.withColumn("level", F.expr("level + int(NOT is_a)"))
 
 
+def _common_line_while_alone(free: DataFrame) -> DataFrame:
+    """The levels of the common line, with the closest pair that any key still holds as `deadline`."""
+    within_keys = _neighbours(_levelled(free.where("x IS NOT NULL")))
+    deadlines = stage(within_keys.groupBy("scope").agg(F.expr("min(distance) AS deadline")))
+    common = join_on(on_both_lines(free).where("x IS NULL"), deadlines, ["scope"], "left")
+    return _levelled(common.fillna(1.0, ["deadline"]))
+
+
 def _neighbours(levelled: DataFrame) -> DataFrame:
     """Each row with the next of its level. At equal distance, the shorter `span` goes first."""
     following = Scan("min", "struct(place, y, id)", backward=True, skip_own=True)

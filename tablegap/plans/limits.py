@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-MAX_PARTITIONS = 100_000
+_MOST_PARTITIONS = 100_000
+_FEWEST_ROWS_PER_CORE = 200
 
 
 class Limit(NamedTuple):
@@ -31,6 +32,6 @@ TASK_ROWS = Limit("spark.tablegap.taskRows", 2_000_000)
 
 
 def partitions_for(frame: DataFrame, rows: float, rows_each: int) -> int:
-    """Enough partitions to hold `rows` at `rows_each` apiece, and to keep every core busy."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return int(min(max(cores, rows // rows_each + 1), MAX_PARTITIONS))
+    """Enough partitions to hold `rows` at `rows_each` apiece, and to keep the cores usefully busy."""
+    busy_cores = min(frame.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_CORE)
+    return int(min(max(busy_cores, rows // rows_each + 1, 2), _MOST_PARTITIONS))

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablegap.plans.folders import list_names, make_empty_file
 from tablegap.plans.joins import join_on
+from tablegap.plans.staging import stage
 
 _MOST_DELTAS = 8
 
@@ -45,27 +47,38 @@ class StoredTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the version `before` was written."""
         commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        table = None
-        for commit in self._since_last_full(commits):
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{commit.folder}")
-            if table is not None:
-                rows = join_on(table, rows.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(rows)
-            table = rows.select(*self.schema.names)
-        return self.spark.createDataFrame([], self.schema).limit(0) if table is None else table
+        if not commits:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        layers = (
+            self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{commit.folder}").select(*self.schema.names)
+            for commit in self._since_last_full(commits)
+        )
+        return reduce(self._overlaid, layers)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows of the keys in `rows`. A `version` that is already written is skipped."""
         commits = self._commits()
-        if version is None:
-            version = commits[-1].version + 1 if commits else 0
-        elif commits and version <= commits[-1].version:
+        if version is not None and commits and version <= commits[-1].version:
             return
-        kind, rows = "delta", rows.select(*self.schema.names)
-        if len(self._since_last_full(commits)) > _MOST_DELTAS:
-            kind, rows = "full", join_on(self.read(), rows, self.keys, "left_anti").unionByName(rows)
+        if len(self._since_last_full(commits)) <= _MOST_DELTAS:
+            self._write(rows, "delta", version)
+        else:
+            rows = stage(rows.select(*self.schema.names))
+            self._write(self._overlaid(self.read(), rows), "full", version)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write(rows, "full", None)
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return join_on(older, newer.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(newer)
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        if version is None:
+            version = max((commit.version + 1 for commit in self._commits()), default=0)
         folder = uuid.uuid4().hex
         # Sorted files let a reader that filters on the first key skip most row groups.
-        rows = rows.sortWithinPartitions(*self.keys)
+        rows = rows.select(*self.schema.names).sortWithinPartitions(*self.keys)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         make_empty_file(self.spark, f"{self.path}/commits/{version}.{kind}.{folder}")
 

@@ -50,6 +50,8 @@ def test_a_table_follows_many_upserts_and_ignores_replays(spark, tmp_path):
     table.upsert(frame(spark, [(9, 9)], "k int, v int"), 10)
     assert bag(table.read()) == bag(expected.items())
     assert bag(table.read(before=2)) == [(1, 1), (None, 0)]
+    table.replace(frame(spark, [], "k int, v int"))
+    assert bag(table.read()) == []
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_late_changes_lose(spark, tmp_path, stop_at_commit):
