@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tablegap.jobs import corrections, register_numbers, register_values, streams
+from tablegap.roles import Roles
 from tests import brute_force
 from tests.brute_force import best_score, numeric_costs, value_costs
 from tests.helpers import bag
@@ -108,9 +109,16 @@ def test_households(result, tables):
 
 
 @for_job(register_numbers.numeric_threshold_distance)
-def test_threshold(result, tables):
+def test_thresholds_score_what_a_greedy_matching_holds_under_them(spark, data_dir, result, tables):
     costs = numeric_costs(*tables.register("address", "income"))
-    assert only(result, "distance") == pytest.approx(best_score(np.where(costs < 0.05, costs, 1)))
+    report = register_values.register_matches(spark, data_dir, Roles(["address"], [], ["income"]), "greedy")
+    pairs = by_position(report.collect(), *tables.register())
+    assert [row.threshold_percent for row in result] == [1, 5, 25, 50, 75, 100]
+    for row in result:
+        limit = row.threshold_percent / 100
+        kept = [pair for pair in pairs if pair[2] < limit]
+        score = brute_force.check_greedy(kept, np.where(costs < limit, costs, 1))
+        assert (row.matched, row.distance) == (len(kept), pytest.approx(score))
 
 
 @for_job(register_numbers.unequal_size_distance)
