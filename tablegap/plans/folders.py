@@ -39,19 +39,27 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablegap-"))
     return context.getCheckpointDir()
 
 
 class ScratchFolder:
-    """A new, uniquely named folder under the cluster's shared checkpoint folder."""
+    """A new, uniquely named folder in `parent`, by default under the cluster's shared checkpoint folder."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        application = spark.sparkContext.applicationId
-        self.path = f"{_shared_root(spark)}/tablegap-{application}/{purpose}-{uuid.uuid4().hex}"
+        parent = parent or f"{_shared_root(spark)}/tablegap-{spark.sparkContext.applicationId}"
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    def publish(self, target: str) -> None:
+        """Give the finished folder its lasting name, so that readers of `target` never see it half written."""
+        system, location = _resolve(self._spark, self.path)
+        destination = _resolve(self._spark, target)[1]
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(location, destination):
+            raise OSError(f"Cannot rename {self.path} to {target}.")
 
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)

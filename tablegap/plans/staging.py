@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablegap.plans.folders import ScratchFolder
 
@@ -36,6 +36,13 @@ def temporary_stages() -> Iterator[None]:
             folder.remove()
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate files, which lasts as long as a stage made now."""
+    folder = ScratchFolder(spark, purpose)
+    _temporary_folders.get([]).append(folder)
+    return folder.path
+
+
 class LoopState:
     """The state of an iterative job. Saving a new state removes the one it replaces."""
 

@@ -14,7 +14,9 @@ BatchHandler = Callable[[DataFrame, int], object]
 DELIVERIES = 3
 
 
-def follow(stream: DataFrame, handle: BatchHandler, checkpoint: str, **trigger: bool | str) -> StreamingQuery:
+def follow(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append", **trigger: bool | str
+) -> StreamingQuery:
     """Start handing every batch that `checkpoint` has not seen to `handle`, on the given trigger."""
     spark = stream.sparkSession
 
@@ -27,12 +29,12 @@ def follow(stream: DataFrame, handle: BatchHandler, checkpoint: str, **trigger:
         landed.remove()
 
     writer = stream.writeStream.foreachBatch(land_and_handle).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return (writer.trigger(**trigger) if trigger else writer).start(outputMode=output_mode)
 
 
-def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append") -> None:
     """Handle what has arrived since the last run, then stop."""
-    follow(stream, handle, checkpoint, availableNow=True).awaitTermination()
+    follow(stream, handle, checkpoint, output_mode, availableNow=True).awaitTermination()
 
 
 def replay(table: DataFrame, handle: BatchHandler, folder: str, arrival: str = "xxhash64(*)") -> None:
