@@ -1,10 +1,11 @@
-"""Best-fit packing by minimum bin slack (Gupta and Ho, 1999).
+"""Best-fit packing by minimum bin slack (Gupta and Ho, 1999; Fleszar and Hindi, 2002).
 
 Pieces of one length are interchangeable, so the bins are planned on the histogram of lengths, which has at most
 `capacity` entries however large the corpus is. The cluster then numbers the pieces of each length and seats them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,16 +16,23 @@ from tablegap.plans.staging import stage
 
 _SEAT_COLUMNS = ("length", "first_piece", "pieces", "per_sequence", "first_sequence", "first_offset")
 
+# Each plan after the first lets a bin be this share of the capacity short of the fullest, if that uses longer pieces.
+_ALLOWANCES = (0, 1 / 512, 1 / 256, 1 / 128, 1 / 64, 1 / 16)
+# No further plan is tried once one is this close to the lower bound.
+_CLOSE_ENOUGH = 1.0001
 
-def fullest_bin(available: Mapping[int, int], capacity: int) -> dict[int, int]:
-    """How many pieces of each length fill one bin best. Of equally full bins, the one with the longest pieces.
+Plan = list[tuple[dict[int, int], int]]
+
+
+def fullest_bin(available: Mapping[int, int], room: int, allowance: int = 0) -> dict[int, int]:
+    """How many pieces of each length fill `room` best. Of all ways within `allowance` of that, the longest pieces win.
 
     Bit s of a set is on if some of the lengths seen so far add up to s.
     """
-    lengths, mask = sorted(available), (2 << capacity) - 1
+    lengths, mask = sorted(length for length in available if length <= room), (2 << room) - 1
     reachable = [1]
     for length in lengths:
-        sums, left, bundle = reachable[-1], min(available[length], capacity // length), 1
+        sums, left, bundle = reachable[-1], min(available[length], room // length), 1
         while left:
             bundle = min(bundle, left)
             sums |= (sums << bundle * length) & mask
@@ -32,27 +40,49 @@ def fullest_bin(available: Mapping[int, int], capacity: int) -> dict[int, int]:
         reachable.append(sums)
 
     chosen, rest = {}, reachable.pop().bit_length() - 1
-    while rest:
+    while rest and lengths:
         length, shorter = lengths.pop(), reachable.pop()
         count = min(available[length], rest // length)
-        while not shorter >> (rest - count * length) & 1:
+        while count and not (shorter << allowance >> rest - count * length) & ((2 << allowance) - 1):
             count -= 1
         if count:
             chosen[length], rest = count, rest - count * length
     return chosen
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Remove the fullest bin until no piece is left. Yields each combination and the number of bins that hold it."""
-    available = {length: count for length, count in histogram.items() if count}
+def remove_bins(histogram: Mapping[int, int], capacity: int, allowance: int = 0) -> Plan:
+    """Remove the fullest bin that holds a longest piece, until none is left. Lists each combination and its bins."""
+    available, plan = {length: count for length, count in histogram.items() if count}, []
     while available:
-        combination = fullest_bin(available, capacity)
+        longest = max(available)
+        combination = fullest_bin(available | {longest: available[longest] - 1}, capacity - longest, allowance)
+        combination[longest] = combination.get(longest, 0) + 1
         bins = min(available[length] // count for length, count in combination.items())
         for length, count in combination.items():
             available[length] -= bins * count
             if not available[length]:
                 del available[length]
-        yield combination, bins
+        plan.append((combination, bins))
+    return plan
+
+
+def count_bins(plan: Plan) -> int:
+    return sum(bins for _, bins in plan)
+
+
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> Plan:
+    """The plan with the fewest bins.
+
+    Where short pieces are scarce, spending them on perfect bins early leaves poor ones at the end. So if the strict
+    plan is not close to the lower bound, others are tried that forgive a little slack.
+    """
+    enough = math.ceil(_CLOSE_ENOUGH * sum(length * count for length, count in histogram.items()) / capacity)
+    plans = []
+    for allowance in sorted({int(share * capacity) for share in _ALLOWANCES}):
+        plans.append(remove_bins(histogram, capacity, allowance))
+        if count_bins(plans[-1]) <= enough:
+            break
+    return min(plans, key=count_bins)
 
 
 def _seats(histogram: Mapping[int, int], capacity: int) -> pa.Table:
