@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
-The classifier is a noisy-OR over terms, which are words and the stems that words begin with: each term of a text may
-make it toxic on its own, with a chance learned from labels. So padding cannot dilute abuse, and length alone is no
-evidence of it.
+The classifier is a noisy-OR over terms, which are words and the stems that words begin with: each use of a term may
+make a text toxic on its own, at a rate learned from labels. No term counts in a text's favour, so abuse cannot be
+offset by kind words, and length alone is no evidence of it.
 """
 
 import string
@@ -26,17 +26,23 @@ _OTHER_PUNCTUATION = "“”„‘’‚«»‹›¡¿…–—"
 
 # A term is considered only if toxic texts hold it this many times as often as clean ones.
 _LEAST_LIFT = 3
-# The prior: each term forfeits this much of the blame it gets, and is imagined in this many more clean texts.
-_FORFEIT, _IMAGINED_CLEAN = 0.5, 0.5
+# The prior, which keeps the lexicon sparse: every term is imagined in one more clean text.
+_IMAGINED_CLEAN = 1.0
 _FIT_STEPS = 500
+_NEGLIGIBLE_RATE = 1e-7
+
+# Uses of a term count up to this many. From a short text to a long one they count for less, by the square root of its
+# words, but no further, so that padding cannot hide them.
+_SATURATING_USES = 8
+_SHORT_TEXT, _LONG_TEXT = 100, 1000
 
 
 class ToxicityModel(NamedTuple):
-    """A character model for restoring texts, and the chance that each term, or none, makes a text toxic."""
+    """A character model for restoring texts, and rates: a text is clean with chance exp(-sum of the rates it meets)."""
 
     character_costs: np.ndarray
     lexicon: dict[str, float]
-    base_chance: float
+    base_rate: float
 
 
 def _term_forms(restored: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -50,17 +56,19 @@ def _term_forms(restored: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.n
         yield pc.if_else(pc.greater_equal(pc.utf8_length(bare), length), stems, None), words.codes, words.rows
 
 
-def _presence(term_of_word: pa.Array, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """`row << 32 | term` for each numbered term of each row, once, in ascending order."""
+def _exposures(term_of_word: pa.Array, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row with each numbered term that it uses, and how much those uses count."""
     numbers = term_of_word.fill_null(-1).to_numpy()
     places = np.flatnonzero((numbers >= 0)[codes])
-    return tally(rows[places] << 32 | numbers[codes[places]])[0]
+    pairs, uses = tally(rows[places] << 32 | numbers[codes[places]])
+    row, damping = pairs >> 32, np.sqrt(_SHORT_TEXT / np.bincount(rows).clip(_SHORT_TEXT, _LONG_TEXT))
+    return row, pairs & 0xFFFFFFFF, np.minimum(uses, _SATURATING_USES) * damping[row]
 
 
-def _find_terms(restored: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows hold which of `terms`, sorted by row."""
-    found = [_presence(pc.index_in(forms, terms), codes, rows) for forms, codes, rows in _term_forms(restored)]
-    return np.divmod(np.sort(np.concatenate(found)), 1 << 32)
+def _find_terms(restored: pa.Array, terms: pa.Array) -> list[np.ndarray]:
+    """The `_exposures` to `terms`."""
+    found = [_exposures(pc.index_in(forms, terms), codes, rows) for forms, codes, rows in _term_forms(restored)]
+    return [np.concatenate(parts) for parts in zip(*found)]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,18 +76,18 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for forms, codes, rows in _term_forms(batch["text"]):
             numbered = forms.dictionary_encode()
-            row, term = np.divmod(_presence(numbered.indices, codes, rows), 1 << 32)
-            texts, toxic = (np.bincount(t, minlength=len(numbered.dictionary)) for t in (term, term[is_toxic[row]]))
-            yield pa.record_batch({"term": numbered.dictionary, "texts": texts, "toxic": toxic})
+            row, term, exposure = _exposures(numbered.indices, codes, rows)
+            sums = [np.bincount(term, weights).astype(float) for weights in (None, is_toxic[row], exposure)]
+            yield pa.record_batch([numbered.dictionary, *sums], names=["term", "texts", "toxic", "exposure"])
 
 
 def _candidate_terms(examples: DataFrame, toxic: int, clean: int, most: int) -> pa.Table:
-    """The terms that toxic examples hold most surprisingly often, with the number of examples that hold them."""
+    """The terms that toxic examples hold most surprisingly often, with their `exposure` in all examples."""
     share = toxic / max(toxic + clean, 1)
     return (
-        examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
+        examples.mapInArrow(_count_terms, "term string, texts double, toxic double, exposure double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "exposure")])
         .where(f"toxic > 1 AND toxic * {clean} >= {_LEAST_LIFT} * (texts - toxic) * {toxic}")
         .orderBy(F.expr(f"(toxic - texts * {share}D) / sqrt(texts)").desc(), "term")
         .limit(most)
@@ -87,20 +95,21 @@ def _candidate_terms(examples: DataFrame, toxic: int, clean: int, most: int) ->
     )
 
 
-def _fit_chances(row: np.ndarray, term: np.ndarray, holders: np.ndarray, toxic: int, total: int) -> tuple:
+def _fit_rates(held: pa.Table, exposures: np.ndarray, toxic: int, total: int) -> tuple[np.ndarray, float]:
     """Expectation-maximisation: each toxic example shares its blame among its terms, and needless terms fade out.
 
-    `row` and `term` list the terms of the `toxic` examples; `holders` counts the examples of either label per term.
+    `held` lists the terms of the `toxic` examples. Clean ones matter only through the terms' total `exposures`.
     """
-    chances, base = np.bincount(term, minlength=len(holders)) / (holders + 2) / 2, 0.5 / (total + 2)
+    example, term, exposure = (column.to_numpy() for column in held.sort_by("example").columns)
+    row = np.unique(example, return_inverse=True)[1]
+    rates, base = np.bincount(term, exposure, len(exposures)) / (exposures + 2) / 2, 0.5 / (total + 2)
     for _ in range(_FIT_STEPS):
-        explained = 1 - (1 - base) * np.exp(np.bincount(row, np.log1p(-chances)[term], minlength=toxic))
-        blame = chances * np.bincount(term, 1 / explained[row], minlength=len(holders))
-        chances = np.maximum(blame - _FORFEIT, 0) / (holders + _IMAGINED_CLEAN)
-        base = (base * np.sum(1 / explained) + 0.5) / (total + 2)
-        alive = chances[term] > 0
-        row, term = row[alive], term[alive]
-    return chances, float(base)
+        surprise = -1 / np.expm1(-base - np.bincount(row, rates[term] * exposure, toxic))
+        rates = rates * np.bincount(term, exposure * surprise[row], len(rates)) / (exposures + _IMAGINED_CLEAN)
+        base = (base * surprise.sum() + 0.5) / (total + 2)
+        alive = rates[term] > _NEGLIGIBLE_RATE
+        row, term, exposure = row[alive], term[alive], exposure[alive]
+    return rates, float(base)
 
 
 def fit_toxicity(
@@ -136,21 +145,20 @@ def fit_toxicity(
 
     def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            row, term = _find_terms(batch["text"], terms)
-            yield pa.record_batch({"example": batch["example"].take(row), "term": term})
+            row, term, exposure = _find_terms(batch["text"], terms)
+            yield pa.record_batch({"example": batch["example"].take(row), "term": term, "exposure": exposure})
 
     toxic_examples = examples.where("toxic").selectExpr("xxhash64(id) AS example", "text")
-    held = toxic_examples.mapInArrow(list_terms, "example long, term long").toArrow().sort_by("example")
-    row = np.unique(held["example"].to_numpy(), return_inverse=True)[1]
-    chances, base = _fit_chances(row, held["term"].to_numpy(), candidates["texts"].to_numpy(), toxic, total)
-    lexicon = {term: chance for term, chance in zip(terms.to_pylist(), chances.tolist()) if chance}
+    held = toxic_examples.mapInArrow(list_terms, "example long, term long, exposure double").toArrow()
+    rates, base = _fit_rates(held, candidates["exposure"].to_numpy(), toxic, total)
+    lexicon = {term: rate for term, rate in zip(terms.to_pylist(), rates.tolist()) if rate}
     return ToxicityModel(character_costs, lexicon, base)
 
 
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     shipped = docs.sparkSession.sparkContext.broadcast(model.character_costs)
-    terms, base = pa.array(list(model.lexicon), pa.string()), model.base_chance
-    harmless = np.log1p(-np.array(list(model.lexicon.values()), float))
+    terms, rates = pa.array(list(model.lexicon), pa.string()), np.array(list(model.lexicon.values()), float)
+    base = model.base_rate
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -158,8 +166,8 @@ def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
         for texts in batches:
             scores = [np.empty(0)]
             for batch in portions([pa.record_batch({"text": texts})]):
-                row, term = _find_terms(restorer.restore(batch["text"]), terms)
-                scores.append(1 - (1 - base) * np.exp(np.bincount(row, harmless[term], minlength=len(batch))))
+                row, term, exposure = _find_terms(restorer.restore(batch["text"]), terms)
+                scores.append(-np.expm1(-base - np.bincount(row, rates[term] * exposure, len(batch))))
             yield pa.array(np.concatenate(scores))
 
     return toxicity(text_of(text_col))
@@ -168,7 +176,7 @@ def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add (or replace) `score`, the chance from 0 to 1 that the whole text is toxic.
 
-    It depends on the text alone, so repeated rows agree. A null or empty text gets the model's base chance.
+    It depends on the text alone, so repeated rows agree. A null or empty text meets only the base rate.
     """
     return docs.withColumn("score", _score(docs, model, text_col))
 
