@@ -157,8 +157,7 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The input's rows, uncut, each as often as its middle word is taken. On average that meets the targets too."""
         middles = self._spans.where("size div 2 BETWEEN start AND start + length - 1").groupBy("number").count()
-        wanted = self._laid.join(middles, "number", "left").selectExpr("key", "coalesce(count, 0) AS copies")
-        return take_rows(self._docs, self._key, wanted)
+        return take_rows(self._docs, self._key, self._laid.join(middles, "number", "left"), F.sum("count"))
 
 
 def _source_table(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> pa.Table:

@@ -321,4 +321,4 @@ def drop_near_duplicates(
     """Exactly one row of each component of `near_duplicate_groups`, that with the smallest id, with all its columns."""
     key = row_key(id_col, text_col)
     labelled = _components(docs, key, text_col, _criteria(shingle_words, similarity, index))
-    return take_rows(docs, key, labelled.selectExpr("key", "int(key <=> first) AS copies"))
+    return take_rows(docs, key, labelled, F.expr("max(int(key <=> first))"))

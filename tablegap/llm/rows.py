@@ -32,14 +32,12 @@ def row_key(id_col: str, *content: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), hashed.alias("content"))
 
 
-def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as asked, with all its columns, whatever their names.
+def take_rows(docs: DataFrame, key: Column, decisions: DataFrame, copies: Column) -> DataFrame:
+    """Rows of `docs` with all their columns, whatever their names: for each key, as many as the aggregate `copies`.
 
-    `wanted` has one row of `key` and `copies` per row of `docs`. Rows of equal key stand for each other.
+    `decisions` has one row, with its `key`, per row of `docs`. Rows of equal key stand for each other.
     """
-    wanted = stage(
-        wanted.groupBy("key").agg(F.count("*").alias("given"), F.sum("copies").alias("copies")).where("copies > 0")
-    )
+    wanted = stage(decisions.groupBy("key").agg(F.count("*").alias("given"), copies.alias("copies")).where("copies > 0"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     taken = keyed.join(narrow(wanted).where("given = 1"), "key")
     if not wanted.where("given > 1").isEmpty():
