@@ -20,7 +20,6 @@ from tablegap.plans.staging import scratch_path, stage
 from tablegap.streaming.runner import catch_up
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_LOCATOR = "struct(_metadata.file_path AS file, _metadata.row_index AS row)"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -99,8 +98,8 @@ class ExactDeduplicator:
 
     def survivors(self) -> DataFrame:
         """The source's rows that stay, with all their columns."""
-        kept = narrow(self.decisions().where("kept").select("locator"))
-        rows = self._stored().select(F.expr(_LOCATOR).alias("locator"), F.struct("*").alias("row"))
+        docs, kept = self._stored(), narrow(self.decisions().where("kept").select("locator"))
+        rows = docs.select(_locator(docs), F.struct("*").alias("row"))
         return rows.join(kept, "locator", "left_semi").select("row.*")
 
     def _stored(self) -> DataFrame:
@@ -112,7 +111,7 @@ class ExactDeduplicator:
     def _entries(self, docs: DataFrame) -> DataFrame:
         return docs.select(
             F.col(self.id_col).alias("id"),
-            F.expr(_LOCATOR).alias("locator"),
+            _locator(docs),
             F.length(self._text()).alias("n_chars"),
             F.sha2(_squeezed(self._text()), 256).alias("text_sha256"),
             F.current_timestamp().alias("seen_at"),
@@ -120,11 +119,11 @@ class ExactDeduplicator:
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The normalised `text` at each locator. Files that no locator names are not opened."""
-        locators = stage(locators.distinct())
+        docs, locators = self._stored(), stage(locators.distinct())
         # No longer than the listing of the source that Spark itself keeps.
         files = [row.file for row in locators.select("locator.file").distinct().collect()]
-        rows = self._stored().where(F.col("_metadata.file_path").isin(files))
-        texts = rows.select(F.expr(_LOCATOR).alias("locator"), self._text().alias("text"))
+        named = docs.where(docs.metadataColumn("_metadata")["file_path"].isin(files))
+        texts = named.select(_locator(docs), self._text().alias("text"))
         return stage(texts.join(narrow(locators), "locator", "left_semi").withColumn("text", _squeezed(F.col("text"))))
 
     def _record_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -152,6 +151,11 @@ class ExactDeduplicator:
         return arrivals.select("id", "locator", "n_chars", "text_sha256", copy_of, colliding_text.alias("colliding_text"))
 
 
+def _locator(docs: DataFrame) -> Column:
+    origin = docs.metadataColumn("_metadata")
+    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row")).alias("locator")
+
+
 def _squeezed(text: Column) -> Column:
     return reduce(lambda rest, space: F.replace(rest, F.lit(space)), _WHITE_SPACE, text)
 
