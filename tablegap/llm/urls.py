@@ -23,10 +23,10 @@ _COUNTS = ("urls", "labelled", "unwanted")
 class TemplateSettings(NamedTuple):
     """How the tree generalises and judges.
 
-    A branch is rare below `min_urls` URLs. One with `min_labelled` labels merges with its siblings of the same majority
-    if its share of unwanted pages is within `max_deviation` standard errors of theirs. Whatever lies below `max_depth`
-    levels counts as one segment. A template is rejected if (unwanted + `smoothing`) / (labelled + 2 * `smoothing`)
-    reaches `min_purity`.
+    A branch is rare below `min_urls` URLs. Siblings with `min_labelled` labels whose shares of unwanted pages lie in
+    the same third form a side, and those within `max_deviation` standard errors of their side merge. Whatever lies below
+    `max_depth` levels counts as one segment. A template is rejected if its purity, (unwanted + `smoothing`) /
+    (labelled + 2 * `smoothing`), reaches `min_purity`.
     """
 
     min_urls: int = 5
@@ -74,7 +74,8 @@ def _totals(prefix: str = "") -> list[Column]:
 def _branch_names(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The name of the `branch` that each `segment` under each node (`host`, `template`) belongs to."""
     node = ["host", "template"]
-    leaning = F.expr(f"IF(urls >= {settings.min_urls} AND labelled >= {settings.min_labelled}, 2 * unwanted > labelled, NULL)")
+    well_known = f"urls >= {settings.min_urls} AND labelled >= {max(settings.min_labelled, 1)}"
+    leaning = F.expr(f"IF({well_known}, least(3 * unwanted div labelled, 2), NULL)")
     branches = paths.where("segment IS NOT NULL").groupBy(*node, "segment").agg(*_totals())
     branches, side = stage(branches.withColumn("leaning", leaning)), [*node, "leaning"]
 
