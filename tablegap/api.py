@@ -1,6 +1,7 @@
 """Two tables in; their edges, matches or score out."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,12 @@ def dataset_distance(
     _check_threshold(threshold)
     metric, rows = metric_rows(a, b, roles, cols, id_col, by)
     if metric is not Metric.NUMERIC and threshold > 0.5:
-        scores = label_scores if metric is Metric.LABEL else value_scores
+        scores = partial(label_scores, ties=Roles.of(roles).label_ties) if metric is Metric.LABEL else value_scores
         return scores(tally(rows), by, greedy=algorithm is Algorithm.GREEDY)
     if metric is Metric.NUMERIC and threshold == 1 and algorithm is not Algorithm.GREEDY:
         return numeric_scores(rows, by)
     rows = stage(with_ids(rows))
-    return score_matches(rows, _matches(rows, metric, algorithm, threshold), by)
+    return score_matches(rows, _matches(rows, Roles.of(roles), algorithm, threshold), by)
 
 
 def match_rows(
@@ -84,8 +85,8 @@ def match_rows(
     """
     algorithm = Algorithm.named(algorithm)
     _check_threshold(threshold)
-    metric, rows = metric_rows(a, b, roles, cols, id_col, by)
-    return unscoped(_matches(stage(with_ids(rows)), metric, algorithm, threshold), by)
+    _, rows = metric_rows(a, b, roles, cols, id_col, by)
+    return unscoped(_matches(stage(with_ids(rows)), Roles.of(roles), algorithm, threshold), by)
 
 
 def distance_edges(
@@ -107,7 +108,7 @@ def distance_edges(
     rows = stage(with_ids(rows))
     if metric is Metric.NUMERIC:
         return unscoped(numeric_edges(rows, threshold), by)
-    return unscoped(value_edges(aligned_rows(rows) if metric is Metric.LABEL else rows, threshold), by)
+    return unscoped(value_edges(_aligned(rows, Roles.of(roles)), threshold), by)
 
 
 def label_distance(
@@ -141,12 +142,15 @@ def _check_threshold(threshold: float) -> None:
         raise ValueError("threshold must be above 0 and at most 1.")
 
 
-def _matches(rows: DataFrame, metric: Metric, algorithm: Algorithm, threshold: float) -> DataFrame:
+def _aligned(rows: DataFrame, roles: Roles) -> DataFrame:
+    return aligned_rows(rows, ties=roles.label_ties) if roles.metric()[0] is Metric.LABEL else rows
+
+
+def _matches(rows: DataFrame, roles: Roles, algorithm: Algorithm, threshold: float) -> DataFrame:
     # Greedy matching under a threshold is the same, stopped early; so is any matching of equal rows.
     greedy, close = algorithm is Algorithm.GREEDY, F.col("distance") < threshold
-    if metric is not Metric.NUMERIC:
-        aligned = aligned_rows(rows) if metric is Metric.LABEL else rows
-        return value_matches(aligned, row_count(rows), greedy or threshold <= 0.5).where(close)
+    if roles.metric()[0] is not Metric.NUMERIC:
+        return value_matches(_aligned(rows, roles), row_count(rows), greedy or threshold <= 0.5).where(close)
     if greedy:
         return numeric_greedy_matches(rows).where(close)
     if threshold < 1:

@@ -14,14 +14,16 @@ from tablegap.operators.sides import stack, tally
 from tablegap.operators.value_matching import value_scores
 from tablegap.operators.value_pairs import pair_histogram
 from tablegap.plans.staging import scalar, stage
-from tablegap.roles import Roles
+from tablegap.roles import Roles, Ties
 from tablegap.sources.tables import load_register, load_table
 
 NAME_AND_ADDRESS = Roles(values=["full_name", "address"])
 JOB_AND_BIRTH = Roles(values=["occupation", "birth_date"])
 PERSON_COLUMNS = ("full_name", "address", "birth_date", "occupation", "schooling", "weekly_hours", "income")
 WIDE_COLUMNS = ("record_id", *PERSON_COLUMNS)
-MIXED_ROLES = Roles(values=["record_id", "occupation"], matches=["household_id"], differences=["income"])
+MIXED_ROLES = Roles(
+    values=["record_id", "occupation"], matches=["household_id"], differences=["income"], label_ties=Ties.ANY
+)
 
 
 def value_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +122,12 @@ def nested_value_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_household_groupings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align and score the two copies' households: a grouping whose labels grow with the data."""
+    """Align and score the two copies' households: a grouping whose labels grow with the data.
+
+    So do the ties between them, which is why any pairing of greatest overlap is accepted.
+    """
     cells = tally(stack(*load_register(spark, data_dir), x="record_id", y="household_id"))
-    mapping = best_mapping(cells)
+    mapping = best_mapping(cells, Ties.ANY)
     return mapping.select(
         "label_from",
         "paired",

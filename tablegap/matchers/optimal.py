@@ -1,9 +1,7 @@
 """Matchings of least total distance, largest matchings, and the pairs no optimum can do without.
 
-Most edges can be decided by looking a few steps around them. An edge that gains less than its
-two ends are sure to gain elsewhere is in no best matching, and one that gains more than they
-could possibly gain elsewhere is in all of them (Sanghavi, Malioutov and Willsky 2011). A few such
-passes break even a giant component into small ones, which are then solved as least-cost flows.
+Most edges can be decided by looking a few steps around them (see `bounds`). A few such passes break
+even a giant component into small ones, which are then solved as least-cost flows.
 """
 
 from collections.abc import Sequence
@@ -13,13 +11,12 @@ from pyspark.sql import functions as F
 
 from tablegap.graph.cycles import mark_cycles
 from tablegap.graph.flow import least_cost_flow, levelling_flow
-from tablegap.graph.links import link_ends, with_node_facts
+from tablegap.graph.links import ENDS, link_ends, with_node_facts
 from tablegap.graph.market import UNBOUNDED, UNIT
+from tablegap.matchers.bounds import gain_elsewhere, without_bounds
 from tablegap.matchers.edge_table import EDGE, as_links, scoped_edges
 from tablegap.operators.sides import unscoped
 from tablegap.plans.groups import shrink
-from tablegap.plans.joins import join_on
-from tablegap.plans.scans import first_per_key
 from tablegap.plans.staging import stage, union_all
 
 
@@ -41,12 +38,19 @@ def best_pairs(edges: DataFrame) -> DataFrame:
 
 
 def certain_matches(edges: DataFrame, resolution: int = 10**6, by: Sequence[str] = ()) -> DataFrame:
-    """The edges that every optimal matching contains; gains closer than 1 / `resolution` tie.
+    """The edges that every optimal matching contains; gains closer than 1 / `resolution` tie."""
+    certain, _ = certain_and_tied(with_gain(scoped_edges(edges, by), resolution))
+    return unscoped(certain.drop("gain"), by)
 
-    Any other optimum differs from the one found by cycles of edges that fit the prices exactly,
-    or by such paths between two ids whose price leaves it open whether they are matched.
+
+def certain_and_tied(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that all best matchings contain, and as links those that only some do.
+
+    Any other optimum differs from the one found, whose links have a `flow`, by cycles of edges that
+    fit the prices exactly, or by such paths between two ids whose price leaves it open whether
+    they are matched. Those ids have a `door` other than 0.
     """
-    sure, undecided = _decide_locally(with_gain(scoped_edges(edges, by), resolution))
+    sure, undecided = _decide_locally(edges)
     tight = stage(_solve(undecided).where("src_price + cost = dst_price"))
     doors = (
         link_ends(tight, "flow", side=("1", "-1"), indifferent=("src_price = 0", f"dst_price = {UNIT}"))
@@ -54,8 +58,14 @@ def certain_matches(edges: DataFrame, resolution: int = 10**6, by: Sequence[str]
         .agg(F.expr("int(indifferent) * if(sum(flow) = 0, side, -side) AS door"))
     )
     swaps = tight.withColumns({"src": F.expr("if(flow = 0, src, dst)"), "dst": F.expr("if(flow = 0, dst, src)")})
-    fixed = mark_cycles(with_node_facts(swaps, doors, "door")).where("flow > 0 AND NOT on_cycle")
-    return unscoped(union_all(part.select("scope", *EDGE) for part in [*sure, fixed]), by)
+    marked = stage(mark_cycles(with_node_facts(swaps, doors, "door")))
+    fixed, tied = marked.where("flow > 0 AND NOT on_cycle"), marked.where("on_cycle")
+    turned_back = {
+        f"{end}{fact}": F.expr(f"if(flow = 0, {end}{fact}, {other}{fact})")
+        for end, other in (ENDS, ENDS[::-1])
+        for fact in ("", "_door")
+    }
+    return union_all(part.select(*edges.columns) for part in [*sure, fixed]), tied.withColumns(turned_back)
 
 
 def maximum_matching(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,32 +91,12 @@ def _solve(edges: DataFrame) -> DataFrame:
 
 def _decide_locally(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Split off edges that are in every optimum, and drop those in none, while that pays."""
-    sure, rest = shrink(edges.selectExpr("*", "0L AS least_a", "0L AS least_b"), ["scope"], _tighten_bounds)
+    sure, rest = shrink(without_bounds(edges), ["scope"], _tighten_bounds)
     return sure, rest.drop("least_a", "least_b")
 
 
 def _tighten_bounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    hopeful = stage(_gain_elsewhere(edges, "most", given="least"))
-    possible = stage(_gain_elsewhere(hopeful, "least", given="most").where("gain >= least_a + least_b"))
+    hopeful = stage(gain_elsewhere(edges, "most", given="least"))
+    possible = stage(gain_elsewhere(hopeful, "least", given="most").where("gain >= least_a + least_b"))
     unbeatable = F.expr("gain > most_a + most_b")
     return possible.where(unbeatable), possible.where(~unbeatable).drop("most_a", "most_b")
-
-
-def _gain_elsewhere(edges: DataFrame, bound: str, given: str) -> DataFrame:
-    """For both ends of each edge, the best of its other edges after paying off their far ends.
-
-    A lower bound on what the far ends ask yields an upper bound, and the other way about.
-    """
-    result = edges
-    for side, far in (("a", "b"), ("b", "a")):
-        node, net = [f"id_{side}", "scope"], f"gain - {given}_{far}"
-        worthwhile = edges.selectExpr(*node, f"{net} AS net").where("net > 0")
-        top_two = (
-            first_per_key(worthwhile, node, [F.desc("net")], 2)
-            .groupBy(*node)
-            .agg(F.expr("max(net) AS best"), F.expr("max(if(place = 2, net, 0)) AS runner_up"))
-        )
-        elsewhere = F.expr(f"coalesce(if({net} = best, runner_up, best), 0)")
-        result = join_on(result, top_two, node, "left").withColumn(f"{bound}_{side}", elsewhere)
-        result = result.drop("best", "runner_up")
-    return result

@@ -15,11 +15,13 @@ from tablegap.graph.market import UNBOUNDED, UNIT, trading_nodes
 from tablegap.graph.price_phases import clear_market
 from tablegap.graph.price_search import Arcs
 from tablegap.matchers.optimal import best_pairs
+from tablegap.operators.label_ties import first_best_pairs
 from tablegap.operators.pairing import pair_by_rank
 from tablegap.operators.sides import summed
 from tablegap.plans.joins import Join, join_on, pair_join
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
+from tablegap.roles import Ties
 
 _PAIR = ["label_from", "label_to", "scope"]
 _MAPPING = ["scope", "renamed_side", "label_from", "label_to", "paired", "overlap"]
@@ -106,7 +108,7 @@ def _first_best_assignment(table: np.ndarray) -> np.ndarray:
     return choice
 
 
-def pair_many_labels(labels: DataFrame, cells: DataFrame) -> DataFrame:
+def pair_many_labels(labels: DataFrame, cells: DataFrame, ties: Ties | str) -> DataFrame:
     """Match overlapping labels as a sparse graph; the others pair in ascending order."""
     sides = stage(summed(labels).selectExpr("scope", "if(rows_a >= rows_b, 'a', 'b') AS renamed_side"))
     labels, cells = (
@@ -117,7 +119,9 @@ def pair_many_labels(labels: DataFrame, cells: DataFrame) -> DataFrame:
         )
         for frame in (labels, cells)
     )
-    matched = stage(_match_overlapping(stage(cells)).select(*_PAIR, "overlap"))
+    cells = stage(cells)
+    matched = _any_best_pairs(cells) if ties == Ties.ANY else first_best_pairs(_edges(cells, pair_join), labels)
+    matched = stage(matched.select(*_PAIR, "overlap"))
     free = union_all(
         join_on(
             labels.where(f"is_{end}"), matched.selectExpr("scope", f"label_{end} AS y"), ["y", "scope"], "left_anti"
@@ -133,7 +137,12 @@ def pair_many_labels(labels: DataFrame, cells: DataFrame) -> DataFrame:
     return join_on(pairs, sides, ["scope"]).select(*_MAPPING)
 
 
-def _match_overlapping(cells: DataFrame) -> DataFrame:
+def _edges(cells: DataFrame, join: Join = join_on) -> DataFrame:
+    ids = "struct(label_from) AS id_a", "struct(label_to) AS id_b"
+    return _overlaps(cells, join).selectExpr("*", *ids, "overlap AS gain")
+
+
+def _any_best_pairs(cells: DataFrame) -> DataFrame:
     widespread = stage(
         cells.groupBy("x", "scope")
         .agg(F.expr("double(count_if(is_from)) AS sources"), F.expr("count_if(is_to) AS targets"))
@@ -142,10 +151,7 @@ def _match_overlapping(cells: DataFrame) -> DataFrame:
     if row_count(widespread):
         rare, common = (join_on(cells, widespread, ["x", "scope"], how) for how in ("anti", "semi"))
         return _match_through_kinds(_overlaps(rare), stage(common))
-    edges = _overlaps(cells).selectExpr(
-        "*", "struct(label_from) AS id_a", "struct(label_to) AS id_b", "overlap AS gain"
-    )
-    return best_pairs(edges)
+    return best_pairs(_edges(cells))
 
 
 def _match_through_kinds(rare_overlaps: DataFrame, common: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import as_lookup, join_on, pair_join
 from tablegap.plans.limits import TASK_ROWS
 from tablegap.plans.staging import row_count, stage
+from tablegap.roles import Ties
 
 
 def label_overlap(a: DataFrame, b: DataFrame, value: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -27,9 +28,11 @@ def label_overlap(a: DataFrame, b: DataFrame, value: str, label: str, by: Sequen
     return unscoped(shared.toDF("scope", "label_a", "label_b", "overlap"), by)
 
 
-def label_mapping(a: DataFrame, b: DataFrame, value: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def label_mapping(
+    a: DataFrame, b: DataFrame, value: str, label: str, by: Sequence[str] = (), ties: Ties | str = Ties.FIRST
+) -> DataFrame:
     """The one-to-one pairing of labels with the greatest total overlap (see `best_mapping`)."""
-    return unscoped(best_mapping(tally(stack(a, b, by, x=value, y=label))), by)
+    return unscoped(best_mapping(tally(stack(a, b, by, x=value, y=label)), Ties(ties)), by)
 
 
 def relabel(frame: DataFrame, label: str, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,44 +42,43 @@ def relabel(frame: DataFrame, label: str, mapping: DataFrame, by: Sequence[str]
     return renamed.withColumn(label, F.col("_new_label")).drop("_new_label")
 
 
-def best_mapping(cells: DataFrame) -> DataFrame:
+def best_mapping(cells: DataFrame, ties: Ties | str = Ties.FIRST) -> DataFrame:
     """One staged row per label of the `renamed_side`: `label_from`, `label_to`, `paired`, `overlap`.
 
-    As many labels are paired as the side with fewer has, even at no overlap. Among tied optima,
-    labels in ascending order each take the smallest partner they can, null last. That rule is
-    sequential, so a scope with more labels than a task can tabulate (about 1,400) gets some
-    other optimum.
+    As many labels are paired as the side with fewer has, even at no overlap. `ties` chooses among
+    equally good pairings, by the same rule however many labels there are.
     """
     valued = cells.where("x IS NOT NULL")
     few, many = split_groups(stage(summed(cells, "y")), ["scope"], math.isqrt(TASK_ROWS.of(cells)))
     if many is None:
         return stage(pair_few_labels(few, valued))
     crowded = stage(many.select("scope").distinct())
-    mapping = pair_many_labels(many, join_on(valued, crowded, ["scope"], "left_semi"))
+    mapping = pair_many_labels(many, join_on(valued, crowded, ["scope"], "left_semi"), ties)
     if row_count(few := stage(few)):
         mapping = mapping.unionByName(pair_few_labels(few, join_on(valued, crowded, ["scope"], "left_anti")))
     return stage(mapping)
 
 
-def aligned_rows(rows: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
+def aligned_rows(rows: DataFrame, mapping: DataFrame | None = None, ties: Ties | str = Ties.FIRST) -> DataFrame:
     """`rows` with the renamed side's `y` in the other side's labels."""
-    mapping = best_mapping(tally(rows)) if mapping is None else mapping
+    mapping = best_mapping(tally(rows), ties) if mapping is None else mapping
     lookup = mapping.selectExpr("scope", "renamed_side = 'a' AS is_a", "label_from AS y", "label_to", "paired")
     renamed = join_on(rows, as_lookup(lookup, row_count(mapping)), ["y", "is_a", "scope"], "left")
     return renamed.withColumn("y", F.expr("if(paired IS NULL, y, label_to)")).select(*rows.columns)
 
 
-def aligned_cells(cells: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
+def aligned_cells(cells: DataFrame, mapping: DataFrame) -> DataFrame:
     """`cells` counted again after renaming."""
     rows = cells.selectExpr("scope", "x", "y", "stack(2, true, rows_a, false, rows_b) AS (is_a, copies)")
-    mapping = best_mapping(cells) if mapping is None else mapping
     return tally(aligned_rows(rows.where("copies > 0"), mapping))
 
 
-def label_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False) -> DataFrame:
+def label_scores(
+    cells: DataFrame, by: Sequence[str] = (), greedy: bool = False, ties: Ties | str = Ties.FIRST
+) -> DataFrame:
     """The scores of `cells` under the label metric.
 
     With few labels, merging twins first leaves a tiny table for both aligning and matching.
     """
     cells = merge_twins(cells) if worth_merging(cells) else cells
-    return value_scores(aligned_cells(cells), by, greedy)
+    return value_scores(aligned_cells(cells, best_mapping(cells, ties)), by, greedy)

@@ -95,7 +95,7 @@ def _comparable_rows(a: DataFrame, b: DataFrame, roles: Roles, tolerance: float)
         rows = rows.withColumn(number, F.rint(offset / span.scale * layout.steps).cast("long"))
     for label in labels:
         labelled = stage(rows.withColumn("x", F.col(names[0])).withColumnRenamed(label, "y"))
-        rows = aligned_rows(labelled).drop("x").withColumnRenamed("y", label)
+        rows = aligned_rows(labelled, ties=roles.label_ties).drop("x").withColumnRenamed("y", label)
     return rows, layout
 
 

@@ -1,4 +1,8 @@
-"""Size bounds that decide how work is spread. They change plans, never scores."""
+"""Size bounds that decide how work is spread.
+
+They never change an exact score. They can change which of several equally good answers is returned, and where an
+approximate figure falls within its tolerance.
+"""
 
 from typing import NamedTuple
 
@@ -30,6 +34,9 @@ PIECE_ROWS = Limit("spark.tablegap.pieceRows", 50_000)
 # The most links that one Python task holds (about 1 GB). Larger pieces stay distributed.
 TASK_ROWS = Limit("spark.tablegap.taskRows", 2_000_000)
 
+# The most tied pairs of labels that the sequential tie rule takes on. More are refused, never settled some other way.
+TIED_PAIRS = Limit("spark.tablegap.tiedPairs", 2_000_000)
+
 
 def partitions_for(frame: DataFrame, rows: float, rows_each: int) -> int:
     """Enough partitions to hold `rows` at `rows_each` apiece, and to keep the cores usefully busy."""

@@ -1,8 +1,8 @@
 """What to compare and how: column roles, the metric they select, and the matcher's name."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import Enum, StrEnum
 
 ColumnRef = int | str
 
@@ -32,17 +32,33 @@ class Algorithm(Enum):
             raise ValueError(f"Unknown matcher {name!r}; choose one of {known}.") from None
 
 
+class Ties(StrEnum):
+    """Which of several equally good pairings of labels to take. The score can depend on it.
+
+    `first`: labels in ascending order each take the smallest partner they can, null last. That rule is sequential, so
+    all pairs that tie must fit one task. `any`: whichever is found, which works for any number of labels.
+    """
+
+    FIRST = "first"
+    ANY = "any"
+
+
 @dataclass(frozen=True)
 class Roles:
     """Columns by role, each given by name or by position among the selected columns.
 
     `values` are compared for equality. `matches` hold arbitrary labels, such as cluster numbers,
-    which are aligned first. `differences` hold numbers, compared by their scaled gap.
+    which are aligned first, by the rule `label_ties`. `differences` hold numbers, compared by their scaled gap.
     """
 
     values: Sequence[ColumnRef] = ()
     matches: Sequence[ColumnRef] = ()
     differences: Sequence[ColumnRef] = ()
+    label_ties: Ties | str = Ties.FIRST
+
+    def __post_init__(self) -> None:
+        if self.label_ties not in Ties:
+            raise ValueError(f"label_ties must be one of {', '.join(Ties)}.")
 
     @classmethod
     def of(cls, roles: "Roles | Mapping[str, Sequence[ColumnRef] | None]") -> "Roles":

@@ -20,6 +20,7 @@ PLANS = {
     "usual": {},
     "split": {"sliceRows": 16, "pieceRows": 12, "lookupRows": 3},
     "distributed": {"pieceRows": 12, "taskRows": 120},
+    "many_labels": {"taskRows": 1},
 }
 
 

@@ -20,7 +20,7 @@ def test_overlap_counts_distinct_shared_values(spark):
     assert bag(label_overlap(*case_tables(spark, CASES, SCHEMA), "v", "w", ["trial"])) == bag(expected)
 
 
-@on_plans("usual", "split")
+@on_plans("usual", "split", "many_labels")
 def test_mapping_is_the_first_of_the_best(spark):
     expected = []
     for trial, case in enumerate(CASES):
@@ -29,7 +29,7 @@ def test_mapping_is_the_first_of_the_best(spark):
     assert bag(label_mapping(*case_tables(spark, CASES, SCHEMA), "v", "w", ["trial"])) == bag(expected)
 
 
-@on_plans("usual", "split")
+@on_plans("usual", "split", "many_labels")
 def test_score_is_that_of_the_aligned_tables(spark):
     scores = grouped(dataset_distance(*case_tables(spark, CASES, SCHEMA), Roles(["v"], ["w"]), by=["trial"]))
     for trial, case in enumerate(CASES):
@@ -47,7 +47,7 @@ def test_very_many_labels_reach_the_greatest_overlap(spark, placeholders):
 
     cases = [(side(400, 70), side(380, 90)), (side(300, 50), side(420, 80)), CASES[1]]
     with settings(spark, {"spark.tablegap.taskRows": 2400, "spark.tablegap.pieceRows": 100}):
-        mappings = grouped(label_mapping(*case_tables(spark, cases, SCHEMA), "v", "w", ["trial"]))
+        mappings = grouped(label_mapping(*case_tables(spark, cases, SCHEMA), "v", "w", ["trial"], ties="any"))
     for trial, (a, b) in enumerate(cases):
         sources, targets, table = brute_force.overlap_table(*((a, b) if len(a) >= len(b) else (b, a)))
         paired = [row for row in mappings[trial] if row.paired]
@@ -57,6 +57,35 @@ def test_very_many_labels_reach_the_greatest_overlap(spark, placeholders):
         assert sum(row.overlap for row in mappings[trial]) == brute_force.best_gain(table)
 
 
+@on_plans("usual")
+def test_the_tie_rule_is_the_same_for_a_sparse_graph_as_for_a_table(spark):
+    rng = random.Random(12)
+
+    def side(values):
+        labels = rng.randint(30, 70)
+        return [(category(rng, values), category(rng, labels)) for _ in range(rng.randint(60, 120))]
+
+    a, b = case_tables(spark, [(side(values), side(values)) for values in (20, 60, 100, 200, 400) * 6], SCHEMA)
+    from_tables = bag(label_mapping(a, b, "v", "w", ["trial"]))
+    with settings(spark, {"spark.tablegap.taskRows": 800, "spark.tablegap.pieceRows": 100}):
+        assert bag(label_mapping(a, b, "v", "w", ["trial"])) == from_tables
+
+
+@pytest.mark.parametrize("padding", [1400, 1420])
+@on_plans("usual")
+def test_unrelated_labels_do_not_change_a_tied_score(spark, padding):
+    same = [(label, label) for label in range(10, 10 + padding)]
+    a, b = (frame(spark, rows + same, SCHEMA) for rows in ([(0, 2), (1, 0), (2, 0)], [(0, 0), (1, 0), (1, 0)]))
+    assert dataset_distance(a, b, Roles(["v"], ["w"])).first().distance * (padding + 3) == pytest.approx(1)
+
+
+@on_plans("many_labels")
+def test_more_ties_than_a_task_may_hold_are_refused(spark):
+    rows = frame(spark, [(1, 0), (1, 1)], SCHEMA)
+    with settings(spark, {"spark.tablegap.tiedPairs": 3}), pytest.raises(ValueError, match="any best pairing"):
+        label_mapping(rows, rows, "v", "w")
+
+
 @on_plans("usual")
 def test_a_surplus_label_becomes_null(spark):
     a = frame(spark, [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 2)], SCHEMA)
