@@ -2,10 +2,15 @@
 
 An edge is worth 1 - distance less the price of its `id_b`. The final prices are a proof of
 quality that anyone can check with one join.
+
+A large sale opens with rounds of joins in which every id names a *reserve*: a profit or price that
+it is sure to get. Edges that cannot pay both reserves drop out, so the graph falls apart into many
+small sales, which run side by side for what is left. A sale that still fits no task is bid out by
+joins, under the same rules.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,19 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.graph.components import solve_components
-from tablegap.graph.links import ENDS
+from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import UNIT
+from tablegap.matchers.bounds import gain_elsewhere, without_bounds
 from tablegap.matchers.edge_table import EDGE, as_links, clean_edges, problem_size, scoped_edges
-from tablegap.matchers.optimal import best_pairs, with_gain
+from tablegap.matchers.optimal import with_gain
 from tablegap.operators.sides import unscoped
+from tablegap.plans.groups import shrink
 from tablegap.plans.joins import join_on
 from tablegap.plans.scans import first_per_key
-from tablegap.plans.staging import LoopState, stage
+from tablegap.plans.staging import LoopState, stage, union_all
 from tablegap.plans.tasks import Pack
 
 # Each sale is repeated with a bidding step this many times finer, from the prices reached.
 _REFINEMENT = 6
 
+# A reserve stays this far under what is sure, so that fine enough bidding always finds its id a partner.
+_RESERVE_MARGIN = UNIT // 500
+
 
 class BoundedMatching(NamedTuple):
     """Matches, their score, and a score that no matching can get under."""
@@ -44,18 +54,19 @@ def auction_prices(edges: DataFrame, epsilon: float | None = None, by: Sequence[
     """
     if epsilon is not None and epsilon <= 0:
         raise ValueError("epsilon must be positive.")
-    links = stage(as_links(with_gain(scoped_edges(edges, by))))
-    step = max(int(UNIT * (epsilon or 1 / (problem_size(links) + 1))) - 2, 1)
+    edges = stage(with_gain(scoped_edges(edges, by)))
+    step = max(int(UNIT * (epsilon or 1 / (problem_size(edges) + 1))) - 2, 1)
     sold = solve_components(
-        links,
+        as_links(contested_edges(edges)),
         partial(_sell_piece, final_step=step),
         "owned boolean, price long",
-        partial(_sell_distributed, step=step),
+        partial(_sell_distributed, final_step=step),
     )
-    lots = sold.groupBy("id_b", "scope").agg(
-        F.expr(f"max(price) / {UNIT} AS price"),
-        F.expr("max(if(owned, id_a, NULL)) AS id_a"),
-        F.expr("max(if(owned, distance, NULL)) AS distance"),
+    offered = union_all([edges.select("id_b", "scope"), sold.where("owned")], pad=True)
+    lots = offered.groupBy("id_b", "scope").agg(
+        F.expr(f"coalesce(max(price + dst_reserve), 0) / {UNIT} AS price"),
+        F.expr("max(id_a) AS id_a"),
+        F.expr("max(distance) AS distance"),
     )
     return unscoped(lots, by)
 
@@ -114,6 +125,41 @@ def _bid_once(edges: DataFrame, lots: DataFrame, step: float) -> DataFrame:
     )
 
 
+def contested_edges(edges: DataFrame) -> DataFrame:
+    """The edges that can pay their `src_reserve` and `dst_reserve`, with the `gain` that is left to bid for."""
+    return shrink(edges.selectExpr("*", "0L AS src_reserve", "0L AS dst_reserve"), ["scope"], _raise_reserves)[1]
+
+
+def _raise_reserves(edges: DataFrame) -> tuple[None, DataFrame]:
+    """Move part of each edge's gain into the reserves of its ends, and drop the edges that have none left.
+
+    The prices that suit the bidders best and those that suit the sellers best both clear the market, and so does
+    their mean. A reserve is a lower bound on what an id gets under that mean.
+    """
+    bounded = without_bounds(edges.select("scope", "id_a", "id_b", "gain"))
+    for bound, given in (("most", "least"), ("least", "most"), ("most", "least")):
+        bounded = stage(gain_elsewhere(bounded, bound, given))
+    for side, far, end in (("a", "b", "src"), ("b", "a", "dst")):
+        at_best = f"greatest(max(gain - most_{far}), 0)"
+        at_worst = f"greatest(max(least(gain - most_{far}, least_{side})), 0)"
+        node, raised = [f"id_{side}", "scope"], f"({at_best} + {at_worst}) div 2 - {_RESERVE_MARGIN} AS raised"
+        edges = (
+            join_on(edges, bounded.groupBy(*node).agg(F.expr(raised)).where("raised > 0"), node, "left")
+            .withColumn("gain", F.expr("gain - coalesce(raised, 0)"))
+            .withColumn(f"{end}_reserve", F.expr(f"{end}_reserve + coalesce(raised, 0)"))
+            .drop("raised")
+        )
+    return None, edges.where("gain > 0")
+
+
+def _steps(final_step: int) -> Iterator[int]:
+    """Ever finer steps. They pass through `final_step`, and go on in case an id with a reserve is still alone."""
+    step = UNIT + final_step
+    while step > 1:
+        step = max(step // _REFINEMENT, final_step if step > final_step else 1)
+        yield step
+
+
 def _sell_piece(pack: Pack, final_step: int) -> tuple[np.ndarray, np.ndarray]:
     """Bid with ever finer steps. Lots left unsold at a price bid for owners in the same way.
 
@@ -124,13 +170,14 @@ def _sell_piece(pack: Pack, final_step: int) -> tuple[np.ndarray, np.ndarray]:
     for bidder, lot, gain in zip(*ends.tolist(), gains.tolist()):
         options[bidder].append((lot, gain))
         options[lot].append((bidder, gain))
-    share, partner, step = [0] * len(options), [-1] * len(options), UNIT + final_step
-    while step > final_step:
-        step = max(step // _REFINEMENT, final_step)
+    share, partner, reserved = [0] * len(options), [-1] * len(options), node_values(pack, ends, "reserve") > 0
+    for step in _steps(final_step):
         unhappy = np.unique(ends[0][np.array(share)[ends].sum(axis=0) < gains - step]).tolist()
         _bid_until_quiet(unhappy, options, share, partner, step)
         unsold = [node for node in options if partner[node] < 0 and share[node]]
         _bid_until_quiet(unsold, options, share, partner, step)
+        if step <= final_step and -1 not in np.array(partner)[reserved]:
+            break
     return np.array(partner)[ends[0]] == ends[1], np.array(share)[ends[1]]
 
 
@@ -154,20 +201,42 @@ def _bid_until_quiet(queue: list, options: dict, share: list, partner: list, ste
             partner[node], partner[choice] = choice, node
 
 
-def _sell_distributed(links: DataFrame, step: int) -> DataFrame:
-    """Open with the best allocation, so that envious bidders only need to drive prices up."""
-    edges = links.selectExpr("scope", "src AS id_a", "dst AS id_b", "gain")
-    owners = stage(best_pairs(edges).drop("scope"))
-    lots, state, envious = owners.selectExpr("*", "0L AS price"), LoopState(), edges
-    while True:
-        bids = (
-            join_on(envious, lots.selectExpr("id_a", "gain - price AS profit"), ["id_a"], "left")
-            .groupBy("id_b")
-            .agg(F.expr("max(gain - coalesce(profit, 0)) AS bid"))
+def _sell_distributed(links: DataFrame, final_step: int) -> DataFrame:
+    """`_sell_piece` by joins. A *holding* is a `src` and its `dst` with their shares; one without a partner has nulls."""
+    bare, state = links.select(*ENDS, "gain"), LoopState()
+    reserved = link_ends(links, reserve=("src_reserve", "dst_reserve")).where("reserve > 0")
+    holdings = bare.selectExpr(*ENDS, "0L AS src_share", "0L AS dst_share").limit(0)
+    for step in _steps(final_step):
+        shares = link_ends(holdings, share=("src_share", "dst_share"))
+        tempting = with_node_facts(bare, shares, "share").fillna(0).where(f"src_share + dst_share < gain - {step}")
+        unhappy = tempting.selectExpr("src", "true AS leaves").distinct()
+        left = holdings.join(unhappy, "src", "left").withColumn("src", F.expr("if(leaves, NULL, src)"))
+        holdings = state.save(union_all([left, unhappy], pad=True).drop("leaves"))
+        for buyer, seller in (ENDS, ENDS[::-1]):
+            while not holdings.where(F.isnull(seller)).isEmpty():
+                holdings = state.save(_bid_together(bare, holdings, buyer, seller, step))
+        if step <= final_step and reserved.join(link_ends(holdings), "node", "left_anti").isEmpty():
+            break
+    return links.join(holdings.selectExpr(*ENDS, "true AS owned", "dst_share AS price"), list(ENDS), "left")
+
+
+def _bid_together(links: DataFrame, holdings: DataFrame, buyer: str, seller: str, step: int) -> DataFrame:
+    """All buyers without a partner bid at once. Those that are outbid wait, and those with nothing to gain leave."""
+    held = holdings.where(F.isnotnull(seller))
+    options = join_on(links, holdings.where(F.isnull(seller)).select(buyer), [buyer], "left_semi")
+    priced = join_on(options, held.selectExpr(seller, f"{seller}_share AS asked"), [seller], "left")
+    worthwhile = priced.selectExpr(*ENDS, "gain", "gain - coalesce(asked, 0) AS value").where("value > 0")
+    bids = (
+        first_per_key(worthwhile, [buyer], [F.desc("value"), F.xxhash64(*ENDS)], 2)
+        .groupBy(buyer)
+        .agg(
+            F.expr(f"min_by({seller}, place) AS {seller}"),
+            F.expr(f"greatest(max(if(place = 2, value, 0)) - {step}, 0) AS {buyer}_share"),
+            F.expr("min_by(gain, place) AS gain"),
         )
-        outbid = lots.join(bids, "id_b", "left").withColumn("raised", F.expr(f"bid > price + {step}"))
-        lots = state.save(outbid.withColumn("price", F.expr("if(raised, bid, price)")).drop("bid"))
-        if lots.where("raised").isEmpty():
-            sold = join_on(links, lots.selectExpr("id_b AS dst", "id_a AS owner", "price"), ["dst"], "left")
-            return sold.withColumn("owned", F.expr("src <=> owner")).fillna(0, ["price"])
-        envious = join_on(edges, lots.where("raised"), ["id_a"], "left_semi")
+        .withColumn(f"{seller}_share", F.expr(f"gain - {buyer}_share"))
+    )
+    contest = held.unionByName(bids.drop("gain"))
+    highest = F.expr(f"max(struct({seller}_share, {buyer}, {buyer}_share)) AS bid")
+    winners = contest.groupBy(seller).agg(highest).select(seller, "bid.*")
+    return union_all([winners, contest.select(buyer).dropna().join(winners, buyer, "left_anti")], pad=True)

@@ -11,7 +11,7 @@ from tablegap.plans.staging import row_count, scalar, stage
 # A reduction is repeated while each pass leaves at most this share of the rows.
 _WORTHWHILE_SHRINK = 0.9
 
-Reduction = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+Reduction = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
 
 
 def has_group_over(frame: DataFrame, keys: Sequence[str], rows: int) -> bool:

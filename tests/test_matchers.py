@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -14,6 +15,9 @@ from tablegap import (
     optimal_matching,
     residual_edges,
 )
+from tablegap.matchers.auction import contested_edges
+from tablegap.matchers.edge_table import scoped_edges
+from tablegap.matchers.optimal import with_gain
 from tests import brute_force
 from tests.helpers import NAN, bag, frame, grouped, on_plans
 
@@ -95,6 +99,21 @@ def test_auction_prices_leave_no_bidder_envious(spark, plan):
         brute_force.check_auction(lots[trial or None], costs, 0.001)
 
 
+@on_plans("split")
+def test_reserves_break_up_a_giant_sale(spark):
+    rng = random.Random(5)
+    edges = [(n, n, rng.randrange(30) / 100) for n in range(300) if n % 10]
+    edges += [(n % 300, rng.randrange(300), rng.randrange(20, 100) / 100) for n in range(750)]
+    table = frame(spark, edges, SCHEMA)
+
+    def largest_component(some):
+        return max(Counter(brute_force.components(some).values()).values())
+
+    contested = contested_edges(with_gain(scoped_edges(table))).select("id_a", "id_b").collect()
+    assert largest_component(edges) > 550 and largest_component(contested) < 100
+    brute_force.check_auction(auction_prices(table).collect(), brute_force.edge_costs(edges), 1 / 301)
+
+
 @on_plans("distributed")
 def test_greedy_matching_ignores_row_order_and_plan(spark):
     edges = GRAPHS["stubborn"][0] + [(a + 100, b + 100, d) for a, b, d in path(300, lambda step: step / 1000)]
