@@ -4,11 +4,13 @@ from tablegap.api import (
     dataset_distance,
     distance_edges,
     label_distance,
+    mark_matches,
     match_edges,
     match_rows,
+    matcher_used,
     numeric_score,
 )
-from tablegap.files import compare_csv
+from tablegap.files import compare_csv, match_csv, match_stored_edges, store_csv_edges
 from tablegap.matchers.auction import approximate_matching, auction_matching, auction_prices
 from tablegap.matchers.edge_table import clean_edges, edge_components, residual_edges
 from tablegap.matchers.greedy import greedy_matching
@@ -22,7 +24,7 @@ from tablegap.operators.prepare import index_rows, limit_rows, pair_profile, sel
 from tablegap.operators.row_pairs import numeric_distance, row_pairs, value_distance
 from tablegap.operators.scores import matching_score
 from tablegap.plans.staging import temporary_stages
-from tablegap.roles import Algorithm, Roles
+from tablegap.roles import Algorithm, Roles, Ties
 from tablegap.session import build_session
 from tablegap.sources.csv import CsvFolder, read_dataset
 
@@ -30,6 +32,7 @@ __all__ = [
     "Algorithm",
     "CsvFolder",
     "Roles",
+    "Ties",
     "approximate_matching",
     "auction_matching",
     "auction_prices",
@@ -49,8 +52,12 @@ __all__ = [
     "label_mapping",
     "label_overlap",
     "limit_rows",
+    "mark_matches",
+    "match_csv",
     "match_edges",
     "match_rows",
+    "match_stored_edges",
+    "matcher_used",
     "matching_score",
     "maximum_matching",
     "mixed_distance",
@@ -64,6 +71,7 @@ __all__ = [
     "residual_edges",
     "row_pairs",
     "select_columns",
+    "store_csv_edges",
     "temporary_stages",
     "value_distance",
     "wide_edges",

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.matchers.auction import auction_matching
+from tablegap.matchers.edge_table import clean_edges
 from tablegap.matchers.greedy import greedy_matching
 from tablegap.matchers.optimal import optimal_matching
 from tablegap.operators.labels import aligned_rows, label_scores
 from tablegap.operators.numeric_greedy import numeric_greedy_matches
 from tablegap.operators.numeric_matching import numeric_bounds, numeric_matches, numeric_scores
 from tablegap.operators.numeric_pairs import numeric_edges
-from tablegap.operators.scores import score_matches
+from tablegap.operators.scores import matching_score, score_matches
 from tablegap.operators.selection import metric_rows, with_ids
 from tablegap.operators.sides import tally, unscoped
 from tablegap.operators.value_matching import value_matches, value_scores
@@ -21,12 +22,6 @@ from tablegap.operators.value_pairs import value_edges
 from tablegap.plans.staging import row_count, stage
 from tablegap.roles import Algorithm, ColumnRef, Metric, Roles
 
-_MATCHERS = {
-    Algorithm.HUNGARIAN: optimal_matching,
-    Algorithm.GREEDY: greedy_matching,
-    Algorithm.AUCTION: auction_matching,
-}
-
 
 def dataset_distance(
     a: DataFrame,
@@ -44,8 +39,7 @@ def dataset_distance(
         a, b: Equally wide tables. Repeated rows count.
         roles: Which of the selected columns to compare, and how. This chooses the metric.
         cols: The columns to select on both sides, by position or name. By default, all.
-        algorithm: `hungarian`, `greedy` or `auction`, in any case. Without a threshold no edge
-            table is built, and the auction's promise is kept by returning the optimum.
+        algorithm: `hungarian`, `greedy` or `auction`, in any case (see `matcher_used`).
         threshold: Pairs this far apart, or farther, count as unrelated.
         id_col: A column that is unique within each table. By default rows are numbered.
         by: Columns that split the tables into separate comparisons.
@@ -132,9 +126,38 @@ def numeric_score(
     return numeric_bounds(rows, tolerance, by)
 
 
-def match_edges(edges: DataFrame, algorithm: str | Algorithm = "hungarian", by: Sequence[str] = ()) -> DataFrame:
-    """Match any table of `id_a`, `id_b` and `distance` with the matcher of that name."""
-    return _MATCHERS[Algorithm.named(algorithm)](edges, by=by)
+def matcher_used(roles: Roles | Mapping, algorithm: str | Algorithm, threshold: float = 1.0) -> Algorithm:
+    """The matcher that `dataset_distance` and `match_rows` run when they are asked for `algorithm`.
+
+    An auction bids on an edge table, and that is quadratic unless a threshold thins the numeric metric. Elsewhere the
+    optimum, which needs no such table, is both cheaper and within the auction's promise, so it is returned instead.
+    """
+    algorithm = Algorithm.named(algorithm)
+    has_edges = Roles.of(roles).metric()[0] is Metric.NUMERIC and threshold < 1
+    return Algorithm.HUNGARIAN if algorithm is Algorithm.AUCTION and not has_edges else algorithm
+
+
+def match_edges(
+    edges: DataFrame, algorithm: str | Algorithm = "hungarian", by: Sequence[str] = (), size: int | None = None
+) -> DataFrame:
+    """Match any table of `id_a`, `id_b` and `distance` with the matcher of that name.
+
+    The auction comes within 1 / (`size` + 1) of the best score. By default, `size` counts only ids that have edges.
+    """
+    algorithm = Algorithm.named(algorithm)
+    if size is not None and size < 0:
+        raise ValueError("size must not be negative.")
+    if algorithm is Algorithm.AUCTION:
+        return auction_matching(edges, None if size is None else 1 / (size + 1), by)
+    return (greedy_matching if algorithm is Algorithm.GREEDY else optimal_matching)(edges, by)
+
+
+def mark_matches(edges: DataFrame, size: int, algorithm: str | Algorithm = "hungarian") -> DataFrame:
+    """Every usable edge with `is_match`, the larger table's row count `size`, and the `dataset_distance` reached."""
+    matches = stage(match_edges(edges, algorithm, size=size))
+    marked = clean_edges(edges).join(matches.selectExpr("id_a", "id_b", "true AS is_match"), ["id_a", "id_b"], "left")
+    totals = {"size": F.lit(size).cast("long"), "dataset_distance": F.lit(matching_score(matches, size).first().distance)}
+    return marked.fillna(False, ["is_match"]).withColumns(totals)
 
 
 def _check_threshold(threshold: float) -> None:

@@ -7,32 +7,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tablegap.api import dataset_distance, match_rows
-from tablegap.files import read_csv_pair
-from tablegap.operators.prepare import pair_profile
+from tablegap.files import FIELD_TYPES, compare_csv, match_csv, match_stored_edges, store_csv_edges
 from tablegap.operators.scores import matching_score
-from tablegap.roles import Algorithm, Roles
+from tablegap.plans.staging import scalar, temporary_stages
+from tablegap.roles import Algorithm, Roles, Ties
 from tablegap.session import build_session
 from tablegap.sources.csv import CsvFolder
 
 
+def _add_inputs(command: argparse.ArgumentParser) -> None:
+    for side in "ab":
+        command.add_argument(f"path_{side}")
+        command.add_argument(f"--header-{side}", action=argparse.BooleanOptionalAction, default=True)
+        command.add_argument(f"--quote-{side}", default='"', help="the quote character")
+        command.add_argument(f"--null-{side}", default="", help="the text that stands for null")
+    command.add_argument("--cols", type=int, nargs="+", required=True, help="field positions to keep, from 0")
+    for role, meaning in (("values", "plain values"), ("matches", "arbitrary labels"), ("differences", "numbers")):
+        command.add_argument(f"--{role}", type=int, nargs="+", default=[], help=f"positions in --cols of {meaning}")
+    command.add_argument(
+        "--types", nargs="+", choices=["auto", *FIELD_TYPES], default=[], help="for each of --cols; a misfit is null"
+    )
+    command.add_argument("--label-ties", choices=[each.value for each in Ties], default="first")
+    command.add_argument("--threshold", type=float, default=1.0, help="pairs this far apart are unrelated")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablegap", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    matcher = {"type": str.lower, "choices": [each.value for each in Algorithm], "default": "hungarian"}
 
     compare = commands.add_parser("compare", help="print the distance between two CSV files or folders as JSON")
     compare.set_defaults(run=_compare)
-    for side in "ab":
-        compare.add_argument(f"path_{side}")
-        compare.add_argument(f"--header-{side}", action=argparse.BooleanOptionalAction, default=True)
-        compare.add_argument(f"--quote-{side}", default='"', help="the quote character")
-        compare.add_argument(f"--null-{side}", default="", help="the text that stands for null")
-    compare.add_argument("--cols", type=int, nargs="+", required=True, help="field positions to keep, from 0")
-    for role, meaning in (("values", "plain values"), ("matches", "arbitrary labels"), ("differences", "numbers")):
-        compare.add_argument(f"--{role}", type=int, nargs="+", default=[], help=f"positions in --cols of {meaning}")
-    compare.add_argument("--matcher", type=str.lower, choices=[each.value for each in Algorithm], default="hungarian")
-    compare.add_argument("--threshold", type=float, default=1.0, help="pairs this far apart are unrelated")
-    compare.add_argument("--matches-to", metavar="FOLDER", help="also write the matched pairs there, as Parquet")
+    _add_inputs(compare)
+    compare.add_argument("--matcher", **matcher)
+    compare.add_argument("--matches-to", metavar="FOLDER", help="also write every line with its partner, as Parquet")
+
+    edges = commands.add_parser("edges", help="store the edge table and the size of two CSV files or folders")
+    edges.set_defaults(run=_store_edges)
+    _add_inputs(edges)
+    edges.add_argument("--first-rows", type=int, metavar="N", help="keep only so many rows of each side")
+    edges.add_argument("--to", metavar="FOLDER", required=True)
+
+    match = commands.add_parser("match", help="match the edges that the command `edges` has stored")
+    match.set_defaults(run=_match_edges)
+    match.add_argument("folder")
+    match.add_argument("--matcher", **matcher)
+    match.add_argument("--to", metavar="FOLDER", required=True, help="where to write the edges with their marks")
 
     job = commands.add_parser("job", help="run a job from tablegap.jobs on a folder of Parquet tables")
     job.set_defaults(run=_run_job)
@@ -42,22 +62,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
-    folders = (
+def _inputs(options: argparse.Namespace) -> dict:
+    first, second = (
         CsvFolder(*(getattr(options, f"{name}_{side}") for name in ("path", "header", "quote", "null")))
         for side in "ab"
     )
-    roles = Roles(options.values, options.matches, options.differences)
-    a, b = read_csv_pair(spark, *folders, options.cols, roles)
+    return {
+        "first": first,
+        "second": second,
+        "cols": options.cols,
+        "roles": Roles(options.values, options.matches, options.differences, options.label_ties),
+        "types": [None if kind == "auto" else kind for kind in options.types],
+        "threshold": options.threshold,
+    }
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.matches_to:
-        matches = match_rows(a, b, roles, algorithm=options.matcher, threshold=options.threshold)
-        matches.write.parquet(options.matches_to)
-        score = matching_score(spark.read.parquet(options.matches_to), pair_profile(a, b).first().size)
+        match_csv(spark, algorithm=options.matcher, **_inputs(options)).write.parquet(options.matches_to)
+        lines = spark.read.parquet(options.matches_to)
+        score = matching_score(lines.where("side = 'a'"), scalar(lines, "coalesce(max(row_index) + 1, 0)"))
     else:
-        score = dataset_distance(a, b, roles, algorithm=options.matcher, threshold=options.threshold)
+        score = compare_csv(spark, algorithm=options.matcher, **_inputs(options))
     print(json.dumps(score.first().asDict()))
 
 
+def _store_edges(spark: SparkSession, options: argparse.Namespace) -> None:
+    store_csv_edges(spark, output=options.to, first_rows=options.first_rows, **_inputs(options))
+
+
+def _match_edges(spark: SparkSession, options: argparse.Namespace) -> None:
+    match_stored_edges(spark, options.folder, options.matcher).write.parquet(options.to)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     module, _, function = options.name.partition(".")
     try:
@@ -75,6 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        options.run(build_session(), options)
+        with temporary_stages():
+            options.run(build_session(), options)
     except ValueError as error:
         parser.error(str(error))

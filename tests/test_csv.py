@@ -67,7 +67,40 @@ def test_long_files_with_odd_names_survive_a_round_trip(spark, tmp_path):
 def test_folders_are_compared_by_position(spark, tmp_path):
     first = CsvFolder(folder_with(tmp_path, "first", "id,cluster", "1,10", "2,10", "3,9", "4,9"))
     second = CsvFolder(folder_with(tmp_path, "second", "+1,5", "02,5", "3,6", "four,6"), header=False)
-    assert compare_csv(spark, first, second, [1, 0], Roles(values=[1], matches=[0]), "Greedy").first().distance == 0.125
+    roles = Roles(values=[1], matches=[0])
+    assert compare_csv(spark, first, second, [1, 0], roles, "Greedy", types=[None, "bigint"]).first().distance == 0.125
+
+
+def labelled(labels: str) -> list[str]:
+    return [f"{key},{label}" for key, label in enumerate(labels.split(), 1)]
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "roles", "distance"),
+    [
+        (labelled("0 0 1 1 2 2"), labelled("red green green blue blue red"), Roles([0], [1]), 0.25),
+        (labelled("red red green green blue blue"), labelled("0 0 1 1 2 2"), Roles([0], [1]), 0),
+        (["1,x", ",x", ",x"], ["1,x", "AB7,x", "CD9,x"], Roles([0, 1]), 1 / 3),
+        (["9007199254740993,x", "1.5,x"], ["9007199254740992,x", "1.5,x"], Roles([0, 1]), 0.25),
+        (["+1,0.50", "02,1e3"], ["1,.5", "2,1000"], Roles([0, 1]), 0),
+    ],
+    ids=["moved_labels", "renamed_labels", "words_against_nulls", "beyond_a_double", "respelled_numbers"],
+)
+def test_typing_loses_nothing_of_either_side(spark, tmp_path, capsys, first, second, roles, distance):
+    paths = [folder_with(tmp_path, name, "p,q", *lines) for name, lines in (("first", first), ("second", second))]
+    assert compare_csv(spark, *map(CsvFolder, paths), [0, 1], roles).first().distance == pytest.approx(distance)
+    main(["compare", *paths[::-1], *f"--cols 0 1 --values 0 {'--matches' * len(roles.matches)} 1".split()])
+    assert json.loads(capsys.readouterr().out)["distance"] == pytest.approx(distance)
+
+
+def test_the_command_line_stores_the_edges_of_the_first_rows_and_matches_them_later(spark, tmp_path):
+    first = folder_with(tmp_path, "first", "id,x", "z,4", "1,0", "1,9")
+    second = folder_with(tmp_path, "second", "id,x", "2,8", "01,2", "1,0")
+    options = "--cols 0 1 --values 0 --differences 1 --types bigint auto --threshold 0.7 --first-rows 2 --to".split()
+    main(["edges", first, second, *options, str(tmp_path / "edges")])
+    main(["match", str(tmp_path / "edges"), "--matcher", "Auction", "--to", str(tmp_path / "marked")])
+    marked = spark.read.parquet(str(tmp_path / "marked"))
+    assert bag(marked) == [(0, 1, 0.625, False, 2, 0.625), (1, 1, 0.25, True, 2, 0.625)]
 
 
 def test_missing_or_unequally_wide_folders_are_refused(spark, tmp_path):
@@ -88,13 +121,20 @@ def test_a_resumed_ingest_takes_only_new_files(spark, tmp_path):
     assert ingest()[2:] == [("in", "two.csv", None, None)]
 
 
-def test_the_command_line_prints_a_score_and_stores_the_pairs(spark, tmp_path, capsys):
-    first = folder_with(tmp_path, "first", "key,x", "a,0", "b,8")
+def test_the_command_line_prints_a_score_and_leads_the_pairs_back_to_their_lines(spark, tmp_path, capsys):
+    first = folder_with(tmp_path, "first", "key,x", "b,8", "", "a,0")
     second = folder_with(tmp_path, "second", "'a',2", "b,?")
     options = "--cols 0 1 --values 0 --differences 1 --no-header-b --quote-b ' --null-b ? --matches-to".split()
     main(["compare", first, second, *options, str(tmp_path / "pairs")])
     assert json.loads(capsys.readouterr().out)["distance"] == pytest.approx(2 / 3)
-    assert bag(spark.read.parquet(str(tmp_path / "pairs"))) == bag([(0, 0, 1 / 3)])
+    assert bag(spark.read.parquet(str(tmp_path / "pairs"))) == bag(
+        [
+            ("a", 0, "data.csv", 1, "b,8", None, None, None, 1.0, 2 / 3),
+            ("a", 1, "data.csv", 3, "a,0", 0, "data.csv", 0, 1 / 3, 2 / 3),
+            ("b", 0, "data.csv", 0, "'a',2", 1, "data.csv", 3, 1 / 3, 2 / 3),
+            ("b", 1, "data.csv", 1, "b,?", None, None, None, 1.0, 2 / 3),
+        ]
+    )
 
 
 def test_the_command_line_runs_a_job_and_explains_a_wrong_name(spark, data_dir, tmp_path, capsys):
