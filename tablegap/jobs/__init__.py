@@ -1,19 +1,20 @@
 """Ready-made jobs. Each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 A job that keeps a table takes an `output` folder as well; by default it uses a new one under
-`spark.checkpoint.dir`. Where plain SQL can state a job's result, `sql/` holds it for DuckDB,
-as a specification to test against on small tables.
+`spark.checkpoint.dir`. Of its intermediate tables, a job leaves only those that its result is read
+from. Where plain SQL can state a job's result, `sql/` holds it for DuckDB, as a specification to
+test against on small tables.
 """
 
 from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
-from tablegap.plans.folders import ScratchFolder
+from tablegap.plans.staging import scratch_path
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    return output or ScratchFolder(spark, "output").path
+    return output or scratch_path(spark, "output")
 
 
 def job_sql(name: str) -> str:

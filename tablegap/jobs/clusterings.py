@@ -13,7 +13,7 @@ from tablegap.operators.scores import match_report
 from tablegap.operators.sides import stack, tally, unscoped
 from tablegap.operators.value_pairs import partner_counts
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import row_count, stage, union_all
+from tablegap.plans.staging import row_count, stage, tidy, union_all
 from tablegap.roles import Roles
 from tablegap.sources.stored_table import StoredTable
 from tablegap.sources.tables import load_table
@@ -26,16 +26,19 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return Experiment.load(spark, data_dir, "clustering").sides()
 
 
+@tidy
 def label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each clean cluster shares with each cluster of every noisy run."""
     return labels.label_overlap(*_sides(spark, data_dir), *_COLUMNS, BY_RUN)
 
 
+@tidy
 def label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairing of cluster labels with the greatest total overlap, for every noisy run."""
     return labels.label_mapping(*_sides(spark, data_dir), *_COLUMNS, BY_RUN)
 
 
+@tidy
 def relabel_clusterings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each comparison's larger side in the other's labels. A rerun replaces a run's rows."""
     sides = _sides(spark, data_dir)
@@ -55,22 +58,26 @@ def _match_report(spark: SparkSession, data_dir: str, algorithm: str) -> DataFra
     return match_report(a, b, matches, "row_id", BY_RUN)
 
 
+@tidy
 def clustering_matches_optimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the rows of every noisy clustering with its base's, at least total distance."""
     return _match_report(spark, data_dir, "hungarian").drop("matched_distance")
 
 
+@tidy
 def clustering_matches_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the rows of every noisy clustering with its base's, closest first."""
     return _match_report(spark, data_dir, "greedy").drop("dataset_distance")
 
 
+@tidy
 def label_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each base row's number of partners at each distance: an edge table too large to list."""
     rows = stack(*_sides(spark, data_dir), BY_RUN, x="record_id", y="cluster_label", id="row_id")
     return unscoped(partner_counts(labels.aligned_rows(rows)), BY_RUN)
 
 
+@tidy
 def noise_sweep_clustering(
     spark: SparkSession, data_dir: str, output: str | None = None, runs_at_once: int = 16
 ) -> DataFrame:
@@ -87,6 +94,7 @@ def noise_sweep_clustering(
         table.upsert(part.report(dataset_distance(*part.sides(), _ROLES, by=BY_RUN), distance=1.0))
 
 
+@tidy
 def clustering_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clustering against every other, to see how stable the analysis is."""
     runs, by = load_table(spark, data_dir, "runs"), ["run_a", "run_b"]
@@ -103,17 +111,20 @@ def clustering_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(scores, by, "left").selectExpr(*by, "coalesce(distance, 1) AS distance")
 
 
+@tidy
 def record_label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each record, in how many noisy runs it stayed in its cluster, moved, or went missing."""
     stability = label_stability(*_sides(spark, data_dir), *_COLUMNS, BY_RUN)
     return stability.toDF("record_id", "runs_agreed", "runs_moved", "runs_missing")
 
 
+@tidy
 def cluster_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clean cluster, how many records every noisy run kept together, moved or lost."""
     return label_drift(*_sides(spark, data_dir), *_COLUMNS, BY_RUN)
 
 
+@tidy
 def approx_label_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate overlaps from one stored sketch per run and label. Only new runs are sketched."""
     experiment = Experiment.load(spark, data_dir, "clustering")

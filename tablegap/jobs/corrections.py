@@ -7,10 +7,11 @@ from tablegap.api import dataset_distance
 from tablegap.jobs import output_folder
 from tablegap.jobs.register_values import NAME_AND_ADDRESS
 from tablegap.operators.changes import CorrectedTable, distance_history
-from tablegap.plans.staging import union_all
+from tablegap.plans.staging import tidy, union_all
 from tablegap.sources.tables import load_register, load_table
 
 
+@tidy
 def merge_changes_and_rescore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed into a stored copy of the noisy register, and score it before and after."""
     clean, noisy = load_register(spark, data_dir)
@@ -22,6 +23,7 @@ def merge_changes_and_rescore(spark: SparkSession, data_dir: str, output: str |
     )
 
 
+@tidy
 def daily_distance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between the two copies at the end of each day on which corrections were made."""
     changes = load_table(spark, data_dir, "record_changes")

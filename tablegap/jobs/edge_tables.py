@@ -10,7 +10,7 @@ from tablegap.matchers import auction, edge_table, optimal
 from tablegap.matchers.edge_table import clean_edges, problem_size
 from tablegap.operators.scores import matching_score
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import row_count, scalar, stage, union_all
+from tablegap.plans.staging import row_count, scalar, stage, tidy, union_all
 from tablegap.plans.threads import side_by_side
 from tablegap.roles import Algorithm
 from tablegap.sources.tables import load_table
@@ -24,23 +24,27 @@ def _per_id_a(edges: DataFrame, matches: DataFrame) -> DataFrame:
     return edges.select("id_a").distinct().join(matches, "id_a", "left")
 
 
+@tidy
 def residual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges still undecided once ids with a perfect partner are set aside."""
     edges = _edges(spark, data_dir)
     return edge_table.residual_edges(edges, edges.where("distance = 0"))
 
 
+@tidy
 def edge_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the table into its independent matching problems."""
     return edge_table.edge_components(_edges(spark, data_dir))
 
 
+@tidy
 def greedy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each `id_a` with the partner it gets when edges are taken closest first."""
     edges = _edges(spark, data_dir)
     return _per_id_a(edges, match_edges(edges, "greedy"))
 
 
+@tidy
 def optimal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each `id_a` with its partner in a matching of least total distance, and the `total_gain`."""
     edges = _edges(spark, data_dir)
@@ -48,11 +52,13 @@ def optimal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_id_a(edges, matches).withColumn("total_gain", F.lit(scalar(matches, "sum(1 - distance)") or 0.0))
 
 
+@tidy
 def auction_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each `id_b` with its owner and the final price that proves the matching near-optimal."""
     return auction.auction_prices(_edges(spark, data_dir))
 
 
+@tidy
 def approx_edge_matching(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """A matching within `tolerance` of the optimal score, with the bound that shows it."""
     edges = _edges(spark, data_dir)
@@ -61,6 +67,7 @@ def approx_edge_matching(spark: SparkSession, data_dir: str, tolerance: float =
     return _per_id_a(edges, result.matches).withColumns(scores)
 
 
+@tidy
 def maximum_matching(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Pair as many ids as possible over edges closer than `threshold`."""
     edges = _edges(spark, data_dir).where(F.col("distance") < threshold)
@@ -68,11 +75,13 @@ def maximum_matching(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return _per_id_a(edges, matches).withColumn("matched_pairs", F.lit(row_count(matches)).cast("long"))
 
 
+@tidy
 def certain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches to trust: those in every optimal matching, rather than accidents of ties."""
     return optimal.certain_matches(_edges(spark, data_dir))
 
 
+@tidy
 def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which groups of linked rows account for the distance: each component's least cost."""
     edges = stage(_edges(spark, data_dir))
@@ -97,6 +106,7 @@ def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def threshold_sweep(spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 75, 100)) -> DataFrame:
     """How the edge threshold trades the size of the edge table against the optimal score."""
     edges, by = stage(_edges(spark, data_dir)), ["threshold_percent"]
@@ -112,6 +122,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, percents: Sequence[int]
     )
 
 
+@tidy
 def matcher_comparison(
     spark: SparkSession, data_dir: str, matchers: Sequence[str] = ("hungarian", "greedy", "auction")
 ) -> DataFrame:

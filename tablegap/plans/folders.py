@@ -49,9 +49,9 @@ class ScratchFolder:
     """A new, uniquely named folder in `parent`, by default under the cluster's shared checkpoint folder."""
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
-        self._spark = spark
+        self._spark, self.name = spark, f"{purpose}-{uuid.uuid4().hex}"
         parent = parent or f"{_shared_root(spark)}/tablegap-{spark.sparkContext.applicationId}"
-        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
     def publish(self, target: str) -> None:
         """Give the finished folder its lasting name, so that readers of `target` never see it half written."""

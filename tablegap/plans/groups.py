@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
-from tablegap.plans.staging import row_count, scalar, stage
+from tablegap.plans.staging import LoopState, row_count, scalar, stage
 
 # A reduction is repeated while each pass leaves at most this share of the rows.
 _WORTHWHILE_SHRINK = 0.9
@@ -35,11 +35,12 @@ def shrink(frame: DataFrame, keys: Sequence[str], reduction: Reduction) -> tuple
     """Repeat `reduction`, which splits rows into decided and open ones, while that pays.
 
     Returns what each pass decided, and the staged rest. It stops once all groups are small.
+    Only the latest rest is kept, so a reduction must stage what it decides.
     """
-    frame, decided, shrinking = stage(frame), [], True
+    frame, decided, shrinking, state = stage(frame), [], True, LoopState()
     while shrinking and has_group_over(frame, keys, PIECE_ROWS.of(frame)):
         settled, rest = reduction(frame)
         decided.append(settled)
-        before, frame = row_count(frame), stage(rest)
+        before, frame = row_count(frame), state.save(rest)
         shrinking = row_count(frame) <= _WORTHWHILE_SHRINK * before
     return decided, frame

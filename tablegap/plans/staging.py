@@ -4,10 +4,10 @@ A written table survives the loss of any executor. Unlike `DataFrame.checkpoint`
 compressed, can be read column by column, and tells the planner its true size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from functools import reduce, wraps
 from pathlib import Path
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
@@ -36,6 +36,23 @@ def temporary_stages() -> Iterator[None]:
             folder.remove()
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job, so that it removes its stages when it ends, except those that its result is read from."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        remove_later = _temporary_folders.get([])
+        with temporary_stages():
+            result, own = job(*arguments, **options), _temporary_folders.get()
+            read = {part for file in result.inputFiles() for part in file.split("/")} if own else set()
+            for folder in [folder for folder in own if folder.name in read]:
+                own.remove(folder)
+                remove_later.append(folder)
+        return result
+
+    return run
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder for intermediate files, which lasts as long as a stage made now."""
     folder = ScratchFolder(spark, purpose)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablegap import Roles, dataset_distance, distance_edges, match_rows
@@ -13,7 +14,7 @@ from tablegap.operators.selection import metric_rows
 from tablegap.plans.folders import ScratchFolder
 from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import LoopState, row_count, stage, temporary_stages
+from tablegap.plans.staging import LoopState, row_count, stage, temporary_stages, tidy
 from tablegap.plans.tasks import per_group
 from tests.helpers import bag, frame, on_plans, settings
 
@@ -121,6 +122,23 @@ def test_temporary_stages_go_but_an_outer_loops_state_stays(spark):
     assert bag(kept) == [(1,), (2,)] and not any(map(os.path.exists, files))
 
 
+def test_a_job_leaves_only_what_its_result_reads_even_if_it_fails(spark):
+    files = []
+
+    @tidy
+    def job(fails):
+        first = stage(spark.range(3))
+        second = stage(first.where("id > 0"))
+        files.extend(urlparse(staged.inputFiles()[0]).path for staged in (first, second))
+        return second.selectExpr("absent" if fails else "id + 1")
+
+    with temporary_stages():
+        with pytest.raises(AnalysisException):
+            job(fails=True)
+        assert bag(job(fails=False)) == [(2,), (3,)] and list(map(os.path.exists, files)) == [False, False, False, True]
+    assert not any(map(os.path.exists, files))
+
+
 def test_routines_get_whole_groups_in_bounded_packs(spark):
     def sizes(pack):
         codes = pack.codes("k")[0]
