@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablegap.api import dataset_distance, numeric_score
 from tablegap.operators import numeric_scale, prepare
-from tablegap.operators.estimates import sample_by_key
+from tablegap.operators.estimates import heavy_keys, sample_by_key
 from tablegap.operators.sides import run_sides, stack, tally
 from tablegap.operators.value_matching import value_scores
-from tablegap.plans.staging import stage, union_all
+from tablegap.plans.staging import stage, tidy, union_all
 from tablegap.roles import Roles
 from tablegap.sources.tables import load_table
 
@@ -39,6 +39,7 @@ class Experiment(NamedTuple):
         return joined.fillna(without_rows) if without_rows else joined
 
 
+@tidy
 def pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up every planned comparison: both row counts, the larger, and which side that is."""
     experiments = (Experiment.load(spark, data_dir, task) for task in OUTPUT_TABLES)
@@ -48,12 +49,14 @@ def pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("run_id", "rows_a", "rows_b", "size", "swapped")
 
 
+@tidy
 def index_selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the keyless classifier outputs for matching: select, mark the side, number the rows."""
     selected = prepare.select_columns(load_table(spark, data_dir, "class_outputs"), [2, 1, 0], "_n1")
     return prepare.index_rows(selected, "row_index")
 
 
+@tidy
 def difference_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widest gap between each regression's predictions and its base's, which scales them."""
     experiment = Experiment.load(spark, data_dir, "regression")
@@ -61,6 +64,7 @@ def difference_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.report(scales).select(*scales.columns)
 
 
+@tidy
 def noise_sweep_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each kind and level of noise moves a classifier's output."""
     experiment = Experiment.load(spark, data_dir, "classification")
@@ -69,6 +73,7 @@ def noise_sweep_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("run_id", "noise_kind", "noise_level", "exact_pairs", "distance")
 
 
+@tidy
 def noise_sweep_regression(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """How far noise moves a regression's predictions: never too low, at most `tolerance` too high."""
     experiment = Experiment.load(spark, data_dir, "regression")
@@ -77,11 +82,16 @@ def noise_sweep_regression(spark: SparkSession, data_dir: str, tolerance: float
     return report.selectExpr("run_id", "noise_kind", "noise_level", "size", "upper_bound AS distance")
 
 
-def sampled_run_distance(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Estimate each classifier's distance from a sample that keeps true partners together."""
+@tidy
+def sampled_run_distance(spark: SparkSession, data_dir: str, fraction: float = 0.1, heavy_rows: int = 20) -> DataFrame:
+    """Estimate each classifier's distance from a sample that keeps true partners together.
+
+    A record with over `heavy_rows` rows in some run is always in the sample, so that none can sway it.
+    """
     experiment = Experiment.load(spark, data_dir, "classification")
     predictions = experiment.outputs.select("run_id", "record_id", "predicted_class")
-    sample = stage(sample_by_key(predictions, "record_id", fraction, placeholders=[0]))
+    heavy = heavy_keys(predictions, "record_id", "run_id", heavy_rows)
+    sample = stage(sample_by_key(predictions, "record_id", fraction, placeholders=[0], always=heavy))
     a, b = experiment._replace(outputs=sample).sides()
     scores = value_scores(tally(stack(a, b, BY_RUN, x="record_id", y="predicted_class", copies="copies")), BY_RUN)
     results = (

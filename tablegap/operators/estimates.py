@@ -1,11 +1,13 @@
 """Cheap stand-ins for exact figures: overlaps from sketches, and scores from samples."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.plans.joins import pair_join
+from tablegap.plans.joins import join_on, pair_join
+from tablegap.plans.staging import stage
 
 # A sketch keeps up to 2^14 hashes (128 KB), for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -29,36 +31,40 @@ def estimated_overlaps(a: DataFrame, b: DataFrame, label: str, by: Sequence[str]
     return pair_join(first, second, by).select(*by, "label_a", "label_b", estimate.alias("overlap_estimate"))
 
 
+def heavy_keys(frame: DataFrame, key: str, within: str, rows: int) -> DataFrame:
+    """The staged values of `key` that have more than so many `rows` under some value of `within`."""
+    return stage(frame.groupBy(key, within).count().where(f"count > {rows}").select(key).distinct())
+
+
 def sample_by_key(
-    frame: DataFrame, key: str, fraction: float, placeholders: Sequence = (), heavy_share: float = 0.001
+    frame: DataFrame, key: str, fraction: float, placeholders: Sequence = (), always: DataFrame | None = None
 ) -> DataFrame:
     """A repeatable sample in which rows of one `key` are in or out together, as distinct rows.
 
-    Rows whose key is null or a placeholder are drawn one by one. `sampled` counts the copies
-    drawn, and `copies` is the weight to estimate with. The two differ only for a key with over
-    `heavy_share` of all rows: its one lot would swing any estimate, so it is weighted as if its
-    rows, too, had been drawn one by one.
+    Rows whose key is null or a placeholder are drawn one by one. Any other key in `always` is taken
+    for certain; name the heavy keys there, since one lot of theirs would swing any estimate.
+    `sampled` counts the copies drawn, and `copies` weights them by the inverse of their chance.
     """
-    suspects = frame.stat.freqItems([key], heavy_share).first()[0]
-    counts = frame.groupBy(F.when(F.col(key).isin(suspects), F.col(key)).alias(key)).count().collect()
-    floor = max(heavy_share * sum(row["count"] for row in counts), 1 / heavy_share)
-    heavy = [row[key] for row in counts if row["count"] > floor]
+    chance = round(fraction * _LOTS)
+    if not 0 < chance <= _LOTS:
+        raise ValueError(f"fraction must lie between {1 / _LOTS} and 1.")
 
     def drawn(*lot: str) -> str:
-        return f"pmod(xxhash64({', '.join(lot)}), {_LOTS}) < {round(fraction * _LOTS)}"
+        return f"pmod(xxhash64({', '.join(lot)}), {_LOTS}) < {chance}"
 
-    anonymous = F.isnull(key) | F.col(key).isin(list(placeholders))
-    singly = anonymous | F.coalesce(F.col(key).isin(heavy), F.lit(False))
+    singly = F.isnull(key) | F.col(key).isin(list(placeholders))
+    certain = (frame.select(key).limit(0) if always is None else always).where(~singly)
     batches = (
-        frame.where(singly | F.expr(drawn(key)))
-        .groupBy(*frame.columns)
+        join_on(frame, certain.withColumn("_certain", F.lit(True)), [key], "left")
+        .where(singly | F.expr(f"_certain OR {drawn(key)}"))
+        .groupBy(*frame.columns, "_certain")
         .count()
         .withColumn("start", F.expr(f"explode(sequence(1L, count, {_DRAWS_PER_ROW}))"))
         .withColumn("end", F.expr(f"least(start + {_DRAWS_PER_ROW - 1}, count)"))
         .repartition(*frame.columns, "start")
     )
-    together = F.expr(f"if({drawn(key)}, end - start + 1, 0)")
     one_by_one = F.expr(f"size(filter(sequence(start, end), copy -> {drawn('copy', *frame.columns)}))")
-    weighted = batches.withColumn("copies", F.when(singly, one_by_one).otherwise(together))
-    sampled = F.when(anonymous, F.col("copies")).otherwise(together)
-    return weighted.select(*frame.columns, sampled.alias("sampled"), "copies")
+    sampled, unit = F.when(singly, one_by_one).otherwise(F.expr("end - start + 1")), math.gcd(chance, _LOTS)
+    weight = F.when(F.col("_certain"), chance // unit).otherwise(_LOTS // unit)
+    weighted = batches.withColumn("sampled", sampled).withColumn("copies", weight * F.col("sampled"))
+    return weighted.select(*frame.columns, "sampled", "copies")

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablegap.jobs.runs import sampled_run_distance
 from tablegap.models.analyses import cluster, fit_classifier, fit_linear
 from tablegap.models.learned_distance import fit_pair_distance
-from tablegap.operators.estimates import estimated_overlaps, label_sketches, sample_by_key
+from tablegap.operators.estimates import estimated_overlaps, heavy_keys, label_sketches, sample_by_key
+from tablegap.plans.staging import scratch_path
 from tests.helpers import INF, NAN, bag, frame, on_plans
 
 
@@ -19,13 +21,31 @@ def test_sketches_stay_small_and_close_on_large_clusters(spark):
 def test_a_sample_keeps_keys_together_but_draws_placeholders_singly(spark):
     kinds = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 0 WHEN 2 THEN -1 ELSE id div 12 + 1 END"
     rows = spark.range(120_000).selectExpr(f"{kinds} AS k", "'same' AS v")
-    sample = bag(sample_by_key(rows, "k", 0.1, placeholders=[0]).groupBy("k").sum("sampled", "copies"))
-    assert sample == bag(sample_by_key(rows.repartition(3), "k", 0.1, [0]).groupBy("k").sum("sampled", "copies"))
+    heavy = heavy_keys(rows, "k", "v", 20)
+    sample, again = (
+        bag(sample_by_key(laid_out, "k", 0.1, [0], heavy).groupBy("k").sum("sampled", "copies"))
+        for laid_out in (rows, rows.repartition(3))
+    )
     drawn = {key: (sampled, copies) for key, sampled, copies in sample}
-    assert drawn.pop(None) + drawn.pop(0) == pytest.approx([3000] * 4, rel=0.1)
-    sampled, copies = drawn.pop(-1)
-    assert sampled in (0, 30_000) and copies == pytest.approx(3000, rel=0.1)
-    assert set(drawn.values()) == {(3, 3)} and len(drawn) == pytest.approx(1000, rel=0.15)
+    assert sample == again and drawn.pop(-1) == (30_000, 30_000)
+    assert drawn.pop(None) + drawn.pop(0) == pytest.approx([3000, 30_000] * 2, rel=0.1)
+    assert set(drawn.values()) == {(3, 30)} and len(drawn) == pytest.approx(1000, rel=0.15)
+
+
+@on_plans("usual")
+def test_a_sampled_distance_keeps_its_bound_beside_a_dominant_record(spark):
+    folder, size = scratch_path(spark, "tables"), 120_000
+    runs = [(1, "classification", None), (2, "classification", 1)]
+    frame(spark, runs, "run_id long, task string, base_run_id long").write.parquet(f"{folder}/runs.parquet")
+    # Record 7 holds a third of the rows. The second run changes their class, and that of a sixth of all rows besides.
+    spark.range(size).selectExpr("id", "explode(array(1L, 2L)) AS run_id").selectExpr(
+        "run_id",
+        "if(id % 3 = 0, 7, id + 10) AS record_id",
+        "if(run_id = 2 AND id % 6 IN (0, 1, 3), 'changed', 'kept') AS predicted_class",
+    ).write.parquet(f"{folder}/class_outputs.parquet")
+    [row] = sampled_run_distance(spark, folder).collect()
+    assert row.size == size and row.sampled_rows - 2 * size / 3 == pytest.approx(0.1 * 4 * size / 3, rel=0.05)
+    assert row.distance_estimate == pytest.approx(0.25, abs=0.01)
 
 
 @on_plans("usual")
