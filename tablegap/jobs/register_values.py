@@ -13,7 +13,7 @@ from tablegap.operators.scores import match_report, matching_score
 from tablegap.operators.sides import stack, tally
 from tablegap.operators.value_matching import value_scores
 from tablegap.operators.value_pairs import pair_histogram
-from tablegap.plans.staging import scalar, stage
+from tablegap.plans.staging import scalar, stage, tidy
 from tablegap.roles import Roles, Ties
 from tablegap.sources.tables import load_register, load_table
 
@@ -26,27 +26,32 @@ MIXED_ROLES = Roles(
 )
 
 
+@tidy
 def value_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a clean and a noisy row that agree on name or address."""
     return distance_edges(*load_register(spark, data_dir), NAME_AND_ADDRESS, id_col="row_id")
 
 
+@tidy
 def value_pair_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All row pairs counted by distance on occupation and birth date, to size their edge table."""
     return pair_histogram(stack(*load_register(spark, data_dir), x="occupation", y="birth_date"))
 
 
+@tidy
 def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows with the same occupation and hours one-to-one, however often they repeat."""
     return pairing.exact_matches(*load_register(spark, data_dir), ["occupation", "weekly_hours"], "row_id")
 
 
+@tidy
 def dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of the two copies once their identical rows are paired off."""
     columns = ["record_id", "full_name", "address", "birth_date", "occupation"]
     return pairing.unmatched_rows(*load_register(spark, data_dir), columns)
 
 
+@tidy
 def complete_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows by unambiguous record id, then account for every other row of both copies."""
     a, b = load_register(spark, data_dir)
@@ -56,6 +61,7 @@ def complete_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return completed.replace("matched", "keyed", ["kind"])
 
 
+@tidy
 def score_reviewed_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs confirmed by hand, after dropping those that are not one-to-one."""
     a, b = load_register(spark, data_dir)
@@ -74,16 +80,19 @@ def register_matches(spark: SparkSession, data_dir: str, roles: Roles, algorithm
     return match_report(a, b, match_rows(a, b, roles, algorithm=algorithm, id_col="row_id"), "row_id")
 
 
+@tidy
 def value_matches_optimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows on name and address at least total distance."""
     return register_matches(spark, data_dir, NAME_AND_ADDRESS, "hungarian").drop("matched_distance")
 
 
+@tidy
 def value_matches_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows closest first on two much-repeated columns, occupation and birth date."""
     return register_matches(spark, data_dir, JOB_AND_BIRTH, "greedy").drop("dataset_distance")
 
 
+@tidy
 def matched_column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What noise did to each column, going by the optimal pairs on record id and name."""
     a, b = load_register(spark, data_dir)
@@ -91,12 +100,14 @@ def matched_column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_differences(attach_rows(matches, a, b, "row_id"), WIDE_COLUMNS)
 
 
+@tidy
 def region_value_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each region on its own, to see where the noisy copy is worst."""
     scores = dataset_distance(*load_register(spark, data_dir), JOB_AND_BIRTH, by=["region_name"])
     return scores.select("region_name", "rows_a", "rows_b", "distance")
 
 
+@tidy
 def column_damage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns by how far noise has moved each, comparing it beside the record id."""
     names = [*PERSON_COLUMNS, "home_owner"]
@@ -115,12 +126,14 @@ def column_damage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def nested_value_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the copies on a list column and a struct column."""
     score = dataset_distance(*load_register(spark, data_dir), Roles(values=["skills", "dwelling"]))
     return score.select("size", "exact_pairs", "distance")
 
 
+@tidy
 def compare_household_groupings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align and score the two copies' households: a grouping whose labels grow with the data.
 
@@ -138,17 +151,25 @@ def compare_household_groupings(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@tidy
 def wide_row_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row pairs that differ in at most two of eight columns."""
     return wide_edges(*load_register(spark, data_dir), WIDE_COLUMNS, "row_id", max_differing=2)
 
 
+@tidy
 def wide_row_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the copies on eight columns, treating rows that differ in over two as unrelated."""
     score = mixed_distance(*load_register(spark, data_dir), Roles(values=WIDE_COLUMNS), max_differing=2)
     return score.select("size", "distance")
 
 
-def mixed_role_distance(spark: SparkSession, data_dir: str, roles: Roles = MIXED_ROLES) -> DataFrame:
-    """Score the copies on any mix of value, label and numeric columns, with no threshold."""
-    return mixed_distance(*load_register(spark, data_dir), roles)
+@tidy
+def mixed_role_distance(
+    spark: SparkSession, data_dir: str, roles: Roles = MIXED_ROLES, tolerance: float = 0.01
+) -> DataFrame:
+    """Score the copies on any mix of value, label and numeric columns, with no threshold.
+
+    The bounds that come with the score lie within `tolerance` of it; 0 makes it exact.
+    """
+    return mixed_distance(*load_register(spark, data_dir), roles, tolerance=tolerance)

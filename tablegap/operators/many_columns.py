@@ -19,6 +19,8 @@ from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.roles import Roles
 
+_FINEST_TOLERANCE = 1e-12
+
 
 def wide_edges(a: DataFrame, b: DataFrame, columns: Sequence[str], id_col: str, max_differing: int) -> DataFrame:
     """The pairs that differ in at most `max_differing` of `columns`, at the share that differs."""
@@ -47,7 +49,8 @@ def mixed_distance(
     A value or label column costs 1 where it differs; labels are first aligned on the first value
     column. A numeric column costs its scaled gap, or 1 if either number is missing. Pairs that
     pay in full for over `max_differing` columns are unrelated. Numbers are snapped to a grid that
-    keeps the bounds within `tolerance` of `distance`; without numbers the score is exact.
+    keeps the bounds within `tolerance` of `distance`; without numbers the score is exact. A
+    tolerance of 0 asks for the finest grid, on which only rounding is left.
     """
     rows, layout = _comparable_rows(a, b, Roles.of(roles), tolerance)
     columns = layout.columns
@@ -80,11 +83,13 @@ def _comparable_rows(a: DataFrame, b: DataFrame, roles: Roles, tolerance: float)
     chosen = [*roles.values, *roles.matches, *roles.differences]
     if not chosen or (roles.matches and not roles.values):
         raise ValueError("Name at least one column, and a value column to align any labels on.")
-    if tolerance <= 0:
-        raise ValueError("tolerance must be positive.")
+    if tolerance < 0:
+        raise ValueError("tolerance must not be negative.")
     names = list(plain_names(chosen))
     split = len(names) - len(roles.differences)
-    layout = Layout(names[:split], names[split:], int(len(roles.differences) / len(names) / tolerance) + 1)
+    steps = int(len(roles.differences) / len(names) / max(tolerance, _FINEST_TOLERANCE)) + 1
+    # The grid is made just so much finer that a step has a whole cost.
+    layout = Layout(names[:split], names[split:], UNIT // len(names) // (UNIT // len(names) // steps))
     labels = layout.categories[len(roles.values) :]
     a, b = checked_sides(*(select_columns(side, chosen).toDF(*names) for side in (a, b)), labels, layout.numbers)
 
@@ -110,7 +115,7 @@ def _network(groups: DataFrame, layout: Layout, max_differing: int | None) -> Da
         most = max_differing
         if not layout.numbers:
             found, groups = pairs_by_blocks(groups, layout.columns, most)
-            arcs.append(found.selectExpr(*ARC, layout.cost("differing")))
+            arcs.append(found.drop("differing"))
     if row_count(groups) or not arcs:
         arcs.append(pool_network(groups, layout, most))
     cheapest = union_all(arcs).groupBy(*ARC).agg(F.expr("min(cost) AS cost"))

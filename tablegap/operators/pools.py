@@ -5,6 +5,9 @@ key and the signed row count `supply`. A group joins one *pool* for each set of
 might give up on, keyed by its values in the others, so two groups share a pool just if they agree
 on all that it keeps. A small pool yields its pairs directly. A large one becomes a junction of
 a flow network instead, so that its cost is linear in its members.
+
+There are exponentially many sets of columns, so pools grow a few columns at a time, and only those
+that are still large and shared by both sides grow on.
 """
 
 import math
@@ -23,7 +26,8 @@ from tablegap.plans.staging import stage, union_all
 
 ARC = ["scope", "src", "dst", "src_supply", "dst_supply"]
 
-_MOST_POOLS_PER_ROW = 1024
+# Each step of growth takes as many columns as split a pool into at most this many.
+_SPLITS_PER_STEP = 40
 
 # Pairs are listed while there are at most this many per member: to verify them, and to keep them.
 _CANDIDATES_PER_MEMBER = 16
@@ -47,6 +51,18 @@ class Layout(NamedTuple):
         step_cost = UNIT // len(self.columns) // self.steps
         return f"({' + '.join([f'({given_up}) * {self.steps}L', *gaps])}) * {step_cost} AS cost"
 
+    def given_up(self) -> str:
+        """SQL for the columns that `src_values` and `dst_values` cannot keep: unequal ones, and missing numbers."""
+        pairs = [(f"src_values.{name}", f"dst_values.{name}") for name in self.columns]
+        unequal, numbers = pairs[: len(self.categories)], pairs[len(self.categories) :]
+        missing = [f"int({one} IS NULL OR {other} IS NULL)" for one, other in numbers]
+        return " + ".join([differing_count(*unequal) if unequal else "0", *missing])
+
+    def pair_cost(self) -> str:
+        """SQL for the flow cost from `src_values` to `dst_values`."""
+        start, end = (_points([f"{end}_values.{name}" for name in self.numbers]) for end in ("src", "dst"))
+        return self.cost(self.given_up(), start, end)
+
 
 def pairs_by_blocks(groups: DataFrame, columns: Sequence[str], max_differing: int) -> tuple[DataFrame, DataFrame]:
     """Most pairs within `max_differing` columns, and the crowded groups that hold all the others.
@@ -58,54 +74,67 @@ def pairs_by_blocks(groups: DataFrame, columns: Sequence[str], max_differing: in
     keys = [F.xxhash64(F.lit(block), *columns[block::blocks]) for block in range(blocks)]
     members = _in_shared_pools(groups.withColumn("pool", F.explode(F.array(*keys))), _CANDIDATES_PER_MEMBER)
     crowded = groups.join(members.where("large"), "node", "left_semi")
-    return _verified(members.where("NOT large"), columns, max_differing), stage(crowded)
+    return _verified(members.where("NOT large"), Layout(columns), max_differing), stage(crowded)
 
 
 def pairs_by_pools(groups: DataFrame, columns: Sequence[str], max_differing: int) -> DataFrame:
-    """All pairs within `max_differing` columns, some repeatedly. No other pair is ever formed."""
-    members = _pooled(groups, Layout(columns), [min(max_differing, len(columns))])
-    return _verified(members, columns, max_differing, pair_join)
+    """All pairs within `max_differing` columns, some repeatedly. Few other pairs are ever formed."""
+    layout = Layout(columns)
+    small, large = _grow_pools(groups, layout, min(max_differing, len(columns)), max_differing)
+    return _verified(small.unionByName(large), layout, max_differing, pair_join)
 
 
 def pool_network(groups: DataFrame, layout: Layout, max_given_up: int) -> DataFrame:
     """Arcs whose cheapest path between two groups costs just their distance."""
-    pooled = _pooled(groups, layout, range(max_given_up + 1)).drop(*layout.columns)
-    members = stage(_in_shared_pools(pooled, _ARCS_PER_MEMBER))
-    starts, ends = _as_ends(members.where("NOT large"), "point")
-    direct = starts.join(ends.drop("scope", "mask"), "pool").selectExpr(
-        *ARC, layout.cost("bit_count(mask)", "src_values", "dst_values")
-    )
-    return direct.unionByName(_junction_arcs(members.where("large"), layout))
+    small, large = _grow_pools(groups, layout, 0, max_given_up)
+    direct = _verified(small, layout, max_given_up).drop("differing")
+    return direct.unionByName(_junction_arcs(large.drop(*layout.columns), layout))
 
 
-def _pooled(groups: DataFrame, layout: Layout, given_up: Sequence[int]) -> DataFrame:
-    """Each group once per `pool`, with its `point` among the numbers that the pool keeps.
+def _grow_pools(groups: DataFrame, layout: Layout, fewest: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the pools that became small on the way, and of those that stay large to the last column.
 
-    `mask` has a bit for each column given up; `given_up` lists how many those may be.
+    The latter have `given_up` from `fewest` to `most` columns.
     """
-    bits = {name: 1 << position for position, name in enumerate(layout.columns)}
-    if sum(math.comb(len(bits), size) for size in given_up) > _MOST_POOLS_PER_ROW or len(bits) > 62:
-        raise ValueError(f"Too many ways for {len(bits)} columns to differ; lower max_differing.")
-    masks = [f"{sum(chosen)}L" for size in given_up for chosen in combinations(bits.values(), size)]
+
+    def splits(columns: int) -> int:
+        return sum(math.comb(columns, size) for size in range(most + 1))
+
+    width = max(columns for columns in range(1, _SPLITS_PER_STEP) if splits(columns) <= _SPLITS_PER_STEP)
+    small, large = [], groups.selectExpr("*", "struct(0L, 0L) AS pool", "0 AS given_up", f"{_points([])} AS point")
+    for first in range(0, len(layout.columns), width):
+        step, later = layout.columns[first : first + width], layout.columns[first + width :]
+        split = _split_pools(large, layout, step, most).where(f"given_up BETWEEN {fewest - len(later)} AND {most}")
+        members = stage(_in_shared_pools(split, _ARCS_PER_MEMBER))
+        small.append(members.where("NOT large").drop("large"))
+        large = members.where("large").drop("large")
+    return union_all(small), large
+
+
+def _split_pools(members: DataFrame, layout: Layout, columns: Sequence[str], most: int) -> DataFrame:
+    """Each member once per choice of `columns` to give up, with its `point` among the numbers that its pool keeps."""
+    bits = {name: 1 << position for position, name in enumerate(columns)}
+    categories, numbers = ([name for name in kind if name in bits] for kind in (layout.categories, layout.numbers))
+    masks = [f"{sum(chosen)}L" for size in range(most + 1) for chosen in combinations(bits.values(), size)]
 
     def if_kept(name: str, value: str) -> str:
         return f"if(mask & {bits[name]}L = 0, {value}, NULL)"
 
     halves = (
-        f"xxhash64({', '.join(['mask', *(if_kept(name, f'key_{name}.{half}') for name in layout.categories)])})"
-        for half in ("high", "low")
+        f"xxhash64({', '.join([f'pool.{old}', 'mask', *(if_kept(name, f'key_{name}.{half}') for name in categories)])})"
+        for old, half in (("col1", "high"), ("col2", "low"))
     )
-    usable = ["true", *(f"{if_kept(name, f'{name} IS NULL')} IS NOT TRUE" for name in layout.numbers)]
+    usable = ["true", *(f"{if_kept(name, f'{name} IS NULL')} IS NOT TRUE" for name in numbers)]
+    grown = {
+        "pool": f"struct({', '.join(halves)})",
+        "given_up": "given_up + bit_count(mask)",
+        "point": f"concat(point, {_points([if_kept(name, name) for name in numbers])})",
+    }
     return (
-        groups.withColumns({f"key_{name}": key_halves(name) for name in layout.categories})
+        members.withColumns({f"key_{name}": key_halves(name) for name in categories})
         .withColumn("mask", F.expr(f"explode(array({', '.join(masks)}))"))
         .where(" AND ".join(usable))
-        .selectExpr(
-            *groups.columns,
-            "mask",
-            f"struct({', '.join(halves)}) AS pool",
-            f"{_points([if_kept(name, name) for name in layout.numbers])} AS point",
-        )
+        .selectExpr(*[f"{grown.get(name, name)} AS {name}" for name in members.columns])
     )
 
 
@@ -125,21 +154,17 @@ def _in_shared_pools(members: DataFrame, pairs_per_member: int) -> DataFrame:
     return members.join(stage(shared).hint("merge"), "pool")
 
 
-def _as_ends(members: DataFrame, values: str) -> list[DataFrame]:
-    shared = [name for name in ("pool", "scope", "mask") if name in members.columns]
-    return [
+def _verified(members: DataFrame, layout: Layout, max_differing: int, join: Join = join_on) -> DataFrame:
+    """The pairs of each pool that have at most so many `differing` columns, at their `cost`."""
+    members = members.withColumn("values", F.struct(*layout.columns))
+    starts, ends = (
         members.where(test).selectExpr(
-            *shared, f"node AS {end}", f"supply AS {end}_supply", f"{values} AS {end}_values"
+            "pool", "scope", f"node AS {end}", f"supply AS {end}_supply", f"`values` AS {end}_values"
         )
         for end, test in (("src", "is_a"), ("dst", "NOT is_a"))
-    ]
-
-
-def _verified(members: DataFrame, columns: Sequence[str], max_differing: int, join: Join = join_on) -> DataFrame:
-    starts, ends = _as_ends(members.drop("mask"), f"struct({', '.join(columns)})")
-    differing = differing_count(*[(f"src_values.{name}", f"dst_values.{name}") for name in columns])
-    pairs = join(starts, ends.drop("scope"), ["pool"]).selectExpr(*ARC, f"{differing} AS differing")
-    return pairs.where(f"differing <= {max_differing}")
+    )
+    pairs = join(starts, ends.drop("scope"), ["pool"]).withColumn("differing", F.expr(layout.given_up()))
+    return pairs.where(f"differing <= {max_differing}").selectExpr(*ARC, "differing", layout.pair_cost())
 
 
 def _junction_arcs(members: DataFrame, layout: Layout) -> DataFrame:
@@ -171,11 +196,11 @@ def _legs_to_junctions(members: DataFrame, layout: Layout) -> DataFrame:
 
     Any two points have such a middle between them, so meeting there costs nothing extra.
     """
-    walks = members.select("scope", "pool", "is_a", "mask", "point", "spot").distinct()
+    walks = members.select("scope", "pool", "is_a", "given_up", "point", "spot").distinct()
     widths = [1 << level for level in range((4 * layout.steps).bit_length())]
     for axis in range(len(layout.numbers)):
         middles = ", ".join(f"point[{axis}] div {width} * {width} + {width // 2}" for width in widths)
         walks = walks.withColumn(f"middle_{axis}", F.expr(f"explode(array_distinct(array({middles})))"))
     middle = _points([f"middle_{axis}" for axis in range(len(layout.numbers))])
-    cost = layout.cost("if(is_a, bit_count(mask), 0)", "point", middle)
+    cost = layout.cost("if(is_a, given_up, 0)", "point", middle)
     return walks.withColumn("far", node_key("pool", middle)).selectExpr("scope", "is_a", "spot AS near", "far", cost)

@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 
 from tablegap.jobs import corrections, register_numbers, register_values, streams
+from tablegap.operators.labels import label_mapping
 from tablegap.roles import Roles
+from tablegap.sources.tables import load_register
 from tests import brute_force
 from tests.brute_force import best_score, numeric_costs, value_costs
 from tests.helpers import bag
@@ -85,12 +87,15 @@ def test_wide_rows(result, tables):
 
 
 @for_job(register_values.mixed_role_distance)
-def test_mixed_roles_lie_between_all_and_no_households_agreeing(result, tables):
+def test_mixed_roles_are_within_a_hundredth_of_brute_force(result, tables, spark, data_dir):
+    mapping = label_mapping(*load_register(spark, data_dir), "record_id", "household_id", ties="any").collect()
+    households, renamed = tables.register("household_id"), "ab".index(only(mapping, "renamed_side"))
+    new_name = dict(pick(mapping, "label_from", "label_to"))
+    households[renamed] = [(new_name[label],) for (label,) in households[renamed]]
     gaps = brute_force.scaled_gaps(*([income for (income,) in side] for side in tables.register("income")))
-    others = brute_force.differing(*tables.register("record_id", "occupation")) + np.nan_to_num(gaps, nan=1)
-    [score] = result
-    assert best_score(others / 4) <= score.upper_bound <= score.lower_bound + 0.02
-    assert score.lower_bound <= best_score((others + 1) / 4)
+    unequal = brute_force.differing(*tables.register("record_id", "occupation")) + brute_force.differing(*households)
+    [score], best = result, best_score((unequal + np.nan_to_num(gaps, nan=1)) / 4)
+    assert score.distance - 0.01 <= score.lower_bound <= best <= score.upper_bound <= score.distance + 0.01
 
 
 @for_job(register_values.compare_household_groupings)

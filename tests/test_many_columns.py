@@ -41,6 +41,25 @@ def test_wide_score_equals_brute_force(spark, max_differing):
     assert score.lower_bound == score.distance == score.upper_bound == pytest.approx(brute_force.best_score(costs))
 
 
+@on_plans("usual")
+def test_twelve_columns_need_no_threshold(spark):
+    rng, names = random.Random(10), [f"v{place}" for place in range(12)]
+    case = [[tuple(category(rng, 1 + place % 4) for place in range(12)) for _ in range(size)] for size in (30, 24)]
+    a, b = case_tables(spark, [case], ", ".join(f"{name} int" for name in names))
+    best = brute_force.best_score(brute_force.differing(*case) / 12)
+    assert mixed_distance(a, b, Roles(values=names)).first().distance == pytest.approx(best)
+
+
+@on_plans("usual")
+def test_no_tolerance_leaves_only_rounding(spark):
+    rng = random.Random(14)
+    case = [[(category(rng, 3), measure(rng, 5)) for _ in range(size)] for size in (30, 24)]
+    gaps = np.nan_to_num(brute_force.scaled_gaps(*([row[1] for row in side] for side in case)), nan=1)
+    best = brute_force.best_score((brute_force.differing(*([row[:1] for row in side] for side in case)) + gaps) / 2)
+    score = mixed_distance(*case_tables(spark, [case], "p int, s double"), Roles(["p"], [], ["s"]), tolerance=0).first()
+    assert score[3:] == pytest.approx([best] * 3, abs=1e-11)
+
+
 @on_plans("usual")
 def test_identical_rows_may_be_worth_parting(spark):
     a, b = case_tables(spark, [([(0, 0, 0), (1, 0, 0)], [(0, 0, 0), (0, 2, 0)])], "p int, q int, r int")
