@@ -1,17 +1,21 @@
 """Backfills: a table goes through a streaming job in several deliveries, with a stop after each.
 
+A job that is called again with the same `output` goes on where it stopped.
 For a live source, hand the same trackers to `follow` or `catch_up` in `streaming.runner`.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegap.jobs import output_folder
 from tablegap.jobs.exports import CLUSTER_FOLDERS
 from tablegap.jobs.runs import Experiment
 from tablegap.operators.changes import CorrectedTable
 from tablegap.operators.prepare import index_rows
-from tablegap.plans.folders import ScratchFolder
-from tablegap.plans.staging import row_count, stage
+from tablegap.plans.staging import row_count, stage, tidy
 from tablegap.sources.csv_export import csv_folders, write_csv_files
 from tablegap.sources.tables import load_table
 from tablegap.streaming.bounds import BoundsTracker
@@ -20,73 +24,78 @@ from tablegap.streaming.csv_ingest import ingest_new_files
 from tablegap.streaming.drift import DailyDrift
 from tablegap.streaming.matching import GreedyTracker
 from tablegap.streaming.overlaps import OverlapTracker
-from tablegap.streaming.runner import DELIVERIES, replay
+from tablegap.streaming.runner import DELIVERIES, land_once, replay
 
 _ARRIVAL = "unix_seconds(arrived_at)"
 
 
-def _new_folder(spark: SparkSession) -> str:
-    return ScratchFolder(spark, "stream").path
-
-
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the clustering files as they land in their folders, each exactly once."""
-    folder = _new_folder(spark)
-    sources = csv_folders(load_table(spark, data_dir, "csv_folders"), f"{folder}/landing", CLUSTER_FOLDERS)
-    lines = load_table(spark, data_dir, "csv_lines").where(F.col("folder").isin(*CLUSTER_FOLDERS))
+    folder = output_folder(spark, output)
+    landing, lines = f"{folder}/landing", load_table(spark, data_dir, "csv_lines")
+    sources = csv_folders(load_table(spark, data_dir, "csv_folders"), f"{landing}/start", CLUSTER_FOLDERS)
+    watched = {name: replace(s, path=f"{landing}/*/{s.path.rpartition('/')[2]}") for name, s in sources.items()}
+    lines = lines.where(F.col("folder").isin(*CLUSTER_FOLDERS))
     files = stage(index_rows(lines.select("file_name", "folder").distinct(), "place"))
     files = files.withColumn("delivery", F.expr(f"place * {DELIVERIES} div {max(row_count(files), 1)}"))
     for delivery in range(DELIVERIES):
         arriving = lines.join(files.where(F.col("delivery") == delivery), ["folder", "file_name"], "left_semi")
-        write_csv_files(arriving, sources, f"{folder}/landing")
-        table = ingest_new_files(spark, sources, {"record_id": "bigint", "cluster_label": "int"}, folder)
+        land_once(spark, folder, f"landing/{delivery}", partial(write_csv_files, arriving, sources))
+        table = ingest_new_files(spark, watched, {"record_id": "bigint", "cluster_label": "int"}, folder)
     return table
 
 
-def stream_label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_label_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the overlaps of clean and noisy clusters current while the runs are still writing."""
-    folder, experiment = _new_folder(spark), Experiment.load(spark, data_dir, "clustering")
+    folder, experiment = output_folder(spark, output), Experiment.load(spark, data_dir, "clustering")
     tracker = OverlapTracker(experiment.pairs, folder)
     replay(experiment.outputs.drop("written_at"), tracker, folder, arrival="row_id")
     return tracker.overlaps.read()
 
 
-def stream_distance_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_distance_bounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep bounds on every classification run's distance current as its predictions arrive."""
-    folder, experiment = _new_folder(spark), Experiment.load(spark, data_dir, "classification")
+    folder, experiment = output_folder(spark, output), Experiment.load(spark, data_dir, "classification")
     tracker = BoundsTracker(experiment.pairs, folder)
     replay(experiment.outputs, tracker, folder)
     return tracker.bounds.read().select("run_id", "size", "exact_pairs", "lower_bound", "upper_bound")
 
 
-def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_apply_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a stored copy of the noisy register current from its feed of corrections."""
-    folder, noisy = _new_folder(spark), load_table(spark, data_dir, "records_noisy")
+    folder, noisy = output_folder(spark, output), load_table(spark, data_dir, "records_noisy")
     table = CorrectedTable(noisy.select("row_id", "full_name", "address", "occupation", "income"), f"{folder}/table")
     replay(load_table(spark, data_dir, "record_changes"), lambda batch, _: table.merge(batch), folder, _ARRIVAL)
     return table.read()
 
 
-def stream_nearest_clean_row(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_nearest_clean_row(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each arriving correction against the clean register, and record its closest row."""
-    folder = _new_folder(spark)
+    folder = output_folder(spark, output)
     tracker = ClosestRowTracker(load_table(spark, data_dir, "records_clean"), "full_name", "address", folder)
     replay(load_table(spark, data_dir, "record_changes"), tracker, folder, _ARRIVAL)
     return tracker.results.read()
 
 
-def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_daily_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the events for drift by scoring each day's users and event types against the last."""
-    folder, columns = _new_folder(spark), ("ts", "user_id", "event_type")
+    folder, columns = output_folder(spark, output), ("ts", "user_id", "event_type")
     events = load_table(spark, data_dir, "events").select("event_id", *columns)
     tracker = DailyDrift(events, *columns, folder)
     replay(events, tracker, folder, arrival="event_id")
     return tracker.scores.read()
 
 
-def stream_greedy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def stream_greedy_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a greedy matching current as edges arrive, letting better ones displace matches."""
-    folder = _new_folder(spark)
+    folder = output_folder(spark, output)
     tracker = GreedyTracker(spark, folder)
     replay(load_table(spark, data_dir, "candidate_edges"), tracker, folder)
     return tracker.matching.read()

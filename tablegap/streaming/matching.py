@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablegap.matchers.edge_table import EDGE, clean_edges, residual_edges
 from tablegap.matchers.greedy import greedy_matching
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import row_count, scalar, stage
+from tablegap.plans.staging import row_count, scalar, stage, union_all
 from tablegap.sources.stored_table import StoredTable
 
 _SCHEMA = "id_a bigint, id_b bigint, distance double"
@@ -43,11 +43,18 @@ def _repaired(pairs: DataFrame, arrived: DataFrame, edges: DataFrame) -> DataFra
         if step == _LOCAL_STEPS or row_count(better) > _LOCAL_SHARE * row_count(pairs):
             break
         winners = stage(greedy_matching(better))
-        pairs, suspects = stage(residual_edges(pairs, winners).unionByName(winners)), edges
+        displaced = stage(_touching(pairs, winners))
+        pairs = stage(residual_edges(pairs, winners).unionByName(winners))
+        # Only ids that have lost their partner can now prefer an edge that they did not before.
+        suspects = better.unionByName(_touching(edges, displaced)).distinct()
     safe = pairs.where(F.col("distance") <= scalar(better, "min(distance)"))
     return safe.unionByName(greedy_matching(residual_edges(edges, safe)))
 
 
+def _touching(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    return union_all(join_on(edges, pairs, [side], "left_semi") for side in ("id_a", "id_b"))
+
+
 def _better_for_both(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     for side in ("id_a", "id_b"):
         held = pairs.selectExpr(side, "distance AS held")

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablegap.plans.folders import ScratchFolder
-from tablegap.plans.staging import temporary_stages
+from tablegap.plans.folders import ScratchFolder, exists, make_folder
+from tablegap.plans.staging import scratch_path, temporary_stages
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -22,11 +22,9 @@ def follow(
 
     def land_and_handle(batch: DataFrame, batch_id: int) -> None:
         # A written copy can be read many times, and under the caller's own session settings.
-        landed = ScratchFolder(spark, "batch")
-        batch.write.parquet(landed.path)
         with temporary_stages():
-            handle(spark.read.schema(batch.schema).parquet(landed.path), batch_id)
-        landed.remove()
+            batch.write.parquet(landed := scratch_path(spark, "batch"))
+            handle(spark.read.schema(batch.schema).parquet(landed), batch_id)
 
     writer = stream.writeStream.foreachBatch(land_and_handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start(outputMode=output_mode)
@@ -37,15 +35,29 @@ def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mo
     follow(stream, handle, checkpoint, output_mode, availableNow=True).awaitTermination()
 
 
+def land_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> str:
+    """Have `write` fill `name` in `folder`, wholly or not at all, unless an earlier run has. Returns that path."""
+    if not exists(spark, f"{folder}/{name}"):
+        unfinished = ScratchFolder(spark, "unfinished", parent=folder)
+        make_folder(spark, unfinished.path)
+        write(unfinished.path)
+        unfinished.publish(f"{folder}/{name}")
+    return f"{folder}/{name}"
+
+
 def replay(table: DataFrame, handle: BatchHandler, folder: str, arrival: str = "xxhash64(*)") -> None:
     """Backfill from a table: deliver all of it in parts, resuming the stream for each.
 
     `arrival` is SQL for a number, never null, that orders the rows. By default they are shuffled.
+    Called again on the same `folder`, it goes on where it stopped and delivers nothing twice.
     """
-    landing, shares = f"{folder}/landing", [part / DELIVERIES for part in range(1, DELIVERIES)]
-    bounds = table.select(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
+    spark, shares = table.sparkSession, [part / DELIVERIES for part in range(1, DELIVERIES)]
+    # The bounds are approximate, so a resumed run must cut the table at the stored ones.
+    measured = table.select(F.percentile_approx(F.expr(arrival), shares, 100).alias("bounds"))
+    stored = land_once(spark, folder, "delivery-bounds", measured.write.mode("append").parquet)
+    bounds = spark.read.schema(measured.schema).parquet(stored).first().bounds or []
     delivery = sum(((F.expr(arrival) > bound).cast("int") for bound in bounds), F.lit(0))
     for part in range(DELIVERIES):
-        table.where(delivery == part).write.mode("append").parquet(landing)
-        stream = table.sparkSession.readStream.schema(table.schema).parquet(landing)
+        land_once(spark, folder, f"landing/{part}", table.where(delivery == part).write.mode("append").parquet)
+        stream = spark.readStream.schema(table.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
         catch_up(stream, handle, f"{folder}/checkpoint")

@@ -1,16 +1,17 @@
 """Jobs that keep tables: stops, restarts, replays and late rows."""
 
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablegap.jobs import clusterings, exports
+from tablegap.jobs import clusterings, exports, streams
 from tablegap.operators.changes import CorrectedTable
 from tablegap.sources import stored_table
 from tablegap.sources.stored_table import StoredTable
 from tablegap.streaming.bounds import BoundsTracker
+from tablegap.streaming.csv_ingest import ingest_new_files
 from tablegap.streaming.drift import DailyDrift
 from tablegap.streaming.matching import GreedyTracker
 from tablegap.streaming.overlaps import OverlapTracker
@@ -88,6 +89,28 @@ def test_a_stream_stopped_between_two_commits_counts_nothing_twice(spark, tmp_pa
     assert bag(tracker.overlaps.read()) == [(2, 0, None, 2), (2, 1, None, 1)]
 
 
+def test_a_stopped_backfill_resumes_and_delivers_nothing_twice(spark, data_dir, tmp_path, stop_at_commit):
+    stop_at_commit(4)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_daily_drift(spark, data_dir, str(tmp_path))
+    resumed, again = (bag(streams.stream_daily_drift(spark, data_dir, str(tmp_path))) for _ in range(2))
+    days = Counter(event.ts.date() for event in Tables(data_dir)["events"] if event.ts)
+    assert resumed == again and [row[:3] for row in resumed] == bag((d, days[d - timedelta(1)], days[d]) for d in days)
+
+
+def test_a_stopped_ingest_lands_no_file_twice(spark, data_dir, tmp_path, monkeypatch):
+    def ingest_and_stop(*arguments):
+        if arguments[-1] == str(tmp_path):
+            raise Stopped
+        return ingest_new_files(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(streams, "ingest_new_files", ingest_and_stop)
+        streams.stream_csv_ingest(spark, data_dir, str(tmp_path))
+    lines = sum(len(Tables(data_dir).csv_lines(folder)) for folder in exports.CLUSTER_FOLDERS)
+    assert streams.stream_csv_ingest(spark, data_dir, str(tmp_path)).count() == lines
+
+
 def test_bounds_ignore_a_replayed_batch_and_list_silent_runs(spark, tmp_path):
     tracker = BoundsTracker(frame(spark, [(2, 1), (4, 3)], "run_id long, base_run_id long"), str(tmp_path))
     rows = [(1, 7, "x"), (2, 7, "x"), (1, None, "x"), (2, None, "y"), (1, 8, None), (2, 9, None), (1, 5, "z")]
