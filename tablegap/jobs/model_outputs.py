@@ -9,7 +9,7 @@ from tablegap.models.analyses import cluster, fit_classifier, fit_linear
 from tablegap.models.learned_distance import fit_pair_distance
 from tablegap.operators.labels import label_mapping
 from tablegap.operators.row_pairs import attach_rows
-from tablegap.plans.staging import scalar, stage, union_all
+from tablegap.plans.staging import scalar, stage, tidy, union_all
 from tablegap.plans.threads import side_by_side
 from tablegap.roles import Roles
 from tablegap.sources.tables import load_register, load_table
@@ -21,6 +21,7 @@ def _both_sides(frames: list[DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(side).alias("side"), "*") for side, frame in zip(_SIDES, frames))
 
 
+@tidy
 def cluster_and_compare(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Cluster each copy alone, give matching clusters the same number, and score the two."""
     columns = ["schooling", "weekly_hours", "income"]
@@ -39,6 +40,7 @@ def cluster_and_compare(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
     return _both_sides(sides).drop("record_id").withColumn("dataset_distance", F.lit(distance))
 
 
+@tidy
 def classify_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier on each copy and let both answer for every row.
 
@@ -55,6 +57,7 @@ def classify_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.withColumn("dataset_distance", F.lit(1.0 if disagreeing is None else disagreeing / 2))
 
 
+@tidy
 def regress_and_compare(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Fit income on each copy, and score the two sets of predictions to within `tolerance`."""
     fits = [fit_linear(side, ["schooling", "weekly_hours"], "income") for side in load_register(spark, data_dir)]
@@ -77,19 +80,22 @@ def _with_people(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFr
     return attach_rows(pairs, a, b, "row_id")
 
 
-def _learned_distances(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+def learned_distances(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+    """Add to `pairs` the `distance` learned from the training verdicts."""
     training = _with_people(spark, data_dir, load_table(spark, data_dir, "reviewed_pairs").where("NOT held_out"))
     score = fit_pair_distance(training, PERSON_COLUMNS, "same_person")
     return score(_with_people(spark, data_dir, pairs)).select(*pairs.columns, "distance")
 
 
+@tidy
 def learned_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a row distance from the training verdicts, and apply it to the held-out pairs."""
     held_out = load_table(spark, data_dir, "reviewed_pairs").where("held_out")
-    return _learned_distances(spark, data_dir, held_out.select("review_id", "id_a", "id_b"))
+    return learned_distances(spark, data_dir, held_out.select("review_id", "id_a", "id_b"))
 
 
+@tidy
 def learned_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore all candidate pairs with the learned distance, and match the likely ones optimally."""
     candidates = load_table(spark, data_dir, "candidate_edges").select("id_a", "id_b").distinct()
-    return match_edges(_learned_distances(spark, data_dir, candidates).where("distance < 0.5"))
+    return match_edges(learned_distances(spark, data_dir, candidates).where("distance < 0.5"))

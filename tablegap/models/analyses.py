@@ -1,5 +1,6 @@
 """The three analyses whose sensitivity to noise is measured: clustering, classifying, regressing."""
 
+import warnings
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ def cluster(frame: DataFrame, columns: Sequence[str], k: int, unexplained: float
     """Add `cluster_label`: k-means on the standardised `columns`, a missing value counting as 0.
 
     Fresh starts are tried until at most the share `unexplained` of the variance is left.
+    If none of a few gets there, the best is used, with a warning.
     """
     moments = frame.selectExpr(*[f"array(avg({finite(c)}), stddev_pop({finite(c)}))" for c in columns]).first()
     standard = [
@@ -39,6 +41,8 @@ def cluster(frame: DataFrame, columns: Sequence[str], k: int, unexplained: float
         models.append(KMeans(k=k, seed=seed, tol=0.02, predictionCol="cluster_label").fit(points))
         if models[-1].summary.trainingCost <= unexplained * variance:
             break
+    else:
+        warnings.warn(f"No start of k-means explained {1 - unexplained:.0%} of the variance.", stacklevel=2)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

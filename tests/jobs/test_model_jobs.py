@@ -5,6 +5,7 @@ from tablegap.jobs import model_outputs
 from tablegap.jobs.register_values import PERSON_COLUMNS
 from tests import brute_force
 from tests.brute_force import best_score
+from tests.helpers import frame
 from tests.jobs.tables import for_job, only, pick
 
 SIDES = ("clean", "noisy")
@@ -89,7 +90,12 @@ def test_learned_distance_keeps_up_with_counting_on_held_out_pairs(result, table
 
 
 @for_job(model_outputs.learned_matching)
-def test_learned_matches_agree_with_held_out_verdicts(result, tables):
+def test_learned_matches_are_optimal_and_agree_with_held_out_verdicts(result, tables, spark, data_dir):
+    candidates = frame(spark, set(pick(tables["candidate_edges"], "id_a", "id_b")), "id_a long, id_b long")
+    likely = model_outputs.learned_distances(spark, data_dir, candidates).where("distance < 0.5").collect()
+    rows, columns = (np.unique([edge[side] for edge in likely], return_inverse=True)[1] for side in (0, 1))
+    costs = brute_force.edge_costs(list(zip(rows, columns, [edge.distance for edge in likely])))
+    assert sum(1 - row.distance for row in result) == pytest.approx(brute_force.best_gain(1 - costs), rel=1e-5)
     matched = set(pick(result, "id_a", "id_b"))
     assert len(result) == len({row.id_a for row in result}) == len({row.id_b for row in result})
     assert matched <= set(pick(tables["candidate_edges"], "id_a", "id_b"))

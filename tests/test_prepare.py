@@ -18,7 +18,8 @@ from tablegap import (
     value_distance,
 )
 from tablegap.api import match_rows
-from tablegap.operators.pairing import mark_conflicts
+from tablegap.files import judge_requests
+from tablegap.operators.pairing import mark_conflicts, unique_key_matches, unmatched_rows
 from tablegap.operators.row_pairs import column_differences
 from tablegap.roles import Metric
 from tests.helpers import bag, frame, grouped, on_plans
@@ -150,3 +151,34 @@ def test_null_is_a_group_like_any_other(spark, roles, algorithm):
     groups = grouped(match_rows(a, b, roles, algorithm=algorithm, id_col="id", by=["g"]), "g")
     gains = [sum(1 - row.distance for row in groups[key]) for key in (None, 0)]
     assert gains[0] == pytest.approx(gains[1]) and gains[0] > 10
+
+
+@on_plans("usual")
+def test_unique_keys_pair_and_unequal_counts_are_listed(spark):
+    a = frame(spark, enumerate(["once", "twice", "twice", None, "alone", "even"]), "id long, k string")
+    b = frame(spark, enumerate([None, "twice", "once", "even", "only b", "only b"]), "id long, k string")
+    assert bag(unique_key_matches(a, b, "k", "id")) == [(0, 2), (5, 3)]
+    assert bag(unmatched_rows(a, b, ["k"])) == [("alone", 1, 0), ("only b", 0, 2), ("twice", 2, 1)]
+
+
+@on_plans("usual")
+def test_a_request_is_turned_down_for_its_first_fault(spark):
+    def request(second="b", cols=(0, 2), values=(0, 1), matches=None, differences=None, matcher="Greedy"):
+        roles = {"value_cols": values, "match_cols": matches, "difference_cols": differences}
+        return "a", second, cols, roles, matcher
+
+    cases = [
+        (request(matches=[9]), "ok", "value"),
+        (request(values=[0], matches=[1], differences=[9]), "ok", "label"),
+        (request(values=[1], matches=[], differences=[0]), "ok", "numeric"),
+        (request(second=None, cols=None), "missing_input", None),
+        (request(second="wide", matcher=None), "unequal_widths", None),
+        *((request(cols=cols, values=None), "bad_columns", None) for cols in (None, [], [0, 3], [-1, 0], [0, None])),
+        *((request(values=values, matcher=""), "bad_roles", None) for values in (None, [0], [0, 2], [0, 1, 1])),
+        *((request(matcher=matcher), "bad_matcher", None) for matcher in (None, " greedy", "best")),
+    ]
+    roles = "struct<value_cols: array<int>, match_cols: array<int>, difference_cols: array<int>>"
+    schema = f"n int, folder_a string, folder_b string, cols array<int>, col_roles {roles}, matcher string"
+    requests = frame(spark, [(n, *case[0]) for n, case in enumerate(cases)], schema)
+    judged = judge_requests(requests, frame(spark, [("a", 3), ("b", 3), ("wide", 4)], "folder string, column_count int"))
+    assert [(row.verdict, row.metric) for row in judged.orderBy("n").collect()] == [case[1:] for case in cases]
