@@ -9,6 +9,7 @@ Only the groups are wanted, so pairs are never listed:
 4. Texts are compared in *meetings* of bounded size, which return just enough links to connect what is similar.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
@@ -37,6 +38,7 @@ MEETING_SHINGLES = Limit("spark.tablegap.meetingShingles", 100_000)
 
 # What a node weighs in a meeting besides its shingles, so that short texts do not crowd one either.
 _NODE_WEIGHT = 200
+_NODES_PER_ENVOY = 16
 
 
 class _Criteria(NamedTuple):
@@ -85,62 +87,41 @@ def _bucket_members(nodes: DataFrame, criteria: _Criteria) -> DataFrame:
     return keyed.withColumn("company", company).where("company != 1").select("bucket", "node")
 
 
-def _favourite_leaders(members: DataFrame, nodes: DataFrame, criteria: _Criteria) -> DataFrame:
-    """The nodes that have company, each with a `leader`: who leads most of its buckets if that is close, else itself."""
-
-    @F.arrow_udf("boolean")
-    def is_close(signatures: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(criteria.index.is_close(criteria.read(signatures), criteria.read(others)))
-
+def _with_leaders(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that have company. Of their buckets' leaders, each meets a `favourite` most, and `senior` is smallest."""
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    favourites = (
+    followed = (
         join_on(members, leaders, ["bucket"])
-        .groupBy("node", "leader")
-        .count()
+        .repartition("node")
         .groupBy("node")
-        .agg(F.expr("max_by(leader, struct(count, -leader)) AS leader"))
-    )
-    led_by = nodes.selectExpr("node AS leader", "signature AS leader_signature")
-    return join_on(nodes.join(favourites, "node"), led_by, ["leader"]).select(
-        "node",
-        "key",
-        "signature",
-        (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
-        F.when(is_close("signature", "leader_signature"), F.col("leader")).otherwise(F.col("node")).alias("leader"),
+        .agg(F.mode("leader", deterministic=True).alias("favourite"), F.min("leader").alias("senior"))
     )
+    return nodes.join(followed, "node").withColumn("weight", F.col("n_shingles") + _NODE_WEIGHT)
 
 
-def _deal(guests: DataFrame, host: str) -> DataFrame:
-    """Spread the guests of each `host` over as many `meetings` as their weight needs, and name each one's `meeting`."""
+def _deal(guests: DataFrame) -> DataFrame:
+    """Give each guest a `meeting`. A `host` holds as many as the weight of its guests needs."""
     meetings = F.ceil(F.sum("weight") / MEETING_SHINGLES.of(guests)).alias("meetings")
-    sized = join_on(guests, guests.groupBy(host).agg(meetings), [host])
-    return sized.withColumn("meeting", _meeting(host, F.xxhash64("node")))
-
+    crowded = narrow(guests.groupBy("host").agg(meetings).where("meetings > 1"))
+    drawn = F.pmod(F.xxhash64(*guests.columns), F.coalesce("meetings", F.lit(1)))
+    return join_on(guests, crowded, ["host"], "left").withColumn("meeting", F.xxhash64("host", drawn))
 
-def _meeting(host: str, draw: Column) -> Column:
-    return F.xxhash64(host, F.pmod(draw, F.col("meetings")))
 
+def _first_meetings(suspects: DataFrame) -> DataFrame:
+    """Every node is the guest of its favourite on `trip` 0.
 
-def _meetings_with_leaders(seated: DataFrame) -> DataFrame:
-    """Followers meet their leader. Some attend a second meeting, which connects them even if the leader is an outlier."""
-    envoys = seated.where("meetings > 1 AND pmod(xxhash64(node, 1), 16) = 0")
-    followers = seated.where("node != leader")
-    return (
-        followers.select("meeting", "node")
-        .union(followers.select("meeting", "leader"))
-        .union(envoys.select(_meeting("leader", F.xxhash64("node", F.lit(2))), "node"))
-        .distinct()
-        .withColumn("group", F.col("node"))
-    )
+    A few make a second trip, to their senior. They connect the meetings of a large group even if its leaders are outliers.
+    """
+    hosts = f"IF(pmod(xxhash64(node), {_NODES_PER_ENVOY}) = 0, array(favourite, senior), array(favourite))"
+    return _deal(suspects.selectExpr("node", "weight", f"posexplode({hosts}) AS (trip, host)"))
 
 
-def _visits(members: DataFrame, seated: DataFrame, criteria: _Criteria) -> DataFrame:
-    """For every close pair that is not yet in one group: one `node` of it, and the `seat` where the other is found.
+def _tiles(members: DataFrame, seated: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, cut into tiles.
 
-    Such a pair has a node outside its bucket's largest group. Those nodes make the rows of the bucket's tiles.
+    A pair across groups has a node `outside` the bucket's largest group. Those nodes are the rows, and all are columns.
     """
-    side = TILE_NODES.of(members)
-    grouped = members.join(narrow(seated.select("node", "group")), "node")
+    side, grouped = TILE_NODES.of(members), members.join(seated.drop("weight"), "node")
     undecided = (
         grouped.groupBy("bucket", "group")
         .count()
@@ -151,9 +132,9 @@ def _visits(members: DataFrame, seated: DataFrame, criteria: _Criteria) -> DataF
     )
     as_column = "transform(sequence(0, down - 1), line -> line * across + own_column)"
     as_row = "IF(outside, sequence(own_row * across, own_row * across + across - 1), array())"
-    tiled = (
-        join_on(grouped, stage(undecided), ["bucket"])
-        .join(seated.select("node", "signature", F.col("meeting").alias("seat")), "node")
+    return (
+        join_on(grouped, narrow(undecided), ["bucket"])
+        .join(suspects.select("node", "signature"), "node")
         .withColumn("outside", F.expr("group != largest"))
         .withColumn("own_row", F.expr("pmod(xxhash64(node), down)"))
         .withColumn("own_column", F.expr("pmod(xxhash64(node), across)"))
@@ -166,6 +147,10 @@ def _visits(members: DataFrame, seated: DataFrame, criteria: _Criteria) -> DataF
         )
     )
 
+
+def _visits(tiles: DataFrame, criteria: _Criteria) -> DataFrame:
+    """For every close pair that has not met and is not in one group: one `node`, and as `host` the other's seat."""
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "tile"):
             signatures = criteria.read(batch["signature"])
@@ -176,25 +161,32 @@ def _visits(members: DataFrame, seated: DataFrame, criteria: _Criteria) -> DataF
             # Columns come first in a tile, those of its largest group in front and the others by node. So a row's
             # partners are a prefix of the tile, and two nodes outside that group are compared only once.
             rank = np.where(is_column, np.where(outside, node, -1), np.iinfo(np.int64).max)
-            rows, visits = np.flatnonzero(is_row), set()
-            tiles = np.searchsorted(bounds, rows, "right")
-            for row, first, end in zip(rows.tolist(), bounds[tiles - 1].tolist(), bounds[tiles].tolist()):
+            rows, seats = np.flatnonzero(is_row), defaultdict(set)
+            tile = np.searchsorted(bounds, rows, "right")
+            for row, first, end in zip(rows.tolist(), bounds[tile - 1].tolist(), bounds[tile].tolist()):
                 end = first + rank[first:end].searchsorted(node[row])
                 close = first + criteria.index.is_close(signatures[row], signatures[first:end]).nonzero()[0]
                 if len(close):
-                    visits.update((node[row], found) for found in set(seat[close[group[close] != group[row]]].tolist()))
-            yield pa.record_batch(list(np.array(list(visits), np.int64).reshape(-1, 2).T), names=["node", "seat"])
+                    unmet = close[(group[close] != group[row]) & (seat[close] != seat[row])]
+                    seats[node[row]].update(seat[unmet].tolist())
+            listed = pa.array(map(list, seats.values()), pa.list_(pa.int64()))
+            yield pa.record_batch({"node": pa.array(list(seats), pa.int64()), "seats": listed})
 
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile", F.desc("is_column"), "outside", "node")
-    return ordered.mapInArrow(search, "node long, seat long").distinct()
+    return (
+        tiles.repartition("tile")
+        .sortWithinPartitions("tile", F.desc("is_column"), "outside", "node")
+        .mapInArrow(search, "node long, seats array<long>")
+        .groupBy("node")
+        .agg(F.expr("array_distinct(flatten(collect_set(sort_array(seats)))) AS seats"))
+        .select("node", F.explode("seats").alias("host"))
+    )
 
 
 def _meetings_for_visits(visits: DataFrame, seated: DataFrame) -> DataFrame:
     """Visitors meet everyone at the seat that they visit."""
-    guests = stage(_deal(visits.join(seated.select("node", "group", "weight"), "node"), "seat"))
-    hosts = seated.selectExpr("meeting AS seat", "node", "group")
-    hosts = join_on(guests.select("seat", "meeting").distinct(), hosts, ["seat"])
-    return guests.select("meeting", "node", "group").union(hosts.select("meeting", "node", "group")).distinct()
+    guests = _deal(visits.join(seated, "node"))
+    hosts = join_on(guests.selectExpr("host AS seat", "meeting").distinct(), seated, ["seat"])
+    return guests.select("meeting", "node", "group").union(hosts.select("meeting", "node", "group"))
 
 
 def _merge_similar(groups: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], criteria: _Criteria) -> None:
@@ -210,8 +202,8 @@ def _merge_similar(groups: np.ndarray, signatures: np.ndarray, sets: list[np.nda
             groups[np.isin(groups, groups[linked])] = groups[one]
 
 
-def _confirmed_links(attendance: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
-    """Links (`src`, `dst`) between groups that connect all similar nodes of each meeting, at most one per node."""
+def _regroup(nodes: DataFrame, attendance: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
+    """Hold the meetings, and give all `nodes` whose groups turn out to be linked the same `group`."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(portions(batches), "meeting"):
@@ -223,41 +215,30 @@ def _confirmed_links(attendance: DataFrame, texts: DataFrame, criteria: _Criteri
             yield pa.record_batch({"src": before[before != after], "dst": after[before != after]})
 
     present = texts.join(narrow(attendance), "node").repartition("meeting").sortWithinPartitions("meeting", "node")
-    return stage(present.mapInArrow(confirm, "src long, dst long").distinct())
-
-
-def _regroup(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give all nodes whose groups are linked the same `group`."""
-
-    def hashed(name: str) -> Column:
-        return F.unhex(F.md5(F.col(name).cast("string")))
-
-    if not row_count(links):
-        return nodes
-    graph = links.select(F.lit(0).alias("scope"), hashed("src").alias("src"), hashed("dst").alias("dst"))
-    ends = links.selectExpr("explode(array(src, dst)) AS group").distinct().withColumn("node", hashed("group"))
-    ends = stage(ends.join(node_components(graph), "node"))
-    names = ends.groupBy("component").agg(F.min("group").alias("merged"))
-    renaming = join_on(ends, names, ["component"]).select("group", "merged")
-    return join_on(nodes, renaming, ["group"], "left").withColumn("group", F.coalesce("merged", "group")).drop("merged")
+    # The search for components needs keys in random order, so each is a hash of a group followed by the group.
+    keys = [f"unhex(format_string('%016x%016x', xxhash64({end}), {end})) AS {end}" for end in ("src", "dst")]
+    links = present.mapInArrow(confirm, "src long, dst long").selectExpr("0 AS scope", *keys)
+    renaming = node_components(links).selectExpr(
+        *[f"bigint(conv(hex(substring({key}, 9)), 16, 10))" for key in ("node", "component")]
+    )
+    renamed = join_on(nodes, narrow(renaming.toDF("group", "merged")), ["group"], "left")
+    return renamed.withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
 def _node_groups(nodes: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
     """`node` and `group`, for the nodes that share a bucket with any other."""
     members = stage(_bucket_members(nodes, criteria))
-    suspects = stage(_favourite_leaders(members, nodes, criteria))
-    fetched = texts.join(narrow(suspects.select("key", "node")), "key").select("node", "text").dropDuplicates(["node"])
+    suspects = stage(_with_leaders(members, nodes))
+    fetched = texts.join(narrow(suspects).select("key", "node"), "key").select("node", "text").dropDuplicates(["node"])
     texts = stage(fetched.join(suspects.select("node", "signature"), "node"))
 
-    seated = stage(_deal(suspects.drop("key"), "leader").withColumn("group", F.col("node")))
-    seated = stage(_regroup(seated, _confirmed_links(_meetings_with_leaders(seated), texts, criteria)))
-    # Nodes of one seat have been compared already.
-    own_seats = seated.selectExpr("node", "meeting AS seat")
-    visits = stage(_visits(members, seated, criteria).join(own_seats, ["node", "seat"], "left_anti"))
-    groups = seated.select("node", "group")
-    if not row_count(visits):
-        return groups
-    return _regroup(groups, _confirmed_links(_meetings_for_visits(visits, seated), texts, criteria))
+    guests = _first_meetings(suspects)
+    attendance = guests.selectExpr("meeting", "explode(array(node, host)) AS node").distinct()
+    seated = guests.where("trip = 0").selectExpr("node", "weight", "meeting AS seat", "node AS group")
+    seated = narrow(_regroup(seated, attendance.withColumn("group", F.col("node")), texts, criteria))
+
+    visits, groups = stage(_visits(_tiles(members, seated, suspects), criteria)), seated.select("node", "group")
+    return narrow(_regroup(groups, _meetings_for_visits(visits, seated), texts, criteria)) if row_count(visits) else groups
 
 
 def _components(docs: DataFrame, key: Column, text_col: str, criteria: _Criteria) -> DataFrame:
@@ -272,9 +253,9 @@ def _components(docs: DataFrame, key: Column, text_col: str, criteria: _Criteria
         .withColumn("node", F.monotonically_increasing_id())
     )
     grouped = nodes.join(_node_groups(nodes, texts, criteria), "node", "left")
-    grouped = stage(grouped.selectExpr("digest", "key", "coalesce(group, node) AS group"))
-    firsts = join_on(grouped, grouped.groupBy("group").agg(first_key.alias("first")), ["group"])
-    labelled = join_on(sketches, firsts.select("digest", "first"), ["digest"], "left")
+    firsts = narrow(grouped.where("group IS NOT NULL").groupBy("group").agg(first_key.alias("first")))
+    led = join_on(grouped.withColumn("group", F.coalesce("group", "node")), firsts, ["group"], "left")
+    labelled = join_on(sketches, led.selectExpr("digest", "coalesce(first, key) AS first"), ["digest"], "left")
     return labelled.selectExpr("key", "n_shingles", "coalesce(first, key) AS first")
 
 
