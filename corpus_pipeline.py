@@ -32,7 +32,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row, that with the smallest id. Texts without words are not grouped."""
+    """Of each group of near duplicates, keep the one row with the smallest id. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 

@@ -119,14 +119,15 @@ def format_conversations(
 ) -> DataFrame:
     """Cut rows of `conv_id`, `turn`, `role` and `text` into formatted windows of whole turns.
 
-    A window takes as many new turns as `budget` allows. It starts with the conversation's first system turn, and repeats
-    as much history as the budget and both history limits allow. A turn that is too long is not cut: its window is marked
-    `over_budget`. A new window starts every `section_turns` turns at the latest, which lets a conversation of any length
-    be handled in parallel. `tokens_col` names a column of true token counts; they are estimated where it is null.
+    A window takes as many new turns as `budget` allows. It starts with the conversation's first system turn, and
+    repeats as much history as the budget and both history limits allow. A turn that is too long is not cut: its window
+    is marked `over_budget`. A new window starts every `section_turns` turns at the latest, which lets a conversation of
+    any length be handled in parallel. `tokens_col` names a column of true token counts; they are estimated where it is
+    null.
 
     Returns `conv_id`, `first_turn` (the place of the window's first new turn, from 0), `text`, `n_turns`, `n_repeated`
-    (leading turns that an earlier window has), `n_tokens`, `over_budget` and `loss_spans`. The spans (`start` from 0 and
-    `length`, in code points) cover the text of the new assistant turns, so each is a target exactly once.
+    (leading turns that an earlier window has), `n_tokens`, `over_budget` and `loss_spans`. The spans (`start` from 0
+    and `length`, in code points) cover the text of the new assistant turns, so each is a target exactly once.
 
     A null text or role is empty, null turns come last, and the null `conv_id` is one conversation. Rows that tie on
     `turn` all stay, ordered by role and then by their written form. Other columns are left out; no rows give no rows.

@@ -167,7 +167,8 @@ def fit_class_model(
 
     distinct_tokens = np.zeros(classes, np.int64)
     distinct_tokens[END] = bigrams[END].any()
-    for word_class, count in _with_classes(vocabulary, clustered, class_of_unit).groupBy("word_class").count().collect():
+    classified = _with_classes(vocabulary, clustered, class_of_unit)
+    for word_class, count in classified.groupBy("word_class").count().collect():
         distinct_tokens[word_class] = count
     units = clustered._replace(lookup=ship((words, counts)))
     return ClassModel(vocabulary, units, class_of_unit, bigrams, distinct_tokens)

@@ -154,7 +154,9 @@ class ExactDeduplicator:
     def _sighting(arrivals: DataFrame, colliding_text: Column) -> DataFrame:
         is_copy = (F.col("locator") != F.col("holder.locator")) & colliding_text.isNull()
         copy_of = F.when(is_copy, F.col("holder.id")).alias("copy_of")
-        return arrivals.select("id", "locator", "n_chars", "text_sha256", copy_of, colliding_text.alias("colliding_text"))
+        return arrivals.select(
+            "id", "locator", "n_chars", "text_sha256", copy_of, colliding_text.alias("colliding_text")
+        )
 
 
 def _locator(docs: DataFrame) -> Column:

@@ -33,7 +33,8 @@ def _words(folded: Column) -> Column:
 def _bigrams(words: Column) -> Column:
     """The distinct bigrams as 64-bit hashes."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b)))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second)))
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str, str]]) -> list[Row]:
@@ -55,8 +56,8 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str, str]]) ->
 def _key_words(templates: list[Row], threshold: float) -> list[str]:
     """A few long words, of which any text that can match a template contains one.
 
-    A match shares at least threshold / (2 - threshold) of the template's bigrams, so it cannot avoid a set of words that
-    touches more than the rest of them.
+    A match shares at least threshold / (2 - threshold) of the template's bigrams, so it cannot avoid a set of words
+    that touches more than the rest of them.
     """
     chosen: list[str] = []
     for template in sorted(templates, key=lambda template: len(template.words)):
@@ -109,9 +110,9 @@ def scan_licences(
     A template is a licence, its wording, and a phrase (or "") whose bigrams a match must hold. Case, punctuation and
     dated copyright lines are ignored. A passage takes its best template if their Dice coefficient reaches `threshold`.
 
-    Returns per input row its id, the best match's `licence` and `dice`, and all `licences` found, sorted. Ties go to the
-    first name. A text without a match, such as a null or empty one, gets null, 0 and an empty list. Rows are treated
-    apart whatever their ids, other columns are left out, and no rows give no rows.
+    Returns per input row its id, the best match's `licence` and `dice`, and all `licences` found, sorted. Ties go to
+    the first name. A text without a match, such as a null or empty one, gets null, 0 and an empty list. Rows are
+    treated apart whatever their ids, other columns are left out, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")

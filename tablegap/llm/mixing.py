@@ -97,7 +97,7 @@ def _slots(
     def fill(shard: int, used: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         source = np.repeat(np.arange(len(counts)), counts)
         epoch, place = np.divmod(used[source] + places_in_runs(counts), blocks[source])
-        # A source's short last block ends each epoch, and its last slot is trimmed, so that it meets its target exactly.
+        # A source's short last block ends each epoch, and its last slot is trimmed to meet the target exactly.
         block, full = place.copy(), place < full_blocks[source]
         key = _scramble(_scramble(source.astype(np.uint64) + np.uint64(seed << 32)) + epoch.astype(np.uint64))
         block[full] = permute(place[full], full_blocks[source][full], key[full])
@@ -128,7 +128,7 @@ class Mixture:
     _spans: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row: its id, `size`, `source_size`, its source's `target`, the words `taken` of it, and `source`."""
+        """Per input row: its id, `size`, its source's `source_size` and `target`, the words `taken`, `source`."""
         taken = self._spans.groupBy("number").agg(F.sum("length").alias("taken"))
         return self._laid.join(taken, "number", "left").select(
             F.col("key.id").alias(self._id_col),
@@ -187,10 +187,10 @@ def mix_sources(
 ) -> Mixture:
     """Draw `share` times the corpus's words from its sources by weight, repeating no word over `max_epochs` times.
 
-    `weights` maps sources to weights (0 if absent), or is a function of the list of sources in code point order. Null is
-    a source too, and comes last. Each source gives its target, rounded to a word. A null or empty text has no words and
-    is never taken. Repeated rows count as documents of their own, ids may be null, other columns do not matter, and no
-    rows give an empty mix. The same rows and seed give the same mix, however they are partitioned.
+    `weights` maps sources to weights (0 if absent), or is a function of the list of sources in code point order. Null
+    is a source too, and comes last. Each source gives its target, rounded to a word. A null or empty text has no words
+    and is never taken. Repeated rows count as documents of their own, ids may be null, other columns do not matter, and
+    no rows give an empty mix. The same rows and seed give the same mix, however they are partitioned.
     """
     if share < 0 or min(max_epochs, block_words, shard_blocks) < 1 or not 0 <= seed < 2**32:
         raise ValueError("share must not be negative, seed must fit 32 bits, and the other numbers must be positive.")

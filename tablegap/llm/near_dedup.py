@@ -88,7 +88,7 @@ def _bucket_members(nodes: DataFrame, criteria: _Criteria) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes that have company. Of their buckets' leaders, each meets a `favourite` most, and `senior` is smallest."""
+    """The nodes with company, each with the bucket leader it meets most (`favourite`) and the smallest (`senior`)."""
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
     followed = (
         join_on(members, leaders, ["bucket"])
@@ -110,7 +110,7 @@ def _deal(guests: DataFrame) -> DataFrame:
 def _first_meetings(suspects: DataFrame) -> DataFrame:
     """Every node is the guest of its favourite on `trip` 0.
 
-    A few make a second trip, to their senior. They connect the meetings of a large group even if its leaders are outliers.
+    A few make a second trip, to their senior. They connect a large group's meetings even if its leaders are outliers.
     """
     hosts = f"IF(pmod(xxhash64(node), {_NODES_PER_ENVOY}) = 0, array(favourite, senior), array(favourite))"
     return _deal(suspects.selectExpr("node", "weight", f"posexplode({hosts}) AS (trip, host)"))
@@ -238,7 +238,9 @@ def _node_groups(nodes: DataFrame, texts: DataFrame, criteria: _Criteria) -> Dat
     seated = narrow(_regroup(seated, attendance.withColumn("group", F.col("node")), texts, criteria))
 
     visits, groups = stage(_visits(_tiles(members, seated, suspects), criteria)), seated.select("node", "group")
-    return narrow(_regroup(groups, _meetings_for_visits(visits, seated), texts, criteria)) if row_count(visits) else groups
+    if not row_count(visits):
+        return groups
+    return narrow(_regroup(groups, _meetings_for_visits(visits, seated), texts, criteria))
 
 
 def _components(docs: DataFrame, key: Column, text_col: str, criteria: _Criteria) -> DataFrame:

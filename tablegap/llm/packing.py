@@ -135,7 +135,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("do
 
 
 def assemble_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row per training sequence: `n_tokens`, its pieces' `doc_ids`, `pieces` and `lengths`, and the joined `ids`."""
+    """One row per sequence: `n_tokens`, its pieces' `doc_ids`, `pieces` and `lengths`, and the joined `ids`."""
     part = F.struct("offset", F.col(id_col).alias("id"), "piece", "length", "ids")
     return (
         placed.repartition("sequence_id")

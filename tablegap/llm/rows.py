@@ -37,7 +37,8 @@ def take_rows(docs: DataFrame, key: Column, decisions: DataFrame, copies: Column
 
     `decisions` has one row, with its `key`, per row of `docs`. Rows of equal key stand for each other.
     """
-    wanted = stage(decisions.groupBy("key").agg(F.count("*").alias("given"), copies.alias("copies")).where("copies > 0"))
+    counted = decisions.groupBy("key").agg(F.count("*").alias("given"), copies.alias("copies"))
+    wanted = stage(counted.where("copies > 0"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     taken = keyed.join(narrow(wanted).where("given = 1"), "key")
     if not wanted.where("given > 1").isEmpty():

@@ -12,7 +12,8 @@ WITH docs AS (
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
     FROM documents
 ), tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(folded, '[^\x20\x09-\x0D]+'), ' ')) AS token FROM docs
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(folded, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM docs
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
 ), totals AS (

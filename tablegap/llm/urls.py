@@ -24,8 +24,8 @@ class TemplateSettings(NamedTuple):
     """How the tree generalises and judges.
 
     A branch is rare below `min_urls` URLs. Siblings with `min_labelled` labels whose shares of unwanted pages lie in
-    the same third form a side, and those within `max_deviation` standard errors of their side merge. Whatever lies below
-    `max_depth` levels counts as one segment. A template is rejected if its purity, (unwanted + `smoothing`) /
+    the same third form a side, and those within `max_deviation` standard errors of their side merge. Whatever lies
+    below `max_depth` levels counts as one segment. A template is rejected if its purity, (unwanted + `smoothing`) /
     (labelled + 2 * `smoothing`), reaches `min_purity`.
     """
 
@@ -103,7 +103,8 @@ def _learn_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     for level in range(1, scalar(paths, f"max(size({segments}))") or 0):
         paths = paths.withColumn("segment", F.expr(f"get({segments}, {level})"))
         named = join_on(paths, _branch_names(paths, settings), ["host", "template", "segment"], "left")
-        paths = state.save(named.withColumn("template", F.concat_ws("/", "template", "branch")).drop("segment", "branch"))
+        grown = named.withColumn("template", F.concat_ws("/", "template", "branch"))
+        paths = state.save(grown.drop("segment", "branch"))
 
     purity = (F.sum("unwanted") + settings.smoothing) / (F.sum("labelled") + 2 * settings.smoothing)
     templates = paths.groupBy("host", "template").agg(purity.alias("purity"))
@@ -122,8 +123,9 @@ def judge_urls(
 
     `label_col` is true for unwanted pages, false for wanted ones and null where nobody has looked. The longest of the
     `rules` that fits decides; without one, a URL is blocked if its template is rejected. A template without labels has
-    purity 0.5. A URL that is null or lacks `://` has an empty host and path, and is judged with the others of that kind.
-    Repeated rows count as often as they occur, ids may be null, other columns are left out, and no rows give no rows.
+    purity 0.5. A URL that is null or lacks `://` has an empty host and path, and is judged with the others of that
+    kind. Repeated rows count as often as they occur, ids may be null, other columns are left out, and no rows give no
+    rows.
     """
     if settings.smoothing <= 0 or settings.max_depth < 1:
         raise ValueError("smoothing and max_depth must be positive.")

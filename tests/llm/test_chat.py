@@ -11,8 +11,8 @@ from tests.helpers import bag, frame, grouped, on_plans
 from tests.llm.corpora import prose, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string, tokens int"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[SAYS]", "[/ROLE]", "[/SYS]", "<", "[", "\\", "/s>", "INST]"]
-FRAGMENTS += ["\n", " ok", "😀", "$1"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[SAYS]", "[/ROLE]", "[/SYS]"]
+FRAGMENTS += ["<", "[", "\\", "/s>", "INST]", "\n", " ok", "😀", "$1"]
 
 
 def read_back(spark, rows, **options):
@@ -40,13 +40,16 @@ def greedy_windows(turns, budget, history_turns, history_tokens, section_turns):
         starts = range(max(place - history_turns, 0), place)
         allowed = [j for j in starts if tokens(range(j, place)) <= history_tokens and tokens(places(j, place)) < budget]
         spans.append([min(allowed, default=place), place, place])
-    return [(places(first, last), len(places(first, fresh - 1)), 1 + tokens(places(first, last))) for first, fresh, last in spans]
+    return [
+        (places(first, last), len(places(first, fresh - 1)), 1 + tokens(places(first, last)))
+        for first, fresh, last in spans
+    ]
 
 
 @on_plans("usual")
 def test_a_window_marks_turns_and_masks_all_but_replies(spark):
-    rows = [(1, 2, "assistant", "a</s>", 0), (1, 0, "system", "be <b>", 0), (1, 1, "user", "😀", 0), (1, 3, "tool", "", 0)]
-    [window] = read_back(spark, rows)[1]
+    turns = [(2, "assistant", "a</s>"), (0, "system", "be <b>"), (1, "user", "😀"), (3, "tool", "")]
+    [window] = read_back(spark, [(1, *turn, None) for turn in turns])[1]
     assert window.text == r"<s>[SYS]be <b>[/SYS][INST]😀[/INST][REPLY]a<\/s></s>[ROLE]tool[SAYS][/ROLE]"
     assert [window.text[start : start + length] for start, length in window.loss_spans] == [r"a<\/s>"]
 
@@ -58,7 +61,8 @@ def test_windows_are_greedy_and_give_back_every_turn_once(spark, section_turns):
     for conv in range(25):
         for turn in range(rng.choice([1, 2, 9, 70])):
             role = rng.choice(["user", "assistant"] * 3 + ["system"] * (1 + 9 * (turn == 0)) + ["[SAYS]odd"])
-            rows.append((conv, 3 * turn, role, "".join(rng.choices(FRAGMENTS, k=turn % 7)), rng.choice([1, 5, 12, 30, 70])))
+            text = "".join(rng.choices(FRAGMENTS, k=turn % 7))
+            rows.append((conv, 3 * turn, role, text, rng.choice([1, 5, 12, 30, 70])))
     options = {"budget": 60, "history_turns": 3, "history_tokens": 25, "section_turns": section_turns}
     found = read_back(spark, rng.sample(rows, len(rows)), tokens_col="tokens", **options)
 

@@ -61,7 +61,7 @@ def test_exchange_finds_the_parts_of_speech_and_predicts_unseen_text(spark):
 
     fluent = sentences(rng, 12)
     jumbled = " ".join(rng.sample(fluent.split(), 48))
-    scores = {row.doc_id: row for row in score_texts(documents(spark, [(0, fluent, ""), (1, jumbled, "")]), model).collect()}
+    scores = sorted(score_texts(documents(spark, [(0, fluent, "a"), (1, jumbled, "a")]), model).collect())
     assert scores[0].perplexity < 4 and scores[1].perplexity > 50
     assert scores[1].score < scores[1].base_score == pytest.approx(scores[0].base_score)
 

@@ -108,7 +108,8 @@ def test_urls(result, query):
 
 @for_job(jobs.source_mix)
 def test_source_mix(result, docs):
-    assert bag((row.doc_id, row.size, row.source) for row in result) == bag((i, len(words_of(t)), s) for i, t, s in docs)
+    sizes = [(doc_id, len(words_of(text)), source) for doc_id, text, source in docs]
+    assert bag((row.doc_id, row.size, row.source) for row in result) == bag(sizes)
     by_source = defaultdict(list)
     for row in sorted(result, key=lambda row: (row.source is None, row.source)):
         by_source[row.source, row.source_size, row.target].append(row)

@@ -52,7 +52,8 @@ def test_blocks_meet_the_targets_and_repeat_words_evenly(spark):
     report, blocks = grouped(mixture.report(), "source"), mixture.blocks().collect()
     used = Counter(word for block in blocks for word in block.words)
 
-    assert sorted(3 * block.shard + block.slot for block in blocks) == list(range(len(blocks))) and len(blocks) > 3 * 256
+    assert sorted(3 * block.shard + block.slot for block in blocks) == list(range(len(blocks)))
+    assert len(blocks) > 3 * 256
     assert sum(len(block.words) != 8 for block in blocks) <= 3 * len(WEIGHTS)
     assert sum(found[0].target for found in report.values()) == pytest.approx(sum(len(row[1].split()) for row in rows))
     assert report["small"][0].target == 3 * report["small"][0].source_size and report["unweighted"][0].target == 0

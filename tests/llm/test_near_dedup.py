@@ -72,7 +72,8 @@ def test_signatures_within_the_radius_always_share_a_key(index):
     def is_found(changed):
         other = signature.copy()
         other[changed] ^= 1
-        return index.is_close(signature, other[None])[0], len(np.intersect1d(*index.keys(np.stack([signature, other])))) > 0
+        shared_keys = np.intersect1d(*index.keys(np.stack([signature, other])))
+        return index.is_close(signature, other[None])[0], len(shared_keys) > 0
 
     assert all(is_found(rng.permutation(index.symbols)[: index.radius]) == (True, True) for _ in range(200))
     assert is_found(evenly[: index.radius]) == (True, True) and is_found(evenly[: index.radius + 1]) == (False, False)

@@ -47,7 +47,7 @@ def model(spark):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = ["a bake limo, 1984: 3 + 4 = 7!\n\nnura...", "", "Ünï 😀"]
-    rows = [(place, text, "a") for place, text in enumerate([*(f"bake {word} limo" for word in DISGUISES), *plain, None])]
+    rows = [(None, text, "a") for text in [*(f"bake {word} limo" for word in DISGUISES), *plain, None]]
     restored = [row.restored for row in restore_texts(documents(spark, rows), model.character_costs).collect()]
     assert restored == [*(f"bake {word} limo" for word in DISGUISES.values()), *map(str.lower, plain), ""]
 

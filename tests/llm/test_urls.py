@@ -12,7 +12,8 @@ from tests.llm.corpora import with_clashing_columns
 
 def judged(spark, labelled_urls, **options):
     rows = [(place, url, label) for place, (url, label) in enumerate(labelled_urls)]
-    return judge_urls(with_clashing_columns(frame(spark, rows, "page_id long, url string, unwanted boolean")), **options)
+    table = frame(spark, rows, "page_id long, url string, unwanted boolean")
+    return judge_urls(with_clashing_columns(table), **options)
 
 
 def pages(pattern, count, unwanted):
