@@ -156,7 +156,8 @@ def mark_matches(edges: DataFrame, size: int, algorithm: str | Algorithm = "hung
     """Every usable edge with `is_match`, the larger table's row count `size`, and the `dataset_distance` reached."""
     matches = stage(match_edges(edges, algorithm, size=size))
     marked = clean_edges(edges).join(matches.selectExpr("id_a", "id_b", "true AS is_match"), ["id_a", "id_b"], "left")
-    totals = {"size": F.lit(size).cast("long"), "dataset_distance": F.lit(matching_score(matches, size).first().distance)}
+    score = matching_score(matches, size).first().distance
+    totals = {"size": F.lit(size).cast("long"), "dataset_distance": F.lit(score)}
     return marked.fillna(False, ["is_match"]).withColumns(totals)
 
 

@@ -202,7 +202,7 @@ def _bid_until_quiet(queue: list, options: dict, share: list, partner: list, ste
 
 
 def _sell_distributed(links: DataFrame, final_step: int) -> DataFrame:
-    """`_sell_piece` by joins. A *holding* is a `src` and its `dst` with their shares; one without a partner has nulls."""
+    """`_sell_piece` by joins. A *holding* is a `src` and its `dst` with their shares, or one of them and nulls."""
     bare, state = links.select(*ENDS, "gain"), LoopState()
     reserved = link_ends(links, reserve=("src_reserve", "dst_reserve")).where("reserve > 0")
     holdings = bare.selectExpr(*ENDS, "0L AS src_share", "0L AS dst_share").limit(0)

@@ -101,7 +101,7 @@ class _Pairing:
 
 
 class _Leftovers:
-    """The targets that a source can take at no overlap, smallest first: the idle ones, and tied ones that can be spared."""
+    """The targets that a source can take at no overlap, smallest first: idle ones, and tied ones that can go."""
 
     def __init__(self, pairing: _Pairing, targets: list[int], idle_before: list[int]):
         self._pairing, self._idle_before = pairing, idle_before
@@ -116,7 +116,8 @@ class _Leftovers:
 
     def has_one_before(self, target: int) -> bool:
         first = self._next_tied()
-        return self._idle_before[target] > self._idle_taken or first is not None and self._place[first] < self._place[target]
+        has_tied = first is not None and self._place[first] < self._place[target]
+        return has_tied or self._idle_before[target] > self._idle_taken
 
     def take(self, count: int) -> None:
         while count and (first := self._next_tied()) is not None:

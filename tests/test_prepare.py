@@ -180,5 +180,6 @@ def test_a_request_is_turned_down_for_its_first_fault(spark):
     roles = "struct<value_cols: array<int>, match_cols: array<int>, difference_cols: array<int>>"
     schema = f"n int, folder_a string, folder_b string, cols array<int>, col_roles {roles}, matcher string"
     requests = frame(spark, [(n, *case[0]) for n, case in enumerate(cases)], schema)
-    judged = judge_requests(requests, frame(spark, [("a", 3), ("b", 3), ("wide", 4)], "folder string, column_count int"))
+    dialects = frame(spark, [("a", 3), ("b", 3), ("wide", 4)], "folder string, column_count int")
+    judged = judge_requests(requests, dialects)
     assert [(row.verdict, row.metric) for row in judged.orderBy("n").collect()] == [case[1:] for case in cases]
