@@ -5,7 +5,8 @@ Only the groups are wanted, so pairs are never listed:
 1. Documents with the same set become one *node*, and nodes that share an index key form a *bucket*.
 2. Each node is compared with the bucket leader that it meets most often, and with that leader's other followers. This
    joins most of a large group of near copies at linear cost.
-3. Buckets that still hold several groups are searched in full, in tiles, but only across groups.
+3. Buckets that still hold several groups are searched in full, in tiles, but only across groups. A large one first
+   loses the nodes that have too much text of their own to be like any other, such as those that just share a passage.
 4. Texts are compared in *meetings* of bounded size, which return just enough links to connect what is similar.
 """
 
@@ -116,13 +117,10 @@ def _first_meetings(suspects: DataFrame) -> DataFrame:
     return _deal(suspects.selectExpr("node", "weight", f"posexplode({hosts}) AS (trip, host)"))
 
 
-def _tiles(members: DataFrame, seated: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The buckets that hold several groups, cut into tiles.
-
-    A pair across groups has a node `outside` the bucket's largest group. Those nodes are the rows, and all are columns.
-    """
-    side, grouped = TILE_NODES.of(members), members.join(seated.drop("weight"), "node")
-    undecided = (
+def _undecided_buckets(grouped: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with the `largest`, and how many tiles they need `down` and `across`."""
+    side = TILE_NODES.of(grouped)
+    return narrow(
         grouped.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
@@ -130,11 +128,41 @@ def _tiles(members: DataFrame, seated: DataFrame, suspects: DataFrame) -> DataFr
         .where("most < total")
         .selectExpr("bucket", "largest", f"ceil((total - most) / {side}) AS down", f"ceil(total / {side}) AS across")
     )
+
+
+def loners(crowd: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    """The nodes that are like none in another `group`, since all those together hold too few of their shingles."""
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            sets = shingle_sets(batch["text"], shingle_words)
+            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    held = crowd.select("node", "group", "text").mapInArrow(list_shingles, "node long, group long, shingle long")
+    shared = held.groupBy("shingle").agg(F.expr("min(group) != max(group) AS is_shared")).where("is_shared")
+    too_few = f"count(is_shared) * {similarity.denominator} < count(*) * {similarity.numerator} AS is_alone"
+    return join_on(held, shared, ["shingle"], "left").groupBy("node").agg(F.expr(too_few)).where("is_alone")
+
+
+def _open_members(grouped: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
+    """The members of `_undecided_buckets`, with their columns. Those of several tiles are cleared of `loners`."""
+    undecided = _undecided_buckets(grouped)
+    members = join_on(grouped, undecided, ["bucket"])
+    if undecided.where("across > 1").isEmpty():
+        return members
+    crowd = texts.join(narrow(members.where("across > 1").select("node", "group").distinct()), "node")
+    marked = members.join(narrow(loners(crowd, criteria.shingle_words, criteria.similarity)), "node", "left")
+    hopeful = marked.where("across = 1 OR is_alone IS NULL").select(*grouped.columns)
+    return join_on(hopeful, _undecided_buckets(hopeful), ["bucket"])
+
+
+def _tiles(open_members: DataFrame, suspects: DataFrame) -> DataFrame:
+    """A pair across groups has a node `outside` its bucket's largest. Those nodes are the rows, and all are columns."""
     as_column = "transform(sequence(0, down - 1), line -> line * across + own_column)"
     as_row = "IF(outside, sequence(own_row * across, own_row * across + across - 1), array())"
     return (
-        join_on(grouped, narrow(undecided), ["bucket"])
-        .join(suspects.select("node", "signature"), "node")
+        open_members.join(suspects.select("node", "signature"), "node")
         .withColumn("outside", F.expr("group != largest"))
         .withColumn("own_row", F.expr("pmod(xxhash64(node), down)"))
         .withColumn("own_column", F.expr("pmod(xxhash64(node), across)"))
@@ -237,7 +265,8 @@ def _node_groups(nodes: DataFrame, texts: DataFrame, criteria: _Criteria) -> Dat
     seated = guests.where("trip = 0").selectExpr("node", "weight", "meeting AS seat", "node AS group")
     seated = narrow(_regroup(seated, attendance.withColumn("group", F.col("node")), texts, criteria))
 
-    visits, groups = stage(_visits(_tiles(members, seated, suspects), criteria)), seated.select("node", "group")
+    open_members = _open_members(members.join(seated.drop("weight"), "node"), texts, criteria)
+    visits, groups = stage(_visits(_tiles(open_members, suspects), criteria)), seated.select("node", "group")
     if not row_count(visits):
         return groups
     return narrow(_regroup(groups, _meetings_for_visits(visits, seated), texts, criteria))

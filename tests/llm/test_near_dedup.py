@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -7,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tablegap.llm.minhash import HammingIndex, shingle_sets
-from tablegap.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import bag, on_plans, settings
+from tablegap.llm.near_dedup import drop_near_duplicates, loners, near_duplicate_groups
+from tests.helpers import bag, frame, on_plans, settings
 from tests.llm.corpora import documents, edited, null_last, odd_documents, own_columns, prose, words_of
 
 TINY_BOUNDS = {
@@ -102,6 +103,19 @@ def test_one_row_of_each_group_survives(spark, rows):
     assert bag(kept) == bag(component[0] for component in components_of(rows))
 
 
+@on_plans("usual")
+def test_a_text_that_is_over_a_quarter_its_groups_own_is_a_loner(spark):
+    passage = " ".join(f"shared{number}" for number in range(34))
+
+    def text(owner, own_words):
+        return " ".join([passage, *(f"{owner}{number}" for number in range(own_words))])
+
+    rows = [(1, 1, text("a", 10)), (2, 2, text("b", 11)), (3, 3, text("c", 50)), (4, 3, text("c", 51))]
+    rows += [(5, 5, text("d", 50)), (6, 6, text("d", 51))]
+    found = loners(frame(spark, rows, "node long, group long, text string"), 5, Fraction(3, 4))
+    assert sorted(row.node for row in found.collect()) == [2, 3, 4]
+
+
 def test_an_index_too_strict_for_the_similarity_is_refused(spark):
     with pytest.raises(ValueError, match="radius"):
         near_duplicate_groups(documents(spark, []), similarity=0.5)
