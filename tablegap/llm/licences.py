@@ -17,6 +17,7 @@ _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+copyright[^\p{L}\p{N}\n]*+(?:c\W++)?\d
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # A line of nothing but comment signs is blank too.
 _BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*+\n"
+_BETWEEN_SENTENCES = r"[.!?]\s"
 _COMPILED = "array<struct<licence: string, bigrams: array<bigint>, required: array<bigint>>>"
 _MATCHES = "array<struct<dice: double, licence: string>>"
 _ROUNDING = 1e-9
@@ -69,7 +70,8 @@ def _key_words(templates: list[Row], threshold: float) -> list[str]:
 
 
 def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, _BETWEEN_PARAGRAPHS), F.split(text, "\n")))
+    parts = (F.split(text, between) for between in (_BETWEEN_PARAGRAPHS, "\n", _BETWEEN_SENTENCES))
+    return F.array_distinct(F.concat(F.array(text), *parts))
 
 
 def _by_rank(matches: Column) -> Column:
@@ -105,7 +107,7 @@ def scan_licences(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Compare each whole text, each paragraph and each line with the templates whose size allows a match.
+    """Compare each whole text, paragraph, line and sentence with the templates whose size allows a match.
 
     A template is a licence, its wording, and a phrase (or "") whose bigrams a match must hold. Case, punctuation and
     dated copyright lines are ignored. A passage takes its best template if their Dice coefficient reaches `threshold`.

@@ -22,7 +22,8 @@ def compare_with_all(text, threshold):
     """The best licence, its coefficient and all licences, without any pruning."""
     templates = [(name, bigrams(wording), bigrams(required)) for name, wording, required in TEMPLATES]
     found = []
-    for passage in map(bigrams, {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")}):
+    parts = {part for between in (r"\n[^\w\n]*\n", r"\n", r"[.!?]\s") for part in re.split(between, text)}
+    for passage in map(bigrams, {text, *parts}):
         fitting = [(name, wording) for name, wording, required in templates if required <= passage]
         best = min((-2 * len(passage & wording) / (len(passage) + len(wording)), name) for name, wording in fitting)
         found += [best] * (-best[0] >= threshold)
@@ -53,6 +54,7 @@ def test_licences_are_found_in_their_usual_settings(spark):
         f"/*\n * Copyright 2019 Some Body\n *\n{commented}\n */\n\n{filler}": ["Apache-2.0"],
         f"{filler}\nLICENCED UNDER CC BY-NC 4.0\n{filler}\n# SPDX-License-Identifier: ISC": ["CC-BY-NC-4.0", "ISC"],
         f"{filler}\nThis work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        f"{filler}. Released under the\nBSD 3-Clause License. {filler}": ["BSD-3-Clause"],
         "This work is licensed under the": [],
         f"You need a fishing license here. {filler}": [],
     }
