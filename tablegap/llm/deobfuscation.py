@@ -2,6 +2,9 @@
 
 Each stretch of suspect characters becomes a lattice of what the writer may have meant. Viterbi decoding picks the
 path that is likeliest under the channel's costs and a character 4-gram model of the corpus.
+
+A stretch is suspect if it mixes letters with signs, is spaced out, or has a letter three times running. A letter that
+is only doubled is taken as ordinary spelling, unless its word is suspect anyway.
 """
 
 import string
@@ -40,8 +43,8 @@ _SIGNS = "".join(LEETSPEAK)
 _GLYPH = rf"[\p{{L}}{_SIGNS}]"
 _DISGUISE = rf"\p{{L}}[{_SIGNS}]|[{_SIGNS}]\p{{L}}|\p{{L}}[._-]\p{{L}}"
 _SPACED = rf"{_GLYPH}(?:[ ._-]{{1,3}}{_GLYPH}(?![\p{{L}}0-9])){{2,}}"
-_WORD = rf"(?<!{_GLYPH}[._-])(?=(?:{_GLYPH}[._-]?)*?(?:{_DISGUISE}|([a-z])\1\1)){_GLYPH}++(?:[._-]{_GLYPH}++)*+"
-_SUSPECT = regex.compile(rf"(?<!{_GLYPH})(?:{_SPACED}(?![._-]{_GLYPH})|{_WORD})")
+_WORD = rf"(?=(?:{_GLYPH}[._-]?)*?(?:{_DISGUISE}|([a-z])\1\1)){_GLYPH}++(?:[._-]{_GLYPH}++)*+"
+_SUSPECT = regex.compile(rf"(?<!{_GLYPH}[._-]?)(?:{_SPACED}(?![._-]{_GLYPH})|{_WORD})")
 # Holds for every line that has a suspect stretch, and needs no backtracking, so Arrow can test it quickly.
 _HINT = "|".join(
     [_DISGUISE, rf"(?:^|\PL){_GLYPH}(?:[ ._-]{{1,3}}{_GLYPH}){{2}}(?:\PL|$)", *(3 * c for c in string.ascii_lowercase)]

@@ -66,7 +66,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 @pytest.mark.parametrize("unit", ["a1", "a ", "ab-", "1.", "ab", "!", "1 ", "12-"])
 def test_long_stretches_take_linear_time(model, unit):
     started = time.thread_time()
-    assert len(Restorer(model.character_costs).restore(pa.array([f"x1 {unit * 30_000}"]))) == 1
+    assert len(Restorer(model.character_costs).restore(pa.array([f"x1 {unit * 30_000}23"]))) == 1
     assert time.thread_time() - started < 10
 
 
