@@ -104,9 +104,9 @@ class ExactDeduplicator:
 
     def survivors(self) -> DataFrame:
         """The source's rows that stay, with all their columns."""
-        docs, kept = self._stored(), narrow(self.decisions().where("kept").select("locator"))
+        docs, dropped = self._stored(), narrow(self.decisions().where("NOT kept").select("locator"))
         rows = docs.select(_locator(docs), F.struct("*").alias("row"))
-        return rows.join(kept, "locator", "left_semi").select("row.*")
+        return rows.join(dropped, "locator", "left_anti").select("row.*")
 
     def _stored(self) -> DataFrame:
         return self.spark.read.parquet(self.source)

@@ -16,7 +16,8 @@ from tablegap.llm.packing import pack_pieces
 from tablegap.llm.tokens import token_pieces, tokenizer_file
 from tablegap.llm.toxicity import fit_toxicity, score_toxicity
 from tablegap.llm.urls import judge_urls, url_path
-from tablegap.plans.staging import scratch_path
+from tablegap.plans.joins import join_on
+from tablegap.plans.staging import scratch_path, tidy
 from tablegap.sources.tables import load_table
 
 SEQUENCE_TOKENS = 1024
@@ -52,11 +53,13 @@ def training_pieces(docs: DataFrame, id_bytes: int) -> DataFrame:
     return token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID, id_bytes)
 
 
+@tidy
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document declares."""
     return scan_licences(load_table(spark, data_dir, "documents"))
 
 
+@tidy
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a class-based bigram model of the corpus. A seventh is held out of training."""
     docs, held_out = load_table(spark, data_dir, "documents"), in_fold(7, 2)
@@ -73,6 +76,7 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, disguised or not. The labels of a fifth are held out of training."""
     docs, held_out = load_table(spark, data_dir, "documents"), in_fold(5, 0)
@@ -82,6 +86,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the documents through the exact deduplicator, and say for each which row of its text stays.
 
@@ -93,27 +98,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = No
     return stream.decisions().drop("locator")
 
 
+@tidy
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the training sequences: where each piece of each document goes, with a checksum in place of its ids."""
     pieces = training_pieces(load_table(spark, data_dir, "documents"), id_bytes=4)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+@tidy
 def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format all conversations as training windows with loss masks."""
     return format_conversations(load_table(spark, data_dir, "conversations"))
 
 
+@tidy
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a short fingerprint that survives edits."""
     return load_table(spark, data_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
+@tidy
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, and keep the first of each group."""
     return near_duplicate_groups(load_table(spark, data_dir, "documents"))
 
 
+@tidy
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by rule where one fits and else by its path template.
 
@@ -123,11 +133,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract(url_path(F.col("url")), "(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("long")
     pages = load_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     unwanted = F.expr("max(coalesce(toxic = 1 OR quality = 0, toxic = 1, quality = 0)) AS unwanted")
-    labels = load_table(spark, data_dir, "labels").groupBy("doc_id").agg(unwanted)
-    numbered = pages.where("doc_id IS NOT NULL").join(labels, "doc_id", "left")
-    return judge_urls(numbered.unionByName(pages.where("doc_id IS NULL"), allowMissingColumns=True), URL_RULES)
+    labels = load_table(spark, data_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id").agg(unwanted)
+    return judge_urls(join_on(pages, labels, ["doc_id"], "left"), URL_RULES)
 
 
+@tidy
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights, and report how many words are taken of each document."""
     return weighted_mix(load_table(spark, data_dir, "documents")).report()
+
+
+JOBS = (
+    document_licences,
+    document_perplexity,
+    document_toxicity,
+    exact_duplicates,
+    packed_pieces,
+    chat_windows,
+    document_fingerprints,
+    near_duplicates,
+    url_verdicts,
+    source_mix,
+)

@@ -24,6 +24,8 @@ END = 0
 
 _CONTEXT, _COUNT = np.dtype("<i4"), np.dtype("<i8")
 _MOST_ROWS_PER_MERGE = 1024
+# Each task that counts class bigrams returns one matrix. Their input is bounded by the units, so this many suffice.
+_MOST_MATRICES = 512
 
 
 def _context_rows(units: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -103,8 +105,7 @@ def class_bigrams(contexts: DataFrame, class_of: np.ndarray, classes: int) -> np
             np.add.at(matrix, class_of[unit], after)
         yield pa.record_batch({"counts": [matrix.tobytes()]})
 
-    # One matrix per task, and the size of the table that they read is bounded by the number of units.
-    parts = contexts.mapInArrow(count, "counts binary").collect()
+    parts = contexts.coalesce(_MOST_MATRICES).mapInArrow(count, "counts binary").collect()
     return sum((np.frombuffer(part.counts) for part in parts), np.zeros(classes**2)).reshape(classes, classes)
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablegap.llm import jobs, sql
+from tablegap.llm.__main__ import main
 from tablegap.llm.fingerprints import fingerprint_bytes
 from tests.helpers import bag
 from tests.llm.corpora import words_of
@@ -90,8 +91,9 @@ def test_chat_windows(result, query):
     assert bag(masked) == bag(query("SELECT conv_id, coalesce(text, '') FROM conversations WHERE role = 'assistant'"))
 
 
-@for_job(jobs.document_fingerprints)
-def test_fingerprints(result, docs):
+def test_fingerprints_from_the_command_line(spark, data_dir, tmp_path, docs):
+    main(["document_fingerprints", data_dir, str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result"))
     assert bag(result) == bag((doc_id, fingerprint_bytes((text or "").encode())) for doc_id, text, _ in docs)
 
 
