@@ -67,12 +67,16 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
-def portions(batches: Iterable[pa.RecordBatch], most_bytes: int = _PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most `most_bytes` of the column `text`, plus one text, which is never cut."""
+def portions(
+    batches: Iterable[pa.RecordBatch], most_bytes: int = _PORTION_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Slices that hold at most `most_bytes` of the `column`, plus one value, which is never cut."""
     for batch in batches:
-        starts = raw_bytes(batch["text"])[1][:-1]
+        starts = raw_bytes(batch[column])[1][:-1]
         for first, end in pairwise(run_bounds(starts // most_bytes)):
             yield batch.slice(first, end - first)
+        # Workers are reused, and would otherwise hold on to their peak beside the executor's heap.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -28,8 +28,7 @@ LOOKUP_WORDS = Limit("spark.tablegap.lookupWords", 200_000)
 
 _LONGEST_LOOKUP_BYTES = 64
 _ENDING_BYTES = 3
-_PORTION_BYTES = 4 << 20
-_WORDS_PER_FLUSH = 1_000_000
+_WORDS_PER_FLUSH = 500_000
 _BIGRAMS_PER_FLUSH = 2_000_000
 
 
@@ -101,7 +100,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.clear()
         return summed.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
-    for batch in portions(batches, _PORTION_BYTES):
+    for batch in portions(batches):
         words = split_words(batch["text"])
         held.append(pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)}))
         if sum(map(len, held)) > _WORDS_PER_FLUSH:
@@ -120,7 +119,7 @@ def _bigrams(words: Words, labels: np.ndarray, texts: int) -> tuple[np.ndarray,
 def _unit_contexts(texts: DataFrame, units: _Units) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((2, 0), np.int32)
-        for batch in portions(batches, _PORTION_BYTES):
+        for batch in portions(batches):
             words = split_words(batch["text"])
             held = np.hstack([held, _bigrams(words, units.find(words.distinct)[0], len(batch))])
             if held.shape[1] > _BIGRAMS_PER_FLUSH:
@@ -182,7 +181,7 @@ def _score_frequent(texts: DataFrame, model: ClassModel) -> DataFrame:
     log_class_step = np.log10(model.transitions() / model.emission_totals())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, _PORTION_BYTES):
+        for batch in portions(batches):
             words, size = split_words(batch["text"]), len(batch)
             unit, count = units.find(words.distinct)
             n_tokens = np.bincount(words.rows, minlength=size) + 1

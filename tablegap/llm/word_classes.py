@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.llm.batches import cut_bytes, raw_bytes, run_bounds, tally
+from tablegap.llm.batches import cut_bytes, portions, raw_bytes, run_bounds, tally
 from tablegap.plans.staging import stage
 
 CONTEXT_SCHEMA = "unit long, contexts binary, counts binary"
@@ -64,7 +64,7 @@ def merge_contexts(partial: DataFrame, units: int, rows_per_unit: int) -> DataFr
             totals[seen] = 0
             return row
 
-        for batch in batches:
+        for batch in portions(batches, column="counts"):
             (unit, offsets, contexts, counts), closed = _unpack(batch), []
             for first, end in pairwise(run_bounds(unit)):
                 if open_unit not in (None, unit[first]):
@@ -100,7 +100,7 @@ def class_bigrams(contexts: DataFrame, class_of: np.ndarray, classes: int) -> np
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = np.zeros((classes, classes))
-        for batch in batches:
+        for batch in portions(batches, column="counts"):
             unit, after, _, _ = _class_profiles(batch, class_of, classes)
             np.add.at(matrix, class_of[unit], after)
         yield pa.record_batch({"counts": [matrix.tobytes()]})
@@ -141,7 +141,7 @@ def _exchange(contexts: DataFrame, class_of: np.ndarray, bigrams: np.ndarray) ->
     """Move every unit of `contexts` to the class that suits it best."""
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, column="counts"):
             unit, *profiles = _class_profiles(batch, class_of, len(bigrams))
             best = [1 + move_gains(bigrams, *facts)[1:].argmax() for facts in zip(class_of[unit], *profiles)]
             yield pa.record_batch({"unit": unit, "best": np.array(best, np.int32)})
