@@ -1,7 +1,7 @@
 """Walks over a graph that is cut into blocks of links.
 
-In each pass every block walks as far as its own links reach, and a shuffle hands the results on
-to the other blocks. So the passes count changes of block along a path, not its length.
+In each pass the blocks that have news walk as far as their own links reach, and a shuffle hands
+the results on to the others. So the passes count changes of block along a path, not its length.
 """
 
 from collections import defaultdict
@@ -16,7 +16,7 @@ from tablegap.graph.links import ENDS, link_ends
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import TASK_ROWS
 from tablegap.plans.scans import Scan, in_ranges, running
-from tablegap.plans.staging import LoopState, row_count, stage
+from tablegap.plans.staging import LoopState, row_count, scalar, stage
 from tablegap.plans.tasks import Pack, per_group
 
 _UNREACHED = (2**63 - 1, -1)
@@ -59,7 +59,11 @@ def shortest_paths(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
         starts = labels.where("fresh").selectExpr(
             "node AS src", "label.distance AS start_distance", "label.hops AS start_hops"
         )
-        seeded = join_on(bare, starts, ["src"], "left").fillna(-1, ["start_distance", "start_hops"])
+        reached = scalar(join_on(bare, starts, ["src"], "left_semi"), "collect_set(block)")
+        if not reached:
+            return labels.select("node", "label.*")
+        seeded = join_on(bare.where(F.col("block").isin(reached)), starts, ["src"], "left")
+        seeded = seeded.fillna(-1, ["start_distance", "start_hops"])
         walked = per_group(seeded, "block", (), _walk_block, "distance long, hops long", row_count(arcs))
         offers = walked.where("hops >= 0").selectExpr(
             "dst AS node", "struct(distance, hops) AS label", "true AS fresh"
@@ -67,8 +71,6 @@ def shortest_paths(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
         known = labels.withColumn("fresh", F.lit(False)).unionByName(offers)
         best = known.groupBy("node").agg(F.expr("min(struct(label, fresh)) AS best"))
         labels = state.save(best.select("node", "best.*"))
-        if labels.where("fresh").isEmpty():
-            return labels.select("node", "label.*")
 
 
 def _carry_in_block(pack: Pack) -> tuple[np.ndarray]:
