@@ -11,6 +11,7 @@ from tablegap.operators.estimates import estimated_overlaps, label_sketches
 from tablegap.operators.label_reports import label_drift, label_stability
 from tablegap.operators.scores import match_report
 from tablegap.operators.sides import stack, tally, unscoped
+from tablegap.operators.twins import merge_twins
 from tablegap.operators.value_pairs import partner_counts
 from tablegap.plans.joins import join_on
 from tablegap.plans.staging import row_count, stage, tidy, union_all
@@ -90,7 +91,8 @@ def noise_sweep_clustering(
         pending = stage(missing.orderBy("run_id").limit(runs_at_once))
         if not row_count(pending):
             return table.read()
-        part = experiment._replace(pairs=pending)
+        writers = {run for pair in pending.select("run_id", "base_run_id").collect() for run in pair}
+        part = Experiment(pending, experiment.outputs.where(F.col("run_id").isin(writers)))
         table.upsert(part.report(dataset_distance(*part.sides(), _ROLES, by=BY_RUN), distance=1.0))
 
 
@@ -104,9 +106,13 @@ def clustering_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("task = 'clustering' AND run_a < run_b")
         .select(*by)
     )
-    counted = stage(load_table(spark, data_dir, "cluster_outputs").groupBy(*_COLUMNS, "run_id").count())
-    a, b = (join_on(counted.withColumnRenamed("run_id", run), pairs, [run]) for run in by)
-    cells = tally(stack(a, b, by, x="record_id", y="cluster_label", copies="count"))
+    # Records that have the same labels in every run are merged before the runs fan out into pairs.
+    counted = load_table(spark, data_dir, "cluster_outputs").groupBy(*_COLUMNS, "run_id").count()
+    cell = "true AS scope", "record_id AS x", "struct(run_id, cluster_label) AS y", "count AS rows_a"
+    merged = merge_twins(stage(counted.selectExpr(*cell))).select("x", "y.*", "rows_a", "twins")
+    a, b = (join_on(merged.withColumnRenamed("run_id", run), pairs, [run]) for run in by)
+    rows = stack(a, b, by, x="x", y="cluster_label", copies="rows_a", twins="twins")
+    cells = tally(rows, also=["max(twins) AS twins"])
     scores = labels.label_scores(cells, by)
     return pairs.join(scores, by, "left").selectExpr(*by, "coalesce(distance, 1) AS distance")
 

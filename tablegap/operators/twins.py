@@ -16,7 +16,7 @@ from tablegap.plans.staging import row_count, stage
 
 
 def _counts(cells: DataFrame) -> list[str]:
-    return [name for name in ("surplus", "rows_a", "rows_b") if name in cells.columns]
+    return [name for name in ("surplus", "rows_a", "rows_b", "twins") if name in cells.columns]
 
 
 def worth_merging(cells: DataFrame) -> bool:
@@ -31,8 +31,12 @@ def families(cells: DataFrame) -> DataFrame:
 
 
 def merge_twins(cells: DataFrame, members: DataFrame | None = None) -> DataFrame:
-    """The staged cells of one `x` per `family`, with their counts multiplied by its `twins`."""
+    """The staged cells of one `x` per `family`, with their counts multiplied by its `twins`.
+
+    Cells that stand for several twins already can be merged further.
+    """
     members = families(cells) if members is None else members
-    leaders = members.groupBy("family", "scope").agg(F.expr("min(x) AS x"), F.expr("count(1) AS twins"))
+    leaders = members.groupBy("family", "scope").agg(F.expr("min(x) AS x"), F.expr("count(1) AS alike"))
     merged = join_on(cells, stage(leaders), ["x", "scope"])
-    return stage(merged.withColumns({name: F.expr(f"{name} * twins") for name in _counts(cells)}))
+    counts = {"twins": F.col("alike"), **{name: F.expr(f"{name} * alike") for name in _counts(cells)}}
+    return stage(merged.withColumns(counts).drop("alike"))
