@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegap.functions.dates import utc_date
+from tablegap.functions.keys import node_key
+from tablegap.graph.components import node_components
 from tablegap.operators.sides import quoted, scope_of, stack, summed, tally, uneven
 from tablegap.operators.value_matching import value_scores
 from tablegap.plans.joins import join_on
 from tablegap.plans.scans import first_per_key
-from tablegap.plans.staging import row_count, scalar, stage, union_all
+from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.sources.stored_table import StoredTable
 
 _STAMP = ("changed_at", "change_id")
+_TOTALS = ("rows_a", "rows_b", "gain")
 
 
 def latest_changes(changes: DataFrame, per: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -57,10 +60,10 @@ class CorrectedTable:
 
 
 def distance_history(a: DataFrame, b: DataFrame, changes: DataFrame, first: str, second: str) -> DataFrame:
-    """The value-metric scores of `a` against `b` as corrected up to each UTC date `as_of`.
+    """`rows_a`, `rows_b` and the value-metric `distance` of `a` against `b` as corrected up to each UTC date `as_of`.
 
-    The tables are counted once and their equal rows set aside. A day's cells are what is left,
-    plus the rows that came and less those that went until then.
+    The tables are counted once and their equal rows set aside. What is left falls into components
+    of shared values, and each is solved again only for the days on which its rows came or went.
     """
     values = [f"{quoted(first)} AS x", f"{quoted(second)} AS y"]
     dated = changes.withColumn("since", F.expr(utc_date(changes.schema["changed_at"])))
@@ -75,12 +78,28 @@ def distance_history(a: DataFrame, b: DataFrame, changes: DataFrame, first: str,
     )
     cells = tally(stack(a, b, x=first, y=second))
     rest = uneven(cells).selectExpr("x", "y", "greatest(surplus, 0) AS rows_a", "greatest(-surplus, 0) AS rows_b")
-    set_aside = cells.selectExpr(*[f"coalesce(sum(least(rows_a, rows_b)), 0) AS rows_{side}" for side in "ab"])
-    days = F.lit(scalar(daily, "collect_set(unix_date(since))")).cast("array<int>")
-    rows = (
-        union_all([moves, rest, set_aside], pad=True)
-        .withColumn("as_of", F.explode(F.transform(days, lambda day: F.date_from_unix_date(day))))
+    set_aside = cells.selectExpr("least(rows_a, rows_b) AS gain").selectExpr("gain AS rows_a", "gain AS rows_b", "gain")
+    days = daily.selectExpr("since AS as_of", *[f"0L AS {name}" for name in _TOTALS])
+    steps = union_all([set_aside, days, _daily_steps(union_all([moves, rest], pad=True))], pad=True)
+    # One row per day of the calendar is all that this window sees.
+    so_far = [F.sum(F.sum(name)).over(Window.orderBy("as_of")).alias(name) for name in _TOTALS]
+    totals = steps.groupBy("as_of").agg(*so_far).where("as_of IS NOT NULL")
+    return totals.selectExpr("as_of", "rows_a", "rows_b", "1 - gain / greatest(rows_a, rows_b, 1) AS distance")
+
+
+def _daily_steps(counts: DataFrame) -> DataFrame:
+    """How each component's `_TOTALS` change on each `day` that touches it. A null day is the start."""
+    ends = {"src": node_key("'x'", "x"), "dst": node_key("'y'", "y")}
+    links = stage(counts.select(scope_of(()), "*").withColumns(ends))
+    placed = stage(join_on(links, node_components(links).withColumnRenamed("node", "src"), ["src"]).drop("src", "dst"))
+    touched = placed.groupBy("component").agg(F.expr("array_append(collect_set(day), date(NULL)) AS days"))
+    versions = (
+        join_on(placed, touched, ["component"])
+        .withColumn("as_of", F.explode("days"))
         .where("day IS NULL OR day <= as_of")
-        .select(scope_of(["as_of"]), "x", "y", "rows_a", "rows_b")
+        .select(scope_of(["component", "as_of"]), "x", "y", "rows_a", "rows_b")
     )
-    return value_scores(summed(rows, "x", "y"), ["as_of"])
+    scores = value_scores(summed(versions, "x", "y"), ["component", "as_of"])
+    earlier = Window.partitionBy("component").orderBy("as_of")
+    steps = [(F.col(name) - F.lag(name, default=0).over(earlier)).alias(name) for name in _TOTALS]
+    return scores.withColumn("gain", F.expr("(matched + exact_pairs) / 2")).select("as_of", *steps)
