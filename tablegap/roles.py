@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, StrEnum
+from typing import Self
 
 ColumnRef = int | str
 
@@ -61,7 +62,7 @@ class Roles:
             raise ValueError(f"label_ties must be one of {', '.join(Ties)}.")
 
     @classmethod
-    def of(cls, roles: "Roles | Mapping[str, Sequence[ColumnRef] | None]") -> "Roles":
+    def of(cls, roles: Self | Mapping[str, Sequence[ColumnRef] | None]) -> Self:
         if isinstance(roles, Roles):
             return roles
         return cls(*(roles.get(role) or () for role in ("values", "matches", "differences")))
