@@ -148,13 +148,14 @@ def loners(crowd: DataFrame, shingle_words: int, similarity: Fraction) -> DataFr
 def _open_members(grouped: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
     """The members of `_undecided_buckets`, with their columns. Those of several tiles are cleared of `loners`."""
     undecided = _undecided_buckets(grouped)
-    members = join_on(grouped, undecided, ["bucket"])
+    ordinary = join_on(grouped, undecided.where("across = 1"), ["bucket"])
     if undecided.where("across > 1").isEmpty():
-        return members
-    crowd = texts.join(narrow(members.where("across > 1").select("node", "group").distinct()), "node")
-    marked = members.join(narrow(loners(crowd, criteria.shingle_words, criteria.similarity)), "node", "left")
-    hopeful = marked.where("across = 1 OR is_alone IS NULL").select(*grouped.columns)
-    return join_on(hopeful, _undecided_buckets(hopeful), ["bucket"])
+        return ordinary
+    crowded = stage(join_on(grouped, undecided.where("across > 1"), ["bucket"], "left_semi"))
+    crowd = texts.join(narrow(crowded.select("node", "group").distinct()), "node")
+    alone = narrow(loners(crowd, criteria.shingle_words, criteria.similarity))
+    hopeful = stage(crowded.join(alone, "node", "left_anti"))
+    return ordinary.unionByName(join_on(hopeful, _undecided_buckets(hopeful), ["bucket"]))
 
 
 def _tiles(open_members: DataFrame, suspects: DataFrame) -> DataFrame:
