@@ -27,16 +27,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether the tokenizer is a plain byte-level one, in which no token reaches from a word over the next space."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition.get("added_tokens", []))
+        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
     )
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks places that no token of such a tokenizer spans, so that the parts between can be encoded apart.
+
+    They lie before a space that ends or starts a word, around a lone line break, and before a stop that ends a word.
+    """
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+    # 0xC3 starts the accented Latin letters, and no white space.
+    starts_word = (letter | (data == 0xC3))[2:]
+    here, cut = data[1:-1], np.zeros(len(data) + 1, bool)
+    line_break = (here == ord("\n")) & visible[:-2]
+    stop = ((here == ord(".")) | (here == ord(","))) & letter[:-2]
+    cut[1:-2] = (here == ord(" ")) & (visible[:-2] | starts_word) | line_break | stop
+    cut[2:-1] |= line_break & starts_word
+    return cut
+
+
 class _Encoder:
     """Gives the ids that the tokenizer gives. Where that is the same, it encodes each distinct word only once."""
 
@@ -58,10 +74,7 @@ class _Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = raw_bytes(texts)
-        visible = (data > 0x20) & (data < 0x7F)
-        letter = (data | 0x20) - ord("a") < 26
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | letter[2:])
+        cut = _safe_cuts(data)
         cut[text_offsets] = True
         word_offsets = np.flatnonzero(cut)
         words = cut_bytes(data, word_offsets, pa.string()).dictionary_encode()
@@ -106,15 +119,17 @@ def token_pieces(
     if capacity < 1 or id_bytes not in (2, 4) or largest_id >= 256**id_bytes:
         raise ValueError("capacity must be positive, and id_bytes 2 or 4 and enough for every id.")
     by_word, id_type = _splits_at_spaces(json.loads(definition)), np.dtype(f"<u{id_bytes}")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps a broadcast's value from task to task, and with it the encoder and the words that it remembers.
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     texts = docs.select(docs[id_col].alias("id"), text_of(text_col).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        kept = shipped.value
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(kept["definition"], by_word, id_type)
         for batch in portions(batches):
-            encoder = encoder or _Encoder(shipped.value, by_word, id_type)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = kept["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             row, piece = np.repeat(np.arange(len(sizes)), counts), places_in_runs(counts)

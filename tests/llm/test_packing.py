@@ -13,7 +13,8 @@ from tablegap.llm.tokens import token_pieces, tokenizer_file
 from tests.helpers import bag, frame, grouped, on_plans
 from tests.llm.corpora import documents, odd_documents, prose
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'s", "'", "Word", "é", "7", ".", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'s", "'", "Word", "é", "7", ".", ",", "×", "😀"]
+FRAGMENTS += ["<|endoftext|>"]
 
 
 def expected_pieces(rows, file, capacity):
