@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.llm.batches import portions, raw_bytes
-from tablegap.llm.rows import text_of
+from tablegap.llm.rows import prefer_small_batches, text_of
 
 # The letters that each sign stands for in leetspeak. An asterisk hides a vowel.
 LEETSPEAK = {
@@ -77,6 +77,7 @@ def fit_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     The table has 32 ** 4 entries for any corpus. Without texts, all symbols are equally likely.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.concat(text_of(text_col), F.lit(" ")).alias("text"))
     seen = texts.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()
     counts = np.zeros(_SYMBOLS**_ORDER)
@@ -159,6 +160,7 @@ class Restorer:
 
 def restore_texts(docs: DataFrame, character_costs: np.ndarray, text_col: str = "text") -> DataFrame:
     """Add (or replace) `restored`: the whole text in lower case, with disguised words decoded. Null gives ""."""
+    prefer_small_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(character_costs)
 
     @F.arrow_udf("string")

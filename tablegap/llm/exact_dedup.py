@@ -25,6 +25,8 @@ _ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Otherwise each partition reserves megabytes of disk, however little it holds.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    # The stream stops once it has caught up, so its stores should not stay open in the executors' memory.
+    f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tablegap.graph.components import node_components
 from tablegap.llm.batches import cut_bytes, portions, raw_bytes, run_bounds, whole_groups
 from tablegap.llm.minhash import SYMBOL, HammingIndex, shared_counts, shingle_sets
-from tablegap.llm.rows import narrow, row_key, take_rows, text_of
+from tablegap.llm.rows import narrow, prefer_small_batches, row_key, take_rows, text_of
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import Limit
 from tablegap.plans.staging import row_count, stage
@@ -40,6 +40,7 @@ MEETING_SHINGLES = Limit("spark.tablegap.meetingShingles", 100_000)
 # What a node weighs in a meeting besides its shingles, so that short texts do not crowd one either.
 _NODE_WEIGHT = 200
 _NODES_PER_ENVOY = 16
+_SIGNATURE_BYTES_AT_ONCE = 600_000
 
 
 class _Criteria(NamedTuple):
@@ -74,7 +75,7 @@ def _bucket_members(nodes: DataFrame, criteria: _Criteria) -> DataFrame:
     """
 
     def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, _SIGNATURE_BYTES_AT_ONCE, "signature"):
             keys = criteria.index.keys(criteria.read(batch["signature"]))
             order = np.argsort(keys, axis=None)
             buckets, node = keys.ravel()[order], batch["node"].to_numpy()[order // keys.shape[1]]
@@ -275,6 +276,7 @@ def _node_groups(nodes: DataFrame, texts: DataFrame, criteria: _Criteria) -> Dat
 
 def _components(docs: DataFrame, key: Column, text_col: str, criteria: _Criteria) -> DataFrame:
     """Per row: its `key`, `n_shingles`, and the key of the `first` row of its component."""
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
     sketches = stage(_sketch(texts, criteria))
     first_key = F.expr("min_by(key, struct(isnull(key.id), key))")

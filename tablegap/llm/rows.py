@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegap.plans.joins import join_on
@@ -13,6 +13,16 @@ from tablegap.plans.staging import row_count, stage
 NARROW_ROWS = Limit("spark.tablegap.narrowRows", 500_000)
 
 _SLICES_PER_PARTITION = 8
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time, unless it has a setting of its own.
+
+    Rows of text fill Spark's default batches, and each task holds several copies of one outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
 def text_of(name: str) -> Column:

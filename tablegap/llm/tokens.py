@@ -2,21 +2,24 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tablegap.llm.batches import cut_bytes, places_in_runs, portions, raw_bytes
-from tablegap.llm.rows import text_of
+from tablegap.llm.rows import prefer_small_batches, text_of
 
 _REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
+_LONGEST_REMEMBERED = 32
+_MEMORY_SLOTS = 1 << 21
+_PORTION_BYTES = 1 << 20
 _WORDS_PER_CALL = 500
 
 
@@ -53,6 +56,31 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
+class _WordMemory:
+    """The ids of the first words seen, in arrays that take a third of the space of a dictionary.
+
+    A word is kept only if the slot of its hash is free. Row 0 is the empty word, to which all free slots point.
+    """
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._row_of_slot = np.zeros(_MEMORY_SLOTS, np.int32)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct `words`, from `encode` for those that are not remembered."""
+        slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % _MEMORY_SLOTS
+        rows = self._row_of_slot[slots]
+        is_new = pc.not_equal(self._words.take(rows), words)
+        new, slots = words.filter(is_new), slots[is_new.to_numpy(zero_copy_only=False)]
+        ids = encode(new)
+        if len(self._words) < _REMEMBERED_WORDS:
+            fits = (self._row_of_slot[slots] == 0) & (pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED)
+            self._row_of_slot[slots[fits]] = len(self._words) + np.arange(fits.sum())
+            self._words = pa.concat_arrays([self._words, new.filter(fits)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(fits)])
+        return pc.replace_with_mask(self._ids.take(rows), is_new, ids)
+
+
 class _Encoder:
     """Gives the ids that the tokenizer gives. Where that is the same, it encodes each distinct word only once."""
 
@@ -61,7 +89,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._id_type = by_word, id_type
-        self._known: dict[str, bytes] = {}
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between which those of each text lie."""
@@ -78,25 +106,16 @@ class _Encoder:
         cut[text_offsets] = True
         word_offsets = np.flatnonzero(cut)
         words = cut_bytes(data, word_offsets, pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_offsets = raw_bytes(pa.array(self._ids_of(distinct), pa.binary()).take(words.indices))
+        ids, id_offsets = raw_bytes(self._memory.recall(words.dictionary, self._encode_words).take(words.indices))
         return ids, id_offsets[np.searchsorted(word_offsets, text_offsets)]
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self._id_type).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * self._id_type.itemsize
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, word, (start, end) in zip(places, new, pairwise(bounds.tolist())):
-                found[place] = ids[start:end]
-                if has_room and len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = found[place]
-        return found
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self._id_type.itemsize
+            parts.append(cut_bytes(np.array(encoding.ids, self._id_type), bounds, pa.binary()))
+        return pa.concat_arrays(parts)
 
 
 def token_pieces(
@@ -121,6 +140,7 @@ def token_pieces(
     by_word, id_type = _splits_at_spaces(json.loads(definition)), np.dtype(f"<u{id_bytes}")
     # A worker keeps a broadcast's value from task to task, and with it the encoder and the words that it remembers.
     shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(docs[id_col].alias("id"), text_of(text_col).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
 
@@ -128,7 +148,7 @@ def token_pieces(
         kept = shipped.value
         if "encoder" not in kept:
             kept["encoder"] = _Encoder(kept["definition"], by_word, id_type)
-        for batch in portions(batches):
+        for batch in portions(batches, _PORTION_BYTES):
             ids, offsets = kept["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)

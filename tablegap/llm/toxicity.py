@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablegap.llm.batches import cut_bytes, portions, raw_bytes, split_words, tally
 from tablegap.llm.deobfuscation import Restorer, fit_character_model, restore_texts
-from tablegap.llm.rows import narrow, text_of
+from tablegap.llm.rows import narrow, prefer_small_batches, text_of
 from tablegap.plans.staging import stage
 
 _STEM_LENGTHS = (4, 5, 6)
@@ -156,6 +156,7 @@ def fit_toxicity(
 
 
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
+    prefer_small_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model.character_costs)
     terms, rates = pa.array(list(model.lexicon), pa.string()), np.array(list(model.lexicon.values()), float)
     base = model.base_rate
