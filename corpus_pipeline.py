@@ -16,31 +16,36 @@ from tablegap.llm.jobs import SEQUENCE_TOKENS, training_pieces, weighted_mix
 from tablegap.llm.near_dedup import drop_near_duplicates
 from tablegap.llm.packing import assemble_sequences, pack_pieces
 from tablegap.llm.toxicity import drop_toxic, fit_toxicity
-from tablegap.plans.staging import LoopState, temporary_stages
+from tablegap.plans.staging import LoopState, temporary_stages, tidy
 from tablegap.session import build_session
 from tablegap.sources.tables import load_table
 
 
+@tidy
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores 0.5 or more under a model learned from the table `labels`. Without toxic labels, all stays."""
     return drop_toxic(docs, fit_toxicity(docs, load_table(spark, sf_dir, "labels")))
 
 
+@tidy
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep one row: the longest, then that with the smallest id."""
     return drop_exact_copies(docs)
 
 
+@tidy
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the one row with the smallest id. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
+@tidy
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents, to bring each source to its weight. Texts without words are left out."""
     return weighted_mix(docs).documents()
 
 
+@tidy
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per sequence, with its `doc_ids`, and its token `ids` as little-endian 16-bit numbers."""
     return assemble_sequences(pack_pieces(training_pieces(docs, id_bytes=2), SEQUENCE_TOKENS))
