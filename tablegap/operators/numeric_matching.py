@@ -13,6 +13,7 @@ from tablegap.functions.distances import gap_cost
 from tablegap.graph.lines import flow_along_lines
 from tablegap.graph.lines_bracket import bracket_along_lines
 from tablegap.graph.lines_in_task import CROSSING
+from tablegap.operators.numeric_reach import split_lopsided
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
 from tablegap.operators.scores import add_up, row_counts, scored
@@ -21,7 +22,7 @@ from tablegap.operators.twins import merge_twins
 from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
-from tablegap.plans.scans import Scan, numbered, running
+from tablegap.plans.scans import numbered
 from tablegap.plans.staging import row_count, stage, union_all
 
 # Positions per unit of scaled gap. A gap of 1 then costs a hair over UNIT on either line, so that
@@ -36,9 +37,6 @@ _PLACE = ("x", "y", "keyless_side")
 _GRID_SHARE = 0.4
 _FLOW_SHARE = 0.19
 
-# Trimming leaves up to four rows of the larger side per row of the smaller.
-_LOPSIDED = 6
-
 
 def numeric_matches(rows: DataFrame) -> DataFrame:
     """The pairs of an optimal matching: `scope`, `id_a`, `id_b` and `distance`."""
@@ -151,38 +149,12 @@ def _solve(rest: DataFrame) -> DataFrame:
         )
         settled = ("surplus AS traded", "0L AS crossed", f"greatest(surplus, 0) * (gap / {_POSITIONS}) AS cost")
         solved.append(join_on(rest, couples, ["x", "scope"]).selectExpr(*rest.columns, *settled))
-        rest = _trim_lopsided(stage(join_on(rest, couples, ["x", "scope"], "left_anti")))
-    return union_all([*solved, flow_along_lines(rest).drop("price", "common_price")])
-
-
-def _trim_lopsided(rest: DataFrame) -> DataFrame:
-    lopsided = stage(
-        rest.groupBy("scope")
-        .agg(F.expr("sum(greatest(surplus, 0)) AS of_a"), F.expr("sum(greatest(-surplus, 0)) AS of_b"))
-        .where(f"greatest(of_a, of_b) > {_LOPSIDED} * least(of_a, of_b) + {PIECE_ROWS.of(rest)}")
-        .selectExpr("scope", "if(of_a < of_b, 1, -1) AS scarce")
-    )
-    if not row_count(lopsided):
-        return rest
-    trimmed = _within_reach(join_on(rest, lopsided, ["scope"]))
-    return join_on(rest, lopsided, ["scope"], "left_anti").unionByName(trimmed)
+        stretches, rest = split_lopsided(stage(join_on(rest, couples, ["x", "scope"], "left_anti")))
+        if stretches is not None:
+            apart = stretches.selectExpr("struct(scope, stretch) AS scope", "x", "y", "surplus")
+            solved.append(_flow(apart).withColumn("scope", F.col("scope.scope")))
+    return union_all([*solved, _flow(rest)])
 
 
-def _within_reach(cells: DataFrame) -> DataFrame:
-    """Drop rows of a far larger side that no optimum needs. `scarce` is the smaller side's sign.
-
-    Let each scarce row claim the nearest unclaimed row to its left and to its right, first on
-    its key's line and then on the common one. A match with an unclaimed row would have to pass
-    a claimed row that is free, which is no farther.
-    """
-    cells = cells.selectExpr("*", "surplus * scarce AS need")
-    for keys, allowed in ((["x", "scope"], "x IS NOT NULL"), (["scope"], "true")):
-        order = [name for name in ("y", "x", "surplus") if name not in keys]
-        summed = running(cells, keys, order, upto=Scan("sum", "need"))
-        swings = running(
-            summed, keys, order, trough=Scan("min", "upto - need"), peak=Scan("max", "upto", backward=True)
-        )
-        unclaimed = f"if(need < 0 AND {allowed}, least(peak - trough, 0), need)"
-        cells = swings.withColumn("need", F.expr(unclaimed)).select(*cells.columns)
-    claimed = cells.withColumn("surplus", F.expr("surplus - least(need, 0) * scarce"))
-    return claimed.where("surplus != 0").select(*CELL, "surplus")
+def _flow(cells: DataFrame) -> DataFrame:
+    return flow_along_lines(cells).drop("price", "common_price")
