@@ -3,8 +3,10 @@
 On one line, two rows only pair once everything between them has paired up. Count A rows up and
 B rows down along the line: partners are then at the same *level* of that count. So even a line
 that holds most of the table falls apart into levels, which are matched independently.
+Where a key's line and the common one compete, pairs without a rival go first (see `numeric_rivals`).
 """
 
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -15,6 +17,7 @@ from tablegap.functions.distances import gap_cost
 from tablegap.functions.keys import node_key
 from tablegap.graph.lines import as_lines
 from tablegap.matchers.edge_table import EDGE
+from tablegap.operators.numeric_rivals import ALONG, LINE, ROW, unrivalled_pairs, with_nearest
 from tablegap.operators.numeric_scale import measurable, on_both_lines
 from tablegap.plans.groups import has_group_over, shrink, split_groups
 from tablegap.plans.joins import join_on
@@ -23,10 +26,7 @@ from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
-_ROW = ["id", "is_a", "scope"]
-_ALONG = ["y", "is_a", "id"]
-_LINE = ["x", "scope"]
-_LEVEL = ["level", *_LINE]
+_LEVEL = ["level", *LINE]
 
 
 def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
     keyed = free.where("x IS NOT NULL").withColumn("deadline", F.lit(0.5))
     free = take(_match_levels(_levelled(keyed, row_count(free))))
     while has_group_over(free, ["scope"], PIECE_ROWS.of(free)):
-        free = take(_match_levels(_common_line_while_alone(free)))
+        decided, free = shrink(free, ["scope"], _take_in_parallel)
+        taken += decided
         if not has_group_over(free, ["scope"], TASK_ROWS.of(free)):
             break
         # Where both kinds of pair take turns they must be swept in order, a task's worth at a time.
@@ -51,25 +52,42 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
     return union_all([*taken, _sweep(free.withColumn("deadline", F.lit(1.0)), row_count(free))])
 
 
+def _take_in_parallel(free: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The common line's pairs until a key interferes, then the unrivalled ones. A scope ends when a side runs out."""
+    common = stage(_common_pairs_in_time(free))
+    free = stage(_without(free, common))
+    unrivalled = stage(unrivalled_pairs(free))
+    free = _without(free, unrivalled)
+    open_scopes = free.groupBy("scope").agg(F.expr("any(is_a) AND any(NOT is_a) AS open")).where("open")
+    return common.unionByName(unrivalled), join_on(free, stage(open_scopes), ["scope"], "left_semi")
+
+
 def _members(pairs: DataFrame, *kept: str) -> DataFrame:
     return pairs.selectExpr("scope", "stack(2, true, id_a, false, id_b) AS (is_a, id)", *kept)
 
 
 def _without(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    return join_on(rows, _members(pairs), _ROW, "left_anti")
+    return join_on(rows, _members(pairs), ROW, "left_anti")
 
 
 def _levelled(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    counted = running(rows, _LINE, _ALONG, at_most, level=Scan("sum", "if(is_a, 1, -1)"), place=Scan("sum", "1"))
+    counted = running(rows, LINE, ALONG, at_most, level=Scan("sum", "if(is_a, 1, -1)"), place=Scan("sum", "1"))
     return counted.withColumn("level", F.expr("level + int(NOT is_a)"))
 
 
-def _common_line_while_alone(free: DataFrame) -> DataFrame:
-    """The levels of the common line, with the closest pair that any key still holds as `deadline`."""
-    within_keys = _neighbours(_levelled(free.where("x IS NOT NULL")))
-    deadlines = stage(within_keys.groupBy("scope").agg(F.expr("min(distance) AS deadline")))
-    common = join_on(on_both_lines(free).where("x IS NULL"), deadlines, ["scope"], "left")
-    return _levelled(common.fillna(1.0, ["deadline"]))
+def _common_pairs_in_time(free: DataFrame) -> DataFrame:
+    """Match the common line as if there were no keys, and keep what comes before the first pair within a key.
+
+    Both rows of that pair are *tempted*: their key holds a partner closer than the one that the common line gave them.
+    """
+    at_most = row_count(free)
+    line = on_both_lines(free).where("x IS NULL").withColumn("deadline", F.lit(1.0))
+    pairs = stage(_match_levels(_levelled(line, at_most), _LEVEL))
+    keyed = with_nearest(free.where("x IS NOT NULL"), at_most)
+    tempted = join_on(keyed, _members(pairs, "distance"), ROW, "left").where("nearest < coalesce(distance, 1)")
+    within_keys = with_nearest(tempted.select(*free.columns), at_most)
+    deadlines = stage(within_keys.groupBy("scope").agg(F.expr("min(nearest) AS deadline")))
+    return join_on(pairs, deadlines, ["scope"], "left").where("distance <= coalesce(deadline, 1)").drop("deadline")
 
 
 def _neighbours(levelled: DataFrame) -> DataFrame:
@@ -85,12 +103,12 @@ def _neighbours(levelled: DataFrame) -> DataFrame:
     return pairs.where("distance < 1")
 
 
-def _match_levels(levelled: DataFrame) -> DataFrame:
+def _match_levels(levelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pairs up to the rows' `deadline`: first neighbours that prefer each other, then the rest.
 
-    A level that this does not shrink enough for a task is left unfinished.
+    The first step lasts while a group of `keys` is large. A level that stays too large for a task is left unfinished.
     """
-    taken, rest = shrink(levelled, [], _take_mutual_favourites)
+    taken, rest = shrink(levelled, keys, _take_mutual_favourites)
     fitting, _ = split_groups(rest, _LEVEL, TASK_ROWS.of(rest))
     return union_all([*taken, _sweep(fitting, row_count(rest))])
 
@@ -98,7 +116,7 @@ def _match_levels(levelled: DataFrame) -> DataFrame:
 def _take_mutual_favourites(levelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranked = "struct(distance, span, xxhash64(id_a, id_b) AS tie, id_a, id_b) AS pair"
     choices = _members(_neighbours(levelled).where("distance <= deadline"), ranked)
-    favourites = choices.groupBy(*_ROW).agg(F.expr("min(pair) AS pair")).select("scope", "pair.*")
+    favourites = choices.groupBy(*ROW).agg(F.expr("min(pair) AS pair")).select("scope", "pair.*")
     taken = stage(favourites.groupBy("scope", *EDGE).count().where("count = 2").drop("count"))
     return taken, _without(levelled, taken)
 
@@ -107,22 +125,10 @@ def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
     """A task's worth of the rows that look closest, each with the nearest other as `deadline`."""
     ranked = numbered(candidates, ["scope"], ["distance", "span", "id_a", "id_b"], "turn")
     chosen = _members(ranked.where(f"2 * turn < {TASK_ROWS.of(free)}")).distinct()
-    marked = join_on(free, chosen.withColumn("chosen", F.lit(True)), _ROW, "left")
-    waiting = {
-        f"{where}_{side}": Scan(extreme, f"if(chosen IS NULL AND {test}, y, NULL)", where == "after")
-        for where, extreme in (("before", "max"), ("after", "min"))
-        for side, test in (("a", "is_a"), ("b", "NOT is_a"))
-    }
-    before, after = (
-        gap_cost("x IS NOT NULL", "y", f"if(is_a, {where}_b, {where}_a)", "scale") for where in ("before", "after")
-    )
-    deadlines = (
-        running(on_both_lines(marked), _LINE, _ALONG, **waiting)
-        .where("chosen")
-        .groupBy(*_ROW)
-        .agg(F.expr(f"min(least({before}, {after})) AS deadline"))
-    )
-    return stage(join_on(free, deadlines, _ROW))
+    marked = join_on(free, chosen.withColumn("chosen", F.lit(True)), ROW, "left")
+    waiting = with_nearest(on_both_lines(marked), row_count(free), eligible="chosen IS NULL").where("chosen")
+    deadlines = waiting.groupBy(*ROW).agg(F.expr("min(nearest) AS deadline"))
+    return stage(join_on(free, deadlines, ROW))
 
 
 def _sweep(rows: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -132,7 +138,7 @@ def _sweep(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     else:
         named = as_lines(rows).withColumn("place", F.lit(0))
     outputs = f"id_b {rows.schema['id'].dataType.simpleString()}, distance double"
-    swept = per_group(named, "problem", _ALONG, _sweep_in_task, outputs, at_most)
+    swept = per_group(named, "problem", ALONG, _sweep_in_task, outputs, at_most)
     return swept.where("is_a AND distance < 1").selectExpr("scope", "id AS id_a", "id_b", "distance")
 
 
