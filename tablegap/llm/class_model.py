@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegap.llm.batches import Words, portions, raw_bytes, split_words
-from tablegap.llm.rows import text_of
+from tablegap.llm.rows import prefer_small_batches, text_of
 from tablegap.llm.word_classes import CONTEXT_SCHEMA, END, cluster_units, count_contexts, merge_contexts
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import Limit
-from tablegap.plans.staging import stage
+from tablegap.plans.scans import Scan, running
+from tablegap.plans.staging import row_count, stage
 
-# The counts of this many frequent words are broadcast. Those of all other words are fetched by a join.
+# The counts and units of this many frequent words are broadcast. Those of all other words are fetched by a join.
 LOOKUP_WORDS = Limit("spark.tablegap.lookupWords", 200_000)
 
 _LONGEST_LOOKUP_BYTES = 64
@@ -31,11 +32,18 @@ _ENDING_BYTES = 3
 _WORDS_PER_FLUSH = 500_000
 _BIGRAMS_PER_FLUSH = 2_000_000
 
+# A bigram is *open* if the lookup lacks one of its words. It names those words, and gives them their endings' units.
+_OPEN_BIGRAM = "first int, second int, first_word string, second_word string"
+
 
 class _Units(NamedTuple):
-    """Maps words to the units that are clustered: the end, then `single` frequent words, then `endings` groups."""
+    """Maps words to the units that are clustered: the end, then `single` frequent words, then `endings` groups.
+
+    The lookup starts with the first `listed` single words. The units of the others are fetched by a join.
+    """
 
     lookup: Broadcast
+    listed: int
     single: int
     endings: int
 
@@ -44,20 +52,24 @@ class _Units(NamedTuple):
         return 1 + self.single + self.endings
 
     def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count, which is 0 if the lookup does not hold it."""
+        """The unit and count of each word. One that the lookup does not hold gets its ending's unit, and 0."""
         frequent, counts = self.lookup.value
         rank = pc.index_in(words, frequent).fill_null(len(frequent)).to_numpy()
         (data, offsets), ending = raw_bytes(words), np.zeros(len(words), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
             ending = ending * 131 + data[np.maximum(offsets[1:] - back, offsets[:-1])]
-        units = 1 + np.where(rank < self.single, rank, self.single + ending % self.endings)
+        units = 1 + np.where(rank < self.listed, rank, self.single + ending % self.endings)
         return units.astype(np.int32), np.append(counts, 0)[rank]
 
 
 class ClassModel(NamedTuple):
-    """A fitted model. `vocabulary` has the `count` of every training `word`; the arrays are indexed by class."""
+    """A fitted model. `vocabulary` has the `count` of every training `word`; the arrays are indexed by class.
+
+    `unlisted` has the `unit` of every `word` that is clustered singly but is not in the lookup.
+    """
 
     vocabulary: DataFrame
+    unlisted: DataFrame
     units: _Units
     class_of_unit: np.ndarray
     bigrams: np.ndarray
@@ -69,7 +81,7 @@ class ClassModel(NamedTuple):
 
     def word_classes(self) -> DataFrame:
         """The vocabulary with each word's `word_class`."""
-        return _with_classes(self.vocabulary, self.units, self.class_of_unit)
+        return _with_classes(self.vocabulary, self.unlisted, self.units, self.class_of_unit)
 
     def emission_totals(self) -> np.ndarray:
         """The denominators of p(token | class) = (count + 1) / total. Each class of words holds one unseen word."""
@@ -84,12 +96,13 @@ class ClassModel(NamedTuple):
         return smoothed / smoothed.sum(axis=1, keepdims=True)
 
 
-def _with_classes(vocabulary: DataFrame, units: _Units, class_of_unit: np.ndarray) -> DataFrame:
+def _with_classes(vocabulary: DataFrame, unlisted: DataFrame, units: _Units, class_of_unit: np.ndarray) -> DataFrame:
     @F.arrow_udf("int")
-    def word_class(words: pa.Array) -> pa.Array:
-        return pa.array(class_of_unit[units.find(words)[0]])
+    def word_class(words: pa.Array, own_units: pa.Array) -> pa.Array:
+        return pa.array(class_of_unit[pc.coalesce(own_units, pa.array(units.find(words)[0])).to_numpy()])
 
-    return vocabulary.withColumn("word_class", word_class("word"))
+    joined = join_on(vocabulary, unlisted, ["word"], "left")
+    return joined.withColumn("word_class", word_class("word", "unit")).drop("unit")
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,67 +129,116 @@ def _bigrams(words: Words, labels: np.ndarray, texts: int) -> tuple[np.ndarray,
     return stream[:-1], stream[1:]
 
 
-def _unit_contexts(texts: DataFrame, units: _Units) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((2, 0), np.int32)
+def _open_bigrams(words: Words, unit: np.ndarray, count: np.ndarray, texts: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Which tokens end an open bigram, and those bigrams, given what the lookup says of each distinct word."""
+    lacking = _bigrams(words, np.where(count == 0, 1 + np.arange(len(count)), END), texts)
+    is_open = np.logical_or(*lacking)
+    names = pa.concat_arrays([pa.nulls(1, pa.string()), words.distinct.cast(pa.string())])
+    columns = [side[is_open] for side in _bigrams(words, unit, texts)] + [names.take(side[is_open]) for side in lacking]
+    return is_open, pa.record_batch(columns, names=["first", "second", "first_word", "second_word"])
+
+
+def _with_own_units(open_bigrams: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """Replace the unit of an ending by the word's own, where it has one."""
+    for side in ("first", "second"):
+        joined = join_on(open_bigrams.withColumnRenamed(f"{side}_word", "word"), unlisted, ["word"], "left")
+        open_bigrams = joined.withColumn(side, F.coalesce("unit", side)).drop("word", "unit")
+    return open_bigrams
+
+
+def _unit_contexts(texts: DataFrame, unlisted: DataFrame, units: _Units) -> DataFrame:
+    needs_join = units.listed < units.single
+
+    def count(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in parts:
+            held.append(part)
+            if (size := size + part.shape[1]) > _BIGRAMS_PER_FLUSH:
+                yield from count_contexts(*np.hstack(held), units.total)
+                held, size = [], 0
+        if size:
+            yield from count_contexts(*np.hstack(held), units.total)
+
+    def settled(batch: pa.RecordBatch) -> np.ndarray:
+        words = split_words(batch["text"])
+        unit, known = units.find(words.distinct)
+        bigrams = np.array(_bigrams(words, np.where((known == 0) & needs_join, -1, unit), len(batch)))
+        return bigrams.compress(bigrams.min(axis=0) >= 0, axis=1)
+
+    def list_open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             words = split_words(batch["text"])
-            held = np.hstack([held, _bigrams(words, units.find(words.distinct)[0], len(batch))])
-            if held.shape[1] > _BIGRAMS_PER_FLUSH:
-                yield from count_contexts(*held, units.total)
-                held = held[:, :0]
-        yield from count_contexts(*held, units.total)
+            yield _open_bigrams(words, *units.find(words.distinct), len(batch))[1]
+
+    def count_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(np.array([batch["first"].to_numpy(), batch["second"].to_numpy()]) for batch in batches)
 
-    return texts.mapInArrow(count, CONTEXT_SCHEMA)
+    contexts = texts.mapInArrow(lambda batches: count(map(settled, portions(batches))), CONTEXT_SCHEMA)
+    if not needs_join:
+        return contexts
+    joined = _with_own_units(texts.mapInArrow(list_open, _OPEN_BIGRAM), unlisted)
+    return contexts.unionByName(joined.mapInArrow(count_joined, CONTEXT_SCHEMA))
+
+
+def _single_units(vocabulary: DataFrame, min_count: int) -> DataFrame:
+    """Number the words that reach `min_count` from 1: in the lookup's order, and then those too long for it."""
+    order = {"too_long": F.octet_length("word") > _LONGEST_LOOKUP_BYTES, "rarity": -F.col("count")}
+    frequent = vocabulary.where(F.col("count") >= min_count).withColumns(order)
+    ranked = running(frequent, [], [*order, "word"], unit=Scan("sum", "1"))
+    return ranked.select("word", F.col("unit").cast("int"))
 
 
 def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
     steps: int = 6,
-    single_words: int = 16_000,
+    single_words: int | None = None,
     min_count: int = 20,
     endings: int = 4093,
     text_col: str = "text",
 ) -> ClassModel:
     """Count all words and bigrams of all texts, and learn `classes` classes in `steps` parallel exchange steps.
 
-    Up to `single_words` words that occur `min_count` times are clustered singly, and the others in `endings` groups.
+    Every word that occurs `min_count` times is clustered singly, and rarer ones in `endings` groups. For a smaller
+    model, give `single_words`, the most words to cluster singly.
     A null text is empty, and repeated rows count as often as they occur. Without rows, every token is unseen.
     """
     if classes < 2 or endings < 1:
         raise ValueError("A model needs at least two classes and one group of endings.")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(text_of(text_col).alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = stage(counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
     frequent = (
         vocabulary.where(F.octet_length("word") <= _LONGEST_LOOKUP_BYTES)
         .orderBy(F.desc("count"), "word")
-        .limit(max(single_words, LOOKUP_WORDS.of(docs)))
+        .limit(LOOKUP_WORDS.of(docs))
         .toArrow()
     )
     words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    single = min(single_words, int((counts >= min_count).sum()))
-    ship = docs.sparkSession.sparkContext.broadcast
-    clustered = _Units(ship((words[:single].take(np.arange(single)), counts[:single])), single, endings)
+    listed, singles = int((counts[:single_words] >= min_count).sum()), _single_units(vocabulary, min_count)
+    if single_words is not None:
+        singles = singles.where(F.col("unit") <= single_words)
+    unlisted = stage(singles.where(F.col("unit") > listed))
+    lookup = docs.sparkSession.sparkContext.broadcast((words, counts))
+    units = _Units(lookup, listed, listed + row_count(unlisted), endings)
 
     flushes = int(counts.sum()) // _BIGRAMS_PER_FLUSH
-    contexts = merge_contexts(_unit_contexts(texts, clustered), clustered.total, 2 * flushes)
-    class_of_unit, bigrams = cluster_units(contexts, clustered.total, classes, steps)
+    contexts = merge_contexts(_unit_contexts(texts, unlisted, units), units.total, 2 * flushes)
+    class_of_unit, bigrams = cluster_units(contexts, units.total, classes, steps)
 
     distinct_tokens = np.zeros(classes, np.int64)
     distinct_tokens[END] = bigrams[END].any()
-    classified = _with_classes(vocabulary, clustered, class_of_unit)
+    classified = _with_classes(vocabulary, unlisted, units, class_of_unit)
     for word_class, count in classified.groupBy("word_class").count().collect():
         distinct_tokens[word_class] = count
-    units = clustered._replace(lookup=ship((words, counts)))
-    return ClassModel(vocabulary, units, class_of_unit, bigrams, distinct_tokens)
+    return ClassModel(vocabulary, unlisted, units, class_of_unit, bigrams, distinct_tokens)
 
 
 def _score_frequent(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """Sum all that a task can know, and list the `rare` words, whose counts it lacks."""
+    """Sum all that a task can know, and list the `rare` words, whose counts it lacks, and the `open` bigrams."""
     added = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(added)])
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(f"{added}, open array<struct<{_OPEN_BIGRAM}>>")])
     units, class_of_unit, ends = model.units, model.class_of_unit, model.bigrams[END].sum()
     log_class_step = np.log10(model.transitions() / model.emission_totals())
 
@@ -189,19 +251,42 @@ def _score_frequent(texts: DataFrame, model: ClassModel) -> DataFrame:
             is_rare = (count == 0)[words.codes]
             n_rare = np.bincount(words.rows[is_rare], minlength=size)
             rare_offsets = np.append(0, np.cumsum(n_rare)).astype(np.int32)
+            # If the lookup holds every single word, all others have their endings' units and nothing is left open.
+            is_open, open_bigrams = _open_bigrams(words, unit, count + (units.listed == units.single), size)
+            bounds = np.append(0, np.cumsum(n_tokens))
+            open_offsets = np.searchsorted(np.flatnonzero(is_open), bounds).astype(np.int32)
             columns = [
                 batch["id"],
                 n_tokens,
                 n_tokens - n_rare - (ends == 0),
                 np.bincount(words.rows, np.log10(count + 1)[words.codes], size) + np.log10(ends + 1),
-                np.add.reduceat(steps, np.cumsum(n_tokens) - n_tokens),
+                np.add.reduceat(np.where(is_open, 0, steps), bounds[:-1]),
                 pa.ListArray.from_arrays(rare_offsets, words.distinct.take(words.codes[is_rare])),
+                pa.ListArray.from_arrays(open_offsets, open_bigrams.to_struct_array()),
             ]
             yield pa.record_batch(columns, names=schema.names)
 
     return texts.mapInArrow(score, schema)
 
 
+def _with_open_steps(partial: DataFrame, model: ClassModel) -> DataFrame:
+    """Add the open bigrams' share to `log_classes`."""
+    class_of_unit, log_class_step = model.class_of_unit, np.log10(model.transitions() / model.emission_totals())
+
+    @F.arrow_udf("double")
+    def log_step(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(log_class_step[class_of_unit[first.to_numpy()], class_of_unit[second.to_numpy()]])
+
+    steps = (
+        _with_own_units(partial.select("number", F.inline("open")), model.unlisted)
+        .select("number", log_step("first", "second").alias("log_step"))
+        .groupBy("number")
+        .agg(F.sum("log_step").alias("log_open"))
+    )
+    joined = partial.join(steps, "number", "left")
+    return joined.withColumn("log_classes", F.expr("log_classes + coalesce(log_open, 0)"))
+
+
 def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: its id, `n_tokens`, `n_known` (seen in training), `base_score`, `score` and `perplexity`.
 
@@ -215,6 +300,8 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
         .groupBy("number")
         .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
     )
+    if model.units.listed < model.units.single:
+        partial = _with_open_steps(partial, model)
     log_counts = F.expr("log_counts + coalesce(rare_log_counts, 0)")
     log_total = float(np.log10(model.train_tokens + model.distinct_tokens.sum() + 1))
     scored = partial.join(rare, "number", "left").select(

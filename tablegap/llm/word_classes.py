@@ -7,7 +7,6 @@ matrix of class bigrams travel.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ END = 0
 
 _CONTEXT, _COUNT = np.dtype("<i4"), np.dtype("<i8")
 _MOST_ROWS_PER_MERGE = 1024
-# Each task that counts class bigrams returns one matrix. Their input is bounded by the units, so this many suffice.
+# Each task that counts class bigrams returns one matrix, and streams its input.
 _MOST_MATRICES = 512
 
 
@@ -56,25 +55,19 @@ def merge_contexts(partial: DataFrame, units: int, rows_per_unit: int) -> DataFr
     """Add partial rows up to one staged row per unit. Where a unit has very many, they are first merged in shares."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_unit, totals = None, np.zeros(2 * units, np.int64)
-
-        def close() -> pa.RecordBatch:
-            seen = np.flatnonzero(totals != 0)
-            row = _context_rows(np.full(len(seen), open_unit), seen, totals[seen])
-            totals[seen] = 0
-            return row
-
+        pairs, totals = np.empty((2, 0), np.int64)
         for batch in portions(batches, column="counts"):
-            (unit, offsets, contexts, counts), closed = _unpack(batch), []
-            for first, end in pairwise(run_bounds(unit)):
-                if open_unit not in (None, unit[first]):
-                    closed.append(close())
-                open_unit, entries = unit[first], slice(offsets[first], offsets[end])
-                np.add.at(totals, contexts[entries], counts[entries])
-            if closed:
-                yield pa.concat_batches(closed)
-        if open_unit is not None:
-            yield close()
+            unit, offsets, contexts, counts = _unpack(batch)
+            pairs = np.append(pairs, np.repeat(unit, np.diff(offsets)) << 32 | contexts)
+            order = np.argsort(pairs, kind="stable")
+            starts = run_bounds(pairs[order])[:-1]
+            pairs, totals = pairs[order[starts]], np.add.reduceat(np.append(totals, counts)[order], starts)
+            # The last unit may go on in the next portion.
+            if closed := np.searchsorted(pairs, unit[-1] << 32):
+                yield _context_rows(pairs[:closed] >> 32, pairs[:closed] & 0xFFFFFFFF, totals[:closed])
+            pairs, totals = pairs[closed:], totals[closed:]
+        if len(pairs):
+            yield _context_rows(pairs >> 32, pairs & 0xFFFFFFFF, totals)
 
     def merge(rows: DataFrame, shares: int) -> DataFrame:
         share = F.pmod(F.xxhash64("contexts", "counts"), F.lit(shares))
@@ -89,7 +82,7 @@ def _class_profiles(batch: pa.RecordBatch, class_of: np.ndarray, classes: int) -
     """Per row: its unit, how often each class follows it and precedes it, and how often it follows itself."""
     unit, offsets, contexts, counts = _unpack(batch)
     row = np.repeat(np.arange(len(unit), dtype=np.int32), np.diff(offsets))
-    cell = row * (2 * classes) + np.concatenate([class_of, classes + class_of])[contexts]
+    cell = (2 * row + (contexts >= len(class_of))) * classes + class_of.take(contexts, mode="wrap")
     profiles = np.bincount(cell, counts, len(unit) * 2 * classes).reshape(-1, 2, classes)
     looped = contexts == unit.astype(_CONTEXT)[row]
     return unit, profiles[:, 0], profiles[:, 1], np.bincount(row[looped], counts[looped], len(unit))
@@ -118,23 +111,40 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return float(_x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum())
 
 
-def move_gains(bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """The exact change of `log_likelihood` if one unit alone moves from class `own` to each class."""
-    rest, after, before = bigrams.copy(), after.copy(), before.copy()
-    after[own], before[own] = after[own] - loops, before[own] - loops
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= loops
-    unchanged, inside, sizes = _x_log_x(rest), rest.diagonal(), bigrams.sum(axis=1)
-    sizes[own] -= (size := after.sum() + loops)
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
+def _row_gains(
+    bigrams: np.ndarray, is_own: np.ndarray, uses: np.ndarray, own_row: np.ndarray, own_column: np.ndarray
+) -> np.ndarray:
+    """What each unit's `uses` add to each row of `bigrams`, given its class's row and column without the unit."""
+    gains = _growth(own_column, uses[is_own][:, None])
+    for column, added in zip(bigrams.T, np.where(is_own, 0, uses).T):
+        # Most units are rare and share the same few small counts.
+        amounts, which = np.unique(added, return_inverse=True)
+        gains += _growth(column, amounts[:, None])[which]
+    gains[is_own] = _growth(own_row, uses).sum(axis=1)
+    return gains
+
+
+def move_gains(
+    bigrams: np.ndarray, own: np.ndarray | int, after: np.ndarray, before: np.ndarray, loops: np.ndarray | float
+) -> np.ndarray:
+    """The exact change of `log_likelihood` if a unit alone moves from class `own` to each class, for one or many."""
+    shape, own, loops = after.shape, np.atleast_1d(own), np.reshape(loops, (-1, 1))
+    is_own = own[:, None] == np.arange(len(bigrams))
+    after, before = after - is_own * loops, before - is_own * loops
+    own_row = bigrams[own] - after - is_own * (before + loops)
+    own_column = bigrams.T[own] - before - is_own * (after + loops)
+    inside, size = np.where(is_own, own_row, bigrams.diagonal()), after.sum(axis=1, keepdims=True) + loops
     gains = (
-        (_x_log_x(rest + after) - unchanged).sum(axis=1)
-        + (_x_log_x(rest + before[:, None]) - unchanged).sum(axis=0)
-        + _x_log_x(inside + after + before + loops) - _x_log_x(inside + after)
-        + _x_log_x(inside) - _x_log_x(inside + before)
-        - 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
+        _row_gains(bigrams, is_own, after, own_row, own_column)
+        + _row_gains(bigrams.T, is_own, before, own_column, own_row)
+        + _growth(inside + after, before + loops) - _growth(inside, before)
+        - 2 * _growth(bigrams.sum(axis=1) - is_own * size, size)
     )
-    return gains - gains[own]
+    return (gains - gains[is_own][:, None]).reshape(shape)
 
 
 def _exchange(contexts: DataFrame, class_of: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
@@ -143,8 +153,8 @@ def _exchange(contexts: DataFrame, class_of: np.ndarray, bigrams: np.ndarray) ->
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, column="counts"):
             unit, *profiles = _class_profiles(batch, class_of, len(bigrams))
-            best = [1 + move_gains(bigrams, *facts)[1:].argmax() for facts in zip(class_of[unit], *profiles)]
-            yield pa.record_batch({"unit": unit, "best": np.array(best, np.int32)})
+            best = 1 + move_gains(bigrams, class_of[unit], *profiles)[:, 1:].argmax(axis=1)
+            yield pa.record_batch({"unit": unit, "best": best.astype(np.int32)})
 
     moves, moved = contexts.where(f"unit != {END}").mapInArrow(choose, "unit long, best int").toArrow(), class_of.copy()
     moved[moves["unit"].to_numpy()] = moves["best"].to_numpy()

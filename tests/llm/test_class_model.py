@@ -101,6 +101,40 @@ def test_scores_equal_a_plain_count_of_all_tokens(spark, lookup_words):
     assert [tuple(row) for row in sorted(found, key=lambda row: repr(row[:2]))] == list(map(pytest.approx, expected))
 
 
+@on_plans("usual")
+def test_every_frequent_word_of_a_large_vocabulary_is_placed_by_its_own_contexts(spark):
+    # Made-up words that all end alike, so that only their contexts tell the two kinds apart.
+    kinds = {lead: [f"{number}{lead}ing" for number in range(8_500)] for lead in ("the", "is")}
+    texts = [" ".join(f"{lead} {word}" for word in words) for lead, words in kinds.items()]
+    model = fit_class_model(documents(spark, [(1, text, "a") for text in texts * 20]), classes=8)
+    class_of = {row.word: row.word_class for row in model.word_classes().collect()}
+    assert not {class_of[word] for word in kinds["the"]} & {class_of[word] for word in kinds["is"]}
+    assert model.units.single == 17_002
+
+
+@on_plans("usual")
+def test_words_beyond_the_lookup_get_the_same_classes_and_scores(spark):
+    rng = random.Random(4)
+    training = [(place, f"{sentences(rng, 6)} {'long' * 20} rare{place} a", "a") for place in range(40)]
+    scored = documents(spark, [*training, (40, None, "a"), (41, "owl unseen fox elk", "a"), (42, "", "a")])
+
+    def fit(lookup_words):
+        with settings(spark, {"spark.tablegap.lookupWords": lookup_words}):
+            model = fit_class_model(documents(spark, training), classes=8, steps=3, endings=3)
+        assert model.units.single == 1 + sum(map(len, PARTS))
+        assert model.train_tokens == sum(len(words_of(text)) + 1 for _, text, _ in training)
+        return model, sorted(model.word_classes().collect()), sorted(score_texts(scored, model).collect())
+
+    (joined, joined_classes, joined_scores), (listed, classes, scores) = fit(3), fit(1000)
+    assert joined_classes == classes and np.array_equal(joined.bigrams, listed.bigrams)
+    assert np.array(joined_scores) == pytest.approx(np.array(scores))
+    facts = {None: (len(training), 0), **{word: (count, word_class) for word, count, word_class in classes}}
+    step = listed.transitions() / listed.emission_totals()
+    for row, (_, text, _) in zip(joined_scores, training):
+        tokens = [facts[token] for token in [None, *words_of(text), None]]
+        assert row.score == pytest.approx(sum(math.log10(step[a, b] * (n + 1)) for (_, a), (n, b) in pairwise(tokens)))
+
+
 @on_plans("usual")
 def test_a_model_of_nothing_knows_no_token(spark):
     model = fit_class_model(documents(spark, []))
