@@ -87,6 +87,9 @@ _TEXTS = [
     *((licence, _GNU_HEADER.format(name=name, version=version)) for licence, (name, version) in _GNU.items()),
 ]
 
+# A notice that grants nothing. It often stands above a licence that does, so any other match outranks it.
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # A licence, a wording, and words that a match must hold. A licence's first paragraph is a template of its own, which
 # finds it inside a longer text. A notice must hold the licence's name, since it differs from others in little else.
 TEMPLATES = (
@@ -94,4 +97,5 @@ TEMPLATES = (
     *((licence, text.partition("\n\n")[0], "") for licence, text in _TEXTS if "\n\n" in text),
     *((licence, f"{opening} {name}", name) for licence, name in _NAMES for opening in _OPENINGS),
     *((licence, f"SPDX-License-Identifier: {licence}", licence) for licence in dict(_NAMES)),
+    (RIGHTS_RESERVED, "All rights reserved", "All rights reserved"),
 )

@@ -2,23 +2,26 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablegap.llm.licence_templates import TEMPLATES
+from tablegap.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 
 # The templates become a literal of the plan, so their size is bounded.
 MOST_TEMPLATE_CHARACTERS = 5_000_000
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+copyright[^\p{L}\p{N}\n]*+(?:c\W++)?\d{4}(?![^\n]*licen[cs]e)[^\n]*+"
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*+copyright[^\p{L}\p{N}\n]*+(?:c\W++)?\d{4}(?![^\n]*licen[cs]e)"
+    r"[^\n]*?(?=\ball\W++rights\W++reserved|\n|\z)"
+)
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # A line of nothing but comment signs is blank too.
 _BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*+\n"
 _BETWEEN_SENTENCES = r"[.!?]\s"
-_COMPILED = "array<struct<licence: string, bigrams: array<bigint>, required: array<bigint>>>"
+_COMPILED = "array<struct<licence: string, span: int, bigrams: array<bigint>, required: array<bigint>>>"
 _MATCHES = "array<struct<dice: double, licence: string>>"
 _ROUNDING = 1e-9
 
@@ -31,11 +34,20 @@ def _words(folded: Column) -> Column:
     return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
-def _bigrams(words: Column) -> Column:
-    """The distinct bigrams as 64-bit hashes."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Work `value` out once, however often `use` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _bigrams_in_order(words: Column) -> Column:
+    """All bigrams as 64-bit hashes."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
     firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second)))
+    return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_bigrams_in_order(words))
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str, str]]) -> list[Row]:
@@ -74,13 +86,22 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *parts))
 
 
+def _rank(match: Column) -> Column:
+    return F.struct((match.licence == RIGHTS_RESERVED).alias("last"), (-match.dice).alias("gap"), match.licence)
+
+
 def _by_rank(matches: Column) -> Column:
-    return F.array_sort(
-        matches,
-        lambda a, b: F.when(a.dice != b.dice, F.signum(b.dice - a.dice).cast("int")).otherwise(
-            (a.licence > b.licence).cast("int") - (a.licence < b.licence).cast("int")
-        ),
-    )
+    return F.array_sort(matches, lambda a, b: (_rank(a) > _rank(b)).cast("int") - (_rank(a) < _rank(b)).cast("int"))
+
+
+def _is_named(bigrams: Column, template: Column) -> Column:
+    return F.forall(template.required, lambda bigram: F.array_contains(bigrams, bigram))
+
+
+def _match(bigrams: Column, template: Column) -> Column:
+    dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
+    if_named = F.when(_is_named(bigrams, template), dice).otherwise(0.0)
+    return F.struct(if_named.alias("dice"), template.licence.alias("licence"))
 
 
 def _best_template(bigrams: Column, templates: Column, threshold: float) -> Column:
@@ -90,14 +111,49 @@ def _best_template(bigrams: Column, templates: Column, threshold: float) -> Colu
         sizes = F.size(bigrams), F.size(template.bigrams)
         return 2 * F.least(*sizes) / (sizes[0] + sizes[1]) >= threshold
 
-    def match(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template.bigrams))
-        named = F.forall(template.required, lambda bigram: F.array_contains(bigrams, bigram))
-        dice = F.when(named, 2 * shared / (F.size(bigrams) + F.size(template.bigrams))).otherwise(0.0)
-        return F.struct(dice.alias("dice"), template.licence.alias("licence"))
+    matches = F.transform(F.filter(templates, could_match), lambda template: _match(bigrams, template))
+    return F.slice(_by_rank(F.filter(matches, lambda found: found.dice >= threshold)), 1, 1)
+
 
-    matches = F.filter(F.transform(F.filter(templates, could_match), match), lambda found: found.dice >= threshold)
-    return F.slice(_by_rank(matches), 1, 1)
+def _matching_windows(in_order: Column, templates: Column, threshold: float) -> Column:
+    """Every run of as many words as a template that matches it, with its `start` and `end` among the bigrams."""
+
+    def candidates(present: Column) -> Column:
+        def could_match(template: Column) -> Column:
+            fewest = F.size(template.bigrams) * (threshold / (2 - threshold)) - _ROUNDING
+            shared = F.size(F.array_intersect(template.bigrams, present))
+            return (F.size(present) >= fewest) & _is_named(present, template) & (shared >= fewest)
+
+        return F.filter(templates, could_match)
+
+    def slide(template: Column) -> Column:
+        def window(start: Column) -> Column:
+            match = _once(F.array_distinct(F.slice(in_order, start, template.span)), lambda own: _match(own, template))
+            return F.struct(start.alias("start"), (start + template.span).alias("end"), match.alias("match"))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(in_order) - template.span + 1, F.lit(1)))
+        return F.filter(F.transform(starts, window), lambda found: found.match.dice >= threshold)
+
+    present = F.array_intersect(F.array_distinct(F.flatten(templates.bigrams)), in_order)
+    return F.flatten(F.transform(_once(present, candidates), slide))
+
+
+def _best_of_overlapping(windows: Column) -> Column:
+    """The matches that are left if, from left to right, the worse of two overlapping windows gives way."""
+
+    def meet(held: Column, window: Column) -> Column:
+        def hold(kept: Column) -> Column:
+            return F.struct(kept.alias("kept"), F.array(window.match).alias("best"), window.end.alias("end"))
+
+        return (
+            F.when(window.start >= held.end, hold(F.array_union(held.kept, held.best)))
+            .when(_rank(window.match) < _rank(held.best[0]), hold(held.kept))
+            .otherwise(held)
+        )
+
+    none = F.array().cast(_MATCHES)
+    nothing_yet = F.struct(none.alias("kept"), none.alias("best"), F.lit(0).alias("end"))
+    return F.aggregate(F.sort_array(windows), nothing_yet, meet, lambda held: F.array_union(held.kept, held.best))
 
 
 def scan_licences(
@@ -111,20 +167,28 @@ def scan_licences(
 
     A template is a licence, its wording, and a phrase (or "") whose bigrams a match must hold. Case, punctuation and
     dated copyright lines are ignored. A passage takes its best template if their Dice coefficient reaches `threshold`.
+    So that other words cannot hide a notice, each template is also compared with every run of as many words as it has.
 
     Returns per input row its id, the best match's `licence` and `dice`, and all `licences` found, sorted. Ties go to
-    the first name. A text without a match, such as a null or empty one, gets null, 0 and an empty list. Rows are
-    treated apart whatever their ids, other columns are left out, and no rows give no rows.
+    the first name, and "All rights reserved" is the best match only if there is no other. A text without a match, such
+    as a null or empty one, gets null, 0 and an empty list. Rows are treated apart whatever their ids, other columns are
+    left out, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     compiled = _compile(docs.sparkSession, templates)
-    known = F.from_json(F.lit(json.dumps([{**row.asDict(), "words": None} for row in compiled])), _COMPILED)
+    described = [{**row.asDict(), "words": None, "span": len(row.words) - 1} for row in compiled]
+    known = F.from_json(F.lit(json.dumps(described)), _COMPILED)
     key_words = F.lit(_key_words(compiled, threshold)).cast("array<string>")
 
-    def matches(text: Column) -> Column:
-        bigrams = F.transform(F.transform(_passages(F.regexp_replace(text, _COPYRIGHT_LINE, "")), _words), _bigrams)
+    def compare(text: Column) -> Column:
+        bigrams = F.transform(F.transform(_passages(text), _words), _bigrams)
         found = F.flatten(F.transform(bigrams, lambda passage: _best_template(passage, known, threshold)))
+        windows = _once(_once(_words(text), _bigrams_in_order), lambda own: _matching_windows(own, known, threshold))
+        return F.concat(found, _best_of_overlapping(windows))
+
+    def matches(text: Column) -> Column:
+        found = _once(F.regexp_replace(text, _COPYRIGHT_LINE, ""), compare)
         worth_a_look = F.exists(key_words, lambda word: F.contains(text, word))
         return F.when(worth_a_look, _by_rank(found)).otherwise(F.array().cast(_MATCHES))
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from tablegap.llm.licence_templates import TEMPLATES
+from tablegap.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 from tablegap.llm.licences import scan_licences
 from tests.helpers import bag, on_plans
 from tests.llm.corpora import documents, edited, odd_documents, prose
@@ -14,20 +14,44 @@ from tests.llm.corpora import documents, edited, odd_documents, prose
 MIT_TEXT, APACHE_HEADER = (next(text for name, text, _ in TEMPLATES if name == want) for want in ("MIT", "Apache-2.0"))
 
 
+def in_order(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(in_order(text))
+
+
+def rank(match):
+    return match[1] == RIGHTS_RESERVED, *match
+
+
+def window_matches(text, threshold):
+    pairs, windows, kept = in_order(text), [], []
+    for name, wording, required in TEMPLATES:
+        span, wording, required = len(in_order(wording)), bigrams(wording), bigrams(required)
+        for start in range(0 if wording.isdisjoint(pairs) else max(len(pairs) - span + 1, 1)):
+            window = set(pairs[start : start + span])
+            if required <= window and (dice := 2 * len(window & wording) / (len(window) + len(wording))) >= threshold:
+                windows.append((start, start + span, dice, name))
+    for start, end, dice, name in sorted(windows):
+        if not kept or start >= kept[-1][0]:
+            kept.append((end, (-dice, name)))
+        elif rank((-dice, name)) < rank(kept[-1][1]):
+            kept[-1] = end, (-dice, name)
+    return [match for _, match in kept]
 
 
 def compare_with_all(text, threshold):
     """The best licence, its coefficient and all licences, without any pruning."""
     templates = [(name, bigrams(wording), bigrams(required)) for name, wording, required in TEMPLATES]
-    found = []
+    found = window_matches(text, threshold)
     parts = {part for between in (r"\n[^\w\n]*\n", r"\n", r"[.!?]\s") for part in re.split(between, text)}
     for passage in map(bigrams, {text, *parts}):
         fitting = [(name, wording) for name, wording, required in templates if required <= passage]
-        best = min((-2 * len(passage & wording) / (len(passage) + len(wording)), name) for name, wording in fitting)
-        found += [best] * (-best[0] >= threshold)
-    dice, name = min(found, default=(0.0, None))
+        scored = [(-2 * len(passage & wording) / (len(passage) + len(wording)), name) for name, wording in fitting]
+        found += sorted((match for match in scored if -match[0] >= threshold), key=rank)[:1]
+    dice, name = min(found, key=rank, default=(0.0, None))
     return name, -dice, sorted({name for _, name in found})
 
 
@@ -62,6 +86,21 @@ def test_licences_are_found_in_their_usual_settings(spark):
     assert [(row.licences, row.dice) for row in result.collect()] == [(found, bool(found)) for found in cases.values()]
 
 
+@on_plans("usual")
+def test_other_words_do_not_hide_a_notice(spark):
+    filler = prose(random.Random(3), 300)
+    cases = {
+        "This project is licensed under the MIT License.": ("MIT", ["MIT"]),
+        f"{filler} released under the MIT License or released under the ISC License {filler}": ("ISC", ["ISC", "MIT"]),
+        f"{filler}\nAll rights reserved.": (RIGHTS_RESERVED, [RIGHTS_RESERVED]),
+        "Copyright 2020 Some Body. All rights reserved.": (RIGHTS_RESERVED, [RIGHTS_RESERVED]),
+        f"Copyright 2020 Some Body. All rights reserved.\n\n{MIT_TEXT}": ("MIT", [RIGHTS_RESERVED, "MIT"]),
+        "All rights of way are reserved for MIT staff with a license.": (None, []),
+    }
+    result = scan_licences(documents(spark, [(place, text, "a") for place, text in enumerate(cases)]))
+    assert [(row.licence, row.licences) for row in result.collect()] == list(cases.values())
+
+
 @on_plans("usual")
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark):
     result = scan_licences(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
