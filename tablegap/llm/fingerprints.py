@@ -3,6 +3,9 @@
 A hash rolls over the last seven bytes, and a piece ends wherever it falls below 1 / block size of its range. Each
 piece gives one character, so an edit changes only the characters of the pieces that it touches. A fingerprint reads
 `block size:signature:signature at twice the block size`.
+
+A periodic text can trigger far more often than its length suggests. The tail of a long run of pieces that all occurred
+before therefore counts as one piece, and if a signature is still too long, the block size doubles.
 """
 
 import string
@@ -24,6 +27,7 @@ _WINDOW_BYTES = 7
 _SMALLEST_BLOCK = 3
 _WANTED_PIECES = 64
 _MOST_PIECES = 2 * _WANTED_PIECES
+_LONGEST_REPEAT = _WANTED_PIECES // 2
 _SHARED_RUN = 4
 
 
@@ -43,9 +47,12 @@ def _piece_starts(hashes: np.ndarray, block: int) -> np.ndarray:
 
 
 def _signature(contents: np.ndarray, starts: np.ndarray) -> str:
-    # A periodic text can trigger far more often than its length suggests. Neighbouring pieces then share a character.
-    starts = starts[:: -(-len(starts) // _MOST_PIECES)]
-    return _ALPHABET[np.add.reduceat(contents, starts) * _PIECE_MIX >> np.uint64(58)].tobytes().decode()
+    pieces = np.add.reduceat(contents, starts)
+    if len(pieces) - len(set(pieces.tolist())) > _LONGEST_REPEAT:
+        places, new = np.arange(len(pieces)), np.sort(np.unique(pieces, return_index=True)[1])
+        since_new = places - new[np.searchsorted(new, places, "right") - 1]
+        pieces = np.add.reduceat(pieces, places[since_new <= _LONGEST_REPEAT])
+    return _ALPHABET[pieces * _PIECE_MIX >> np.uint64(58)].tobytes().decode()
 
 
 def fingerprint_bytes(data: bytes) -> str:
@@ -61,7 +68,11 @@ def fingerprint_bytes(data: bytes) -> str:
         block //= 2
         starts = _piece_starts(hashes, block)
     contents = hashes ^ (hashes >> np.uint64(32))
-    return f"{block}:{_signature(contents, starts)}:{_signature(contents, _piece_starts(hashes, 2 * block))}"
+    fine, coarse = _signature(contents, starts), _signature(contents, _piece_starts(hashes, 2 * block))
+    while max(len(fine), len(coarse)) > _MOST_PIECES:
+        block *= 2
+        fine, coarse = coarse, _signature(contents, _piece_starts(hashes, 2 * block))
+    return f"{block}:{fine}:{coarse}"
 
 
 def fingerprint(text_col: str) -> Column:

@@ -43,6 +43,24 @@ def test_periodic_texts_get_short_fingerprints():
         assert len(fingerprint_bytes(prose(random.Random(period), period).encode() * 500)) <= 270
 
 
+@on_plans("usual")
+def test_a_much_repeated_line_does_not_hide_kinship(spark):
+    pairs = []
+    for rng in map(random.Random, range(60)):
+        start, line, body = prose(rng, 30), f"{prose(rng, 5)}\n", prose(rng, 900)
+        pairs += [(line * repeats + body, start + line * 181 + body) for repeats in (77, 150)]
+    assert min(compare(spark, pairs)) > 0.7
+
+
+def test_a_text_with_too_many_different_pieces_is_labelled_with_its_true_block_size():
+    lines = (f" {prose(random.Random(seed), 4)} " for seed in range(500))
+    line = next(line for line in lines if len(signature_byte_by_byte(f"0{line}1{line}".encode() * 10, 192)) > 20)
+    data = "".join(f"{number}{line}" for number in range(300)).encode()
+    block, *signatures = fingerprint_bytes(data).split(":")
+    assert signatures == [signature_byte_by_byte(data, size * int(block)) for size in (1, 2)]
+    assert int(block) > 192 and len(signatures[0]) <= 128
+
+
 @on_plans("usual")
 def test_likeness_falls_with_the_damage(spark):
     rng = random.Random(0)
