@@ -3,8 +3,8 @@
 Each stretch of suspect characters becomes a lattice of what the writer may have meant. Viterbi decoding picks the
 path that is likeliest under the channel's costs and a character 4-gram model of the corpus.
 
-A stretch is suspect if it mixes letters with signs, is spaced out, or has a letter three times running. A letter that
-is only doubled is taken as ordinary spelling, unless its word is suspect anyway.
+A stretch is suspect if it mixes letters with signs, is spaced out, or has a letter three times running. Doubled letters
+and single spaces are mostly ordinary, so their words are suspect if the model finds them much likelier without.
 """
 
 import string
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.llm.batches import portions, raw_bytes
+from tablegap.llm.batches import cut_bytes, portions, raw_bytes
 from tablegap.llm.rows import prefer_small_batches, text_of
 
 # The letters that each sign stands for in leetspeak. An asterisk hides a vowel.
@@ -30,6 +30,8 @@ LEETSPEAK = {
 
 # The channel, as negative natural logarithms of probabilities.
 _SUBSTITUTE, _DIGIT_IN_WORD, _DROP_SPACER, _SHORTEN_DOUBLE, _KEEP_LONG_RUN = 2.0, 5.0, 2.0, 3.0, 3.0
+# Few spaces between plain letters split a word, so it takes this much evidence to suspect one.
+_SPLIT_WORD = 6.0
 
 # The model's 32 symbols: 0 between words, 26 letters, and five that share the bytes of all other scripts.
 _BITS, _ORDER = 5, 4
@@ -111,7 +113,7 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
 
 
 class Restorer:
-    """Lower-cases texts and decodes their suspect stretches. Anywhere else the lattice has one path only."""
+    """Lower-cases texts and decodes their suspect stretches. All else stays as written."""
 
     def __init__(self, character_costs: np.ndarray):
         self._costs = memoryview(character_costs)
@@ -150,12 +152,50 @@ class Restorer:
         by_text = pc.split_pattern(pc.utf8_lower(texts.cast(pa.string())), "\n")
         lines = by_text.flatten()
         suspect = pc.match_substring_regex(lines, _HINT)
-        mended = [_SUSPECT.sub(self._mend, line) for line in lines.filter(suspect).to_pylist()]
+        mended = [_SUSPECT.sub(lambda found: self._mend(found[0]), line) for line in lines.filter(suspect).to_pylist()]
         lines = pc.replace_with_mask(lines, suspect, pa.array(mended, pa.string()))
-        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, lines), "\n")
-
-    def _mend(self, match) -> str:
-        return self._decode_again(match[0]) if len(match[0]) <= _LONGEST_REMEMBERED else self.decode(match[0])
+        return self._mend_unlikely(pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, lines), "\n"))
+
+    def _mend(self, stretch: str) -> str:
+        return self._decode_again(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self.decode(stretch)
+
+    def _savings(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How much less the symbols cost without the one at each of the `places`."""
+
+        def read(context: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            cost = np.zeros(len(places), np.float32)
+            for symbol in steps:
+                gram = context << _BITS | symbol
+                cost += np.asarray(self._costs).take(gram)
+                context = (gram & _CONTEXT_MASK) * (symbol > 0)
+            return context, cost
+
+        padded = np.pad(symbols, _ORDER - 1)
+        around = [padded[shift:].take(places) for shift in range(2 * _ORDER - 1)]
+        context = read(np.zeros(len(places), np.int32), around[: _ORDER - 1])[0]
+        return read(context, around[_ORDER - 1 :])[1] - read(context, around[_ORDER:])[1]
+
+    def _unlikely_stretches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the words with an unlikely doubled letter or space. `data` must end in a gap."""
+        symbols, byte_at = np.frombuffer(_symbols(data.tobytes()), np.uint8), np.flatnonzero(data < _LEAD_BYTES[0])
+        doubles, gaps = np.flatnonzero((symbols[1:] == symbols[:-1]) & (symbols[1:] > 0)), np.flatnonzero(symbols == 0)
+        splits = (data[byte_at[gaps]] == ord(" ")) & (symbols[gaps - 1] > 0) & (symbols.take(gaps + 1, mode="clip") > 0)
+        splits[splits] = self._savings(symbols, gaps[splits]) > _SPLIT_WORD
+        unlikely = np.append(doubles[self._savings(symbols, doubles) > _SHORTEN_DOUBLE], gaps[splits])
+        words, bounds = np.unique(np.searchsorted(gaps[~splits], unlikely)), np.append(-1, byte_at[gaps[~splits]])
+        return bounds[words] + 1, bounds[words + 1]
+
+    def _mend_unlikely(self, texts: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(pc.binary_join_element_wise(texts, "", "\n"))
+        (starts, ends), written = self._unlikely_stretches(data), data.tobytes()
+        parts, dropped, done = [], [0], 0
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            parts += written[done:start], self._mend(written[start:end].decode()).encode()
+            dropped.append(end - start - len(parts[-1]))
+            done = end
+        offsets = offsets - np.cumsum(dropped)[np.searchsorted(ends, offsets)]
+        mended = np.frombuffer(b"".join([*parts, written[done:]]), np.uint8)
+        return cut_bytes(np.delete(mended, offsets[1:] - 1), offsets - np.arange(len(offsets)), pa.string())
 
 
 def restore_texts(docs: DataFrame, character_costs: np.ndarray, text_col: str = "text") -> DataFrame:

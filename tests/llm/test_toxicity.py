@@ -26,6 +26,12 @@ DISGUISES = {
     "l - 0 - s - e - r": "loser",
     "stu.pid": "stupid",
     "tr*sh": "trash",
+    "iddiot": "idiot",
+    "stuupid": "stupid",
+    "ttrassh": "trash",
+    "id iot": "idiot",
+    "stu pid": "stupid",
+    "st up id": "stupid",
 }
 LABELS = "doc_id long, toxic int"
 
