@@ -53,7 +53,8 @@ def query(data_dir):
 @for_job(jobs.document_licences)
 def test_licences(result, docs):
     assert bag(result) == bag((doc_id, *compare_with_all(text or "", 0.75)) for doc_id, text, _ in docs)
-    assert {row.doc_id for row in result if row.licence} == {i for i, text, _ in docs if "icense" in (text or "")}
+    declaring = {i for i, text, _ in docs if "icense" in (text or "") or "All rights reserved" in (text or "")}
+    assert {row.doc_id for row in result if row.licence} == declaring
 
 
 @for_job(jobs.document_perplexity)
