@@ -5,10 +5,12 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegap.llm.byte_pairs import decode_ids, encode_texts, packed_ids, read_ranks
 from tablegap.llm.chat import format_conversations
 from tablegap.llm.class_model import fit_class_model, score_texts
 from tablegap.llm.exact_dedup import ExactDeduplicator
 from tablegap.llm.fingerprints import fingerprint
+from tablegap.llm.lexical_search import search_documents
 from tablegap.llm.licences import scan_licences
 from tablegap.llm.mixing import Mixture, Source, mix_sources
 from tablegap.llm.near_dedup import near_duplicate_groups
@@ -16,12 +18,14 @@ from tablegap.llm.packing import pack_pieces
 from tablegap.llm.tokens import token_pieces, tokenizer_file
 from tablegap.llm.toxicity import fit_toxicity, score_toxicity
 from tablegap.llm.urls import judge_urls, url_path
+from tablegap.llm.vector_codes import compress_vectors, fit_codebooks
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import scratch_path, tidy
+from tablegap.plans.staging import scratch_path, stage, tidy
 from tablegap.sources.tables import load_table
 
 SEQUENCE_TOKENS = 1024
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -143,6 +147,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_mix(load_table(spark, data_dir, "documents")).report()
 
 
+@tidy
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and report what that loses for the vector and for its label."""
+    embeddings = load_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = fit_codebooks(embeddings)
+    codes = stage(compress_vectors(embeddings, codebooks))
+    by_label = stage(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return join_on(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+@tidy
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that best match each benchmark item, which are the likeliest to have leaked it."""
+    return search_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+@tidy
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with digests in place of the ids and the bytes."""
+    ranks = read_ranks(tokenizer_file(RANKS))
+    return decode_ids(encode_texts(load_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 JOBS = (
     document_licences,
     document_perplexity,
@@ -154,4 +192,7 @@ JOBS = (
     near_duplicates,
     url_verdicts,
     source_mix,
+    embedding_codes,
+    benchmark_search,
+    token_round_trip,
 )

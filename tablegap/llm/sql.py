@@ -54,3 +54,29 @@ SELECT page_id, host, path, domain || prefix AS rule, verdict
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, doc_id AS number, text FROM documents
+    UNION ALL SELECT true, item_id, row_number() OVER (), text FROM benchmark
+), uses AS (
+    SELECT is_item, id, number,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS length
+    FROM uses WHERE NOT is_item GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS total_length FROM postings
+), scores AS (
+    SELECT id AS item_id, number, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * documents // total_length))))::BIGINT AS score
+    FROM (SELECT DISTINCT id, number, term FROM uses WHERE is_item) JOIN postings USING (term), totals
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY number ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

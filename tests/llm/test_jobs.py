@@ -1,12 +1,14 @@
 """The ready-made corpus jobs on the test tables."""
 
+import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import Future
 from itertools import cycle
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,9 +17,11 @@ from tablegap.llm.__main__ import main
 from tablegap.llm.fingerprints import fingerprint_bytes
 from tests.helpers import bag
 from tests.llm.corpora import words_of
+from tests.llm.test_byte_pairs import library_encoding
 from tests.llm.test_licences import compare_with_all
 from tests.llm.test_near_dedup import expected_groups
 from tests.llm.test_packing import check_sequences, expected_pieces
+from tests.llm.test_vector_codes import quantise_by_full_scans
 
 
 def for_job(job):
@@ -45,7 +49,7 @@ def docs(data_dir):
 @pytest.fixture(scope="module")
 def query(data_dir):
     with duckdb.connect() as database:
-        for name in ("documents", "labels", "pages", "conversations"):
+        for name in ("documents", "labels", "pages", "conversations", "benchmark", "embeddings"):
             database.read_parquet(os.path.join(data_dir, f"{name}.parquet")).create_view(name)
         yield lambda statement: database.sql(statement).fetchall()
 
@@ -121,3 +125,26 @@ def test_source_mix(result, docs):
         assert size == sum(row.size for row in rows) and target == pytest.approx(min(level * weight, 3 * size))
         assert sum(row.taken for row in rows) == round(target) and all(row.taken <= 3 * row.size for row in rows)
     assert sum(target for _, _, target in by_source) == pytest.approx(sum(row.size for row in result))
+
+
+@for_job(jobs.embedding_codes)
+def test_embedding_codes(result, query):
+    entries, coded = quantise_by_full_scans(query("SELECT vec_id, embedding, label FROM embeddings"))
+    digest, by_label = hashlib.sha256(",".join(map(str, entries.ravel())).encode()).hexdigest(), Counter()
+    for _, label, _, error in coded:
+        by_label[label] += error
+    assert bag(result) == bag((i, code.hex(), error, by_label[label], digest) for i, label, code, error in coded)
+
+
+@for_job(jobs.benchmark_search)
+def test_benchmark_search(result, query):
+    assert result and bag(result) == bag(query(sql.BENCHMARK_SEARCH))
+
+
+@for_job(jobs.token_round_trip)
+def test_token_round_trip(result, docs):
+    def digests(text):
+        ids = np.array(library_encoding(jobs.RANKS).encode_ordinary(text), "<u4")
+        return len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+
+    assert bag(result) == bag((doc_id, *digests(text or "")) for doc_id, text, _ in docs)
