@@ -1,5 +1,6 @@
 """Reading Arrow batches of text inside a task, in portions of bounded size."""
 
+import struct
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -15,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules["tablegap.llm"])
 
 _PORTION_BYTES = 2 << 20
 
+# What precedes packed numbers: the bytes that each takes, how many there are, and the size of all that was compressed.
+_PACKED_HEADER = "<BII"
+
 
 class Words(NamedTuple):
     """The words of several texts in reading order: word i is `distinct[codes[i]]` and lies in text `rows[i]`."""
@@ -48,6 +52,23 @@ def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray, kind: pa.DataType)
     )
 
 
+def pack_numbers(numbers: np.ndarray, tail: bytes = b"") -> bytes:
+    """Compress natural numbers, lowest bytes first, since the higher ones are mostly 0. Any `tail` goes with them."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    plain = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes() + tail
+    return struct.pack(_PACKED_HEADER, width, len(numbers), len(plain)) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the tail."""
+    width, count, size = struct.unpack_from(_PACKED_HEADER, packed)
+    plain = np.frombuffer(pa.decompress(packed[struct.calcsize(_PACKED_HEADER) :], size, "zstd", True), np.uint8)
+    numbers = np.empty((count, width), np.uint8)
+    for byte in range(width):
+        numbers[:, byte] = plain[byte * count : (byte + 1) * count]
+    return numbers.ravel().view(f"<u{width}").astype(np.int64), plain[width * count :]
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the number of values."""
     changes = np.ones(len(values) + 1, bool)

@@ -69,7 +69,7 @@ def _split(pattern: str, texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), rows)
 
 
-def _lay_out(ids_of_slot: pa.Array, passages: Iterator[Passage]) -> Iterator[pa.RecordBatch]:
+def _lay_out(_: pa.Array, ids_of_slot: pa.Array, passages: Iterator[Passage]) -> Iterator[pa.RecordBatch]:
     for passage in passages:
         data, offsets = raw_bytes(ids_of_slot.take(passage.slots))
         bounds = (offsets[passage.bounds] // _ID.itemsize).astype(np.int32)

@@ -1,5 +1,6 @@
 """Spark helpers that decide about documents on narrow rows, and move the texts as little as possible."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import SLICE_ROWS, Limit
-from tablegap.plans.staging import row_count, stage
+from tablegap.plans.staging import row_count, scratch_path, stage
 
 # A table of a few short columns is broadcast up to this many rows. A larger one is joined by a shuffle.
 NARROW_ROWS = Limit("spark.tablegap.narrowRows", 500_000)
 
 _SLICES_PER_PARTITION = 8
+_MOST_TABLE_BUCKETS = 100_000
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -36,6 +38,21 @@ def narrow(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if row_count(frame) <= NARROW_ROWS.of(frame) else frame
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stage_bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Like `stage`, but the copy can be grouped by `key` without a shuffle. Its catalog entry is dropped at once."""
+    spark, name = frame.sparkSession, f"tablegap_{uuid.uuid4().hex}"
+    writer = frame.write.format("parquet").bucketBy(min(shuffle_partitions(frame), _MOST_TABLE_BUCKETS), key)
+    writer.saveAsTable(name, path=scratch_path(spark, "bucketed"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def row_key(id_col: str, *content: str) -> Column:
     """Names a row by its id and a hash of its content, so that rows with a null or repeated id stay apart."""
     hashed = F.xxhash64(*content, *[F.isnull(name) for name in content])
@@ -63,8 +80,7 @@ def lay_end_to_end(staged: DataFrame, group: str, size: str, shuffle_by: Column,
     The hash's leading bits cut every group into slices that are summed apart, so a group may be of any size.
     The result does not depend on the number of slices.
     """
-    partitions = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(_SLICES_PER_PARTITION * partitions, row_count(staged) // SLICE_ROWS.of(staged))
+    slices = max(_SLICES_PER_PARTITION * shuffle_partitions(staged), row_count(staged) // SLICE_ROWS.of(staged))
     sliced = staged.withColumns({"_hash": shuffle_by, "_slice": F.shiftright(shuffle_by, 64 - slices.bit_length())})
 
     def sum_before(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:

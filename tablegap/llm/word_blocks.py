@@ -5,9 +5,10 @@ stands there. To learn something about its words, a block sends each one once to
 come back to the block, which has stayed where it is. No word is a hot key, however often it is used.
 """
 
-import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tablegap.llm.batches import Words, cut_bytes, portions, raw_bytes, run_bounds
-from tablegap.llm.rows import prefer_small_batches
+from tablegap.llm.batches import Words, cut_bytes, pack_numbers, portions, raw_bytes, run_bounds, unpack_numbers
+from tablegap.llm.rows import prefer_small_batches, shuffle_partitions, stage_bucketed
 from tablegap.plans.limits import Limit
-from tablegap.plans.staging import scalar, scratch_path
+from tablegap.plans.staging import scalar, union_all
 
 # A block is closed once it has this many positions. A text is never cut.
 BLOCK_WORDS = Limit("spark.tablegap.blockWords", 3_000_000)
@@ -28,9 +29,8 @@ BLOCK_WORDS = Limit("spark.tablegap.blockWords", 3_000_000)
 # There are enough buckets that each is asked for about this many words at most.
 BUCKET_WORDS = Limit("spark.tablegap.bucketWords", 1_000_000)
 
-_MOST_TABLE_BUCKETS = 100_000
 _POSITIONS_PER_PASSAGE = 300_000
-_SIZE = np.dtype("<u4")
+_NUMBER = np.dtype(">i8")
 
 # A *parcel* carries all words, or all answers, between one block and one bucket.
 _PARCEL = "block long, bucket int, values binary"
@@ -46,26 +46,13 @@ class Passage(NamedTuple):
     slots: np.ndarray
 
 
-def _pack_numbers(numbers: np.ndarray, tail: bytes = b"") -> bytes:
-    """Compress 32-bit numbers, lowest bytes first, since the higher ones are mostly 0. Any `tail` goes with them."""
-    plain = numbers.astype(_SIZE).view(np.uint8).reshape(-1, _SIZE.itemsize).T.tobytes() + tail
-    return np.array([len(numbers), len(plain)], _SIZE).tobytes() + pa.compress(plain, "zstd", asbytes=True)
-
-
-def _unpack_numbers(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    count, size = np.frombuffer(packed, _SIZE, 2).tolist()
-    plain = np.frombuffer(pa.decompress(packed[2 * _SIZE.itemsize :], size, "zstd", asbytes=True), np.uint8)
-    planes, tail = np.split(plain, [count * _SIZE.itemsize])
-    return planes.reshape(_SIZE.itemsize, count).T.ravel().view(_SIZE), tail
-
-
 def _pack(values: pa.Array) -> bytes:
     data, offsets = raw_bytes(values)
-    return _pack_numbers(np.diff(offsets), data.tobytes())
+    return pack_numbers(np.diff(offsets), data.tobytes())
 
 
 def _unpack(packed: bytes) -> pa.Array:
-    lengths, data = _unpack_numbers(packed)
+    lengths, data = unpack_numbers(packed)
     return cut_bytes(data, np.append(0, np.cumsum(lengths, dtype=np.int64)), pa.binary())
 
 
@@ -86,8 +73,8 @@ def _block_row(ids: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "ids": pa.ListArray.from_arrays([0, len(sizes)], pa.concat_arrays(ids)),
-            "sizes": [_pack_numbers(sizes)],
-            "slots": [_pack_numbers(np.argsort(frequent_first).astype(_SIZE)[codes])],
+            "sizes": [pack_numbers(sizes)],
+            "slots": [pack_numbers(np.argsort(frequent_first).astype(np.uint32)[codes])],
             "words": [_pack(coded.dictionary.take(frequent_first))],
             "n_words": [len(coded.dictionary)],
         }
@@ -95,20 +82,20 @@ def _block_row(ids: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
 
 
 def _passages(block: pa.Table) -> Iterator[Passage]:
-    ids, (sizes, slots) = block["ids"][0].values, (_unpack_numbers(block[n][0].as_py())[0] for n in ("sizes", "slots"))
+    ids, (sizes, slots) = block["ids"][0].values, (unpack_numbers(block[n][0].as_py())[0] for n in ("sizes", "slots"))
     bounds = np.append(0, np.cumsum(sizes, dtype=np.int64))
     for first, end in pairwise(run_bounds(bounds[:-1] // _POSITIONS_PER_PASSAGE)):
         yield Passage(ids[first:end], bounds[first : end + 1] - bounds[first], slots[bounds[first] : bounds[end]])
 
 
-def _stage_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Like `stage`, but the copy can be joined on `key` without a shuffle. Its catalog entry is dropped at once."""
-    spark, name = frame.sparkSession, f"tablegap_{uuid.uuid4().hex}"
-    frame.write.format("parquet").bucketBy(buckets, key).saveAsTable(name, path=scratch_path(spark, "blocks"))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+def _answered(answer: Answer, requests: pa.RecordBatch) -> pa.RecordBatch:
+    asked = (_unpack(packed).to_numpy(zero_copy_only=False) for packed in requests["values"].to_pylist())
+    parcels = [_pack(pa.array(list(map(answer, words)), pa.binary())) for words in asked]
+    return requests.select(["block", "bucket"]).append_column("values", pa.array(parcels, pa.binary()))
+
+
+def numbers_in(answers: pa.Array) -> np.ndarray:
+    return raw_bytes(answers)[0].view(_NUMBER).astype(np.int64)
 
 
 class WordBlocks:
@@ -116,7 +103,7 @@ class WordBlocks:
 
     def __init__(self, texts: DataFrame, split: Callable[[pa.Array], Words]):
         prefer_small_batches(texts.sparkSession)
-        most, partitions = BLOCK_WORDS.of(texts), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = BLOCK_WORDS.of(texts)
 
         def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, parts = [], []
@@ -133,47 +120,88 @@ class WordBlocks:
         self.id_field = texts.schema["id"]
         packed = StructType.fromDDL("sizes binary, slots binary, words binary, n_words long")
         blocks = texts.mapInArrow(gather, StructType([StructField("ids", ArrayType(self.id_field.dataType)), *packed]))
-        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-        self._blocks = _stage_bucketed(numbered, "block", min(partitions, _MOST_TABLE_BUCKETS))
-        self._buckets = max(partitions, scalar(self._blocks, "coalesce(sum(n_words), 0)") // BUCKET_WORDS.of(texts))
+        self._blocks = stage_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+        requests = scalar(self._blocks, "coalesce(sum(n_words), 0)")
+        self._buckets = max(shuffle_partitions(texts), requests // BUCKET_WORDS.of(texts))
+
+    def word_counts(self) -> DataFrame:
+        """Every distinct `word` with its `count`."""
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = pa.schema({"word": pa.string(), "count": pa.int64()}).empty_table()
+            for batch in portions(batches, column="values"):
+                words = pa.concat_arrays(map(_unpack, batch["values"].to_pylist()))
+                counts = np.concatenate([unpack_numbers(packed)[0] for packed in batch["counts"].to_pylist()])
+                both = pa.concat_tables([totals, pa.table([words, counts], totals.column_names).cast(totals.schema)])
+                summed = both.group_by("word", use_threads=False).aggregate([("count", "sum")])
+                totals = summed.select(["word", "count_sum"]).rename_columns(totals.column_names)
+            yield from totals.to_batches()
+
+        parcels = self._requests(counted=True).repartitionById(self._buckets, "bucket")
+        return parcels.mapInArrow(add_up, "word string, count long")
 
     def answers(self, new_answer: Callable[[], Answer]) -> DataFrame:
         """Shuffle the words to their buckets. Each bucket is one task, which answers them all with a `new_answer`."""
-        buckets = self._buckets
 
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, packed in (row.values() for batch in batches for row in batch.to_pylist()):
-                words = _unpack(packed)
-                order, bucket = _by_bucket(words, buckets)
-                bounds = run_bounds(bucket)
-                parcels = pa.array([_pack(words.take(order[first:end])) for first, end in pairwise(bounds)], pa.binary())
-                columns = [np.full(len(parcels), block), bucket[bounds[:-1]].astype(np.int32), parcels]
-                yield pa.record_batch(columns, names=["block", "bucket", "values"])
+        def reply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(partial(_answered, new_answer()), batches)
+
+        return self._requests().repartitionById(self._buckets, "bucket").mapInArrow(reply, _PARCEL)
+
+    def looked_up(self, table: DataFrame) -> DataFrame:
+        """Answers that `numbers_in` reads: the `number` that a table has for each `word`, or else 0."""
 
         def reply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            answer = new_answer()
+            known = defaultdict(partial(bytes, _NUMBER.itemsize))
             for batch in batches:
-                asked = (_unpack(packed).to_numpy(zero_copy_only=False) for packed in batch["values"].to_pylist())
-                parcels = [_pack(pa.array(list(map(answer, words)), pa.binary())) for words in asked]
-                yield batch.set_column(2, "values", pa.array(parcels, pa.binary()))
+                known.update(zip(*(batch[name].drop_null().to_numpy(False) for name in ("word", "number"))))
+                yield _answered(known.__getitem__, batch.filter(batch["block"].is_valid()))
+
+        entries = table.selectExpr(
+            f"int(crc32(word) % {self._buckets}) AS bucket",
+            "binary(word) AS word",
+            f"unhex(lpad(hex(number), {2 * _NUMBER.itemsize}, '0')) AS number",
+        )
+        both = union_all([self._requests(), entries], pad=True).repartitionById(self._buckets, "bucket")
+        return both.sortWithinPartitions(F.isnotnull("block")).mapInArrow(reply, _PARCEL)
+
+    def _requests(self, counted: bool = False) -> DataFrame:
+        buckets = self._buckets
 
-        requests = self._blocks.select("block", "words").mapInArrow(send, _PARCEL)
-        return requests.repartitionById(buckets, "bucket").mapInArrow(reply, _PARCEL)
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                words = _unpack(block["words"])
+                order, bucket = _by_bucket(words, buckets)
+                starts = run_bounds(bucket)[:-1]
+                sent = np.split(order, starts)[1:]
+                counts = np.bincount(unpack_numbers(block["slots"])[0]) if counted else None
+                yield pa.record_batch(
+                    {
+                        "block": np.full(len(sent), block["block"]),
+                        "bucket": bucket[starts].astype(np.int32),
+                        "values": pa.array([_pack(words.take(slots)) for slots in sent], pa.binary()),
+                        "counts": pa.array([pack_numbers(counts[s]) if counted else None for s in sent], pa.binary()),
+                    }
+                )
+
+        needed = self._blocks.select("block", "words", *["slots"] * counted)
+        return needed.mapInArrow(send, f"{_PARCEL}, counts binary")
 
     def joined(
         self,
         answers: DataFrame,
-        read: Callable[[pa.Array, Iterator[Passage]], Iterable[pa.RecordBatch]],
+        read: Callable[[pa.Array, pa.Array, Iterator[Passage]], Iterable[pa.RecordBatch]],
         schema: StructType | str,
     ) -> DataFrame:
-        """What `read` makes of each block, given the answer for each of its slots and its passages."""
+        """What `read` makes of each block, given the word and the answer in each of its slots, and its passages."""
         buckets = self._buckets
 
         def join(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            order = _by_bucket(_unpack(block["words"][0].as_py()), buckets)[0]
+            words = _unpack(block["words"][0].as_py())
+            order = _by_bucket(words, buckets)[0]
             arrived = map(_unpack, parcels.sort_by("bucket")["values"].to_pylist())
             by_slot = pa.chunked_array(arrived, pa.binary()).combine_chunks().take(np.argsort(order))
             pa.default_memory_pool().release_unused()
-            return pa.Table.from_batches(read(by_slot, _passages(block)))
+            return pa.Table.from_batches(read(words, by_slot, _passages(block)))
 
         return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
