@@ -2,76 +2,37 @@
 
 Tokens are the words of a text, with A-Z in lower case, and one end token. Frequent words choose their classes singly.
 A rare word has too few contexts for that, so rare and unseen words that end alike move together as one unit. Every word
-keeps its own exact count.
+keeps its own exact count. The vocabulary stays a table, which texts meet through `word_blocks`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegap.llm.batches import Words, portions, raw_bytes, split_words
-from tablegap.llm.rows import prefer_small_batches, text_of
-from tablegap.llm.word_classes import CONTEXT_SCHEMA, END, cluster_units, count_contexts, merge_contexts
-from tablegap.plans.joins import join_on
-from tablegap.plans.limits import Limit
+from tablegap.llm.batches import raw_bytes, split_words
+from tablegap.llm.rows import narrow, text_of
+from tablegap.llm.word_blocks import Passage, WordBlocks, numbers_in
+from tablegap.llm.word_classes import END, PARTIAL_CONTEXTS, Sharding, cluster_units, count_contexts, merge_contexts
 from tablegap.plans.scans import Scan, running
-from tablegap.plans.staging import row_count, stage
+from tablegap.plans.staging import LoopState, row_count, stage, temporary_stages
 
-# The counts and units of this many frequent words are broadcast. Those of all other words are fetched by a join.
-LOOKUP_WORDS = Limit("spark.tablegap.lookupWords", 200_000)
-
-_LONGEST_LOOKUP_BYTES = 64
 _ENDING_BYTES = 3
-_WORDS_PER_FLUSH = 500_000
-_BIGRAMS_PER_FLUSH = 2_000_000
-
-# A bigram is *open* if the lookup lacks one of its words. It names those words, and gives them their endings' units.
-_OPEN_BIGRAM = "first int, second int, first_word string, second_word string"
-
-
-class _Units(NamedTuple):
-    """Maps words to the units that are clustered: the end, then `single` frequent words, then `endings` groups.
-
-    The lookup starts with the first `listed` single words. The units of the others are fetched by a join.
-    """
-
-    lookup: Broadcast
-    listed: int
-    single: int
-    endings: int
-
-    @property
-    def total(self) -> int:
-        return 1 + self.single + self.endings
-
-    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit and count of each word. One that the lookup does not hold gets its ending's unit, and 0."""
-        frequent, counts = self.lookup.value
-        rank = pc.index_in(words, frequent).fill_null(len(frequent)).to_numpy()
-        (data, offsets), ending = raw_bytes(words), np.zeros(len(words), np.int64)
-        for back in range(1, _ENDING_BYTES + 1):
-            ending = ending * 131 + data[np.maximum(offsets[1:] - back, offsets[:-1])]
-        units = 1 + np.where(rank < self.listed, rank, self.single + ending % self.endings)
-        return units.astype(np.int32), np.append(counts, 0)[rank]
+_MOST_CLASSES = 4096
 
 
 class ClassModel(NamedTuple):
-    """A fitted model. `vocabulary` has the `count` of every training `word`; the arrays are indexed by class.
+    """A fitted model. `vocabulary` has the `count` and `word_class` of every training `word`.
 
-    `unlisted` has the `unit` of every `word` that is clustered singly but is not in the lookup.
+    An unseen word takes the class of its group of endings. The other arrays are indexed by class.
     """
 
     vocabulary: DataFrame
-    unlisted: DataFrame
-    units: _Units
-    class_of_unit: np.ndarray
+    class_of_ending: np.ndarray
     bigrams: np.ndarray
     distinct_tokens: np.ndarray
 
@@ -79,10 +40,6 @@ class ClassModel(NamedTuple):
     def train_tokens(self) -> int:
         return int(self.bigrams.sum())
 
-    def word_classes(self) -> DataFrame:
-        """The vocabulary with each word's `word_class`."""
-        return _with_classes(self.vocabulary, self.unlisted, self.units, self.class_of_unit)
-
     def emission_totals(self) -> np.ndarray:
         """The denominators of p(token | class) = (count + 1) / total. Each class of words holds one unseen word."""
         totals = self.bigrams.sum(axis=0) + self.distinct_tokens + 1
@@ -96,219 +53,112 @@ class ClassModel(NamedTuple):
         return smoothed / smoothed.sum(axis=1, keepdims=True)
 
 
-def _with_classes(vocabulary: DataFrame, unlisted: DataFrame, units: _Units, class_of_unit: np.ndarray) -> DataFrame:
-    @F.arrow_udf("int")
-    def word_class(words: pa.Array, own_units: pa.Array) -> pa.Array:
-        return pa.array(class_of_unit[pc.coalesce(own_units, pa.array(units.find(words)[0])).to_numpy()])
-
-    joined = join_on(vocabulary, unlisted, ["word"], "left")
-    return joined.withColumn("word_class", word_class("word", "unit")).drop("unit")
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-
-    def flush() -> list[pa.RecordBatch]:
-        summed = pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        held.clear()
-        return summed.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
+def ending_groups(words: pa.Array, groups: int) -> np.ndarray:
+    """For each word, which of so many groups its last bytes put it in."""
+    (data, offsets), ending = raw_bytes(words), np.zeros(len(words), np.int64)
+    for back in range(1, _ENDING_BYTES + 1):
+        ending = ending * 131 + data[np.maximum(offsets[1:] - back, offsets[:-1])]
+    return ending % groups
 
-    for batch in portions(batches):
-        words = split_words(batch["text"])
-        held.append(pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)}))
-        if sum(map(len, held)) > _WORDS_PER_FLUSH:
-            yield from flush()
-    if held:
-        yield from flush()
 
+def _stream(passage: Passage, label_of_slot: np.ndarray) -> np.ndarray:
+    """The label of every word in reading order, with an end before and after each text."""
+    return np.insert(label_of_slot[passage.slots], passage.bounds, END)
 
-def _bigrams(words: Words, labels: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The previous and the current label at every token, given one label for each distinct word."""
-    stream = np.full(1 + len(words.codes) + texts, END, np.int32)
-    stream[1 + np.arange(len(words.codes)) + words.rows] = labels[words.codes]
-    return stream[:-1], stream[1:]
 
+def _single_units(counted: DataFrame, min_count: int) -> DataFrame:
+    """Number the words that reach `min_count` from 1, the most frequent first."""
+    frequent = counted.where(F.col("count") >= min_count).withColumn("rarity", -F.col("count"))
+    return stage(running(frequent, [], ["rarity", "word"], unit=Scan("sum", "1")).drop("rarity"))
 
-def _open_bigrams(words: Words, unit: np.ndarray, count: np.ndarray, texts: int) -> tuple[np.ndarray, pa.RecordBatch]:
-    """Which tokens end an open bigram, and those bigrams, given what the lookup says of each distinct word."""
-    lacking = _bigrams(words, np.where(count == 0, 1 + np.arange(len(count)), END), texts)
-    is_open = np.logical_or(*lacking)
-    names = pa.concat_arrays([pa.nulls(1, pa.string()), words.distinct.cast(pa.string())])
-    columns = [side[is_open] for side in _bigrams(words, unit, texts)] + [names.take(side[is_open]) for side in lacking]
-    return is_open, pa.record_batch(columns, names=["first", "second", "first_word", "second_word"])
 
+def _clustered(blocks: WordBlocks, classes: int, tolerance: float, min_count: int, endings: int) -> tuple:
+    """The vocabulary with its classes, the classes of the endings, and the class bigrams."""
+    counted = stage(blocks.word_counts())
+    singles = _single_units(counted, min_count)
+    first_ending = 1 + row_count(singles)
+    sharding = Sharding.of(first_ending + endings, counted)
 
-def _with_own_units(open_bigrams: DataFrame, unlisted: DataFrame) -> DataFrame:
-    """Replace the unit of an ending by the word's own, where it has one."""
-    for side in ("first", "second"):
-        joined = join_on(open_bigrams.withColumnRenamed(f"{side}_word", "word"), unlisted, ["word"], "left")
-        open_bigrams = joined.withColumn(side, F.coalesce("unit", side)).drop("word", "unit")
-    return open_bigrams
+    def count(words: pa.Array, answers: pa.Array, passages: Iterator[Passage]) -> Iterator[pa.RecordBatch]:
+        own = numbers_in(answers)
+        unit = np.where(own > 0, own, first_ending + ending_groups(words, endings))
+        return count_contexts((_stream(passage, unit) for passage in passages), sharding)
 
+    @F.arrow_udf("long")
+    def unit_of_ending(words: pa.Array) -> pa.Array:
+        return pa.array(first_ending + ending_groups(words, endings))
 
-def _unit_contexts(texts: DataFrame, unlisted: DataFrame, units: _Units) -> DataFrame:
-    needs_join = units.listed < units.single
-
-    def count(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for part in parts:
-            held.append(part)
-            if (size := size + part.shape[1]) > _BIGRAMS_PER_FLUSH:
-                yield from count_contexts(*np.hstack(held), units.total)
-                held, size = [], 0
-        if size:
-            yield from count_contexts(*np.hstack(held), units.total)
-
-    def settled(batch: pa.RecordBatch) -> np.ndarray:
-        words = split_words(batch["text"])
-        unit, known = units.find(words.distinct)
-        bigrams = np.array(_bigrams(words, np.where((known == 0) & needs_join, -1, unit), len(batch)))
-        return bigrams.compress(bigrams.min(axis=0) >= 0, axis=1)
-
-    def list_open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            words = split_words(batch["text"])
-            yield _open_bigrams(words, *units.find(words.distinct), len(batch))[1]
-
-    def count_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count(np.array([batch["first"].to_numpy(), batch["second"].to_numpy()]) for batch in batches)
-
-    contexts = texts.mapInArrow(lambda batches: count(map(settled, portions(batches))), CONTEXT_SCHEMA)
-    if not needs_join:
-        return contexts
-    joined = _with_own_units(texts.mapInArrow(list_open, _OPEN_BIGRAM), unlisted)
-    return contexts.unionByName(joined.mapInArrow(count_joined, CONTEXT_SCHEMA))
-
-
-def _single_units(vocabulary: DataFrame, min_count: int) -> DataFrame:
-    """Number the words that reach `min_count` from 1: in the lookup's order, and then those too long for it."""
-    order = {"too_long": F.octet_length("word") > _LONGEST_LOOKUP_BYTES, "rarity": -F.col("count")}
-    frequent = vocabulary.where(F.col("count") >= min_count).withColumns(order)
-    ranked = running(frequent, [], [*order, "word"], unit=Scan("sum", "1"))
-    return ranked.select("word", F.col("unit").cast("int"))
+    contexts = blocks.joined(blocks.looked_up(singles.selectExpr("word", "unit AS number")), count, PARTIAL_CONTEXTS)
+    unit_classes, bigrams = cluster_units(merge_contexts(contexts, sharding), sharding, classes, tolerance)
+    unit_classes = narrow(unit_classes)
+    rare = counted.where(F.col("count") < min_count).withColumn("unit", unit_of_ending("word"))
+    of_endings = unit_classes.where(F.col("unit") >= first_ending).toArrow().sort_by("unit")["word_class"].to_numpy()
+    return singles.unionByName(rare).join(unit_classes, "unit").drop("unit"), of_endings, bigrams
 
 
 def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
-    steps: int = 6,
-    single_words: int | None = None,
+    tolerance: float = 0.01,
     min_count: int = 20,
     endings: int = 4093,
     text_col: str = "text",
 ) -> ClassModel:
-    """Count all words and bigrams of all texts, and learn `classes` classes in `steps` parallel exchange steps.
+    """Count all words and bigrams of all texts, and learn `classes` classes by parallel exchange.
 
-    Every word that occurs `min_count` times is clustered singly, and rarer ones in `endings` groups. For a smaller
-    model, give `single_words`, the most words to cluster singly.
-    A null text is empty, and repeated rows count as often as they occur. Without rows, every token is unseen.
-    """
-    if classes < 2 or endings < 1:
-        raise ValueError("A model needs at least two classes and one group of endings.")
-    prefer_small_batches(docs.sparkSession)
-    texts = docs.select(text_of(text_col).alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = stage(counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = (
-        vocabulary.where(F.octet_length("word") <= _LONGEST_LOOKUP_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(LOOKUP_WORDS.of(docs))
-        .toArrow()
-    )
-    words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    listed, singles = int((counts[:single_words] >= min_count).sum()), _single_units(vocabulary, min_count)
-    if single_words is not None:
-        singles = singles.where(F.col("unit") <= single_words)
-    unlisted = stage(singles.where(F.col("unit") > listed))
-    lookup = docs.sparkSession.sparkContext.broadcast((words, counts))
-    units = _Units(lookup, listed, listed + row_count(unlisted), endings)
-
-    flushes = int(counts.sum()) // _BIGRAMS_PER_FLUSH
-    contexts = merge_contexts(_unit_contexts(texts, unlisted, units), units.total, 2 * flushes)
-    class_of_unit, bigrams = cluster_units(contexts, units.total, classes, steps)
+    Every word that occurs `min_count` times is clustered singly, and rarer ones in `endings` groups. The exchange goes
+    on until a sweep over all of them gains at most `tolerance` nats a token, which is about that share of perplexity.
+    A word stays in its class if another is only as good, and of equally good new ones it takes the first.
 
+    Texts of any length are counted whole. A null text is empty, repeated rows count as often as they occur, and other
+    columns are ignored. Without rows, every token is unseen.
+    """
+    if not 2 <= classes <= _MOST_CLASSES or endings < 1 or tolerance < 0:
+        raise ValueError(f"A model needs 2 to {_MOST_CLASSES} classes, some endings, and a tolerance of at least 0.")
+    lasting = LoopState()
+    with temporary_stages():
+        blocks = WordBlocks(docs.select(F.lit(False).alias("id"), text_of(text_col).alias("text")), split_words)
+        vocabulary, class_of_ending, bigrams = _clustered(blocks, classes, tolerance, min_count, endings)
+        vocabulary = lasting.save(vocabulary)
     distinct_tokens = np.zeros(classes, np.int64)
     distinct_tokens[END] = bigrams[END].any()
-    classified = _with_classes(vocabulary, unlisted, units, class_of_unit)
-    for word_class, count in classified.groupBy("word_class").count().collect():
+    for word_class, count in vocabulary.groupBy("word_class").count().collect():
         distinct_tokens[word_class] = count
-    return ClassModel(vocabulary, unlisted, units, class_of_unit, bigrams, distinct_tokens)
-
-
-def _score_frequent(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """Sum all that a task can know, and list the `rare` words, whose counts it lacks, and the `open` bigrams."""
-    added = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(f"{added}, open array<struct<{_OPEN_BIGRAM}>>")])
-    units, class_of_unit, ends = model.units, model.class_of_unit, model.bigrams[END].sum()
-    log_class_step = np.log10(model.transitions() / model.emission_totals())
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            words, size = split_words(batch["text"]), len(batch)
-            unit, count = units.find(words.distinct)
-            n_tokens = np.bincount(words.rows, minlength=size) + 1
-            steps = log_class_step[_bigrams(words, class_of_unit[unit], size)]
-            is_rare = (count == 0)[words.codes]
-            n_rare = np.bincount(words.rows[is_rare], minlength=size)
-            rare_offsets = np.append(0, np.cumsum(n_rare)).astype(np.int32)
-            # If the lookup holds every single word, all others have their endings' units and nothing is left open.
-            is_open, open_bigrams = _open_bigrams(words, unit, count + (units.listed == units.single), size)
-            bounds = np.append(0, np.cumsum(n_tokens))
-            open_offsets = np.searchsorted(np.flatnonzero(is_open), bounds).astype(np.int32)
-            columns = [
-                batch["id"],
-                n_tokens,
-                n_tokens - n_rare - (ends == 0),
-                np.bincount(words.rows, np.log10(count + 1)[words.codes], size) + np.log10(ends + 1),
-                np.add.reduceat(np.where(is_open, 0, steps), bounds[:-1]),
-                pa.ListArray.from_arrays(rare_offsets, words.distinct.take(words.codes[is_rare])),
-                pa.ListArray.from_arrays(open_offsets, open_bigrams.to_struct_array()),
-            ]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return texts.mapInArrow(score, schema)
-
-
-def _with_open_steps(partial: DataFrame, model: ClassModel) -> DataFrame:
-    """Add the open bigrams' share to `log_classes`."""
-    class_of_unit, log_class_step = model.class_of_unit, np.log10(model.transitions() / model.emission_totals())
-
-    @F.arrow_udf("double")
-    def log_step(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(log_class_step[class_of_unit[first.to_numpy()], class_of_unit[second.to_numpy()]])
-
-    steps = (
-        _with_own_units(partial.select("number", F.inline("open")), model.unlisted)
-        .select("number", log_step("first", "second").alias("log_step"))
-        .groupBy("number")
-        .agg(F.sum("log_step").alias("log_open"))
-    )
-    joined = partial.join(steps, "number", "left")
-    return joined.withColumn("log_classes", F.expr("log_classes + coalesce(log_open, 0)"))
+    return ClassModel(vocabulary, class_of_ending, bigrams, distinct_tokens)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: its id, `n_tokens`, `n_known` (seen in training), `base_score`, `score` and `perplexity`.
 
-    `score` is the model's log10 probability of the whole text, and `base_score` that of add-one unigrams. A null or
-    empty text is just the end token. Rows with a null or repeated id are scored apart, and other columns are left out.
+    `score` is the model's log10 probability of the whole text, however long, and `base_score` that of add-one unigrams.
+    A null or empty text is just the end token. Rows that are repeated, or whose id is null or repeated, are scored
+    apart. Other columns are left out, and no rows give no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    partial = stage(_score_frequent(texts, model).withColumn("number", F.monotonically_increasing_id()))
-    rare = (
-        join_on(partial.select("number", F.explode("rare").alias("word")), model.vocabulary, ["word"])
-        .groupBy("number")
-        .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
-    )
-    if model.units.listed < model.units.single:
-        partial = _with_open_steps(partial, model)
-    log_counts = F.expr("log_counts + coalesce(rare_log_counts, 0)")
-    log_total = float(np.log10(model.train_tokens + model.distinct_tokens.sum() + 1))
-    scored = partial.join(rare, "number", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_classes")).alias("score"),
-    )
+    class_of_ending, classes, ends = model.class_of_ending, len(model.bigrams), model.bigrams[END].sum()
+    log_class_step = np.log10(model.transitions() / model.emission_totals())
+    log_total = np.log10(model.train_tokens + model.distinct_tokens.sum() + 1)
+
+    def score(words: pa.Array, answers: pa.Array, passages: Iterator[Passage]) -> Iterator[pa.RecordBatch]:
+        count, word_class = np.divmod(numbers_in(answers), classes)
+        word_class = np.where(count > 0, word_class, class_of_ending[ending_groups(words, len(class_of_ending))])
+        log_count = np.log10(count + 1)
+        for passage in passages:
+            size, n_words, stream = len(passage.ids), np.diff(passage.bounds), _stream(passage, word_class)
+            rows = np.repeat(np.arange(size), n_words)
+            log_counts = np.bincount(rows, log_count[passage.slots], size) + np.log10(ends + 1)
+            log_steps = np.add.reduceat(log_class_step[stream[:-1], stream[1:]], passage.bounds[:-1] + np.arange(size))
+            yield pa.record_batch(
+                {
+                    "id": passage.ids,
+                    "n_tokens": n_words + 1,
+                    "n_known": np.bincount(rows[count[passage.slots] > 0], minlength=size) + (ends > 0),
+                    "base_score": log_counts - (n_words + 1) * log_total,
+                    "score": log_counts + log_steps,
+                }
+            )
+
+    blocks = WordBlocks(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")), split_words)
+    answers = blocks.looked_up(model.vocabulary.selectExpr("word", f"count * {classes} + word_class AS number"))
+    added = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
+    scored = blocks.joined(answers, score, StructType([blocks.id_field, *added])).toDF(id_col, *added.names)
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

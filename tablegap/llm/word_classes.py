@@ -1,105 +1,178 @@
 """Exchange clustering (Kneser and Ney, 1993), run in parallel as by Uszkoreit and Brants (2008).
 
-The items to cluster are numbered *units*. Each has one row of `contexts` and `counts`: context v is "followed by unit
-v", and context `units + v` is "preceded by unit v". Those rows stay on the cluster; only the class of each unit and the
-matrix of class bigrams travel.
+The items to cluster are numbered *units*, which are dealt out to *shards* in turn. The counts of which unit stands
+before and after which form a matrix, stored as one *tile* per pair of shards. The classes are a table with a row per
+shard that is joined to the tiles, so only the matrix of class bigrams ever reaches the driver.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.llm.batches import cut_bytes, portions, raw_bytes, run_bounds, tally
-from tablegap.plans.staging import stage
+from tablegap.llm.batches import pack_numbers, portions, run_bounds, tally, unpack_numbers
+from tablegap.llm.rows import shuffle_partitions, stage_bucketed
+from tablegap.plans.limits import Limit
+from tablegap.plans.staging import scalar, stage
 
-CONTEXT_SCHEMA = "unit long, contexts binary, counts binary"
+# The classes, of two bytes a unit, are broadcast for up to this many units. For more, the tiles are shuffled.
+BROADCAST_UNITS = Limit("spark.tablegap.broadcastUnits", 16_000_000)
+
+PARTIAL_CONTEXTS = "strip long, cells binary, counts binary"
 
 # Unit 0 is the end of a text, which also precedes the first word. It is alone in class 0.
 END = 0
 
-_CONTEXT, _COUNT = np.dtype("<i4"), np.dtype("<i8")
-_MOST_ROWS_PER_MERGE = 1024
-# Each task that counts class bigrams returns one matrix, and streams its input.
-_MOST_MATRICES = 512
+_CLASS = np.dtype("<u2")
+_UNITS_PER_SHARD = 16_384
+_UNITS_PER_CALL = 1024
+_FIRST_PARTS = 2
+_ROUNDING = 1e-6
 
 
-def _context_rows(units: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    bounds = run_bounds(units)
-    return pa.record_batch(
-        {
-            "unit": units[bounds[:-1]].astype(np.int64),
-            "contexts": cut_bytes(contexts.astype(_CONTEXT), bounds * _CONTEXT.itemsize, pa.binary()),
-            "counts": cut_bytes(counts.astype(_COUNT), bounds * _COUNT.itemsize, pa.binary()),
-        }
-    )
+class Sharding(NamedTuple):
+    """Unit u is row u // `shards` of shard u % `shards`.
+
+    A *cell* numbers one count by its shard, its neighbour's shard, its row, the neighbour's side and the neighbour's
+    row. Partial counts are added up in *strips* of a few tiles, so that no task gets all contexts of a frequent unit.
+    """
+
+    units: int
+    shards: int
+
+    @classmethod
+    def of(cls, units: int, frame: DataFrame) -> "Sharding":
+        """An odd number of shards keeps all of them busy while only every second unit moves."""
+        return cls(units, min(max(shuffle_partitions(frame), units // _UNITS_PER_SHARD) | 1, units))
+
+    @property
+    def rows(self) -> int:
+        return -(-self.units // self.shards)
+
+    @property
+    def tile_cells(self) -> int:
+        return 2 * self.rows**2
+
+    def units_in(self, shard: int) -> np.ndarray:
+        return np.arange(shard, self.units, self.shards)
 
 
-def count_contexts(previous: np.ndarray, current: np.ndarray, units: int) -> Iterator[pa.RecordBatch]:
-    """Partial context rows for these bigrams."""
-    for own, other, shift in ((previous, current, 0), (current, previous, units)):
-        pairs, counts = tally(own.astype(np.int64) << 32 | other)
-        yield _context_rows(pairs >> 32, (pairs & 0xFFFFFFFF) + shift, counts)
+class _Profiles(NamedTuple):
+    """Per unit of a shard: its `own` class, how often each class stands `after` and `before` it, and it after itself."""
 
+    shard: int
+    own: np.ndarray
+    after: np.ndarray
+    before: np.ndarray
+    loops: np.ndarray
 
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    contexts, offsets = raw_bytes(batch["contexts"])
-    counts = raw_bytes(batch["counts"])[0].view(_COUNT)
-    return batch["unit"].to_numpy(), offsets // _CONTEXT.itemsize, contexts.view(_CONTEXT), counts
 
+def _in_rows(cells: np.ndarray, counts: np.ndarray, cells_per_row: int, name: str) -> pa.RecordBatch:
+    """Ascending cells, packed by the gaps between them."""
+    row, within = np.divmod(cells, cells_per_row)
+    bounds = run_bounds(row)
+    gaps = [pack_numbers(np.diff(within[first:end], prepend=0)) for first, end in pairwise(bounds)]
+    amounts = [pack_numbers(counts[first:end]) for first, end in pairwise(bounds)]
+    return pa.record_batch({name: row[bounds[:-1]], "cells": gaps, "counts": amounts})
 
-def merge_contexts(partial: DataFrame, units: int, rows_per_unit: int) -> DataFrame:
-    """Add partial rows up to one staged row per unit. Where a unit has very many, they are first merged in shares."""
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(unpack_numbers(row["cells"])[0]), unpack_numbers(row["counts"])[0]
+
+
+def _strip_cells(sharding: Sharding) -> int:
+    return math.isqrt(sharding.shards) * sharding.tile_cells
+
+
+def count_contexts(streams: Iterable[np.ndarray], sharding: Sharding) -> Iterator[pa.RecordBatch]:
+    """`PARTIAL_CONTEXTS` for the bigrams within each of these runs of units."""
+    parts = []
+    for row, shard in (np.divmod(stream, sharding.shards) for stream in streams):
+        own = shard * sharding.shards * sharding.tile_cells + row * 2 * sharding.rows
+        neighbour = shard * sharding.tile_cells + row
+        parts += own[:-1] + neighbour[1:], own[1:] + sharding.rows + neighbour[:-1]
+    cells, strip = np.concatenate(parts), _strip_cells(sharding)
+    parts.clear()
+    cells.sort()
+    while len(cells):
+        some, cells = np.split(cells, [np.searchsorted(cells, (cells[0] // strip + 1) * strip)])
+        yield _in_rows(*tally(some), strip, "strip")
+
+
+def merge_contexts(partial: DataFrame, sharding: Sharding) -> DataFrame:
+    """Add partial counts up to staged tiles."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, totals = np.empty((2, 0), np.int64)
-        for batch in portions(batches, column="counts"):
-            unit, offsets, contexts, counts = _unpack(batch)
-            pairs = np.append(pairs, np.repeat(unit, np.diff(offsets)) << 32 | contexts)
-            order = np.argsort(pairs, kind="stable")
-            starts = run_bounds(pairs[order])[:-1]
-            pairs, totals = pairs[order[starts]], np.add.reduceat(np.append(totals, counts)[order], starts)
-            # The last unit may go on in the next portion.
-            if closed := np.searchsorted(pairs, unit[-1] << 32):
-                yield _context_rows(pairs[:closed] >> 32, pairs[:closed] & 0xFFFFFFFF, totals[:closed])
-            pairs, totals = pairs[closed:], totals[closed:]
-        if len(pairs):
-            yield _context_rows(pairs >> 32, pairs & 0xFFFFFFFF, totals)
-
-    def merge(rows: DataFrame, shares: int) -> DataFrame:
-        share = F.pmod(F.xxhash64("contexts", "counts"), F.lit(shares))
-        return rows.repartition("unit", share).sortWithinPartitions("unit").mapInArrow(add_up, CONTEXT_SCHEMA)
-
-    if rows_per_unit > _MOST_ROWS_PER_MERGE:
-        partial = merge(partial, math.isqrt(rows_per_unit))
-    return stage(merge(partial, 1))
-
-
-def _class_profiles(batch: pa.RecordBatch, class_of: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
-    """Per row: its unit, how often each class follows it and precedes it, and how often it follows itself."""
-    unit, offsets, contexts, counts = _unpack(batch)
-    row = np.repeat(np.arange(len(unit), dtype=np.int32), np.diff(offsets))
-    cell = (2 * row + (contexts >= len(class_of))) * classes + class_of.take(contexts, mode="wrap")
-    profiles = np.bincount(cell, counts, len(unit) * 2 * classes).reshape(-1, 2, classes)
-    looped = contexts == unit.astype(_CONTEXT)[row]
-    return unit, profiles[:, 0], profiles[:, 1], np.bincount(row[looped], counts[looped], len(unit))
-
-
-def class_bigrams(contexts: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+        (cells, counts), strip = np.empty((2, 0), np.int64), _strip_cells(sharding)
+        for batch in portions(batches, 1 << 20, "cells"):
+            rows = batch.to_pylist()
+            new_cells, new_counts = zip(*map(_unpacked, rows))
+            cells = np.concatenate([cells, *(row["strip"] * strip + some for row, some in zip(rows, new_cells))])
+            order = np.argsort(cells, kind="stable")
+            starts = run_bounds(cells[order])[:-1]
+            cells, counts = cells[order[starts]], np.add.reduceat(np.concatenate([counts, *new_counts])[order], starts)
+            # The last strip may go on in the next portion.
+            if closed := np.searchsorted(cells, rows[-1]["strip"] * strip):
+                yield _in_rows(cells[:closed], counts[:closed], sharding.tile_cells, "tile")
+            cells, counts = cells[closed:], counts[closed:]
+        if len(cells):
+            yield _in_rows(cells, counts, sharding.tile_cells, "tile")
+
+    in_order = partial.repartition("strip").sortWithinPartitions("strip")
+    tiles = in_order.mapInArrow(add_up, "tile long, cells binary, counts binary").selectExpr(
+        f"tile div {sharding.shards} AS shard", f"tile % {sharding.shards} AS neighbours", "cells", "counts"
+    )
+    # A shard learns its own classes with the tile that it shares with itself, so an empty one is added.
+    own = partial.sparkSession.range(sharding.shards).selectExpr("id AS shard", "id AS neighbours")
+    return stage_bucketed(tiles.unionByName(own, allowMissingColumns=True), "shard")
+
+
+def _per_shard(
+    tiles: DataFrame,
+    assigned: DataFrame,
+    sharding: Sharding,
+    classes: int,
+    use: Callable[[_Profiles], dict],
+    schema: str,
+) -> DataFrame:
+    """The columns that `use` makes of each shard's profiles under the `assigned` classes."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, loops = np.zeros((sharding.rows, 2, classes), np.int64), np.zeros(sharding.rows)
+        for tile in (row for batch in batches for row in batch.to_pylist()):
+            class_of, is_own = np.frombuffer(tile["classes"], _CLASS), tile["shard"] == tile["neighbours"]
+            if is_own:
+                shard, own = tile["shard"], class_of
+            if tile["cells"]:
+                cells, counts = _unpacked(tile)
+                row_and_side, neighbour = np.divmod(cells, sharding.rows)
+                np.add.at(sums.ravel(), row_and_side * classes + class_of[neighbour], counts)
+                looped = row_and_side == 2 * neighbour if is_own else slice(0)
+                loops[neighbour[looped]] = counts[looped]
+        after, before = sums[: len(own)].swapaxes(0, 1)
+        yield pa.record_batch(use(_Profiles(shard, own, after, before, loops[: len(own)])))
+
+    theirs = assigned.selectExpr("shard AS neighbours", "classes")
+    joined = tiles.join(F.broadcast(theirs) if sharding.units <= BROADCAST_UNITS.of(tiles) else theirs, "neighbours")
+    return joined.groupBy("shard").applyInArrow(profile, schema)
+
+
+def _class_bigrams(tiles: DataFrame, assigned: DataFrame, sharding: Sharding, classes: int) -> np.ndarray:
     """How often each class is followed by each other."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros((classes, classes))
-        for batch in portions(batches, column="counts"):
-            unit, after, _, _ = _class_profiles(batch, class_of, classes)
-            np.add.at(matrix, class_of[unit], after)
-        yield pa.record_batch({"counts": [matrix.tobytes()]})
+    def count(shard: _Profiles) -> dict:
+        matrix = np.zeros((classes, classes), np.int64)
+        np.add.at(matrix, shard.own, shard.after)
+        return {"place": np.flatnonzero(matrix), "count": matrix[matrix > 0]}
 
-    parts = contexts.coalesce(_MOST_MATRICES).mapInArrow(count, "counts binary").collect()
-    return sum((np.frombuffer(part.counts) for part in parts), np.zeros(classes**2)).reshape(classes, classes)
+    parts = _per_shard(tiles, assigned, sharding, classes, count, "place long, count long")
+    place, total = (column.to_numpy() for column in parts.groupBy("place").sum("count").toArrow())
+    return np.bincount(place, total, classes**2).reshape(classes, classes).astype(float)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -147,35 +220,54 @@ def move_gains(
     return (gains - gains[is_own][:, None]).reshape(shape)
 
 
-def _exchange(contexts: DataFrame, class_of: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    """Move every unit of `contexts` to the class that suits it best."""
+def _exchange(
+    tiles: DataFrame, assigned: DataFrame, sharding: Sharding, bigrams: np.ndarray, part: int, parts: int
+) -> DataFrame:
+    """Move each unit of one part to the first class that suits it best, unless its own is as good. Adds the `gain`."""
 
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, column="counts"):
-            unit, *profiles = _class_profiles(batch, class_of, len(bigrams))
-            best = 1 + move_gains(bigrams, class_of[unit], *profiles)[:, 1:].argmax(axis=1)
-            yield pa.record_batch({"unit": unit, "best": best.astype(np.int32)})
+    def choose(shard: _Profiles) -> dict:
+        units, chosen, gain = sharding.units_in(shard.shard), shard.own.copy(), 0.0
+        moving = np.flatnonzero((units % parts == part) & (units != END))
+        for rows in (moving[first : first + _UNITS_PER_CALL] for first in range(0, len(moving), _UNITS_PER_CALL)):
+            gains = move_gains(bigrams, *(column[rows] for column in shard[1:]))[:, 1:]
+            better = gains.max(axis=1) > _ROUNDING
+            chosen[rows[better]], gain = 1 + gains[better].argmax(axis=1), gain + gains[better].max(axis=1).sum()
+        return {"shard": [shard.shard], "classes": [chosen.tobytes()], "gain": [gain]}
 
-    moves, moved = contexts.where(f"unit != {END}").mapInArrow(choose, "unit long, best int").toArrow(), class_of.copy()
-    moved[moves["unit"].to_numpy()] = moves["best"].to_numpy()
-    return moved
+    return _per_shard(tiles, assigned, sharding, len(bigrams), choose, "shard long, classes binary, gain double")
 
 
-def cluster_units(contexts: DataFrame, units: int, classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the class bigram counts. Units must be numbered by falling frequency.
+def cluster_units(tiles: DataFrame, sharding: Sharding, classes: int, tolerance: float) -> tuple[DataFrame, np.ndarray]:
+    """The `word_class` of each `unit`, and the class bigram counts. Units must be numbered by falling frequency.
 
-    The most frequent start in classes of their own, and all others share the last. In each step a part of the units
-    move at once. If their moves clash and lower the likelihood, they are taken back and the parts are halved.
+    The most frequent start in classes of their own, and all others share the last. A sweep lets all units move, a part
+    at a time. If a part's moves clash and lower the likelihood, they are taken back, and if they promised more than
+    `tolerance` nats a token, its halves go in turn. Sweeps end with one that gains no more than that.
     """
-    class_of = np.minimum(np.arange(units, dtype=np.int32), classes - 1)
-    bigrams, parts = class_bigrams(contexts, class_of, classes), 1
-    for step in range(steps):
-        moved = _exchange(contexts.where(f"unit % {parts} = {step % parts}"), class_of, bigrams)
-        recounted = class_bigrams(contexts, moved, classes)
-        if log_likelihood(recounted) > log_likelihood(bigrams):
-            class_of, bigrams = moved, recounted
-        elif parts == 1 and np.array_equal(moved, class_of):
-            break
-        else:
-            parts *= 2
-    return class_of, bigrams
+
+    @F.arrow_udf("binary")
+    def first_classes(shards: pa.Array) -> pa.Array:
+        return pa.array(sharding.units_in(s).clip(max=classes - 1).astype(_CLASS).tobytes() for s in shards.to_pylist())
+
+    @F.arrow_udf("array<int>")
+    def listed(packed: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(row, _CLASS).astype(np.int32) for row in packed.to_pylist()])
+
+    shards = tiles.sparkSession.range(sharding.shards).toDF("shard")
+    assigned = stage(shards.withColumn("classes", first_classes("shard")))
+    bigrams = _class_bigrams(tiles, assigned, sharding, classes)
+    enough, swept, gained = tolerance * bigrams.sum(), [(part, _FIRST_PARTS) for part in range(_FIRST_PARTS)], math.inf
+    while gained > enough:
+        waiting, swept, gained = swept[::-1], [], 0.0
+        while waiting:
+            part, parts = waiting.pop()
+            moved = stage(_exchange(tiles, assigned, sharding, bigrams, part, parts))
+            recounted = _class_bigrams(tiles, moved, sharding, classes)
+            if (gain := log_likelihood(recounted) - log_likelihood(bigrams)) > _ROUNDING:
+                assigned, bigrams, gained = moved, recounted, gained + gain
+            elif parts < sharding.units and scalar(moved, "sum(gain)") > enough:
+                waiting += (part + parts, 2 * parts), (part, 2 * parts)
+                continue
+            swept.append((part, parts))
+    rows = assigned.select("shard", F.posexplode(listed("classes")).alias("row", "word_class"))
+    return rows.selectExpr(f"bigint(row) * {sharding.shards} + shard AS unit", "word_class"), bigrams

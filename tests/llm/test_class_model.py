@@ -7,8 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablegap.llm.class_model import fit_class_model, score_texts
-from tablegap.llm.word_classes import class_bigrams, count_contexts, log_likelihood, merge_contexts, move_gains
+from tablegap.llm.class_model import ending_groups, fit_class_model, score_texts
+from tablegap.llm.word_classes import (
+    Sharding,
+    cluster_units,
+    count_contexts,
+    log_likelihood,
+    merge_contexts,
+    move_gains,
+)
 from tests.helpers import on_plans, settings
 from tests.llm.corpora import documents, odd_documents, words_of
 
@@ -38,15 +45,26 @@ def test_a_move_gains_what_a_recount_shows():
         assert gains == pytest.approx(np.array(moved) - log_likelihood(recount(class_of)), abs=1e-8)
 
 
-@pytest.mark.parametrize("rows_per_unit", [1, 10_000])
+@pytest.mark.parametrize("shards", [1, 5])
 @on_plans("usual")
-def test_partial_contexts_add_up_even_if_they_repeat(spark, rows_per_unit):
-    previous, current = np.random.default_rng(1).integers(0, 5, (2, 200))
-    parts = [part for at in (0, 0, 100) for part in count_contexts(previous[at:], current[at:], 5)]
-    contexts = merge_contexts(spark.createDataFrame(pa.Table.from_batches(parts)), 5, rows_per_unit)
-    expected = np.zeros((5, 5))
-    np.add.at(expected, (previous, current), np.repeat([2, 3], 100))
-    assert contexts.count() == 5 and np.array_equal(class_bigrams(contexts, np.arange(5), 5), expected)
+def test_the_exchange_ends_where_a_sequential_one_would_not_move_either(spark, shards):
+    stream, sharding = np.r_[0, np.cumsum(np.random.default_rng(1).integers(0, 4, 300)) % 11, 0], Sharding(12, shards)
+    streams = [stream, stream, np.r_[0, 3, 3, 0]]
+    parts = [part for some in (streams[:1], streams[1:]) for part in count_contexts(some, sharding)]
+    tiles = merge_contexts(spark.createDataFrame(pa.Table.from_batches(parts)), sharding)
+    found, bigrams = cluster_units(tiles, sharding, classes=4, tolerance=0)
+    class_of = np.array([word_class for _, word_class in sorted(found.collect())])
+
+    def recount(classes):
+        matrix = np.zeros((4, 4))
+        for units in streams:
+            np.add.at(matrix, (classes[units[:-1]], classes[units[1:]]), 1)
+        return matrix
+
+    assert np.array_equal(bigrams, recount(class_of))
+    assert log_likelihood(bigrams) > log_likelihood(recount(np.arange(12).clip(max=3)))
+    moved = [np.where(np.arange(12) == unit, to, class_of) for unit in range(1, 12) for to in (1, 2, 3)]
+    assert max(log_likelihood(recount(classes)) for classes in moved) == pytest.approx(log_likelihood(bigrams))
 
 
 @on_plans("usual")
@@ -54,8 +72,8 @@ def test_exchange_finds_the_parts_of_speech_and_predicts_unseen_text(spark):
     rng = random.Random(3)
     training = documents(spark, [(place, sentences(rng, 12), "a") for place in range(60)])
     # The five most frequent words, verbs and articles, each start and keep a class. That leaves two for the rest.
-    model = fit_class_model(training, classes=8, steps=10, endings=3)
-    class_of = {row.word: row.word_class for row in model.word_classes().collect()}
+    model = fit_class_model(training, classes=8, endings=3)
+    class_of = {row.word: row.word_class for row in model.vocabulary.collect()}
     classes = [{class_of[word] for word in part} for part in PARTS]
     assert sum(map(len, classes)) == len(set.union(*classes))
 
@@ -66,17 +84,18 @@ def test_exchange_finds_the_parts_of_speech_and_predicts_unseen_text(spark):
     assert scores[1].score < scores[1].base_score == pytest.approx(scores[0].base_score)
 
 
-@pytest.mark.parametrize("lookup_words", [8, 100_000])
+@pytest.mark.parametrize("block_words", [8, 3_000_000])
 @on_plans("usual")
-def test_scores_equal_a_plain_count_of_all_tokens(spark, lookup_words):
+def test_scores_equal_a_plain_count_of_all_tokens(spark, block_words):
     training = odd_documents()
     scored = [*training, (1, "never SEEN ba ke", "a")]
-    with settings(spark, {"spark.tablegap.lookupWords": lookup_words}):
-        model = fit_class_model(documents(spark, training), classes=5, steps=2, single_words=8, endings=7)
-    found = score_texts(documents(spark, scored), model).collect()
+    with settings(spark, {"spark.tablegap.blockWords": block_words, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        model = fit_class_model(documents(spark, training), classes=5, endings=7)
+        found = score_texts(documents(spark, scored), model).collect()
 
     words = sorted({word for _, text, _ in scored for word in words_of(text)})
-    class_of = {None: 0, **dict(zip(words, model.class_of_unit[model.units.find(pa.array(words))[0]].tolist()))}
+    class_of = {None: 0, **dict(zip(words, model.class_of_ending[ending_groups(pa.array(words), 7)].tolist()))}
+    class_of |= {word: word_class for word, count, word_class in model.vocabulary.collect() if count >= 20}
     counts = Counter(token for _, text, _ in training for token in [*words_of(text), None])
     steps = Counter(
         (class_of[a], class_of[b]) for _, text, _ in training for a, b in pairwise([None, *words_of(text), None])
@@ -107,23 +126,24 @@ def test_every_frequent_word_of_a_large_vocabulary_is_placed_by_its_own_contexts
     kinds = {lead: [f"{number}{lead}ing" for number in range(8_500)] for lead in ("the", "is")}
     texts = [" ".join(f"{lead} {word}" for word in words) for lead, words in kinds.items()]
     model = fit_class_model(documents(spark, [(1, text, "a") for text in texts * 20]), classes=8)
-    class_of = {row.word: row.word_class for row in model.word_classes().collect()}
+    class_of = {row.word: row.word_class for row in model.vocabulary.collect()}
     assert not {class_of[word] for word in kinds["the"]} & {class_of[word] for word in kinds["is"]}
-    assert model.units.single == 17_002
+    assert len(class_of) == 17_002
 
 
 @on_plans("usual")
-def test_words_beyond_the_lookup_get_the_same_classes_and_scores(spark):
+def test_nothing_needs_to_be_broadcast_for_the_same_classes_and_scores(spark):
     rng = random.Random(4)
     training = [(place, f"{sentences(rng, 6)} {'long' * 20} rare{place} a", "a") for place in range(40)]
     scored = documents(spark, [*training, (40, None, "a"), (41, "owl unseen fox elk", "a"), (42, "", "a")])
 
-    def fit(lookup_words):
-        with settings(spark, {"spark.tablegap.lookupWords": lookup_words}):
-            model = fit_class_model(documents(spark, training), classes=8, steps=3, endings=3)
-        assert model.units.single == 1 + sum(map(len, PARTS))
+    def fit(rows):
+        limits = {f"spark.tablegap.{name}": rows for name in ("broadcastUnits", "narrowRows")}
+        with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
+            model = fit_class_model(documents(spark, training), classes=8, tolerance=0.5, endings=3)
+        assert model.vocabulary.where("count >= 20").count() == 1 + sum(map(len, PARTS))
         assert model.train_tokens == sum(len(words_of(text)) + 1 for _, text, _ in training)
-        return model, sorted(model.word_classes().collect()), sorted(score_texts(scored, model).collect())
+        return model, sorted(model.vocabulary.collect()), sorted(score_texts(scored, model).collect())
 
     (joined, joined_classes, joined_scores), (listed, classes, scores) = fit(3), fit(1000)
     assert joined_classes == classes and np.array_equal(joined.bigrams, listed.bigrams)
