@@ -13,10 +13,6 @@ from tablegap.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 # The templates become a literal of the plan, so their size is bounded.
 MOST_TEMPLATE_CHARACTERS = 5_000_000
 
-_COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n]*+copyright[^\p{L}\p{N}\n]*+(?:c\W++)?\d{4}(?![^\n]*licen[cs]e)"
-    r"[^\n]*?(?=\ball\W++rights\W++reserved|\n|\z)"
-)
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # A line of nothing but comment signs is blank too.
 _BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -55,7 +51,7 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str, str]]) ->
     if sum(len(wording) for _, wording, _ in templates) > MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates may hold {MOST_TEMPLATE_CHARACTERS} characters in all.")
     given = F.explode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")).alias("given")
-    wording, required = (_words(F.regexp_replace(_folded(F.col("given")[i]), _COPYRIGHT_LINE, "")) for i in (1, 2))
+    wording, required = (_words(_folded(F.col("given")[i])) for i in (1, 2))
     return (
         spark.range(0, 1, 1, 1)
         .select(given)
@@ -165,9 +161,10 @@ def scan_licences(
 ) -> DataFrame:
     """Compare each whole text, paragraph, line and sentence with the templates whose size allows a match.
 
-    A template is a licence, its wording, and a phrase (or "") whose bigrams a match must hold. Case, punctuation and
-    dated copyright lines are ignored. A passage takes its best template if their Dice coefficient reaches `threshold`.
-    So that other words cannot hide a notice, each template is also compared with every run of as many words as it has.
+    A template is a licence, its wording, and a phrase (or "") whose bigrams a match must hold. Case and punctuation are
+    ignored. A passage takes its best template if their Dice coefficient reaches `threshold`. So that a copyright notice
+    or other words cannot hide a licence, each template is also compared with every run of as many words as it has, in
+    texts of any length.
 
     Returns per input row its id, the best match's `licence` and `dice`, and all `licences` found, sorted. Ties go to
     the first name, and "All rights reserved" is the best match only if there is no other. A text without a match, such
@@ -188,9 +185,8 @@ def scan_licences(
         return F.concat(found, _best_of_overlapping(windows))
 
     def matches(text: Column) -> Column:
-        found = _once(F.regexp_replace(text, _COPYRIGHT_LINE, ""), compare)
         worth_a_look = F.exists(key_words, lambda word: F.contains(text, word))
-        return F.when(worth_a_look, _by_rank(found)).otherwise(F.array().cast(_MATCHES))
+        return F.when(worth_a_look, _by_rank(compare(text))).otherwise(F.array().cast(_MATCHES))
 
     # Exploding an array of one works the matches out once, however many columns read them.
     found = F.explode_outer(F.transform(F.array(_folded(F.col(text_col))), matches))

@@ -101,6 +101,15 @@ def test_other_words_do_not_hide_a_notice(spark):
     assert [(row.licence, row.licences) for row in result.collect()] == list(cases.values())
 
 
+@on_plans("usual")
+def test_a_copyright_notice_on_the_same_line_hides_nothing(spark):
+    whole = {name: text for name, text, _ in sorted(TEMPLATES, key=lambda template: len(template[1]))}
+    cases = {name: " ".join(whole[name].split()) for name in ("ISC", "MIT", "BSD-2-Clause", "BSD-3-Clause")}
+    cases["CC-BY-NC-4.0"] = "Released under CC BY-NC 4.0"
+    rows = [(place, f"Copyright 2021 Some Body. {text}", "a") for place, text in enumerate(cases.values())]
+    assert [row.licences for row in scan_licences(documents(spark, rows)).collect()] == [[name] for name in cases]
+
+
 @on_plans("usual")
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark):
     result = scan_licences(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
