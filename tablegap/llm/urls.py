@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.plans.joins import join_on
-from tablegap.plans.staging import LoopState, scalar, stage
+from tablegap.plans.staging import LoopState, stage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HEXADECIMAL_ID = r"(?<![0-9A-Za-z-])(?=[0-9-]*+[A-Fa-f])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])"
@@ -24,15 +24,13 @@ class TemplateSettings(NamedTuple):
     """How the tree generalises and judges.
 
     A branch is rare below `min_urls` URLs. Siblings with `min_labelled` labels whose shares of unwanted pages lie in
-    the same third form a side, and those within `max_deviation` standard errors of their side merge. Whatever lies
-    below `max_depth` levels counts as one segment. A template is rejected if its purity, (unwanted + `smoothing`) /
-    (labelled + 2 * `smoothing`), reaches `min_purity`.
+    the same third form a side, and those within `max_deviation` standard errors of their side merge. A template is
+    rejected if its purity, (unwanted + `smoothing`) / (labelled + 2 * `smoothing`), reaches `min_purity`.
     """
 
     min_urls: int = 5
     min_labelled: int = 5
     max_deviation: float = 2.58
-    max_depth: int = 8
     smoothing: float = 2.0
     min_purity: float = 0.8
 
@@ -94,17 +92,35 @@ def _branch_names(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
     return join_on(tested, merged, [*side, "alike"], "left").selectExpr(*node, "segment", name)
 
 
+def _past_plain_levels(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move those leading segments of the `rest` into the `template` that leave nothing to decide.
+
+    Under a rare node all are wildcards. Under another, those that all its paths share stay as they are.
+    """
+    node = ["host", "template"]
+    agreeing = "zip_with(min(rest), max(rest), (first, last) -> first <=> last)"
+    nodes = paths.where("size(rest) > 0").groupBy(*node).agg(
+        F.expr(f"sum(urls) < {settings.min_urls} AS is_rare"),
+        F.expr(f"int(array_position(array_append({agreeing}, false), false)) - 1 AS shared"),
+    )
+    passed = {
+        "template": "concat_ws('/', template, IF(is_rare, array_repeat('*', size(rest)), slice(rest, 1, shared)))",
+        "rest": "slice(rest, coalesce(shared, 0) + 1, IF(is_rare, 0, size(rest)))",
+    }
+    return join_on(paths, nodes, node, "left").selectExpr(*(f"{passed.get(n, n)} AS {n}" for n in paths.columns))
+
+
 def _learn_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `template` and its `purity` for each `host` and `shape` of path."""
+    """The `template` and its `purity` for each `host` and `shape` of path. It takes a pass per level that forks."""
     state = LoopState()
     counts = "count(*) AS urls", "count(is_unwanted) AS labelled", "count_if(is_unwanted) AS unwanted"
-    paths = state.save(pages.groupBy("host", "shape").agg(*map(F.expr, counts)).withColumn("template", F.lit("")))
-    segments = f"split(shape, '/', {settings.max_depth + 1})"
-    for level in range(1, scalar(paths, f"max(size({segments}))") or 0):
-        paths = paths.withColumn("segment", F.expr(f"get({segments}, {level})"))
+    shapes = pages.groupBy("host", "shape").agg(*map(F.expr, counts))
+    paths = state.save(shapes.selectExpr("*", "'' AS template", "slice(split(shape, '/'), 2, length(shape)) AS rest"))
+    while not (paths := state.save(_past_plain_levels(paths, settings))).where("size(rest) > 0").isEmpty():
+        paths = paths.withColumn("segment", F.expr("get(rest, 0)"))
         named = join_on(paths, _branch_names(paths, settings), ["host", "template", "segment"], "left")
-        grown = named.withColumn("template", F.concat_ws("/", "template", "branch"))
-        paths = state.save(grown.drop("segment", "branch"))
+        grown = {"template": F.concat_ws("/", "template", "branch"), "rest": F.expr("slice(rest, 2, size(rest))")}
+        paths = state.save(named.withColumns(grown).drop("segment", "branch"))
 
     purity = (F.sum("unwanted") + settings.smoothing) / (F.sum("labelled") + 2 * settings.smoothing)
     templates = paths.groupBy("host", "template").agg(purity.alias("purity"))
@@ -124,11 +140,11 @@ def judge_urls(
     `label_col` is true for unwanted pages, false for wanted ones and null where nobody has looked. The longest of the
     `rules` that fits decides; without one, a URL is blocked if its template is rejected. A template without labels has
     purity 0.5. A URL that is null or lacks `://` has an empty host and path, and is judged with the others of that
-    kind. Repeated rows count as often as they occur, ids may be null, other columns are left out, and no rows give no
-    rows.
+    kind. Paths of any length and depth are generalised to their end. Repeated rows count as often as they occur, ids
+    may be null, other columns are left out, and no rows give no rows.
     """
-    if settings.smoothing <= 0 or settings.max_depth < 1:
-        raise ValueError("smoothing and max_depth must be positive.")
+    if settings.smoothing <= 0:
+        raise ValueError("smoothing must be positive.")
     fitting = longest_rule(F.col("host"), F.col("path"), rules or {})
     parsed = pages.select(
         F.col(id_col).alias("id"),

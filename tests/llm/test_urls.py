@@ -1,11 +1,14 @@
 """All hosts and paths in this file are made up for the tests."""
 
+import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from tablegap.llm.jobs import URL_RULES
-from tablegap.llm.urls import TemplateSettings, judge_urls
+from tablegap.llm.urls import judge_urls
 from tests.helpers import bag, frame, on_plans
 from tests.llm.corpora import with_clashing_columns
 
@@ -37,7 +40,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    result = judged(spark, [(url, None) for url in cases], rules=URL_RULES, settings=TemplateSettings(max_depth=2))
+    result = judged(spark, [(url, None) for url in cases], rules=URL_RULES)
     assert [row[1:5] for row in result.orderBy("page_id").collect()] == list(cases.values())
 
 
@@ -84,3 +87,47 @@ def test_repeated_rows_all_stay_and_no_rows_give_none(spark):
     assert judged(spark, []).collect() == []
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(rows, {"org/": "maybe"})
+
+
+def grow_tree(template, rows):
+    """The template and purity of each row of `(number, remaining segments, label)` under one node, by recursion."""
+
+    def tally(some):
+        return sum(label is True for _, _, label in some), sum(label is not None for _, _, label in some)
+
+    unwanted, labelled = tally(leaves := [row for row in rows if not row[1]])
+    yield from ((number, template, (unwanted + 2) / (labelled + 4)) for number, _, _ in leaves)
+    branches, sides, children = defaultdict(list), defaultdict(list), defaultdict(list)
+    for number, rest, label in rows:
+        if rest:
+            branches[rest[0]].append((number, rest[1:], label))
+    names = {segment: segment if len(own) >= 5 else "*" for segment, own in branches.items()}
+    for segment, own in branches.items():
+        unwanted, labelled = tally(own)
+        if labelled >= 5:
+            sides[min(3 * unwanted // labelled, 2)].append((segment, unwanted, labelled))
+    for side in sides.values():
+        total, alike = sum(labelled for _, _, labelled in side), []
+        share = sum(unwanted for _, unwanted, _ in side) / total
+        for segment, unwanted, labelled in side:
+            if abs(unwanted / labelled - share) <= 2.58 * math.sqrt(share * (1 - share) * (1 / labelled - 1 / total)):
+                alike.append(segment)
+        names |= {segment: f"{{{min(alike)}..{max(alike)}}}" for segment in alike if len(alike) > 1}
+    for segment, own in branches.items():
+        children[names[segment]] += own
+    for name, own in children.items():
+        yield from grow_tree(f"{template}/{name}", own)
+
+
+@on_plans("usual")
+def test_the_tree_equals_a_recursive_one_at_any_depth(spark):
+    rng, rows = random.Random(1), []
+    for number in range(1500):
+        forks = rng.choices("pqrstuvwxyz", [30, 30, 20, 10, 5, 2, 1, 1, 1, 1, 1], k=rng.randint(0, 3))
+        path = [segment for fork in forks for segment in [fork] + ["deep"] * 11 * (fork in "pq")]
+        label = rng.choice([None, *[rng.random() < 0.02 + 0.3 * forks.count("p") + 0.9 * forks.count("s")] * 4])
+        rows.append((number, path, label))
+    result = judged(spark, [("/".join(["http://a.org", *path]), label) for _, path, label in rows])
+    expected = bag(grow_tree("", rows))
+    assert bag(result.select("page_id", "template", "purity")) == expected
+    assert any(template.count("/", 0, template.rfind("{")) > 12 for _, template, _ in expected if "{" in template)
