@@ -5,20 +5,25 @@ A window reads `<s>[SYS]...[/SYS][INST]...[/INST][REPLY]...</s>`. A turn of any
 one that has such backslashes already, which makes the escaping reversible and leaves ordinary text as it is.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegap.plans.joins import join_on
 from tablegap.plans.scans import Scan, running
-from tablegap.plans.staging import scalar
+from tablegap.plans.staging import LoopState, scalar, stage, union_all
 
 _START = "<s>"
 _MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 _CONTROL_TAIL = r"/?(?:s>|(?:SYS|INST|REPLY|ROLE|SAYS)\])"
 _WRITTEN_TURN = r"(?s)(?:\[(SYS|INST|REPLY)\]|\[ROLE\](.*?)\[SAYS\])(.*?)(?:\[/(?:SYS|INST|ROLE)\]|</s>)"
 
-_TOKEN = r"[\p{L}\p{N}]{1,6}|[^\s\p{L}\p{N}]"
 _MARK_TOKENS = 2
 
+# The prefix sums of tokens at a turn's `start` and `end`, and the tokens of a system turn before it.
+_MEASURES = "place, end - tokens AS start, end, coalesce(system.tokens, 0) AS system_tokens"
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])(\\*+{_CONTROL_TAIL})", r"$1\\$2")
@@ -28,11 +33,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*+{_CONTROL_TAIL})", "$1$2")
 
 
-def estimate_tokens(text: Column) -> Column:
-    """About what a subword tokenizer needs: a token for every six letters or digits of a word, and for every sign."""
-    return F.regexp_count(text, F.lit(_TOKEN))
-
-
 def _written(role: Column, text: Column) -> Column:
     opening, closing = F.concat(F.lit("[ROLE]"), escape(role), F.lit("[SAYS]")), F.lit("[/ROLE]")
     for name, marks in _MARKS.items():
@@ -59,53 +59,97 @@ def read_targets(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
 
 
-def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Each conversation in arrays of at most `section_turns` turns, behind the `lead_in` turns that precede them.
-
-    A turn knows the prefix sums of tokens at its `start` and `end`, and the tokens of a system turn before it.
-    """
-    system = "IF(role = 'system', struct(unnumbered, turn, written, tokens), NULL)"
-    summed = running(
-        turns,
-        ["conv"],
-        ["unnumbered", "turn", "role", "written", "tokens"],
-        at_most=scalar(turns.groupBy("conv").count(), "max(count)") or 0,
-        place=Scan("sum", "1"),
-        end=Scan("sum", "tokens"),
-        system=Scan("min", system, skip_own=True),
-    )
-    reached = f"sequence((place - 1) div {section_turns}, (place - 1 + {history_turns}) div {section_turns})"
-    turn = "struct(place, end - tokens AS start, end, coalesce(system.tokens, 0) AS system_tokens, role, written)"
-    return (
-        summed.withColumn("section", F.explode(F.expr(reached)))
-        .groupBy("conv", "section")
-        .agg(
-            F.expr(f"sort_array(collect_list({turn})) AS turns"),
-            F.expr(f"int(count_if(place <= section * {section_turns})) AS lead_in"),
-            F.expr("min(system).written AS system"),
-        )
-        .where("size(turns) > lead_in")
-    )
+class _Limits(NamedTuple):
+    """SQL about an array `turns`, in which the turn at index `i` is the next to be placed."""
 
+    budget: int
+    history_turns: int
+    history_tokens: int
 
-def _spans(budget: int, history_turns: int, history_tokens: int) -> Column:
-    """Greedy windows of a section: they repeat turns `first` to before `fresh`, and are new from there up to `last`."""
+    def reach(self, first: str) -> str:
+        """The prefix sum of tokens up to which a window that begins at index `first` may go."""
+        return f"{self.budget} - 1 - turns[{first}].system_tokens + turns[{first}].start"
 
-    def fits(first: str) -> str:
-        return f"1 + turns[{first}].system_tokens + turns[i].end - turns[{first}].start <= {budget}"
+    def first_repeated(self) -> str:
+        """Where a window begins whose first new turn is `i`."""
+        return f"""array_min(filter(
+            sequence(greatest(i - {self.history_turns}, 0), i),
+            j -> j = i OR turns[i].start - turns[j].start <= {self.history_tokens}
+                          AND turns[i].end <= {self.reach("j")}))"""
 
-    history = f"""array_min(filter(
-        sequence(greatest(i - {history_turns}, 0), i),
-        j -> j = i OR turns[i].start - turns[j].start <= {history_tokens} AND {fits("j")}))"""
-    return F.expr(
-        f"""aggregate(
+    def spans(self) -> str:
+        """A section's greedy windows: they repeat turns `first` to before `fresh`, and are new from there to `last`."""
+        return f"""aggregate(
             sequence(lead_in, size(turns) - 1),
             CAST(array() AS array<struct<first: int, fresh: int>>),
-            (open, i) -> IF(size(open) > 0 AND {fits("element_at(open, -1).first")},
+            (open, i) -> IF(size(open) > 0 AND turns[i].end <= {self.reach("element_at(open, -1).first")},
                             open,
-                            array_append(open, struct({history} AS first, i AS fresh))),
+                            array_append(open, struct({self.first_repeated()} AS first, i AS fresh))),
             all -> transform(all, (span, k) ->
                 struct(span.first, span.fresh, coalesce(get(all, k + 1).fresh, size(turns)) - 1 AS last)))"""
+
+
+def _with_prefix_sums(turns: DataFrame, longest: int) -> DataFrame:
+    """Add each turn's `place` from 1, the tokens up to its `end`, and the first `system` turn before it."""
+    system = "IF(role = 'system', struct(unnumbered, turn, written, tokens), NULL)"
+    scans = {"place": Scan("sum", "1"), "end": Scan("sum", "tokens"), "system": Scan("min", system, skip_own=True)}
+    return running(turns, ["conv"], ["unnumbered", "turn", "role", "written", "tokens"], longest, **scans)
+
+
+def _next_starts(summed: DataFrame, limits: _Limits, longest: int) -> DataFrame:
+    """For the `place` of each turn, where the `next` window would start if one started there; null at the end."""
+    lent = summed.withColumn("to", F.expr(f"explode(sequence(place, place + {limits.history_turns}))"))
+    reaches = (
+        lent.groupBy("conv", "to")
+        .agg(F.expr(f"sort_array(collect_list(struct({_MEASURES}))) AS turns"), F.expr("int(count(*)) - 1 AS i"))
+        .where("turns[i].place = to")
+        .withColumn("first", F.expr(limits.first_repeated()))
+        .selectExpr("conv", "to", f"greatest(turns[i].end, {limits.reach('first')}) AS end")
+    )
+    both = union_all([summed.select("conv", "place", "end"), reaches], pad=True)
+    merged = running(both, ["conv"], ["end", "to"], 2 * longest, next=Scan("min", "place", backward=True))
+    return merged.where("to IS NOT NULL").selectExpr("conv", "to AS place", "next")
+
+
+def _window_starts(steps: DataFrame) -> DataFrame:
+    """The places that `next` leads to from the first turn. The steps double in length with every pass."""
+    state = LoopState()
+    steps = state.save(steps.withColumn("is_start", F.expr("place = 1")))
+    while not (onward := steps.where("is_start AND next IS NOT NULL")).isEmpty():
+        reached = onward.selectExpr("conv", "next AS place", "true AS is_reached")
+        further = steps.selectExpr("conv", "place AS next", "next AS after_next")
+        joined = join_on(join_on(steps, reached, ["place", "conv"], "left"), further, ["next", "conv"], "left")
+        steps = state.save(joined.selectExpr("conv", "place", "after_next AS next", "is_start OR is_reached AS is_start"))
+    return steps.where("is_start").select("conv", "place", "is_start")
+
+
+def _in_own_windows(summed: DataFrame, limits: _Limits, longest: int) -> DataFrame:
+    """Each turn with the start of its window as `section`, and again for each later window that might repeat it."""
+    starts = _window_starts(_next_starts(summed, limits, longest))
+    marked = join_on(summed, starts, ["place", "conv"], "left")
+    fresh = running(marked, ["conv"], ["place"], longest, section=Scan("max", "IF(is_start, place, NULL)"))
+    earlier = f"explode(sequence(place - {limits.history_turns}, place)) AS place"
+    wanted = starts.selectExpr("conv", "place AS section", earlier).where("place < section")
+    return fresh.drop("is_start").unionByName(join_on(summed, wanted, ["place", "conv"]))
+
+
+def _sections(turns: DataFrame, limits: _Limits, section_turns: int) -> DataFrame:
+    """Arrays of `turns`: a short conversation, or one window of a long one behind the `lead_in` turns before it."""
+    sizes = turns.groupBy("conv").count()
+    longest, parts = scalar(sizes, "coalesce(max(count), 0)"), []
+    if longest > section_turns:
+        long = stage(sizes.where(f"count > {section_turns}"))
+        summed = stage(_with_prefix_sums(join_on(turns, long, ["conv"], "left_semi"), longest))
+        turns, parts = join_on(turns, long, ["conv"], "left_anti"), [_in_own_windows(summed, limits, longest)]
+    whole = _with_prefix_sums(turns, min(longest, section_turns)).withColumn("section", F.lit(1))
+    return (
+        union_all([whole, *parts])
+        .groupBy("conv", "section")
+        .agg(
+            F.expr(f"sort_array(collect_list(struct({_MEASURES}, role, written))) AS turns"),
+            F.expr("int(count_if(place < section)) AS lead_in"),
+            F.expr("min(system).written AS system"),
+        )
     )
 
 
@@ -121,9 +165,9 @@ def format_conversations(
 
     A window takes as many new turns as `budget` allows. It starts with the conversation's first system turn, and
     repeats as much history as the budget and both history limits allow. A turn that is too long is not cut: its window
-    is marked `over_budget`. A new window starts every `section_turns` turns at the latest, which lets a conversation of
-    any length be handled in parallel. `tokens_col` names a column of true token counts; they are estimated where it is
-    null.
+    is marked `over_budget`. `tokens_col` names a column of true token counts. Without one, a turn counts a token for
+    each byte of its written form, which no byte-level tokenizer exceeds. A conversation of over `section_turns` turns
+    is spread over many tasks, with the same result.
 
     Returns `conv_id`, `first_turn` (the place of the window's first new turn, from 0), `text`, `n_turns`, `n_repeated`
     (leading turns that an earlier window has), `n_tokens`, `over_budget` and `loss_spans`. The spans (`start` from 0
@@ -135,13 +179,14 @@ def format_conversations(
     if min(budget, section_turns) < 1 or min(history_turns, history_tokens) < 0:
         raise ValueError("budget and section_turns must be positive, and the history limits not negative.")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    tokens = F.coalesce(F.col(tokens_col) if tokens_col else F.lit(None), estimate_tokens(text)).cast("long")
+    written = _written(role, text)
+    tokens = F.coalesce(F.col(tokens_col) if tokens_col else F.lit(None), F.octet_length(written)).cast("long")
     turns = conversations.select(
         F.col("conv_id").alias("conv"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         role.alias("role"),
-        _written(role, text).alias("written"),
+        written.alias("written"),
         (F.greatest(tokens, F.lit(0)) + _MARK_TOKENS).alias("tokens"),
     )
     window = """struct(
@@ -160,9 +205,10 @@ def format_conversations(
                             struct(done.at + {opening} AS start, length(t.written) - {opening + closing} AS length)),
                done.spans) AS spans),
         done -> done.spans)"""
+    limits = _Limits(budget, history_turns, history_tokens)
     return (
-        _sections(turns, section_turns, history_turns)
-        .withColumn("spans", _spans(budget, history_turns, history_tokens))
+        _sections(turns, limits, section_turns)
+        .withColumn("spans", F.expr(limits.spans()))
         .selectExpr("conv", f"inline(transform(spans, s -> {window}))")
         .withColumn("context", F.concat_ws("", F.lit(_START), "retained", "history"))
         .selectExpr(

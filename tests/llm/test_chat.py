@@ -5,8 +5,10 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablegap.llm.chat import format_conversations, read_targets, read_turns
+from tablegap.llm.tokens import tokenizer_file
 from tests.helpers import bag, frame, grouped, on_plans
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -22,7 +24,7 @@ def read_back(spark, rows, **options):
     return {conv: sorted(found, key=lambda window: window.first_turn) for conv, found in by_conversation.items()}
 
 
-def greedy_windows(turns, budget, history_turns, history_tokens, section_turns):
+def greedy_windows(turns, budget, history_turns, history_tokens):
     """The places of the turns in each window, and how many of them are repeated."""
     system = [place for place, (role, _) in enumerate(turns) if role == "system"][:1]
 
@@ -34,7 +36,7 @@ def greedy_windows(turns, budget, history_turns, history_tokens, section_turns):
 
     spans = []
     for place in range(len(turns)):
-        if place % section_turns and 1 + tokens(places(spans[-1][0], place)) <= budget:
+        if place and 1 + tokens(places(spans[-1][0], place)) <= budget:
             spans[-1][2] = place
             continue
         starts = range(max(place - history_turns, 0), place)
@@ -54,7 +56,7 @@ def test_a_window_marks_turns_and_masks_all_but_replies(spark):
     assert [window.text[start : start + length] for start, length in window.loss_spans] == [r"a<\/s>"]
 
 
-@pytest.mark.parametrize("section_turns", [2, 7, 512])
+@pytest.mark.parametrize("section_turns", [2, 512])
 @on_plans("usual", "split")
 def test_windows_are_greedy_and_give_back_every_turn_once(spark, section_turns):
     rng, rows = random.Random(section_turns), []
@@ -63,8 +65,8 @@ def test_windows_are_greedy_and_give_back_every_turn_once(spark, section_turns):
             role = rng.choice(["user", "assistant"] * 3 + ["system"] * (1 + 9 * (turn == 0)) + ["[SAYS]odd"])
             text = "".join(rng.choices(FRAGMENTS, k=turn % 7))
             rows.append((conv, 3 * turn, role, text, rng.choice([1, 5, 12, 30, 70])))
-    options = {"budget": 60, "history_turns": 3, "history_tokens": 25, "section_turns": section_turns}
-    found = read_back(spark, rng.sample(rows, len(rows)), tokens_col="tokens", **options)
+    options = {"budget": 60, "history_turns": 3, "history_tokens": 25}
+    found = read_back(spark, rng.sample(rows, len(rows)), tokens_col="tokens", section_turns=section_turns, **options)
 
     assert len(found) == 25
     for conv, windows in found.items():
@@ -97,3 +99,18 @@ def test_formatting_needs_one_shuffle_and_no_python(spark):
     plan = windows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|RDD", plan)
     assert bag(windows.select("conv_id", "n_turns")) == [(0, 5), (1, 4)]
+
+
+@on_plans("usual")
+def test_no_number_of_turns_forces_a_break(spark):
+    [window] = read_back(spark, [(1, turn, "user", "", 1) for turn in range(600)], tokens_col="tokens")[1]
+    assert window.n_turns == 600
+
+
+@on_plans("usual")
+def test_the_budget_holds_under_a_real_tokenizer(spark):
+    rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["".join(rng.choices([*FRAGMENTS, "ǆ", "𐍈", "ñq", " "], k=rng.randrange(30))) for _ in range(80)]
+    windows = read_back(spark, [(1, turn, "assistant", text, None) for turn, text in enumerate(texts)], budget=300)[1]
+    assert len(windows) > 10 and any(window.n_repeated for window in windows)
+    assert all(len(tokenizer.encode(window.text).ids) <= window.n_tokens <= 300 for window in windows)
