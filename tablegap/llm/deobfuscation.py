@@ -5,6 +5,7 @@ path that is likeliest under the channel's costs and a character 4-gram model of
 
 A stretch is suspect if it mixes letters with signs, is spaced out, or has a letter three times running. Doubled letters
 and single spaces are mostly ordinary, so their words are suspect if the model finds them much likelier without.
+Four characters are too few to tell that `fool` is spelled rightly, so a reading that is a common word goes first.
 """
 
 import string
@@ -19,8 +20,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegap.llm.batches import cut_bytes, portions, raw_bytes
+from tablegap.llm.batches import cut_bytes, portions, raw_bytes, split_words
 from tablegap.llm.rows import prefer_small_batches, text_of
+from tablegap.plans.staging import scalar, stage
 
 # The letters that each sign stands for in leetspeak. An asterisk hides a vowel.
 LEETSPEAK = {
@@ -55,6 +57,11 @@ _HINT = "|".join(
 _REMEMBERED_STRETCHES = 50_000
 _LONGEST_REMEMBERED = 100
 
+# A common word makes up this share of all words, which bounds how many there can be, and is no slip of the pen.
+_COMMON_SHARE, _FEWEST_COMMON_USES, _LONGEST_COMMON = 1e-5, 5, 40
+_GAPS_AS_SPACES = bytes(byte if symbol else ord(" ") for byte, symbol in enumerate(_SYMBOL_OF_BYTE))
+_DOUBLED_LETTER = "|".join(2 * letter for letter in string.ascii_lowercase)
+
 
 def _symbols(data: bytes) -> bytes:
     return data.translate(_SYMBOL_OF_BYTE, _LEAD_BYTES)
@@ -96,6 +103,26 @@ def fit_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return costs
 
 
+def _count_doubled_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The null word stands for all words."""
+    for batch in portions(batches):
+        data, offsets = raw_bytes(batch["text"])
+        words = split_words(cut_bytes(data.tobytes().translate(_GAPS_AS_SPACES), offsets, pa.string()))
+        counted = pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+        yield counted.filter(pc.match_substring_regex(words.distinct, _DOUBLED_LETTER))
+        yield pa.record_batch({"word": [None], "count": [len(words.codes)]}, counted.schema)
+
+
+def common_doubled_words(docs: DataFrame, text_col: str = "text") -> frozenset[str]:
+    """The words with a doubled letter that all texts together often spell that way. There are 100,000 at most."""
+    prefer_small_batches(docs.sparkSession)
+    partial = docs.select(text_of(text_col).alias("text")).mapInArrow(_count_doubled_words, "word string, count long")
+    counts = stage(partial.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count")))
+    fewest = max(scalar(counts, "coalesce(max(count), 0)") * _COMMON_SHARE, _FEWEST_COMMON_USES)
+    common = counts.where((F.col("count") >= fewest) & (F.length("word") <= _LONGEST_COMMON))
+    return frozenset(common.toArrow()["word"].to_pylist())
+
+
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for, each with the channel's cost."""
     for character, run in groupby(stretch):
@@ -115,8 +142,9 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
 class Restorer:
     """Lower-cases texts and decodes their suspect stretches. All else stays as written."""
 
-    def __init__(self, character_costs: np.ndarray):
-        self._costs = memoryview(character_costs)
+    def __init__(self, character_costs: np.ndarray, common_words: frozenset[str] = frozenset()):
+        self._costs, self._common = memoryview(character_costs), common_words
+        self._beginnings = {word[:end] for word in common_words for end in range(len(word) + 1)}
         self._decode_again = lru_cache(_REMEMBERED_STRETCHES)(self.decode)
 
     def advance(self, context: int, meant: str) -> tuple[int, float]:
@@ -130,8 +158,10 @@ class Restorer:
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice. Of all paths that end in one context, only the best lives on."""
-        if not any(map(str.isalpha, stretch)):
+        if not any(map(str.isalpha, stretch)) or self._common.issuperset(stretch.split()):
             return stretch
+        if common := self._common_reading(stretch):
+            return common
         best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for options in lattice(stretch):
             reached: dict[int, tuple[float, tuple | None]] = {}
@@ -148,6 +178,19 @@ class Restorer:
             parts.append(meant)
         return "".join(reversed(parts))
 
+    def _common_reading(self, stretch: str) -> str | None:
+        """The common word, perhaps with punctuation after it, that the channel reaches most cheaply."""
+        costs = {"": 0.0}
+        for options in lattice(stretch) if len(stretch) <= _LONGEST_REMEMBERED else ():
+            longer = sorted((cost + more, start + meant) for start, cost in costs.items() for meant, more in options)
+            costs = {read: cost for cost, read in longer[::-1] if read in self._beginnings or self._is_common(read)}
+            if not costs:
+                break
+        return min(filter(self._is_common, costs), key=costs.get, default=None)
+
+    def _is_common(self, reading: str) -> bool:
+        return reading.rstrip("!") in self._common
+
     def restore(self, texts: pa.Array) -> pa.Array:
         by_text = pc.split_pattern(pc.utf8_lower(texts.cast(pa.string())), "\n")
         lines = by_text.flatten()
@@ -198,13 +241,15 @@ class Restorer:
         return cut_bytes(np.delete(mended, offsets[1:] - 1), offsets - np.arange(len(offsets)), pa.string())
 
 
-def restore_texts(docs: DataFrame, character_costs: np.ndarray, text_col: str = "text") -> DataFrame:
+def restore_texts(
+    docs: DataFrame, character_costs: np.ndarray, common_words: frozenset[str] = frozenset(), text_col: str = "text"
+) -> DataFrame:
     """Add (or replace) `restored`: the whole text in lower case, with disguised words decoded. Null gives ""."""
     prefer_small_batches(docs.sparkSession)
-    shipped = docs.sparkSession.sparkContext.broadcast(character_costs)
+    shipped = docs.sparkSession.sparkContext.broadcast((character_costs, common_words))
 
     @F.arrow_udf("string")
     def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Restorer(shipped.value).restore, batches)
+        yield from map(Restorer(*shipped.value).restore, batches)
 
     return docs.withColumn("restored", restored(text_of(text_col)))

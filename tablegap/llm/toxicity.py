@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.llm.batches import cut_bytes, portions, raw_bytes, split_words, tally
-from tablegap.llm.deobfuscation import Restorer, fit_character_model, restore_texts
+from tablegap.llm.deobfuscation import Restorer, common_doubled_words, fit_character_model, restore_texts
 from tablegap.llm.rows import narrow, prefer_small_batches, text_of
 from tablegap.plans.staging import stage
 
@@ -41,6 +41,7 @@ class ToxicityModel(NamedTuple):
     """A character model for restoring texts, and rates: a text is clean with chance exp(-sum of the rates it meets)."""
 
     character_costs: np.ndarray
+    common_words: frozenset[str]
     lexicon: dict[str, float]
     base_rate: float
 
@@ -81,17 +82,15 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([numbered.dictionary, *sums], names=["term", "texts", "toxic", "exposure"])
 
 
-def _candidate_terms(examples: DataFrame, toxic: int, clean: int, most: int) -> pa.Table:
-    """The terms that toxic examples hold most surprisingly often, with their `exposure` in all examples."""
-    share = toxic / max(toxic + clean, 1)
+def _candidate_terms(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """All terms that toxic examples hold far more often than clean ones, with their `exposure` in all examples."""
     return (
         examples.mapInArrow(_count_terms, "term string, texts double, toxic double, exposure double")
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "exposure")])
         .where(f"toxic > 1 AND toxic * {clean} >= {_LEAST_LIFT} * (texts - toxic) * {toxic}")
-        .orderBy(F.expr(f"(toxic - texts * {share}D) / sqrt(texts)").desc(), "term")
-        .limit(most)
         .toArrow()
+        .sort_by("term")
     )
 
 
@@ -116,17 +115,19 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 5_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Learn the character model from all of `docs`, and the lexicon from at most `max_examples` labelled ones.
 
-    The examples are chosen by a hash of their id. Null labels and ids teach nothing, an id labelled both ways is toxic,
-    and an id with several texts counts once, with the greatest. Without toxic examples, every text scores below 0.5.
+    That bound is the only one: the examples, which are chosen by a hash of their id, are read whole however long they
+    are, and every term that they speak against is fitted. It also bounds what the fit holds on the driver.
+
+    Null labels and ids teach nothing, an id labelled both ways is toxic, and an id with several texts counts once, with
+    the greatest. Without toxic examples, every text scores below 0.5.
     """
-    character_costs = fit_character_model(docs, text_col)
+    spelling = fit_character_model(docs, text_col), common_doubled_words(docs, text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
@@ -138,9 +139,9 @@ def fit_toxicity(
         .limit(max_examples)
     )
     examples = texts.join(narrow(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    examples = stage(restore_texts(examples, character_costs).selectExpr("id", "toxic", "restored AS text"))
+    examples = stage(restore_texts(examples, *spelling).selectExpr("id", "toxic", "restored AS text"))
     toxic, total = examples.selectExpr("count_if(toxic)", "count(*)").first()
-    candidates = _candidate_terms(examples, toxic, total - toxic, max_terms)
+    candidates = _candidate_terms(examples, toxic, total - toxic)
     terms = pa.array(candidates["term"].to_pylist(), pa.string())
 
     def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,19 +152,19 @@ def fit_toxicity(
     toxic_examples = examples.where("toxic").selectExpr("xxhash64(id) AS example", "text")
     held = toxic_examples.mapInArrow(list_terms, "example long, term long, exposure double").toArrow()
     rates, base = _fit_rates(held, candidates["exposure"].to_numpy(), toxic, total)
-    lexicon = {term: rate for term, rate in zip(terms.to_pylist(), rates.tolist()) if rate}
-    return ToxicityModel(character_costs, lexicon, base)
+    lexicon = {term: rate for term, rate in zip(terms.to_pylist(), rates.tolist()) if rate > _NEGLIGIBLE_RATE}
+    return ToxicityModel(*spelling, lexicon, base)
 
 
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     prefer_small_batches(docs.sparkSession)
-    shipped = docs.sparkSession.sparkContext.broadcast(model.character_costs)
+    shipped = docs.sparkSession.sparkContext.broadcast((model.character_costs, model.common_words))
     terms, rates = pa.array(list(model.lexicon), pa.string()), np.array(list(model.lexicon.values()), float)
     base = model.base_rate
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(shipped.value)
+        restorer = Restorer(*shipped.value)
         for texts in batches:
             scores = [np.empty(0)]
             for batch in portions([pa.record_batch({"text": texts})]):
@@ -183,5 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows that score below `threshold`, with their columns unchanged."""
+    """The rows that score below `threshold`, with all their columns unchanged, whatever their names.
+
+    Texts of any length are scored whole, and a score equal to the threshold drops its row. Null and empty texts meet
+    only the base rate, repeated rows stay or go together, ids do not matter, and no rows give no rows.
+    """
     return docs.where(_score(docs, model, text_col) < threshold)

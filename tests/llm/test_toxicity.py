@@ -1,14 +1,16 @@
 """The insults and their disguises in this file are made up for the tests."""
 
+import math
 import random
 import time
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablegap.llm.deobfuscation import Restorer, lattice, restore_texts
+from tablegap.llm.deobfuscation import Restorer, common_doubled_words, fit_character_model, lattice, restore_texts
 from tablegap.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import bag, frame, on_plans
 from tests.llm.corpora import documents, odd_documents, own_columns, prose
@@ -54,7 +56,7 @@ def model(spark):
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = ["a bake limo, 1984: 3 + 4 = 7!\n\nnura...", "", "Ünï 😀"]
     rows = [(None, text, "a") for text in [*(f"bake {word} limo" for word in DISGUISES), *plain, None]]
-    restored = [row.restored for row in restore_texts(documents(spark, rows), model.character_costs).collect()]
+    restored = [row.restored for row in restore_texts(documents(spark, rows), *model[:2]).collect()]
     assert restored == [*(f"bake {word} limo" for word in DISGUISES.values()), *map(str.lower, plain), ""]
 
 
@@ -100,3 +102,38 @@ def test_texts_without_words_meet_only_the_base_rate(spark, model):
 def test_without_examples_nothing_is_toxic(spark, rows):
     model = fit_toxicity(documents(spark, rows), frame(spark, [], LABELS))
     assert model.lexicon == {} and drop_toxic(documents(spark, [(1, "1d10t", "a")]), model).count() == 1
+
+
+@on_plans("usual")
+def test_common_words_keep_their_doubled_letters_and_their_disguises_regain_them(spark):
+    # Single letters are so much commoner here that the character model alone would shorten every double.
+    docs = documents(spark, [(1, "god bok fol toson " * 3000 + "Good book, too soon. Fool! " * 6 + "godd", "a")])
+    costs, common = fit_character_model(docs), common_doubled_words(docs)
+    assert common == {"good", "book", "too", "soon", "fool"}
+    written = pa.array(["good book too soon", "fool f00l! fooooool f o o l", "godd"])
+    assert Restorer(costs).restore(written)[0] != written[0]
+    assert Restorer(costs, common).restore(written).to_pylist() == ["good book too soon", "fool fool! fool fool", "god"]
+
+
+@on_plans("usual")
+def test_any_number_of_insults_is_learned(spark):
+    consonants = "bcdfghjklmnpqrstvw"
+    insults = list(map("".join, product(consonants, "aeiouxyzäöüéèêáíóúñ", consonants)))
+    rows = [(place, text, "a") for place, text in enumerate([*insults, *insults, *["bake"] * 30_000])]
+    labels = frame(spark, [(place, int(text != "bake")) for place, text, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert len(insults) > 6000 and sorted(model.lexicon) == sorted(insults)
+
+
+def test_scores_equal_a_plain_noisy_or(spark, model):
+    rng = random.Random(3)
+    texts = [f"{prose(rng, size)} {' '.join(rng.choices(INSULTS, k=k))}" for size in (3, 400, 3000) for k in (0, 1, 60)]
+
+    def score(restored):
+        words = restored.split()
+        uses = Counter([*words, *(f"{word[:size]}*" for word in words for size in (4, 5, 6) if len(word) >= size)])
+        rate = sum(model.lexicon.get(term, 0) * min(count, 8) for term, count in uses.items())
+        return 1 - math.exp(-model.base_rate - rate * math.sqrt(100 / min(max(len(words), 100), 1000)))
+
+    rows = score_toxicity(restore_texts(documents(spark, [(1, text, "a") for text in texts]), *model[:2]), model)
+    assert all(row.score == pytest.approx(score(row.restored)) for row in rows.collect())
