@@ -7,17 +7,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegap.graph.blocks import in_blocks
 from tablegap.graph.components import solve_components
 from tablegap.graph.distributed_flow import finish_flow
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import trading_nodes
 from tablegap.graph.price_phases import clear_market
 from tablegap.graph.price_search import Arcs
-from tablegap.plans.groups import shrink
-from tablegap.plans.limits import PIECE_ROWS
+from tablegap.graph.two_level_flow import AMPLE, flow_in_blocks, link, trading_link
+from tablegap.plans.groups import has_group_over, shrink
+from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
 from tablegap.plans.staging import stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
+# About so many arcs of a node come close enough to being used that they enter an outline.
+_CONTESTED_ARCS = 3
+
 
 def _solve_piece(pack: Pack) -> tuple[np.ndarray, ...]:
     ends = pack.codes(*ENDS)
@@ -27,7 +32,16 @@ def _solve_piece(pack: Pack) -> tuple[np.ndarray, ...]:
 
 
 def _solve_distributed(arcs: DataFrame) -> DataFrame:
-    return finish_flow(arcs.selectExpr("*", "0L AS flow", "0L AS src_price", "0L AS dst_price"))
+    """Solve components that no task can hold. Where that is due to their arcs and not their nodes, few turns do."""
+    nodes = stage(link_ends(arcs, "scope", "component", supply=("src_supply", "dst_supply")).distinct())
+    if has_group_over(nodes, ["component"], TASK_ROWS.of(arcs) // _CONTESTED_ARCS):
+        return finish_flow(arcs.selectExpr("*", "0L AS flow", "0L AS src_price", "0L AS dst_price"))
+    way = link(*ENDS, "cost", f"least(capacity, {AMPLE})", "-cost", *["0L"] * 4)
+    ways = arcs.selectExpr("scope", *ENDS, "struct(*) AS arc", f"array({way}) AS links")
+    trades = nodes.selectExpr("scope", "node AS src", f"array({trading_link('node', 'supply')}) AS links")
+    solved = flow_in_blocks(in_blocks(union_all([ways, trades], pad=True), ["scope", *ENDS]).drop(*ENDS))
+    found = (f"links[0].{name} AS {name}" for name in ("flow", "src_price", "dst_price"))
+    return solved.where("arc IS NOT NULL").selectExpr("arc.*", *found)
 
 
 def least_cost_flow(arcs: DataFrame) -> DataFrame:
