@@ -2,46 +2,59 @@
 
 A cell has a key `x`, a whole-number position `y` and a `surplus`. A unit travels along its key's
 line at 2 per step, or pays `CROSSING` to use the common line at 1 per step; a null key has no line
-of its own. That needs six arcs per cell where the plain problem needs one per pair of rows.
+of its own. That needs a few links per cell where the plain problem needs one per pair of rows.
 
 Solving from nothing is slow, as every unit would search a long way. So a thinned copy of
-the cells is solved first, and its flows and prices leave only short corrections to make.
+the cells is solved first, and its flows and prices leave only short corrections to make. A large
+scope makes them in ranges of positions, which are the blocks of a `two_level_flow`.
 """
 
-from itertools import count
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.keys import node_key, set_key
-from tablegap.graph.distributed_flow import finish_flow
-from tablegap.graph.lines_in_task import CROSSING, SOLUTION, THINNING, solve_lines
-from tablegap.graph.links import link_ends, with_node_facts
-from tablegap.graph.market import UNBOUNDED, UNIT
+from tablegap.graph.line_auction import bid_along_lines, bid_in_ranges
+from tablegap.graph.lines_in_task import CROSSING, SOLUTION, respond_to_prices, solve_lines
+from tablegap.graph.market import UNIT
+from tablegap.graph.two_level_flow import AMPLE, flow_in_blocks, link, trading_link
 from tablegap.plans.groups import split_groups
 from tablegap.plans.joins import join_on
-from tablegap.plans.limits import TASK_ROWS
+from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
 from tablegap.plans.scans import Scan, numbered, running
-from tablegap.plans.staging import row_count, stage
-from tablegap.plans.tasks import per_group
+from tablegap.plans.staging import LoopState, row_count, scalar, stage
+from tablegap.plans.tasks import Routine, per_group
 
 _ARCS_PER_CELL = 6
 _FEWEST_CELLS = 16
-_CELL = ("scope", "x", "y", "surplus")
+_CELL = ("given", "scope", "x", "y", "surplus")
 
+# Fewer cells than this are cut into ranges only if no task may hold them.
+_WORTH_RANGES = 240
 
-def flow_along_lines(cells: DataFrame) -> DataFrame:
+# A thinned copy is at most this many times smaller, so that it still tells roughly what passes between ranges.
+_THINNING = 16
+
+# A range fills this share of a piece. The rest is room for its ports and its outline.
+_RANGE_SHARE = 2 / 3
+
+
+def flow_along_lines(cells: DataFrame, bid_step: int | None = None) -> DataFrame:
     """Add the units `traded` and `crossed` (signed like `surplus`), `cost` and the two prices.
 
-    `cost` is in multiples of `UNIT`, and adds up to the scope's total.
+    `cost` is in multiples of `UNIT`, and adds up to the scope's total. With a `bid_step`, tasks solve by auction. The
+    ranges of a large scope then bid side by side, and the price wars between them are settled as a flow.
     """
     cells = stage(cells)
-    most = max(TASK_ROWS.of(cells) // _ARCS_PER_CELL, _FEWEST_CELLS)
+    most = max(min(max(PIECE_ROWS.of(cells), _WORTH_RANGES), TASK_ROWS.of(cells) // _ARCS_PER_CELL), _FEWEST_CELLS)
     fitting, oversized = split_groups(cells, ["scope"], most)
-    solved = _solve_in_tasks(fitting, row_count(cells))
-    if oversized is None:
-        return solved
-    return solved.unionByName(_refine(oversized, stage(flow_along_lines(_thinned(oversized)))))
+    solve = solve_lines if bid_step is None else partial(bid_along_lines, step=bid_step)
+    outputs = ", ".join(f"{name} {kind}" for name, kind in SOLUTION.items())
+    solved = per_group(as_lines(fitting), "problem", ["line", "y", "surplus"], solve, outputs, row_count(cells))
+    solved = solved.select(*cells.columns, *SOLUTION)
+    return solved if oversized is None else solved.unionByName(_flow_in_ranges(oversized, most, bid_step))
 
 
 def as_lines(rows: DataFrame) -> DataFrame:
@@ -49,94 +62,146 @@ def as_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"problem": node_key(), "line": node_key("x"), "keyed": F.isnotnull("x")})
 
 
-def _solve_in_tasks(cells: DataFrame, rows: int) -> DataFrame:
-    named = as_lines(cells.select(*_CELL))
-    outputs = ", ".join(f"{name} {kind}" for name, kind in SOLUTION.items())
-    solved = per_group(named, "problem", ["line", "y", "surplus"], solve_lines, outputs, rows)
-    return solved.select(*_CELL, *SOLUTION)
+def _flow_in_ranges(cells: DataFrame, most: int, bid_step: int | None) -> DataFrame:
+    rows, range_cells = row_count(cells), int(most * _RANGE_SHARE)
+    bucketed, thinned = _thinned(_ranked(cells), most)
+    spread = _spread(bucketed, stage(flow_along_lines(thinned, bid_step)), rows)
+    start = opening = _with_line_flows(_keys_responding(spread, range_cells, rows), rows)
+    if bid_step is not None:
+        ranges = as_lines(start).withColumn("problem", node_key(f"rank div {range_cells}"))
+        ranges = ranges.withColumn("line", F.concat("problem", "line"))
+        sold = _redone(ranges, partial(bid_in_ranges, step=bid_step), ["traded", "kept", "price", "common_price"], rows)
+        start = _with_line_flows(sold, rows)
+    spent = f"link.flow * (if(link.flow > 0, link.cost, -link.back_cost) / {UNIT})"
+    return flow_in_blocks(_bundles(start, range_cells), _bundles(opening, range_cells)).selectExpr(
+        "given.*",
+        "-links[0].flow AS traded",
+        "links[1].flow AS crossed",
+        f"aggregate(slice(links, 2, 3), 0D, (total, link) -> total + {spent}) AS cost",
+        "links[1].src_price AS price",
+        "links[1].dst_price AS common_price",
+    )
+
+
+def _ranked(cells: DataFrame) -> DataFrame:
+    """Stage each `given` cell with its `rank` by position. A key that only one side has counts as null."""
+    two_sided = cells.groupBy("x", "scope").agg(F.expr("min(surplus) < 0 AND max(surplus) > 0 AS has_line"))
+    marked = join_on(cells.withColumn("given", F.struct("*")), two_sided.where("has_line"), ["x", "scope"], "left")
+    ranked = numbered(marked, ["scope"], ["y", "x", "surplus"], "rank", row_count(cells))
+    return stage(ranked.withColumn("x", F.expr("if(has_line, x, NULL)")).select(*_CELL, "rank"))
 
 
-def _thinned(cells: DataFrame) -> DataFrame:
-    """At most two thirds of the cells, which take over the surplus of the others.
+def _thinned(cells: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The cells with their `bucket` of ranks, and far fewer of them that take over the surplus of the others.
 
-    Neighbours of one key and side merge, and so do keys that then cover the same buckets.
+    A bucket's cells of one key and side merge into the most central, and so do keys that then cover the same buckets.
     """
-    ranked = stage(numbered(cells, ["scope"], ["y", "x", "surplus"], "rank"))
-    for shift in count(1):
-        by_line = ranked.groupBy(
-            "scope", "x", F.expr(f"shiftright(rank, {shift}) AS bucket"), F.expr("surplus > 0 AS is_a")
-        ).agg(F.expr("max_by(y, (abs(surplus), xxhash64(y))) AS y"), F.expr("sum(surplus) AS surplus"))
-        families = by_line.groupBy("x", "scope").agg(set_key("bucket", "is_a", "x IS NULL").alias("family"))
-        kept = stage(
-            join_on(by_line, families, ["x", "scope"])
+    sizes = stage(cells.groupBy("scope").count())
+    wanted, state = max(most, scalar(sizes, "max(count)") // _THINNING), LoopState()
+    buckets, alike = wanted // 8, ["x", "bucket", "is_a", "scope"]
+    while True:
+        bucket = f"floor(rank / count * {buckets}) AS bucket"
+        bucketed = join_on(cells, sizes, ["scope"]).selectExpr(*cells.columns, "surplus > 0 AS is_a", bucket)
+        centres = bucketed.groupBy(*alike).agg(F.expr("try_divide(sum(double(y) * surplus), sum(surplus)) AS centre"))
+        families = centres.groupBy("x", "scope").agg(set_key("bucket", "is_a", "x IS NULL").alias("family"))
+        kept = state.save(
+            join_on(join_on(bucketed, centres, alike), families, ["x", "scope"])
             .groupBy("bucket", "is_a", "family", "scope")
-            .agg(F.expr("min(struct(x, y)) AS cell"), F.expr("sum(surplus) AS surplus"))
-            .select("scope", "cell.*", "surplus")
+            .agg(F.expr("min(struct(x, abs(y - centre), y, rank)) AS cell"), F.expr("sum(surplus) AS surplus"))
+            .select("scope", "cell.x", "cell.y", "cell.rank", "surplus")
         )
-        if row_count(kept) <= THINNING * row_count(cells):
-            return kept
-
-
-def _refine(cells: DataFrame, coarse: DataFrame) -> DataFrame:
-    """Solve `cells` across the cluster, starting from the solution for a thinned copy of them."""
-    arcs = finish_flow(_starting_arcs(cells, coarse), locality=["scope", "y"])
-    ends = link_ends(arcs, traded=("flow", "-flow"))
-    traded = ends.groupBy(F.col("node").alias("cell")).agg(F.expr("sum(traded) AS traded"))
-    own = arcs.groupBy("cell", *_CELL).agg(
-        F.expr("sum(crossing * flow) AS crossed"),
-        F.expr(f"sum(flow * (cost / {UNIT})) AS cost"),
-        F.expr("max(if(crossing = 1, src_price, NULL)) AS price"),
-        F.expr("max(if(crossing = 1, dst_price, NULL)) AS common_price"),
+        largest = scalar(kept.groupBy("scope").count(), "max(count)")
+        if largest <= wanted:
+            return bucketed, kept
+        buckets = max(2 * buckets * wanted // (3 * largest), 1)
+
+
+def _spread(cells: DataFrame, coarse: DataFrame, rows: int) -> DataFrame:
+    """Each cell with the coarse flows, the lowest prices that the coarse ones allow, and its share of what is `traded`.
+
+    It also gets the position of the next cell by rank, and the rank and position of the next on its own line.
+    """
+    known = coarse.selectExpr("*", "traded - crossed AS kept").drop("x", "y", "surplus", "cost")
+    start = join_on(cells, known, ["rank", "scope"], "left").fillna(0, ["traded", "crossed", "kept"])
+    start = running(
+        start,
+        ["scope"],
+        ["rank"],
+        rows,
+        next_y=Scan("min", "y", backward=True, skip_own=True),
+        common_left=Scan("max", "common_price + y"),
+        common_right=Scan("max", "common_price - y", backward=True),
+    )
+    start = running(
+        start,
+        ["x", "scope"],
+        ["rank"],
+        rows,
+        own_flow=Scan("sum", "kept"),
+        own_next=Scan("min", "if(x IS NULL, NULL, struct(rank, y))", backward=True, skip_own=True),
+        own_left=Scan("max", "if(x IS NULL, NULL, price + 2 * y)"),
+        own_right=Scan("max", "if(x IS NULL, NULL, price - 2 * y)", backward=True),
+    )
+    start = running(
+        start,
+        ["bucket", "is_a", "scope"],
+        ["rank"],
+        rows,
+        undealt=Scan("sum", "abs(traded) - abs(surplus)"),
+        to_come=Scan("sum", "abs(traded)", backward=True),
+    )
+    common_price = "greatest(common_left - y, common_right + y)"
+    share = "greatest(abs(surplus) + least(undealt + to_come - abs(traded), 0), 0)"
+    return start.selectExpr(
+        *_CELL,
+        *("rank", "next_y", "own_next", "own_flow", "kept", "crossed"),
+        f"if(is_a, 1, -1) * {share} AS traded",
+        f"coalesce(price, greatest({common_price}, own_left - 2 * y, own_right + 2 * y)) AS price",
+        f"{common_price} AS common_price",
     )
-    return own.join(traded, "cell").select(*_CELL, *SOLUTION)
 
 
-def _extended(cells: DataFrame, coarse: DataFrame) -> DataFrame:
-    """Each cell with the lowest prices that the coarse ones allow.
+def _keys_responding(start: DataFrame, part_cells: int, rows: int) -> DataFrame:
+    """Let every key choose its own flows at the common line's prices, which undoes the merging of keys.
 
-    For both its `own` and the `common` line, it also gets the `_next` position and the `_flow` to it.
+    A key with too many cells does so in parts.
     """
-    side = F.expr("surplus > 0 AS is_a")
-    known = coarse.select("scope", "x", "y", side, "traded", "crossed", "price", "common_price")
-    start = join_on(cells.select("*", side), known, ["y", "x", "is_a", "scope"], "left")
-    start = start.fillna(0, ["traded", "crossed"])
-    for line, keys, price, slope, units in (
-        ("common", ["scope"], "common_price", 1, "crossed"),
-        ("own", ["x", "scope"], "if(x IS NULL, NULL, price)", 2, "traded - crossed"),
-    ):
-        scans = {
-            "flow": Scan("sum", units),
-            "next": Scan("min", "y", backward=True, skip_own=True),
-            "left": Scan("max", f"{price} + {slope} * y"),
-            "right": Scan("max", f"{price} - {slope} * y", backward=True),
+    part = node_key("x", f"place div {part_cells}")
+    parts = numbered(start, ["x", "scope"], ["rank"], "place", rows)
+    named = parts.withColumns({"problem": part, "line": part, "keyed": F.isnotnull("x")})
+    return _redone(named, respond_to_prices, ["kept", "price"], rows).select(*start.columns)
+
+
+def _redone(cells: DataFrame, routine: Routine, columns: Sequence[str], rows: int) -> DataFrame:
+    answered = per_group(cells, "problem", ["rank"], routine, ", ".join(f"new_{name} long" for name in columns), rows)
+    return answered.withColumns({name: F.col(f"new_{name}") for name in columns}).select(*cells.columns)
+
+
+def _with_line_flows(cells: DataFrame, rows: int) -> DataFrame:
+    """Stage the cells with what passes them on both lines, which is the sum of all that was put there so far."""
+    cells = running(cells, ["x", "scope"], ["rank"], rows, own_flow=Scan("sum", "kept"))
+    return stage(running(cells, ["scope"], ["rank"], rows, common_flow=Scan("sum", "traded - kept")))
+
+
+def _bundles(cells: DataFrame, range_cells: int) -> DataFrame:
+    """Each cell has a link to the outside, one to its spot on the common line, and one onwards on either line."""
+    block, next_block = f"rank div {range_cells}", f"(rank + 1) div {range_cells}"
+    moves_on = F.expr(f"next_y > y OR next_y = y AND {next_block} > {block}")
+    named = cells.withColumns(
+        {
+            "block": F.expr(block),
+            "cell": node_key("rank"),
+            "next_cell": F.when(F.isnotnull("own_next"), node_key("own_next.rank")),
+            "spot": node_key(block, "y"),
+            "next_spot": F.when(moves_on, node_key(next_block, "next_y")),
         }
-        order = [name for name in ("y", "x", "is_a") if name not in keys]
-        start = running(start, keys, order, **{f"{line}_{name}": scan for name, scan in scans.items()})
-    start = start.withColumn("common_price", F.expr("greatest(common_left - y, common_right + y)"))
-    lowest = "greatest(common_price, own_left - 2 * y, own_right + 2 * y)"
-    return start.withColumn("price", F.expr(f"coalesce(price, {lowest})"))
-
-
-def _starting_arcs(cells: DataFrame, coarse: DataFrame) -> DataFrame:
-    """Each cell's arcs: to and from its spot on the common line, and onwards on both lines."""
-    named = {
-        "cell": node_key("x", "y", "x IS NULL AND is_a"),
-        "next_cell": F.when(F.expr("x IS NOT NULL AND own_next > y"), node_key("x", "own_next", "false")),
-        "spot": node_key("y"),
-        "next_spot": F.when(F.expr("common_next > y"), node_key("common_next")),
-    }
-    start = stage(_extended(cells, coarse).withColumns(named))
-    arcs = start.selectExpr(
-        "cell",
-        *_CELL,
-        f"{UNBOUNDED} AS capacity",
-        f"""stack(6, cell,      spot,       1, 0L,                  crossed,
-                     spot,      cell,      -1, {CROSSING},         -crossed,
-                     cell,      next_cell,  0, 2 * (own_next - y),  own_flow,
-                     next_cell, cell,       0, 2 * (own_next - y), -own_flow,
-                     spot,      next_spot,  0, common_next - y,     common_flow,
-                     next_spot, spot,       0, common_next - y,    -common_flow)
-            AS (src, dst, crossing, cost, flow)""",
-    ).dropna(subset=["src", "dst"])
-    nodes = start.selectExpr("stack(2, cell, price, surplus, spot, common_price, 0L) AS (node, price, supply)")
-    return with_node_facts(arcs.withColumn("flow", F.expr("greatest(flow, 0)")), nodes.distinct(), "price", "supply")
+    )
+    own_step, common_step, ample = "2 * (own_next.y - y)", "next_y - y", str(AMPLE)
+    links = (
+        trading_link("cell", "surplus", "traded", "price"),
+        link("cell", "spot", "0L", ample, str(CROSSING), ample, "traded - kept", "price", "common_price"),
+        link("cell", "next_cell", own_step, ample, own_step, ample, "own_flow", "price", "price"),
+        link("spot", "next_spot", common_step, ample, common_step, ample, "common_flow", *["common_price"] * 2),
+    )
+    bundle = f"filter(array({', '.join(links)}), link -> link.dst IS NOT NULL) AS links"
+    return named.selectExpr("given", "scope", "block", bundle)

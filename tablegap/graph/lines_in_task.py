@@ -5,8 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from tablegap.graph.market import UNBOUNDED, UNIT, Arcs, trading_nodes
-from tablegap.graph.price_search import rebalance
+from tablegap.graph.market import UNBOUNDED, UNIT, Arcs, Nodes, trading_nodes
+from tablegap.graph.price_search import centred_prices, rebalance
 from tablegap.plans.tasks import Pack
 
 CROSSING = UNIT // 2
@@ -23,18 +23,47 @@ def _cells_of(pack: Pack) -> pd.DataFrame:
     return cells.assign(spot=cells.groupby(["problem", "y"]).ngroup())
 
 
-def gains_at_prices(pack: Pack) -> tuple[np.ndarray]:
-    """What each cell gains if the common line takes and gives any amount at its `common_price`."""
-    cells = _cells_of(pack)
-    network, surplus = _Network.of(cells), pack["surplus"]
+def _on_open_market(pack: Pack) -> tuple["_Network", Nodes]:
+    """The cells' network, in which the common line takes and gives any amount at its `common_price`."""
+    network, spots = _Network.of(_cells_of(pack)), slice(len(pack), None)
     price = pack["common_price"][network.cell_of_node]
-    nodes = trading_nodes(surplus[network.cell_of_node], price)
-    spots = slice(len(cells), None)
+    nodes = trading_nodes(pack["surplus"][network.cell_of_node], price)
     nodes.low[spots], nodes.high[spots], nodes.limit[spots] = -UNBOUNDED, UNBOUNDED, price[spots]
-    price = rebalance(network.arcs, nodes)[1][: len(cells)] / UNIT
+    return network, nodes
+
+
+def gains_at_prices(pack: Pack) -> tuple[np.ndarray]:
+    """What each cell gains on the open market."""
+    (network, nodes), surplus = _on_open_market(pack), pack["surplus"]
+    price = rebalance(network.arcs, nodes)[1][: len(pack)] / UNIT
     return (np.maximum(surplus * np.where(surplus > 0, price, price - 1), 0),)
 
 
+def respond_to_prices(pack: Pack) -> tuple[np.ndarray, ...]:
+    """Redo `kept` and `price` on the open market, for parts of lines whose ends keep their flows.
+
+    A cell puts `kept` units on its own line, and `own_flow` units go on to the next cell there.
+    """
+    (network, nodes), size = _on_open_market(pack), len(pack)
+    is_own = network.left < size
+    inner, onward = network.left[is_own], pack["own_flow"].copy()
+
+    def put_on_line() -> np.ndarray:
+        return np.diff(np.bincount(inner, onward[inner], size), prepend=0).astype(np.int64)
+
+    at_ends, passing = pack["kept"] - put_on_line(), np.pad(onward[inner], (0, (~is_own).sum()))
+    nodes.low[:size] -= at_ends
+    nodes.high[:size] -= at_ends
+    nodes.price[:size] = pack["price"]
+    # After an auction, some flow misses its prices by a little. It is sought anew.
+    fits = nodes.price[network.arcs.src] + network.arcs.cost == nodes.price[network.arcs.dst]
+    start = np.r_[pack["crossed"], -pack["crossed"], passing, -passing].clip(0) * fits
+    flow, price = rebalance(network.arcs._replace(flow=start), nodes)
+    onward[inner] = np.subtract(*np.split(flow[2 * size :], 2))[is_own]
+    centred = centred_prices(network.arcs._replace(flow=flow), nodes._replace(price=price))
+    return put_on_line() + at_ends, centred[:size]
+
+
 def solve_lines(pack: Pack) -> list[np.ndarray]:
     """The `SOLUTION` for cells sorted by `problem`, `line` and `y`."""
     cells = _cells_of(pack)

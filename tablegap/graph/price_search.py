@@ -11,7 +11,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-from tablegap.graph.market import Arcs, Nodes, Residual
+from tablegap.graph.market import UNIT, Arcs, Nodes, Residual
 
 _FIRST_BUDGET = 128
 
@@ -32,6 +32,30 @@ def rebalance(arcs: Arcs, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     return np.array(repair.room, np.int64)[network.backward], np.array(repair.price)
 
 
+def centred_prices(arcs: Arcs, nodes: Nodes) -> np.ndarray:
+    """For an optimal flow, the prices midway between the lowest and the highest that prove it.
+
+    A search leaves many prices at the edge of what is allowed, where the least change nearby upsets them.
+    """
+    network = Residual.of(arcs, len(nodes.price))
+    outflow, first, head = network.outflow(), network.first.tolist(), network.head.tolist()
+    slack = np.where(network.room > 0, network.cost + nodes.price[network.tail] - nodes.price[network.head], UNIT)
+
+    def leeway(is_held: np.ndarray, lengths: list[int]) -> np.ndarray:
+        most = np.where(is_held, abs(nodes.limit - nodes.price), UNIT).clip(max=UNIT).tolist()
+        queue = sorted(zip(most, range(len(most))))
+        while queue:
+            reach, node = heappop(queue)
+            for arc in range(first[node], first[node + 1]) if reach == most[node] else ():
+                if reach + lengths[arc] < most[head[arc]]:
+                    most[head[arc]] = reach + lengths[arc]
+                    heappush(queue, (most[head[arc]], head[arc]))
+        return np.array(most)
+
+    rise, fall = leeway(outflow < nodes.high, slack.tolist()), leeway(outflow > nodes.low, slack[network.twin].tolist())
+    return nodes.price + (rise - fall) // 2
+
+
 class _Repair:
     """`sign` is 1 where a node needs more inflow, which raises prices, and -1 for the reverse."""
 
