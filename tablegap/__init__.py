@@ -1,13 +1,13 @@
 """Measure how far apart two tables are, by matching their rows one-to-one on Spark."""
 
 from tablegap.api import (
+    auction_rows,
     dataset_distance,
     distance_edges,
     label_distance,
     mark_matches,
     match_edges,
     match_rows,
-    matcher_used,
     numeric_score,
 )
 from tablegap.files import compare_csv, match_csv, match_stored_edges, store_csv_edges
@@ -36,6 +36,7 @@ __all__ = [
     "approximate_matching",
     "auction_matching",
     "auction_prices",
+    "auction_rows",
     "build_session",
     "certain_matches",
     "clean_edges",
@@ -57,7 +58,6 @@ __all__ = [
     "match_edges",
     "match_rows",
     "match_stored_edges",
-    "matcher_used",
     "matching_score",
     "maximum_matching",
     "mixed_distance",

@@ -11,15 +11,19 @@ from tablegap.matchers.edge_table import clean_edges
 from tablegap.matchers.greedy import greedy_matching
 from tablegap.matchers.optimal import optimal_matching
 from tablegap.operators.labels import aligned_rows, label_scores
+from tablegap.operators.numeric_auction import numeric_sale
 from tablegap.operators.numeric_greedy import numeric_greedy_matches
 from tablegap.operators.numeric_matching import numeric_bounds, numeric_matches, numeric_scores
 from tablegap.operators.numeric_pairs import numeric_edges
-from tablegap.operators.scores import matching_score, score_matches
+from tablegap.operators.numeric_threshold import matches_within
+from tablegap.operators.scores import Sale, matching_score, score_matches
 from tablegap.operators.selection import metric_rows, with_ids
 from tablegap.operators.sides import tally, unscoped
+from tablegap.operators.value_auction import value_sale
 from tablegap.operators.value_matching import value_matches, value_scores
 from tablegap.operators.value_pairs import value_edges
-from tablegap.plans.staging import row_count, stage
+from tablegap.plans.joins import join_on
+from tablegap.plans.staging import row_count, scalar, stage
 from tablegap.roles import Algorithm, ColumnRef, Metric, Roles
 
 
@@ -39,7 +43,7 @@ def dataset_distance(
         a, b: Equally wide tables. Repeated rows count.
         roles: Which of the selected columns to compare, and how. This chooses the metric.
         cols: The columns to select on both sides, by position or name. By default, all.
-        algorithm: `hungarian`, `greedy` or `auction`, in any case (see `matcher_used`).
+        algorithm: `hungarian`, `greedy` or `auction`, in any case.
         threshold: Pairs this far apart, or farther, count as unrelated.
         id_col: A column that is unique within each table. By default rows are numbered.
         by: Columns that split the tables into separate comparisons.
@@ -54,10 +58,10 @@ def dataset_distance(
     algorithm = Algorithm.named(algorithm)
     _check_threshold(threshold)
     metric, rows = metric_rows(a, b, roles, cols, id_col, by)
-    if metric is not Metric.NUMERIC and threshold > 0.5:
+    if metric is not Metric.NUMERIC and threshold > 0.5 and algorithm is not Algorithm.AUCTION:
         scores = partial(label_scores, ties=Roles.of(roles).label_ties) if metric is Metric.LABEL else value_scores
         return scores(tally(rows), by, greedy=algorithm is Algorithm.GREEDY)
-    if metric is Metric.NUMERIC and threshold == 1 and algorithm is not Algorithm.GREEDY:
+    if metric is Metric.NUMERIC and threshold == 1 and algorithm is Algorithm.HUNGARIAN:
         return numeric_scores(rows, by)
     rows = stage(with_ids(rows))
     return score_matches(rows, _matches(rows, Roles.of(roles), algorithm, threshold), by)
@@ -83,6 +87,31 @@ def match_rows(
     return unscoped(_matches(stage(with_ids(rows)), Roles.of(roles), algorithm, threshold), by)
 
 
+def auction_rows(
+    a: DataFrame,
+    b: DataFrame,
+    roles: Roles | Mapping,
+    cols: Sequence[ColumnRef] | None = None,
+    epsilon: float | None = None,
+    id_col: str | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Let the rows of `a` bid for those of `b`, and return the prices that prove the matching nearly the best.
+
+    One row per `id_b`: its owner `id_a`, their `distance` and its `price`; or null, 1 and 0 if nobody owns it. No row
+    of `a` could raise its profit, 1 - distance - price or else 0, by more than `epsilon` by choosing otherwise. So the
+    score is within `epsilon` of the best. The default is 1 / (n + 1) for n rows in the larger table. No edge table is
+    built. For the other arguments, see `dataset_distance`.
+    """
+    if epsilon is not None and not 0 < epsilon <= 1:
+        raise ValueError("epsilon must be above 0 and at most 1.")
+    rows = stage(with_ids(metric_rows(a, b, roles, cols, id_col, by)[1]))
+    lots, lot = rows.where("NOT is_a").selectExpr("scope", "id AS id_b"), ["id_b", "scope"]
+    for outcome in _sale(rows, Roles.of(roles), epsilon):
+        lots = join_on(lots, outcome, lot, "left")
+    return unscoped(lots.fillna({"distance": 1.0, "price": 0.0}), by)
+
+
 def distance_edges(
     a: DataFrame,
     b: DataFrame,
@@ -126,17 +155,6 @@ def numeric_score(
     return numeric_bounds(rows, tolerance, by)
 
 
-def matcher_used(roles: Roles | Mapping, algorithm: str | Algorithm, threshold: float = 1.0) -> Algorithm:
-    """The matcher that `dataset_distance` and `match_rows` run when they are asked for `algorithm`.
-
-    An auction bids on an edge table, and that is quadratic unless a threshold thins the numeric metric. Elsewhere the
-    optimum, which needs no such table, is both cheaper and within the auction's promise, so it is returned instead.
-    """
-    algorithm = Algorithm.named(algorithm)
-    has_edges = Roles.of(roles).metric()[0] is Metric.NUMERIC and threshold < 1
-    return Algorithm.HUNGARIAN if algorithm is Algorithm.AUCTION and not has_edges else algorithm
-
-
 def match_edges(
     edges: DataFrame, algorithm: str | Algorithm = "hungarian", by: Sequence[str] = (), size: int | None = None
 ) -> DataFrame:
@@ -170,13 +188,26 @@ def _aligned(rows: DataFrame, roles: Roles) -> DataFrame:
     return aligned_rows(rows, ties=roles.label_ties) if roles.metric()[0] is Metric.LABEL else rows
 
 
+def _default_epsilon(rows: DataFrame) -> float:
+    return 1 / (scalar(rows.groupBy("scope", "is_a").count(), "coalesce(max(count), 0)") + 1)
+
+
+def _sale(rows: DataFrame, roles: Roles, epsilon: float | None = None) -> Sale:
+    if roles.metric()[0] is Metric.NUMERIC:
+        return numeric_sale(rows, epsilon or _default_epsilon(rows))
+    return value_sale(_aligned(rows, roles), row_count(rows))
+
+
 def _matches(rows: DataFrame, roles: Roles, algorithm: Algorithm, threshold: float) -> DataFrame:
+    is_numeric = roles.metric()[0] is Metric.NUMERIC
+    if algorithm is Algorithm.AUCTION and (threshold == 1 if is_numeric else threshold > 0.5):
+        return _sale(rows, roles).matches
     # Greedy matching under a threshold is the same, stopped early; so is any matching of equal rows.
     greedy, close = algorithm is Algorithm.GREEDY, F.col("distance") < threshold
-    if roles.metric()[0] is not Metric.NUMERIC:
+    if not is_numeric:
         return value_matches(_aligned(rows, roles), row_count(rows), greedy or threshold <= 0.5).where(close)
     if greedy:
         return numeric_greedy_matches(rows).where(close)
     if threshold < 1:
-        return match_edges(numeric_edges(rows, threshold), algorithm, by=["scope"])
+        return matches_within(rows, threshold, _default_epsilon(rows) if algorithm is Algorithm.AUCTION else None)
     return numeric_matches(rows)

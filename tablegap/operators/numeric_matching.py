@@ -27,11 +27,11 @@ from tablegap.plans.staging import row_count, stage, union_all
 
 # Positions per unit of scaled gap. A gap of 1 then costs a hair over UNIT on either line, so that
 # a pair at distance 1 is never made.
-_POSITIONS = CROSSING + 4
+POSITIONS = CROSSING + 4
 
 # Two rows with null keys are not equal, so their cells are kept apart by side.
 _KEYLESS_SIDE = "if(x IS NULL, is_a, NULL) AS keyless_side"
-_PLACE = ("x", "y", "keyless_side")
+PLACE = ("x", "y", "keyless_side")
 
 # How a tolerance is spent: on the grid, in either direction, and on not quite finishing the flow.
 _GRID_SHARE = 0.4
@@ -41,15 +41,25 @@ _FLOW_SHARE = 0.19
 def numeric_matches(rows: DataFrame) -> DataFrame:
     """The pairs of an optimal matching: `scope`, `id_a`, `id_b` and `distance`."""
     rows = stage(rows)
-    placed = _placed(rows)
-    cells = tally(placed, _PLACE)
-    cell, at_most = [*_PLACE, "scope"], row_count(rows)
-    plan = _solve(uneven(cells)).selectExpr(*CELL, "surplus > 0 AS is_a", "traded", "crossed", _KEYLESS_SIDE)
+    placed = placed_rows(rows)
+    cells = tally(placed, PLACE)
+    return planned_pairs(placed, cells, _solve(uneven(cells)), row_count(rows))
+
+
+def planned_pairs(placed: DataFrame, cells: DataFrame, plan: DataFrame, at_most: int) -> DataFrame:
+    """The pairs of equal rows, and those that a `plan` for the uneven `cells` leads to."""
+    cell = [*PLACE, "scope"]
+    plan = plan.selectExpr(*CELL, "surplus > 0 AS is_a", "traded", "crossed", _KEYLESS_SIDE)
     quotas = join_on(cells, plan.drop("is_a"), cell, "left").selectExpr(
         *cell,
         "least(rows_a, rows_b) + coalesce(abs(traded), 0) AS used",
         "coalesce(abs(crossed), 0) AS crossing",
     )
+    return pairs_in_order(placed, quotas, cell, at_most)
+
+
+def pairs_in_order(placed: DataFrame, quotas: DataFrame, cell: Sequence[str], at_most: int) -> DataFrame:
+    """Pair `used` rows a side of each `cell`: the last `crossing` on the common line, and the others on their own."""
     travelling = (
         join_on(numbered(placed, [*CELL, "is_a"], ["id"], "copy", at_most), quotas, cell)
         .where("copy < used")
@@ -101,13 +111,13 @@ def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) ->
 def _score_parts(rows: DataFrame, tolerance: float) -> list[DataFrame]:
     """What a score adds up, the `usable` rows, and how much `more` the flow on the grid might gain."""
     rows = stage(rows)
-    cells = tally(_placed(rows), _PLACE)
+    cells = tally(placed_rows(rows), PLACE)
     paired, rest = "least(rows_a, rows_b) AS matched", uneven(cells)
     equal = cells.selectExpr("scope", paired, "matched AS exact_pairs", "rows_a AS usable_a", "rows_b AS usable_b")
     parts = [row_counts(rows), equal]
-    if step := int(_POSITIONS * tolerance * _GRID_SHARE):
+    if step := int(POSITIONS * tolerance * _GRID_SHARE):
         snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
-        cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), _PLACE)
+        cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), PLACE)
         parts.append(cells.selectExpr("scope", paired))
         bracketed, rest = _bracket_oversized(stage(_without_twins(uneven(cells))), tolerance * _FLOW_SHARE)
         parts += bracketed
@@ -125,9 +135,9 @@ def _bracket_oversized(rest: DataFrame, tolerance: float) -> tuple[list[DataFram
     return [close], join_on(rest, close, ["scope"], "left_anti")
 
 
-def _placed(rows: DataFrame) -> DataFrame:
+def placed_rows(rows: DataFrame) -> DataFrame:
     """Measurable rows with their position as `y`, and the number it stands for as `measure`."""
-    position = F.expr(f"bigint(rint((y - origin) / scale * {_POSITIONS}))")
+    position = F.expr(f"bigint(rint((y - origin) / scale * {POSITIONS}))")
     return measurable(rows).withColumns({"measure": F.col("y"), "y": position}).selectExpr("*", _KEYLESS_SIDE)
 
 
@@ -145,9 +155,9 @@ def _solve(rest: DataFrame) -> DataFrame:
             rest.where("x IS NOT NULL")
             .groupBy("x", "scope")
             .agg(F.expr("count(1) = 2 AND sum(surplus) = 0 AS alone"), F.expr("max(y) - min(y) AS gap"))
-            .where(f"alone AND 3 * gap <= {_POSITIONS}")
+            .where(f"alone AND 3 * gap <= {POSITIONS}")
         )
-        settled = ("surplus AS traded", "0L AS crossed", f"greatest(surplus, 0) * (gap / {_POSITIONS}) AS cost")
+        settled = ("surplus AS traded", "0L AS crossed", f"greatest(surplus, 0) * (gap / {POSITIONS}) AS cost")
         solved.append(join_on(rest, couples, ["x", "scope"]).selectExpr(*rest.columns, *settled))
         stretches, rest = split_lopsided(stage(join_on(rest, couples, ["x", "scope"], "left_anti")))
         if stretches is not None:

@@ -6,6 +6,7 @@ compared between matchers. `matched_distance` is the mean over the matched pairs
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ _SCORES = (
 )
 
 
+class Sale(NamedTuple):
+    """The outcome of an auction: scoped `matches`, and the `price` of every `id_b` that anybody could want."""
+
+    matches: DataFrame
+    prices: DataFrame
+
+
 def match_totals() -> list[Column]:
     """Aggregates over pairs. A pair at distance 1 counts as no match."""
     return [

@@ -52,7 +52,7 @@ def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False)
 
 def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFrame:
     """The pairs among `at_most` rows, which are read twice: `scope`, `id_a`, `id_b` and `distance`."""
-    cells = tally(rows, also=["min(if(is_a, id, NULL)) AS id_a", "min(if(is_a, NULL, id)) AS id_b"])
+    cells = cells_with_ids(rows)
     rest = uneven(cells)
     if greedy:
         plan = _greedy_plan(rest, row_count(cells))
@@ -60,6 +60,15 @@ def value_matches(rows: DataFrame, at_most: int, greedy: bool = False) -> DataFr
         plan = union_all(_plan_along(axis, part, row_count(cells)) for axis, part in _by_twin_axis(rest))
     else:
         plan = _optimal_plan(rest, row_count(cells))
+    return planned_pairs(rows, cells, plan, at_most)
+
+
+def cells_with_ids(rows: DataFrame) -> DataFrame:
+    return tally(rows, also=["min(if(is_a, id, NULL)) AS id_a", "min(if(is_a, NULL, id)) AS id_b"])
+
+
+def planned_pairs(rows: DataFrame, cells: DataFrame, plan: DataFrame, at_most: int) -> DataFrame:
+    """The pairs that a `plan` for the `cells_with_ids` leads to."""
     # Most cells hold one row a side at most. They know their ids, so their rows are not read again.
     couples = cells.where("rows_a = 1 AND rows_b = 1").selectExpr("scope", "id_a", "id_b", "0D AS distance")
     others = cells.where("rows_a != 1 OR rows_b != 1")

@@ -207,3 +207,17 @@ def check_auction(lots: Sequence, costs: np.ndarray, epsilon: float) -> None:
             profit[lot.id_a] = 1 - lot.distance - lot.price
     assert (price >= 0).all() and (profit >= -1e-9).all()
     assert (1 - costs - price[None, :] <= profit[:, None] + epsilon + 1e-9).all()
+
+
+def check_row_prices(lots: Iterable[Sequence], costs: np.ndarray, epsilon: float) -> float:
+    """Assert the same of an `(id_b, id_a, distance, price)` for every column; their score."""
+    lots = sorted(lots, key=lambda lot: lot[0])
+    assert [lot[0] for lot in lots] == list(range(costs.shape[1]))
+    assert all((distance, price) == (1, 0) for _, owner, distance, price in lots if owner is None)
+    pairs = [(owner, column, distance) for column, owner, distance, _ in lots if owner is not None]
+    profit, price = np.zeros(costs.shape[0]), np.array([lot[3] for lot in lots])
+    for owner, column, distance in pairs:
+        profit[owner] = 1 - distance - price[column]
+    assert (price >= 0).all() and (profit >= -epsilon - 1e-9).all()
+    assert (1 - costs - price[None, :] <= profit[:, None] + epsilon + 1e-9).all()
+    return check_matching(pairs, costs)

@@ -36,6 +36,18 @@ def test_optimal_matches(job, result, tables):
     assert all(row.dataset_distance == pytest.approx(score) for row in result)
 
 
+@for_job(register_numbers.auction_from_tables)
+def test_auction_prices_prove_both_scores(result, tables):
+    place_a, place_b = ({row[0]: place for place, row in enumerate(side)} for side in tables.register("row_id"))
+    size = max(len(place_a), len(place_b))
+    assert len(result) == 2 * len(place_b)
+    for metric, costs, column in (("value", value_costs, "birth_date"), ("numeric", numeric_costs, "income")):
+        rows = [row for row in result if row.metric == metric]
+        lots = [(place_b[row.id_b], place_a.get(row.id_a), row.distance, row.price) for row in rows]
+        score = brute_force.check_row_prices(lots, costs(*tables.register("occupation", column)), 1 / (size + 1))
+        assert all((row.size, row.dataset_distance) == (size, pytest.approx(score)) for row in rows)
+
+
 @for_job(register_values.value_matches_greedy, register_numbers.numeric_matches_greedy)
 def test_greedy_matches(job, result, tables):
     costs, *columns = MATCHED_ON[job]
