@@ -3,9 +3,13 @@
 On one line, two rows only pair once everything between them has paired up. Count A rows up and
 B rows down along the line: partners are then at the same *level* of that count. So even a line
 that holds most of the table falls apart into levels, which are matched independently.
-Where a key's line and the common one compete, pairs without a rival go first (see `numeric_rivals`).
+
+Where a key's line and the common one compete, the pairs within keys are guessed, the common line is matched around
+them, and the guess is checked and repaired (see `numeric_envy`). All pairs before the first mistake are final, and so
+are those without a rival (see `numeric_rivals`).
 """
 
+import math
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
@@ -17,6 +21,7 @@ from tablegap.functions.distances import gap_cost
 from tablegap.functions.keys import node_key
 from tablegap.graph.lines import as_lines
 from tablegap.matchers.edge_table import EDGE
+from tablegap.operators.numeric_envy import envied
 from tablegap.operators.numeric_rivals import ALONG, LINE, ROW, unrivalled_pairs, with_nearest
 from tablegap.operators.numeric_scale import measurable, on_both_lines
 from tablegap.plans.groups import has_group_over, shrink, split_groups
@@ -28,6 +33,9 @@ from tablegap.plans.tasks import Pack, per_group
 
 _LEVEL = ["level", *LINE]
 
+# A guess is repaired while that leaves at most this share of its mistakes.
+_WORTHWHILE_REPAIR = 0.7
+
 
 def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
     """The pairs of a greedy matching: `scope`, `id_a`, `id_b` and `distance`."""
@@ -43,9 +51,9 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
     while has_group_over(free, ["scope"], PIECE_ROWS.of(free)):
         decided, free = shrink(free, ["scope"], _take_in_parallel)
         taken += decided
-        if not has_group_over(free, ["scope"], TASK_ROWS.of(free)):
+        if not has_group_over(free, ["scope"], PIECE_ROWS.of(free)):
             break
-        # Where both kinds of pair take turns they must be swept in order, a task's worth at a time.
+        # Where guesses keep failing, a piece of the closest rows is swept in order before the next are tried.
         candidates = stage(_neighbours(_levelled(on_both_lines(free))))
         free = stage(join_on(free, stage(candidates.select("scope").distinct()), ["scope"], "left_semi"))
         free = take(_sweep(_next_in_line(free, candidates)))
@@ -53,13 +61,13 @@ def numeric_greedy_matches(rows: DataFrame) -> DataFrame:
 
 
 def _take_in_parallel(free: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The common line's pairs until a key interferes, then the unrivalled ones. A scope ends when a side runs out."""
-    common = stage(_common_pairs_in_time(free))
-    free = stage(_without(free, common))
+    """The pairs that are guessed rightly, then the unrivalled ones. A scope ends when a side runs out."""
+    guessed = stage(_rightly_guessed(free))
+    free = stage(_without(free, guessed))
     unrivalled = stage(unrivalled_pairs(free))
     free = _without(free, unrivalled)
     open_scopes = free.groupBy("scope").agg(F.expr("any(is_a) AND any(NOT is_a) AS open")).where("open")
-    return common.unionByName(unrivalled), join_on(free, stage(open_scopes), ["scope"], "left_semi")
+    return guessed.unionByName(unrivalled), join_on(free, stage(open_scopes), ["scope"], "left_semi")
 
 
 def _members(pairs: DataFrame, *kept: str) -> DataFrame:
@@ -75,19 +83,45 @@ def _levelled(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     return counted.withColumn("level", F.expr("level + int(NOT is_a)"))
 
 
-def _common_pairs_in_time(free: DataFrame) -> DataFrame:
-    """Match the common line as if there were no keys, and keep what comes before the first pair within a key.
+def _rightly_guessed(free: DataFrame) -> DataFrame:
+    """The pairs of a guess up to its first mistake. The first guess is that no more pairs form within keys."""
+    at_most, mistakes_before = row_count(free), math.inf
+    within_keys = free.limit(0).selectExpr("scope", "id AS id_a", "id AS id_b", "0D AS distance")
 
-    Both rows of that pair are *tempted*: their key holds a partner closer than the one that the common line gave them.
-    """
-    at_most = row_count(free)
-    line = on_both_lines(free).where("x IS NULL").withColumn("deadline", F.lit(1.0))
-    pairs = stage(_match_levels(_levelled(line, at_most), _LEVEL))
-    keyed = with_nearest(free.where("x IS NOT NULL"), at_most)
-    tempted = join_on(keyed, _members(pairs, "distance"), ROW, "left").where("nearest < coalesce(distance, 1)")
-    within_keys = with_nearest(tempted.select(*free.columns), at_most)
-    deadlines = stage(within_keys.groupBy("scope").agg(F.expr("min(nearest) AS deadline")))
-    return join_on(pairs, deadlines, ["scope"], "left").where("distance <= coalesce(deadline, 1)").drop("deadline")
+    def matched_alone(line: DataFrame) -> DataFrame:
+        return _match_levels(_levelled(line.withColumn("deadline", F.lit(1.0)), at_most), _LEVEL)
+
+    while True:
+        across = matched_alone(on_both_lines(_without(free, within_keys)).where("x IS NULL"))
+        guess = stage(union_all([within_keys.withColumn("is_within", F.lit(True)), across], pad=True))
+        rows = join_on(free, _members(guess, "distance AS got", "is_within"), ROW, "left").fillna(1.0, ["got"])
+        # Only a row that was kept off a line can be mistaken there.
+        tempted = with_nearest(rows.where("x IS NOT NULL"), at_most).where("nearest < got")
+        common = on_both_lines(rows).where("x IS NULL").withColumn("asks", F.col("is_within"))
+        mistakes = stage(envied(common.unionByName(tempted.select(*rows.columns, F.lit(True).alias("asks")))))
+        if not 0 < row_count(mistakes) <= _WORTHWHILE_REPAIR * mistakes_before:
+            first = stage(mistakes.groupBy("scope").agg(F.min("distance").alias("first")))
+            in_time = join_on(guess, first, ["scope"], "left").where("distance <= coalesce(first, 1)")
+            return in_time.select("scope", *EDGE)
+
+        mistakes_before = row_count(mistakes)
+        wronged = join_on(free, mistakes.where("x IS NOT NULL"), ROW, "left_semi")
+        added = stage(_closer_than_got(matched_alone(wronged), rows))
+        leaving = _members(added).unionByName(mistakes.where("x IS NULL").select(*ROW))
+        within_keys = stage(_untouched(within_keys, leaving).unionByName(added))
+
+
+def _closer_than_got(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    for side, test in (("id_a", "is_a"), ("id_b", "NOT is_a")):
+        had = rows.where(test).selectExpr("scope", f"id AS {side}", "got")
+        pairs = join_on(pairs, had, [side, "scope"]).where("distance < got").drop("got")
+    return pairs
+
+
+def _untouched(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    for side, test in (("id_a", "is_a"), ("id_b", "NOT is_a")):
+        pairs = join_on(pairs, rows.where(test).selectExpr("scope", f"id AS {side}"), [side, "scope"], "left_anti")
+    return pairs
 
 
 def _neighbours(levelled: DataFrame) -> DataFrame:
@@ -122,9 +156,9 @@ def _take_mutual_favourites(levelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _next_in_line(free: DataFrame, candidates: DataFrame) -> DataFrame:
-    """A task's worth of the rows that look closest, each with the nearest other as `deadline`."""
+    """A piece of the rows that look closest, each with the nearest other as `deadline`."""
     ranked = numbered(candidates, ["scope"], ["distance", "span", "id_a", "id_b"], "turn")
-    chosen = _members(ranked.where(f"2 * turn < {TASK_ROWS.of(free)}")).distinct()
+    chosen = _members(ranked.where(f"turn < {max(PIECE_ROWS.of(free) // 2, 1)}")).distinct()
     marked = join_on(free, chosen.withColumn("chosen", F.lit(True)), ROW, "left")
     waiting = with_nearest(on_both_lines(marked), row_count(free), eligible="chosen IS NULL").where("chosen")
     deadlines = waiting.groupBy(*ROW).agg(F.expr("min(nearest) AS deadline"))
