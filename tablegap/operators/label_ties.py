@@ -1,8 +1,8 @@
 """Choosing among equally good pairings of very many labels: each, in ascending order, takes the first partner it can.
 
 The cluster settles the pairs that every optimum has and drops those that none has. Only the pairs that really tie are
-left, and as the rule is sequential, one task per scope walks through them. Any choice of them is optimal if it leaves
-out only *spare* labels, whose price is zero. Labels that are left out later pair in ascending order, at no overlap.
+left. Any choice of them is optimal if it leaves out only *spare* labels, whose price is zero. Labels that are left out
+later pair in ascending order, at no overlap. The rule is sequential only among ties that bear on each other.
 """
 
 from collections import defaultdict
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.functions.keys import node_key
+from tablegap.graph.components import node_components
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.matchers.optimal import certain_and_tied
 from tablegap.plans.groups import has_group_over
 from tablegap.plans.joins import join_on
-from tablegap.plans.limits import TIED_PAIRS
+from tablegap.plans.limits import PIECE_ROWS, TIED_PAIRS
 from tablegap.plans.scans import Scan, running
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
@@ -27,7 +28,8 @@ def first_best_pairs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     certain, tied = map(stage, certain_and_tied(edges))
     if not row_count(tied):
         return certain
-    if has_group_over(tied, ["scope"], TIED_PAIRS.of(tied)):
+    tied = _in_blocks(tied)
+    if has_group_over(tied, ["problem"], TIED_PAIRS.of(tied)):
         raise ValueError(f"Too many pairs of labels tie. Ask for any best pairing, or raise {TIED_PAIRS.setting}.")
 
     open_labels = union_all(
@@ -43,11 +45,33 @@ def first_best_pairs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     marked = open_labels.join(link_ends(tied, "true AS is_tied").distinct(), "node", "left")
     counts = {"rank": Scan("sum", "1"), "idle_before": Scan("sum", "int(is_tied IS NULL)")}
     ranked = running(marked.withColumn("is_null", F.isnull("y")), ["scope", "side"], ["is_null", "y"], **counts)
-    described = with_node_facts(tied, stage(ranked.where("is_tied")), *counts).withColumn("problem", node_key())
+    described = with_node_facts(tied, stage(ranked.where("is_tied")), *counts)
     chosen = per_group(described, "problem", ["src_rank", "dst_rank"], _choose, "chosen boolean", row_count(tied))
     return certain.unionByName(chosen.where("chosen").select(*certain.columns))
 
 
+def _in_blocks(tied: DataFrame) -> DataFrame:
+    """Stage the tied pairs with the `problem` that they are walked through in.
+
+    Connected ties that can leave no label out are a block of their own, as in the Dulmage-Mendelsohn decomposition.
+    The others of a scope compete for what is left over, and stay together.
+    """
+    if not has_group_over(tied, ["scope"], min(PIECE_ROWS.of(tied), TIED_PAIRS.of(tied))):
+        return stage(tied.withColumn("problem", node_key()))
+    labels = link_ends(tied, "flow", is_source=("true", "false"), is_spare=("src_door != 0", "dst_door != 0"))
+    components = stage(node_components(tied))
+    spares_on_both_sides = "any(is_spare AND is_source) AND any(is_spare AND NOT is_source)"
+    closed = (
+        labels.groupBy("node", "is_source", "is_spare")
+        .agg(F.expr("sum(flow) > 0 AS is_paired"))
+        .join(components, "node")
+        .groupBy("component")
+        .agg(F.expr(f"if(every(is_paired) AND NOT ({spares_on_both_sides}), component, NULL) AS block"))
+    )
+    placed = join_on(join_on(tied, components.withColumnRenamed("node", "src"), ["src"]), closed, ["component"])
+    return stage(placed.select(*tied.columns, F.coalesce("block", node_key()).alias("problem")))
+
+
 class _Pairing:
     """A matching of the labels that are still there, which covers all of them that are not spare."""
 

@@ -34,7 +34,7 @@ PIECE_ROWS = Limit("spark.tablegap.pieceRows", 50_000)
 # The most links that one Python task holds (about 1 GB). Larger pieces stay distributed.
 TASK_ROWS = Limit("spark.tablegap.taskRows", 2_000_000)
 
-# The most tied pairs of labels that the sequential tie rule takes on. More are refused, never settled some other way.
+# The most tied pairs of labels that the tie rule takes on in one block. More are refused, never settled some other way.
 TIED_PAIRS = Limit("spark.tablegap.tiedPairs", 2_000_000)
 
 

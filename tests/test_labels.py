@@ -86,6 +86,20 @@ def test_more_ties_than_a_task_may_hold_are_refused(spark):
         label_mapping(rows, rows, "v", "w")
 
 
+@on_plans("many_labels")
+def test_the_bound_on_ties_applies_to_each_independent_block(spark):
+    def with_ties(rows):
+        return rows + [(100 + label // 2, label) for label in range(10, 50)]
+
+    cases, expected = [tuple(map(with_ties, case)) for case in CASES], []
+    for trial, case in enumerate(CASES):
+        side, mapping = brute_force.best_mapping(*case)
+        mapping |= {label: (label, True, 1) for label in range(10, 50)}
+        expected += [(trial, side, label, *outcome) for label, outcome in mapping.items()]
+    with settings(spark, {"spark.tablegap.tiedPairs": 49}):
+        assert bag(label_mapping(*case_tables(spark, cases, SCHEMA), "v", "w", ["trial"])) == bag(expected)
+
+
 @on_plans("usual")
 def test_a_surplus_label_becomes_null(spark):
     a = frame(spark, [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 2)], SCHEMA)
