@@ -5,8 +5,8 @@ quality that anyone can check with one join.
 
 A large sale opens with rounds of joins in which every id names a *reserve*: a profit or price that
 it is sure to get. Edges that cannot pay both reserves drop out, so the graph falls apart into many
-small sales, which run side by side for what is left. A sale that still fits no task is bid out by
-joins, under the same rules.
+small sales, which run side by side for what is left. A sale that still fits no task is bid out in
+halls, under the same rules (see `auction_halls`).
 """
 
 from collections import defaultdict
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablegap.graph.components import solve_components
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import UNIT
+from tablegap.matchers.auction_halls import bid_in_halls
 from tablegap.matchers.bounds import gain_elsewhere, without_bounds
 from tablegap.matchers.edge_table import EDGE, as_links, clean_edges, problem_size, scoped_edges
 from tablegap.matchers.optimal import with_gain
@@ -202,7 +203,7 @@ def _bid_until_quiet(queue: list, options: dict, share: list, partner: list, ste
 
 
 def _sell_distributed(links: DataFrame, final_step: int) -> DataFrame:
-    """`_sell_piece` by joins. A *holding* is a `src` and its `dst` with their shares, or one of them and nulls."""
+    """`_sell_piece` across the cluster."""
     bare, state = links.select(*ENDS, "gain"), LoopState()
     reserved = link_ends(links, reserve=("src_reserve", "dst_reserve")).where("reserve > 0")
     holdings = bare.selectExpr(*ENDS, "0L AS src_share", "0L AS dst_share").limit(0)
@@ -213,30 +214,7 @@ def _sell_distributed(links: DataFrame, final_step: int) -> DataFrame:
         left = holdings.join(unhappy, "src", "left").withColumn("src", F.expr("if(leaves, NULL, src)"))
         holdings = state.save(union_all([left, unhappy], pad=True).drop("leaves"))
         for buyer, seller in (ENDS, ENDS[::-1]):
-            while not holdings.where(F.isnull(seller)).isEmpty():
-                holdings = state.save(_bid_together(bare, holdings, buyer, seller, step))
+            holdings = bid_in_halls(bare, holdings, buyer, seller, step)
         if step <= final_step and reserved.join(link_ends(holdings), "node", "left_anti").isEmpty():
             break
     return links.join(holdings.selectExpr(*ENDS, "true AS owned", "dst_share AS price"), list(ENDS), "left")
-
-
-def _bid_together(links: DataFrame, holdings: DataFrame, buyer: str, seller: str, step: int) -> DataFrame:
-    """All buyers without a partner bid at once. Those that are outbid wait, and those with nothing to gain leave."""
-    held = holdings.where(F.isnotnull(seller))
-    options = join_on(links, holdings.where(F.isnull(seller)).select(buyer), [buyer], "left_semi")
-    priced = join_on(options, held.selectExpr(seller, f"{seller}_share AS asked"), [seller], "left")
-    worthwhile = priced.selectExpr(*ENDS, "gain", "gain - coalesce(asked, 0) AS value").where("value > 0")
-    bids = (
-        first_per_key(worthwhile, [buyer], [F.desc("value"), F.xxhash64(*ENDS)], 2)
-        .groupBy(buyer)
-        .agg(
-            F.expr(f"min_by({seller}, place) AS {seller}"),
-            F.expr(f"greatest(max(if(place = 2, value, 0)) - {step}, 0) AS {buyer}_share"),
-            F.expr("min_by(gain, place) AS gain"),
-        )
-        .withColumn(f"{seller}_share", F.expr(f"gain - {buyer}_share"))
-    )
-    contest = held.unionByName(bids.drop("gain"))
-    highest = F.expr(f"max(struct({seller}_share, {buyer}, {buyer}_share)) AS bid")
-    winners = contest.groupBy(seller).agg(highest).select(seller, "bid.*")
-    return union_all([winners, contest.select(buyer).dropna().join(winners, buyer, "left_anti")], pad=True)

@@ -1,9 +1,12 @@
 """Building small inputs and reading results. All rows built here are made up."""
 
+import logging
 import random
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from types import ModuleType
 
 import pyarrow as pa
 import pytest
@@ -41,6 +44,20 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def logged(module: ModuleType) -> Iterator[list[dict]]:
+    """The figures of each step that the module reports in this thread."""
+    handler, steps, thread = logging.Handler(), [], threading.get_ident()
+    handler.emit = lambda record: steps.append(record.args) if record.thread == thread else None
+    logger = logging.getLogger(module.__name__)
+    logger.setLevel(logging.INFO)
+    logger.addHandler(handler)
+    try:
+        yield steps
+    finally:
+        logger.removeHandler(handler)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

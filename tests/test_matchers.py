@@ -15,11 +15,12 @@ from tablegap import (
     optimal_matching,
     residual_edges,
 )
+from tablegap.matchers import auction_halls
 from tablegap.matchers.auction import contested_edges
 from tablegap.matchers.edge_table import scoped_edges
 from tablegap.matchers.optimal import with_gain
 from tests import brute_force
-from tests.helpers import NAN, bag, frame, grouped, on_plans
+from tests.helpers import NAN, bag, frame, grouped, logged, on_plans, settings
 
 SCHEMA = "id_a long, id_b long, distance double"
 BY = ["trial"]
@@ -114,6 +115,25 @@ def test_reserves_break_up_a_giant_sale(spark):
     brute_force.check_auction(auction_prices(table).collect(), brute_force.edge_costs(edges), 1 / 301)
 
 
+@pytest.mark.parametrize("lots", [20, 80])
+@on_plans("usual")
+def test_a_price_war_takes_few_passes_however_many_bids_it_has(spark, lots):
+    # One bidder too many must outbid the owner of every lot, again and again, before it gives up.
+    edges = [(a, b, 0.5) for a in range(lots + 1) for b in range(lots)]
+    limits = {f"spark.tablegap.{name}": len(edges) // 2 for name in ("taskRows", "pieceRows")}
+    with settings(spark, limits), logged(auction_halls) as passes:
+        sold = auction_prices(frame(spark, edges, SCHEMA)).collect()
+    brute_force.check_auction(sold, brute_force.edge_costs(edges), 1 / (lots + 2))
+    assert 0 < len(passes) <= 12
+
+
+@on_plans("distributed")
+def test_a_lot_with_more_bidders_than_a_task_holds_is_sold_too(spark):
+    edges = [(a, 0, 0.1) for a in range(300)] + [(0, 1, 0.9)]
+    sold = auction_prices(frame(spark, edges, SCHEMA), 0.01).collect()
+    brute_force.check_auction(sold, brute_force.edge_costs(edges), 0.01)
+
+
 @on_plans("distributed")
 def test_greedy_matching_ignores_row_order_and_plan(spark):
     edges = GRAPHS["stubborn"][0] + [(a + 100, b + 100, d) for a, b, d in path(300, lambda step: step / 1000)]

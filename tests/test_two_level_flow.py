@@ -1,16 +1,13 @@
 """Large networks are solved in blocks, exactly, and in turns that do not follow the number of blocks."""
 
-import logging
 import random
-import threading
-from contextlib import contextmanager
 
 import pytest
 
 from tablegap import Roles, dataset_distance, match_rows, optimal_matching
 from tablegap.graph import two_level_flow
 from tests import brute_force
-from tests.helpers import case_tables, frame, grouped, on_plans, settings
+from tests.helpers import case_tables, frame, grouped, logged, on_plans, settings
 
 ROLES = Roles(values=["v"], differences=["w"])
 SCHEMA = "v int, w double"
@@ -33,20 +30,6 @@ def check_optimal(spark, cases, piece_rows):
         brute_force.check_optimal([row[1:] for row in matches[trial]], brute_force.numeric_costs(*case))
 
 
-@contextmanager
-def logged_turns():
-    """The figures of each turn that this thread takes."""
-    handler, turns, thread = logging.Handler(), [], threading.get_ident()
-    handler.emit = lambda record: turns.append(record.args) if record.thread == thread else None
-    logger = logging.getLogger(two_level_flow.__name__)
-    logger.setLevel(logging.INFO)
-    logger.addHandler(handler)
-    try:
-        yield turns
-    finally:
-        logger.removeHandler(handler)
-
-
 @on_plans("usual")
 def test_ranges_reach_the_optimum_for_few_and_many_keys(spark):
     rng = random.Random(1)
@@ -57,7 +40,7 @@ def test_ranges_reach_the_optimum_for_few_and_many_keys(spark):
 @on_plans("usual")
 def test_units_cross_all_ranges_in_far_fewer_turns_than_there_are_ranges(spark):
     tables = case_tables(spark, [drifting_case(random.Random(2), 6000, 1, 5)], SCHEMA)
-    with settings(spark, {"spark.tablegap.pieceRows": 240}), logged_turns() as turns:
+    with settings(spark, {"spark.tablegap.pieceRows": 240}), logged(two_level_flow) as turns:
         in_ranges = dataset_distance(*tables, ROLES).first().distance
     assert in_ranges == pytest.approx(dataset_distance(*tables, ROLES).first().distance, abs=1e-12)
     assert turns[-1]["blocks"] >= 50 and turns[-1]["turn"] < turns[-1]["blocks"] / 2
@@ -71,7 +54,7 @@ def test_a_dense_component_takes_few_turns_whatever_its_size(spark, ids):
     rng, pairs = random.Random(ids), [(a, (7 * a + step) % ids) for a in range(ids) for step in range(30)]
     edges = [(a, b, (a % 5 + b % 7) / 20 + rng.choice([0, 0, 0, 0.01])) for a, b in pairs]
     limits = {"spark.tablegap.taskRows": 8 * ids, "spark.tablegap.pieceRows": 8 * ids}
-    with settings(spark, limits), logged_turns() as turns:
+    with settings(spark, limits), logged(two_level_flow) as turns:
         matches = optimal_matching(frame(spark, edges, "id_a long, id_b long, distance double")).collect()
     brute_force.check_optimal(matches, brute_force.edge_costs(edges))
     assert 0 < len(turns) <= 20 and all(max(turn["largest"], turn["chains"]) <= 8 * ids for turn in turns)
