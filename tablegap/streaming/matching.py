@@ -1,9 +1,13 @@
 """A greedy matching that follows a growing edge table."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegap.matchers.edge_table import EDGE, clean_edges, residual_edges
+from tablegap.graph.components import node_components
+from tablegap.graph.links import ENDS, with_node_facts
+from tablegap.matchers.edge_table import EDGE, as_links, clean_edges, residual_edges
 from tablegap.matchers.greedy import greedy_matching
 from tablegap.plans.joins import join_on
 from tablegap.plans.staging import row_count, scalar, stage, union_all
@@ -11,7 +15,8 @@ from tablegap.sources.stored_table import StoredTable
 
 _SCHEMA = "id_a bigint, id_b bigint, distance double"
 
-# Displaced rows are followed one step at a time while they are few and the trail is short.
+# Displaced rows are followed one step at a time while they are few and the trail is short. A long trail has its
+# component matched again, and a batch that upsets a large share of all pairs has everything matched again.
 _LOCAL_SHARE = 0.05
 _LOCAL_STEPS = 6
 
@@ -21,6 +26,7 @@ class GreedyTracker:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._edges = StoredTable(spark, f"{folder}/edges", _SCHEMA, ["id_a", "id_b"])
+        self._components = StoredTable(spark, f"{folder}/components", "node binary, component binary", ["node"])
         self.matching = StoredTable(spark, f"{folder}/matching", _SCHEMA, ["id_a"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -28,27 +34,55 @@ class GreedyTracker:
         arrived = stage(clean_edges(known.unionByName(batch.select(*EDGE))))
         self._edges.upsert(arrived, batch_id)
         stored = self.matching.read(before=batch_id)
-        pairs = _repaired(stored.where("id_b IS NOT NULL"), arrived, self._edges.read(before=batch_id + 1))
+        edges = self._edges.read(before=batch_id + 1)
+        pairs = self._repaired(stored.where("id_b IS NOT NULL"), arrived, edges, batch_id)
         ids = stored.select("id_a").union(arrived.select("id_a")).distinct()
         self.matching.upsert(join_on(ids.join(pairs, "id_a", "left"), stored, EDGE, "left_anti"), batch_id)
 
+    def _repaired(self, pairs: DataFrame, arrived: DataFrame, edges: DataFrame, batch_id: int) -> DataFrame:
+        """Make `pairs`, which were greedy until `arrived` came, greedy for all `edges`."""
+        pairs, suspects = stage(pairs), arrived
+        for step in count():
+            better = stage(_better_for_both(suspects, pairs))
+            if not row_count(better):
+                return pairs
+            if row_count(better) > _LOCAL_SHARE * row_count(pairs):
+                safe = pairs.where(F.col("distance") <= scalar(better, "min(distance)"))
+                return safe.unionByName(greedy_matching(residual_edges(edges, safe)))
+            if step == _LOCAL_STEPS:
+                return _rematched_by_component(pairs, better, edges, self._indexed(edges, batch_id))
+            winners = stage(greedy_matching(better))
+            displaced = stage(_touching(pairs, winners))
+            pairs = stage(residual_edges(pairs, winners).unionByName(winners))
+            # Only ids that have lost their partner can now prefer an edge that they did not before.
+            suspects = better.unionByName(_touching(edges, displaced)).distinct()
+
+    def _indexed(self, edges: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the stored `component` of each `node` up to date. Only edges that join two of them are worked on."""
+        known = self._components.read(before=batch_id)
+        ends = [f"coalesce({end}_component, {end}) AS {end}" for end in ENDS]
+        bridges = with_node_facts(_linked(edges), known, "component").selectExpr("scope", *ends).where("src != dst")
+        merged = stage(node_components(bridges.distinct()))
+        renaming = merged.where("node != component").selectExpr("node AS old", "component")
+        members = join_on(known.where("node != component").selectExpr("node", "component AS old"), renaming, ["old"])
+        self._components.upsert(merged.unionByName(members.drop("old")), batch_id)
+        return self._components.read(before=batch_id + 1)
+
+
+def _linked(edges: DataFrame) -> DataFrame:
+    return as_links(edges.withColumn("scope", F.lit(True)))
+
+
+def _rematched_by_component(pairs: DataFrame, better: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
+    """Redo the components that hold a `better` edge, each from its closest such edge on."""
+
+    def placed(some: DataFrame) -> DataFrame:
+        return join_on(_linked(some), components.withColumnRenamed("node", "src"), ["src"])
 
-def _repaired(pairs: DataFrame, arrived: DataFrame, edges: DataFrame) -> DataFrame:
-    """Make `pairs`, which were greedy until `arrived` came, greedy for all `edges`."""
-    pairs, suspects = stage(pairs), arrived
-    for step in range(_LOCAL_STEPS + 1):
-        better = stage(_better_for_both(suspects, pairs))
-        if not row_count(better):
-            return pairs
-        if step == _LOCAL_STEPS or row_count(better) > _LOCAL_SHARE * row_count(pairs):
-            break
-        winners = stage(greedy_matching(better))
-        displaced = stage(_touching(pairs, winners))
-        pairs = stage(residual_edges(pairs, winners).unionByName(winners))
-        # Only ids that have lost their partner can now prefer an edge that they did not before.
-        suspects = better.unionByName(_touching(edges, displaced)).distinct()
-    safe = pairs.where(F.col("distance") <= scalar(better, "min(distance)"))
-    return safe.unionByName(greedy_matching(residual_edges(edges, safe)))
+    upset = stage(placed(better).groupBy("component").agg(F.min("distance").alias("sound_to")))
+    safe = join_on(placed(pairs), upset, ["component"], "left").where("distance <= coalesce(sound_to, 1)")
+    safe, concerned = stage(safe.select(*EDGE)), join_on(placed(edges), upset, ["component"], "left_semi")
+    return safe.unionByName(greedy_matching(residual_edges(concerned.select(*EDGE), safe)))
 
 
 def _touching(edges: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablegap.jobs import clusterings, exports, streams
+from tablegap.matchers.greedy import greedy_matching
 from tablegap.operators.changes import CorrectedTable
 from tablegap.sources import stored_table
 from tablegap.sources.stored_table import StoredTable
+from tablegap.streaming import matching
 from tablegap.streaming.bounds import BoundsTracker
 from tablegap.streaming.csv_ingest import ingest_new_files
 from tablegap.streaming.drift import DailyDrift
@@ -148,6 +150,28 @@ def test_a_better_edge_displaces_a_whole_trail_of_matches(spark, tmp_path, trail
     brute_force.check_greedy(pairs, brute_force.edge_costs(batches[0] + batches[1]))
 
 
+def test_a_long_trail_has_only_its_own_component_matched_again(spark, tmp_path, monkeypatch):
+    def trail(first):
+        return [(first + (step + 1) // 2, first + step // 2, (step + 1) / 100) for step in range(9)]
+
+    def watched(edges):
+        seen.update(row.id_a for row in edges.collect())
+        return greedy_matching(edges)
+
+    seen, known, tracker = set(), [], GreedyTracker(spark, str(tmp_path))
+    monkeypatch.setattr(matching, "greedy_matching", watched)
+    monkeypatch.setattr(matching, "_LOCAL_STEPS", 1)
+    bystanders = [(n, n, 0.5) for n in range(20, 80)]
+    # The last batch joins two components that the stored index has apart, and upsets both.
+    batches = [trail(0)[1:] + trail(10)[1:] + bystanders, trail(0)[:1], [trail(10)[0], (14, 20, 0.085)]]
+    for batch_id, (batch, concerned) in enumerate(zip(batches, [range(80), range(5), range(10, 21)])):
+        seen.clear()
+        tracker(frame(spark, batch, "id_a long, id_b long, distance double"), batch_id)
+        known += batch
+        brute_force.check_greedy(tracker.matching.read().dropna().collect(), brute_force.edge_costs(known))
+        assert len(seen) > 3 and seen <= set(concerned)
+
+
 def test_a_restarted_sweep_scores_only_the_missing_runs(spark, data_dir, tmp_path):
     runs = [run.run_id for run, *_ in Tables(data_dir).comparisons("clustering", "cluster_outputs")]
     schema = "run_id bigint, noise_kind string, noise_level double, distance double"
