@@ -142,17 +142,26 @@ def label_distance(
 
 
 def numeric_score(
-    a: DataFrame, b: DataFrame, key: str, measure: str, tolerance: float = 0.0, by: Sequence[str] = ()
+    a: DataFrame,
+    b: DataFrame,
+    key: str,
+    measure: str,
+    tolerance: float = 0.0,
+    by: Sequence[str] = (),
+    replicas: bool = False,
 ) -> DataFrame:
     """The optimal score under the numeric metric, without the pairs.
 
     Returns `rows_a`, `rows_b`, `size`, `match_cost`, `distance`, and a `lower_bound` and
     `upper_bound` at most `tolerance` apart. A tolerance makes very large tables far cheaper.
+
+    With a tolerance and very many keys, `replicas` is cheaper still: keys are solved in independent
+    shares, and where the figures fall within the tolerance then depends on the size settings.
     """
     if not 0 <= tolerance <= 1:
         raise ValueError("tolerance must lie between 0 and 1.")
     _, rows = metric_rows(a, b, Roles(values=[key], differences=[measure]), by=by)
-    return numeric_bounds(rows, tolerance, by)
+    return numeric_bounds(rows, tolerance, by, replicas)
 
 
 def match_edges(

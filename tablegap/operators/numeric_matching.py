@@ -78,14 +78,14 @@ def numeric_scores(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored(_score_parts(rows, tolerance=0), by)
 
 
-def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) -> DataFrame:
+def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = (), replicas: bool = False) -> DataFrame:
     """Row counts, `size`, and bounds on the optimal score that are at most `tolerance` apart.
 
     Measures are snapped to a grid, after which most keys have twins. The flow problem then
     depends on the tolerance rather than on the number of rows. `match_cost` is its total for
     giving every row of the smaller side a partner, and `distance` the score that follows.
     """
-    totals = add_up(_score_parts(rows, tolerance), by).selectExpr(
+    totals = add_up(_score_parts(rows, tolerance, replicas), by).selectExpr(
         "*",
         "matched - exact_pairs - cost AS gain",
         "least(usable_a, usable_b) - exact_pairs AS unequal_pairs",
@@ -108,7 +108,7 @@ def numeric_bounds(rows: DataFrame, tolerance: float, by: Sequence[str] = ()) ->
     )
 
 
-def _score_parts(rows: DataFrame, tolerance: float) -> list[DataFrame]:
+def _score_parts(rows: DataFrame, tolerance: float, replicas: bool = False) -> list[DataFrame]:
     """What a score adds up, the `usable` rows, and how much `more` the flow on the grid might gain."""
     rows = stage(rows)
     cells = tally(placed_rows(rows), PLACE)
@@ -119,8 +119,10 @@ def _score_parts(rows: DataFrame, tolerance: float) -> list[DataFrame]:
         snapped = rest.withColumn("y", F.expr(f"(y + {step // 2}) div {step} * {step}"))
         cells = tally(snapped.selectExpr("*", "surplus > 0 AS is_a", "abs(surplus) AS copies"), PLACE)
         parts.append(cells.selectExpr("scope", paired))
-        bracketed, rest = _bracket_oversized(stage(_without_twins(uneven(cells))), tolerance * _FLOW_SHARE)
-        parts += bracketed
+        rest = stage(_without_twins(uneven(cells)))
+        if replicas:
+            bracketed, rest = _bracket_oversized(rest, tolerance * _FLOW_SHARE)
+            parts += bracketed
     return [*parts, _solve(rest).selectExpr("scope", "greatest(traded, 0) AS matched", "cost", "0D AS more")]
 
 

@@ -81,8 +81,9 @@ def test_replicas_bracket_keys_too_varied_to_have_twins(spark):
     case = [(key, rng.uniform(0, 6)) for key in range(700)], [(key, rng.uniform(0, 9)) for key in [*range(400)] * 2]
     tables = case_tables(spark, [case], SCHEMA)
     with settings(spark, {"spark.tablegap.pieceRows": 1000}):
-        score = numeric_score(*tables, "v", "w", tolerance=0.1).first()
+        score, in_ranges = (numeric_score(*tables, "v", "w", 0.1, replicas=wish).first() for wish in (True, False))
     on_grid = numeric_score(*tables, "v", "w", tolerance=0.1).first()
+    assert tuple(in_ranges) == pytest.approx(tuple(on_grid))
     assert score.lower_bound < on_grid.lower_bound <= brute_force.best_score(brute_force.numeric_costs(*case))
     assert on_grid.upper_bound < score.upper_bound <= score.lower_bound + 0.1
 
