@@ -119,7 +119,8 @@ def _window_starts(steps: DataFrame) -> DataFrame:
         reached = onward.selectExpr("conv", "next AS place", "true AS is_reached")
         further = steps.selectExpr("conv", "place AS next", "next AS after_next")
         joined = join_on(join_on(steps, reached, ["place", "conv"], "left"), further, ["next", "conv"], "left")
-        steps = state.save(joined.selectExpr("conv", "place", "after_next AS next", "is_start OR is_reached AS is_start"))
+        doubled = joined.selectExpr("conv", "place", "after_next AS next", "is_start OR is_reached AS is_start")
+        steps = state.save(doubled)
     return steps.where("is_start").select("conv", "place", "is_start")
 
 
@@ -222,3 +223,29 @@ def format_conversations(
             f"{loss_spans} AS loss_spans",
         )
     )
+
+
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Read formatted windows back, to audit that every turn and every target is in them exactly once.
+
+    Per `conv_id`: `n_turns`; `turns_sha256` of each role and text on lines of their own; `loss_chars` and `loss_sha256`
+    of all text under the loss masks; `formatted_chars`; and `n_windows`. The null id is one conversation, and no
+    windows give no rows. SHA-256 is sequential, so unlike formatting this holds each conversation in one row.
+    """
+    new_turns = F.filter(read_turns(F.col("text")), lambda _, place: place >= F.col("n_repeated"))
+    lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    targets = F.concat_ws("", read_targets(F.col("text"), F.col("loss_spans")))
+    read = F.sort_array(F.collect_list(F.struct("first_turn", lines.alias("lines"), targets.alias("targets"))))
+    return (
+        windows.groupBy("conv_id")
+        .agg(read.alias("read"), F.sum(F.length("text")).alias("formatted_chars"))
+        .selectExpr(
+            "conv_id",
+            "bigint(size(flatten(read.lines))) AS n_turns",
+            "sha2(concat_ws('', flatten(read.lines)), 256) AS turns_sha256",
+            "bigint(length(concat_ws('', read.targets))) AS loss_chars",
+            "sha2(concat_ws('', read.targets), 256) AS loss_sha256",
+            "formatted_chars",
+            "bigint(size(read)) AS n_windows",
+        )
+    )

@@ -51,7 +51,7 @@ class ExactDeduplicator:
     the SHA-256 key the state; fewer make it smaller and leave the decisions as they are.
 
     A null text is empty, and equals any text of white space. Repeated rows are copies like any other, a null id ranks
-    after all others, further columns are not read, and an empty table gives no rows.
+    after all others, further columns are not read, and an empty table gives no rows. Texts of any length count whole.
     """
 
     spark: SparkSession

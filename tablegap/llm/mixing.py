@@ -190,7 +190,8 @@ def mix_sources(
     `weights` maps sources to weights (0 if absent), or is a function of the list of sources in code point order. Null
     is a source too, and comes last. Each source gives its target, rounded to a word. A null or empty text has no words
     and is never taken. Repeated rows count as documents of their own, ids may be null, other columns do not matter, and
-    no rows give an empty mix. The same rows and seed give the same mix, however they are partitioned.
+    no rows give an empty mix. A very long text spans many blocks. The same rows and seed give the same mix, however
+    they are partitioned.
     """
     if share < 0 or min(max_epochs, block_words, shard_blocks) < 1 or not 0 <= seed < 2**32:
         raise ValueError("share must not be negative, seed must fit 32 bits, and the other numbers must be positive.")

@@ -314,7 +314,8 @@ def near_duplicate_groups(
 
     Returns one row per input row: its id, `n_shingles`, `component_id` (the smallest id reachable; null ranks last) and
     `kept` (it has that id). A text with fewer words than a shingle is one shingle. One that is null or has no words is
-    linked with nothing. Repeated rows get the same answer, other columns are left out, and no rows give no rows.
+    linked with nothing. Very long texts are compared whole. Repeated rows get the same answer, other columns are left
+    out, and no rows give no rows.
     """
     labelled = _components(docs, row_key(id_col, text_col), text_col, _criteria(shingle_words, similarity, index))
     return labelled.select(

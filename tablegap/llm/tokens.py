@@ -131,7 +131,7 @@ def token_pieces(
 
     Returns the id, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, which holds
     little-endian unsigned numbers of `id_bytes` bytes. A null or empty text gives one piece with the end id alone.
-    Every input row is treated on its own, whatever its id, and other columns are left out.
+    Every input row is treated on its own and whole, whatever its id and length, and other columns are left out.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

@@ -2,12 +2,13 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablegap.llm.chat import format_conversations, read_targets, read_turns
+from tablegap.llm.chat import conversation_digests, format_conversations, read_targets, read_turns
 from tablegap.llm.tokens import tokenizer_file
 from tests.helpers import bag, frame, grouped, on_plans
 from tests.llm.corpora import prose, with_clashing_columns
@@ -114,3 +115,14 @@ def test_the_budget_holds_under_a_real_tokenizer(spark):
     windows = read_back(spark, [(1, turn, "assistant", text, None) for turn, text in enumerate(texts)], budget=300)[1]
     assert len(windows) > 10 and any(window.n_repeated for window in windows)
     assert all(len(tokenizer.encode(window.text).ids) <= window.n_tokens <= 300 for window in windows)
+
+
+@on_plans("usual")
+def test_digests_count_repeated_history_only_once(spark):
+    turns = [("system", "be brief"), *((("user", "assistant")[n % 2], FRAGMENTS[n] * 3) for n in range(16))]
+    table = frame(spark, [(None, place, *turn, None) for place, turn in enumerate(turns)], TURNS)
+    [row] = conversation_digests(format_conversations(table, budget=120)).collect()
+    lines, replies = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[2::2])
+    assert row[:3] == (None, 17, sha256(lines.encode()).hexdigest()) and row.n_windows > 5
+    assert row[3:5] == (len(replies), sha256(replies.encode()).hexdigest())
+    assert conversation_digests(format_conversations(table.limit(0))).collect() == []

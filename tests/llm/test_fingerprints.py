@@ -95,3 +95,34 @@ def test_every_row_gets_the_fingerprint_of_its_text(spark):
     assert bag(documents(spark, rows).select("doc_id", fingerprint("text"))) == bag(expected)
     assert compare(spark, [(None, ""), ("", "a"), ("a", "b")]) == [1, 0, 0]
     assert documents(spark, []).select(fingerprint("text")).collect() == []
+
+
+def plain_likeness(one, other):
+    def by_block_size(printed):
+        block, fine, coarse = printed.split(":")
+        return {int(block): fine, 2 * int(block): coarse}
+
+    def score(first, second):
+        run = max(1, min(4, -(-min(len(first), len(second)) // 4)))
+        if not any(first[start : start + run] in second for start in range(len(first) - run + 1)):
+            return 0
+        edits = list(range(len(second) + 1))
+        for done, letter in enumerate(first, 1):
+            above, edits = edits, [done]
+            for place, facing in enumerate(second):
+                edits.append(min(edits[-1] + 1, above[place + 1] + 1, above[place] + (letter != facing)))
+        return 1 - edits[-1] / max(len(first), len(second))
+
+    ours, theirs = by_block_size(one), by_block_size(other)
+    return max([float(one == other), *(score(ours[size], theirs[size]) for size in ours.keys() & theirs.keys())])
+
+
+@on_plans("usual")
+def test_likeness_equals_a_plain_edit_distance(spark):
+    pairs = []
+    for rng in map(random.Random, range(150)):
+        text = prose(rng, words := rng.choice([1, 4, 30, 400]))
+        changed = f"{edited(rng, text, rng.randint(0, words // 4))} {prose(rng, rng.randint(0, words))}".strip()
+        pairs.append([fingerprint_bytes(each.encode()) for each in (text, changed)])
+    expected = [plain_likeness(*pair) for pair in pairs]
+    assert len(set(expected)) > 30 and compare(spark, pairs, of_texts=False) == pytest.approx(expected)

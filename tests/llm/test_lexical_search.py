@@ -75,7 +75,8 @@ def test_ranks_equal_scoring_every_pair_on_odd_rows(spark, block_terms):
     items = [(number, prose(rng, rng.randint(1, 40))) for number in range(20)]
     items += [items[0], (0, "ba ba BA"), (30, docs[0][1]), (31, "A B c9 éé"), (32, "unheard"), (33, "?!")]
     items += [row[:2] for row in odd_documents()]
-    with settings(spark, {"spark.tablegap.queryTerms": block_terms, "spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
+    small = {"spark.tablegap.queryTerms": block_terms, "spark.sql.execution.arrow.maxRecordsPerBatch": 25}
+    with settings(spark, small):
         found = search_documents(documents(spark, docs).repartition(2), item_table(spark, items))
     assert found.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
     assert bag(found) == bag(rank_one_by_one(docs, items))
