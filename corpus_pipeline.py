@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last return the
-columns that they were given, including any of the caller's own. A null text counts as empty, ids may be null or
-repeated, and no rows give no rows.
+columns that they were given, including any of the caller's own. Texts of any length are read whole, a null text
+counts as empty, ids may be null or repeated, and no rows give no rows.
 """
 
 import argparse
