@@ -25,8 +25,6 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     options = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "3", "spark.driver.memory": "4g"}
-    # Jobs this short never repay the JVM's optimising compiler.
-    options["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session("local[8]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
