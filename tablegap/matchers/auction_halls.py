@@ -2,8 +2,7 @@
 
 A bidder goes to the hall of its lot, or of the lot that it wants most, and brings the best value that it sees in any
 other. Prices only rise, so that value can only be too high, and bids that respect it stay sound. A price war thus runs
-on inside a hall until everyone would rather bid elsewhere, and a pass is needed only to change halls. The lots are dealt
-out anew each time.
+on inside a hall until everyone would rather bid elsewhere, and a pass is needed only to change halls.
 
 The sides take turns as `buyer` and `seller`. A *holding* is a `src` and its `dst` with their shares of the gain, or one
 of them and nulls.
@@ -13,7 +12,6 @@ import logging
 import math
 from collections import defaultdict
 from functools import partial
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,17 +36,17 @@ def bid_in_halls(links: DataFrame, holdings: DataFrame, buyer: str, seller: str,
     """
     names = dict(zip((buyer, seller, f"{buyer}_share", f"{seller}_share"), _HOLDING))
     links, holdings = links.withColumnsRenamed(names), holdings.withColumnsRenamed(names)
-    state, waiting_at_start, passes = LoopState(), math.inf, count()
+    state, waiting_at_start = LoopState(), math.inf
     while waiting := holdings.where("seller IS NULL").count():
         _LOG.info("%(waiting)d bidders are waiting at a step of %(step)d.", {"waiting": waiting, "step": step})
         if waiting <= waiting_at_start / 2:
             holdings, waiting_at_start = holdings.withColumn("in_zone", F.lit(False)), waiting
         with temporary_stages():
-            holdings = state.save(_one_pass(links, holdings, step, next(passes)))
+            holdings = state.save(_one_pass(links, holdings, step))
     return holdings.select(*_HOLDING).toDF(*names)
 
 
-def _one_pass(links: DataFrame, holdings: DataFrame, step: int, seed: int) -> DataFrame:
+def _one_pass(links: DataFrame, holdings: DataFrame, step: int) -> DataFrame:
     """Buyers that end up outbid wait for the next pass, and those with nothing to gain leave."""
     held = holdings.where("seller IS NOT NULL").select(*_HOLDING)
     bidders = holdings.where("seller IS NULL OR in_zone").selectExpr("buyer", "seller AS owned")
@@ -57,7 +55,7 @@ def _one_pass(links: DataFrame, holdings: DataFrame, step: int, seed: int) -> Da
         .selectExpr("buyer", "seller", "gain", "gain - coalesce(seller_share, 0) AS value", "seller <=> owned AS owns")
         .where("value > 0 OR owns")
     )
-    contest = union_all([held, _bids(options, step, seed), options.selectExpr("seller", "true AS in_zone")], pad=True)
+    contest = union_all([held, _bids(options, step), options.selectExpr("seller", "true AS in_zone")], pad=True)
     winners = (
         contest.groupBy("seller")
         .agg(F.expr("max(struct(seller_share, buyer, buyer_share)) AS bid"), F.expr("any(in_zone) AS in_zone"))
@@ -68,12 +66,12 @@ def _one_pass(links: DataFrame, holdings: DataFrame, step: int, seed: int) -> Da
     return union_all([winners, buyers.join(winners, "buyer", "left_anti")], pad=True)
 
 
-def _bids(options: DataFrame, step: int, seed: int) -> DataFrame:
+def _bids(options: DataFrame, step: int) -> DataFrame:
     """The winning bids of as few halls as will fit. If one lot draws more bidders than any holds, each bids once."""
     tasks = row_count(options) / TASK_ROWS.of(options)
     halls = math.isqrt(int(tasks)) + 1
     while halls <= 4 * tasks + 1:
-        inside = stage(_at_home(options.withColumn("hall", F.pmod(F.xxhash64("seller", F.lit(seed)), F.lit(halls)))))
+        inside = stage(_at_home(options.withColumn("hall", F.pmod(F.xxhash64("seller"), F.lit(halls)))))
         if not has_group_over(inside, ["hall"], TASK_ROWS.of(options)):
             sold = per_group(inside, "hall", ["buyer", "seller"], partial(_bid_in_hall, step=step), "price long")
             return sold.where("price > 0").selectExpr("buyer", "seller", "gain - price", "price").toDF(*_HOLDING)
