@@ -21,7 +21,7 @@ from tablegap.plans.staging import stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
 # About so many arcs of a node come close enough to being used that they enter an outline.
-_CONTESTED_ARCS = 3
+_CONTESTED_ARCS = 4
 
 
 def _solve_piece(pack: Pack) -> tuple[np.ndarray, ...]:
