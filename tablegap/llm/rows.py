@@ -42,10 +42,10 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stage_bucketed(frame: DataFrame, key: str) -> DataFrame:
+def stage_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like `stage`, but the copy can be grouped by `key` without a shuffle. Its catalog entry is dropped at once."""
     spark, name = frame.sparkSession, f"tablegap_{uuid.uuid4().hex}"
-    writer = frame.write.format("parquet").bucketBy(min(shuffle_partitions(frame), _MOST_TABLE_BUCKETS), key)
+    writer = frame.write.format("parquet").bucketBy(min(buckets, _MOST_TABLE_BUCKETS), key)
     writer.saveAsTable(name, path=scratch_path(spark, "bucketed"))
     try:
         return spark.table(name)

@@ -120,7 +120,8 @@ class WordBlocks:
         self.id_field = texts.schema["id"]
         packed = StructType.fromDDL("sizes binary, slots binary, words binary, n_words long")
         blocks = texts.mapInArrow(gather, StructType([StructField("ids", ArrayType(self.id_field.dataType)), *packed]))
-        self._blocks = stage_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        self._blocks = stage_bucketed(numbered, "block", shuffle_partitions(texts))
         requests = scalar(self._blocks, "coalesce(sum(n_words), 0)")
         self._buckets = max(shuffle_partitions(texts), requests // BUCKET_WORDS.of(texts))
 

@@ -1,8 +1,8 @@
 """Exchange clustering (Kneser and Ney, 1993), run in parallel as by Uszkoreit and Brants (2008).
 
 The items to cluster are numbered *units*, which are dealt out to *shards* in turn. The counts of which unit stands
-before and after which form a matrix, stored as one *tile* per pair of shards. The classes are a table with a row per
-shard that is joined to the tiles, so only the matrix of class bigrams ever reaches the driver.
+before and after which form a matrix, stored as one *tile* per pair of shards and side. The classes are a table with a
+row per shard that is joined to the tiles, so only the matrix of class bigrams ever reaches the driver.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.llm.batches import pack_numbers, portions, run_bounds, tally, unpack_numbers
-from tablegap.llm.rows import shuffle_partitions, stage_bucketed
+from tablegap.llm.rows import stage_bucketed
 from tablegap.plans.limits import Limit
 from tablegap.plans.staging import scalar, stage
 
@@ -28,6 +28,7 @@ PARTIAL_CONTEXTS = "strip long, cells binary, counts binary"
 # Unit 0 is the end of a text, which also precedes the first word. It is alone in class 0.
 END = 0
 
+_AFTER, _BEFORE = 0, 1
 _CLASS = np.dtype("<u2")
 _UNITS_PER_SHARD = 16_384
 _UNITS_PER_CALL = 1024
@@ -38,8 +39,8 @@ _ROUNDING = 1e-6
 class Sharding(NamedTuple):
     """Unit u is row u // `shards` of shard u % `shards`.
 
-    A *cell* numbers one count by its shard, its neighbour's shard, its row, the neighbour's side and the neighbour's
-    row. Partial counts are added up in *strips* of a few tiles, so that no task gets all contexts of a frequent unit.
+    A *cell* numbers one count by its shard, its neighbour's shard and side, its row, and its neighbour's row.
+    Partial counts are added up in *strips* of a few tiles, so that no task gets all contexts of a frequent unit.
     """
 
     units: int
@@ -48,22 +49,27 @@ class Sharding(NamedTuple):
     @classmethod
     def of(cls, units: int, frame: DataFrame) -> "Sharding":
         """An odd number of shards keeps all of them busy while only every second unit moves."""
-        return cls(units, min(max(shuffle_partitions(frame), units // _UNITS_PER_SHARD) | 1, units))
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        return cls(units, max(min(cores - 1, units // _UNITS_PER_CALL), units // _UNITS_PER_SHARD) | 1)
 
     @property
-    def rows(self) -> int:
-        return -(-self.units // self.shards)
+    def row_bits(self) -> int:
+        return (self.units // self.shards).bit_length()
 
     @property
-    def tile_cells(self) -> int:
-        return 2 * self.rows**2
+    def tile_bits(self) -> int:
+        return 2 * self.row_bits
+
+    @property
+    def strip_bits(self) -> int:
+        return self.tile_bits + math.isqrt(self.shards).bit_length()
 
     def units_in(self, shard: int) -> np.ndarray:
         return np.arange(shard, self.units, self.shards)
 
 
 class _Profiles(NamedTuple):
-    """Per unit of a shard: its `own` class, how often each class stands `after` and `before` it, and it after itself."""
+    """Per unit of a shard: its `own` class, how often each class is `after` and `before` it, and its `loops`."""
 
     shard: int
     own: np.ndarray
@@ -72,9 +78,9 @@ class _Profiles(NamedTuple):
     loops: np.ndarray
 
 
-def _in_rows(cells: np.ndarray, counts: np.ndarray, cells_per_row: int, name: str) -> pa.RecordBatch:
-    """Ascending cells, packed by the gaps between them."""
-    row, within = np.divmod(cells, cells_per_row)
+def _in_rows(cells: np.ndarray, counts: np.ndarray, bits: int, name: str) -> pa.RecordBatch:
+    """Ascending cells, packed by the gaps between them. A row has those that differ only in their last `bits`."""
+    row, within = cells >> bits, cells & (2**bits - 1)
     bounds = run_bounds(row)
     gaps = [pack_numbers(np.diff(within[first:end], prepend=0)) for first, end in pairwise(bounds)]
     amounts = [pack_numbers(counts[first:end]) for first, end in pairwise(bounds)]
@@ -85,22 +91,18 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(unpack_numbers(row["cells"])[0]), unpack_numbers(row["counts"])[0]
 
 
-def _strip_cells(sharding: Sharding) -> int:
-    return math.isqrt(sharding.shards) * sharding.tile_cells
-
-
 def count_contexts(streams: Iterable[np.ndarray], sharding: Sharding) -> Iterator[pa.RecordBatch]:
     """`PARTIAL_CONTEXTS` for the bigrams within each of these runs of units."""
     parts = []
     for row, shard in (np.divmod(stream, sharding.shards) for stream in streams):
-        own = shard * sharding.shards * sharding.tile_cells + row * 2 * sharding.rows
-        neighbour = shard * sharding.tile_cells + row
-        parts += own[:-1] + neighbour[1:], own[1:] + sharding.rows + neighbour[:-1]
-    cells, strip = np.concatenate(parts), _strip_cells(sharding)
+        own = (2 * sharding.shards * shard << sharding.tile_bits) + (row << sharding.row_bits)
+        neighbour = (2 * shard << sharding.tile_bits) + row
+        parts += own[:-1] + neighbour[1:], own[1:] + neighbour[:-1] + (_BEFORE << sharding.tile_bits)
+    cells, strip = np.concatenate(parts), sharding.strip_bits
     parts.clear()
     cells.sort()
     while len(cells):
-        some, cells = np.split(cells, [np.searchsorted(cells, (cells[0] // strip + 1) * strip)])
+        some, cells = np.split(cells, [np.searchsorted(cells, ((cells[0] >> strip) + 1) << strip)])
         yield _in_rows(*tally(some), strip, "strip")
 
 
@@ -108,28 +110,30 @@ def merge_contexts(partial: DataFrame, sharding: Sharding) -> DataFrame:
     """Add partial counts up to staged tiles."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (cells, counts), strip = np.empty((2, 0), np.int64), _strip_cells(sharding)
+        (cells, counts), strip = np.empty((2, 0), np.int64), sharding.strip_bits
         for batch in portions(batches, 1 << 20, "cells"):
             rows = batch.to_pylist()
             new_cells, new_counts = zip(*map(_unpacked, rows))
-            cells = np.concatenate([cells, *(row["strip"] * strip + some for row, some in zip(rows, new_cells))])
+            cells = np.concatenate([cells, *(row["strip"] << strip | some for row, some in zip(rows, new_cells))])
             order = np.argsort(cells, kind="stable")
             starts = run_bounds(cells[order])[:-1]
             cells, counts = cells[order[starts]], np.add.reduceat(np.concatenate([counts, *new_counts])[order], starts)
             # The last strip may go on in the next portion.
-            if closed := np.searchsorted(cells, rows[-1]["strip"] * strip):
-                yield _in_rows(cells[:closed], counts[:closed], sharding.tile_cells, "tile")
+            if closed := np.searchsorted(cells, rows[-1]["strip"] << strip):
+                yield _in_rows(cells[:closed], counts[:closed], sharding.tile_bits, "tile")
             cells, counts = cells[closed:], counts[closed:]
         if len(cells):
-            yield _in_rows(cells, counts, sharding.tile_cells, "tile")
+            yield _in_rows(cells, counts, sharding.tile_bits, "tile")
 
     in_order = partial.repartition("strip").sortWithinPartitions("strip")
     tiles = in_order.mapInArrow(add_up, "tile long, cells binary, counts binary").selectExpr(
-        f"tile div {sharding.shards} AS shard", f"tile % {sharding.shards} AS neighbours", "cells", "counts"
+        f"tile div {2 * sharding.shards} AS shard",
+        f"tile div 2 % {sharding.shards} AS neighbours",
+        *("tile % 2 AS side", "cells", "counts"),
     )
     # A shard learns its own classes with the tile that it shares with itself, so an empty one is added.
-    own = partial.sparkSession.range(sharding.shards).selectExpr("id AS shard", "id AS neighbours")
-    return stage_bucketed(tiles.unionByName(own, allowMissingColumns=True), "shard")
+    own = partial.sparkSession.range(sharding.shards).selectExpr("id AS shard", "id AS neighbours", f"{_AFTER}L AS side")
+    return stage_bucketed(tiles.unionByName(own, allowMissingColumns=True), "shard", 2 * sharding.shards)
 
 
 def _per_shard(
@@ -143,19 +147,19 @@ def _per_shard(
     """The columns that `use` makes of each shard's profiles under the `assigned` classes."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, loops = np.zeros((sharding.rows, 2, classes), np.int64), np.zeros(sharding.rows)
+        rows = len(sharding.units_in(0))
+        sums, loops = np.zeros((2, rows, classes), np.int64), np.zeros(rows)
         for tile in (row for batch in batches for row in batch.to_pylist()):
             class_of, is_own = np.frombuffer(tile["classes"], _CLASS), tile["shard"] == tile["neighbours"]
             if is_own:
                 shard, own = tile["shard"], class_of
             if tile["cells"]:
                 cells, counts = _unpacked(tile)
-                row_and_side, neighbour = np.divmod(cells, sharding.rows)
-                np.add.at(sums.ravel(), row_and_side * classes + class_of[neighbour], counts)
-                looped = row_and_side == 2 * neighbour if is_own else slice(0)
-                loops[neighbour[looped]] = counts[looped]
-        after, before = sums[: len(own)].swapaxes(0, 1)
-        yield pa.record_batch(use(_Profiles(shard, own, after, before, loops[: len(own)])))
+                row, neighbour = cells >> sharding.row_bits, cells & (2**sharding.row_bits - 1)
+                np.add.at(sums[tile["side"]].ravel(), row * classes + class_of.take(neighbour), counts)
+                if is_own:
+                    loops[row[row == neighbour]] = counts[row == neighbour]
+        yield pa.record_batch(use(_Profiles(shard, own, *sums[:, : len(own)], loops[: len(own)])))
 
     theirs = assigned.selectExpr("shard AS neighbours", "classes")
     joined = tiles.join(F.broadcast(theirs) if sharding.units <= BROADCAST_UNITS.of(tiles) else theirs, "neighbours")
@@ -170,7 +174,7 @@ def _class_bigrams(tiles: DataFrame, assigned: DataFrame, sharding: Sharding, cl
         np.add.at(matrix, shard.own, shard.after)
         return {"place": np.flatnonzero(matrix), "count": matrix[matrix > 0]}
 
-    parts = _per_shard(tiles, assigned, sharding, classes, count, "place long, count long")
+    parts = _per_shard(tiles.where(f"side = {_AFTER}"), assigned, sharding, classes, count, "place long, count long")
     place, total = (column.to_numpy() for column in parts.groupBy("place").sum("count").toArrow())
     return np.bincount(place, total, classes**2).reshape(classes, classes).astype(float)
 
