@@ -1,5 +1,6 @@
 """Reading Arrow batches of text inside a task, in portions of bounded size."""
 
+import ctypes
 import struct
 import sys
 from collections.abc import Iterable, Iterator
@@ -88,6 +89,13 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would otherwise keep their peak beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], most_bytes: int = _PORTION_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -96,8 +104,7 @@ def portions(
         starts = raw_bytes(batch[column])[1][:-1]
         for first, end in pairwise(run_bounds(starts // most_bytes)):
             yield batch.slice(first, end - first)
-        # Workers are reused, and would otherwise hold on to their peak beside the executor's heap.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

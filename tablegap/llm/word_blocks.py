@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tablegap.llm.batches import Words, cut_bytes, pack_numbers, portions, raw_bytes, run_bounds, unpack_numbers
+from tablegap.llm.batches import (
+    Words,
+    cut_bytes,
+    pack_numbers,
+    portions,
+    raw_bytes,
+    release_memory,
+    run_bounds,
+    unpack_numbers,
+)
 from tablegap.llm.rows import prefer_small_batches, shuffle_partitions, stage_bucketed
 from tablegap.plans.limits import Limit
 from tablegap.plans.staging import scalar, union_all
@@ -29,6 +38,7 @@ BLOCK_WORDS = Limit("spark.tablegap.blockWords", 3_000_000)
 # There are enough buckets that each is asked for about this many words at most.
 BUCKET_WORDS = Limit("spark.tablegap.bucketWords", 1_000_000)
 
+_PORTION_BYTES = 1 << 20
 _POSITIONS_PER_PASSAGE = 300_000
 _NUMBER = np.dtype(">i8")
 
@@ -63,17 +73,19 @@ def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, bucket[order]
 
 
-def _block_row(ids: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
-    """Frequent words get the low slots, which compress best."""
-    coded = pa.chunked_array([pa.DictionaryArray.from_arrays(part.codes, part.distinct) for part in parts])
-    coded = coded.unify_dictionaries().combine_chunks()
+def _block_row(texts: list[pa.RecordBatch], parts: list[pa.DictionaryArray]) -> pa.RecordBatch:
+    """Empty both lists into a block. Frequent words get the low slots, which compress best."""
+    ids, sizes = pa.concat_batches(texts).columns
+    coded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+    texts.clear()
+    parts.clear()
+    release_memory()
     codes = coded.indices.to_numpy()
     frequent_first = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
-    sizes = np.concatenate([np.bincount(part.rows, minlength=len(some)) for some, part in zip(ids, parts)])
     return pa.record_batch(
         {
-            "ids": pa.ListArray.from_arrays([0, len(sizes)], pa.concat_arrays(ids)),
-            "sizes": [pack_numbers(sizes)],
+            "ids": pa.ListArray.from_arrays([0, len(sizes)], ids),
+            "sizes": [pack_numbers(sizes.to_numpy())],
             "slots": [pack_numbers(np.argsort(frequent_first).astype(np.uint32)[codes])],
             "words": [_pack(coded.dictionary.take(frequent_first))],
             "n_words": [len(coded.dictionary)],
@@ -106,16 +118,18 @@ class WordBlocks:
         most = BLOCK_WORDS.of(texts)
 
         def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, parts = [], []
-            for batch in portions(batches):
-                # A slice would keep the texts of its whole batch in memory.
-                ids.append(batch["id"].take(np.arange(len(batch))))
-                parts.append(split(batch["text"]))
-                if sum(map(len, ids)) + sum(len(part.codes) for part in parts) >= most:
-                    yield _block_row(ids, parts)
-                    ids, parts = [], []
-            if ids:
-                yield _block_row(ids, parts)
+            held, parts = [], []
+            for batch in portions(batches, _PORTION_BYTES):
+                words = split(batch["text"])
+                # A slice of the ids would keep the texts of its whole batch in memory.
+                ids, sizes = batch["id"].take(np.arange(len(batch))), np.bincount(words.rows, minlength=len(batch))
+                held.append(pa.record_batch({"id": ids, "size": sizes}))
+                parts.append(pa.DictionaryArray.from_arrays(words.codes, words.distinct))
+                if sum(map(len, [*held, *parts])) >= most:
+                    yield _block_row(held, parts)
+            if held:
+                yield _block_row(held, parts)
+            release_memory()
 
         self.id_field = texts.schema["id"]
         packed = StructType.fromDDL("sizes binary, slots binary, words binary, n_words long")
@@ -202,7 +216,8 @@ class WordBlocks:
             order = _by_bucket(words, buckets)[0]
             arrived = map(_unpack, parcels.sort_by("bucket")["values"].to_pylist())
             by_slot = pa.chunked_array(arrived, pa.binary()).combine_chunks().take(np.argsort(order))
-            pa.default_memory_pool().release_unused()
-            return pa.Table.from_batches(read(words, by_slot, _passages(block)))
+            result = pa.Table.from_batches(read(words, by_slot, _passages(block)))
+            release_memory()
+            return result
 
         return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)

@@ -93,13 +93,15 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def count_contexts(streams: Iterable[np.ndarray], sharding: Sharding) -> Iterator[pa.RecordBatch]:
     """`PARTIAL_CONTEXTS` for the bigrams within each of these runs of units."""
-    parts = []
-    for row, shard in (np.divmod(stream, sharding.shards) for stream in streams):
+    runs = [stream.astype(np.min_scalar_type(sharding.units)) for stream in streams]
+    bounds = np.cumsum([0, *(len(run) - 1 for run in runs)])
+    sides = np.empty((2, bounds[-1]), np.int64)
+    for run, (first, end) in zip(runs, pairwise(bounds)):
+        row, shard = np.divmod(run.astype(np.int64), sharding.shards)
         own = (2 * sharding.shards * shard << sharding.tile_bits) + (row << sharding.row_bits)
         neighbour = (2 * shard << sharding.tile_bits) + row
-        parts += own[:-1] + neighbour[1:], own[1:] + neighbour[:-1] + (_BEFORE << sharding.tile_bits)
-    cells, strip = np.concatenate(parts), sharding.strip_bits
-    parts.clear()
+        sides[:, first:end] = own[:-1] + neighbour[1:], own[1:] + neighbour[:-1] + (_BEFORE << sharding.tile_bits)
+    cells, strip = sides.ravel(), sharding.strip_bits
     cells.sort()
     while len(cells):
         some, cells = np.split(cells, [np.searchsorted(cells, ((cells[0] >> strip) + 1) << strip)])
@@ -132,7 +134,8 @@ def merge_contexts(partial: DataFrame, sharding: Sharding) -> DataFrame:
         *("tile % 2 AS side", "cells", "counts"),
     )
     # A shard learns its own classes with the tile that it shares with itself, so an empty one is added.
-    own = partial.sparkSession.range(sharding.shards).selectExpr("id AS shard", "id AS neighbours", f"{_AFTER}L AS side")
+    shards = partial.sparkSession.range(sharding.shards)
+    own = shards.selectExpr("id AS shard", "id AS neighbours", f"{_AFTER}L AS side")
     return stage_bucketed(tiles.unionByName(own, allowMissingColumns=True), "shard", 2 * sharding.shards)
 
 
