@@ -263,9 +263,9 @@ def cluster_units(tiles: DataFrame, sharding: Sharding, classes: int, tolerance:
     shards = tiles.sparkSession.range(sharding.shards).toDF("shard")
     assigned = stage(shards.withColumn("classes", first_classes("shard")))
     bigrams = _class_bigrams(tiles, assigned, sharding, classes)
-    enough, swept, gained = tolerance * bigrams.sum(), [(part, _FIRST_PARTS) for part in range(_FIRST_PARTS)], math.inf
+    enough, gained = tolerance * bigrams.sum(), math.inf
     while gained > enough:
-        waiting, swept, gained = swept[::-1], [], 0.0
+        waiting, gained = [(part, _FIRST_PARTS) for part in reversed(range(_FIRST_PARTS))], 0.0
         while waiting:
             part, parts = waiting.pop()
             moved = stage(_exchange(tiles, assigned, sharding, bigrams, part, parts))
@@ -274,7 +274,5 @@ def cluster_units(tiles: DataFrame, sharding: Sharding, classes: int, tolerance:
                 assigned, bigrams, gained = moved, recounted, gained + gain
             elif parts < sharding.units and scalar(moved, "sum(gain)") > enough:
                 waiting += (part + parts, 2 * parts), (part, 2 * parts)
-                continue
-            swept.append((part, parts))
     rows = assigned.select("shard", F.posexplode(listed("classes")).alias("row", "word_class"))
     return rows.selectExpr(f"bigint(row) * {sharding.shards} + shard AS unit", "word_class"), bigrams
