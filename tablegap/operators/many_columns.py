@@ -15,6 +15,7 @@ from tablegap.operators.pools import ARC, Layout, pairs_by_blocks, pairs_by_pool
 from tablegap.operators.prepare import check_pair, select_columns
 from tablegap.operators.selection import checked_sides
 from tablegap.operators.sides import plain_names, stack, tally
+from tablegap.operators.sure_pairs import settle_sure_pairs
 from tablegap.plans.joins import join_on, pair_join
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.roles import Roles
@@ -54,16 +55,19 @@ def mixed_distance(
     """
     rows, layout = _comparable_rows(a, b, Roles.of(roles), tolerance)
     columns = layout.columns
-    # Equal rows may pair first only without a cut-off, which would break the triangle inequality.
+    # Equal rows and sure pairs may go first only without a cut-off, which would break the triangle inequality.
     equal = "least(rows_a, rows_b)" if max_differing is None else "0L"
     cells = tally(rows, columns).selectExpr("*", f"{equal} AS pairs")
     rest = cells.withColumns({name: F.expr(f"{name} - pairs") for name in ("rows_a", "rows_b")})
-    flows = least_cost_flow(_network(_groups(rest, columns), layout, max_differing))
+    groups = _groups(rest, columns)
+    sure, groups = settle_sure_pairs(groups, layout) if max_differing is None else ([], groups)
+    flows = least_cost_flow(_network(groups, layout, max_differing))
 
     missing = " + ".join(["0", *(f"int({number} IS NULL)" for number in layout.numbers)])
     parts = [
         cells.selectExpr("rows_a", "rows_b", f"pairs * (1 - ({missing}) / {len(columns)}) AS gain", "pairs"),
         flows.selectExpr("if(src_supply > 0, flow, 0) AS pairs", f"pairs - flow * (cost / {UNIT}) AS gain"),
+        *(part.selectExpr("pairs", f"pairs * (1 - cost / {UNIT}) AS gain") for part in sure),
     ]
     totals = union_all(parts, pad=True).selectExpr(*[f"coalesce(sum({n}), 0) AS {n}" for n in parts[0].columns])
     error = f"pairs * {len(layout.numbers) / len(columns) / layout.steps}D / greatest(size, 1)"
@@ -97,7 +101,8 @@ def _comparable_rows(a: DataFrame, b: DataFrame, roles: Roles, tolerance: float)
     for number in layout.numbers:
         span = difference_scale(a, b, number).first()
         offset = F.expr(finite(number)) - (span.scale and min(span.min_a, span.min_b))
-        rows = rows.withColumn(number, F.rint(offset / span.scale * layout.steps).cast("long"))
+        # Halves always go up, so that no gap between the tables exceeds a full column.
+        rows = rows.withColumn(number, F.floor(offset / span.scale * layout.steps + 0.5))
     for label in labels:
         labelled = stage(rows.withColumn("x", F.col(names[0])).withColumnRenamed(label, "y"))
         rows = aligned_rows(labelled, ties=roles.label_ties).drop("x").withColumnRenamed("y", label)

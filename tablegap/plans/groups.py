@@ -31,14 +31,16 @@ def split_groups(frame: DataFrame, keys: Sequence[str], rows: int) -> tuple[Data
     return join_on(frame, large, keys, "left_anti"), stage(join_on(frame, large, keys, "left_semi"))
 
 
-def shrink(frame: DataFrame, keys: Sequence[str], reduction: Reduction) -> tuple[list[DataFrame], DataFrame]:
+def shrink(
+    frame: DataFrame, keys: Sequence[str], reduction: Reduction, down_to: int | None = None
+) -> tuple[list[DataFrame], DataFrame]:
     """Repeat `reduction`, which splits rows into decided and open ones, while that pays.
 
-    Returns what each pass decided, and the staged rest. It stops once all groups are small.
-    Only the latest rest is kept, so a reduction must stage what it decides.
+    Returns what each pass decided, and the staged rest. It stops once no group has more rows than `down_to`, which is
+    a piece by default. Only the latest rest is kept, so a reduction must stage what it decides.
     """
     frame, decided, shrinking, state = stage(frame), [], True, LoopState()
-    while shrinking and has_group_over(frame, keys, PIECE_ROWS.of(frame)):
+    while shrinking and has_group_over(frame, keys, PIECE_ROWS.of(frame) if down_to is None else down_to):
         settled, rest = reduction(frame)
         decided.append(settled)
         before, frame = row_count(frame), state.save(rest)

@@ -1,11 +1,16 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tablegap import Roles, mixed_distance, wide_edges
+from tablegap.functions.keys import node_key
+from tablegap.graph.market import UNIT
+from tablegap.operators.pools import Layout
+from tablegap.operators.sure_pairs import settle_sure_pairs
 from tests import brute_force
-from tests.helpers import NAN, bag, case_tables, category, measure, on_plans
+from tests.helpers import NAN, bag, case_tables, category, frame, grouped, measure, on_plans
 
 COLUMNS = ["p", "q", "r", "s", "t"]
 
@@ -84,3 +89,46 @@ def test_mixed_roles_are_bracketed(spark, tolerance):
     score = mixed_distance(*tables, roles, tolerance=tolerance).first()
     assert score.distance - tolerance <= score.lower_bound <= brute_force.best_score(total / 5)
     assert score.distance + tolerance >= score.upper_bound >= brute_force.best_score(total / 5)
+
+
+def damaged_copy(rng, steps):
+    """Rows of two rare values, a common one and a grid point, and a copy with a third of its fields drawn anew."""
+
+    def row():
+        return category(rng, 30), category(rng, 8), category(rng, 2), category(rng, steps + 1)
+
+    a = [row() for _ in range(rng.randint(1, 8))]
+    b = [tuple(rng.choice([old, old, new]) for old, new in zip(own, row())) for own in a if rng.random() < 0.9]
+    return a + a[: rng.randrange(3)], b + b[: rng.randrange(3)]
+
+
+def best_grid_gain(a, b, steps):
+    def gain(one, other):
+        near = 0 if None in (one[3], other[3]) else 1 - abs(one[3] - other[3]) / steps
+        return (sum(x == y for x, y in zip(one[:3], other)) + near) / 4
+
+    return brute_force.best_gain(np.array([[gain(one, other) for other in b] for one in a])) if a and b else 0
+
+
+@on_plans("usual")
+def test_sure_pairs_lose_nothing_and_settle_much(spark):
+    rng, layout = random.Random(3), Layout(["p", "q", "r"], ["s"], 10)
+    cases = [damaged_copy(rng, layout.steps) for _ in range(400)]
+    rows = [
+        (scope, *row, sign > 0, sign * copies)
+        for scope, case in enumerate(cases)
+        for sign, side in zip((1, -1), case)
+        for row, copies in Counter(side).items()
+    ]
+    groups = frame(spark, rows, "scope int, p int, q int, r int, s long, is_a boolean, supply long")
+    groups = groups.withColumn("node", node_key("is_a", *layout.columns))
+    sure, rest = settle_sure_pairs(groups, layout)
+    sure, rest = [pair for part in sure for pair in part.collect()], grouped(rest, "scope").values()
+
+    def side(left, is_a):
+        return [(row.p, row.q, row.r, row.s) for row in left if row.is_a == is_a for _ in range(abs(row.supply))]
+
+    gained = sum(pair.pairs * (1 - pair.cost / UNIT) for pair in sure)
+    gained += sum(best_grid_gain(side(left, True), side(left, False), layout.steps) for left in rest)
+    assert gained == pytest.approx(sum(best_grid_gain(*case, layout.steps) for case in cases), abs=1e-9)
+    assert sum(pair.pairs for pair in sure) > sum(len(b) for _, b in cases) / 3
