@@ -14,13 +14,19 @@ from tablegap.plans.staging import row_count, stage
 from tablegap.plans.tasks import Pack, Routine, per_group
 
 
-def _first_nodes(pack: Pack) -> tuple:
-    src, dst = pack.codes(*ENDS)
-    root = np.arange(max(src.max(), dst.max()) + 1)
+def component_roots(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
+    """Inside a task, for each node the smallest one connected to it."""
+    root = np.arange(node_count)
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _first_nodes(pack: Pack) -> tuple:
+    src, dst = pack.codes(*ENDS)
+    root = component_roots(src, dst, max(src.max(), dst.max()) + 1)
     first_row = np.unique(src, return_index=True)[1]
     return (pack.take("src", first_row[root[src]]),)
 

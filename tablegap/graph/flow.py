@@ -3,6 +3,8 @@
 Arcs have a `capacity` and the `src_supply` and `dst_supply` of their nodes (see `market`).
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,16 @@ from pyspark.sql import functions as F
 from tablegap.graph.blocks import in_blocks
 from tablegap.graph.components import solve_components
 from tablegap.graph.distributed_flow import finish_flow
+from tablegap.graph.islands import UNDERCUTS, flow_by_islands
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import trading_nodes
 from tablegap.graph.price_phases import clear_market
 from tablegap.graph.price_search import Arcs
 from tablegap.graph.two_level_flow import AMPLE, flow_in_blocks, link, trading_link
 from tablegap.plans.groups import has_group_over, shrink
+from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS, TASK_ROWS
-from tablegap.plans.staging import stage, union_all
+from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.plans.tasks import Pack, per_group
 
 # About so many arcs of a node come close enough to being used that they enter an outline.
@@ -31,11 +35,25 @@ def _solve_piece(pack: Pack) -> tuple[np.ndarray, ...]:
     return flow, *price[ends]
 
 
-def _solve_distributed(arcs: DataFrame) -> DataFrame:
-    """Solve components that no task can hold. Where that is due to their arcs and not their nodes, few turns do."""
+def _solve_by_paths(arcs: DataFrame) -> DataFrame:
+    return finish_flow(arcs.selectExpr("*", "0L AS flow", "0L AS src_price", "0L AS dst_price"))
+
+
+def _solve_by_islands(arcs: DataFrame) -> DataFrame:
+    """A component that islands cannot finish takes the slow way, which needs none."""
+    solved = stage(flow_by_islands(arcs))
+    stuck = stage(solved.where(UNDERCUTS).select("component").distinct())
+    if not row_count(stuck):
+        return solved
+    finished = _solve_by_paths(join_on(arcs, stuck, ["component"], "left_semi"))
+    return join_on(solved, stuck, ["component"], "left_anti").unionByName(finished)
+
+
+def _solve_distributed(arcs: DataFrame, if_sparse: Callable[[DataFrame], DataFrame] = _solve_by_islands) -> DataFrame:
+    """Solve components that no task can hold: in blocks if that is due to their arcs and not their nodes."""
     nodes = stage(link_ends(arcs, "scope", "component", supply=("src_supply", "dst_supply")).distinct())
     if has_group_over(nodes, ["component"], TASK_ROWS.of(arcs) // _CONTESTED_ARCS):
-        return finish_flow(arcs.selectExpr("*", "0L AS flow", "0L AS src_price", "0L AS dst_price"))
+        return if_sparse(arcs)
     way = link(*ENDS, "cost", f"least(capacity, {AMPLE})", "-cost", *["0L"] * 4)
     ways = arcs.selectExpr("scope", *ENDS, "struct(*) AS arc", f"array({way}) AS links")
     trades = nodes.selectExpr("scope", "node AS src", f"array({trading_link('node', 'supply')}) AS links")
@@ -72,7 +90,8 @@ def _level_piece(pack: Pack) -> tuple[np.ndarray]:
 
 
 def _level_distributed(arcs: DataFrame) -> DataFrame:
-    return _solve_distributed(arcs.selectExpr("*", "0L AS cost"))
+    # Without costs all arcs tie, so islands would not stay apart.
+    return _solve_distributed(arcs.selectExpr("*", "0L AS cost"), _solve_by_paths)
 
 
 def _fix_lopsided_nodes(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
