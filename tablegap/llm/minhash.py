@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tablegap.llm.batches import split_words, tally
+from tablegap.llm.batches import places_in_runs, split_words, tally
 
 # An odd multiplier that spreads a number over all 64 bits.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -41,6 +42,36 @@ def shared_counts(shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
 
 
+class OverlapIndex:
+    """Counts exactly what a shingle set shares with each of many sets that are much alike.
+
+    A set is indexed by its *departures* from what most of them hold: the shingles that it adds and those that it lacks.
+    So a common template costs nothing per pair.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        shingles, holders = tally(np.concatenate(sets))
+        self._common = shingles[2 * holders > len(sets)]
+        departures = [self._departures(own) for own in sets]
+        self._counts = np.array([len(own) for own in departures])
+        self._shingles = np.concatenate(departures)
+        self._owners = np.repeat(np.arange(len(sets), dtype=np.int32), self._counts)[np.argsort(self._shingles)]
+        self._shingles.sort()
+
+    def _departures(self, shingles: np.ndarray) -> np.ndarray:
+        return np.setxor1d(shingles, self._common, assume_unique=True)
+
+    def shared_counts(self, shingles: np.ndarray) -> np.ndarray:
+        """How many of `shingles` each indexed set holds."""
+        own = self._departures(shingles)
+        first = self._shingles.searchsorted(own)
+        hits = self._shingles.searchsorted(own, "right") - first
+        alike = np.bincount(self._owners[np.repeat(first, hits) + places_in_runs(hits)], minlength=len(self.sizes))
+        in_only_one = len(own) + self._counts - 2 * alike
+        return (len(shingles) + self.sizes - in_only_one) // 2
+
+
 @dataclass(frozen=True)
 class HammingIndex:
     """Signatures of `chunks * chunk_symbols` minima, 16 bits of each, and keys that find all close pairs of them.
@@ -64,6 +95,10 @@ class HammingIndex:
     def symbols(self) -> int:
         return self.chunks * self.chunk_symbols
 
+    @property
+    def key_count(self) -> int:
+        return self.chunks * comb(self.chunk_symbols, self.chunk_errors)
+
     @property
     def radius(self) -> int:
         return self.chunks * (self.chunk_errors + 1) - 1

@@ -5,13 +5,16 @@ Only the groups are wanted, so pairs are never listed:
 1. Documents with the same set become one *node*, and nodes that share an index key form a *bucket*.
 2. Each node is compared with the bucket leader that it meets most often, and with that leader's other followers. This
    joins most of a large group of near copies at linear cost.
-3. Buckets that still hold several groups are searched in full, in tiles, but only across groups. A large one first
-   loses the nodes that have too much text of their own to be like any other, such as those that just share a passage.
-4. Texts are compared in *meetings* of bounded size, which return just enough links to connect what is similar.
+3. Nodes that keep meeting many other groups, such as pages made from one template, form the *crowd*. It is dealt into
+   large *wards*, and a node goes once to each ward that it shares a bucket with, however many buckets that is.
+4. Buckets that still hold several groups are searched in full, in tiles, but only across groups and not within the
+   crowd. Like the crowd, a large one first loses the nodes that have too much text of their own to be like any other,
+   such as those that just share a passage.
+5. Texts are compared in *meetings* of bounded size, which return just enough links to connect what is similar.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tablegap.graph.components import node_components
 from tablegap.llm.batches import cut_bytes, portions, raw_bytes, run_bounds, whole_groups
-from tablegap.llm.minhash import SYMBOL, HammingIndex, shared_counts, shingle_sets
+from tablegap.llm.minhash import SYMBOL, HammingIndex, OverlapIndex, shared_counts, shingle_sets
 from tablegap.llm.rows import narrow, prefer_small_batches, row_key, take_rows, text_of
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import Limit
@@ -37,6 +40,13 @@ TILE_NODES = Limit("spark.tablegap.tileNodes", 1_000)
 # Shingles that the guests of one meeting bring, roughly.
 MEETING_SHINGLES = Limit("spark.tablegap.meetingShingles", 100_000)
 
+# Shingles that the nodes of one ward hold, roughly. Its guests bring as many again to each of its meetings.
+WARD_SHINGLES = Limit("spark.tablegap.wardShingles", 2_000_000)
+
+# A bucket with more groups than this is busy. A node is of the crowd if one in so many of its keys is.
+BUSY_GROUPS = Limit("spark.tablegap.busyGroups", 32)
+_KEYS_PER_BUSY_KEY = 12
+
 # What a node weighs in a meeting besides its shingles, so that short texts do not crowd one either.
 _NODE_WEIGHT = 200
 _NODES_PER_ENVOY = 16
@@ -51,6 +61,9 @@ class _Criteria(NamedTuple):
     def read(self, signatures: pa.Array) -> np.ndarray:
         return raw_bytes(signatures)[0].view(SYMBOL).reshape(-1, self.index.symbols)
 
+    def is_similar(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return shared * self.similarity.denominator >= (both_sizes - shared) * self.similarity.numerator
+
 
 def _sketch(texts: DataFrame, criteria: _Criteria) -> DataFrame:
     """Per row: the size of its shingle set, a 128-bit `digest` of the set, and its `signature`."""
@@ -101,9 +114,9 @@ def _with_leaders(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.join(followed, "node").withColumn("weight", F.col("n_shingles") + _NODE_WEIGHT)
 
 
-def _deal(guests: DataFrame) -> DataFrame:
+def _deal(guests: DataFrame, room: Limit = MEETING_SHINGLES) -> DataFrame:
     """Give each guest a `meeting`. A `host` holds as many as the weight of its guests needs."""
-    meetings = F.ceil(F.sum("weight") / MEETING_SHINGLES.of(guests)).alias("meetings")
+    meetings = F.ceil(F.sum("weight") / room.of(guests)).alias("meetings")
     crowded = narrow(guests.groupBy("host").agg(meetings).where("meetings > 1"))
     drawn = F.pmod(F.xxhash64(*guests.columns), F.coalesce("meetings", F.lit(1)))
     return join_on(guests, crowded, ["host"], "left").withColumn("meeting", F.xxhash64("host", drawn))
@@ -119,15 +132,19 @@ def _first_meetings(suspects: DataFrame) -> DataFrame:
 
 
 def _undecided_buckets(grouped: DataFrame) -> DataFrame:
-    """The buckets that hold several groups, with the `largest`, and how many tiles they need `down` and `across`."""
+    """The buckets that hold several `groups`, with the `largest`, and the tiles that they need `down` and `across`."""
     side = TILE_NODES.of(grouped)
     return narrow(
         grouped.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("sum(count) AS total"), F.expr("max(count) AS most"), F.expr("max_by(group, count) AS largest"))
-        .where("most < total")
-        .selectExpr("bucket", "largest", f"ceil((total - most) / {side}) AS down", f"ceil(total / {side}) AS across")
+        .agg(
+            F.expr("count(*) AS groups"),
+            F.expr("max_by(group, count) AS largest"),
+            F.expr(f"ceil((sum(count) - max(count)) / {side}) AS down"),
+            F.expr(f"ceil(sum(count) / {side}) AS across"),
+        )
+        .where("groups > 1")
     )
 
 
@@ -146,16 +163,60 @@ def loners(crowd: DataFrame, shingle_words: int, similarity: Fraction) -> DataFr
     return join_on(held, shared, ["shingle"], "left").groupBy("node").agg(F.expr(too_few)).where("is_alone")
 
 
-def _open_members(grouped: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
-    """The members of `_undecided_buckets`, with their columns. Those of several tiles are cleared of `loners`."""
-    undecided = _undecided_buckets(grouped)
+def _without_loners(nodes: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
+    compared = texts.join(narrow(nodes.select("node", "group").distinct()), "node")
+    alone = narrow(loners(compared, criteria.shingle_words, criteria.similarity))
+    return stage(nodes.join(alone, "node", "left_anti"))
+
+
+def _crowd(grouped: DataFrame, undecided: DataFrame, criteria: _Criteria) -> DataFrame:
+    """The nodes that are in many busy buckets, outside the largest group. Tiles would compare them again and again."""
+    busy = undecided.where(f"groups > {BUSY_GROUPS.of(grouped)}")
+    return (
+        join_on(grouped, busy, ["bucket"])
+        .where("group != largest")
+        .groupBy("node", "group")
+        .count()
+        .where(f"count * {_KEYS_PER_BUSY_KEY} >= {criteria.index.key_count}")
+        .drop("count")
+    )
+
+
+def _ward_meetings(crowd: DataFrame, members: DataFrame) -> DataFrame:
+    """Who attends which `meeting`, so that of any two in a bucket and not in one group, one `is_guest` of the other.
+
+    Nodes with the same `senior` live in the same wards. Of two wards, the lighter one does the visiting.
+    """
+    dealt = _deal(crowd.selectExpr("node", "group", "weight", "senior AS host"), WARD_SHINGLES)
+    homes = stage(dealt.selectExpr("node", "group", "weight", "meeting AS ward"))
+    ranks = homes.groupBy("ward").agg(F.expr("struct(sum(weight) AS weight, ward) AS rank"))
+    residents = members.join(narrow(join_on(homes, ranks, ["ward"])), "node")
+    wards = residents.groupBy("bucket", F.expr("rank AS host_rank")).agg(
+        F.expr("IF(min(group) = max(group), min(group), NULL) AS only_group")
+    )
+    visits = (
+        join_on(residents, wards, ["bucket"])
+        .where("rank <= host_rank AND NOT group <=> only_group")
+        .selectExpr("node", "group", "weight", "host_rank.ward AS host")
+    )
+    guests = stage(_deal(stage(visits.distinct()), WARD_SHINGLES))
+    hosts = join_on(guests.selectExpr("host AS ward", "meeting").distinct(), homes, ["ward"])
+    present = ["meeting", "node", "group"]
+    return (
+        guests.selectExpr(*present, "true AS visits")
+        .union(hosts.selectExpr(*present, "false AS visits"))
+        .groupBy(*present)
+        .agg(F.expr("bool_or(visits) AS is_guest"), F.expr("bool_or(NOT visits) AS is_host"))
+    )
+
+
+def _open_members(grouped: DataFrame, undecided: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
+    """The members of the `undecided` buckets, with their columns. Those of several tiles are cleared of `loners`."""
     ordinary = join_on(grouped, undecided.where("across = 1"), ["bucket"])
     if undecided.where("across > 1").isEmpty():
         return ordinary
-    crowded = stage(join_on(grouped, undecided.where("across > 1"), ["bucket"], "left_semi"))
-    crowd = texts.join(narrow(crowded.select("node", "group").distinct()), "node")
-    alone = narrow(loners(crowd, criteria.shingle_words, criteria.similarity))
-    hopeful = stage(crowded.join(alone, "node", "left_anti"))
+    tiled = stage(join_on(grouped, undecided.where("across > 1"), ["bucket"], "left_semi"))
+    hopeful = _without_loners(tiled, texts, criteria)
     return ordinary.unionByName(join_on(hopeful, _undecided_buckets(hopeful), ["bucket"]))
 
 
@@ -227,21 +288,46 @@ def _merge_similar(groups: np.ndarray, signatures: np.ndarray, sets: list[np.nda
         others = others[criteria.index.is_close(signatures[one], signatures[others])]
         if len(others):
             shared = shared_counts(sets[one], [sets[other] for other in others])
-            union = sizes[one] + sizes[others] - shared
-            linked = others[shared * criteria.similarity.denominator >= union * criteria.similarity.numerator]
+            linked = others[criteria.is_similar(shared, sizes[one] + sizes[others])]
             groups[np.isin(groups, groups[linked])] = groups[one]
 
 
-def _regroup(nodes: DataFrame, attendance: DataFrame, texts: DataFrame, criteria: _Criteria) -> DataFrame:
-    """Hold the meetings, and give all `nodes` whose groups turn out to be linked the same `group`."""
+def _merge_in_ward(
+    groups: np.ndarray,
+    signatures: np.ndarray,
+    sets: list[np.ndarray],
+    criteria: _Criteria,
+    is_guest: np.ndarray,
+    is_host: np.ndarray,
+) -> None:
+    """Like `_merge_similar`, for the pairs of a guest and a host, most of which are close but not similar."""
+    hosts = np.flatnonzero(is_host)
+    overlaps = OverlapIndex([sets[host] for host in hosts])
+    for guest in np.flatnonzero(is_guest):
+        if (is_apart := groups[hosts] != groups[guest]).any():
+            shared = overlaps.shared_counts(sets[guest])
+            similar = hosts[is_apart & criteria.is_similar(shared, len(sets[guest]) + overlaps.sizes)]
+            if len(linked := similar[criteria.index.is_close(signatures[guest], signatures[similar])]):
+                groups[np.isin(groups, groups[linked])] = groups[guest]
+
+
+def _regroup(
+    nodes: DataFrame, attendance: DataFrame, texts: DataFrame, criteria: _Criteria, merge: Callable = _merge_similar
+) -> DataFrame:
+    """Hold the meetings, and give all `nodes` whose groups turn out to be linked the same `group`.
+
+    `merge` also gets, by name, any columns that `attendance` has besides `meeting`, `node` and `group`.
+    """
+    roles = attendance.drop("meeting", "node", "group").columns
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(portions(batches), "meeting"):
-            sets, signatures = shingle_sets(batch["text"], criteria.shingle_words), criteria.read(batch["signature"])
-            before = batch["group"].to_numpy()
-            after = before.copy()
+            sets = [own for part in portions([batch]) for own in shingle_sets(part["text"], criteria.shingle_words)]
+            signatures, before = criteria.read(batch["signature"]), batch["group"].to_numpy()
+            after, flags = before.copy(), {role: batch[role].to_numpy(zero_copy_only=False) for role in roles}
             for first, end in pairwise(bounds):
-                _merge_similar(after[first:end], signatures[first:end], sets[first:end], criteria)
+                own_flags = {role: flag[first:end] for role, flag in flags.items()}
+                merge(after[first:end], signatures[first:end], sets[first:end], criteria, **own_flags)
             yield pa.record_batch({"src": before[before != after], "dst": after[before != after]})
 
     present = texts.join(narrow(attendance), "node").repartition("meeting").sortWithinPartitions("meeting", "node")
@@ -267,7 +353,19 @@ def _node_groups(nodes: DataFrame, texts: DataFrame, criteria: _Criteria) -> Dat
     seated = guests.where("trip = 0").selectExpr("node", "weight", "meeting AS seat", "node AS group")
     seated = narrow(_regroup(seated, attendance.withColumn("group", F.col("node")), texts, criteria))
 
-    open_members = _open_members(members.join(seated.drop("weight"), "node"), texts, criteria)
+    grouped = members.join(seated.drop("weight"), "node")
+    undecided = _undecided_buckets(grouped)
+    crowd = stage(_crowd(grouped, undecided, criteria))
+    if row_count(crowd):
+        if row_count(hopeful := _without_loners(crowd, texts, criteria)):
+            attendance = _ward_meetings(hopeful.join(suspects, "node"), members)
+            seated = narrow(_regroup(seated, attendance, texts, criteria, _merge_in_ward))
+        # All links within the crowd are known now, so the tiles may take it for one group.
+        as_one = seated.join(crowd.selectExpr("node", "-1L AS crowd"), "node", "left")
+        grouped = members.join(narrow(as_one.selectExpr("node", "seat", "coalesce(crowd, group) AS group")), "node")
+        undecided = _undecided_buckets(grouped)
+
+    open_members = _open_members(grouped, undecided, texts, criteria)
     visits, groups = stage(_visits(_tiles(open_members, suspects), criteria)), seated.select("node", "group")
     if not row_count(visits):
         return groups

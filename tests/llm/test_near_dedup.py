@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablegap.llm.minhash import HammingIndex, shingle_sets
+from tablegap.llm.minhash import HammingIndex, OverlapIndex, shingle_sets
 from tablegap.llm.near_dedup import drop_near_duplicates, loners, near_duplicate_groups
 from tests.helpers import bag, frame, on_plans, settings
 from tests.llm.corpora import documents, edited, null_last, odd_documents, own_columns, prose, words_of
@@ -15,6 +15,7 @@ from tests.llm.corpora import documents, edited, null_last, odd_documents, own_c
 TINY_BOUNDS = {
     "spark.tablegap.tileNodes": 12,
     "spark.tablegap.meetingShingles": 1500,
+    "spark.tablegap.wardShingles": 15_000,
     "spark.tablegap.narrowRows": 0,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
@@ -96,6 +97,40 @@ def test_groups_equal_those_of_all_pairs(spark, bounds):
         assert bag(near_duplicate_groups(documents(spark, rows))) == expected_groups(rows)
 
 
+def templated_pages(rng, pages, values):
+    """One text of 200 words, of which every twentieth takes one of so many `values`."""
+    template = prose(rng, 200).split()
+    return [
+        " ".join(f"slot{rng.randrange(values)}" if place % 20 == 10 else word for place, word in enumerate(template))
+        for _ in range(pages)
+    ]
+
+
+@pytest.mark.parametrize("bounds", [{}, TINY_BOUNDS], ids=["usual_bounds", "tiny_bounds"])
+@on_plans("usual")
+def test_the_few_links_among_templated_pages_are_all_found(spark, bounds):
+    rng = random.Random(8)
+    texts = templated_pages(rng, 220, 14) + templated_pages(rng, 130, 12)
+    # With some text of their own, pages are in too few busy buckets to be of the crowd, but still like one of it.
+    texts += [f"{text} {prose(rng, 50)}" for text in texts[:20]]
+    rows = [(place, text, "a") for place, text in enumerate(texts)]
+    expected = expected_groups(rows)
+    assert 250 < sum(kept for *_, kept in expected) < 340
+    with settings(spark, bounds):
+        assert bag(near_duplicate_groups(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize("pages", [1, 2, 40])
+def test_overlaps_counted_by_departures_are_exact(pages):
+    rng = random.Random(pages)
+    texts = [*templated_pages(rng, 45, 3), "short", prose(rng, 300)]
+    sets = shingle_sets(pa.array([*texts, texts[0][:400], texts[0]]), 5)
+    for indexed in (sets[:pages], sets[-pages:]):
+        index = OverlapIndex(indexed)
+        for own in sets:
+            assert index.shared_counts(own).tolist() == [len(set(own) & set(other)) for other in indexed]
+
+
 @pytest.mark.parametrize("rows", [hard_corpus()[-60:], [(1, "same row", "a")] * 3, []], ids=["odd", "repeats", "empty"])
 @on_plans("usual")
 def test_one_row_of_each_group_survives(spark, rows):
