@@ -12,11 +12,12 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegap.llm.batches import raw_bytes
-from tablegap.llm.rows import text_of
+from tablegap.llm.rows import prefer_small_batches, text_of
+from tablegap.plans.scans import Scan, running
 
 # The Base64 alphabet.
 _ALPHABET = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
@@ -78,7 +79,8 @@ def fingerprint_bytes(data: bytes) -> str:
 def fingerprint(text_col: str) -> Column:
     """The fingerprint of each whole text, of at most about 270 characters. Null counts as empty and gives `3::`.
 
-    It depends on the text alone, so equal texts and repeated rows agree, and no other column matters.
+    It depends on the text alone, so equal texts and repeated rows agree, and no other column matters. A very long text
+    gets larger pieces, and all of its bytes count.
     """
 
     @F.arrow_udf("string")
@@ -120,3 +122,29 @@ def likeness(first: Column | str, second: Column | str) -> Column:
         .when(block == 2 * other_block, _signature_likeness(one[1], other[2]))
         .otherwise(0.0)
     )
+
+
+def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Compare each document with the next one by descending id, such as a revision with the one that it replaced.
+
+    Returns one row per input row: its id, `n_chars` (code points), `fingerprint`, `next_id`, and as `near_next` the
+    `likeness` of the two. After the last comes the first again, so a single row follows itself. Texts are never
+    shuffled. A null text is empty and a very long one counts whole. Null ids come last, rows with the same id follow
+    each other by descending fingerprint, other columns are left out, and no rows give no rows.
+    """
+    prefer_small_batches(docs.sparkSession)
+    printed = docs.select(
+        F.col(id_col).alias("id"),
+        F.length(text_of(text_col)).cast("long").alias("n_chars"),
+        fingerprint(text_col).alias("fingerprint"),
+    )
+    row = "struct(id, fingerprint)"
+    scans = {"below": Scan("max", row, skip_own=True), "top": Scan("max", row, backward=True)}
+    following = F.coalesce("below", "top")
+    return running(printed, [], ["id", "fingerprint"], **scans).select(
+        F.col("id").alias(id_col),
+        "n_chars",
+        "fingerprint",
+        following["id"].alias("next_id"),
+        likeness("fingerprint", following["fingerprint"]).alias("near_next"),
+    )

@@ -3,7 +3,7 @@ import string
 
 import pytest
 
-from tablegap.llm.fingerprints import fingerprint, fingerprint_bytes, likeness
+from tablegap.llm.fingerprints import compare_with_next, fingerprint, fingerprint_bytes, likeness
 from tests.helpers import bag, frame, on_plans
 from tests.llm.corpora import documents, edited, odd_documents, prose
 
@@ -126,3 +126,23 @@ def test_likeness_equals_a_plain_edit_distance(spark):
         pairs.append([fingerprint_bytes(each.encode()) for each in (text, changed)])
     expected = [plain_likeness(*pair) for pair in pairs]
     assert len(set(expected)) > 30 and compare(spark, pairs, of_texts=False) == pytest.approx(expected)
+
+
+def revisions():
+    rng = random.Random(6)
+    texts = [prose(rng, 400)]
+    for _ in range(60):
+        texts.append(edited(rng, texts[-1], rng.randrange(8)))
+    ids = [-(2**63), *range(2**53, 2**53 + 59), 2**63 - 1]
+    return rng.sample([(doc_id, text, "a") for doc_id, text in zip(ids, texts)], len(texts))
+
+
+@pytest.mark.parametrize("rows", [revisions() + odd_documents(), revisions()[:1], []], ids=["odd", "one", "empty"])
+@on_plans("split")
+def test_each_document_meets_the_next_by_descending_id(spark, rows):
+    printed = [(doc_id, len(text or ""), fingerprint_bytes((text or "").encode())) for doc_id, text, _ in rows]
+    printed.sort(key=lambda row: (row[0] is not None, row[0], row[2]), reverse=True)
+    pairs = list(zip(printed, printed[1:] + printed[:1]))
+    near = compare(spark, [(own[2], following[2]) for own, following in pairs], of_texts=False)
+    expected = [(*own, following[0], alike) for (own, following), alike in zip(pairs, near)]
+    assert bag(compare_with_next(documents(spark, rows))) == bag(expected)
