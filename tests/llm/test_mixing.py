@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tablegap.llm.mixing import capped_targets, draw_counts, mix_sources, permute
+from tablegap.llm.mixing import _scramble, capped_targets, draw_counts, mix_sources, permute
+from tablegap.llm.rows import row_key
 from tests.helpers import bag, grouped, on_plans
 from tests.llm.corpora import documents, odd_documents, own_columns, words_of
 
@@ -66,6 +68,30 @@ def test_blocks_meet_the_targets_and_repeat_words_evenly(spark):
             assert (row.size, row.taken) == (len(times), sum(times)) and all(abs(n - epochs) < 1 for n in times)
 
 
+def three_epochs(words, source_number, block_words):
+    """A source's words in the order that the mix takes them: full blocks permuted anew in each epoch, then the rest."""
+    full, stream = len(words) // block_words, []
+    for epoch in range(3):
+        key = _scramble(_scramble(np.full(full, source_number, np.uint64)) + np.uint64(epoch))
+        for block in permute(np.arange(full), np.full(full, full), key).tolist():
+            stream += words[block * block_words : (block + 1) * block_words]
+        stream += words[full * block_words :]
+    return stream
+
+
+@on_plans("usual")
+def test_taken_words_equal_those_of_a_walk_through_the_epochs(spark):
+    rows = numbered_corpus()
+    docs = documents(spark, rows)
+    report = mix_sources(docs, WEIGHTS, block_words=8, shard_blocks=3).report().collect()
+    laid = docs.orderBy(F.xxhash64(row_key("doc_id", "text", "source"), F.lit(0))).collect()
+    targets, taken = {row.source: row.target for row in report}, Counter()
+    for number, source in enumerate(sorted(targets, key=lambda name: (name is None, name))):
+        owners = [doc.doc_id for doc in laid if doc.source == source for _ in doc.text.split()]
+        taken.update(three_epochs(owners, number, 8)[: round(targets[source])])
+    assert {row.doc_id: row.taken for row in report} == {doc_id: taken[doc_id] for doc_id, *_ in rows}
+
+
 @on_plans("usual")
 def test_whole_documents_follow_the_mix_and_reruns_agree(spark):
     rows = numbered_corpus()
