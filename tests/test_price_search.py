@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablegap.graph.market import UNBOUNDED, UNIT, trading_nodes
+from tablegap.graph import price_search
+from tablegap.graph.market import UNBOUNDED, UNIT, Residual, trading_nodes
 from tablegap.graph.price_phases import clear_market
 from tablegap.graph.price_search import Arcs, rebalance
 
@@ -40,3 +43,38 @@ def test_a_path_too_long_for_phases_is_finished_by_searches():
     supply = np.r_[5, np.zeros(2999, int), -3]
     flow, _ = clear_market(Arcs(src, src + 1, 0 * src + 1, 0 * src + UNBOUNDED, 0 * src), trading_nodes(supply))
     assert (flow == 3).all()
+
+
+def test_a_large_shortage_is_served_without_a_search_for_every_unit():
+    spots = np.arange(600)
+    asks = np.random.default_rng(1).permutation(600) * 1000
+    src, dst, cost = np.r_[spots[1:], spots + 600], np.r_[spots[:-1], spots], np.r_[0 * spots[1:] + 1, asks]
+    network = Residual.of(Arcs(src, dst, cost, 0 * src + UNBOUNDED, 0 * src), 1200)
+    repair = price_search._Repair(network, trading_nodes(np.r_[-400, 0 * spots[1:], 0 * spots + 1]))
+    with patch.object(repair, "_search", wraps=repair._search) as searches:
+        repair.clear_imbalances()
+    assert np.array(repair.room)[network.backward] @ cost == np.sort(asks + spots)[:400].sum()
+    assert searches.call_count < 20
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers(0, 2**32), size=st.integers(2, 40), budget=st.sampled_from([30, 10**6]))
+def test_drains_in_either_direction_keep_flows_and_prices_in_step(seed, size, budget):
+    rng = np.random.default_rng(seed)
+    src, dst = np.nonzero((rng.random((size, size)) < 0.2) & ~np.eye(size, dtype=bool))
+    cost, capacity = rng.integers(9, size=len(src)) * (UNIT // 20), rng.choice([1, 2, 7, UNBOUNDED], len(src))
+    network = Residual.of(Arcs(src, dst, cost, capacity, 0 * src), size)
+    nodes = trading_nodes(rng.choice([-19, -3, -1, 0, 1, 2, 18], size), np.full(size, UNIT // 2))
+    repair = price_search._Repair(network, nodes)
+    for root in range(size):
+        sign = 1 if repair.spare(root, 1) < 0 else -1
+        content = [node for node in range(size) if min(repair.spare(node, 1), repair.spare(node, -1)) >= 0]
+        if budget > 30 and repair.spare(root, sign) < -1:
+            content.append(root)
+        price_search._Drain(repair, root, sign).run(budget)
+        assert all(min(repair.spare(node, 1), repair.spare(node, -1)) >= 0 for node in content)
+    flow, price = np.array(repair.room, np.int64)[network.backward], np.array(repair.price)
+    slack = cost + price[src] - price[dst]
+    assert ((0 <= flow) & (flow <= capacity)).all()
+    assert (flow[slack > 0] == 0).all() and (flow == capacity)[slack < 0].all()
+    assert (np.bincount(src, flow, size) - np.bincount(dst, flow, size) == repair.outflow).all()
