@@ -13,6 +13,7 @@ from tablegap.functions.distances import gap_cost
 from tablegap.graph.lines import flow_along_lines
 from tablegap.graph.lines_bracket import bracket_along_lines
 from tablegap.graph.lines_in_task import CROSSING
+from tablegap.operators.numeric_levels import settle_within_keys
 from tablegap.operators.numeric_reach import split_lopsided
 from tablegap.operators.numeric_scale import measurable
 from tablegap.operators.pairing import pair_by_rank
@@ -150,22 +151,18 @@ def _without_twins(rest: DataFrame) -> DataFrame:
 
 def _solve(rest: DataFrame) -> DataFrame:
     """The cells that take part in the optimum, with `traded`, `crossed` and `cost`."""
-    rest, solved = stage(rest.select(*CELL, "surplus")), []
-    if row_count(rest) > PIECE_ROWS.of(rest):
-        # Parting the only two rows of a key adds a crossing, 0.5, and saves at most 1.5 times their gap.
-        couples = stage(
-            rest.where("x IS NOT NULL")
-            .groupBy("x", "scope")
-            .agg(F.expr("count(1) = 2 AND sum(surplus) = 0 AS alone"), F.expr("max(y) - min(y) AS gap"))
-            .where(f"alone AND 3 * gap <= {POSITIONS}")
-        )
-        settled = ("surplus AS traded", "0L AS crossed", f"greatest(surplus, 0) * (gap / {POSITIONS}) AS cost")
-        solved.append(join_on(rest, couples, ["x", "scope"]).selectExpr(*rest.columns, *settled))
-        stretches, rest = split_lopsided(stage(join_on(rest, couples, ["x", "scope"], "left_anti")))
-        if stretches is not None:
-            apart = stretches.selectExpr("struct(scope, stretch) AS scope", "x", "y", "surplus")
-            solved.append(_flow(apart).withColumn("scope", F.col("scope.scope")))
-    return union_all([*solved, _flow(rest)])
+    rest = stage(rest.select(*CELL, "surplus"))
+    if row_count(rest) <= PIECE_ROWS.of(rest):
+        return _flow(rest)
+    marked, settled = settle_within_keys(rest), ("paired AS traded", "0L AS crossed", f"gaps / {POSITIONS} AS cost")
+    solved = [marked.where("paired != 0").selectExpr(*rest.columns, *settled)]
+    left = marked.where("paired != surplus").selectExpr(*CELL, "surplus - paired AS surplus")
+    stretches, rest = split_lopsided(stage(left))
+    if stretches is not None:
+        apart = stretches.selectExpr("struct(scope, stretch) AS scope", "x", "y", "surplus")
+        solved.append(_flow(apart).withColumn("scope", F.col("scope.scope")))
+    sums = [F.sum(name).alias(name) for name in ("surplus", "traded", "crossed", "cost")]
+    return union_all([*solved, _flow(rest)]).groupBy(*CELL, F.expr("surplus > 0 AS is_a")).agg(*sums).drop("is_a")
 
 
 def _flow(cells: DataFrame) -> DataFrame:
