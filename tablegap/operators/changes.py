@@ -15,6 +15,7 @@ from tablegap.graph.components import node_components
 from tablegap.operators.sides import quoted, scope_of, stack, summed, tally, uneven
 from tablegap.operators.value_matching import value_scores
 from tablegap.plans.joins import join_on
+from tablegap.plans.limits import PIECE_ROWS, partitions_for
 from tablegap.plans.scans import first_per_key
 from tablegap.plans.staging import row_count, stage, union_all
 from tablegap.sources.stored_table import StoredTable
@@ -22,6 +23,9 @@ from tablegap.sources.stored_table import StoredTable
 _STAMP = ("changed_at", "change_id")
 _TOTALS = ("rows_a", "rows_b", "gain")
 
+# A task repeats each of its rows for every day, so it takes only a few pieces.
+_PIECES_PER_TASK = 2
+
 
 def latest_changes(changes: DataFrame, per: Sequence[str] = ("row_id",)) -> DataFrame:
     return first_per_key(changes, per, [F.desc(name) for name in _STAMP], 1).drop("place")
@@ -89,17 +93,37 @@ def distance_history(a: DataFrame, b: DataFrame, changes: DataFrame, first: str,
 
 def _daily_steps(counts: DataFrame) -> DataFrame:
     """How each component's `_TOTALS` change on each `day` that touches it. A null day is the start."""
+    # A cell's window holds one row per day at most. Its counts then stay as they are `until` the next.
+    timeline = Window.partitionBy("x", "y").orderBy("day")
+    so_far = {name: F.sum(name).over(timeline) for name in ("rows_a", "rows_b")}
     ends = {"src": node_key("'x'", "x"), "dst": node_key("'y'", "y")}
-    links = stage(counts.select(scope_of(()), "*").withColumns(ends))
+    daily = summed(counts.select(scope_of(()), "*"), "x", "y", "day")
+    links = stage(daily.withColumns({**so_far, "until": F.lead("day").over(timeline)}).withColumns(ends))
     placed = stage(join_on(links, node_components(links).withColumnRenamed("node", "src"), ["src"]).drop("src", "dst"))
-    touched = placed.groupBy("component").agg(F.expr("array_append(collect_set(day), date(NULL)) AS days"))
     versions = (
-        join_on(placed, touched, ["component"])
+        _with_days(placed)
         .withColumn("as_of", F.explode("days"))
-        .where("day IS NULL OR day <= as_of")
+        .where("(day IS NULL OR day <= as_of) AND (as_of >= until) IS NOT TRUE")
         .select(scope_of(["component", "as_of"]), "x", "y", "rows_a", "rows_b")
     )
-    scores = value_scores(summed(versions, "x", "y"), ["component", "as_of"])
+    scores = value_scores(versions, ["component", "as_of"])
     earlier = Window.partitionBy("component").orderBy("as_of")
     steps = [(F.col(name) - F.lag(name, default=0).over(earlier)).alias(name) for name in _TOTALS]
     return scores.withColumn("gain", F.expr("(matched + exact_pairs) / 2")).select("as_of", *steps)
+
+
+def _with_days(placed: DataFrame) -> DataFrame:
+    """Add to staged rows the `days` that touch their component. A large one is dealt out in stripes of a piece each."""
+    piece = PIECE_ROWS.of(placed)
+    touched = stage(
+        placed.groupBy("component").agg(
+            F.expr("array_append(collect_set(day), date(NULL)) AS days"), F.expr(f"ceil(count(*) / {piece}) AS stripes")
+        )
+    )
+    large = stage(touched.where("stripes > 1").drop("days"))
+    striped = join_on(placed, large, ["component"], "left").selectExpr(
+        *placed.columns, "pmod(xxhash64(x, y), coalesce(stripes, 1)) AS stripe"
+    )
+    copies = touched.selectExpr("component", "days", "explode(sequence(0, stripes - 1)) AS stripe")
+    tasks, key = partitions_for(placed, row_count(placed), _PIECES_PER_TASK * piece), ["component", "stripe"]
+    return striped.repartition(tasks, *key).join(copies.repartition(tasks, *key), key).drop("stripe")

@@ -18,9 +18,13 @@ from tablegap.operators.scores import scored
 from tablegap.operators.sides import CELL, tally, uneven
 from tablegap.operators.twins import families, merge_twins, worth_merging
 from tablegap.plans.joins import join_on
+from tablegap.plans.limits import LOOKUP_ROWS, PIECE_ROWS
 from tablegap.plans.scans import Scan, numbered, running
 from tablegap.plans.staging import row_count, scalar, stage, union_all
 
+# A scope of at most this share of a piece is quickly solved without merging its twins.
+_SMALL_SCOPE = 0.02
+
 
 def value_scores(cells: DataFrame, by: Sequence[str] = (), greedy: bool = False) -> DataFrame:
     """The scores of `cells` (see `scores`), worked out from counts alone."""
@@ -99,16 +103,25 @@ def _pair_as_planned(copies: DataFrame, at_most: int) -> DataFrame:
 
 
 def _by_twin_axis(rest: DataFrame) -> list[tuple[str | None, DataFrame]]:
-    """Sort scopes by the column, if any, that has twins because the other has far fewer values."""
+    """Sort scopes by the column, if any, that has twins because the other has far fewer values.
+
+    Where scopes are too many for a lookup, small ones count as having none, so that no join gathers a scope in a task.
+    """
+    sizes = stage(rest.groupBy("scope").count())
+    is_lookup = row_count(sizes) <= LOOKUP_ROWS.of(rest)
+    measured = sizes if is_lookup else stage(sizes.where(f"count > {int(_SMALL_SCOPE * PIECE_ROWS.of(rest))}"))
     axes = stage(
-        rest.groupBy("scope")
+        (rest if is_lookup else join_on(rest, measured, ["scope"], "left_semi"))
+        .groupBy("scope")
         .agg(F.expr("approx_count_distinct(x) AS xs"), F.expr("approx_count_distinct(y) AS ys"))
         .selectExpr("scope", "CASE WHEN xs > 4 * ys THEN 'x' WHEN ys > 4 * xs THEN 'y' END AS axis")
     )
     found = [row.axis for row in scalar(axes, "collect_set(struct(axis))")] or [None]
+    if None not in found and row_count(axes) < row_count(sizes):
+        found.append(None)
     if len(found) == 1:
         return [(found[0], rest)]
-    marked = join_on(rest, axes, ["scope"])
+    marked = join_on(rest, axes, ["scope"], "left")
     return [(axis, marked.where(F.col("axis").eqNullSafe(axis)).drop("axis")) for axis in found]
 
 
