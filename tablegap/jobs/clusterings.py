@@ -10,10 +10,9 @@ from tablegap.operators import labels
 from tablegap.operators.estimates import estimated_overlaps, label_sketches
 from tablegap.operators.label_reports import label_drift, label_stability
 from tablegap.operators.scores import match_report
-from tablegap.operators.sides import stack, tally, unscoped
-from tablegap.operators.twins import merge_twins
+from tablegap.operators.sides import scope_of, stack, tally, unscoped
+from tablegap.operators.twins import merge_twins, twins_of_pairs
 from tablegap.operators.value_pairs import partner_counts
-from tablegap.plans.joins import join_on
 from tablegap.plans.staging import row_count, stage, tidy, union_all
 from tablegap.roles import Roles
 from tablegap.sources.stored_table import StoredTable
@@ -109,9 +108,9 @@ def clustering_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     # Records that have the same labels in every run are merged before the runs fan out into pairs.
     counted = load_table(spark, data_dir, "cluster_outputs").groupBy(*_COLUMNS, "run_id").count()
     cell = "true AS scope", "record_id AS x", "struct(run_id, cluster_label) AS y", "count AS rows_a"
-    merged = merge_twins(stage(counted.selectExpr(*cell))).select("x", "y.*", "rows_a", "twins")
-    a, b = (join_on(merged.withColumnRenamed("run_id", run), pairs, [run]) for run in by)
-    rows = stack(a, b, by, x="x", y="cluster_label", copies="rows_a", twins="twins")
+    merged = merge_twins(stage(counted.selectExpr(*cell)))
+    labelled = merged.selectExpr("x", "y.run_id AS run", "y.cluster_label AS y", "rows_a AS copies", "twins")
+    rows = twins_of_pairs(labelled, pairs).select(scope_of(by), "is_a", "x", "y", "copies", "twins")
     cells = tally(rows, also=["max(twins) AS twins"])
     scores = labels.label_scores(cells, by)
     return pairs.join(scores, by, "left").selectExpr(*by, "coalesce(distance, 1) AS distance")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.keys import set_key
 from tablegap.plans.groups import has_group_over
-from tablegap.plans.joins import join_on
-from tablegap.plans.limits import PIECE_ROWS
+from tablegap.plans.joins import as_lookup, join_on
+from tablegap.plans.limits import PIECE_ROWS, SLICE_ROWS, partitions_for
 from tablegap.plans.staging import row_count, stage
 
 
@@ -40,3 +40,30 @@ def merge_twins(cells: DataFrame, members: DataFrame | None = None) -> DataFrame
     merged = join_on(cells, stage(leaders), ["x", "scope"])
     counts = {"twins": F.col("alike"), **{name: F.expr(f"{name} * alike") for name in _counts(cells)}}
     return stage(merged.withColumns(counts).drop("alike"))
+
+
+def twins_of_pairs(merged: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each pair of runs, the rows of one `x` per family of twins in those two runs, ready for `tally`.
+
+    `merged` has `x`, `run`, a label `y`, and the `copies` of all the `twins` that it stands for. Staged `pairs` has
+    `run_a` and `run_b`. An `x` meets the pairs as one row and is counted at once, so only families are shuffled.
+    """
+    alike = set_key("y", "x IS NULL", "copies div twins")
+    profiles = (
+        merged.groupBy("x", "twins", "run")
+        .agg(alike.alias("profile"))
+        .where("run IS NOT NULL")
+        .groupBy("x", "twins")
+        .agg(F.expr("map_from_entries(collect_list(struct(run, profile))) AS profiles"))
+    )
+    halves = [F.expr(f"profiles[run_{side}].{half} AS {half}_{side}") for side in "ab" for half in ("high", "low")]
+    leaders = stage(
+        profiles.repartition(partitions_for(merged, row_count(merged), SLICE_ROWS.of(merged)), "x")
+        .crossJoin(as_lookup(pairs, row_count(pairs)))
+        .groupBy("run_a", "run_b", *halves)
+        .agg(F.expr("min(x) AS x"), F.expr("sum(twins) AS alike"))
+        .selectExpr("run_a", "run_b", "x", "alike", "stack(2, true, run_a, false, run_b) AS (is_a, run)")
+    )
+    return join_on(merged, leaders, ["x", "run"]).selectExpr(
+        "run_a", "run_b", "is_a", "x", "y", "copies div twins * alike AS copies", "alike AS twins"
+    )

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from types import ModuleType
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablegap.plans.staging import LoopState, row_count
+
 NAN, INF = float("nan"), float("inf")
 
 Case = tuple[list[tuple], list[tuple]]
@@ -58,6 +61,25 @@ def logged(module: ModuleType) -> Iterator[list[dict]]:
         logger.removeHandler(handler)
 
 
+@contextmanager
+def staged_tables() -> Iterator[list[tuple[DataFrame, int]]]:
+    """Each table that this thread stages, with its number of rows. Not for tests that run side by side."""
+    save, tables, thread = LoopState.save, [], threading.get_ident()
+
+    def recording(state: LoopState, table: DataFrame) -> DataFrame:
+        saved = save(state, table)
+        if threading.get_ident() == thread:
+            tables.append((table, row_count(saved)))
+        return saved
+
+    with patch.object(LoopState, "save", recording):
+        yield tables
+
+
+def shuffles(table: DataFrame) -> int:
+    return table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
