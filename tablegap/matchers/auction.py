@@ -22,12 +22,13 @@ from tablegap.graph.components import solve_components
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import UNIT
 from tablegap.matchers.auction_halls import bid_in_halls
-from tablegap.matchers.bounds import gain_elsewhere, without_bounds
+from tablegap.matchers.bounds import FAR, Neighbourhoods, without_bounds
 from tablegap.matchers.edge_table import EDGE, as_links, clean_edges, problem_size, scoped_edges
 from tablegap.matchers.optimal import with_gain
 from tablegap.operators.sides import unscoped
-from tablegap.plans.groups import shrink
+from tablegap.plans.groups import has_group_over, shrink
 from tablegap.plans.joins import join_on
+from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import first_per_key
 from tablegap.plans.staging import LoopState, stage, union_all
 from tablegap.plans.tasks import Pack
@@ -35,8 +36,13 @@ from tablegap.plans.tasks import Pack
 # Each sale is repeated with a bidding step this many times finer, from the prices reached.
 _REFINEMENT = 6
 
-# A reserve stays this far under what is sure, so that fine enough bidding always finds its id a partner.
-_RESERVE_MARGIN = UNIT // 500
+# Reserves are worked out in whole ticks, since short numbers make the shuffled rows far smaller.
+_TICK = UNIT // 50_000
+_GAIN_IN_TICKS = f"(gain + {_TICK - 1}) div {_TICK}"
+
+# A reserve stays so many ticks under what is sure, so that fine enough bidding always finds its id a partner. Two of
+# them make up for rounding the gains.
+_RESERVE_MARGIN = UNIT // 500 // _TICK + 2
 
 
 class BoundedMatching(NamedTuple):
@@ -128,29 +134,39 @@ def _bid_once(edges: DataFrame, lots: DataFrame, step: float) -> DataFrame:
 
 def contested_edges(edges: DataFrame) -> DataFrame:
     """The edges that can pay their `src_reserve` and `dst_reserve`, with the `gain` that is left to bid for."""
-    return shrink(edges.selectExpr("*", "0L AS src_reserve", "0L AS dst_reserve"), ["scope"], _raise_reserves)[1]
-
-
-def _raise_reserves(edges: DataFrame) -> tuple[None, DataFrame]:
+    edges, pair = stage(edges), ["id_a", "id_b", "scope"]
+    if not has_group_over(edges, ["scope"], PIECE_ROWS.of(edges)):
+        return edges.selectExpr("*", "0L AS src_reserve", "0L AS dst_reserve")
+    around = Neighbourhoods(edges)
+    bare = edges.selectExpr(*pair, f"{_GAIN_IN_TICKS} AS gain", "0L AS dst_reserve")
+    bare = around.best_of_others(bare, "a", most_a="gain")
+    _, left = shrink(bare, ["scope"], partial(_raise_reserves, around=around))
+    in_units = {
+        "gain": F.expr(f"gain - ({_GAIN_IN_TICKS} - ticks_left) * {_TICK}"),
+        "src_reserve": F.expr(f"({_GAIN_IN_TICKS} - ticks_left - dst_reserve) * {_TICK}"),
+        "dst_reserve": F.expr(f"dst_reserve * {_TICK}"),
+    }
+    return join_on(edges, left.selectExpr(*pair, "gain AS ticks_left", "dst_reserve"), pair).withColumns(in_units)
+
+
+def _raise_reserves(edges: DataFrame, around: Neighbourhoods) -> tuple[None, DataFrame]:
     """Move part of each edge's gain into the reserves of its ends, and drop the edges that have none left.
 
     The prices that suit the bidders best and those that suit the sellers best both clear the market, and so does
-    their mean. A reserve is a lower bound on what an id gets under that mean.
+    their mean. A reserve is a lower bound on what an id gets under that mean. Edges come and go with `most_a`, the
+    best gain among the other edges of their `id_a`.
     """
-    bounded = without_bounds(edges.select("scope", "id_a", "id_b", "gain"))
-    for bound, given in (("most", "least"), ("least", "most"), ("most", "least")):
-        bounded = stage(gain_elsewhere(bounded, bound, given))
-    for side, far, end in (("a", "b", "src"), ("b", "a", "dst")):
-        at_best = f"greatest(max(gain - most_{far}), 0)"
-        at_worst = f"greatest(max(least(gain - most_{far}, least_{side})), 0)"
-        node, raised = [f"id_{side}", "scope"], f"({at_best} + {at_worst}) div 2 - {_RESERVE_MARGIN} AS raised"
-        edges = (
-            join_on(edges, bounded.groupBy(*node).agg(F.expr(raised)).where("raised > 0"), node, "left")
-            .withColumn("gain", F.expr("gain - coalesce(raised, 0)"))
-            .withColumn(f"{end}_reserve", F.expr(f"{end}_reserve + coalesce(raised, 0)"))
-            .drop("raised")
-        )
-    return None, edges.where("gain > 0")
+    bounded = around.gain_elsewhere(without_bounds(edges), "b", most="least", least="most")
+    bounded = around.gain_elsewhere(bounded, "a", most="least", least="most")
+    for side, also in (("b", {"most_b": "gain - least_a"}), ("a", {})):
+        hoped = f"gain - most_{FAR[side]}"
+        feared = f"least({hoped}, least_{side})"
+        mean = f"(greatest(at_best, {hoped}) + greatest(at_worst, {feared})) div 2"
+        bounded = around.best_of_others(bounded, side, at_best=hoped, at_worst=feared, **also)
+        bounded = bounded.withColumn(f"raised_{side}", F.expr(f"greatest({mean} - {_RESERVE_MARGIN}, 0)"))
+    moved = {"gain": F.expr("gain - raised_a - raised_b"), "dst_reserve": F.expr("dst_reserve + raised_b")}
+    left = bounded.withColumns(moved).select(*edges.columns).where("gain > 0")
+    return None, around.best_of_others(left, "a", most_a="gain")
 
 
 def _steps(final_step: int) -> Iterator[int]:

@@ -2,34 +2,82 @@
 
 An edge that gains less than its ends are sure to gain elsewhere (`least_a` + `least_b`) is in no best matching, and one
 that gains more than they could possibly gain (`most_a` + `most_b`) is in all (Sanghavi, Malioutov and Willsky 2011).
+
+The two sides take turns. All that one side works out in its turn shares a single shuffle of the edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegap.plans.joins import join_on
+from tablegap.plans.limits import SLICE_ROWS
 from tablegap.plans.scans import first_per_key
+from tablegap.plans.staging import row_count, stage
+
+FAR = {"a": "b", "b": "a"}
+
+# Hash buckets per slice of edges, in the search for ids with more than a slice.
+_BUCKETS = 64
 
 
 def without_bounds(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("*", "0L AS least_a", "0L AS least_b")
 
 
-def gain_elsewhere(edges: DataFrame, bound: str, given: str) -> DataFrame:
-    """For both ends of each edge, the best of its other edges after paying off their far ends.
+class Neighbourhoods:
+    """Compares the edges of each id, in staged `edges` or any part of them.
 
-    A lower bound on what the far ends ask yields an upper bound, and the other way about.
+    An id with too many edges for one task is a *hub*. Only its two best edges are brought together.
     """
-    result = edges
-    for side, far in (("a", "b"), ("b", "a")):
-        node, net = [f"id_{side}", "scope"], f"gain - {given}_{far}"
-        worthwhile = edges.selectExpr(*node, f"{net} AS net").where("net > 0")
-        top_two = (
-            first_per_key(worthwhile, node, [F.desc("net")], 2)
-            .groupBy(*node)
-            .agg(F.expr("max(net) AS best"), F.expr("max(if(place = 2, net, 0)) AS runner_up"))
-        )
-        elsewhere = F.expr(f"coalesce(if({net} = best, runner_up, best), 0)")
-        result = join_on(result, top_two, node, "left").withColumn(f"{bound}_{side}", elsewhere)
-        result = result.drop("best", "runner_up")
-    return result
+
+    def __init__(self, edges: DataFrame):
+        self._hubs, most = {}, SLICE_ROWS.of(edges)
+        for side in FAR if row_count(edges) > most else ():
+            # Ids are counted one by one only where their bucket is heavy enough to hide a hub.
+            node = [f"id_{side}", "scope"]
+            bucketed = edges.withColumn("bucket", F.pmod(F.xxhash64(*node), _BUCKETS * row_count(edges) // most))
+            heavy = stage(bucketed.groupBy("bucket").count().where(f"count > {most}"))
+            if row_count(heavy):
+                counted = join_on(bucketed, heavy, ["bucket"], "left_semi").groupBy(*node).count()
+                if row_count(hubs := stage(counted.where(f"count > {most}"))):
+                    self._hubs[side] = hubs
+
+    def gain_elsewhere(self, edges: DataFrame, side: str, **given: str) -> DataFrame:
+        """For one end of each edge, the best of its other edges after paying off their far ends.
+
+        Each bound is named with the one `given` at the far ends: a lower bound on what they ask yields an upper bound,
+        and the other way about.
+        """
+        nets = {f"{bound}_{side}": f"gain - {asked}_{FAR[side]}" for bound, asked in given.items()}
+        return self.best_of_others(edges, side, **nets)
+
+    def best_of_others(self, edges: DataFrame, side: str, **values: str) -> DataFrame:
+        """Set each named column to the greatest of a SQL value over the other edges of that side's id, or to 0."""
+        node, hubs, kept = [f"id_{side}", "scope"], self._hubs.get(side), dict.fromkeys([*edges.columns, *values])
+        window, marked = Window.partitionBy(*node), edges
+        if hubs is not None:
+            edges = stage(edges)
+            tops = hubs
+            for name, value in values.items():
+                tops = join_on(tops, _top_two(join_on(edges, hubs, node, "left_semi"), node, value, name), node)
+            stripe = F.expr(f"if(count IS NULL, NULL, id_{FAR[side]})")
+            marked = join_on(edges, stage(tops), node, "left").withColumn("_stripe", stripe)
+            window = Window.partitionBy(*node, "_stripe")
+        marked = marked.withColumns({f"_own_{name}": F.expr(value) for name, value in values.items()})
+        marked = marked.withColumns({f"_best_{name}": F.max(f"_own_{name}").over(window) for name in values})
+        others = {}
+        for name in values:
+            own, best = F.col(f"_own_{name}"), F.col(f"_best_{name}")
+            leads = (own == best) & (F.count_if(own == best).over(window) == 1)
+            found = [F.when(leads, F.max(F.when(own < best, own)).over(window)).otherwise(best)]
+            if hubs is not None:
+                found.append(F.expr(f"if(_own_{name} = _first_{name}, _second_{name}, _first_{name})"))
+            others[name] = F.greatest(*found, F.lit(0))
+        return marked.withColumns(others).select(*kept)
+
+
+def _top_two(edges: DataFrame, node: list[str], value: str, name: str) -> DataFrame:
+    best = first_per_key(edges.selectExpr(*node, f"{value} AS net"), node, [F.desc("net")], 2)
+    return best.groupBy(*node).agg(
+        F.expr(f"max(net) AS _first_{name}"), F.expr(f"max(if(place = 2, net, 0)) AS _second_{name}")
+    )

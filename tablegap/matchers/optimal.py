@@ -5,6 +5,7 @@ even a giant component into small ones, which are then solved as least-cost flow
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from tablegap.graph.cycles import mark_cycles
 from tablegap.graph.flow import least_cost_flow, levelling_flow
 from tablegap.graph.links import ENDS, link_ends, with_node_facts
 from tablegap.graph.market import UNBOUNDED, UNIT
-from tablegap.matchers.bounds import gain_elsewhere, without_bounds
+from tablegap.matchers.bounds import Neighbourhoods, without_bounds
 from tablegap.matchers.edge_table import EDGE, as_links, scoped_edges
 from tablegap.operators.sides import unscoped
 from tablegap.plans.groups import shrink
 from tablegap.plans.staging import stage, union_all
 
+_POSSIBLE = "gain >= least_a + least_b"
+
 
 def with_gain(edges: DataFrame, resolution: int = UNIT) -> DataFrame:
     """Add `gain`: what an edge saves against no match, in whole steps of 1 / `resolution`."""
@@ -91,12 +94,14 @@ def _solve(edges: DataFrame) -> DataFrame:
 
 def _decide_locally(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Split off edges that are in every optimum, and drop those in none, while that pays."""
-    sure, rest = shrink(without_bounds(edges), ["scope"], _tighten_bounds)
+    edges = stage(without_bounds(edges))
+    sure, rest = shrink(edges, ["scope"], partial(_tighten_bounds, around=Neighbourhoods(edges)))
     return sure, rest.drop("least_a", "least_b")
 
 
-def _tighten_bounds(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    hopeful = stage(gain_elsewhere(edges, "most", given="least"))
-    possible = stage(gain_elsewhere(hopeful, "least", given="most").where("gain >= least_a + least_b"))
-    unbeatable = F.expr("gain > most_a + most_b")
-    return possible.where(unbeatable), possible.where(~unbeatable).drop("most_a", "most_b")
+def _tighten_bounds(edges: DataFrame, around: Neighbourhoods) -> tuple[DataFrame, DataFrame]:
+    edges = around.gain_elsewhere(edges, "a", most="least")
+    edges = around.gain_elsewhere(edges, "b", most="least", least="most")
+    judged = edges.where(_POSSIBLE).withColumn("unbeatable", F.expr("gain > most_a + most_b")).drop("most_a")
+    possible = stage(around.gain_elsewhere(judged, "a", least="most").where(_POSSIBLE).drop("most_b"))
+    return possible.where("unbeatable"), possible.where("NOT unbeatable").drop("unbeatable")
