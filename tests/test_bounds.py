@@ -34,3 +34,10 @@ def test_each_edge_learns_the_best_of_the_others_in_one_shuffle(spark, side):
         others = [other for other in rows if other[own] == row[own] and other is not row]
         assert row.top == max([0, *(other.gain for other in others)])
         assert row.sum == max([0, *(other.id_a + other.id_b - 30 for other in others)])
+
+
+def test_a_pass_of_the_optimal_matcher_takes_three_shuffles(spark):
+    edges = tied_edges(spark)
+    with settings(spark, IN_PASSES), staged_tables() as staged:
+        passes, _ = _decide_locally(edges)
+        assert 0 < sum(shuffles(table) for table, _ in staged) <= 3 * len(passes)
