@@ -41,3 +41,15 @@ def test_a_pass_of_the_optimal_matcher_takes_three_shuffles(spark):
     with settings(spark, IN_PASSES), staged_tables() as staged:
         passes, _ = _decide_locally(edges)
         assert 0 < sum(shuffles(table) for table, _ in staged) <= 3 * len(passes)
+
+
+def test_a_pass_of_reserves_takes_five_shuffles_and_loses_no_gain(spark):
+    edges = tied_edges(spark)
+    with settings(spark, IN_PASSES), staged_tables() as staged:
+        contested = contested_edges(edges).collect()
+        assert 0 < sum(shuffles(table) for table, _ in staged) <= 5
+    assert not any("distance" in table.columns for table, _ in staged)
+    gains = {(edge.id_a, edge.id_b): edge.gain for edge in edges.collect()}
+    for edge in contested:
+        assert edge.gain > 0 and min(edge.src_reserve, edge.dst_reserve) >= 0
+        assert edge.gain + edge.src_reserve + edge.dst_reserve == gains[edge.id_a, edge.id_b]
