@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from tablegap import Roles, auction_rows, dataset_distance
+from tablegap import Roles, auction_rows, dataset_distance, match_rows
+from tablegap.graph import two_level_flow
 from tests import brute_force
-from tests.helpers import case_tables, category, grouped, measure, on_plans, random_cases, settings
+from tests.helpers import case_tables, category, grouped, logged, measure, on_plans, random_cases, settings
 
 VALUE, LABEL, NUMERIC = Roles(["v", "w"]), Roles(["v"], matches=["w"]), Roles(["v"], differences=["w"])
 CATEGORIES = random_cases(lambda rng, variety: (category(rng, variety), category(rng, min(variety, 5))))
@@ -60,6 +61,18 @@ def test_ranges_of_a_large_numeric_sale_bid_apart(spark):
         check_sales(spark, cases, NUMERIC, brute_force.numeric_costs)
 
 
+@on_plans("usual")
+def test_sure_pairs_stay_out_of_a_large_sale_that_needs_no_prices(spark):
+    rng = random.Random(3)
+    a = [(key, rng.uniform(0, 100)) for key in range(300)]
+    b = [(rng.choice([key] * 5 + [None]), number + rng.uniform(-1, 1)) for key, number in a[:280]]
+    tables, costs = case_tables(spark, [(a, b)], "v int, w double"), brute_force.numeric_costs(a, b)
+    with settings(spark, {"spark.tablegap.pieceRows": 240}), logged(two_level_flow) as turns:
+        pairs = match_rows(*tables, NUMERIC, algorithm="auction", id_col="id").collect()
+    assert not turns
+    assert -1e-9 <= brute_force.check_matching(pairs, costs) - brute_force.best_score(costs) <= 1 / 301
+
+
 @on_plans("usual")
 def test_the_matcher_named_auction_bids_instead_of_solving_exactly(spark):
     tables = case_tables(spark, NUMBERS, "v int, w double")
