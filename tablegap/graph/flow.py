@@ -62,9 +62,14 @@ def _solve_distributed(arcs: DataFrame, if_sparse: Callable[[DataFrame], DataFra
     return solved.where("arc IS NOT NULL").selectExpr("arc.*", *found)
 
 
-def least_cost_flow(arcs: DataFrame) -> DataFrame:
-    """Add the `flow` of least total `cost`, and the `src_price` and `dst_price` that prove it."""
+def least_cost_flow(arcs: DataFrame, connected: bool = False) -> DataFrame:
+    """Add the `flow` of least total `cost`, and the `src_price` and `dst_price` that prove it.
+
+    Arcs that are known to be mostly `connected` are split into components only if no task may hold them.
+    """
     outputs = "flow long, src_price long, dst_price long"
+    if connected and row_count(arcs := stage(arcs)) <= TASK_ROWS.of(arcs):
+        return per_group(arcs, "scope", ENDS, _solve_piece, outputs)
     return solve_components(arcs, _solve_piece, outputs, _solve_distributed)
 
 

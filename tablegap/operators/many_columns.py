@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegap.functions.distances import finite
 from tablegap.functions.keys import node_key
-from tablegap.graph.flow import least_cost_flow
+from tablegap.graph.junctions import flow_around_junctions
 from tablegap.graph.market import MEMBER_CAPACITY, UNIT
 from tablegap.operators.labels import aligned_rows
 from tablegap.operators.numeric_scale import difference_scale
@@ -61,7 +61,7 @@ def mixed_distance(
     rest = cells.withColumns({name: F.expr(f"{name} - pairs") for name in ("rows_a", "rows_b")})
     groups = _groups(rest, columns)
     sure, groups = settle_sure_pairs(groups, layout) if max_differing is None else ([], groups)
-    flows = least_cost_flow(_network(groups, layout, max_differing))
+    flows = flow_around_junctions(_network(groups, layout, max_differing))
 
     missing = " + ".join(["0", *(f"int({number} IS NULL)" for number in layout.numbers)])
     parts = [

@@ -22,7 +22,8 @@ from tablegap.functions.distances import differing_count
 from tablegap.functions.keys import key_halves, node_key, set_key
 from tablegap.graph.market import UNIT
 from tablegap.plans.joins import Join, join_on, pair_join
-from tablegap.plans.staging import stage, union_all
+from tablegap.plans.limits import PIECE_ROWS
+from tablegap.plans.staging import row_count, stage, union_all
 
 ARC = ["scope", "src", "dst", "src_supply", "dst_supply"]
 
@@ -86,12 +87,17 @@ def pairs_by_pools(groups: DataFrame, columns: Sequence[str], max_differing: int
 
 def pool_network(groups: DataFrame, layout: Layout, max_given_up: int) -> DataFrame:
     """Arcs whose cheapest path between two groups costs just their distance."""
-    small, large = _grow_pools(groups, layout, 0, max_given_up)
+    # With numbers, a junction takes many arcs per member. In a large table, those of modest pools would add up.
+    is_costly = layout.numbers and row_count(groups) > PIECE_ROWS.of(groups)
+    listed = _CANDIDATES_PER_MEMBER if is_costly else _ARCS_PER_MEMBER
+    small, large = _grow_pools(groups, layout, 0, max_given_up, listed)
     direct = _verified(small, layout, max_given_up).drop("differing")
     return direct.unionByName(_junction_arcs(large.drop(*layout.columns), layout))
 
 
-def _grow_pools(groups: DataFrame, layout: Layout, fewest: int, most: int) -> tuple[DataFrame, DataFrame]:
+def _grow_pools(
+    groups: DataFrame, layout: Layout, fewest: int, most: int, pairs_per_member: int = _ARCS_PER_MEMBER
+) -> tuple[DataFrame, DataFrame]:
     """The members of the pools that became small on the way, and of those that stay large to the last column.
 
     The latter have `given_up` from `fewest` to `most` columns.
@@ -105,7 +111,7 @@ def _grow_pools(groups: DataFrame, layout: Layout, fewest: int, most: int) -> tu
     for first in range(0, len(layout.columns), width):
         step, later = layout.columns[first : first + width], layout.columns[first + width :]
         split = _split_pools(large, layout, step, most).where(f"given_up BETWEEN {fewest - len(later)} AND {most}")
-        members = stage(_in_shared_pools(split, _ARCS_PER_MEMBER))
+        members = stage(_in_shared_pools(split, pairs_per_member))
         small.append(members.where("NOT large").drop("large"))
         large = members.where("large").drop("large")
     return union_all(small), large
