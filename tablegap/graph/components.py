@@ -65,13 +65,17 @@ def solve_components(
     distributed: Callable[[DataFrame], DataFrame],
     order: Sequence[str] = ENDS,
 ) -> DataFrame:
-    """Add `outputs` to every link: by `routine` where a component fits a task, else `distributed`."""
-    links = stage(links)
-    if not has_group_over(links, ["scope"], PIECE_ROWS.of(links)):
+    """Add `outputs` to every link: by `routine` where a component fits a task, else `distributed`.
+
+    Links that bring their `known_component` along are not staged, so they should be cheap to read.
+    """
+    if "known_component" in links.columns:
+        labelled = links.withColumnRenamed("known_component", "component")
+    elif has_group_over(links := stage(links), ["scope"], PIECE_ROWS.of(links)):
+        labelled = stage(join_on(links, node_components(links).withColumnRenamed("node", "src"), ["src"]))
+    else:
         return per_group(links, "scope", order, routine, outputs)
 
-    components = node_components(links).withColumnRenamed("node", "src")
-    labelled = stage(join_on(links, components, ["src"]))
     fitting, oversized = split_groups(labelled, ["component"], TASK_ROWS.of(links))
     solved = per_group(fitting, "component", order, routine, outputs, row_count(links)).drop("component")
     return solved if oversized is None else solved.unionByName(distributed(oversized).select(*solved.columns))

@@ -51,6 +51,16 @@ class Neighbourhoods:
         nets = {f"{bound}_{side}": f"gain - {asked}_{FAR[side]}" for bound, asked in given.items()}
         return self.best_of_others(edges, side, **nets)
 
+    def mark_hubs(self, edges: DataFrame) -> DataFrame:
+        """Add `is_hub_a` and `is_hub_b`."""
+        for side in FAR:
+            if side in self._hubs:
+                counted = join_on(edges, self._hubs[side], [f"id_{side}", "scope"], "left")
+                edges = counted.withColumn(f"is_hub_{side}", F.isnotnull("count")).drop("count")
+            else:
+                edges = edges.withColumn(f"is_hub_{side}", F.lit(False))
+        return edges
+
     def best_of_others(self, edges: DataFrame, side: str, **values: str) -> DataFrame:
         """Set each named column to the greatest of a SQL value over the other edges of that side's id, or to 0."""
         node, hubs, kept = [f"id_{side}", "scope"], self._hubs.get(side), dict.fromkeys([*edges.columns, *values])

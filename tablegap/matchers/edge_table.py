@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tablegap.functions.keys import node_key
 from tablegap.graph.components import node_components
 from tablegap.graph.links import link_ends
+from tablegap.matchers.bounds import Neighbourhoods
 from tablegap.operators.sides import scope_of
+from tablegap.plans.groups import has_group_over
 from tablegap.plans.joins import join_on
+from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.staging import scalar, stage
 
 EDGE = ("id_a", "id_b", "distance")
@@ -30,6 +33,27 @@ def as_links(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": node_key("'a'", "id_a"), "dst": node_key("'b'", "id_b")})
 
 
+def links_to_solve(edges: DataFrame) -> DataFrame:
+    """`as_links`, in a large scope with the `known_component` of each.
+
+    Neighbouring edges first agree on a short mark, so that few links with long node keys are left to be traced.
+    """
+    edges = stage(edges)
+    if not has_group_over(edges, ["scope"], PIECE_ROWS.of(edges)):
+        return as_links(edges)
+    # Two ids with the same mark only have their components solved together.
+    around, marked, mark = Neighbourhoods(edges), edges, "shiftrightunsigned(xxhash64(id_a, scope), 24)"
+    for side in "baba":
+        compared = around.best_of_others(marked, side, met=mark)
+        marked = compared.selectExpr(*edges.columns, f"{mark} AS earlier", f"greatest({mark}, met) AS mark")
+        mark = "mark"
+    marked, node = stage(marked), "unhex(hex(mark))"
+    bridges = marked.selectExpr("true AS scope", "unhex(hex(earlier)) AS src", f"{node} AS dst")
+    merged = stage(node_components(bridges.where("src != dst").distinct()))
+    placed = join_on(marked.selectExpr(*edges.columns, f"{node} AS node"), merged, ["node"], "left")
+    return as_links(stage(placed.selectExpr(*edges.columns, "coalesce(component, node) AS known_component")))
+
+
 def problem_size(edges: DataFrame) -> int:
     """The number of ids with edges on the side that has more."""
     return scalar(edges, "greatest(count(DISTINCT id_a), count(DISTINCT id_b))")

@@ -5,8 +5,8 @@ even a giant component into small ones, which are then solved as least-cost flow
 """
 
 from collections.abc import Sequence
-from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +14,14 @@ from tablegap.graph.cycles import mark_cycles
 from tablegap.graph.flow import least_cost_flow, levelling_flow
 from tablegap.graph.links import ENDS, link_ends, with_node_facts
 from tablegap.graph.market import UNBOUNDED, UNIT
-from tablegap.matchers.bounds import Neighbourhoods, without_bounds
-from tablegap.matchers.edge_table import EDGE, as_links, scoped_edges
+from tablegap.matchers.bounds import FAR
+from tablegap.matchers.edge_table import EDGE, as_links, links_to_solve, scoped_edges
+from tablegap.matchers.parcels import Turn, shrink_in_turns, with_outcomes
 from tablegap.operators.sides import unscoped
-from tablegap.plans.groups import shrink
+from tablegap.plans.groups import has_group_over
+from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.staging import stage, union_all
 
-_POSSIBLE = "gain >= least_a + least_b"
-
 
 def with_gain(edges: DataFrame, resolution: int = UNIT) -> DataFrame:
     """Add `gain`: what an edge saves against no match, in whole steps of 1 / `resolution`."""
@@ -35,7 +35,7 @@ def optimal_matching(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def best_pairs(edges: DataFrame) -> DataFrame:
     """The one-to-one choice among distinct scoped edges with the greatest total `gain`."""
-    sure, undecided = _decide_locally(edges)
+    sure, undecided = _sure_and_undecided(edges)
     solved = _solve(undecided).where("flow > 0")
     return union_all(part.select(*edges.columns) for part in [*sure, solved])
 
@@ -53,7 +53,7 @@ def certain_and_tied(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     fit the prices exactly, or by such paths between two ids whose price leaves it open whether
     they are matched. Those ids have a `door` other than 0.
     """
-    sure, undecided = _decide_locally(edges)
+    sure, undecided = _sure_and_undecided(edges)
     tight = stage(_solve(undecided).where("src_price + cost = dst_price"))
     doors = (
         link_ends(tight, "flow", side=("1", "-1"), indifferent=("src_price = 0", f"dst_price = {UNIT}"))
@@ -86,22 +86,40 @@ def maximum_matching(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _solve(edges: DataFrame) -> DataFrame:
     return least_cost_flow(
-        as_links(edges).selectExpr(
+        links_to_solve(edges).selectExpr(
             "*", f"{UNIT} - gain AS cost", f"{UNBOUNDED} AS capacity", "1L AS src_supply", "-1L AS dst_supply"
         )
     )
 
 
+def _sure_and_undecided(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    edges = stage(edges)
+    if not has_group_over(edges, ["scope"], PIECE_ROWS.of(edges)):
+        return [], edges
+    sure, rest = _decide_locally(edges)
+    judged = stage(with_outcomes(edges, union_all([*sure, rest]), is_sure="settled > 0"))
+    return [judged.where("is_sure")], judged.where("NOT is_sure").drop("is_sure")
+
+
 def _decide_locally(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Split off edges that are in every optimum, and drop those in none, while that pays."""
-    edges = stage(without_bounds(edges))
-    sure, rest = shrink(edges, ["scope"], partial(_tighten_bounds, around=Neighbourhoods(edges)))
-    return sure, rest.drop("least_a", "least_b")
+    at_a, at_b = map(_tighten_bounds, "ab")
+    return shrink_in_turns(edges, at_a, [at_b, at_a], gain="gain", least_b="0", most_b="gain", unbeatable="0")
+
+
+def _tighten_bounds(side: str) -> Turn:
+    """What one end gains elsewhere is the best of its other edges, after paying off their far ends.
+
+    An `unbeatable` edge is `settled` a turn later, when its rivals at the other end have gone as well.
+    """
+
+    def values(edges: pd.DataFrame) -> dict[str, pd.Series]:
+        most, least = (edges["gain"] - edges[f"{asked}_{FAR[side]}"] for asked in ("least", "most"))
+        return {f"most_{side}": most, f"least_{side}": least, "beaten": edges["unbeatable"]}
 
+    def conclude(edges: pd.DataFrame) -> pd.DataFrame:
+        edges = edges[(edges["gain"] >= edges["least_a"] + edges["least_b"]) & (edges["beaten"] == 0)]
+        settled = edges["unbeatable"] > 0
+        return edges.assign(settled=settled, unbeatable=settled | (edges["gain"] > edges["most_a"] + edges["most_b"]))
 
-def _tighten_bounds(edges: DataFrame, around: Neighbourhoods) -> tuple[DataFrame, DataFrame]:
-    edges = around.gain_elsewhere(edges, "a", most="least")
-    edges = around.gain_elsewhere(edges, "b", most="least", least="most")
-    judged = edges.where(_POSSIBLE).withColumn("unbeatable", F.expr("gain > most_a + most_b")).drop("most_a")
-    possible = stage(around.gain_elsewhere(judged, "a", least="most").where(_POSSIBLE).drop("most_b"))
-    return possible.where("unbeatable"), possible.where("NOT unbeatable").drop("unbeatable")
+    return Turn(side, values, ["gain", f"most_{side}", f"least_{side}", "unbeatable", "settled"], conclude)

@@ -9,7 +9,7 @@ from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.staging import LoopState, row_count, scalar, stage
 
 # A reduction is repeated while each pass leaves at most this share of the rows.
-_WORTHWHILE_SHRINK = 0.9
+WORTHWHILE_SHRINK = 0.9
 
 Reduction = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
 
@@ -44,5 +44,5 @@ def shrink(
         settled, rest = reduction(frame)
         decided.append(settled)
         before, frame = row_count(frame), state.save(rest)
-        shrinking = row_count(frame) <= _WORTHWHILE_SHRINK * before
+        shrinking = row_count(frame) <= WORTHWHILE_SHRINK * before
     return decided, frame
