@@ -3,7 +3,7 @@
 An edge is worth 1 - distance less the price of its `id_b`. The final prices are a proof of
 quality that anyone can check with one join.
 
-A large sale opens with rounds of joins in which every id names a *reserve*: a profit or price that
+A large sale opens with rounds in which every id names a *reserve*: a profit or price that
 it is sure to get. Edges that cannot pay both reserves drop out, so the graph falls apart into many
 small sales, which run side by side for what is left. A sale that still fits no task is bid out in
 halls, under the same rules (see `auction_halls`).
@@ -15,6 +15,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,12 @@ from tablegap.graph.components import solve_components
 from tablegap.graph.links import ENDS, link_ends, node_values, with_node_facts
 from tablegap.graph.market import UNIT
 from tablegap.matchers.auction_halls import bid_in_halls
-from tablegap.matchers.bounds import FAR, Neighbourhoods, without_bounds
-from tablegap.matchers.edge_table import EDGE, as_links, clean_edges, problem_size, scoped_edges
+from tablegap.matchers.bounds import FAR
+from tablegap.matchers.edge_table import EDGE, clean_edges, links_to_solve, problem_size, scoped_edges
 from tablegap.matchers.optimal import with_gain
+from tablegap.matchers.parcels import Turn, shrink_in_turns, with_outcomes
 from tablegap.operators.sides import unscoped
-from tablegap.plans.groups import has_group_over, shrink
+from tablegap.plans.groups import has_group_over
 from tablegap.plans.joins import join_on
 from tablegap.plans.limits import PIECE_ROWS
 from tablegap.plans.scans import first_per_key
@@ -64,7 +66,7 @@ def auction_prices(edges: DataFrame, epsilon: float | None = None, by: Sequence[
     edges = stage(with_gain(scoped_edges(edges, by)))
     step = max(int(UNIT * (epsilon or 1 / (problem_size(edges) + 1))) - 2, 1)
     sold = solve_components(
-        as_links(contested_edges(edges)),
+        links_to_solve(contested_edges(edges)),
         partial(_sell_piece, final_step=step),
         "owned boolean, price long",
         partial(_sell_distributed, final_step=step),
@@ -134,39 +136,56 @@ def _bid_once(edges: DataFrame, lots: DataFrame, step: float) -> DataFrame:
 
 def contested_edges(edges: DataFrame) -> DataFrame:
     """The edges that can pay their `src_reserve` and `dst_reserve`, with the `gain` that is left to bid for."""
-    edges, pair = stage(edges), ["id_a", "id_b", "scope"]
+    edges = stage(edges)
     if not has_group_over(edges, ["scope"], PIECE_ROWS.of(edges)):
         return edges.selectExpr("*", "0L AS src_reserve", "0L AS dst_reserve")
-    around = Neighbourhoods(edges)
-    bare = edges.selectExpr(*pair, f"{_GAIN_IN_TICKS} AS gain", "0L AS dst_reserve")
-    bare = around.best_of_others(bare, "a", most_a="gain")
-    _, left = shrink(bare, ["scope"], partial(_raise_reserves, around=around))
+    opening, *turns = _reserve_turns()
+    _, left = shrink_in_turns(edges, opening, turns, gain=_GAIN_IN_TICKS, dst_reserve="0")
     in_units = {
         "gain": F.expr(f"gain - ({_GAIN_IN_TICKS} - ticks_left) * {_TICK}"),
         "src_reserve": F.expr(f"({_GAIN_IN_TICKS} - ticks_left - dst_reserve) * {_TICK}"),
         "dst_reserve": F.expr(f"dst_reserve * {_TICK}"),
     }
-    return join_on(edges, left.selectExpr(*pair, "gain AS ticks_left", "dst_reserve"), pair).withColumns(in_units)
+    return with_outcomes(edges, left, ticks_left="gain", dst_reserve="dst_reserve").withColumns(in_units)
 
 
-def _raise_reserves(edges: DataFrame, around: Neighbourhoods) -> tuple[None, DataFrame]:
+def _reserve_turns() -> list[Turn]:
     """Move part of each edge's gain into the reserves of its ends, and drop the edges that have none left.
 
     The prices that suit the bidders best and those that suit the sellers best both clear the market, and so does
-    their mean. A reserve is a lower bound on what an id gets under that mean. Edges come and go with `most_a`, the
-    best gain among the other edges of their `id_a`.
+    their mean. A reserve is a lower bound on what an id gets under that mean. After the opening turn, edges come and
+    go with `most_a`, the best gain among the other edges of their `id_a`.
     """
-    bounded = around.gain_elsewhere(without_bounds(edges), "b", most="least", least="most")
-    bounded = around.gain_elsewhere(bounded, "a", most="least", least="most")
-    for side, also in (("b", {"most_b": "gain - least_a"}), ("a", {})):
-        hoped = f"gain - most_{FAR[side]}"
-        feared = f"least({hoped}, least_{side})"
-        mean = f"(greatest(at_best, {hoped}) + greatest(at_worst, {feared})) div 2"
-        bounded = around.best_of_others(bounded, side, at_best=hoped, at_worst=feared, **also)
-        bounded = bounded.withColumn(f"raised_{side}", F.expr(f"greatest({mean} - {_RESERVE_MARGIN}, 0)"))
-    moved = {"gain": F.expr("gain - raised_a - raised_b"), "dst_reserve": F.expr("dst_reserve + raised_b")}
-    left = bounded.withColumns(moved).select(*edges.columns).where("gain > 0")
-    return None, around.best_of_others(left, "a", most_a="gain")
+
+    def net(edges: pd.DataFrame, **paid: str | None) -> dict[str, pd.Series]:
+        return {bound: edges["gain"] - (edges[asked] if asked else 0) for bound, asked in paid.items()}
+
+    def prospects(edges: pd.DataFrame, side: str) -> dict[str, pd.Series]:
+        hoped = edges["gain"] - edges[f"most_{FAR[side]}"]
+        return {"at_best": hoped, "at_worst": np.minimum(hoped, edges[f"least_{side}"])}
+
+    def raised(edges: pd.DataFrame, side: str) -> pd.Series:
+        mean = sum(np.maximum(edges[name], own) for name, own in prospects(edges, side).items()) // 2
+        return np.maximum(mean - _RESERVE_MARGIN, 0)
+
+    def pay_reserves(edges: pd.DataFrame) -> pd.DataFrame:
+        gain = edges["gain"] - raised(edges, "a") - edges["raised_b"]
+        left = edges.assign(gain=gain, dst_reserve=edges["dst_reserve"] + edges["raised_b"])
+        return left.assign(most_a=np.maximum(edges["most_a"] - raised(edges, "a"), 0))[gain > 0]
+
+    kept = ["gain", "dst_reserve"]
+    return [
+        Turn("a", partial(net, most_a=None), [*kept, "most_a"]),
+        Turn("b", partial(net, most_b=None, least_b="most_a"), [*kept, "most_b", "least_b"]),
+        Turn("a", partial(net, most_a="least_b", least_a="most_b"), [*kept, "most_a", "least_a", "least_b"]),
+        Turn(
+            "b",
+            lambda edges: prospects(edges, "b") | net(edges, most_b="least_a"),
+            [*kept, "least_a", "most_b", "raised_b"],
+            lambda edges: edges.assign(raised_b=raised(edges, "b")),
+        ),
+        Turn("a", lambda edges: prospects(edges, "a") | net(edges, most_a="raised_b"), [*kept, "most_a"], pay_reserves),
+    ]
 
 
 def _steps(final_step: int) -> Iterator[int]:

@@ -3,7 +3,7 @@
 An edge that gains less than its ends are sure to gain elsewhere (`least_a` + `least_b`) is in no best matching, and one
 that gains more than they could possibly gain (`most_a` + `most_b`) is in all (Sanghavi, Malioutov and Willsky 2011).
 
-The two sides take turns. All that one side works out in its turn shares a single shuffle of the edges.
+The two sides take turns. All that one side works out in its turn shares one shuffle of the edges (see `parcels`).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,10 +20,6 @@ FAR = {"a": "b", "b": "a"}
 _BUCKETS = 64
 
 
-def without_bounds(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("*", "0L AS least_a", "0L AS least_b")
-
-
 class Neighbourhoods:
     """Compares the edges of each id, in staged `edges` or any part of them.
 
@@ -42,15 +38,6 @@ class Neighbourhoods:
                 if row_count(hubs := stage(counted.where(f"count > {most}"))):
                     self._hubs[side] = hubs
 
-    def gain_elsewhere(self, edges: DataFrame, side: str, **given: str) -> DataFrame:
-        """For one end of each edge, the best of its other edges after paying off their far ends.
-
-        Each bound is named with the one `given` at the far ends: a lower bound on what they ask yields an upper bound,
-        and the other way about.
-        """
-        nets = {f"{bound}_{side}": f"gain - {asked}_{FAR[side]}" for bound, asked in given.items()}
-        return self.best_of_others(edges, side, **nets)
-
     def mark_hubs(self, edges: DataFrame) -> DataFrame:
         """Add `is_hub_a` and `is_hub_b`."""
         for side in FAR:

@@ -53,3 +53,10 @@ def test_a_pass_of_reserves_takes_five_shuffles_and_loses_no_gain(spark):
     for edge in contested:
         assert edge.gain > 0 and min(edge.src_reserve, edge.dst_reserve) >= 0
         assert edge.gain + edge.src_reserve + edge.dst_reserve == gains[edge.id_a, edge.id_b]
+
+
+def test_passes_of_reserves_write_no_row_per_edge(spark):
+    edges = tied_edges(spark)
+    with settings(spark, IN_PASSES), staged_tables() as staged:
+        contested = contested_edges(edges).count()
+    assert 0 < max(rows for _, rows in staged) < contested / 5
